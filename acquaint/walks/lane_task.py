@@ -1,0 +1,144 @@
+"""What one task of a lane-partitioned walk does: sparse matrix times a block of users."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+WALKER, EXCLUDED, WATCHED = range(3)
+
+# Users walked side by side, and the most cells that their mass matrix may have.
+BLOCK_USERS = 32
+BLOCK_CELLS = 1 << 24
+
+# Arcs multiplied at a time, few enough for the gathered rows to stay in the processor's cache.
+BAND_ARCS = 2048
+
+
+@dataclass(frozen=True)
+class Walk:
+    """Which walk to run, and at which points to rank its vertices.
+
+    With ``goes_home``, each step returns the restart share and all mass on dead ends to the user,
+    and only visited vertices are ranked. Without it, dead ends lose their mass and every vertex
+    is ranked. ``restarts`` and ``iterations`` are ascending; each combination gets a ranking.
+    """
+
+    goes_home: bool
+    restarts: tuple[float, ...]
+    iterations: tuple[int, ...]
+    k: int
+    decimals: int
+
+
+class TransitionMatrix:
+    """Arcs in bands of receivers with equal in-degree, so that a step is a few dense products."""
+
+    def __init__(self, arcs: pa.StructArray, follow: float):
+        src, dst, share = arcs.flatten()
+        ascending = pc.unique(pa.concat_arrays([src, dst])).sort()
+        in_degree = np.bincount(pc.index_in(dst, ascending).to_numpy(), minlength=len(ascending))
+        self.id_order = np.argsort(in_degree, kind="stable")
+        self.ids = ascending.take(self.id_order)
+        in_degree = in_degree[self.id_order]
+
+        senders = self.rows_of(src)
+        by_receiver = np.argsort(self.rows_of(dst) * len(self.ids) + senders)
+        senders, shares = senders[by_receiver], follow * share.to_numpy()[by_receiver]
+        self.dead_ends = np.flatnonzero(np.bincount(senders, minlength=len(self.ids)) == 0)
+
+        self._bands = []
+        offsets = np.concatenate([[0], np.cumsum(in_degree)])
+        for degree in np.unique(in_degree):
+            first, end = np.searchsorted(in_degree, [degree, degree + 1])
+            height = BAND_ARCS // (degree + 1) + 1
+            for top in range(first, end, height):
+                rows = slice(top, min(top + height, end))
+                span = slice(offsets[rows.start], offsets[rows.stop])
+                shape = (rows.stop - rows.start, degree)
+                self._bands.append((rows, senders[span].reshape(shape), shares[span].reshape(shape)))
+
+    def rows_of(self, ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The matrix row of each id, or -1 for an id that is not in the graph."""
+        return pc.index_in(ids, self.ids).fill_null(-1).to_numpy().astype(np.int64)
+
+    def spread(self, mass: np.ndarray, into: np.ndarray) -> None:
+        """Move ``mass``, a vertices-by-users matrix, one step."""
+        for rows, senders, shares in self._bands:
+            np.matmul(shares[:, None, :], mass.take(senders, axis=0), out=into[rows, None, :])
+
+
+def rank_lane(parcels: pa.Table, marks: pa.Table, walk: Walk, schema: pa.Schema) -> pa.Table:
+    """Walk from each of the lane's users and return their best and their watched vertices."""
+    arcs = pc.list_flatten(parcels["arcs"]).combine_chunks()
+    roles = marks["role"].to_numpy()
+    users = marks["user_id"].filter(roles == WALKER).combine_chunks().sort()
+    results = [schema.empty_table()]
+    if len(arcs) == 0 or len(users) == 0:
+        return results[0]
+
+    matrix = TransitionMatrix(arcs, follow=1 - walk.restarts[0])
+    homes, marked = matrix.rows_of(users), matrix.rows_of(marks["candidate_id"])
+    owners = pc.index_in(marks["user_id"], users).fill_null(-1).to_numpy()
+    width = max(1, min(BLOCK_USERS, BLOCK_CELLS // len(matrix.ids)))
+    for block in np.array_split(np.arange(len(users)), -(-len(users) // width)):
+        in_block = (marked >= 0) & (owners >= block[0]) & (owners <= block[-1])
+        flags = np.zeros((3, len(block), len(matrix.ids)), bool)
+        flags[roles[in_block], owners[in_block] - block[0], marked[in_block]] = True
+        for restart, iteration, mass in _masses(matrix, homes[block], walk):
+            column, row, rank = _ranked(matrix, mass, flags, walk)
+            settings = np.full(len(row), restart), np.full(len(row), iteration)
+            columns = [users.take(block[column]), *settings, matrix.ids.take(row)]
+            results.append(pa.table([*columns, mass[row, column], rank], schema=schema))
+    return pa.concat_tables(results)
+
+
+def _masses(
+    matrix: TransitionMatrix, homes: np.ndarray, walk: Walk
+) -> Iterator[tuple[float, int, np.ndarray]]:
+    """Yield ``(restart, iteration, mass)`` at each point where the walk is to be ranked.
+
+    Only the smallest restart share is walked. What step t changes is proportional to
+    ``(1 - restart) ** t``, so the other shares follow from the same differences (Boldi, Santini
+    and Vigna, "PageRank as a function of the damping factor", 2005).
+    """
+    base, *others = walk.restarts
+    known = np.flatnonzero(homes >= 0)
+    mass = np.zeros((len(matrix.ids), len(homes)))
+    mass[homes[known], known] = 1
+    derived = {restart: mass.copy() for restart in others}
+    previous = np.empty_like(mass)
+    for iteration in range(1, walk.iterations[-1] + 1):
+        mass, previous = previous, mass
+        matrix.spread(previous, into=mass)
+        if walk.goes_home:
+            stuck = previous[matrix.dead_ends].sum(axis=0)
+            mass[homes[known], known] += base + (1 - base) * stuck[known]
+        if derived:
+            change = np.subtract(mass, previous, out=previous)
+            for restart, other in derived.items():
+                other += ((1 - restart) / (1 - base)) ** iteration * change
+        if iteration in walk.iterations:
+            for restart, result in {base: mass, **derived}.items():
+                yield restart, iteration, result
+
+
+def _ranked(
+    matrix: TransitionMatrix, mass: np.ndarray, flags: np.ndarray, walk: Walk
+) -> np.ndarray:
+    """The ``(column, row, rank)`` of every vertex to report, as three arrays."""
+    size, found = len(matrix.ids), []
+    for column, scores in enumerate(np.ascontiguousarray(mass.T)):
+        rows = np.flatnonzero(~flags[EXCLUDED, column] & ((scores > 0) | (not walk.goes_home)))
+        # One integer per vertex, smallest for the highest rounded score and then the smallest id.
+        rounded = np.rint(scores[rows] * 10**walk.decimals).astype(np.int64)
+        keys = matrix.id_order[rows] - rounded * size
+        wanted = np.ones(len(rows), bool)
+        if len(rows) > walk.k:
+            wanted = flags[WATCHED, column, rows] | (keys < np.partition(keys, walk.k)[walk.k])
+        ahead = np.sort(keys[keys <= keys[wanted].max(initial=np.iinfo(np.int64).min)])
+        ranks = np.searchsorted(ahead, keys[wanted]) + 1
+        found.append(np.stack([np.full(len(ranks), column), rows[wanted], ranks]))
+    return np.concatenate(found, axis=1)

@@ -1,0 +1,62 @@
+"""Walks partitioned by user, for transition tables under a measured size limit.
+
+Exact walks for many users have a state of users times vertices, which dwarfs the graph. So the
+graph is moved instead of the state: one shuffle deals the users into lanes and copies the arcs
+to each, and all iterations of a lane run in one task. A lost task is simply run again.
+"""
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from acquaint.plans.joins import union_all
+from acquaint.plans.sizes import Measured
+from acquaint.walks import lane_task
+from acquaint.walks.lane_task import EXCLUDED, WALKER, WATCHED, Walk, rank_lane
+
+# A lane is long enough to repay its copy of the arcs and short enough to be cheap to repeat.
+FEWEST_LANE_USERS = 4
+MOST_LANE_USERS = 1024
+
+PARCEL_ARCS = 20_000
+
+# Send the task's code with the job, so that executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(lane_task)
+
+
+def rank_in_lanes(
+    shares: Measured, users: Measured, walk: Walk, excluded: DataFrame, watched: DataFrame
+) -> DataFrame:
+    """See ``acquaint.walks.recommenders.rank_visits``."""
+    cores = users.frame.sparkSession.sparkContext.defaultParallelism
+    lanes = max(min(cores, users.rows // FEWEST_LANE_USERS), users.rows // MOST_LANE_USERS + 1)
+
+    parcels = (
+        shares.frame.groupBy(F.expr(f"pmod(hash(src, dst), {shares.rows // PARCEL_ARCS + 1})"))
+        .agg(F.expr("collect_list(struct(src, dst, share)) AS arcs"))
+        .selectExpr(f"explode(sequence(0, {lanes - 1})) AS lane", "arcs")
+    )
+    roles = {
+        WALKER: users.frame.selectExpr("user_id", "user_id AS candidate_id"),
+        EXCLUDED: excluded,
+        WATCHED: watched,
+    }
+    marks = union_all(
+        pairs.selectExpr("user_id", "candidate_id", f"{role} AS role")
+        for role, pairs in roles.items()
+    ).selectExpr("*", f"int(pmod(xxhash64(user_id), {lanes})) AS lane")
+
+    schema = marks.selectExpr(
+        "user_id", "0D AS restart", "0 AS iterations", "candidate_id", "0D AS score", "0L AS rank"
+    ).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def walk_lane(lane_parcels: pa.Table, lane_marks: pa.Table) -> pa.Table:
+        return rank_lane(lane_parcels, lane_marks, walk, arrow_schema)
+
+    graph, walkers = (
+        frame.repartitionById(lanes, "lane").groupBy("lane") for frame in (parcels, marks)
+    )
+    return graph.cogroup(walkers).applyInArrow(walk_lane, schema)
