@@ -12,6 +12,14 @@ def space_tokens(line: str) -> Column:
     return F.expr(f"if(rtrim({line}) = '', array(), split(rtrim({line}), ' '))")
 
 
+def space_token(line: str, index: int) -> Column:
+    """Item ``index`` of ``space_tokens``, or null, without splitting the rest of the line."""
+    trimmed = f"rtrim({line})"
+    exists = f"substring_index({trimmed}, ' ', {index}) != {trimmed}"
+    token = f"substring_index(substring_index({line}, ' ', {index + 1}), ' ', -1)"
+    return F.expr(f"if({exists}, {token}, NULL)")
+
+
 def integer_token(line: str, index: int) -> Column:
     """Token ``index`` between runs of ASCII white space, if it is a 64-bit integer, else null."""
     pattern = r"^\s*" + r"\S+\s+" * index + INTEGER_TOKEN

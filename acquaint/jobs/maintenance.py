@@ -1,7 +1,6 @@
 """Batch jobs that bring stored tables up to date with the link feed."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.arguments import require_positive
 from acquaint.jobs.link_store import LinkStore
@@ -65,6 +64,11 @@ def build_link_history(edges: DataFrame, events: DataFrame, output: str) -> Data
     return write_table(link_periods(edges, events), f"{output}/history")
 
 
+def recommendation_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table of everyone's lists that ``refresh_recommendations`` keeps in ``output``."""
+    return UpsertTable(spark, f"{output}/recommendations", RECOMMENDATION_SCHEMA, ["user_id", "rank"])
+
+
 def refresh_recommendations(
     edges: DataFrame, events: DataFrame, output: str, k: int = DEFAULT_K, version: int = 1
 ) -> DataFrame:
@@ -75,10 +79,7 @@ def refresh_recommendations(
     refresh has the next ``version``; repeating one changes nothing. Returns the changed entries.
     """
     require_positive(k=k, version=version)
-    entry = ["user_id", "rank"]
-    table = UpsertTable(
-        edges.sparkSession, f"{output}/recommendations", RECOMMENDATION_SCHEMA, keys=entry
-    )
+    table = recommendation_table(edges.sparkSession, output)
     pairs = friendships_before_and_after(arcs_before_and_after(edges, events))
     links = checkpoint(
         both_ways(pairs.where("were_friends OR are_friends"), "were_friends", "are_friends")
@@ -91,9 +92,9 @@ def refresh_recommendations(
         fresh = most_mutual_friends(friends, affected.frame, k)
         table.replace(version, old=table.read(version - 1, matching=affected), new=fresh)
 
-    new = table.changes(version).toDF(*entry, "new_candidate_id", "new_score")
-    old = table.read(version - 1).toDF(*entry, "old_candidate_id", "old_score")
-    return old.join(new, entry, "right")
+    new = table.changes(version).toDF(*table.keys, "new_candidate_id", "new_score")
+    old = table.read(version - 1).toDF(*table.keys, "old_candidate_id", "old_score")
+    return old.join(new, table.keys, "right")
 
 
 def converge_pagerank(

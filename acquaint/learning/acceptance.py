@@ -16,6 +16,8 @@ from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import positions
 from acquaint.sources.tables import write_table
 
+PREDICTION = ("suggestion_id", *PAIR, "probability")
+
 FEATURES = (
     "ln(1 + n_mutual)",
     "ln(1 + adamic_adar)",
@@ -48,13 +50,13 @@ def learn_acceptance(
             lambda: write_table(prediction_quality(later), f"{output}/quality"),
         ],
     )
-    return later.drop("accepted")
+    return later.select(*PREDICTION)
 
 
 def score_suggestions(suggestions: DataFrame, edges: DataFrame, output: str) -> DataFrame:
     """Score suggestions with the model that ``learn_acceptance`` saved in ``output``."""
     model = LogisticRegressionModel.load(f"{output}/model")
-    return _scored(_described(suggestions, edges), model).drop("accepted")
+    return _scored(_described(suggestions, edges), model).select(*PREDICTION)
 
 
 def prediction_quality(scored: DataFrame) -> DataFrame:
@@ -85,5 +87,4 @@ def _described(suggestions: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _scored(described: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    probability = f"1 / (1 + exp(-{log_odds(model)})) AS probability"
-    return described.selectExpr("suggestion_id", *PAIR, "accepted", probability)
+    return described.selectExpr("* EXCEPT (features)", f"1 / (1 + exp(-{log_odds(model)})) probability")

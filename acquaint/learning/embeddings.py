@@ -7,12 +7,10 @@ from acquaint.arguments import require_positive
 from acquaint.operators.graph import out_degree, with_self_arcs
 from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint
-from acquaint.plans.routes import Routes
+from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
 from acquaint.plans.sizes import measure
 from acquaint.sources.tables import write_table
 
-STEPS_PER_CHECKPOINT = 4
-
 
 def learn_embeddings(
     friends: DataFrame, dimensions: int = 32, iterations: int = 4, seed: int = 1

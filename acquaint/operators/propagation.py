@@ -10,11 +10,9 @@ from acquaint.operators.components import component_roots
 from acquaint.operators.graph import distinct_users, out_degree, with_self_arcs
 from acquaint.plans.joins import lookup, union_all
 from acquaint.plans.lineage import checkpoint, observed, spool
-from acquaint.plans.routes import Routes
+from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
 from acquaint.plans.sizes import measure
 
-STEPS_PER_CHECKPOINT = 4
-
 
 def label_propagation(friends: DataFrame, iterations: int = 15) -> DataFrame:
     """``(user_id, community_id, community_size)`` after synchronous label propagation.

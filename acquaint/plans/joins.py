@@ -6,9 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acquaint.plans.lineage import spool
 from acquaint.plans.sizes import Measured, Table, measure
 from acquaint.settings import TILE_ROWS, task_count
 
+SIDES = ("left", "right")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name."""
@@ -75,15 +78,11 @@ def key_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
 def _crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int) -> Measured:
     tile = TILE_ROWS.of(left.sparkSession)
-    return measure(
-        key_counts(left, right, on)
-        .where(f"greatest(left_rows, right_rows) > {tile} AND least(left_rows, right_rows) > 0")
-        .selectExpr(
-            *on,
-            f"int(least(ceil(left_rows / {tile}), {tasks})) AS left_tiles",
-            f"int(least(ceil(right_rows / {tile}), {tasks})) AS right_tiles",
-        )
+    crowded = key_counts(left, right, on).where(
+        f"greatest(left_rows, right_rows) > {tile} AND least(left_rows, right_rows) > 0"
     )
+    strips = [f"int(least(ceil({side}_rows / {tile}), {tasks})) AS {side}_tiles" for side in SIDES]
+    return measure(crowded.selectExpr(*on, *strips), spool)
 
 
 def _tiled(side: DataFrame, crowded: Measured, on: Sequence[str], own: str, other: str) -> DataFrame:

@@ -9,6 +9,9 @@ from acquaint.plans.joins import lookup
 from acquaint.plans.sizes import Table, measure
 from acquaint.settings import HOT_VERTEX_ARCS, task_count
 
+# Steps planned together. More would save checkpoints, but planning grows faster than that.
+STEPS_PER_CHECKPOINT = 3
+
 
 class Routes:
     """Arcs ``(src, dst, ...)`` cached in join order, so that a step shuffles only what is sent.

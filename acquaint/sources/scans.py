@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acquaint.functions.lines import COMMENT_PREFIX
-from acquaint.functions.tokens import has_two_words, integer_token, is_blank, space_tokens
+from acquaint.functions.tokens import (
+    has_two_words,
+    integer_token,
+    is_blank,
+    space_token,
+    space_tokens,
+)
 from acquaint.sources.tables import write_table
 from acquaint.sources.text import read_lines, read_split_lines
 
@@ -21,11 +27,9 @@ class MalformedLineError(ValueError):
 def parse_string_edges(lines: DataFrame) -> DataFrame:
     """Add ``src`` and ``dst`` as opaque strings, and a ``reason`` where a line gives no arc."""
     reason = F.when(is_blank("line"), "blank line").otherwise("one token")
-    return (
-        lines.withColumn("tokens", space_tokens("line"))
-        .selectExpr(*lines.columns, "get(tokens, 0) AS src", "get(tokens, 1) AS dst")
-        .withColumn("reason", F.when(F.isnull("dst"), reason))
-    )
+    return lines.withColumns(
+        {"src": space_token("line", 0), "dst": space_token("line", 1)}
+    ).withColumn("reason", F.when(F.isnull("dst"), reason))
 
 
 def parse_integer_edges(lines: DataFrame) -> DataFrame:

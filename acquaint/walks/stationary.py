@@ -11,12 +11,12 @@ from acquaint.arguments import require_positive, require_share
 from acquaint.functions.scores import double
 from acquaint.operators.graph import distinct_users
 from acquaint.plans.lineage import checkpoint, observed
-from acquaint.plans.routes import Routes
+from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
 from acquaint.plans.sizes import measure
 from acquaint.walks.packs import Packs
 from acquaint.walks.steps import DEFAULT_ITERATIONS, DEFAULT_SHARE, transitions
 
-STEPS_PER_CHECK = 10
+STEPS_PER_CHECK = 15
 
 
 def global_pagerank(
@@ -74,15 +74,16 @@ def settle(
     follow = 1 - restart
     packs = Packs(measure(distinct_users(targets)))
     inflow = checkpoint(packs.at_home(restart))
-    state = checkpoint(packs.at_home(1) if start is None else packs.pack(start))
+    state = inflow if start is None else checkpoint(packs.pack(start))
     steps = STEPS_PER_CHECK
     with Routes(transitions(edges)) as routes:
         while True:
             before = state
-            for _ in range(steps):
+            for step in range(1, steps + 1):
                 moved = packs.scaled(routes.send(state), f"{double(follow)} * share")
                 state = packs.total(moved, inflow)
-            state = checkpoint(state)
+                if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                    state = checkpoint(state)
             shrink = follow**steps
             error = 2 * _relative_change(packs, before, state) * shrink / (1 - shrink)
             yield Progress(packs.unpack(state), error)
