@@ -16,8 +16,11 @@ So each user and each candidate *defers* their few largest hubs:
 Nothing is capped or sampled: a hub that somebody does not defer is simply followed.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +74,16 @@ class Introductions:
                 ],
             )
 
+    @classmethod
+    def through_friends(cls, friends: Table, users: Table | None = None) -> Introductions:
+        """Introductions of ``users``, by default everyone, by their friends in a symmetric graph."""
+        friends = measure(friends)
+        reach = friends.frame.selectExpr("src AS user_id", "dst AS via", "1L AS weight")
+        if users is not None:
+            reach = lookup(reach, users, ["user_id"], "left_semi")
+        members = friends.view("src AS via", "dst AS candidate_id")
+        return cls(reach, members, excluded=friends.view("src AS user_id", "dst AS candidate_id"))
+
     def best(self, k: int) -> DataFrame:
         """Each user's ``k`` best candidates, with ``score``, ``n_mutual`` and ``rank``."""
         require_positive(k=k)
@@ -81,20 +94,27 @@ class Introductions:
 
     def followed_pairs(self, condition: str = "true") -> DataFrame:
         """Exact scores of the allowed pairs that meet ``condition`` and have a followed path."""
-        if self.has_hubs:
-            paths = self._paths_around_hubs()
-        else:
-            paths = fan_out(self._reach, self._members, ["via"], ["user_id"])
-            paths = paths.selectExpr("*", "0 AS hub_weight", "0 AS hub_count")
-        pairs = (
-            paths.where(condition)
-            .groupBy("user_id", *self._candidate)
-            .agg(
-                F.expr("sum(weight) + max(hub_weight) AS score"),
-                F.expr("count(*) + max(hub_count) AS n_mutual"),
-            )
+        return self._allowed(self._followed(condition).drop("n_deferred"))
+
+    def census(self) -> DataFrame:
+        """``(n_mutual, n_pairs)`` over all unordered pairs of a symmetric graph, excluded or not.
+
+        The pairs that share exactly j deferred hubs follow from the sizes of the rosters by
+        inclusion and exclusion. Those with a followed path are then moved to their true count.
+        """
+        entries = self._followed("user_id < candidate_id").selectExpr(
+            "stack(2, n_mutual, 1L, n_deferred, -1L) AS (n_mutual, n_pairs)"
         )
-        return self._allowed(pairs)
+        if self.has_hubs:
+            terms = [
+                f"if(size(hub_set) = {i}, struct({j}, {(-1) ** (i - j) * comb(i, j)} * pairs), NULL)"
+                for i in range(1, DEFERRED_HUBS + 1)
+                for j in range(1, i + 1)
+            ]
+            pairs = F.expr("count(*) * (count(*) - 1) DIV 2 AS pairs")
+            rosters = self._rosters().groupBy("hub_set").agg(pairs)
+            entries = entries.union(rosters.selectExpr(f"inline(array({', '.join(terms)}))"))
+        return entries.where("n_mutual > 0").groupBy("n_mutual").agg(F.expr("sum(n_pairs) n_pairs"))
 
     def hub_pairs(self, k: int, users: Table | None = None) -> DataFrame:
         """At least the ``k`` first allowed candidates on each roster of each of the ``users``.
@@ -108,18 +128,29 @@ class Introductions:
         asks = with_depth(deferring, self._excluded.frame, k).selectExpr(
             "user_id", "depth", f"inline({_subsets('hubs', 'weights')})"
         )
-        rosters = self._candidate_hubs.frame.selectExpr(
-            *self._candidate, f"inline({_subsets('theirs')})"
-        )
-        offers = leading_rows(
-            asks.where("hub_set IS NOT NULL"),
-            rosters.where("hub_set IS NOT NULL"),
-            ["hub_set"],
-            self._candidate,
-            asker="user_id",
-        )
-        return self._allowed(
-            offers.selectExpr("user_id", *self._candidate, "score", "bigint(size(hub_set)) n_mutual")
+        asks = asks.where("hub_set IS NOT NULL").selectExpr("*", "bigint(size(hub_set)) AS n_mutual")
+        offers = leading_rows(asks, self._rosters(), ["hub_set"], self._candidate, "user_id")
+        return self._allowed(offers.drop("hub_set"))
+
+    def _rosters(self) -> DataFrame:
+        """Each candidate once for every non-empty set of the hubs that they defer."""
+        sets = f"inline({_subsets('theirs')})"
+        return self._candidate_hubs.frame.selectExpr(*self._candidate, sets).dropna()
+
+    def _followed(self, condition: str) -> DataFrame:
+        if self.has_hubs:
+            paths = self._paths_around_hubs()
+        else:
+            paths = fan_out(self._reach, self._members, ["via"], ["user_id"])
+            paths = paths.selectExpr("*", "0 AS hub_weight", "0 AS hub_count")
+        return (
+            paths.where(condition)
+            .groupBy("user_id", *self._candidate)
+            .agg(
+                F.expr("sum(weight) + max(hub_weight) AS score"),
+                F.expr("count(*) + max(hub_count) AS n_mutual"),
+                F.expr("bigint(max(hub_count)) AS n_deferred"),
+            )
         )
 
     def _paths_around_hubs(self) -> DataFrame:

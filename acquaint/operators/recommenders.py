@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
 from acquaint.operators.graph import (
-    both_ways,
     confirmed_friendships,
     counted_arcs,
     distinct_users,
@@ -18,9 +17,8 @@ from acquaint.operators.graph import (
     symmetrize_edges,
 )
 from acquaint.operators.introductions import DEFERRED_HUBS, Introductions, with_depth
-from acquaint.operators.pairs import mutual_friend_counts
 from acquaint.operators.ranking import DEFAULT_K, PAIR, top_k, top_k_per_user
-from acquaint.plans.joins import fan_out, lookup
+from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint, observed
 from acquaint.plans.ordering import leading_rows, top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
@@ -74,7 +72,8 @@ def most_mutual_friends(
     friends: Table, targets: DataFrame | None = None, k: int = DEFAULT_K
 ) -> DataFrame:
     """Non-friends scored by shared friends, on a graph that is already symmetric and simple."""
-    return _through_friends(measure(friends), targets).best(k).select(*RECOMMENDATION)
+    users = None if targets is None else distinct_users(targets)
+    return Introductions.through_friends(friends, users).best(k).select(*RECOMMENDATION)
 
 
 def recommend_adamic_adar(
@@ -89,34 +88,6 @@ def recommend_adamic_adar(
     return found.best(k).select(*RECOMMENDATION, "n_mutual")
 
 
-def recommend_three_hop_paths(
-    friends: Table, k: int = DEFAULT_K, two_hop_weight: int = 20
-) -> DataFrame:
-    """Non-friends ranked by ``two_hop_weight * paths2 + paths3``.
-
-    Paths of one and two steps are merged per end before the last step is taken, so a single
-    join extends both. Between two non-friends, every walk of three steps is a path.
-    """
-    friends = measure(friends)
-    two_steps = both_ways(mutual_friend_counts(friends), "0L AS ones", "n_mutual AS twos")
-    stems = checkpoint(
-        friends.frame.selectExpr("src AS user_id", "dst AS via", "1L AS ones", "0L AS twos")
-        .union(two_steps)
-        .groupBy("user_id", "via")
-        .agg(F.expr("sum(ones) AS ones"), F.expr("sum(twos) AS twos"))
-    )
-    counts = (
-        fan_out(stems, _as_members(friends), ["via"], ["user_id"])
-        .where("user_id != candidate_id")
-        .groupBy(*PAIR)
-        .agg(F.expr("sum(ones) AS paths2"), F.expr("sum(twos) AS paths3"))
-    )
-    scored = lookup(counts, _as_pairs(friends), PAIR, "left_anti").selectExpr(
-        "*", f"{two_hop_weight} * paths2 + paths3 AS score"
-    )
-    return top_k_per_user(scored, k).select("user_id", "rank", "candidate_id", "paths2", "paths3")
-
-
 def recommend_with_fallback(edges: DataFrame, targets: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Accounts ranked by shared confirmed friends, then by popularity, so no list stays short.
 
@@ -174,7 +145,7 @@ def reciprocal_pairs(recs: DataFrame) -> DataFrame:
 def strongest_missing_links(friends: Table, limit: int = 1000) -> DataFrame:
     """The ``limit`` pairs of non-friends with most shared friends: ``(rank, a, b, n_mutual)``."""
     require_positive(limit=limit)
-    found = _through_friends(measure(friends), None)
+    found = Introductions.through_friends(friends)
     as_pair = ["least(user_id, candidate_id) AS a", "greatest(user_id, candidate_id) AS b", "score"]
     strongest = [F.desc("score"), "a", "b"]
     followed = found.followed_pairs("user_id < candidate_id").selectExpr(*as_pair)
@@ -206,8 +177,3 @@ def _as_members(graph: Measured) -> Measured:
 
 def _as_pairs(graph: Measured) -> Measured:
     return graph.view("src AS user_id", "dst AS candidate_id")
-
-
-def _through_friends(friends: Measured, targets: DataFrame | None) -> Introductions:
-    reach = friends.frame.selectExpr("src AS user_id", "dst AS via", "1L AS weight")
-    return Introductions(_served(reach, targets), _as_members(friends), _as_pairs(friends))

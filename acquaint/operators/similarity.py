@@ -15,11 +15,18 @@ from acquaint.plans.sizes import Measured, Table, measure
 SLACK = 1e-9
 
 
+def shared_friend_counts(pairs: DataFrame, friends: Table) -> DataFrame:
+    """The rows of distinct ``pairs`` of different users who share a friend, with ``n_mutual``."""
+    friends = measure(friends)
+    sized = _with_degrees(pairs, measure(out_degree(friends.frame)))
+    return _listed_by_both(sized, friends).groupBy(*pairs.columns).agg(F.expr("count(*) n_mutual"))
+
+
 def link_features(pairs: DataFrame, friends: Table) -> DataFrame:
     """Degrees and the standard similarity scores of each distinct pair of different users."""
     friends = measure(friends)
     degrees = measure(out_degree(friends.frame))
-    sized = _with_degrees(pairs, degrees)
+    sized = _with_degrees(pairs.select(*PAIR).distinct(), degrees)
     overlap = (
         _shared_friends(sized, friends, degrees)
         .groupBy(*PAIR)
@@ -54,7 +61,8 @@ def explain_recommendations(
     strangers = lookup(others, friends.view("src user_id", "dst candidate_id"), PAIR, "left_anti")
     best = checkpoint(top_k_per_user(strangers, k, by=["model"]))
 
-    shared = checkpoint(_shared_friends(_with_degrees(best, degrees), friends, degrees))
+    sized = _with_degrees(best.select(*PAIR).distinct(), degrees)
+    shared = checkpoint(_shared_friends(sized, friends, degrees))
     counts = shared.groupBy(*PAIR).agg(F.expr("count(*) AS n_mutual"))
     closest = top_per_group(shared, PAIR, ["degree", "via"], n_named)
     names = closest.groupBy(*PAIR).agg(F.expr(f"{in_rank_order('via')} AS named"))
@@ -109,11 +117,12 @@ def similar_lists(edges: DataFrame, threshold: float = 0.5, min_size: int = 5) -
 
 
 def _with_degrees(pairs: DataFrame, degrees: Measured) -> DataFrame:
-    sized = pairs.where("user_id != candidate_id").select(*PAIR).distinct()
+    sized = pairs.where("user_id != candidate_id")
     for end in ("user", "candidate"):
         own = degrees.view(f"src AS {end}_id", f"degree AS {end}_degree")
         sized = lookup(sized, own, [f"{end}_id"], "left")
-    return checkpoint(sized.select(*PAIR, "user_degree", "candidate_degree").fillna(0))
+    added = ["user_degree", "candidate_degree"]
+    return checkpoint(sized.select(*pairs.columns, *added).fillna(0, added))
 
 
 def _shared_friends(sized: DataFrame, friends: Measured, degrees: Measured) -> DataFrame:

@@ -18,9 +18,10 @@ from acquaint.operators.graph import (
     linked_pairs,
     out_degree,
 )
-from acquaint.operators.pairs import mutual_friend_counts
-from acquaint.operators.ranking import DEFAULT_K
+from acquaint.operators.introductions import Introductions
+from acquaint.operators.ranking import DEFAULT_K, PAIR
 from acquaint.operators.recommenders import most_mutual_friends
+from acquaint.operators.similarity import shared_friend_counts
 from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.sizes import measure
@@ -64,14 +65,27 @@ def temporal_backtest(
 
 
 def closure_rates(edges: DataFrame, events: DataFrame) -> DataFrame:
-    """Per number of mutual friends: the unlinked pairs, and the share that went on to link."""
-    links = measure(linked_pairs(edges.where("src != dst")))
-    pairs = mutual_friend_counts(both_ways(links.frame.where("forward AND backward")))
-    added = add_events(events).selectExpr(*UNORDERED_PAIR, "true AS added").distinct()
-    unlinked = lookup(pairs, links, ["a", "b"], "left_anti")
+    """Per number of mutual friends: the unlinked pairs, and the share that went on to link.
+
+    All pairs are counted without being listed. The comparatively few that are linked, or that
+    link later, are then looked up one by one.
+    """
+    links = checkpoint(linked_pairs(edges.where("src != dst")))
+    friends = measure(both_ways(links.where("forward AND backward")))
+    notable = checkpoint(
+        links.selectExpr("a AS user_id", "b AS candidate_id", "true AS was_linked")
+        .union(add_events(events).selectExpr(*UNORDERED_PAIR, "false"))
+        .groupBy(*PAIR)
+        .agg(F.expr("bool_or(was_linked) AS was_linked"))
+    )
+    corrections = shared_friend_counts(notable, friends).selectExpr(
+        "n_mutual", "if(was_linked, -1, 0) AS n_pairs", "if(was_linked, 0, 1) AS n_linked"
+    )
+    everyone = Introductions.through_friends(friends).census().selectExpr("*", "0 AS n_linked")
     return (
-        lookup(unlinked, added, ["a", "b"], "left")
+        everyone.union(corrections)
         .groupBy("n_mutual")
-        .agg(F.expr("count(*) AS n_pairs"), F.expr("count(added) AS n_linked"))
+        .agg(F.expr("sum(n_pairs) AS n_pairs"), F.expr("sum(n_linked) AS n_linked"))
+        .where("n_pairs > 0")
         .selectExpr("*", "n_linked / n_pairs AS link_rate")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acquaint.operators import graph, ranking, recommenders, similarity
+from acquaint.operators import graph, ranking, recommenders, similarity, three_hops
 from acquaint.queries import inputs, sql
 from acquaint.sources.tables import read_table
 
@@ -110,7 +110,7 @@ ADAMIC_ADAR_SQL = sql.statement(
 
 def recommend_three_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the best five by paths of two and, at a lower weight, three friendships."""
-    return recommenders.recommend_three_hop_paths(_confirmed(spark, data_dir))
+    return three_hops.recommend_three_hop_paths(_confirmed(spark, data_dir))
 
 
 THREE_HOP_PATHS_SQL = sql.statement(
