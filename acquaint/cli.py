@@ -40,7 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.split("\n")[0], description=description
+        )
         for parameter in inspect.signature(job, eval_str=True).parameters.values():
             if parameter.annotation is not SparkSession:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -69,4 +71,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
         return {"type": int, "nargs": "+", "default": parameter.default}
     if parameter.default is parameter.empty:
         return {"required": True, "type": parameter.annotation}
-    return {"type": parameter.annotation, "default": parameter.default, "help": "default %(default)s"}
+    return {
+        "type": parameter.annotation,
+        "default": parameter.default,
+        "help": "default %(default)s",
+    }

@@ -18,7 +18,7 @@ from acquaint.operators.evaluation import Recommender, mark_hits, scored_lists
 from acquaint.operators.recommenders import recommend_connectors
 from acquaint.plans.concurrency import run_together
 from acquaint.plans.sizes import collect_few
-from acquaint.sources.files import is_complete
+from acquaint.sources.files import claim, is_complete
 from acquaint.sources.tables import require_columns
 from acquaint.walks.recommenders import recommend_lazy_walk
 
@@ -93,7 +93,9 @@ def run_configured(
         if repr(run) in finished:
             continue
         if reason := run.objection(splits):
-            rejections.append(partial(_record, spark, run, output, status="rejected", reason=reason))
+            rejections.append(
+                partial(_record, spark, run, output, status="rejected", reason=reason)
+            )
         else:
             by_method[run.method].append(run)
     work = [partial(_carry_out, group, edges, truth, output) for group in by_method.values()]
@@ -123,7 +125,7 @@ def _folder(run: Run, output: str) -> str:
 def _record(spark: SparkSession, run: Run, output: str, **outcome: object) -> None:
     row = {"run_id": run.run_id, "algo": run.algo, "settings": repr(run), **outcome}
     frame = spark.createDataFrame(pa.Table.from_pylist([row]))
-    frame.write.mode("overwrite").json(f"{_folder(run, output)}/outcome")
+    frame.write.mode("overwrite").json(claim(spark, f"{_folder(run, output)}/outcome"))
 
 
 def _outcomes(spark: SparkSession, runs: Iterable[Run], output: str) -> DataFrame:

@@ -60,8 +60,9 @@ class LinkStore:
     def _overruled(self, version: int, events: DataFrame) -> DataFrame:
         decided = measure(deciding_events(events))
         stored = self.arcs.read(version - 1, matching=decided.view(*ARC))
+        stored = stored.withColumnRenamed("present", "was_present")
         return (
-            decided.frame.join(stored.withColumnRenamed("present", "was_present"), list(ARC), "left")
+            decided.frame.join(stored, list(ARC), "left")
             .where("last_event_id IS NULL OR (event_time, event_id) > (changed_at, last_event_id)")
             .selectExpr(
                 *ARC,

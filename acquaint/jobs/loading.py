@@ -16,6 +16,7 @@ from acquaint.plans.joins import lookup, union_all, with_each
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import positions
 from acquaint.plans.sizes import collect_few, measure
+from acquaint.sources.files import claim
 from acquaint.sources.scans import (
     REJECTED_LINES_SCHEMA,
     list_entries,
@@ -41,7 +42,8 @@ def load_integer_edges(spark: SparkSession, training: str, output: str) -> DataF
         spark, f"{output}/edges", "src bigint, dst bigint, copies bigint", keys=["src", "dst"]
     )
     parsed = checkpoint(parse_integer_edges(read_lines(spark, training)))
-    fresh = measure(parsed.select("file_name").distinct().join(files.read(), "file_name", "anti"))
+    found = parsed.select("file_name").distinct()
+    fresh = measure(found.join(files.read(), "file_name", "left_anti"))
     if fresh.rows:
         files.write(len(files.versions()), fresh.frame)
     for version in files.versions():
@@ -59,10 +61,11 @@ def index_string_edges(spark: SparkSession, training: str, output: str) -> DataF
     """
     arcs = scan_edges_str(spark, training, quarantine=f"{output}/rejected_lines")
     numbered = checkpoint(counted_arcs(arcs))
-    dictionary = positions(vertices(numbered), [], ["node"]).selectExpr("node id", "rank - 1 index")
+    ascending = positions(vertices(numbered), [], ["node"])
+    dictionary = ascending.selectExpr("node AS id", "rank - 1 AS index")
     dictionary = measure(dictionary, partial(write_table, path=f"{output}/dictionary"))
     for end in ("src", "dst"):
-        numbered = lookup(numbered, dictionary.view(f"id AS {end}", f"index {end}_index"), [end])
+        numbered = lookup(numbered, dictionary.view(f"id AS {end}", f"index AS {end}_index"), [end])
     columns = ["src", "dst", "src_index", "dst_index", "copies"]
     return write_table(numbered.select(*columns), f"{output}/edges")
 
@@ -82,7 +85,7 @@ def load_heldout_sets(spark: SparkSession, heldout: str, output: str) -> DataFra
             F.expr("count_if(opens_line) AS n_lines"),
         )
     )
-    path = f"{output}/heldout_sets"
+    path = claim(spark, f"{output}/heldout_sets")
     by_split = sets.selectExpr("*", "url_encode(split_name) AS split")
     writer = by_split.write.partitionBy("split").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)

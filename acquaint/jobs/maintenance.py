@@ -44,8 +44,9 @@ def merge_link_events(
     planned = merged.versions()
     if planned:
         apply(planned[-1])
+    arrivals = events.select("event_id", "arrived_at").distinct()
     pending, span = observed(
-        events.select("event_id", "arrived_at").distinct().join(merged.read(), "event_id", "anti"),
+        arrivals.join(merged.read(), "event_id", "left_anti"),
         first="min(unix_micros(arrived_at))",
         last="max(unix_micros(arrived_at))",
     )
@@ -66,7 +67,9 @@ def build_link_history(edges: DataFrame, events: DataFrame, output: str) -> Data
 
 def recommendation_table(spark: SparkSession, output: str) -> UpsertTable:
     """The table of everyone's lists that ``refresh_recommendations`` keeps in ``output``."""
-    return UpsertTable(spark, f"{output}/recommendations", RECOMMENDATION_SCHEMA, ["user_id", "rank"])
+    return UpsertTable(
+        spark, f"{output}/recommendations", RECOMMENDATION_SCHEMA, ["user_id", "rank"]
+    )
 
 
 def refresh_recommendations(
@@ -120,4 +123,6 @@ def converge_pagerank(
 def _affected_users(links: DataFrame) -> Measured:
     """The users whose own friends, or whose friends' friends, have changed."""
     changed = measure(links.where("were_friends != are_friends").select("src").distinct())
-    return measure(lookup(links, changed, ["src"], "left_semi").selectExpr("dst user_id").distinct())
+    return measure(
+        lookup(links, changed, ["src"], "left_semi").selectExpr("dst AS user_id").distinct()
+    )

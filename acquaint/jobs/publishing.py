@@ -44,7 +44,9 @@ class Results:
         )
         return [
             partial(sink_lists, lists, result_path(folder, self.algo, k)),
-            partial(sink_eval_summary, self.metrics_of(split, k), summary_path(folder, self.algo, k)),
+            partial(
+                sink_eval_summary, self.metrics_of(split, k), summary_path(folder, self.algo, k)
+            ),
         ]
 
     def publish(self, output: str) -> None:

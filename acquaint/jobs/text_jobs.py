@@ -19,7 +19,7 @@ from acquaint.operators.pairs import (
     repeat_candidates,
     two_hop_counts,
 )
-from acquaint.operators.ranking import DEFAULT_K, sort_by_score
+from acquaint.operators.ranking import DEFAULT_K, PAIR, sort_by_score
 from acquaint.operators.recommenders import recommend_connectors
 from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint
@@ -92,7 +92,7 @@ def run_two_hop_count(
     unlisted = exclude_friends(paths, edges.where(F.col("src") == target))
     id_list = sink_id_list(repeat_candidates(unlisted), f"{output}/candidate_ids")
 
-    listed = scan_id_list(spark, id_list).select(F.lit(target), "id").toDF("user_id", "candidate_id")
+    listed = scan_id_list(spark, id_list).select(F.lit(target), "id").toDF(*PAIR)
     ranked = checkpoint(sort_by_score(count_candidates(listed).drop("user_id")))
     sink_candidate_counts(ranked, f"{output}/candidate_counts")
     return ranked.withColumns(
@@ -160,7 +160,8 @@ def _run_lists(
     require_positive(k=k)
     edges = scan_edges_str(spark, training, quarantine=f"{output}/{REJECTED_LINES}", strict=strict)
     truth = checkpoint(scan_truth(spark, heldout))
-    results = Results(scored_lists(mark_hits(recommender(edges, truth, k), truth), truth), algo, [k])
+    marked = mark_hits(recommender(edges, truth, k), truth)
+    results = Results(scored_lists(marked, truth), algo, [k])
     results.publish(output)
     return lookup(results.lists, results.metrics.drop("hits"), ["split_name"]).selectExpr(
         "split_name",

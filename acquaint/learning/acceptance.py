@@ -14,6 +14,7 @@ from acquaint.plans.concurrency import run_together
 from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import positions
+from acquaint.sources.files import claim
 from acquaint.sources.tables import write_table
 
 PREDICTION = ("suggestion_id", *PAIR, "probability")
@@ -46,7 +47,7 @@ def learn_acceptance(
     run_together(
         edges.sparkSession,
         [
-            lambda: model.write().overwrite().save(f"{output}/model"),
+            lambda: model.write().overwrite().save(claim(edges.sparkSession, f"{output}/model")),
             lambda: write_table(prediction_quality(later), f"{output}/quality"),
         ],
     )
@@ -65,17 +66,22 @@ def prediction_quality(scored: DataFrame) -> DataFrame:
     The area follows from the mean rank of the accepted rows, with tied rows sharing their ranks.
     """
     labelled = scored.where("accepted IS NOT NULL")
-    return (
+    ties = (
         positions(labelled, [], ["probability", "suggestion_id"])
         .groupBy("probability")
-        .agg(*map(F.expr, ["avg(rank) rank", "count_if(accepted) yes", "count_if(NOT accepted) no"]))
-        .selectExpr(
-            "coalesce(sum(yes + no), 0) AS n_labelled",
-            "try_divide(try_divide(sum(yes * rank), sum(yes)) - (sum(yes) + 1) / 2, sum(no)) auc",
-            """sum(yes * pow(1 - probability, 2) + no * pow(probability, 2)) / sum(yes + no)
-                AS mean_squared_error""",
+        .agg(
+            F.expr("avg(rank) AS rank"),
+            F.expr("count_if(accepted) AS yes"),
+            F.expr("count_if(NOT accepted) AS no"),
         )
     )
+    mean_rank = "try_divide(sum(yes * rank), sum(yes))"
+    squared_errors = "sum(yes * pow(1 - probability, 2) + no * pow(probability, 2))"
+    return ties.selectExpr(
+        "coalesce(sum(yes + no), 0) AS n_labelled",
+        f"try_divide({mean_rank} - (sum(yes) + 1) / 2, sum(no)) AS auc",
+        f"{squared_errors} / sum(yes + no) AS mean_squared_error",
+    )
 
 
 def _described(suggestions: DataFrame, edges: DataFrame) -> DataFrame:
@@ -87,4 +93,6 @@ def _described(suggestions: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _scored(described: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    return described.selectExpr("* EXCEPT (features)", f"1 / (1 + exp(-{log_odds(model)})) probability")
+    return described.selectExpr(
+        "* EXCEPT (features)", f"1 / (1 + exp(-{log_odds(model)})) AS probability"
+    )

@@ -13,6 +13,8 @@ from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import positions
 from acquaint.plans.sizes import Measured, measure
+from acquaint.sources.files import claim
+from acquaint.sources.tables import write_table
 
 # What each model contributes for a pair that it scores: its mere vote, and its scaled score.
 MODEL_FEATURES = ("1", "asinh(least(greatest((score - middle) / spread, -1e9), 1e9))")
@@ -48,8 +50,8 @@ class Blend:
 
     def save(self, path: str) -> None:
         """Write the scales and the weights below ``path``."""
-        self._scales.frame.write.mode("overwrite").parquet(f"{path}/scales")
-        self._model.write().overwrite().save(f"{path}/model")
+        scales = write_table(self._scales.frame, f"{path}/scales")
+        self._model.write().overwrite().save(claim(scales.sparkSession, f"{path}/model"))
 
     def recommend(self, scores: DataFrame, targets: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         """Each target's best ``k`` of the candidates that any model scores, by log-odds."""

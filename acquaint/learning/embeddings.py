@@ -27,7 +27,10 @@ def learn_embeddings(
     vectors = out_degree(links.frame).selectExpr(
         "src AS node", *(f"xxhash64({seed}, '{x}', src) / sqrt(degree) AS {x}" for x in axes)
     )
-    means = [F.expr("count(*) - 1 AS degree"), *(F.expr(f"sum({x}) / count(*) {x}") for x in axes)]
+    means = [
+        F.expr("count(*) - 1 AS degree"),
+        *(F.expr(f"sum({x}) / count(*) AS {x}") for x in axes),
+    ]
     with Routes(links) as routes:
         for iteration in range(1, iterations + 1):
             vectors = routes.send(vectors.drop("degree")).groupBy("node").agg(*means)
@@ -35,7 +38,9 @@ def learn_embeddings(
                 vectors = checkpoint(vectors)
     length = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})"
     return vectors.selectExpr("*", f"{length} AS length").selectExpr(
-        "node AS user_id", "degree", f"array({', '.join(f'{x} / length' for x in axes)}) embedding"
+        "node AS user_id",
+        "degree",
+        f"array({', '.join(f'{x} / length' for x in axes)}) AS embedding",
     )
 
 
@@ -44,13 +49,15 @@ def embedding_quality(embeddings: DataFrame, friends: DataFrame, truth: DataFram
 
     The cosines of all pairs add up to the squared length of the vectors' sum, less one per user.
     """
-    pairs = truth.where("user_id != friend_id").selectExpr("user_id src", "friend_id dst").distinct()
+    pairs = truth.selectExpr("user_id AS src", "friend_id AS dst").where("src != dst").distinct()
     pairs = pairs.join(friends, ["src", "dst"], "left_anti")
     vectors = measure(embeddings)
     for end in ("src", "dst"):
         pairs = lookup(pairs, vectors.view(f"user_id AS {end}", f"embedding AS at_{end}"), [end])
     cosine = "aggregate(zip_with(at_src, at_dst, (x, y) -> x * y), 0D, (total, x) -> total + x)"
-    held_out = pairs.selectExpr("'heldout' pairs", "count(*) n_pairs", f"avg({cosine}) mean_cosine")
+    held_out = pairs.selectExpr(
+        "'heldout' AS pairs", "count(*) AS n_pairs", f"avg({cosine}) AS mean_cosine"
+    )
     everyone = (
         vectors.frame.selectExpr("posexplode(embedding) AS (axis, x)")
         .groupBy("axis")

@@ -40,12 +40,14 @@ def learn_factors(
         .agg(F.expr("double(count(*)) AS ends"))
     )
     ends = top_per_group(ends, ["factor"], [F.desc("ends"), "user_id"], users_per_factor)
-    ends = top_per_group(ends.drop("rank"), ["user_id"], [F.desc("ends"), "factor"], factors_per_user)
+    ends = top_per_group(
+        ends.drop("rank"), ["user_id"], [F.desc("ends"), "factor"], factors_per_user
+    )
 
     factors = _loadings(ends)
     links = friends.frame.where("src < dst")
     for _ in range(iterations):
-        first = lookup(links, factors.view("user_id AS src", "factor", "loading first"), ["src"])
+        first = lookup(links, factors.view("user_id AS src", "factor", "loading AS first"), ["src"])
         both = lookup(first, factors.view("user_id AS dst", "factor", "loading"), ["dst", "factor"])
         explained = "try_divide(first * loading, sum(first * loading) OVER (PARTITION BY src, dst))"
         factors = _loadings(

@@ -23,5 +23,6 @@ def fit_logistic(examples: DataFrame, n_features: int) -> LogisticRegressionMode
 
 def log_odds(model: LogisticRegressionModel) -> str:
     """SQL for the model's log-odds of the array ``features``."""
-    terms = [f"{double(weight)} * features[{i}]" for i, weight in enumerate(model.coefficients.toArray())]
+    weights = model.coefficients.toArray()
+    terms = [f"{double(weight)} * features[{i}]" for i, weight in enumerate(weights)]
     return f"({' + '.join([double(model.intercept), *terms])})"

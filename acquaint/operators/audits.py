@@ -13,7 +13,9 @@ from acquaint.sources.scans import parse_integer_edges, parse_string_edges
 
 def audit_edge_lines(lines: DataFrame) -> DataFrame:
     """Per file: the lines that each reader rejects, and those that they read differently."""
-    as_text = parse_string_edges(lines).selectExpr("file_name", "line", "src first", "dst second")
+    as_text = parse_string_edges(lines).selectExpr(
+        "file_name", "line", "src AS first", "dst AS second"
+    )
     both = parse_integer_edges(as_text).withColumn("is_blank", is_blank("line"))
     accepted = "second IS NOT NULL AND src IS NOT NULL AND dst IS NOT NULL"
     differs = "first != string(src) OR second != string(dst)"
@@ -68,7 +70,9 @@ def audit_saved_lists(saved: DataFrame) -> DataFrame:
     largest = lists.groupBy(*series).agg(F.expr("max(k) AS k"))
     longest = lookup(lists.where("copies > 0"), largest, [*series, "k"], "left_semi")
     # Cutting the long lists to the lengths in use makes "starts with" an equi-join.
-    lengths = checkpoint(lists.selectExpr(*owner, "array_size(listed) length").dropna().distinct())
+    lengths = checkpoint(
+        lists.selectExpr(*owner, "array_size(listed) AS length").dropna().distinct()
+    )
     beginnings = fan_out(lengths, longest.select(*owner, "listed"), owner, owner).selectExpr(
         *owner, "slice(listed, 1, length) AS listed", "true AS is_beginning"
     )

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.operators.graph import HAS_BOTH_IDS, arcs
+from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import positions
+from acquaint.plans.sizes import measure
 
 ARC = ("src", "dst")
 IS_VALID = f"({HAS_BOTH_IDS} AND event_time IS NOT NULL AND kind IN ('add', 'remove')) IS TRUE"
@@ -49,7 +51,9 @@ def arcs_before_and_after(edges: DataFrame, events: DataFrame) -> DataFrame:
     return (
         listed.union(decided)
         .groupBy(*ARC)
-        .agg(F.expr("max(listed) AS was_present"), F.expr("coalesce(max(decided), true) present"))
+        .agg(
+            F.expr("max(listed) AS was_present"), F.expr("coalesce(max(decided), true) AS present")
+        )
     )
 
 
@@ -70,16 +74,16 @@ def link_periods(edges: DataFrame, events: DataFrame) -> DataFrame:
     opening and closing, so their positions number the periods. Positions come from a range
     partitioning, so an arc with a flood of events is spread over many tasks.
     """
-    listed = first_listed(edges).selectExpr(
-        *ARC, "false AS is_event", "added_at AS moment", "0L AS event_id", "true AS present"
-    )
-    fed = valid_events(events).selectExpr(*ARC, "true", "event_time", "event_id", "kind = 'add'")
-    timeline = checkpoint(
-        positions(listed.union(fed.distinct()), ARC, ["is_event", "moment", "event_id"], "step")
+    fed = valid_events(events).selectExpr(
+        *ARC, "true AS is_event", "event_time AS moment", "event_id", "kind = 'add' AS present"
     )
+    eventful = measure(fed.select(*ARC).distinct())
+    listed = first_listed(lookup(edges, eventful, ARC, "left_semi"))
+    entries = fed.distinct().union(listed.selectExpr(*ARC, "false", "added_at", "NULL", "true"))
+    timeline = checkpoint(positions(entries, ARC, ["is_event", "moment", "event_id"], "step"))
     before = timeline.selectExpr(*ARC, "step + 1 AS step", "present AS was_present")
     turns = timeline.join(before, [*ARC, "step"], "left").where("present != (was_present IS TRUE)")
-    return (
+    periods = (
         positions(turns.select(*ARC, "step", "moment", "present"), ARC, ["step"], "turn")
         .groupBy(*ARC, F.expr("(turn + 1) DIV 2 AS period_no"))
         .agg(
@@ -87,6 +91,8 @@ def link_periods(edges: DataFrame, events: DataFrame) -> DataFrame:
             F.expr("max(moment) FILTER (WHERE NOT present) AS valid_to"),
         )
     )
+    quiet = first_listed(lookup(edges, eventful, ARC, "left_anti"))
+    return periods.union(quiet.selectExpr(*ARC, "1", "added_at", "NULL"))
 
 
 def graph_as_of(periods: DataFrame, moment: str) -> DataFrame:

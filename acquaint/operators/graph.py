@@ -58,6 +58,18 @@ def existing_friends(edges: DataFrame, targets: Table) -> DataFrame:
     return neighbors_of(edges, targets).distinct()
 
 
+def surroundings(edges: DataFrame, targets: Table, listers: bool = False) -> DataFrame:
+    """All arcs that leave a target or somebody whom a target lists, repeats kept.
+
+    With ``listers``, those who list a target take the place of those whom it lists. For few
+    targets this costs two scans and no shuffle of the graph.
+    """
+    ends = ["friend_id", "user_id"] if listers else ["user_id", "friend_id"]
+    touching = lookup(arcs(edges).toDF(*ends), targets, ["user_id"], "left_semi")
+    near = touching.selectExpr("explode(array(user_id, friend_id)) AS src").distinct()
+    return lookup(arcs(edges), near, ["src"], "left_semi")
+
+
 def linked_pairs(edges: DataFrame, *aggregates: str) -> DataFrame:
     """One row per linked pair ``a <= b``, in a single shuffle.
 

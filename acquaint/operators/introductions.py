@@ -30,7 +30,7 @@ from acquaint.arguments import require_positive
 from acquaint.functions.scores import highest_rounded
 from acquaint.operators.ranking import PAIR
 from acquaint.plans.concurrency import run_together
-from acquaint.plans.joins import fan_out, key_counts, lookup
+from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.ordering import Order, leading_rows, top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
 from acquaint.settings import HUB_DEGREE
@@ -59,11 +59,7 @@ class Introductions:
         self._candidate = [*traits, "candidate_id"]
 
         spark = reach.sparkSession
-        hubs = measure(
-            key_counts(reach, self._members.frame, ["via"])
-            .where(f"least(left_rows, right_rows) > {HUB_DEGREE.of(spark)}")
-            .selectExpr("via", "double(left_rows) * right_rows AS paths")
-        )
+        hubs = _hubs(reach, self._members.frame)
         self.has_hubs = hubs.rows > 0
         if self.has_hubs:
             self._user_hubs, self._candidate_hubs = run_together(
@@ -76,7 +72,7 @@ class Introductions:
 
     @classmethod
     def through_friends(cls, friends: Table, users: Table | None = None) -> Introductions:
-        """Introductions of ``users``, by default everyone, by their friends in a symmetric graph."""
+        """Introduce ``users``, by default everyone, through their friends in a symmetric graph."""
         friends = measure(friends)
         reach = friends.frame.selectExpr("src AS user_id", "dst AS via", "1L AS weight")
         if users is not None:
@@ -107,14 +103,15 @@ class Introductions:
         )
         if self.has_hubs:
             terms = [
-                f"if(size(hub_set) = {i}, struct({j}, {(-1) ** (i - j) * comb(i, j)} * pairs), NULL)"
+                f"if(size(hub_set) = {i}, struct({j}, {(-1) ** (i - j) * comb(i, j)} * n), NULL)"
                 for i in range(1, DEFERRED_HUBS + 1)
                 for j in range(1, i + 1)
             ]
-            pairs = F.expr("count(*) * (count(*) - 1) DIV 2 AS pairs")
+            pairs = F.expr("count(*) * (count(*) - 1) DIV 2 AS n")
             rosters = self._rosters().groupBy("hub_set").agg(pairs)
             entries = entries.union(rosters.selectExpr(f"inline(array({', '.join(terms)}))"))
-        return entries.where("n_mutual > 0").groupBy("n_mutual").agg(F.expr("sum(n_pairs) n_pairs"))
+        sharing = entries.where("n_mutual > 0")
+        return sharing.groupBy("n_mutual").agg(F.expr("sum(n_pairs) AS n_pairs"))
 
     def hub_pairs(self, k: int, users: Table | None = None) -> DataFrame:
         """At least the ``k`` first allowed candidates on each roster of each of the ``users``.
@@ -128,7 +125,7 @@ class Introductions:
         asks = with_depth(deferring, self._excluded.frame, k).selectExpr(
             "user_id", "depth", f"inline({_subsets('hubs', 'weights')})"
         )
-        asks = asks.where("hub_set IS NOT NULL").selectExpr("*", "bigint(size(hub_set)) AS n_mutual")
+        asks = asks.dropna().selectExpr("*", "bigint(size(hub_set)) AS n_mutual")
         offers = leading_rows(asks, self._rosters(), ["hub_set"], self._candidate, "user_id")
         return self._allowed(offers.drop("hub_set"))
 
@@ -158,13 +155,18 @@ class Introductions:
         members = lookup(self._members.frame, self._candidate_hubs, self._candidate, "left")
         members = members.selectExpr("*", "array_contains(theirs, via) IS TRUE AS deferred")
         reach = lookup(self._reach, self._user_hubs, ["user_id"], "left").selectExpr(
-            "*", "explode(if(array_contains(hubs, via), array(false), array(false, true))) deferred"
+            "*",
+            "explode(if(array_contains(hubs, via), array(false), array(false, true))) AS deferred",
         )
         shared = [f"array_contains(theirs, get(hubs, {i}))" for i in range(DEFERRED_HUBS)]
         weight = " + ".join(f"if({test}, get(weights, {i}), 0)" for i, test in enumerate(shared))
         count = " + ".join(f"if({test}, 1, 0)" for test in shared)
         return fan_out(reach, members, ["via", "deferred"], ["user_id"]).selectExpr(
-            "user_id", *self._candidate, "weight", f"{weight} AS hub_weight", f"{count} hub_count"
+            "user_id",
+            *self._candidate,
+            "weight",
+            f"{weight} AS hub_weight",
+            f"{count} AS hub_count",
         )
 
     def _allowed(self, pairs: DataFrame) -> DataFrame:
@@ -191,6 +193,18 @@ def with_depth(users: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _hubs(reach: DataFrame, members: DataFrame) -> Measured:
+    """The vias with both many users and many candidates, and the ``paths`` through each."""
+    return measure(
+        reach.selectExpr("via", "true AS is_user")
+        .union(members.selectExpr("via", "false"))
+        .groupBy("via")
+        .agg(F.expr("count_if(is_user) AS users"), F.expr("count_if(NOT is_user) AS candidates"))
+        .where(f"least(users, candidates) > {HUB_DEGREE.of(reach.sparkSession)}")
+        .selectExpr("via", "double(users) * candidates AS paths")
+    )
+
+
 def _deferred(side: DataFrame, sizes: Measured, owner: Sequence[str], **arrays: str) -> Measured:
     """Each owner's largest hubs in ascending order, as parallel arrays of the named columns."""
     largest = top_per_group(

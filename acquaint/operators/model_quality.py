@@ -44,7 +44,9 @@ def ranking_quality(scores: DataFrame, truth: DataFrame, k: int = DEFAULT_K) ->
         "mean_ap": f"{precisions} / {possible}",
         "ndcg": f"{gain('ranks')} / {gain(f'sequence(1, {possible})')}",
     }
-    sums = per_user.groupBy(*CELL).agg(*(F.expr(f"sum({m}) {name}") for name, m in measures.items()))
+    sums = per_user.groupBy(*CELL).agg(
+        *(F.expr(f"sum({m}) AS {name}") for name, m in measures.items())
+    )
     grid = with_each(sizes.groupBy("split_name").agg(F.expr("count(*) AS n_users")), models)
     means = [f"coalesce({name}, 0) / n_users AS {name}" for name in measures]
     return grid.join(sums, CELL, "left").selectExpr(*CELL, "n_users", *means)
@@ -62,7 +64,10 @@ def head_to_head(scores: DataFrame, truth: DataFrame, k: int = DEFAULT_K) -> Dat
     contested = (
         _model_pairs(hits, TARGET)
         .groupBy(*duel)
-        .agg(F.expr("count_if(hits_a <= hits_b) held_a"), F.expr("count_if(hits_b <= hits_a) held_b"))
+        .agg(
+            F.expr("count_if(hits_a <= hits_b) AS held_a"),
+            F.expr("count_if(hits_b <= hits_a) AS held_b"),
+        )
     )
     picks = marked.select(*TARGET, "candidate_id", "is_hit", "model")
     shared = (
@@ -108,8 +113,10 @@ def recall_intervals(
     )
 
     def interval(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        n_test, found, users = group[["n_test", "hits", "users"]].sort_values(["n_test", "hits"]).T.values
-        draws = np.random.default_rng(seed).multinomial(users.sum(), users / users.sum(), replicates)
+        ordered = group.sort_values(["n_test", "hits"])
+        n_test, found, users = ordered[["n_test", "hits", "users"]].to_numpy().T
+        size = users.sum()
+        draws = np.random.default_rng(seed).multinomial(size, users / size, replicates)
         recalls = draws @ found / (draws @ n_test) * 100
         ends = np.quantile(recalls, [(1 - confidence) / 2, (1 + confidence) / 2])
         return pd.DataFrame([(*key, users @ found / (users @ n_test) * 100, *ends)])
@@ -149,7 +156,9 @@ def exposure(scores: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         F.expr("sum(if(exposure > 0, n, 0)) AS n_shown"),
         F.expr("max_by(smallest, exposure) AS top_candidate_id"),
         F.expr("max(exposure) AS top_exposure"),
-        F.expr("sum(double(n) * exposure * (up_to - down_to)) / sum(n) / sum(n * exposure) AS gini"),
+        F.expr(
+            "sum(double(n) * exposure * (up_to - down_to)) / sum(n) / sum(n * exposure) AS gini"
+        ),
     )
     return variety.join(spread, "model")
 

@@ -14,6 +14,7 @@ from acquaint.operators.graph import (
     counted_arcs,
     distinct_users,
     neighbors_of,
+    surroundings,
 )
 from acquaint.operators.ranking import PAIR
 from acquaint.plans.joins import fan_out, lookup
@@ -29,6 +30,8 @@ def wedges(edges: DataFrame, targets: DataFrame | None = None) -> DataFrame:
 
     Given ``targets``, only those with a target as ``a`` are produced.
     """
+    if targets is not None:
+        edges = surroundings(edges, distinct_users(targets), listers=True)
     graph = measure(arcs(edges).distinct())
     firsts = graph.frame.toDF("via", "a")
     if targets is not None:
@@ -89,9 +92,9 @@ def target_mutual_friends(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
 def two_hop_counts(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """``(user_id, candidate_id, score)``: the number of two-arc paths; repeated arcs multiply."""
-    graph = measure(counted_arcs(edges))
-    firsts = graph.frame.toDF("user_id", "via", "ways")
-    firsts = lookup(firsts, distinct_users(targets), ["user_id"], "left_semi")
+    users = measure(distinct_users(targets))
+    graph = measure(counted_arcs(surroundings(edges, users)))
+    firsts = lookup(graph.frame.toDF("user_id", "via", "ways"), users, ["user_id"], "left_semi")
     seconds = graph.view("src AS via", "dst AS candidate_id", "copies")
     paths = fan_out(firsts, seconds, ["via"], ["user_id"])
     return paths.groupBy(*PAIR).agg(F.expr("sum(ways * copies) AS score"))

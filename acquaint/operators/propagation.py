@@ -111,8 +111,9 @@ def _h_indexes(routes: Routes, estimates: DataFrame) -> DataFrame:
 
 def _on_no_tendril(links: DataFrame, estimates: DataFrame) -> DataFrame:
     """Of the users estimated at 2, those who keep two friends once all loose ends are cut off."""
-    links = lookup(links, estimates.where("estimate = 2").selectExpr("node src"), ["src"], "semi")
-    links = lookup(links, estimates.where("estimate < 2").selectExpr("node dst"), ["dst"], "anti")
+    unsure = estimates.where("estimate = 2").selectExpr("node AS src")
+    fallen = estimates.where("estimate < 2").selectExpr("node AS dst")
+    links = lookup(lookup(links, unsure, ["src"], "left_semi"), fallen, ["dst"], "left_anti")
     while True:
         links = spool(links)
         held = links.groupBy("src").agg(F.expr("count_if(NOT is_self) AS holds"))
@@ -121,9 +122,11 @@ def _on_no_tendril(links: DataFrame, estimates: DataFrame) -> DataFrame:
         if not loose.rows:
             return links.where("is_self").selectExpr("src AS node")
 
-        within = lookup(lookup(links, thin, ["src"], "semi"), thin.view("src dst"), ["dst"], "semi")
-        stretches = checkpoint(component_roots(within.selectExpr("0 scope", "src a", "dst b")))
-        cut_roots = lookup(stretches, loose, ["node"], "semi").select("root")
-        cut = measure(lookup(stretches, cut_roots, ["root"], "semi"))
+        within = links.selectExpr("0 AS scope", "src AS a", "dst AS b")
+        for end in ("a", "b"):
+            within = lookup(within, thin.view(f"src AS {end}"), [end], "left_semi")
+        stretches = checkpoint(component_roots(within))
+        cut_roots = lookup(stretches, loose, ["node"], "left_semi").select("root")
+        cut = measure(lookup(stretches, cut_roots, ["root"], "left_semi"))
         for end in ("src", "dst"):
-            links = lookup(links, cut.view(f"node AS {end}"), [end], "anti")
+            links = lookup(links, cut.view(f"node AS {end}"), [end], "left_anti")

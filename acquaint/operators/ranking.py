@@ -17,8 +17,9 @@ PAIR = ("user_id", "candidate_id")
 
 def usable_scores(scores: DataFrame) -> DataFrame:
     """Delivered scores with both ids and a finite value, the highest per model and pair."""
-    usable = scores.where("user_id IS NOT NULL AND candidate_id IS NOT NULL")
-    return usable.where(is_finite("score")).groupBy("model", *PAIR).agg(F.expr("max(score) score"))
+    complete = scores.where("user_id IS NOT NULL AND candidate_id IS NOT NULL")
+    finite = complete.where(is_finite("score"))
+    return finite.groupBy("model", *PAIR).agg(F.expr("max(score) AS score"))
 
 
 def sort_by_score(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Recommenders that look two or three steps around a user.
+"""Recommenders that look two steps around a user.
 
 Each returns ``(user_id, rank, candidate_id, ...)`` with up to ``k`` rows per user. ``targets`` is
 any table with a ``user_id`` column; without it every user is served.
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
 from acquaint.operators.graph import (
+    arcs,
+    both_ways,
     confirmed_friendships,
     counted_arcs,
     distinct_users,
     friendships,
     out_degree,
+    surroundings,
     symmetrize_edges,
 )
 from acquaint.operators.introductions import DEFERRED_HUBS, Introductions, with_depth
@@ -34,11 +37,14 @@ def recommend_connectors(
     This equals counting how often each lister occurs in the user's mutual-friend sets, without
     building any set. A symmetric graph gives no rows.
     """
+    users = _users(targets)
+    if users is not None:
+        edges = surroundings(edges, users, listers=True)
     listings = checkpoint(symmetrize_edges(edges).where("listed").drop("listed"))
     scores = out_degree(listings).where("degree > 1")
     scores = scores.selectExpr("src AS candidate_id", "degree - 1 AS score")
-    unanswered = listings.where("NOT listed_back").selectExpr("dst user_id", "src candidate_id")
-    scored = lookup(_served(unanswered, targets), scores, ["candidate_id"])
+    unanswered = listings.where("NOT listed_back").select("dst", "src").toDF(*PAIR)
+    scored = lookup(_served(unanswered, users), scores, ["candidate_id"])
     return top_k_per_user(scored, k).select(*RECOMMENDATION)
 
 
@@ -50,9 +56,10 @@ def recommend_friends_of_friends(
     The user is a candidate like any other. A via is split by how often it lists a candidate, so
     that all members of one part are worth the same to a user.
     """
-    graph = measure(counted_arcs(edges))
+    users = _users(targets)
+    graph = measure(counted_arcs(edges if users is None else surroundings(edges, users)))
     parts = graph.frame.selectExpr("src AS dst", "copies AS onward").distinct()
-    firsts = _served(graph.frame.withColumnRenamed("src", "user_id"), targets)
+    firsts = _served(graph.frame.withColumnRenamed("src", "user_id"), users)
     reach = lookup(firsts, parts, ["dst"]).selectExpr(
         "user_id", "struct(dst AS id, onward AS copies) AS via", "copies * onward AS weight"
     )
@@ -65,15 +72,20 @@ def recommend_common_friends(
     edges: DataFrame, targets: DataFrame | None = None, k: int = DEFAULT_K
 ) -> DataFrame:
     """Non-friends scored by shared friends, where a listing in either direction is a friendship."""
-    return most_mutual_friends(friendships(edges), targets, k)
+    users = _users(targets)
+    if users is None:
+        friends = friendships(edges)
+    else:
+        either_way = both_ways(arcs(edges).where("src != dst").toDF("a", "b"))
+        friends = surroundings(either_way, users).distinct()
+    return Introductions.through_friends(friends, users).best(k).select(*RECOMMENDATION)
 
 
 def most_mutual_friends(
     friends: Table, targets: DataFrame | None = None, k: int = DEFAULT_K
 ) -> DataFrame:
     """Non-friends scored by shared friends, on a graph that is already symmetric and simple."""
-    users = None if targets is None else distinct_users(targets)
-    return Introductions.through_friends(friends, users).best(k).select(*RECOMMENDATION)
+    return Introductions.through_friends(friends, _users(targets)).best(k).select(*RECOMMENDATION)
 
 
 def recommend_adamic_adar(
@@ -83,7 +95,7 @@ def recommend_adamic_adar(
     friends = measure(friends)
     weights = out_degree(friends.frame).where("degree > 1")
     weights = weights.selectExpr("src AS via", "1 / ln(degree) AS weight")
-    reach = lookup(_served(friends.frame.toDF("user_id", "via"), targets), weights, ["via"])
+    reach = lookup(_served(friends.frame.toDF("user_id", "via"), _users(targets)), weights, ["via"])
     found = Introductions(reach, _as_members(friends), _as_pairs(friends))
     return found.best(k).select(*RECOMMENDATION, "n_mutual")
 
@@ -165,10 +177,12 @@ def strongest_missing_links(friends: Table, limit: int = 1000) -> DataFrame:
     return top_k(leaders, limit).selectExpr("rank", "a", "b", "score AS n_mutual")
 
 
-def _served(frame: DataFrame, targets: DataFrame | None) -> DataFrame:
-    if targets is None:
-        return frame
-    return lookup(frame, distinct_users(targets), ["user_id"], "left_semi")
+def _users(targets: DataFrame | None) -> Measured | None:
+    return None if targets is None else measure(distinct_users(targets))
+
+
+def _served(frame: DataFrame, users: Measured | None) -> DataFrame:
+    return frame if users is None else lookup(frame, users, ["user_id"], "left_semi")
 
 
 def _as_members(graph: Measured) -> Measured:

@@ -19,7 +19,8 @@ def shared_friend_counts(pairs: DataFrame, friends: Table) -> DataFrame:
     """The rows of distinct ``pairs`` of different users who share a friend, with ``n_mutual``."""
     friends = measure(friends)
     sized = _with_degrees(pairs, measure(out_degree(friends.frame)))
-    return _listed_by_both(sized, friends).groupBy(*pairs.columns).agg(F.expr("count(*) n_mutual"))
+    shared = _listed_by_both(sized, friends)
+    return shared.groupBy(*pairs.columns).agg(F.expr("count(*) AS n_mutual"))
 
 
 def link_features(pairs: DataFrame, friends: Table) -> DataFrame:
@@ -58,7 +59,9 @@ def explain_recommendations(
     friends = measure(friends)
     degrees = measure(out_degree(friends.frame))
     others = usable_scores(scores).where("user_id != candidate_id")
-    strangers = lookup(others, friends.view("src user_id", "dst candidate_id"), PAIR, "left_anti")
+    strangers = lookup(
+        others, friends.view("src AS user_id", "dst AS candidate_id"), PAIR, "left_anti"
+    )
     best = checkpoint(top_k_per_user(strangers, k, by=["model"]))
 
     sized = _with_degrees(best.select(*PAIR).distinct(), degrees)
@@ -107,7 +110,8 @@ def similar_lists(edges: DataFrame, threshold: float = 0.5, min_size: int = 5) -
         .select(*sized)
         .distinct()
     )
-    counts = _listed_by_both(candidates, listings).groupBy(*sized).agg(F.expr("count(*) n_shared"))
+    shared = _listed_by_both(candidates, listings)
+    counts = shared.groupBy(*sized).agg(F.expr("count(*) AS n_shared"))
     return counts.selectExpr(
         "least(user_id, candidate_id) AS a",
         "greatest(user_id, candidate_id) AS b",

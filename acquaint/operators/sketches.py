@@ -29,7 +29,9 @@ def two_hop_reach(friends: DataFrame, precision: int = DEFAULT_PRECISION) -> Dat
         return checkpoint(balls.selectExpr("node AS user_id", "degree", "reach"))
 
 
-def hop_plot(friends: DataFrame, max_hops: int = 6, precision: int = DEFAULT_PRECISION) -> DataFrame:
+def hop_plot(
+    friends: DataFrame, max_hops: int = 6, precision: int = DEFAULT_PRECISION
+) -> DataFrame:
     """``(hops, n_users, n_pairs)``: about how many ordered pairs lie within so many friendships.
 
     Each user's sketch of their ball grows by one hop per pass (Boldi, Rosa and Vigna, 2011).

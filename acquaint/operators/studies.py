@@ -55,7 +55,11 @@ def temporal_backtest(
     dated = (
         starts.select("a", "b", F.expr(f"{start_day} AS start"), F.explode(days).alias("cutoff"))
         .where(f"start < add_months(cutoff, {horizon_months})")
-        .selectExpr("struct(cutoff, a AS id) a", "struct(cutoff, b AS id) b", "start < cutoff known")
+        .selectExpr(
+            "struct(cutoff, a AS id) AS a",
+            "struct(cutoff, b AS id) AS b",
+            "start < cutoff AS known",
+        )
     )
     links = checkpoint(both_ways(dated, "known"))
     truth = links.where("NOT known").selectExpr("src.cutoff", "src AS user_id", "dst AS friend_id")

@@ -54,7 +54,7 @@ def recommend_three_hop_paths(
 
 
 def _giants(friends: Measured) -> Measured:
-    """The largest hubs, as ``src``, that each have more pairs of friends than the graph has links."""
+    """The largest hubs, as ``src``, that have more friends than the root of the number of links."""
     least = max(HUB_DEGREE.of(friends.frame.sparkSession), (friends.rows / 2) ** 0.5)
     hubs = out_degree(friends.frame).where(f"degree > {least}")
     return measure(hubs.orderBy(F.desc("degree"), "src").limit(MOST_GIANTS).select("src"))
@@ -103,7 +103,9 @@ class _Profiles:
                 F.expr("count_if(length = 2 AND is_giant IS NULL) AS ordinary"),
             )
             .groupBy("user_id")
-            .agg(F.expr("sort_array(collect_list(struct(giant, direct, shared, ordinary))) AS ties"))
+            .agg(
+                F.expr("sort_array(collect_list(struct(giant, direct, shared, ordinary))) AS ties")
+            )
         )
         profiles = measure(users.groupBy("ties").agg(F.expr("min(user_id) AS profile")))
         self._users = measure(lookup(users, profiles, ["ties"]).select("user_id", "profile"))
@@ -125,7 +127,9 @@ class _Profiles:
         pairs = lookup(pairs, self._users, ["user_id"], "left")
         pairs = lookup(pairs, self._candidates, ["candidate_id"], "left")
         return lookup(pairs, self._between, ["profile", "theirs"], "left").selectExpr(
-            *PAIR, "paths2 + coalesce(giant2, 0) AS paths2", "paths3 + coalesce(giant3, 0) AS paths3"
+            *PAIR,
+            "paths2 + coalesce(giant2, 0) AS paths2",
+            "paths3 + coalesce(giant3, 0) AS paths3",
         )
 
     def offers(self, k: int, order: Order) -> DataFrame:
@@ -134,5 +138,7 @@ class _Profiles:
         deepest = asks.groupBy("profile").agg(F.expr("max(depth) AS depth"))
         wanted = lookup(self._between.frame, deepest, ["profile"])
         rosters = leading_rows(wanted, self._candidates.frame, ["theirs"], PAIR[1:], "profile")
-        rosters = rosters.selectExpr("profile", "candidate_id", "giant2 paths2", "giant3 paths3")
+        rosters = rosters.selectExpr(
+            "profile", "candidate_id", "giant2 AS paths2", "giant3 AS paths3"
+        )
         return leading_rows(asks, rosters, ["profile"], order, "user_id").drop("profile")

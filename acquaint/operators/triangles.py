@@ -28,9 +28,14 @@ def triangles(links: Table) -> DataFrame:
     )
 
     def side(first: str, second: str) -> list[str]:
-        return [f"a AS {first}", f"b AS {second}", *(f"{c} AS {first}{second}_{c}" for c in carried)]
+        return [
+            f"a AS {first}",
+            f"b AS {second}",
+            *(f"{c} AS {first}{second}_{c}" for c in carried),
+        ]
 
-    corners = fan_out(upward.view(*side("x", "y")).frame, upward.view(*side("x", "z")), ["x"], ["x"])
+    firsts, seconds = upward.view(*side("x", "y")), upward.view(*side("x", "z"))
+    corners = fan_out(firsts.frame, seconds, ["x"], ["x"])
     return lookup(corners.where("y < z"), links.view(*side("y", "z")), ["y", "z"])
 
 
@@ -42,8 +47,12 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     return (
         ends.union(corners)
         .groupBy("user_id")
-        .agg(F.expr("count_if(NOT is_corner) AS degree"), F.expr("count_if(is_corner) triangles"))
-        .selectExpr("*", "if(degree > 1, 2 * triangles / (degree * (degree - 1D)), 0) clustering")
+        .agg(
+            F.expr("count_if(NOT is_corner) AS degree"), F.expr("count_if(is_corner) AS triangles")
+        )
+        .selectExpr(
+            "*", "if(degree > 1, 2 * triangles / (degree * (degree - 1D)), 0) AS clustering"
+        )
     )
 
 

@@ -35,24 +35,19 @@ def fan_out(
 
     Adaptive execution sees only a join's input, so it misses a key whose few thousand rows on
     each side yield millions. A small ``right`` is broadcast and ``left`` is partitioned by
-    ``spread_by``, so a later aggregation on those columns needs no shuffle. Otherwise every
-    crowded key is cut into tiles that go to different tasks; ``left`` is then read twice.
+    ``spread_by``, so a later aggregation on those columns needs no shuffle. A large one is first
+    narrowed to the keys of ``left``, if those are few. If it is still large, every crowded key is
+    cut into tiles that go to different tasks.
     """
     right = measure(right)
-    tasks = task_count(left.sparkSession)
-    if right.is_small:
-        return left.repartition(tasks, *spread_by).join(right.join_side, list(on))
-
-    crowded = _crowded_keys(left, right.frame, on, tasks)
-    sides, keys = [left, right.frame], list(on)
-    if crowded.rows:
-        sides = [
-            _tiled(left, crowded, on, own="left", other="right"),
-            _tiled(right.frame, crowded, on, own="right", other="left"),
-        ]
-        keys += ["left_tile", "right_tile"]
-    first, second = (side.repartition(tasks, *keys) for side in sides)
-    return first.join(second.hint("merge"), keys).drop("left_tile", "right_tile")
+    if not right.is_small:
+        demand = measure(left.groupBy(*on).agg(F.expr("count(*) AS left_rows")), spool)
+        if demand.is_small:
+            right = measure(lookup(right.frame, demand, on, "left_semi"))
+        if not right.is_small:
+            return _tiled_join(left, right.frame, on, _crowded_keys(demand.frame, right.frame, on))
+    spread = left.repartition(task_count(left.sparkSession), *spread_by)
+    return spread.join(right.join_side, list(on))
 
 
 def with_each(frame: DataFrame, labels: Table) -> DataFrame:
@@ -68,24 +63,31 @@ def with_each(frame: DataFrame, labels: Table) -> DataFrame:
     return fan_out(asking, dealt, ["label_batch"], asking.columns).drop("label_batch")
 
 
-def key_counts(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Per join key, its rows on each side: ``left_rows`` and ``right_rows``."""
-    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
-    return sides.groupBy(*on).agg(
-        F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
-    )
+def _crowded_keys(demand: DataFrame, right: DataFrame, on: Sequence[str]) -> Measured:
+    """The keys that fill more than a tile, with the number of strips to cut each side into."""
+    tile, tasks = TILE_ROWS.of(right.sparkSession), task_count(right.sparkSession)
+    supply = right.groupBy(*on).agg(F.expr("count(*) AS right_rows"))
+    crowded = demand.join(supply, list(on)).where(f"greatest(left_rows, right_rows) > {tile}")
+    strips = [f"int(least(ceil({side}_rows / {tile}), {tasks})) AS {side}_tiles" for side in SIDES]
+    return measure(crowded.selectExpr(*on, *strips))
 
 
-def _crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int) -> Measured:
-    tile = TILE_ROWS.of(left.sparkSession)
-    crowded = key_counts(left, right, on).where(
-        f"greatest(left_rows, right_rows) > {tile} AND least(left_rows, right_rows) > 0"
-    )
-    strips = [f"int(least(ceil({side}_rows / {tile}), {tasks})) AS {side}_tiles" for side in SIDES]
-    return measure(crowded.selectExpr(*on, *strips), spool)
+def _tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], crowded: Measured
+) -> DataFrame:
+    tiles = []
+    if crowded.rows:
+        tiles = [f"{side}_tile" for side in SIDES]
+        left = _tiled(left, crowded, on, own="left", other="right")
+        right = _tiled(right, crowded, on, own="right", other="left")
+    keys, tasks = [*on, *tiles], task_count(left.sparkSession)
+    left, right = (side.repartition(tasks, *keys) for side in (left, right))
+    return left.join(right.hint("merge"), keys).drop(*tiles)
 
 
-def _tiled(side: DataFrame, crowded: Measured, on: Sequence[str], own: str, other: str) -> DataFrame:
+def _tiled(
+    side: DataFrame, crowded: Measured, on: Sequence[str], own: str, other: str
+) -> DataFrame:
     """Put each row in one of its own side's strips and copy it to all of the other side's."""
     columns = [f"`{name}`" for name in side.columns]
     return lookup(side, crowded, on, "left").selectExpr(

@@ -21,7 +21,10 @@ def positions(frame: DataFrame, keys: Sequence[str], order: Order, name: str = "
         frame.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .selectExpr(
-            "*", "0 AS _all", "spark_partition_id() AS _slice", "monotonically_increasing_id() _row"
+            "*",
+            "0 AS _all",
+            "spark_partition_id() AS _slice",
+            "monotonically_increasing_id() AS _row",
         )
     )
     group = [*keys] or ["_all"]

@@ -22,9 +22,10 @@ class Routes:
     """
 
     def __init__(self, arcs: Table):
-        arcs = measure(arcs).frame.withColumnRenamed("src", "node")
-        self._tasks = task_count(arcs.sparkSession)
+        table = measure(arcs)
+        arcs = table.frame.withColumnRenamed("src", "node")
         limit = HOT_VERTEX_ARCS.of(arcs.sparkSession)
+        self._tasks = min(task_count(arcs.sparkSession), table.rows // limit + 1)
         self._hot = measure(
             arcs.groupBy("node")
             .agg(F.expr(f"int(least(ceil(count(*) / {limit}), {self._tasks})) AS salts"))

@@ -142,7 +142,8 @@ RANKING_QUALITY_SQL = sql.statement(
             coalesce(sum(1 / log2(rank + 1)), 0)
                 / list_sum([1 / log2(r + 2) FOR r IN range(n)]) AS gain
         FROM wanted CROSS JOIN (SELECT DISTINCT model FROM usable)
-        LEFT JOIN hits USING (split_name, model, user_id) GROUP BY split_name, model, user_id, n)""",
+        LEFT JOIN hits USING (split_name, model, user_id)
+        GROUP BY split_name, model, user_id, n)""",
     """SELECT split_name, model, count(*) AS n_users, avg(hit) AS hit_rate, avg(rr) AS mrr,
         avg(ap) AS mean_ap, avg(gain) AS ndcg
     FROM per_user GROUP BY ALL""",
@@ -193,7 +194,8 @@ EXPOSURE_SQL = sql.statement(
         FROM (SELECT model, user_id, list(candidate_id ORDER BY rank) picks FROM recs GROUP BY ALL)
         GROUP BY ALL)""",
     """gaps AS (
-        SELECT model, sum(abs(x.n - y.n)) AS gap FROM shown x JOIN shown y USING (model) GROUP BY 1)""",
+        SELECT model, sum(abs(x.n - y.n)) AS gap
+        FROM shown x JOIN shown y USING (model) GROUP BY 1)""",
     """SELECT model, n_users, n_distinct_lists, count(*) AS n_candidates,
         count(*) FILTER (n > 0) AS n_shown,
         first(candidate_id ORDER BY n DESC, candidate_id) AS top_candidate_id,
@@ -204,7 +206,9 @@ EXPOSURE_SQL = sql.statement(
 
 def accuracy_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of common friends by the target's number of friends."""
-    return studies.accuracy_by_degree(inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir))
+    return studies.accuracy_by_degree(
+        inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir)
+    )
 
 
 ACCURACY_BY_DEGREE_SQL = sql.statement(
@@ -244,7 +248,8 @@ BACKTEST_SQL = sql.statement(
         SELECT x.cutoff, x.src AS user_id, y.dst AS candidate_id, count(*) AS score
         FROM (FROM known SEMI JOIN made USING (cutoff, src)) x
         JOIN known y ON x.cutoff = y.cutoff AND x.dst = y.src AND x.src <> y.dst
-        ANTI JOIN known z ON z.cutoff = x.cutoff AND z.src = x.src AND z.dst = y.dst GROUP BY ALL)""",
+        ANTI JOIN known z ON z.cutoff = x.cutoff AND z.src = x.src AND z.dst = y.dst
+        GROUP BY ALL)""",
     sql.top(by="cutoff, user_id"),
     """totals AS (
         SELECT cutoff, (SELECT count(DISTINCT src) FROM made WHERE cutoff = c.cutoff) AS n_users,

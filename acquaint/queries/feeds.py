@@ -22,7 +22,8 @@ _MERGED = f"""{_VALID}, {_LISTED},
     deciding AS (
         FROM valid QUALIFY 1 = row_number() OVER (
             PARTITION BY src, dst ORDER BY event_time DESC, event_id DESC)),
-    merged AS (FROM listed FULL JOIN deciding USING (src, dst) WHERE kind IS DISTINCT FROM 'remove')"""
+    merged AS (FROM listed FULL JOIN deciding USING (src, dst) WHERE kind IS DISTINCT
+    FROM 'remove')"""
 _MERGED_FRIENDS = sql.CONFIRMED_FRIENDS.replace("edges", "merged")
 _HOUR = 3_600_000_000
 
@@ -30,7 +31,9 @@ _HOUR = 3_600_000_000
 def merge_link_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored edge table after the link feed has been merged into it."""
     return maintenance.merge_link_events(
-        inputs.edges(spark, data_dir), inputs.link_events(spark, data_dir), work_folder(spark, "links")
+        inputs.edges(
+            spark, data_dir
+        ), inputs.link_events(spark, data_dir), work_folder(spark, "links")
     )
 
 

@@ -113,7 +113,9 @@ COMMON_FRIEND_HITS_SQL = sql.statement(
 def personalized_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out user's five best by personalised PageRank, published and evaluated."""
     return table_jobs.run_personalized_pagerank(
-        inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir), work_folder(spark, "pagerank")
+        inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir), work_folder(
+            spark, "pagerank"
+        )
     )
 
 
@@ -161,7 +163,8 @@ RUN_OUTCOMES_SQL = sql.statement(
         FROM served JOIN scored USING (user_id) WHERE algo = 'cf'
         UNION ALL
         SELECT served.*, node, round(coalesce(mass, 0), 10) FROM served CROSS JOIN nodes
-        LEFT JOIN (FROM walk WHERE remaining = 0) USING (run_id, user_id, node) WHERE algo = 'ppr')""",
+        LEFT JOIN (FROM walk WHERE remaining = 0) USING (run_id, user_id, node)
+        WHERE algo = 'ppr')""",
     """recs AS (
         SELECT run_id, split_name, user_id, candidate_id AS friend_id FROM candidates
         QUALIFY k >= row_number() OVER (
@@ -172,7 +175,8 @@ RUN_OUTCOMES_SQL = sql.statement(
             (SELECT count(*) FROM recs SEMI JOIN truth USING (split_name, user_id, friend_id)
                 WHERE run_id = served.run_id) AS hits
         FROM served GROUP BY run_id)""",
-    """SELECT run_id, algo, if(hits IS NULL, 'rejected', 'done') status, test_total, pred_total, hits
+    """SELECT run_id, algo, if(hits IS NULL, 'rejected', 'done') status, test_total, pred_total,
+        hits
     FROM runs LEFT JOIN totals USING (run_id)""",
 )
 
@@ -211,7 +215,8 @@ SAVED_LIST_METRICS_SQL = sql.statement(
     sql.SAVED_LISTS,
     sql.TEXT_TRUTH,
     """picks AS (
-        SELECT DISTINCT file_name, split_name, t[1] AS user_id, unnest(t[2:]) friend_id FROM saved)""",
+        SELECT DISTINCT file_name, split_name, t[1] AS user_id, unnest(t[2:]) friend_id
+        FROM saved)""",
     """totals AS (
         SELECT *, (SELECT count(friend_id) FROM truth WHERE split_name = f.split_name) test_total,
             (SELECT count(*) FROM picks WHERE file_name = f.file_name) AS pred_total,

@@ -28,13 +28,16 @@ FRIEND_LISTS_SQL = sql.statement(
 def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's friend list with its length and its number of different ids."""
     return adjacency(spark, data_dir).selectExpr(
-        "*", "bigint(size(friends)) degree", "bigint(size(array_distinct(friends))) distinct_degree"
+        "*",
+        "bigint(size(friends)) AS degree",
+        "bigint(size(array_distinct(friends))) AS distinct_degree",
     )
 
 
 SIZED_FRIEND_LISTS_SQL = sql.statement(
     sql.ARCS,
-    """SELECT src, list_sort(list(dst)) friends, count(*) degree, count(DISTINCT dst) distinct_degree
+    """SELECT src, list_sort(list(dst)) friends, count(*) degree,
+        count(DISTINCT dst) distinct_degree
     FROM arcs GROUP BY ALL""",
 )
 
@@ -87,7 +90,9 @@ def neighbors_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEIGHBORS_SQL = sql.statement(
-    sql.ARCS, _HELDOUT_USERS, "SELECT user_id, dst AS friend_id FROM users JOIN arcs ON src = user_id"
+    sql.ARCS,
+    _HELDOUT_USERS,
+    "SELECT user_id, dst AS friend_id FROM users JOIN arcs ON src = user_id",
 )
 
 
@@ -149,7 +154,9 @@ def explode_mutuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MUTUAL_CANDIDATES_SQL = sql.statement(
-    _WEDGES, _HELDOUT_USERS, "SELECT user_id, via AS candidate_id FROM wedges JOIN users ON a = user_id"
+    _WEDGES,
+    _HELDOUT_USERS,
+    "SELECT user_id, via AS candidate_id FROM wedges JOIN users ON a = user_id",
 )
 
 
@@ -211,7 +218,8 @@ def pair_link_features(spark: SparkSession, data_dir: str) -> DataFrame:
 LINK_FEATURES_SQL = sql.statement(
     sql.FRIENDS,
     sql.DEGREES,
-    "pairs AS (SELECT DISTINCT user_id, candidate_id FROM suggestions WHERE user_id <> candidate_id)",
+    """pairs AS (SELECT DISTINCT user_id, candidate_id
+    FROM suggestions WHERE user_id <> candidate_id)""",
     """shared AS (
         SELECT user_id, candidate_id, degree FROM pairs JOIN friends x ON x.src = user_id
         JOIN friends y ON y.src = candidate_id AND y.dst = x.dst JOIN degrees ON node = x.dst)""",
@@ -237,7 +245,8 @@ def similar_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 SIMILAR_LISTS_SQL = sql.statement(
     sql.DISTINCT_ARCS,
     "sized AS (SELECT *, count(*) OVER (PARTITION BY src) AS n FROM arcs QUALIFY n >= 5)",
-    """SELECT x.src AS a, y.src AS b, count(*) AS n_shared, n_shared / (x.n + y.n - n_shared) jaccard
+    """SELECT x.src AS a, y.src AS b, count(*) AS n_shared,
+        n_shared / (x.n + y.n - n_shared) jaccard
     FROM sized x JOIN sized y ON x.dst = y.dst AND x.src < y.src
     GROUP BY a, b, x.n, y.n HAVING jaccard >= 0.5""",
 )

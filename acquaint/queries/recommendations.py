@@ -101,7 +101,8 @@ ADAMIC_ADAR_SQL = sql.statement(
     sql.DEGREES,
     """scored AS (
         SELECT x.src AS user_id, y.dst AS candidate_id, sum(1 / ln(degree)) score, count(*) n_mutual
-        FROM friends x JOIN friends y ON x.dst = y.src AND x.src <> y.dst JOIN degrees ON node = x.dst
+        FROM friends x JOIN friends y ON x.dst = y.src AND x.src <> y.dst
+        JOIN degrees ON node = x.dst
         ANTI JOIN friends z ON z.src = x.src AND z.dst = y.dst GROUP BY ALL)""",
     sql.top(sql.ROUNDED),
     "SELECT user_id, rank, candidate_id, score, n_mutual FROM recs",

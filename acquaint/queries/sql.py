@@ -44,7 +44,8 @@ INTEGER_ARCS = f"""arcs AS (
 NODES = "nodes AS (SELECT src AS node FROM arcs UNION SELECT dst FROM arcs)"
 
 FRIENDS = """friends AS (
-    SELECT src, dst FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst)"""
+    SELECT src, dst FROM edges WHERE src <> dst UNION SELECT dst, src
+    FROM edges WHERE src <> dst)"""
 CONFIRMED_FRIENDS = """friends AS (
     SELECT DISTINCT x.src, x.dst
     FROM edges x SEMI JOIN edges y ON x.src = y.dst AND x.dst = y.src WHERE x.src <> x.dst)"""

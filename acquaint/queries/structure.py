@@ -113,7 +113,8 @@ COMMUNITIES_SQL = sql.statement(
             SELECT step, dst, community_id, count(*) AS votes
             FROM labelled JOIN voters ON src = node WHERE step < 15 GROUP BY ALL)
         GROUP BY ALL)""",
-    """SELECT node AS user_id, community_id, count(*) OVER (PARTITION BY community_id) community_size
+    """SELECT node AS user_id, community_id, count(*)
+        OVER (PARTITION BY community_id) community_size
     FROM labelled WHERE step = 15""",
 )
 

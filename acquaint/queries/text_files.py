@@ -53,7 +53,9 @@ def load_integer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_integer_edges(spark, training, work_folder(spark, "edges"))
 
 
-COUNTED_EDGES_SQL = sql.statement(sql.INTEGER_ARCS, "SELECT *, count(*) copies FROM arcs GROUP BY ALL")
+COUNTED_EDGES_SQL = sql.statement(
+    sql.INTEGER_ARCS, "SELECT *, count(*) copies FROM arcs GROUP BY ALL"
+)
 
 
 def index_string_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +201,8 @@ def sink_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
 CANDIDATE_ID_LINES_SQL = sql.statement(
     sql.ARCS,
     sql.users_of("heldout_links"),
-    "SELECT y.dst::VARCHAR line FROM users JOIN arcs x ON x.src = user_id JOIN arcs y ON y.src = x.dst",
+    """SELECT y.dst::VARCHAR line
+    FROM users JOIN arcs x ON x.src = user_id JOIN arcs y ON y.src = x.dst""",
 )
 
 

@@ -11,7 +11,8 @@ from acquaint.walks import damped, everyone, recommenders, stationary, steps, tu
 _HELDOUT_USERS = sql.users_of("heldout_links")
 _SENT = f"""{sql.ARCS}, {sql.USABLE_SCORES},
     ranks AS (
-        FROM usable JOIN (SELECT src, count(*) AS degree FROM arcs GROUP BY ALL) ON src = candidate_id
+        FROM usable JOIN (SELECT src, count(*) AS degree
+        FROM arcs GROUP BY ALL) ON src = candidate_id
         WHERE score > 0),
     sent AS (
         SELECT model, user_id, src, dst AS node, sum(score / degree) AS share
@@ -27,7 +28,8 @@ def seed_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 SEED_RANKS_SQL = sql.statement(
     sql.ARCS,
     sql.users_of("target_users"),
-    "SELECT DISTINCT user_id, src AS node, (src = user_id)::DOUBLE score FROM users CROSS JOIN arcs",
+    """SELECT DISTINCT user_id, src AS node, (src = user_id)::DOUBLE score
+    FROM users CROSS JOIN arcs""",
 )
 
 
@@ -67,7 +69,10 @@ def lazy_walk_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRST_LAZY_STEP_SQL = sql.statement(
-    sql.ARCS, _HELDOUT_USERS, sql.LAZY_WALK, "SELECT user_id, node, mass score FROM walk WHERE step = 1"
+    sql.ARCS,
+    _HELDOUT_USERS,
+    sql.LAZY_WALK,
+    "SELECT user_id, node, mass score FROM walk WHERE step = 1",
 )
 
 
@@ -98,7 +103,9 @@ LAZY_WALK_SQL = sql.statement(
 
 def recommend_ppr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out user's five best by personalised PageRank."""
-    return recommenders.recommend_ppr(inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir))
+    return recommenders.recommend_ppr(
+        inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir)
+    )
 
 
 PERSONALIZED_PAGERANK_SQL = sql.statement(
@@ -177,10 +184,12 @@ PARAMETER_SWEEP_SQL = sql.statement(
     sql.MARKED,
     """SELECT split_name, restart_pct, step AS rounds, count(rank) AS pred_total,
         count(*) FILTER (is_hit) AS hits,
-        1 = row_number() OVER (PARTITION BY split_name ORDER BY hits DESC, step, restart_pct) is_best
+        1 = row_number() OVER (PARTITION BY split_name ORDER BY hits DESC, step,
+            restart_pct) is_best
     FROM (SELECT DISTINCT split_name FROM truth)
     CROSS JOIN (SELECT unnest([10, 20, 50]) restart_pct) CROSS JOIN (SELECT unnest([2, 5, 15]) step)
-    LEFT JOIN marked USING (split_name, restart_pct, step) GROUP BY split_name, restart_pct, step""",
+    LEFT JOIN marked USING (split_name, restart_pct, step)
+    GROUP BY split_name, restart_pct, step""",
 )
 
 
@@ -198,7 +207,8 @@ GLOBAL_PAGERANK_SQL = sql.statement(
         SELECT 0, node, 1 / n FROM sized
         UNION ALL
         SELECT step + 1, node, sum(part) FROM (
-            SELECT step, dst AS node, 0.8 * score / degree AS part FROM walk JOIN moves ON node = src
+            SELECT step, dst AS node, 0.8 * score / degree AS part
+            FROM walk JOIN moves ON node = src
             UNION ALL
             SELECT step, node, shared / n FROM sized CROSS JOIN (
                 SELECT step, sum(if(node IN (SELECT src FROM arcs), 0.2, 1) * score) AS shared

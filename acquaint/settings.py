@@ -32,7 +32,7 @@ LANE_BYTES = Limit("spark.acquaint.laneBytes", 192 * MEBIBYTE)
 TILE_ROWS = Limit("spark.acquaint.tileRows", 2_000)
 
 # Arcs of one vertex that an iterative job leaves in one task.
-HOT_VERTEX_ARCS = Limit("spark.acquaint.hotVertexArcs", 50_000)
+HOT_VERTEX_ARCS = Limit("spark.acquaint.hotVertexArcs", 32_000)
 
 # Neighbours above which a shared friend is a hub, whose pairs are not listed.
 HUB_DEGREE = Limit("spark.acquaint.hubDegree", 256)
@@ -44,7 +44,8 @@ REMNANT_LINKS = Limit("spark.acquaint.remnantLinks", 10_000)
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose output is far larger than its input.
 
-    Adaptive execution sizes a stage by its input and would fold such work into a few tasks.
+    Adaptive execution sizes a stage by its input and would fold such work into a few tasks. So it
+    gets one task per core, or the session's shuffle partitions where those were set higher.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(chosen or 0), spark.sparkContext.defaultParallelism)

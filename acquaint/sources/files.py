@@ -17,6 +17,21 @@ def folder_name(label: str) -> str:
     return encoded or "%"
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Reserve ``folder`` for results, so that a later run may replace them, and return it.
+
+    A hidden file beside the folder records the claim. Anything found at a path without one is
+    somebody else's data and raises ``FileExistsError``.
+    """
+    system, path = _locate(spark, folder)
+    _, marker = _locate(spark, f"{path.getParent().toString()}/.{path.getName()}.acquaint")
+    if not system.exists(marker):
+        if system.exists(path) and system.listStatusIterator(path).hasNext():
+            raise FileExistsError(f"{folder} was not written by this package and is left as it is")
+        system.create(marker).close()
+    return folder
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
     system, path = _locate(spark, pattern)

@@ -1,4 +1,7 @@
-"""Writing results as folders of text. Each sink returns its folder and replaces earlier output."""
+"""Writing results as folders of text.
+
+Each sink returns its folder. It replaces what a sink wrote there before, and nothing else.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from acquaint.functions.lines import list_line, pair_line, summary_line
 from acquaint.functions.scores import highest_rounded
 from acquaint.operators.ranking import ranked_lists
-from acquaint.sources.files import folder_name
+from acquaint.sources.files import claim, folder_name
 
 
 def result_path(folder: str, algo: str, k: int) -> str:
@@ -21,7 +24,7 @@ def summary_path(folder: str, algo: str, k: int) -> str:
 
 def write_lines(frame: DataFrame, line: Column, path: str) -> str:
     """Write one ``line`` per row. The part files, in name order, keep the order of ``frame``."""
-    frame.select(line).write.mode("overwrite").text(path)
+    frame.select(line).write.mode("overwrite").text(claim(frame.sparkSession, path))
     return path
 
 

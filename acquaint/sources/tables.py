@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from acquaint.sources.files import claim
+
 SCHEMAS = {
     "edges": "src bigint, dst bigint, weight double, added_at timestamp",
     "heldout_links": "user_id bigint, friend_id bigint, split_name string",
@@ -36,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Publish ``frame`` as a Parquet table and return it as read back."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").parquet(claim(frame.sparkSession, path))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

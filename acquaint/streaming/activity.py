@@ -36,10 +36,11 @@ class LinkActivity(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = valid_events(stream).selectExpr(
             "*",
-            f"timestamp_micros({period_number('event_time', HOUR)} * {micros(HOUR)}) hour_start",
+            f"timestamp_micros({period_number('event_time', HOUR)} * {micros(HOUR)}) AS hour_start",
             f"unix_micros(arrived_at) - unix_micros(event_time) > {micros(HOUR)} AS is_late",
         )
-        first_deliveries = events.dropDuplicates(["event_id"]).select("hour_start", "kind", "is_late")
+        distinct_events = events.dropDuplicates(["event_id"])
+        first_deliveries = distinct_events.select("hour_start", "kind", "is_late")
         first_visits = events.select("hour_start", "src").distinct()
         return (
             first_deliveries.unionByName(first_visits, allowMissingColumns=True)
@@ -83,8 +84,9 @@ class TrendingUsers(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         adds = add_events(stream).where("src != dst").select(self._window, "src", "dst")
-        listers = adds.selectExpr("window.start AS window_start", "dst AS user_id", "src").distinct()
-        return listers.groupBy("window_start", "user_id").agg(F.expr("count(*) AS n_listers"))
+        listers = adds.select("window.start", "dst", "src").toDF("window_start", "user_id", "src")
+        accounts = listers.distinct().groupBy("window_start", "user_id")
+        return accounts.agg(F.expr("count(*) AS n_listers"))
 
     def apply(self, version: int, batch: DataFrame) -> None:
         """Counts only grow, so the new leaders are among the old ones and the updated accounts."""
@@ -151,7 +153,9 @@ def listing_sessions(adds: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
         .agg(F.expr("min(event_time) AS earliest"), F.expr("max(event_time) AS latest"))
         .selectExpr("*", f"unix_micros(earliest) - unix_micros(lag(latest) {in_order}) AS pause")
         .selectExpr(
-            "user_id", "slot", f"max(if(pause < {micros(gap)}, NULL, earliest)) {in_order} first_at"
+            "user_id",
+            "slot",
+            f"max(if(pause < {micros(gap)}, NULL, earliest)) {in_order} AS first_at",
         )
     )
     return (

@@ -60,7 +60,9 @@ class StreamJob(ABC):
         self.apply(batch_id + 1, empty_table(self.spark, batch.schema).union(checkpoint(batch)))
 
 
-def replay(table: DataFrame, arrival: str, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def replay(
+    table: DataFrame, arrival: str, folder: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Stream a stored feed in ``batches`` in the order of its ``arrival`` column, for backfills.
 
     The rows are written to the new ``folder``, whose files Spark takes in order of their times.
@@ -68,7 +70,8 @@ def replay(table: DataFrame, arrival: str, folder: str, batches: int = DEFAULT_B
     require_positive(batches=batches)
     spark = table.sparkSession
     files_per_batch = table.count() // (batches * REPLAY_FILE_ROWS) + 1
-    table.repartitionByRange(batches * files_per_batch, arrival, *table.columns).write.parquet(folder)
+    in_order = table.repartitionByRange(batches * files_per_batch, arrival, *table.columns)
+    in_order.write.parquet(folder)
     files = matching_paths(spark, f"{folder}/part-*")
     for moment, file in enumerate(files, start=int(time.time() * 1000) - len(files)):
         set_modified(spark, file, moment)

@@ -48,7 +48,10 @@ class EdgeFileIngest(StreamJob):
         gains = (
             arcs.selectExpr("stack(2, src, true, dst, false) AS (user_id, leaves)")
             .groupBy("user_id")
-            .agg(F.expr("count_if(leaves) AS out_degree"), F.expr("count_if(NOT leaves) in_degree"))
+            .agg(
+                F.expr("count_if(leaves) AS out_degree"),
+                F.expr("count_if(NOT leaves) AS in_degree"),
+            )
         )
         run_together(
             self.spark,
@@ -77,7 +80,9 @@ class ConfirmedFriendships(StreamJob):
             self.spark,
             [
                 lambda: self.links.start_from(edges),
-                lambda: self.friendships.write(0, confirmed.selectExpr("*", "true was_confirmed")),
+                lambda: self.friendships.write(
+                    0, confirmed.selectExpr("*", "true AS was_confirmed")
+                ),
             ],
         )
 

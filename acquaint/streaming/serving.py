@@ -27,7 +27,9 @@ class RequestAnswers(StreamJob):
     def __init__(self, edges: DataFrame, output: str, prepared: int = 64):
         super().__init__(edges.sparkSession, output)
         self._friends, self._prepared = confirmed_friendships(edges), prepared
-        self.lists = AppendTable(self.spark, f"{output}/lists", "user_id bigint, best array<bigint>")
+        self.lists = AppendTable(
+            self.spark, f"{output}/lists", "user_id bigint, best array<bigint>"
+        )
         self.answers = AppendTable(
             self.spark,
             f"{output}/answers",
@@ -84,8 +86,8 @@ class SuggestionConversions(StreamJob):
 
     def prepare(self, suggestions: DataFrame, events: DataFrame) -> DataFrame:
         shown = suggestions.select("suggestion_id", "user_id", "candidate_id", "shown_at")
-        adds = add_events(events).dropDuplicates(["event_id"]).selectExpr("NULL", *ARC, "event_time")
-        return shown.union(adds).toDF(*self.moments.columns)
+        adds = add_events(events).dropDuplicates(["event_id"])
+        return shown.union(adds.selectExpr("NULL", *ARC, "event_time")).toDF(*self.moments.columns)
 
     def apply(self, version: int, batch: DataFrame) -> None:
         self.moments.write(version, batch.where(HAS_BOTH_IDS))
@@ -115,7 +117,9 @@ def conversions(timeline: DataFrame, window: timedelta = CONVERSION_WINDOW) -> D
     )
     so_far = "OVER (PARTITION BY src, dst, part, period ORDER BY place)"
     return (
-        parts.selectExpr("suggestion_id", f"count(added_at) {so_far} n", f"min(added_at) {so_far} t")
+        parts.selectExpr(
+            "suggestion_id", f"count(added_at) {so_far} AS n", f"min(added_at) {so_far} AS t"
+        )
         .where("suggestion_id IS NOT NULL")
         .groupBy("suggestion_id")
         .agg(F.expr("sum(n) AS n_adds"), F.expr("min(t) AS converted_at"))

@@ -58,7 +58,9 @@ class TransitionMatrix:
                 rows = slice(top, min(top + height, end))
                 span = slice(offsets[rows.start], offsets[rows.stop])
                 shape = (rows.stop - rows.start, degree)
-                self._bands.append((rows, senders[span].reshape(shape), shares[span].reshape(shape)))
+                self._bands.append(
+                    (rows, senders[span].reshape(shape), shares[span].reshape(shape))
+                )
 
     def rows_of(self, ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The matrix row of each id, or -1 for an id that is not in the graph."""

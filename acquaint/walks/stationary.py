@@ -37,7 +37,9 @@ def global_pagerank(
     with Routes(shares.union(everyone.frame.selectExpr("node", "node", "0D"))) as routes:
         arrived = F.expr(f"{double(1 - restart)} * sum(score * share) AS score")
         for _ in range(iterations):
-            ranks, seen = observed(routes.send(ranks).groupBy("node").agg(arrived), mass="sum(score)")
+            ranks, seen = observed(
+                routes.send(ranks).groupBy("node").agg(arrived), mass="sum(score)"
+            )
             rest = (1 - (seen["mass"] or 0)) / size
             ranks = ranks.selectExpr("node", f"score + {double(rest)} AS score")
     return ranks.toDF("user_id", "score")
@@ -95,7 +97,9 @@ def settle(
 def normalized(visits: DataFrame) -> DataFrame:
     """Scale each user's scores so that they sum to 1."""
     totals = measure(visits.groupBy("user_id").agg(F.expr("sum(score) AS total")))
-    return visits.join(totals.join_side, "user_id").selectExpr("user_id", "node", "score / total score")
+    return visits.join(totals.join_side, "user_id").selectExpr(
+        "user_id", "node", "score / total AS score"
+    )
 
 
 def _relative_change(packs: Packs, before: DataFrame, after: DataFrame) -> float:

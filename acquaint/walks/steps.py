@@ -44,7 +44,9 @@ def seed_ranks(edges: DataFrame, targets: DataFrame, dense: bool = False) -> Dat
     sources = arcs(edges).selectExpr("src AS node").distinct()
     users = distinct_users(targets)
     if dense:
-        return with_each(sources, users).selectExpr("user_id", "node", "double(node = user_id) score")
+        return with_each(sources, users).selectExpr(
+            "user_id", "node", "double(node = user_id) AS score"
+        )
     seeds = users.selectExpr("user_id", "user_id AS node", "1D AS score")
     return seeds.join(sources, "node", "left_semi").select(*seeds.columns)
 

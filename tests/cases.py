@@ -48,5 +48,7 @@ def with_cases(cases: list[Case]) -> pytest.MarkDecorator:
 
 
 def on(query: Callable, *data: str) -> pytest.MarkDecorator:
-    """Run a test on the named folders; ``cluster`` is the odd folder on the paths for huge tables."""
-    return with_cases([Case(query, "odd", True) if d == "cluster" else Case(query, d) for d in data])
+    """Run a test on the named folders; ``cluster`` is the odd one, treated as if it were huge."""
+    return with_cases(
+        [Case(query, "odd", True) if d == "cluster" else Case(query, d) for d in data]
+    )

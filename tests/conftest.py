@@ -29,7 +29,7 @@ CLUSTER_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session. The tests run thousands of tiny stages, so it compiles as little as it can."""
+    """A local session. The tests run thousands of tiny stages, so it compiles little."""
     session = build_session(
         "local[*]",
         {

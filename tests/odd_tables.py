@@ -1,4 +1,4 @@
-"""A tiny folder of the standard tables, full of awkward rows. All of it is made up for the tests."""
+"""A tiny folder of the standard tables, full of awkward rows, all made up for the tests."""
 
 import random
 from datetime import datetime, timedelta, timezone
@@ -140,7 +140,9 @@ def _link_events(draw: random.Random, arcs: list[tuple]) -> list[tuple]:
     events = []
     for event_id in draw.sample(range(-200, 200), 400):
         start = draw.choice([NEW_YEAR, NEW_YEAR, datetime(1969, 12, 31, 22, tzinfo=timezone.utc)])
-        moment = start + timedelta(minutes=30 * draw.randint(0, 6), microseconds=-draw.randint(0, 1))
+        moment = start + timedelta(
+            minutes=30 * draw.randint(0, 6), microseconds=-draw.randint(0, 1)
+        )
         arrived = moment + timedelta(hours=draw.choice([0, 1, 90]), microseconds=draw.randint(0, 1))
         kind = draw.choice(["add"] * 8 + ["remove"] * 4 + ["ADD", "mute", None])
         happened = None if draw.random() < 0.05 else moment
@@ -162,5 +164,7 @@ def _suggestions(draw: random.Random, events: list[tuple]) -> list[tuple]:
     rows = []
     for number, (_, src, dst, _, moment, _) in enumerate(events[:150]):
         lead = timedelta(hours=draw.choice([0, 5, 24, -600]), microseconds=draw.randint(-1, 1))
-        rows.append((number, src, dst, (moment or NEW_YEAR) - lead, draw.choice([True, False, None])))
+        rows.append(
+            (number, src, dst, (moment or NEW_YEAR) - lead, draw.choice([True, False, None]))
+        )
     return rows

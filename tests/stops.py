@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from acquaint.sources.files import claim
 from acquaint.sources.tables import SCHEMAS
 from acquaint.sources.versioned import AppendTable
 from tests.frames import frame, parse_arcs, write_text
@@ -29,6 +30,12 @@ def link_events(spark: SparkSession, deliveries: list[str]) -> DataFrame:
     return frame(spark, SCHEMAS["link_events"], events)
 
 
+def leave_partial_output(spark: SparkSession, folder: Path) -> None:
+    """Leave a result folder as a job does that is stopped while it writes."""
+    claim(spark, str(folder))
+    write_text(folder / "part-00007", "half written")
+
+
 @contextmanager
 def stop_before_writing(table: Path, version: int) -> Iterator[None]:
     """Make the job inside fail while it writes one version of a table, leaving a broken file."""
@@ -36,10 +43,13 @@ def stop_before_writing(table: Path, version: int) -> Iterator[None]:
 
     def write_or_stop(self: AppendTable, number: int, changes: DataFrame) -> None:
         if (self.path, number) == (str(table), version):
+            claim(self.spark, self.path)
             write_text(table / f"version={version}" / "part-00000.parquet", "half written")
             raise RuntimeError("stopped on purpose")
         write(self, number, changes)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         patch.setattr(AppendTable, "write", write_or_stop)
         yield

@@ -61,7 +61,9 @@ def test_pagerank_for_everyone_is_close_for_nearly_all(outcome):
         if true:
             bar = min(true[node] for node in picks) if len(picks) == 5 else 0
             close = all(abs(score - true[node]) <= 0.01 for node, score in picks.items())
-            verdicts.append(close and all(true[n] <= bar + 0.01 for n in true.keys() - picks.keys()))
+            verdicts.append(
+                close and all(true[n] <= bar + 0.01 for n in true.keys() - picks.keys())
+            )
     assert np.mean(verdicts) >= 0.95
 
 

@@ -18,7 +18,7 @@ from tests.frames import (
     users_of,
     write_text,
 )
-from tests.stops import link_events, stop_before_writing, timed_edges
+from tests.stops import leave_partial_output, link_events, stop_before_writing, timed_edges
 
 
 def edge_file(tmp_path, arcs, *more_lines: str) -> str:
@@ -27,7 +27,7 @@ def edge_file(tmp_path, arcs, *more_lines: str) -> str:
 
 def test_list_job_replaces_partial_output_and_can_be_recounted(spark, tmp_path):
     write_text(tmp_path / "heldout" / "split1" / "test.txt", "3 2 9", "4 2", "4 2", "0")
-    write_text(tmp_path / "out" / "split1" / "cf_result_2" / "part-00007", "left by a stopped run")
+    leave_partial_output(spark, tmp_path / "out" / "split1" / "cf_result_2")
     bystander = write_text(tmp_path / "out" / "split1" / "notes.txt", "not the job's")
     heldout, output = f"{tmp_path}/heldout", f"{tmp_path}/out"
     text_jobs.run_connectors(spark, edge_file(tmp_path, DIRECTED, "9"), heldout, output, k=2)
@@ -80,7 +80,9 @@ def test_table_job_checks_its_schemas(spark, tmp_path):
 def test_launcher_keeps_finished_runs_and_completes_the_others(spark, tmp_path):
     requested = [(1, None, "s", None, None, 1), (2, "CF", "s", None, None, 2)]
     requested.append((3, "PPR", "s", 1.5, 3, 2))
-    edges, heldout = edges_of(spark, DIRECTED), frame(spark, SCHEMAS["heldout_links"], [(3, 0, "s")])
+    edges, heldout = edges_of(spark, DIRECTED), frame(
+        spark, SCHEMAS["heldout_links"], [(3, 0, "s")]
+    )
 
     def launch(runs):
         settings = frame(spark, SCHEMAS["run_settings"], runs)
@@ -88,7 +90,7 @@ def test_launcher_keeps_finished_runs_and_completes_the_others(spark, tmp_path):
 
     launch(requested[:1])
     first_files = sorted((tmp_path / "run_1").rglob("part-*"))
-    write_text(tmp_path / "run_2" / "cf_result_2" / "part-00000", "left by a stopped run")
+    leave_partial_output(spark, tmp_path / "run_2" / "cf_result_2")
     assert rows(launch(requested)) == [
         (1, "cf", "done", None, 1, 1, 0),
         (2, "cf", "done", None, 1, 2, 1),

@@ -22,9 +22,13 @@ def hits_of(table: str, where: str = "true") -> str:
 
 def assert_ranked_from(outcome: Outcome, *candidates: str) -> None:
     """The result is each user's best five, by its own finite scores, of the table ``scored``."""
-    assert not outcome.rows(*candidates, "FROM result ANTI JOIN scored USING (user_id, candidate_id)")
+    assert not outcome.rows(
+        *candidates, "FROM result ANTI JOIN scored USING (user_id, candidate_id)"
+    )
     lengths = "SELECT user_id, least(count(DISTINCT candidate_id), 5) FROM {} GROUP BY 1 ORDER BY 1"
-    assert outcome.rows(lengths.format("result")) == outcome.rows(*candidates, lengths.format("scored"))
+    assert outcome.rows(lengths.format("result")) == outcome.rows(
+        *candidates, lengths.format("scored")
+    )
     assert not outcome.rows(
         """FROM result QUALIFY NOT isfinite(score) OR rank > 5
         OR rank <> row_number() OVER (PARTITION BY user_id ORDER BY score DESC, candidate_id)"""
@@ -43,7 +47,8 @@ def test_every_later_suggestion_gets_a_probability(outcome):
 
 @on(learning.learned_acceptance_model, "sf0.01")
 def test_acceptance_model_predicts_later_answers(outcome):
-    answers = """SELECT probability, accepted::INT FROM result JOIN suggestions USING (suggestion_id)
+    answers = """SELECT probability, accepted::INT
+    FROM result JOIN suggestions USING (suggestion_id)
         WHERE accepted IS NOT NULL"""
     probability, accepted = np.array(outcome.rows(answers)).T
     margins = probability[accepted == 1, None] - probability[accepted == 0]
@@ -155,7 +160,9 @@ def test_held_out_friends_lie_closer_than_others(outcome):
 def test_embedding_quality_reports_both_means(spark):
     vectors = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (4, [0.6, 0.8])]
     table = frame(spark, "user_id bigint, embedding array<double>", vectors)
-    truth = frame(spark, "user_id bigint, friend_id bigint", [(1, 4), (1, 4), (1, 2), (1, 1), (1, 9)])
+    truth = frame(
+        spark, "user_id bigint, friend_id bigint", [(1, 4), (1, 4), (1, 2), (1, 1), (1, 9)]
+    )
     assert rows(embeddings.embedding_quality(table, edges_of(spark, SOCIAL), truth)) == [
         ("all", 3, pytest.approx(1.4 / 3)),
         ("heldout", 1, pytest.approx(0.6)),
@@ -166,21 +173,27 @@ def test_embedding_quality_reports_both_means(spark):
 def test_supervised_walk_ranks_what_the_plain_walk_reaches(outcome):
     users = sql.users_of("(FROM heldout_links WHERE split_name = 'split2')")
     reachable = sql.ARCS, users, sql.restarting_walk()
-    assert outcome.table.num_rows == outcome.value(*reachable, sql.top(), "SELECT count(*) FROM recs")
-    assert not outcome.rows(*reachable, "FROM result ANTI JOIN scored USING (user_id, candidate_id)")
+    assert outcome.table.num_rows == outcome.value(
+        *reachable, sql.top(), "SELECT count(*) FROM recs"
+    )
+    assert not outcome.rows(
+        *reachable, "FROM result ANTI JOIN scored USING (user_id, candidate_id)"
+    )
 
 
 @on(learning.supervised_walk_recommendations, "sf0.01")
 def test_supervised_walk_beats_the_plain_walk(outcome):
     testing = "split_name = 'split2'"
     plain = sql.ARCS, sql.users_of("heldout_links"), sql.restarting_walk(), sql.top(sql.ROUNDED)
-    assert outcome.value(hits_of("result", testing)) > outcome.value(*plain, hits_of("recs", testing))
+    assert outcome.value(hits_of("result", testing)) > outcome.value(
+        *plain, hits_of("recs", testing)
+    )
 
 
 def test_walk_gradient_matches_finite_differences(spark, data_dirs):
     arcs = supervised_walk.describe_arcs(read_table(spark, data_dirs["odd"], "edges"))
     truth = read_table(spark, data_dirs["odd"], "heldout_links")
     likelihood = supervised_walk.WalkLikelihood(arcs, truth)
-    point, nudge = np.array([0.3, -0.2, 0.5]), 1e-6 * np.array([1.0, 2.0, -1.5])
+    point, nudge = np.array([0.3, -0.2, 0.5, 0.4]), 1e-6 * np.array([1.0, 2.0, -1.5, 3.0])
     value, gradient, _ = likelihood.at(point)
     assert likelihood.at(point + nudge)[0] - value == pytest.approx(gradient @ nudge, rel=1e-3)

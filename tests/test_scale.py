@@ -71,7 +71,9 @@ def test_positions_run_on_across_slices(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     values = session.range(1_000).selectExpr("id DIV 900 AS part", "id")
     ranked = ordering.positions(values, ["part"], [F.desc("id")])
-    assert rows(ranked, "id", "rank") == [(i, (900 if i < 900 else 1_000) - i) for i in range(1_000)]
+    assert rows(ranked, "id", "rank") == [
+        (i, (900 if i < 900 else 1_000) - i) for i in range(1_000)
+    ]
 
 
 def test_long_chains_take_few_passes(spark):
@@ -101,7 +103,9 @@ def test_a_large_graph_needs_no_broadcast_product_or_python(cluster, plan_of):
 
 
 def test_sizes_count_the_bytes_of_strings_and_arrays(spark):
-    wide = spark.range(10).selectExpr("repeat('x', 1000) AS text", "array(repeat('y', 500)) AS list")
+    wide = spark.range(10).selectExpr(
+        "repeat('x', 1000) AS text", "array(repeat('y', 500)) AS list"
+    )
     measured = sizes.measure(wide)
     assert measured.rows == 10 and 15_000 < measured.size < 16_000
 

@@ -49,7 +49,9 @@ def test_edge_files_count_once_across_a_stop(spark, tmp_path):
 
 def test_mutual_friend_counts_are_not_doubled_by_a_stop(spark, tmp_path):
     edges = timed_edges(spark, parse_arcs("1-2 2-3 4>2 5>2"))
-    events = link_events(spark, ["remove 3>2 at 5", "mute 1>2 at 1", "add 2>4 at 6", "add 2>5 at 7"])
+    events = link_events(
+        spark, ["remove 3>2 at 5", "mute 1>2 at 1", "add 2>4 at 6", "add 2>5 at 7"]
+    )
     feed = replay(events, "arrived_at", f"{tmp_path}/feed", batches=2)
     with stop_before_writing(tmp_path / "friendships", version=2):
         graph.MutualFriendCounts(edges, str(tmp_path)).catch_up(feed)
@@ -65,7 +67,10 @@ def test_a_late_event_joins_two_stored_sessions(spark, tmp_path):
     with stop_before_writing(tmp_path / "sessions", version=2):
         job.catch_up(feed)
     assert rows(job.result(), "n_adds") == [(1,), (1,)]
-    assert rows(job.catch_up(feed), "n_adds", "n_listed", "is_burst") == [(1, 1, False), (3, 2, True)]
+    assert rows(job.catch_up(feed), "n_adds", "n_listed", "is_burst") == [
+        (1, 1, False),
+        (3, 2, True),
+    ]
 
 
 def test_a_late_event_corrects_its_stored_hour(spark, tmp_path):

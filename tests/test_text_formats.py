@@ -69,7 +69,9 @@ def test_counts_and_scores_are_written_highest_first(spark, tmp_path):
     counts = frame(spark, "candidate_id bigint, score bigint", [(7, 1), (22, 3), (-1, 1)])
     sinks.sink_candidate_counts(counts, f"{tmp_path}/counts")
     assert read_text(tmp_path / "counts") == ["(3, 22)", "(1, -1)", "(1, 7)"]
-    sinks.sink_scores(counts.selectExpr("candidate_id node", "score / 4 score"), f"{tmp_path}/scores")
+    sinks.sink_scores(
+        counts.selectExpr("candidate_id AS node", "score / 4 AS score"), f"{tmp_path}/scores"
+    )
     assert read_text(tmp_path / "scores") == ["(22, 0.75)", "(-1, 0.25)", "(7, 0.25)"]
 
 
@@ -82,6 +84,13 @@ def test_summary_line_divides_before_it_multiplies(spark, tmp_path):
     ]
 
 
+def test_a_sink_never_replaces_what_it_did_not_write(spark, tmp_path):
+    write_text(tmp_path / "theirs" / "part-00000", "precious")
+    with pytest.raises(FileExistsError):
+        sinks.sink_id_list(spark.range(3).toDF("candidate_id"), f"{tmp_path}/theirs")
+    assert read_text(tmp_path / "theirs") == ["precious"]
+
+
 def test_labels_cannot_escape_or_hide_their_folder():
     labels = ["split1", "..", "a/b", "_x", "", "%", "a*"]
     assert list(map(folder_name, labels)) == ["split1", "%2E.", "a%2Fb", "%5Fx", "%", "%25", "a%2A"]

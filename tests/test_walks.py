@@ -45,7 +45,9 @@ def test_a_sweep_equals_separate_walks(either_strategy):
     swept = recommenders.sweep_ppr(edges, targets, restarts=[0.2, 0.05], iterations=[4, 2], k=9)
     for length in (2, 4):
         true = brute_force.personalized_pagerank(DIRECTED, [0], length)[0]
-        found = rows(swept.where(f"restart = 0.2 AND iterations = {length}"), "candidate_id", "score")
+        found = rows(
+            swept.where(f"restart = 0.2 AND iterations = {length}"), "candidate_id", "score"
+        )
         assert found == close_to({node: true[node] for node in (2, 4, 5)})
 
 
@@ -81,8 +83,9 @@ def test_damped_walk_equals_its_dense_single_steps(spark):
 
 
 def test_reported_error_bounds_the_true_error(spark):
-    first = next(stationary.settle(edges_of(spark, DIRECTED), users_of(spark, [0, 7]), 1e-9))
-    true = brute_force.personalized_pagerank(DIRECTED, [0, 7], steps=200)
+    arcs = [*DIRECTED, (8, 9), (9, 7)]
+    first = next(stationary.settle(edges_of(spark, arcs), users_of(spark, [0, 7]), 1e-9))
+    true = brute_force.personalized_pagerank(arcs, [0, 7], steps=200)
     scores = rows(stationary.normalized(first.visits))
     for user in true:
         error = sum(abs(score - true[u][node]) for u, node, score in scores if u == user)
