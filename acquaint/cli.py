@@ -6,10 +6,12 @@ A job's options are the parameters of its function; a table is given as the path
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.jobs import launcher, loading, maintenance, table_jobs, text_jobs
+from acquaint.learning import acceptance, blend, embeddings, factors, supervised_walk
 from acquaint.session import build_session
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -31,6 +33,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "link-history": maintenance.build_link_history,
     "refresh": maintenance.refresh_recommendations,
     "converge-pagerank": maintenance.converge_pagerank,
+    "learn-acceptance": acceptance.learn_acceptance,
+    "learn-blend": blend.run_blend,
+    "learn-factors": factors.run_factor_model,
+    "learn-embeddings": embeddings.run_embeddings,
+    "learn-walk": supervised_walk.run_supervised_walk,
 }
 
 
@@ -67,6 +74,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
         return {"action": "store_true"}
     if parameter.annotation is DataFrame:
         return {"required": True, "metavar": "PARQUET"}
+    if parameter.annotation is datetime:
+        return {"required": True, "type": datetime.fromisoformat, "metavar": "ISO_TIME"}
     if parameter.annotation == Sequence[int]:
         return {"type": int, "nargs": "+", "default": parameter.default}
     if parameter.default is parameter.empty:

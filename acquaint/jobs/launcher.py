@@ -7,19 +7,18 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive, require_share
 from acquaint.jobs.publishing import Results
 from acquaint.jobs.table_jobs import checked_truth
-from acquaint.operators.evaluation import Recommender, mark_hits, scored_lists
+from acquaint.operators.evaluation import Recommender
 from acquaint.operators.recommenders import recommend_connectors
 from acquaint.plans.concurrency import run_together
 from acquaint.plans.sizes import collect_few
 from acquaint.sources.files import claim, is_complete
-from acquaint.sources.tables import require_columns
+from acquaint.sources.tables import literal_table, require_columns
 from acquaint.walks.recommenders import recommend_lazy_walk
 
 # The launch argument that selects the lazy walk. Any other, or none, selects connectors.
@@ -107,13 +106,12 @@ def _carry_out(runs: Sequence[Run], edges: DataFrame, truth: DataFrame, output:
     spark, ks = edges.sparkSession, [run.k for run in runs]
     truth = truth.where(F.col("split_name").isin({run.split_name for run in runs}))
     recs = runs[0].recommender()(edges, truth, max(ks))
-    results = Results(scored_lists(mark_hits(recs, truth), truth), runs[0].algo, ks)
-    totals = {(row.split_name, row.k): row for row in collect_few(results.metrics, "runs")}
+    results = Results(recs, truth, runs[0].algo, ks)
 
     def finish(run: Run) -> None:
         for write in results.writes(run.split_name, run.k, _folder(run, output)):
             write()
-        _record(spark, run, output, status="done", **totals[run.split_name, run.k].asDict())
+        _record(spark, run, output, status="done", **results.totals[run.split_name, run.k])
 
     run_together(spark, [partial(finish, run) for run in runs])
 
@@ -124,11 +122,13 @@ def _folder(run: Run, output: str) -> str:
 
 def _record(spark: SparkSession, run: Run, output: str, **outcome: object) -> None:
     row = {"run_id": run.run_id, "algo": run.algo, "settings": repr(run), **outcome}
-    frame = spark.createDataFrame(pa.Table.from_pylist([row]))
+    frame = literal_table(spark, OUTCOME_SCHEMA, [row])
     frame.write.mode("overwrite").json(claim(spark, f"{_folder(run, output)}/outcome"))
 
 
 def _outcomes(spark: SparkSession, runs: Iterable[Run], output: str) -> DataFrame:
     paths = (f"{_folder(run, output)}/outcome" for run in runs)
     complete = [path for path in paths if is_complete(spark, path)]
+    if not complete:
+        return literal_table(spark, OUTCOME_SCHEMA)
     return spark.read.schema(OUTCOME_SCHEMA).json(complete)

@@ -25,7 +25,7 @@ from acquaint.sources.scans import (
     scan_edges_str,
 )
 from acquaint.sources.sinks import result_path, sink_edges, sink_lists, write_lines
-from acquaint.sources.tables import empty_table, write_table
+from acquaint.sources.tables import literal_table, write_table
 from acquaint.sources.text import read_lines, read_split_lines
 from acquaint.sources.versioned import AppendTable, CounterTable
 
@@ -129,7 +129,7 @@ def export_recommendation_lines(
         return spark.read.text(path).select(F.lit(model).alias("model"), F.expr("value AS line"))
 
     actions = [partial(publish, row.model) for row in collect_few(models.frame, "models")]
-    no_lines = empty_table(spark, "model string, line string")
+    no_lines = literal_table(spark, "model string, line string")
     published = union_all([no_lines, *run_together(spark, actions)])
     return published.withColumn("tokens", space_tokens("line")).select(
         "model",

@@ -6,55 +6,54 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acquaint.operators.evaluation import precision_recall
+from acquaint.operators.evaluation import precision_recall, scored_lists
 from acquaint.plans.concurrency import run_together
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.sizes import collect_few
 from acquaint.sources.files import folder_name
 from acquaint.sources.sinks import result_path, sink_eval_summary, sink_lists, summary_path
+from acquaint.sources.tables import literal_table
 
 
 class Results:
-    """One recommender's lists for each split, evaluated at one or more list lengths.
+    """One recommender's lists for the targets of each split, evaluated at one or more lengths.
 
     Args:
-        lists: the result of ``scored_lists``, with a ``split_name``, at the largest length.
-        ks: the list lengths to evaluate; shorter lists are the beginnings of the longest.
+        recs: recommendations up to the largest length; shorter lists are their beginnings.
+        truth: ``(split_name, user_id, friend_id)``.
+        algo: the name that the result files carry.
+        ks: the list lengths.
     """
 
-    def __init__(self, lists: DataFrame, algo: str, ks: Sequence[int]):
-        self.algo, self.ks = algo, sorted(set(ks))
-        self.lists = checkpoint(lists.orderBy("split_name", "user_id"))
-        each_k = self.lists.withColumn("k", F.explode(F.lit(self.ks)))
-        totals = each_k.groupBy("split_name", "k").agg(
+    def __init__(self, recs: DataFrame, truth: DataFrame, algo: str, ks: Sequence[int]):
+        self.algo = algo
+        self.lists = checkpoint(scored_lists(recs, truth).orderBy("split_name", "user_id"))
+        each_k = self.lists.withColumn("k", F.explode(F.lit(sorted(set(ks)))))
+        counts = each_k.groupBy("split_name", "k").agg(
             F.expr("sum(n_test) AS test_total"),
             F.expr("sum(least(size(recommended), k)) AS pred_total"),
             F.expr("sum(size(filter(hit_ranks, rank -> rank <= k))) AS hits"),
         )
-        self.metrics = checkpoint(precision_recall(totals))
-
-    def metrics_of(self, split: str, k: int) -> DataFrame:
-        """The one row of counts, precision and recall for a split and length."""
-        return self.metrics.where(F.col("split_name") == split).where(f"k = {k}")
+        metrics = precision_recall(counts)
+        rows = [row.asDict() for row in collect_few(metrics, "result folders")]
+        self.totals = {(row["split_name"], row["k"]): row for row in rows}
+        self.metrics = literal_table(truth.sparkSession, metrics.schema, rows)
 
     def writes(self, split: str, k: int, folder: str) -> list[Callable[[], str]]:
         """The actions that write one split's ``ALGO_result_K`` and ``ALGO_summary_K``."""
-        lists = self.lists.where(F.col("split_name") == split).selectExpr(
-            "user_id", f"slice(recommended, 1, {k}) AS recommended"
-        )
+        in_split = F.col("split_name") == split
+        lists = self.lists.where(in_split).withColumn("recommended", F.slice("recommended", 1, k))
+        summary = self.metrics.where(in_split).where(f"k = {k}")
         return [
             partial(sink_lists, lists, result_path(folder, self.algo, k)),
-            partial(
-                sink_eval_summary, self.metrics_of(split, k), summary_path(folder, self.algo, k)
-            ),
+            partial(sink_eval_summary, summary, summary_path(folder, self.algo, k)),
         ]
 
     def publish(self, output: str) -> None:
         """Write every split and length below ``output/SPLIT``."""
-        cells = collect_few(self.metrics.select("split_name", "k"), "result folders")
         actions = [
             action
-            for split, k in cells
+            for split, k in self.totals
             for action in self.writes(split, k, f"{output}/{folder_name(split)}")
         ]
         run_together(self.lists.sparkSession, actions)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from acquaint.functions.lines import SUMMARY_COLUMNS
 from acquaint.jobs.publishing import Results
-from acquaint.operators.evaluation import DEFAULT_KS, Recommender, mark_hits, scored_lists
+from acquaint.operators.evaluation import DEFAULT_KS, Recommender
 from acquaint.operators.graph import HAS_BOTH_IDS
 from acquaint.operators.ranking import DEFAULT_K
 from acquaint.operators.recommenders import recommend_common_friends, recommend_connectors
@@ -64,7 +64,7 @@ def run_evaluation_grid(
 
     def evaluate(algo: str) -> DataFrame:
         recs = GRID_RECOMMENDERS[algo](edges, truth, max(ks))
-        results = Results(scored_lists(mark_hits(recs, truth), truth), algo, ks)
+        results = Results(recs, truth, algo, ks)
         results.publish(output)
         return results.metrics.withColumn("algo", F.lit(algo))
 
@@ -86,6 +86,9 @@ def _run(
     edges: DataFrame, heldout: DataFrame, output: str, algo: str, recommender: Recommender, k: int
 ) -> DataFrame:
     truth = checked_truth(edges, heldout, output)
-    marked = checkpoint(mark_hits(recommender(edges, truth, k), truth))
-    Results(scored_lists(marked, truth), algo, [k]).publish(output)
-    return marked
+    recs = checkpoint(recommender(edges, truth, k))
+    results = Results(recs, truth, algo, [k])
+    results.publish(output)
+    return results.lists.join(recs, "user_id").selectExpr(
+        "split_name", *recs.columns, "array_contains(hit_ranks, rank) AS is_hit"
+    )

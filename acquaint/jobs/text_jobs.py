@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from acquaint.arguments import require_positive
 from acquaint.functions.lines import pair_line
 from acquaint.jobs.publishing import Results
-from acquaint.operators.evaluation import Recommender, mark_hits, precision_recall, scored_lists
+from acquaint.operators.evaluation import Recommender, precision_recall
 from acquaint.operators.pairs import (
     count_candidates,
     exclude_friends,
@@ -21,7 +21,6 @@ from acquaint.operators.pairs import (
 )
 from acquaint.operators.ranking import DEFAULT_K, PAIR, sort_by_score
 from acquaint.operators.recommenders import recommend_connectors
-from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.sources.scans import (
     parse_saved_lists,
@@ -159,11 +158,10 @@ def _run_lists(
 ) -> DataFrame:
     require_positive(k=k)
     edges = scan_edges_str(spark, training, quarantine=f"{output}/{REJECTED_LINES}", strict=strict)
-    truth = checkpoint(scan_truth(spark, heldout))
-    marked = mark_hits(recommender(edges, truth, k), truth)
-    results = Results(scored_lists(marked, truth), algo, [k])
+    truth = scan_truth(spark, heldout)
+    results = Results(recommender(edges, truth, k), truth, algo, [k])
     results.publish(output)
-    return lookup(results.lists, results.metrics.drop("hits"), ["split_name"]).selectExpr(
+    return results.lists.join(results.metrics.drop("hits"), "split_name").selectExpr(
         "split_name",
         "user_id",
         "recommended",

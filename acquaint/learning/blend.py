@@ -60,6 +60,15 @@ class Blend:
         return top_k_per_user(blended, k).select(*RECOMMENDATION)
 
 
+def run_blend(
+    scores: DataFrame, training: DataFrame, targets: DataFrame, output: str, k: int = DEFAULT_K
+) -> DataFrame:
+    """Learn a blend on the held-out table ``training``, save ``output/blend`` and recommend."""
+    learned = Blend.learn(scores, training)
+    learned.save(f"{output}/blend")
+    return learned.recommend(scores, targets, k)
+
+
 def _scores_for(scores: DataFrame, users: DataFrame) -> DataFrame:
     return usable_scores(lookup(scores, distinct_users(users), ["user_id"], "left_semi"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
-from acquaint.operators.graph import out_degree, with_self_arcs
+from acquaint.operators.graph import confirmed_friendships, out_degree, with_self_arcs
 from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
@@ -68,9 +68,12 @@ def embedding_quality(embeddings: DataFrame, friends: DataFrame, truth: DataFram
     return held_out.union(everyone)
 
 
-def publish_embeddings(friends: DataFrame, truth: DataFrame, output: str) -> DataFrame:
-    """Write ``output/embeddings`` and ``output/quality``; ``truth`` serves only the latter."""
-    friends = checkpoint(friends)
+def run_embeddings(edges: DataFrame, truth: DataFrame, output: str) -> DataFrame:
+    """Embed the users with two-way friendships and write ``output/embeddings``.
+
+    The held-out table ``truth`` serves only for the report in ``output/quality``.
+    """
+    friends = checkpoint(confirmed_friendships(edges))
     embeddings = write_table(learn_embeddings(friends), f"{output}/embeddings")
     write_table(embedding_quality(embeddings, friends, truth), f"{output}/quality")
     return embeddings

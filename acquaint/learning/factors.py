@@ -7,10 +7,12 @@ positive product, so the exact best candidates come from a join rather than from
 user against every other.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acquaint.operators.graph import distinct_users, with_self_arcs
+from acquaint.operators.graph import confirmed_friendships, distinct_users, with_self_arcs
 from acquaint.operators.introductions import with_depth
 from acquaint.operators.propagation import label_propagation
 from acquaint.operators.ranking import DEFAULT_K, PAIR, top_k_per_user
@@ -19,10 +21,20 @@ from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import spool
 from acquaint.plans.ordering import leading_rows, top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
+from acquaint.sources.tables import write_table
 
 SEEDING_ITERATIONS = 3
 
 
+def run_factor_model(
+    edges: DataFrame, targets: DataFrame, output: str, k: int = DEFAULT_K
+) -> DataFrame:
+    """Learn factors from two-way friendships, write ``output/factors`` and recommend by them."""
+    friends = measure(confirmed_friendships(edges))
+    factors = measure(learn_factors(friends), partial(write_table, path=f"{output}/factors"))
+    return recommend_by_factors(factors, friends, targets, k)
+
+
 def learn_factors(
     friends: Table, iterations: int = 3, factors_per_user: int = 6, users_per_factor: int = 200
 ) -> DataFrame:

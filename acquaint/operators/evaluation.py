@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from acquaint.functions.scores import percentage
 from acquaint.operators.graph import distinct_users
-from acquaint.operators.ranking import DEFAULT_K
+from acquaint.operators.ranking import DEFAULT_K, ranked_lists
 from acquaint.plans.joins import with_each
 
 DEFAULT_KS = (1, 2, 5)
@@ -51,28 +51,27 @@ def mark_hits(recs: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
-def scored_lists(marked: DataFrame, truth: DataFrame) -> DataFrame:
-    """One row per target from the result of ``mark_hits``.
+def scored_lists(recs: DataFrame, truth: DataFrame) -> DataFrame:
+    """One row per target: the list ``recommended``, ``n_test`` and the ``hit_ranks``.
 
-    ``recommended`` is the list in rank order and ``hit_ranks`` the ranks at which it hit.
+    Each held-out friend is looked up in their user's list, so one join and one aggregation do.
     """
-    entries = marked.unionByName(truth_sizes(truth), allowMissingColumns=True)
-    picks = "collect_list(struct(rank, candidate_id)) FILTER (WHERE rank IS NOT NULL)"
-    return entries.groupBy(*groups_of(truth), "user_id").agg(
-        F.expr(f"sort_array({picks}).candidate_id AS recommended"),
-        F.expr("max(n_test) AS n_test"),
-        F.expr("sort_array(collect_list(rank) FILTER (WHERE is_hit)) AS hit_ranks"),
+    place = "array_position(recommended, friend_id)"
+    return _per_target(
+        ranked_lists(recs, truth),
+        "count(friend_id) AS n_test",
+        f"sort_array(collect_set({place}) FILTER (WHERE {place} > 0)) AS hit_ranks",
     )
 
 
 def eval_counts(recs: DataFrame, truth: DataFrame) -> DataFrame:
     """Per group: ``n_users``, held-out ``test_total``, recommended ``pred_total`` and ``hits``."""
-    entries = mark_hits(recs, truth).unionByName(truth_sizes(truth), allowMissingColumns=True)
-    return entries.groupBy(*groups_of(truth)).agg(
-        F.expr("count(n_test) AS n_users"),
+    groups = scored_lists(recs, truth).groupBy(*groups_of(truth))
+    return groups.agg(
+        F.expr("count(*) AS n_users"),
         F.expr("coalesce(sum(n_test), 0) AS test_total"),
-        F.expr("count(is_hit) AS pred_total"),
-        F.expr("count_if(is_hit) AS hits"),
+        F.expr("coalesce(sum(size(recommended)), 0) AS pred_total"),
+        F.expr("coalesce(sum(size(hit_ranks)), 0) AS hits"),
     )
 
 

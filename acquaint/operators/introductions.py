@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acquaint.arguments import require_positive
-from acquaint.functions.scores import highest_rounded
+from acquaint.functions.scores import RANKING_DECIMALS, highest_rounded
 from acquaint.operators.ranking import PAIR
 from acquaint.plans.concurrency import run_together
 from acquaint.plans.joins import fan_out, lookup
+from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import Order, leading_rows, top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
 from acquaint.settings import HUB_DEGREE
@@ -38,6 +39,9 @@ from acquaint.settings import HUB_DEGREE
 # Each user belongs to at most 2 ** DEFERRED_HUBS - 1 rosters.
 DEFERRED_HUBS = 4
 
+# Scores further apart than this are not tied after rounding.
+TIE_MARGIN = 10.0 ** (1 - RANKING_DECIMALS)
+
 
 class Introductions:
     """The two-step connections from users to candidates.
@@ -86,7 +90,12 @@ class Introductions:
         best = self._top(self.followed_pairs(), k)
         if not self.has_hubs:
             return best
-        return self._top(self._highest(best.drop("rank").unionByName(self.hub_pairs(k))), k)
+        best = checkpoint(best)
+        # Rosters worth less than a user's k-th best so far need not be read.
+        bars = best.where(f"rank = {k}").selectExpr("user_id", f"score - {TIE_MARGIN} AS bar")
+        asks = lookup(self._asks(k), bars, ["user_id"], "left").where("bar IS NULL OR score >= bar")
+        offers = self._offers(asks.drop("bar"))
+        return self._top(self._highest(best.drop("rank").unionByName(offers)), k)
 
     def followed_pairs(self, condition: str = "true") -> DataFrame:
         """Exact scores of the allowed pairs that meet ``condition`` and have a followed path."""
@@ -119,13 +128,19 @@ class Introductions:
         A pair may occur several times. Its highest score is exact if it has no followed path and
         belongs to the user's best ``k``; any other score is a lower bound.
         """
-        deferring = self._user_hubs.frame
+        asks = self._asks(k)
         if users is not None:
-            deferring = lookup(deferring, users, ["user_id"], "left_semi")
-        asks = with_depth(deferring, self._excluded.frame, k).selectExpr(
+            asks = lookup(asks, users, ["user_id"], "left_semi")
+        return self._offers(asks)
+
+    def _asks(self, k: int) -> DataFrame:
+        """Each user once for every non-empty set of the hubs that they defer, with its worth."""
+        sets = with_depth(self._user_hubs.frame, self._excluded.frame, k).selectExpr(
             "user_id", "depth", f"inline({_subsets('hubs', 'weights')})"
         )
-        asks = asks.dropna().selectExpr("*", "bigint(size(hub_set)) AS n_mutual")
+        return sets.dropna().selectExpr("*", "bigint(size(hub_set)) AS n_mutual")
+
+    def _offers(self, asks: DataFrame) -> DataFrame:
         offers = leading_rows(asks, self._rosters(), ["hub_set"], self._candidate, "user_id")
         return self._allowed(offers.drop("hub_set"))
 

@@ -67,7 +67,7 @@ def ranked_lists(recs: DataFrame, targets: DataFrame, by: Sequence[str] = ()) ->
     """Add to each row of ``targets`` the array ``recommended``, empty if there are no ``recs``."""
     keys = [*by, "user_id"]
     lists = recs.groupBy(*keys).agg(F.expr(f"{in_rank_order('candidate_id')} AS listed"))
-    return targets.join(lists, keys, "left").selectExpr(
+    return lookup(targets, lists, keys, "left").selectExpr(
         *targets.columns, "coalesce(listed, array()) AS recommended"
     )
 

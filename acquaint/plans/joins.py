@@ -36,18 +36,16 @@ def fan_out(
     Adaptive execution sees only a join's input, so it misses a key whose few thousand rows on
     each side yield millions. A small ``right`` is broadcast and ``left`` is partitioned by
     ``spread_by``, so a later aggregation on those columns needs no shuffle. A large one is first
-    narrowed to the keys of ``left``, if those are few. If it is still large, every crowded key is
-    cut into tiles that go to different tasks.
+    narrowed to the keys of ``left``, if those are few, and every crowded key is cut into tiles
+    that go to different tasks; ``left`` is then read twice.
     """
     right = measure(right)
-    if not right.is_small:
-        demand = measure(left.groupBy(*on).agg(F.expr("count(*) AS left_rows")), spool)
-        if demand.is_small:
-            right = measure(lookup(right.frame, demand, on, "left_semi"))
-        if not right.is_small:
-            return _tiled_join(left, right.frame, on, _crowded_keys(demand.frame, right.frame, on))
-    spread = left.repartition(task_count(left.sparkSession), *spread_by)
-    return spread.join(right.join_side, list(on))
+    if right.is_small:
+        spread = left.repartition(task_count(left.sparkSession), *spread_by)
+        return spread.join(right.join_side, list(on))
+    demand = measure(left.groupBy(*on).agg(F.expr("count(*) AS left_rows")), spool)
+    needed = lookup(right.frame, demand, on, "left_semi") if demand.is_small else right.frame
+    return _tiled_join(left, needed, on, _crowded_keys(demand.frame, needed, on))
 
 
 def with_each(frame: DataFrame, labels: Table) -> DataFrame:

@@ -1,16 +1,13 @@
 """The learned models, each trained and applied in one go."""
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.learning import acceptance, blend, embeddings, factors, supervised_walk
-from acquaint.operators.graph import confirmed_friendships
 from acquaint.plans.lineage import work_folder
-from acquaint.plans.sizes import measure
 from acquaint.queries import inputs
-from acquaint.sources.tables import read_table, write_table
+from acquaint.sources.tables import read_table
 
 ACCEPTANCE_CUTOFF = datetime(2025, 1, 22, tzinfo=timezone.utc)
 TRAINING_SPLIT = "split1"
@@ -29,27 +26,24 @@ def learned_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_score_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists for the testing split from a blend of all models learned on the training split."""
-    scores = inputs.scores(spark, data_dir)
-    learned = blend.Blend.learn(scores, _split(spark, data_dir, TRAINING_SPLIT))
-    learned.save(work_folder(spark, "blend"))
-    return learned.recommend(scores, _split(spark, data_dir, TESTING_SPLIT))
+    return blend.run_blend(
+        inputs.scores(spark, data_dir),
+        training=_split(spark, data_dir, TRAINING_SPLIT),
+        targets=_split(spark, data_dir, TESTING_SPLIT).select("user_id"),
+        output=work_folder(spark, "blend"),
+    )
 
 
 def factor_model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists for the held-out users from latent factors of the confirmed friendships."""
-    friends = measure(confirmed_friendships(inputs.edges(spark, data_dir)))
-    publish = partial(write_table, path=work_folder(spark, "factors"))
-    learned = measure(factors.learn_factors(friends), publish)
-    return factors.recommend_by_factors(learned, friends, inputs.heldout(spark, data_dir))
+    edges, targets = inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir)
+    return factors.run_factor_model(edges, targets.select("user_id"), work_folder(spark, "factors"))
 
 
 def user_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector of 32 numbers for every user with a confirmed friend."""
-    return embeddings.publish_embeddings(
-        confirmed_friendships(inputs.edges(spark, data_dir)),
-        inputs.heldout(spark, data_dir),
-        work_folder(spark, "embeddings"),
-    )
+    edges, truth = inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir)
+    return embeddings.run_embeddings(edges, truth, work_folder(spark, "embeddings"))
 
 
 def supervised_walk_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """The standard tables of a data folder, one ``NAME.parquet`` each."""
 
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from acquaint.sources.files import claim
 
@@ -42,10 +45,12 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
-    """A DataFrame without rows."""
-    row = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(F.lit(None).cast(row).alias("row")).select("row.*").limit(0)
+def literal_table(
+    spark: SparkSession, schema: T.StructType | str, rows: Sequence[Mapping[str, object]] = ()
+) -> DataFrame:
+    """A DataFrame of a few given rows, by default none. Values that a row lacks are null."""
+    struct = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
 def require_columns(frame: DataFrame, what: str, *names: str) -> None:

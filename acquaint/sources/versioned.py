@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from acquaint.plans.joins import lookup
 from acquaint.plans.sizes import Table, measure
 from acquaint.sources.files import claim, is_complete, matching_paths
-from acquaint.sources.tables import empty_table
+from acquaint.sources.tables import literal_table
 
 # Keyed tables also store their whole content this often, so that a read never merges more folders.
 VERSIONS_PER_SNAPSHOT = 32
@@ -70,7 +70,7 @@ class AppendTable:
     def _scan(self, folder: str, versions: Sequence[int]) -> DataFrame:
         schema = f"{self._schema}, version bigint"
         if not versions:
-            return empty_table(self.spark, schema)
+            return literal_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", folder)
         return reader.parquet(*(f"{folder}/version={version}" for version in versions))
 

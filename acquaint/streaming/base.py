@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from acquaint.arguments import require_positive
 from acquaint.plans.lineage import checkpoint
 from acquaint.sources.files import matching_paths, set_modified
-from acquaint.sources.tables import empty_table
+from acquaint.sources.tables import literal_table
 
 DEFAULT_BATCHES = 3
 REPLAY_FILE_ROWS = 2_000_000
@@ -57,7 +57,7 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A batch is computed once, and moved out of the stream's session, which is not adaptive.
-        self.apply(batch_id + 1, empty_table(self.spark, batch.schema).union(checkpoint(batch)))
+        self.apply(batch_id + 1, literal_table(self.spark, batch.schema).union(checkpoint(batch)))
 
 
 def replay(
