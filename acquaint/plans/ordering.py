@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acquaint.plans.joins import fan_out
+from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import checkpoint
 
 Order = Sequence[Column | str]
@@ -34,7 +34,7 @@ def positions(frame: DataFrame, keys: Sequence[str], order: Order, name: str = "
         .agg(F.expr("count(*) AS _rows"), F.expr("max(_row) AS _last"))
         .selectExpr(*keys, "_slice", f"{so_far} - _last AS _shift")
     )
-    return sliced.join(shifts, [*keys, "_slice"]).selectExpr(
+    return lookup(sliced, shifts, [*keys, "_slice"]).selectExpr(
         *frame.columns, f"_row + _shift AS {name}"
     )
 

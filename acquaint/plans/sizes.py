@@ -26,7 +26,7 @@ class Measured:
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        return self.size <= BROADCAST_BYTES.of(self.frame.sparkSession)
+        return self.size < BROADCAST_BYTES.of(self.frame.sparkSession)
 
     @property
     def join_side(self) -> DataFrame:

@@ -22,7 +22,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Largest measured table that is broadcast for a join.
+# Measured size below which a table is broadcast for a join; 0 turns broadcasts off.
 BROADCAST_BYTES = Limit("spark.acquaint.broadcastBytes", 48 * MEBIBYTE)
 
 # Largest measured transition table that is copied to every lane of a many-user walk.

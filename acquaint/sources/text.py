@@ -13,6 +13,9 @@ from acquaint.sources.files import root_folders
 UNPACKED_COLUMN = "unpacked"
 EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By default a stream skips files whose time is a week before the newest, as a moved file's may be.
+ANY_FILE_AGE = "36500d"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under a file, folder or glob pattern: ``(file_name, line)``."""
@@ -22,7 +25,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """Like ``read_lines``, as a stream that picks up files when they land."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+    )
     return _with_file_name(reader.text(path), root_folders(spark, path))
 
 

@@ -47,20 +47,10 @@ class AppendTable:
     def read(self, up_to: int | None = None, matching: Table | None = None) -> DataFrame:
         """The table as of version ``up_to``, by default the latest.
 
-        ``matching`` holds distinct values of some key columns and keeps only their rows. It is
-        applied before versions are merged, so the rest of the table is never shuffled for that.
+        ``matching`` holds distinct values of some key columns and keeps only their rows.
         """
-        rows = self._history(up_to)
-        if matching is not None:
-            matching = measure(matching)
-            rows = lookup(rows, matching, matching.frame.columns, "left_semi")
-        return self._merge(rows).select(*self.columns)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _history(self, up_to: int | None) -> DataFrame:
-        return self._scan(self.path, self._complete(self.path, up_to))
+        rows = self._scan(self.path, self._complete(self.path, up_to))
+        return _narrowed(rows, matching).select(*self.columns)
 
     def _complete(self, folder: str, up_to: int | None = None) -> list[int]:
         markers = matching_paths(self.spark, f"{folder}/version=*/_SUCCESS")
@@ -82,6 +72,11 @@ class AppendTable:
 
 
 class _KeyedTable(AppendTable):
+    """A table with one row per key. A key exists while one of its merged values is set."""
+
+    _merge: str
+    _is_set: str
+
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
@@ -94,32 +89,49 @@ class _KeyedTable(AppendTable):
         if version and version % VERSIONS_PER_SNAPSHOT == 0:
             self._write_once(self.read(version), f"{self._snapshots}/version={version}")
 
-    def _history(self, up_to: int | None) -> DataFrame:
+    def read(self, up_to: int | None = None, matching: Table | None = None) -> DataFrame:
+        """As for ``AppendTable``. Only the keys that are asked for, or have changed, are merged."""
         versions = self._complete(self.path, up_to)
         snapshot = self._complete(self._snapshots, up_to)[-1:]
-        if not snapshot:
-            return self._scan(self.path, versions)
-        later = [version for version in versions if version > snapshot[0]]
-        return self._scan(self._snapshots, snapshot).unionByName(self._scan(self.path, later))
+        start = snapshot or versions[:1]
+        base = self._scan(self._snapshots if snapshot else self.path, start)
+        later = self._scan(self.path, [version for version in versions if version > start[0]])
+        if matching is not None:
+            rows = self._merged(_narrowed(base.union(later), matching))
+        else:
+            changed = measure(later.select(*self.keys).distinct())
+            untouched = lookup(base, changed, self.keys, "left_anti").drop("version")
+            rows = self._merged(_narrowed(base, changed).unionByName(later)).unionByName(untouched)
+        exists = " OR ".join(self._is_set.format(name) for name in self.values)
+        return rows.where(exists).select(*self.columns)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        merged = [F.expr(f"{self._merge.format(name)} AS {name}") for name in self.values]
+        return rows.groupBy(*self.keys).agg(*merged)
 
 
 class UpsertTable(_KeyedTable):
     """A table in which a key's latest row wins. A row whose values are all null deletes the key."""
 
+    _merge = "max_by({}, version)"
+    _is_set = "{} IS NOT NULL"
+
     def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
         """Store the upserts and deletes that turn the rows ``old`` into the rows ``new``."""
         before = old.selectExpr(*self.keys, f"struct({', '.join(self.values)}) AS before")
         differs = " OR ".join(f"NOT before.{name} <=> {name}" for name in self.values)
         self.write(version, new.join(before, self.keys, "full").where(differs))
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        latest = [F.expr(f"max_by({name}, version) AS {name}") for name in self.values]
-        return rows.groupBy(*self.keys).agg(*latest).dropna("all", subset=self.values)
-
 
 class CounterTable(_KeyedTable):
     """A table to which each version adds signed amounts. A key whose counts are all 0 is gone."""
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.values))
-        return totals.where(" OR ".join(f"{name} != 0" for name in self.values))
+    _merge = "sum({})"
+    _is_set = "{} != 0"
+
+
+def _narrowed(rows: DataFrame, matching: Table | None) -> DataFrame:
+    if matching is None:
+        return rows
+    keys = measure(matching)
+    return lookup(rows, keys, keys.frame.columns, "left_semi")

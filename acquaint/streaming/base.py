@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acquaint.arguments import require_positive
 from acquaint.plans.lineage import checkpoint
-from acquaint.sources.files import matching_paths, set_modified
-from acquaint.sources.tables import literal_table
+from acquaint.sources.files import claim, is_complete, matching_paths, set_modified
+from acquaint.sources.tables import literal_table, write_table
 
 DEFAULT_BATCHES = 3
 REPLAY_FILE_ROWS = 2_000_000
@@ -65,15 +65,17 @@ def replay(
 ) -> DataFrame:
     """Stream a stored feed in ``batches`` in the order of its ``arrival`` column, for backfills.
 
-    The rows are written to the new ``folder``, whose files Spark takes in order of their times.
+    The rows are written to ``folder``, whose files Spark takes in order of their times. A folder
+    that was written before is used as it is, so that a stopped backfill can continue.
     """
     require_positive(batches=batches)
     spark = table.sparkSession
     files_per_batch = table.count() // (batches * REPLAY_FILE_ROWS) + 1
-    in_order = table.repartitionByRange(batches * files_per_batch, arrival, *table.columns)
-    in_order.write.parquet(folder)
-    files = matching_paths(spark, f"{folder}/part-*")
-    for moment, file in enumerate(files, start=int(time.time() * 1000) - len(files)):
-        set_modified(spark, file, moment)
+    if not is_complete(spark, claim(spark, folder)):
+        in_order = table.repartitionByRange(batches * files_per_batch, arrival, *table.columns)
+        write_table(in_order, folder)
+        files = matching_paths(spark, f"{folder}/part-*")
+        for moment, file in enumerate(files, start=int(time.time() * 1000) - len(files)):
+            set_modified(spark, file, moment)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

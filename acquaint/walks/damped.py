@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from acquaint.arguments import require_positive, require_share
 from acquaint.functions.scores import double, highest_rounded
 from acquaint.operators.graph import distinct_users
-from acquaint.plans.joins import with_each
+from acquaint.plans.joins import lookup, with_each
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import positions
 from acquaint.plans.sizes import measure
@@ -43,7 +43,7 @@ def rank_damped_walk(
     shared = ranks.where("user_id IS NULL").selectExpr("node", "score AS shared")
     own = ranks.where("user_id IS NOT NULL").withColumnRenamed("score", "own")
     score = F.when(has_floor(), F.col("shared")).otherwise(0.0) + F.expr("coalesce(own, 0)")
-    scores = with_each(shared, users).join(own, ["user_id", "node"], "left")
+    scores = lookup(with_each(shared, users), own, ["user_id", "node"], "left")
     return positions(
         scores.select("user_id", "node", score.alias("score")),
         ["user_id"],

@@ -10,11 +10,11 @@ import pyarrow.compute as pc
 WALKER, EXCLUDED, WATCHED = range(3)
 
 # Users walked side by side, and the most cells that their mass matrix may have.
-BLOCK_USERS = 32
+BLOCK_USERS = 64
 BLOCK_CELLS = 1 << 24
 
 # Arcs multiplied at a time, few enough for the gathered rows to stay in the processor's cache.
-BAND_ARCS = 2048
+BAND_ARCS = 512
 
 
 @dataclass(frozen=True)

@@ -62,6 +62,12 @@ def test_common_friends_leave_out_the_user_and_their_friends(spark, ids):
     }
 
 
+def test_common_friends_are_friends_of_friends_without_the_user(spark):
+    edges, scored = edges_of(spark, SOCIAL), ["user_id", "candidate_id", "score"]
+    paths = recommenders.recommend_friends_of_friends(edges, k=9).where("user_id != candidate_id")
+    assert rows(recommenders.recommend_common_friends(edges, k=9), *scored) == rows(paths, *scored)
+
+
 def test_recall_counts_repeated_held_out_friends(spark):
     held_out = [(1, 4), (1, 6), (6, 3), (6, 3), (6, 1), (9, None)]
     truth = frame(spark, "user_id bigint, friend_id bigint", held_out)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from acquaint.operators import components, graph, propagation, ranking, recommenders, triangles
 from acquaint.plans import joins, lineage, ordering, sizes
 from acquaint.plans.routes import Routes
+from acquaint.settings import BROADCAST_BYTES
 from acquaint.sources.tables import read_table
 from tests.frames import SOCIAL, edges_of, lists, parse_arcs, rows
 
@@ -29,7 +30,7 @@ def largest_share(frame) -> float:
 
 
 def star(spark, leaves: int):
-    return spark.range(1, leaves + 1).selectExpr("id AS src", "0L AS dst")
+    return spark.range(1, leaves + 1).selectExpr("id AS src", f"id DIV {leaves + 1} AS dst")
 
 
 def test_common_friends_around_a_hub_with_a_billion_pairs(spark):
@@ -59,6 +60,18 @@ def test_a_crowded_key_is_joined_whole_across_tasks(cluster):
     assert largest_share(joined) < 0.3
 
 
+def test_a_lookup_lets_adaptive_execution_split_a_hot_key(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1_000)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1_000)
+    edges = star(session, 20_000).toDF("dst", "src")
+    joined = joins.lookup(edges, graph.out_degree(edges), ["src"]).distinct()
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_hot_source_sends_from_many_tasks(cluster):
     with Routes(star(cluster, 2_000).toDF("dst", "src")) as routes:
         sent = lineage.checkpoint(routes.send(cluster.range(1).toDF("node")))

@@ -1,5 +1,6 @@
 """Versioned tables, and streams that are stopped in the middle of a batch and started again."""
 
+import os
 from datetime import timedelta
 
 from acquaint.sources import versioned
@@ -32,7 +33,7 @@ def test_counters_add_up_across_a_snapshot(spark, tmp_path):
     assert rows(table.read()) == [(1, 5)]
 
 
-def test_edge_files_count_once_across_a_stop(spark, tmp_path):
+def test_edge_files_of_any_age_count_once_across_a_stop(spark, tmp_path):
     def ingest():
         job = graph.EdgeFileIngest(spark, f"{tmp_path}/out")
         return job, job.catch_up(stream_lines(spark, f"{tmp_path}/in", files_per_batch=1))
@@ -40,7 +41,7 @@ def test_edge_files_count_once_across_a_stop(spark, tmp_path):
     write_text(tmp_path / "in" / "a.txt", "1 2", "1 2", "oops")
     with stop_before_writing(tmp_path / "out" / "degrees", version=1):
         ingest()
-    write_text(tmp_path / "in" / "b.txt", "2 2")
+    os.utime(write_text(tmp_path / "in" / "b.txt", "2 2"), times=(1, 1))
     job, degrees = ingest()
     assert rows(degrees) == [(1, 2, 0), (2, 1, 3)]
     assert rows(job.edges.read()) == [(1, 2), (1, 2), (2, 2)]
