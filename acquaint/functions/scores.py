@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Sums of doubles depend on the order of their terms, so they are compared at this precision.
 RANKING_DECIMALS = 10
 
+# Rounds a half up even if it came out a hair short, so that equal scores never part at a boundary.
+HALF_UP = 1e-5
+
 
 def double(value: float) -> str:
     """``value`` as a SQL literal of type double; a bare ``0.8`` would be a decimal."""
@@ -14,7 +17,7 @@ def double(value: float) -> str:
 
 def highest_rounded(score: str = "score", decimals: int = RANKING_DECIMALS) -> Column:
     """A sort order: highest first, with scores that agree to ``decimals`` places tied."""
-    return F.expr(f"rint({score} * 1e{decimals})").desc()
+    return F.expr(f"rint({score} * 1e{decimals} + {HALF_UP})").desc()
 
 
 def is_finite(value: str) -> Column:

@@ -17,7 +17,7 @@ from acquaint.operators.evaluation import Recommender
 from acquaint.operators.recommenders import recommend_connectors
 from acquaint.plans.concurrency import run_together
 from acquaint.plans.sizes import collect_few
-from acquaint.sources.files import claim, is_complete
+from acquaint.sources.files import claim, is_complete, replacing
 from acquaint.sources.tables import literal_table, require_columns
 from acquaint.walks.recommenders import recommend_lazy_walk
 
@@ -123,7 +123,7 @@ def _folder(run: Run, output: str) -> str:
 def _record(spark: SparkSession, run: Run, output: str, **outcome: object) -> None:
     row = {"run_id": run.run_id, "algo": run.algo, "settings": repr(run), **outcome}
     frame = literal_table(spark, OUTCOME_SCHEMA, [row])
-    frame.write.mode("overwrite").json(claim(spark, f"{_folder(run, output)}/outcome"))
+    replacing(frame).json(claim(spark, f"{_folder(run, output)}/outcome"))
 
 
 def _outcomes(spark: SparkSession, runs: Iterable[Run], output: str) -> DataFrame:

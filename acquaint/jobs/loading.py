@@ -13,10 +13,10 @@ from acquaint.operators.ranking import DEFAULT_K, ranked_lists, top_k_per_user,
 from acquaint.operators.sampling import DEFAULT_SEED, holdout_split
 from acquaint.plans.concurrency import run_together
 from acquaint.plans.joins import lookup, union_all, with_each
-from acquaint.plans.lineage import checkpoint
+from acquaint.plans.lineage import checkpoint, spool
 from acquaint.plans.ordering import positions
 from acquaint.plans.sizes import collect_few, measure
-from acquaint.sources.files import claim
+from acquaint.sources.files import claim, replacing
 from acquaint.sources.scans import (
     REJECTED_LINES_SCHEMA,
     list_entries,
@@ -33,22 +33,24 @@ from acquaint.sources.versioned import AppendTable, CounterTable
 def load_integer_edges(spark: SparkSession, training: str, output: str) -> DataFrame:
     """Add the edge files that are not loaded yet to ``output/edges``, and return that table.
 
-    Unreadable lines go to ``output/rejected_lines``. A load first records which files it takes,
-    so one that was stopped is finished with the same files, and none is ever counted twice.
+    Unreadable lines go to ``output/rejected_lines``. A load first records the full paths of the
+    files it takes, so a stopped load is finished with the same files and none is counted twice.
     """
-    files = AppendTable(spark, f"{output}/files", "file_name string")
+    files = AppendTable(spark, f"{output}/files", "file_path string")
     rejects = AppendTable(spark, f"{output}/rejected_lines", REJECTED_LINES_SCHEMA)
     edges = CounterTable(
         spark, f"{output}/edges", "src bigint, dst bigint, copies bigint", keys=["src", "dst"]
     )
-    parsed = checkpoint(parse_integer_edges(read_lines(spark, training)))
-    found = parsed.select("file_name").distinct()
-    fresh = measure(found.join(files.read(), "file_name", "left_anti"))
+    loaded = files.read(up_to=len(edges.versions()) - 1)
+    pending = lookup(read_lines(spark, training), loaded, ["file_path"], "left_anti")
+    parsed = spool(parse_integer_edges(pending))
+    found = parsed.select("file_path").distinct()
+    fresh = measure(found.join(files.read(), "file_path", "left_anti"))
     if fresh.rows:
         files.write(len(files.versions()), fresh.frame)
     for version in files.versions():
         if not edges.has(version):
-            load = lookup(parsed, files.changes(version), ["file_name"], "left_semi")
+            load = lookup(parsed, files.changes(version), ["file_path"], "left_semi")
             rejects.write(version, rejected_lines(load))
             edges.write(version, counted_arcs(load))
     return edges.read()
@@ -87,8 +89,8 @@ def load_heldout_sets(spark: SparkSession, heldout: str, output: str) -> DataFra
     )
     path = claim(spark, f"{output}/heldout_sets")
     by_split = sets.selectExpr("*", "url_encode(split_name) AS split")
-    writer = by_split.write.partitionBy("split").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    writer = replacing(by_split).partitionBy("split").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
     return spark.read.schema(by_split.schema).parquet(path).drop("split")
 
 

@@ -109,7 +109,7 @@ def converge_pagerank(
 ) -> DataFrame:
     """Publish each target's full personalised PageRank, within ``tolerance``, as ``output/scores``.
 
-    Progress is saved in ``output/progress``, and a later run continues from the newest save.
+    Progress is saved in ``output/progress``, and a rerun continues from the newest save.
     """
     progress = AppendTable(edges.sparkSession, f"{output}/progress", VISITS_SCHEMA)
     saves = len(progress.versions())

@@ -20,6 +20,7 @@ from acquaint.plans.concurrency import run_together
 from acquaint.plans.joins import union_all
 from acquaint.plans.lineage import checkpoint
 from acquaint.sources.tables import id_type, require_columns, write_table
+from acquaint.walks.everyone import approximate_ppr
 from acquaint.walks.recommenders import recommend_lazy_walk, recommend_ppr
 from acquaint.walks.steps import DEFAULT_ITERATIONS, DEFAULT_SHARE
 
@@ -44,12 +45,15 @@ def run_personalized_pagerank(
     k: int = DEFAULT_K,
     restart: float = DEFAULT_SHARE,
     iterations: int = DEFAULT_ITERATIONS,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Recommend by personalised PageRank and publish ``SPLIT/pagerank_result_K``.
 
-    Returns every recommendation with its split and ``is_hit``.
+    Returns every recommendation with its split and ``is_hit``. Exact scores cost users times
+    arcs; with a ``tolerance`` such as 0.01 they are estimated, at a cost linear in the graph.
     """
-    recommender = partial(recommend_ppr, restart=restart, iterations=iterations)
+    method = partial(approximate_ppr, tolerance=tolerance) if tolerance else recommend_ppr
+    recommender = partial(method, restart=restart, iterations=iterations)
     return _run(edges, heldout, output, "pagerank", recommender, k)
 
 

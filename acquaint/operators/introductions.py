@@ -39,6 +39,9 @@ from acquaint.settings import HUB_DEGREE
 # Each user belongs to at most 2 ** DEFERRED_HUBS - 1 rosters.
 DEFERRED_HUBS = 4
 
+# Deferring costs about as much as following this many paths per arc, so fewer are just followed.
+DEFERRING_COST = 4
+
 # Scores further apart than this are not tied after rounding.
 TIE_MARGIN = 10.0 ** (1 - RANKING_DECIMALS)
 
@@ -64,7 +67,8 @@ class Introductions:
 
         spark = reach.sparkSession
         hubs = _hubs(reach, self._members.frame)
-        self.has_hubs = hubs.rows > 0
+        hub_paths = hubs.frame.agg(F.sum("paths")).first()[0] if hubs.rows else 0
+        self.has_hubs = hub_paths > DEFERRING_COST * self._members.rows
         if self.has_hubs:
             self._user_hubs, self._candidate_hubs = run_together(
                 spark,

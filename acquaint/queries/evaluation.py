@@ -58,7 +58,7 @@ SPLIT_COUNTS_SQL = sql.statement(
 
 
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals with precision and recall."""
+    """Per split, the precision and recall of friends of friends."""
     return evaluation.precision_recall(eval_counts(spark, data_dir))
 
 

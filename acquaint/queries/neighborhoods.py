@@ -149,7 +149,7 @@ TARGET_PAIRS_SQL = sql.statement(
 
 
 def explode_mutuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member of those sets as a candidate for the held-out user, once per set."""
+    """Each member of a held-out user's mutual-friend sets as their candidate, once per set."""
     return pairs.explode_mutuals(pairs_of_user(spark, data_dir))
 
 

@@ -43,7 +43,7 @@ CONTRIBUTIONS_SQL = sql.statement(_SENT, "SELECT model, user_id, node, share FRO
 
 
 def sum_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those contributions added up per receiver."""
+    """The shares that scored candidates send along their arcs, added up per receiver."""
     return steps.sum_contributions(rank_contributions(spark, data_dir))
 
 
@@ -53,7 +53,7 @@ RECEIVED_SCORES_SQL = sql.statement(
 
 
 def damp_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those sums after damping."""
+    """What each vertex receives from the scored candidates, after damping."""
     return steps.damp_scores(sum_contributions(spark, data_dir))
 
 

@@ -28,6 +28,9 @@ BROADCAST_BYTES = Limit("spark.acquaint.broadcastBytes", 48 * MEBIBYTE)
 # Largest measured transition table that is copied to every lane of a many-user walk.
 LANE_BYTES = Limit("spark.acquaint.laneBytes", 192 * MEBIBYTE)
 
+# Rows per task that one step of a walk on a larger graph may shuffle; more users go in waves.
+WAVE_ROWS = Limit("spark.acquaint.waveRows", 5_000_000)
+
 # Rows of one key, from either side of a many-to-many join, that meet in one tile.
 TILE_ROWS = Limit("spark.acquaint.tileRows", 2_000)
 

@@ -4,7 +4,7 @@ import re
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def folder_name(label: str) -> str:
@@ -38,6 +38,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def replacing(frame: DataFrame) -> DataFrameWriter:
+    """A writer for a claimed folder, which marks it complete whatever the cluster's default."""
+    marks = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    return frame.write.mode("overwrite").option(marks, True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing ``folder``."""
     system, marker = _locate(spark, f"{folder}/_SUCCESS")

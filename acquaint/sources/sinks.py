@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from acquaint.functions.lines import list_line, pair_line, summary_line
 from acquaint.functions.scores import highest_rounded
 from acquaint.operators.ranking import ranked_lists
-from acquaint.sources.files import claim, folder_name
+from acquaint.sources.files import claim, folder_name, replacing
 
 
 def result_path(folder: str, algo: str, k: int) -> str:
@@ -24,7 +24,7 @@ def summary_path(folder: str, algo: str, k: int) -> str:
 
 def write_lines(frame: DataFrame, line: Column, path: str) -> str:
     """Write one ``line`` per row. The part files, in name order, keep the order of ``frame``."""
-    frame.select(line).write.mode("overwrite").text(claim(frame.sparkSession, path))
+    replacing(frame.select(line)).text(claim(frame.sparkSession, path))
     return path
 
 

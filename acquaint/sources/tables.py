@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from acquaint.sources.files import claim
+from acquaint.sources.files import claim, replacing
 
 SCHEMAS = {
     "edges": "src bigint, dst bigint, weight double, added_at timestamp",
@@ -41,7 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Publish ``frame`` as a Parquet table and return it as read back."""
-    frame.write.mode("overwrite").parquet(claim(frame.sparkSession, path))
+    replacing(frame).parquet(claim(frame.sparkSession, path))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

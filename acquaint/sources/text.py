@@ -1,4 +1,4 @@
-"""Reading trees of text files as rows of ``(file_name, line)``.
+"""Reading trees of text files as one row per line.
 
 A file's name is its path below the folder that is read. A folder of Spark part files counts as
 one file, so results can be read back under the name they were published with.
@@ -18,7 +18,7 @@ ANY_FILE_AGE = "36500d"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under a file, folder or glob pattern: ``(file_name, line)``."""
+    """Every line under a file, folder or glob pattern: ``(file_name, line, file_path)``."""
     text = spark.read.option("recursiveFileLookup", True).text(path)
     return _with_file_name(text, root_folders(spark, path))
 
@@ -55,7 +55,7 @@ def unpack_lines(lines: DataFrame, name: str, path: str) -> str:
 
 def _with_file_name(text: DataFrame, root: list[str]) -> DataFrame:
     name = _original_name(F.regexp_replace(_relative_path(root), r"/part-\d+[^/]*$", ""))
-    return text.select(name.alias("file_name"), F.expr("value AS line"))
+    return text.select(name.alias("file_name"), F.expr("value AS line"), "_metadata.file_path")
 
 
 def _relative_path(root: list[str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from acquaint.plans.joins import lookup
 from acquaint.plans.sizes import Table, measure
-from acquaint.sources.files import claim, is_complete, matching_paths
+from acquaint.sources.files import claim, is_complete, matching_paths, replacing
 from acquaint.sources.tables import literal_table
 
 # Keyed tables also store their whole content this often, so that a read never merges more folders.
@@ -68,7 +68,7 @@ class AppendTable:
         if not is_complete(self.spark, folder):
             claim(self.spark, self.path)
             typed = rows.to(T.StructType.fromDDL(self._schema))
-            typed.write.mode("overwrite").parquet(folder)
+            replacing(typed).parquet(folder)
 
 
 class _KeyedTable(AppendTable):

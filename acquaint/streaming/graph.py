@@ -11,7 +11,7 @@ from acquaint.operators.graph import both_ways, linked_pairs
 from acquaint.operators.pairs import mutual_friend_counts
 from acquaint.plans.concurrency import run_together
 from acquaint.plans.joins import fan_out, lookup
-from acquaint.plans.sizes import measure
+from acquaint.plans.lineage import checkpoint
 from acquaint.sources.scans import (
     REJECTED_LINES_SCHEMA,
     accepted_arcs,
@@ -41,7 +41,7 @@ class EdgeFileIngest(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_integer_edges(stream)
+        return parse_integer_edges(stream.select("file_name", "line"))
 
     def apply(self, version: int, batch: DataFrame) -> None:
         arcs = accepted_arcs(batch)
@@ -76,13 +76,12 @@ class ConfirmedFriendships(StreamJob):
             self.spark, f"{output}/friendships", FRIENDSHIP_SCHEMA, keys=["a", "b"]
         )
         confirmed = linked_pairs(edges.where("src != dst")).where("forward AND backward")
+        confirmed = confirmed.selectExpr("a", "b", "true AS was_confirmed")
         run_together(
             self.spark,
             [
                 lambda: self.links.start_from(edges),
-                lambda: self.friendships.write(
-                    0, confirmed.selectExpr("*", "true AS was_confirmed")
-                ),
+                lambda: self.friendships.write(0, confirmed),
             ],
         )
 
@@ -117,7 +116,7 @@ class MutualFriendCounts(ConfirmedFriendships):
             self.counts.write(0, mutual_friend_counts(both_ways(self.friendships.changes(0))))
 
     def apply(self, version: int, batch: DataFrame) -> None:
-        pairs = measure(self._merged_pairs(version, batch)).frame
+        pairs = checkpoint(self._merged_pairs(version, batch))
         flips = pairs.where("were_friends != are_friends")
         run_together(
             self.spark,

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from acquaint.functions.scores import HALF_UP, RANKING_DECIMALS
+
 WALKER, EXCLUDED, WATCHED = range(3)
 
 # Users walked side by side, and the most cells that their mass matrix may have.
@@ -30,7 +32,6 @@ class Walk:
     restarts: tuple[float, ...]
     iterations: tuple[int, ...]
     k: int
-    decimals: int
 
 
 class TransitionMatrix:
@@ -135,7 +136,7 @@ def _ranked(
     for column, scores in enumerate(np.ascontiguousarray(mass.T)):
         rows = np.flatnonzero(~flags[EXCLUDED, column] & ((scores > 0) | (not walk.goes_home)))
         # One integer per vertex, smallest for the highest rounded score and then the smallest id.
-        rounded = np.rint(scores[rows] * 10**walk.decimals).astype(np.int64)
+        rounded = np.rint(scores[rows] * 10**RANKING_DECIMALS + HALF_UP).astype(np.int64)
         keys = matrix.id_order[rows] - rounded * size
         wanted = np.ones(len(rows), bool)
         if len(rows) > walk.k:

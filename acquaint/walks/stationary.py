@@ -77,7 +77,7 @@ def settle(
     packs = Packs(measure(distinct_users(targets)))
     inflow = checkpoint(packs.at_home(restart))
     state = inflow if start is None else checkpoint(packs.pack(start))
-    steps = STEPS_PER_CHECK
+    steps = STEPS_PER_CHECK if start is None else STEPS_PER_CHECKPOINT
     with Routes(transitions(edges)) as routes:
         while True:
             before = state

@@ -1,5 +1,7 @@
 """What batch jobs publish, and how they behave when they are run again."""
 
+from itertools import pairwise
+
 import pytest
 
 from acquaint import cli
@@ -66,6 +68,19 @@ def test_table_job_sets_incomplete_edges_aside(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/rejected_edges")) == [(1, None)]
 
 
+@pytest.mark.parametrize("tolerance", [0, 0.01])
+def test_pagerank_job_publishes_exact_or_estimated_lists(spark, tmp_path, tolerance):
+    heldout = frame(spark, SCHEMAS["heldout_links"], [(1, 5, "s")])
+    marked = table_jobs.run_personalized_pagerank(
+        edges_of(spark, SOCIAL), heldout, str(tmp_path), iterations=2, tolerance=tolerance
+    )
+    assert rows(marked) == [
+        ("s", 1, 1, 4, pytest.approx(14 / 75), False),
+        ("s", 1, 2, 5, pytest.approx(2 / 25), True),
+    ]
+    assert read_text(tmp_path / "s" / "pagerank_result_5") == ["1 4 5"]
+
+
 def test_table_job_checks_its_schemas(spark, tmp_path):
     heldout = frame(spark, SCHEMAS["heldout_links"], [(1, 4, "s")])
     for edges, complaint in [
@@ -112,6 +127,13 @@ def test_each_edge_file_is_loaded_once_even_after_a_stop(spark, tmp_path):
     assert rows(rejected, "file_name", "line") == [("a.txt", "x")]
 
 
+def test_equally_named_files_from_different_folders_are_both_loaded(spark, tmp_path):
+    for day in ("monday", "tuesday"):
+        training = write_text(tmp_path / day / "train.txt", "1 2")
+        loaded = loading.load_integer_edges(spark, training, f"{tmp_path}/out")
+    assert rows(loaded) == [(1, 2, 2)]
+
+
 def test_reloading_a_split_replaces_only_that_split(spark, tmp_path):
     write_text(tmp_path / "in" / "a" / "test.txt", "1 2")
     write_text(tmp_path / "in" / "b" / "test.txt", "3 4")
@@ -159,5 +181,8 @@ def test_a_repeated_refresh_leaves_the_same_table(spark, tmp_path):
 def test_pagerank_continues_from_saved_progress(spark, tmp_path):
     edges, targets = edges_of(spark, [(7, 8), (8, 9), (9, 7)]), users_of(spark, [7])
     maintenance.converge_pagerank(edges, targets, str(tmp_path), tolerance=0.5)
-    continued = maintenance.converge_pagerank(edges, targets, str(tmp_path), tolerance=0.5)
+    continued = maintenance.converge_pagerank(edges, targets, str(tmp_path), tolerance=1e-3)
+    saves = spark.read.parquet(f"{tmp_path}/progress").groupBy("version").sum("score")
+    masses = [mass for _, mass in rows(saves)]
+    assert len(masses) > 1 and all(earlier < later for earlier, later in pairwise(masses))
     assert rows(continued, "score") == [(pytest.approx(x / 61, abs=1e-3),) for x in (16, 20, 25)]

@@ -35,7 +35,7 @@ def walk_in_one_lane(arcs: list[tuple], users: set[int], k: int) -> dict[int, di
     arc = pa.struct({"src": pa.int64(), "dst": pa.int64(), "share": pa.float64()})
     parcels = pa.table({"arcs": pa.array([parcel], pa.list_(arc))})
     marks = pa.Table.from_pylist([{"user_id": u, "candidate_id": u, "role": WALKER} for u in users])
-    ranked = rank_lane(parcels, marks, Walk(True, (0.2,), (6,), k, 10), LANE_RESULT)
+    ranked = rank_lane(parcels, marks, Walk(True, (0.2,), (6,), k), LANE_RESULT)
     found = {user: {} for user in users}
     for row in ranked.sort_by("rank").to_pylist():
         found[row["user_id"]][row["candidate_id"]] = row["score"]

@@ -3,12 +3,14 @@
 import os
 from datetime import timedelta
 
+import pytest
+
 from acquaint.sources import versioned
 from acquaint.sources.tables import SCHEMAS
 from acquaint.sources.text import stream_lines
 from acquaint.streaming import activity, graph, serving
 from acquaint.streaming.base import replay
-from tests.frames import SOCIAL, edges_of, frame, parse_arcs, rows, write_text
+from tests.frames import SOCIAL, edges_of, frame, parse_arcs, rows, users_of, write_text
 from tests.odd_tables import NEW_YEAR
 from tests.stops import link_events, stop_before_writing, timed_edges
 
@@ -92,3 +94,39 @@ def test_a_request_redelivered_after_a_restart_is_answered_once(spark, tmp_path)
     requests.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
     answers = serving.RequestAnswers(edges_of(spark, SOCIAL), str(tmp_path)).catch_up(feed)
     assert rows(answers) == [(1, 1, 1, "served", [4]), (2, 6, 5, "served", [3, 2])]
+
+
+def test_an_account_overtakes_the_stored_leader_after_a_stop(spark, tmp_path):
+    adds = ["add 1>7 at 0", "add 1>8 at 1", "add 1>7 at 2", "add 2>8 at 3"]
+    feed = replay(link_events(spark, adds), "arrived_at", f"{tmp_path}/feed", batches=2)
+    job = activity.TrendingUsers(spark, str(tmp_path), k=1)
+    with stop_before_writing(tmp_path / "leaders", version=2):
+        job.catch_up(feed)
+    assert rows(job.result(), "user_id", "n_listers") == [(7, 1)] * 4
+    assert rows(job.catch_up(feed), "user_id", "n_listers") == [(8, 2)] * 4
+
+
+def test_a_conversion_is_found_whichever_side_arrives_first(spark, tmp_path):
+    shown = frame(spark, SCHEMAS["suggestions"], [(n, 1, n, NEW_YEAR, None) for n in (2, 3)])
+    adds = link_events(spark, ["add 1>3 at 1440", "add 1>2 at 0"])
+
+    def follow():
+        suggestions = replay(shown, "suggestion_id", f"{tmp_path}/shown", batches=2)
+        events = replay(adds, "arrived_at", f"{tmp_path}/adds", batches=2)
+        return serving.SuggestionConversions(spark, str(tmp_path)).catch_up(suggestions, events)
+
+    with stop_before_writing(tmp_path / "outcomes", version=2):
+        follow()
+    assert rows(follow(), "suggestion_id", "n_adds") == [(2, 1), (3, 1)]
+
+
+def test_pagerank_forgets_what_is_no_longer_reachable(spark, tmp_path):
+    events = link_events(spark, ["add 1>3 at 0", "remove 1>2 at 1"])
+    feed = replay(events, "arrived_at", f"{tmp_path}/feed", batches=2)
+    edges, targets = timed_edges(spark, [(1, 2), (2, 2)]), users_of(spark, [1])
+    job = graph.PageRankScores(edges, targets, str(tmp_path), tolerance=0.01, restart=0.5)
+    with stop_before_writing(tmp_path / "scores", version=2):
+        job.catch_up(feed)
+    assert rows(job.result(), "node") == [(1,), (2,), (3,)]
+    scores = dict(rows(job.catch_up(feed), "node", "score"))
+    assert scores == pytest.approx({1: 2 / 3, 3: 1 / 3}, abs=0.01)

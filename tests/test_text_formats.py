@@ -45,8 +45,8 @@ def test_files_are_named_by_their_path_below_the_root(spark, tmp_path):
     write_text(tmp_path / "in put" / "a+b" / "c 1%.txt", "x")
     write_text(tmp_path / "in put" / "a+b" / "written" / "part-00000-1.txt", "y")
     expected = [("a+b/c 1%.txt", "x"), ("a+b/written", "y")]
-    assert rows(read_lines(spark, f"{tmp_path}/in put/")) == expected
-    assert rows(read_lines(spark, f"file://{tmp_path}/in put/a*")) == expected
+    assert rows(read_lines(spark, f"{tmp_path}/in put/"), "file_name", "line") == expected
+    assert rows(read_lines(spark, f"file://{tmp_path}/in put/a*"), "file_name", "line") == expected
 
 
 def test_a_single_held_out_file_belongs_to_the_split_of_its_folder(spark, tmp_path):

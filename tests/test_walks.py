@@ -2,6 +2,7 @@
 
 import pytest
 
+from acquaint.settings import LANE_BYTES, WAVE_ROWS, task_count
 from acquaint.walks import damped, everyone, recommenders, stationary, steps
 from tests import brute_force
 from tests.frames import DIRECTED, MULTI, SOCIAL, edges_of, lists, rows, users_of
@@ -51,6 +52,16 @@ def test_a_sweep_equals_separate_walks(either_strategy):
         assert found == close_to({node: true[node] for node in (2, 4, 5)})
 
 
+def test_waves_of_several_packs_serve_every_user(spark):
+    session = spark.newSession()
+    session.conf.set(LANE_BYTES.key, 0)
+    ring = [(user, (user + 1) % 60) for user in range(60)]
+    session.conf.set(WAVE_ROWS.key, -(-2 * len(ring) // task_count(session)))
+    targets = users_of(session, list(range(60)))
+    recs = recommenders.recommend_ppr(edges_of(session, ring), targets, iterations=2)
+    assert lists(recs) == {user: close_to({(user + 2) % 60: 0.64}) for user in range(60)}
+
+
 def test_pagerank_for_everyone_is_exact_at_tolerance_zero(spark):
     recs = everyone.approximate_ppr(edges_of(spark, DIRECTED), k=9, iterations=5, tolerance=0)
     listed = brute_force.neighbor_sets(DIRECTED)
