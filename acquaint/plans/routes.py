@@ -22,10 +22,9 @@ class Routes:
     """
 
     def __init__(self, arcs: Table):
-        table = measure(arcs)
-        arcs = table.frame.withColumnRenamed("src", "node")
+        arcs = measure(arcs).frame.withColumnRenamed("src", "node")
+        self._tasks = task_count(arcs.sparkSession)
         limit = HOT_VERTEX_ARCS.of(arcs.sparkSession)
-        self._tasks = min(task_count(arcs.sparkSession), table.rows // limit + 1)
         self._hot = measure(
             arcs.groupBy("node")
             .agg(F.expr(f"int(least(ceil(count(*) / {limit}), {self._tasks})) AS salts"))
@@ -53,7 +52,8 @@ class Routes:
         """
         if self._hot.rows:
             state = self._salted(state, "explode(sequence(0, coalesce(salts, 1) - 1))")
-        sent = self._arcs.join(state.hint("merge"), self._keys)
+        aligned = state.repartition(self._tasks, *self._keys)
+        sent = self._arcs.join(aligned.hint("merge"), self._keys)
         return sent.drop(*self._keys).withColumnRenamed("dst", "node")
 
     def deliver(self, messages: DataFrame) -> DataFrame:

@@ -47,8 +47,11 @@ REMNANT_LINKS = Limit("spark.acquaint.remnantLinks", 10_000)
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose output is far larger than its input.
 
-    Adaptive execution sizes a stage by its input and would fold such work into a few tasks. So it
-    gets one task per core, or the session's shuffle partitions where those were set higher.
+    Adaptive execution sizes a stage by its input and would fold such work into a few tasks. It
+    gets the session's shuffle partitions instead, and at least one per core. Spark's default is
+    meant for clusters, so on one machine only a number that was set counts.
     """
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(chosen or 0), spark.sparkContext.defaultParallelism)
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    is_local = context.master.startswith("local")
+    partitions = spark.conf.get(setting, "1") if is_local else spark.conf.get(setting)
+    return max(int(partitions), context.defaultParallelism)

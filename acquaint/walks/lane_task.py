@@ -1,5 +1,6 @@
 """What one task of a lane-partitioned walk does: sparse matrix times a block of users."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -85,8 +86,7 @@ def rank_lane(parcels: pa.Table, marks: pa.Table, walk: Walk, schema: pa.Schema)
     matrix = TransitionMatrix(arcs, follow=1 - walk.restarts[0])
     homes, marked = matrix.rows_of(users), matrix.rows_of(marks["candidate_id"])
     owners = pc.index_in(marks["user_id"], users).fill_null(-1).to_numpy()
-    width = max(1, min(BLOCK_USERS, BLOCK_CELLS // len(matrix.ids)))
-    for block in np.array_split(np.arange(len(users)), -(-len(users) // width)):
+    for block in _blocks(len(users), matrix):
         in_block = (marked >= 0) & (owners >= block[0]) & (owners <= block[-1])
         flags = np.zeros((3, len(block), len(matrix.ids)), bool)
         flags[roles[in_block], owners[in_block] - block[0], marked[in_block]] = True
@@ -98,6 +98,42 @@ def rank_lane(parcels: pa.Table, marks: pa.Table, walk: Walk, schema: pa.Schema)
     return pa.concat_tables(results)
 
 
+def advance_lane(
+    parcels: pa.Table, visits: pa.Table, restart: float, steps: int, schema: pa.Schema
+) -> pa.Table:
+    """Iterate on from the ``visits`` of the lane's users and return every positive score."""
+    arcs = pc.list_flatten(parcels["arcs"]).combine_chunks()
+    matrix = TransitionMatrix(arcs, follow=1 - restart)
+    everyone = pc.unique(visits["user_id"])
+    is_known = matrix.rows_of(everyone) >= 0
+    users, strangers = everyone.filter(is_known), everyone.filter(~is_known)
+    results = [pa.table([strangers, strangers, np.full(len(strangers), restart)], schema=schema)]
+
+    homes, visited = matrix.rows_of(users), matrix.rows_of(visits["node"])
+    owners = pc.index_in(visits["user_id"], users).fill_null(-1).to_numpy()
+    scores = visits["score"].to_numpy()
+    for block in _blocks(len(users), matrix):
+        in_block = (visited >= 0) & (owners >= block[0]) & (owners <= block[-1])
+        mass, previous = np.zeros((2, len(matrix.ids), len(block)))
+        np.add.at(mass, (visited[in_block], owners[in_block] - block[0]), scores[in_block])
+        for _ in range(steps):
+            mass, previous = previous, mass
+            matrix.spread(previous, into=mass)
+            mass[homes[block], block - block[0]] += restart
+        row, column = np.nonzero(mass)
+        columns = [users.take(block[column]), matrix.ids.take(row), mass[row, column]]
+        results.append(pa.table(columns, schema=schema))
+    return pa.concat_tables(results)
+
+
+def _blocks(n_users: int, matrix: TransitionMatrix) -> list[np.ndarray]:
+    """The positions of a lane's users, in runs that are walked side by side."""
+    if n_users == 0:
+        return []
+    width = max(1, min(BLOCK_USERS, BLOCK_CELLS // len(matrix.ids)))
+    return np.array_split(np.arange(n_users), math.ceil(n_users / width))
+
+
 def _masses(
     matrix: TransitionMatrix, homes: np.ndarray, walk: Walk
 ) -> Iterator[tuple[float, int, np.ndarray]]:

@@ -5,20 +5,28 @@ graph is moved instead of the state: one shuffle deals the users into lanes and
 to each, and all iterations of a lane run in one task. A lost task is simply run again.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from acquaint.operators.ranking import PAIR
 from acquaint.plans.joins import union_all
+from acquaint.plans.lineage import checkpoint
 from acquaint.plans.sizes import Measured
+from acquaint.settings import LANE_BYTES
 from acquaint.walks import lane_task
-from acquaint.walks.lane_task import EXCLUDED, WALKER, WATCHED, Walk, rank_lane
+from acquaint.walks.lane_task import EXCLUDED, WALKER, WATCHED, Walk, advance_lane, rank_lane
 
 # A lane is long enough to repay its copy of the arcs and short enough to be cheap to repeat.
-FEWEST_LANE_USERS = 4
+FEWEST_LANE_USERS = 2
 MOST_LANE_USERS = 1024
+MOST_LANE_SCORES = 8_000_000
 
 PARCEL_ARCS = 20_000
 
@@ -26,37 +34,66 @@ PARCEL_ARCS = 20_000
 cloudpickle.register_pickle_by_value(lane_task)
 
 
+def fits_a_lane(shares: Measured) -> bool:
+    """Whether a transition table is small enough to be copied to every lane."""
+    return shares.size < LANE_BYTES.of(shares.frame.sparkSession)
+
+
 def rank_in_lanes(
     shares: Measured, users: Measured, walk: Walk, excluded: DataFrame, watched: DataFrame
 ) -> DataFrame:
     """See ``acquaint.walks.recommenders.rank_visits``."""
-    cores = users.frame.sparkSession.sparkContext.defaultParallelism
-    lanes = max(min(cores, users.rows // FEWEST_LANE_USERS), users.rows // MOST_LANE_USERS + 1)
-
-    parcels = (
-        shares.frame.groupBy(F.expr(f"pmod(hash(src, dst), {shares.rows // PARCEL_ARCS + 1})"))
-        .agg(F.expr("collect_list(struct(src, dst, share)) AS arcs"))
-        .selectExpr(f"explode(sequence(0, {lanes - 1})) AS lane", "arcs")
-    )
     roles = {
         WALKER: users.frame.selectExpr("user_id", "user_id AS candidate_id"),
         EXCLUDED: excluded,
         WATCHED: watched,
     }
-    marks = union_all(
-        pairs.selectExpr("user_id", "candidate_id", f"{role} AS role")
-        for role, pairs in roles.items()
-    ).selectExpr("*", f"int(pmod(xxhash64(user_id), {lanes})) AS lane")
-
-    schema = marks.selectExpr(
+    marks = union_all(pairs.selectExpr(*PAIR, f"{role} AS role") for role, pairs in roles.items())
+    result = marks.selectExpr(
         "user_id", "0D AS restart", "0 AS iterations", "candidate_id", "0D AS score", "0L AS rank"
-    ).schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    )
+    lanes = _lane_count(users, MOST_LANE_USERS)
+    return _in_lanes(shares, marks, lanes, partial(rank_lane, walk=walk), result.schema)
+
 
-    def walk_lane(lane_parcels: pa.Table, lane_marks: pa.Table) -> pa.Table:
-        return rank_lane(lane_parcels, lane_marks, walk, arrow_schema)
+def advance_in_lanes(
+    shares: Measured, users: Measured, visits: DataFrame, restart: float, steps: int
+) -> DataFrame:
+    """Take ``steps`` steps that each add ``restart`` at the user and lose the mass of dead ends.
 
+    ``visits`` and the result are ``(user_id, node, score)``, with a row for each of the ``users``.
+    A lane returns all of its users' scores, so the larger the graph, the fewer users it takes.
+    """
+    lanes = _lane_count(users, most_users=MOST_LANE_SCORES // (shares.rows + 1) + 1)
+    task = partial(advance_lane, restart=restart, steps=steps)
+    return _in_lanes(shares, visits, lanes, task, visits.schema)
+
+
+def _lane_count(users: Measured, most_users: int) -> int:
+    cores = users.frame.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, users.rows // FEWEST_LANE_USERS), users.rows // most_users + 1)
+
+
+def _in_lanes(
+    shares: Measured,
+    user_rows: DataFrame,
+    lanes: int,
+    task: Callable[..., pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Call ``task`` once per lane with all arcs and the rows of the lane's users."""
+    parcels = (
+        shares.frame.groupBy(F.expr(f"pmod(hash(src, dst), {shares.rows // PARCEL_ARCS + 1})"))
+        .agg(F.expr("collect_list(struct(src, dst, share)) AS arcs"))
+        .selectExpr(f"explode(sequence(0, {lanes - 1})) AS lane", "arcs")
+    )
+    dealt = user_rows.selectExpr("*", f"int(pmod(xxhash64(user_id), {lanes})) AS lane")
     graph, walkers = (
-        frame.repartitionById(lanes, "lane").groupBy("lane") for frame in (parcels, marks)
+        frame.repartitionById(lanes, "lane").groupBy("lane") for frame in (parcels, dealt)
     )
-    return graph.cogroup(walkers).applyInArrow(walk_lane, schema)
+    arrow_schema = to_arrow_schema(schema.toNullable())
+
+    def run_lane(lane_parcels: pa.Table, lane_rows: pa.Table) -> pa.Table:
+        return task(lane_parcels, lane_rows, schema=arrow_schema)
+
+    return checkpoint(graph.cogroup(walkers).applyInArrow(run_lane, schema.toNullable()))

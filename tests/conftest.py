@@ -57,6 +57,12 @@ def cluster(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(params=["spark", "cluster"])
+def either_strategy(request: pytest.FixtureRequest) -> SparkSession:
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The folders of standard tables, by the names that cases use."""

@@ -27,7 +27,7 @@ def chosen_users(outcome: Outcome) -> list[int]:
     return [user for (user,) in outcome.rows(sql.users_of("target_users"), "FROM users")]
 
 
-@on(walks.converged_personalized_pagerank, "odd")
+@on(walks.converged_personalized_pagerank, "sf0.01", "odd", "cluster", "empty")
 def test_converged_pagerank_is_within_its_tolerance(outcome):
     arcs = outcome.rows(sql.ARCS, "FROM arcs")
     truth = brute_force.personalized_pagerank(arcs, chosen_users(outcome), steps=200)
@@ -38,7 +38,7 @@ def test_converged_pagerank_is_within_its_tolerance(outcome):
         assert sum(abs(found[user].get(node, 0) - true[node]) for node in true) <= 1e-4
 
 
-@on(feeds.stream_pagerank_scores, "odd")
+@on(feeds.stream_pagerank_scores, "sf0.01", "odd")
 def test_streamed_pagerank_is_close_on_the_final_graph(outcome):
     arcs = outcome.rows(f"SELECT src, dst FROM ({feeds.MERGED_EDGES_SQL})")
     truth = brute_force.personalized_pagerank(arcs, chosen_users(outcome), steps=200)

@@ -178,7 +178,8 @@ def test_a_repeated_refresh_leaves_the_same_table(spark, tmp_path):
     assert rows(stored.read()) == [(1, 1, 4, 1), (4, 1, 1, 1)]
 
 
-def test_pagerank_continues_from_saved_progress(spark, tmp_path):
+def test_pagerank_continues_from_saved_progress(either_strategy, tmp_path):
+    spark = either_strategy
     edges, targets = edges_of(spark, [(7, 8), (8, 9), (9, 7)]), users_of(spark, [7])
     maintenance.converge_pagerank(edges, targets, str(tmp_path), tolerance=0.5)
     continued = maintenance.converge_pagerank(edges, targets, str(tmp_path), tolerance=1e-3)

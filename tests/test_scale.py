@@ -79,6 +79,14 @@ def test_a_hot_source_sends_from_many_tasks(cluster):
     assert largest_share(sent) < 0.5
 
 
+def test_a_step_shuffles_its_messages_but_not_the_arcs(spark, plan_of):
+    with Routes(edges_of(spark, SOCIAL)) as routes:
+        first = routes.send(spark.range(3).toDF("node")).distinct()
+        second = routes.send(first).distinct()
+        cached = plan_of(first).count("Exchange hashpartitioning") - 2
+        assert plan_of(second).count("Exchange hashpartitioning") == 2 * cached + 3
+
+
 def test_positions_run_on_across_slices(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

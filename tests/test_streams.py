@@ -120,7 +120,8 @@ def test_a_conversion_is_found_whichever_side_arrives_first(spark, tmp_path):
     assert rows(follow(), "suggestion_id", "n_adds") == [(2, 1), (3, 1)]
 
 
-def test_pagerank_forgets_what_is_no_longer_reachable(spark, tmp_path):
+def test_pagerank_forgets_what_is_no_longer_reachable(either_strategy, tmp_path):
+    spark = either_strategy
     events = link_events(spark, ["add 1>3 at 0", "remove 1>2 at 1"])
     feed = replay(events, "arrived_at", f"{tmp_path}/feed", batches=2)
     edges, targets = timed_edges(spark, [(1, 2), (2, 2)]), users_of(spark, [1])

@@ -8,12 +8,6 @@ from tests import brute_force
 from tests.frames import DIRECTED, MULTI, SOCIAL, edges_of, lists, rows, users_of
 
 
-@pytest.fixture(params=["spark", "cluster"])
-def either_strategy(request):
-    """A session that partitions walks by user, and one that partitions them by vertex."""
-    return request.getfixturevalue(request.param)
-
-
 def close_to(entries: dict[int, float]) -> list[tuple]:
     return [(node, pytest.approx(score, abs=1e-12)) for node, score in entries.items()]
 
@@ -93,7 +87,13 @@ def test_damped_walk_equals_its_dense_single_steps(spark):
     assert rows(damped.rank_damped_walk(edges, targets), "node", "score") == expected
 
 
-def test_reported_error_bounds_the_true_error(spark):
+def test_a_user_without_a_graph_keeps_all_mass(spark):
+    *_, last = stationary.settle(edges_of(spark, []), users_of(spark, [7]), tolerance=0.1)
+    assert rows(stationary.normalized(last.visits)) == [(7, 7, 1.0)]
+
+
+def test_reported_error_bounds_the_true_error(either_strategy):
+    spark = either_strategy
     arcs = [*DIRECTED, (8, 9), (9, 7)]
     first = next(stationary.settle(edges_of(spark, arcs), users_of(spark, [0, 7]), 1e-9))
     true = brute_force.personalized_pagerank(arcs, [0, 7], steps=200)
