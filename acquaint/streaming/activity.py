@@ -127,14 +127,19 @@ class ListingBursts(StreamJob):
         return adds.selectExpr("src AS user_id", "dst", "event_time")
 
     def apply(self, version: int, batch: DataFrame) -> None:
+        """Reopen each active user's sessions from their earliest new add on, and no older ones."""
         self.adds.write(version, batch)
-        active = measure(batch.select("user_id").distinct())
-        fresh = listing_sessions(self.adds.read(version, matching=active), self._gap)
-        self.sessions.replace(
-            version,
-            old=self.sessions.read(version - 1, matching=active),
-            new=fresh.selectExpr("*", f"n_listed >= {self._burst_size} AS is_burst"),
-        )
+        active = measure(batch.groupBy("user_id").agg(F.expr("min(event_time) AS since")))
+        stored = self.sessions.read(version - 1, matching=active.view("user_id"))
+        in_reach = f"unix_micros(since) - unix_micros(last_at) < {micros(self._gap)}"
+        reopened = checkpoint(lookup(stored, active, ["user_id"]).where(in_reach))
+
+        starts = active.frame.union(reopened.select("user_id", "first_at"))
+        starts = starts.groupBy("user_id").agg(F.expr("min(since) AS since"))
+        recent = lookup(self.adds.read(version), starts, ["user_id"]).where("event_time >= since")
+        fresh = listing_sessions(recent.drop("since"), self._gap)
+        marked = fresh.selectExpr("*", f"n_listed >= {self._burst_size} AS is_burst")
+        self.sessions.replace(version, old=reopened, new=marked)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from acquaint.functions.scores import double
 from acquaint.jobs.link_store import LinkStore
 from acquaint.jobs.maintenance import VISITS_SCHEMA
-from acquaint.operators.events import friendships_before_and_after
+from acquaint.operators.events import ARC, friendships_before_and_after
 from acquaint.operators.graph import both_ways, linked_pairs
 from acquaint.operators.pairs import mutual_friend_counts
 from acquaint.plans.concurrency import run_together
@@ -180,9 +180,9 @@ class PageRankScores(StreamJob):
     def _publish(self, version: int) -> None:
         if not self.visits.has(version):
             start = self.visits.changes(version - 1) if self.visits.has(version - 1) else None
+            graph = checkpoint(self.links.current(version).select(*ARC))
             # Two distributions differ on any one vertex by at most half their total difference.
-            graph, total = self.links.current(version), 2 * self._tolerance
-            *_, last = settle(graph, self._targets, total, self._restart, start)
+            *_, last = settle(graph, self._targets, 2 * self._tolerance, self._restart, start)
             self.visits.write(version, last.visits)
         scores = normalized(self.visits.changes(version))
         self.scores.write(version, scores.where(f"score > {double(self._tolerance)}"))

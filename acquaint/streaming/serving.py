@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.functions.times import period_number, period_offset
+from acquaint.functions.times import micros, period_number, period_offset
 from acquaint.operators.events import ARC, add_events
 from acquaint.operators.graph import HAS_BOTH_IDS, arcs, confirmed_friendships
 from acquaint.operators.ranking import DEFAULT_K, in_rank_order
@@ -68,7 +68,7 @@ class SuggestionConversions(StreamJob):
     """Keeps, for each suggestion, the adds of that link within ``window`` after it was shown.
 
     It takes two streams, suggestions and link events. Either side may come first: both are
-    logged, and every pair of users that a batch mentions is matched again.
+    logged, and the pairs of users that a batch mentions are matched again around its times.
     """
 
     def __init__(self, spark: SparkSession, output: str, window: timedelta = CONVERSION_WINDOW):
@@ -91,7 +91,15 @@ class SuggestionConversions(StreamJob):
 
     def apply(self, version: int, batch: DataFrame) -> None:
         self.moments.write(version, batch.where(HAS_BOTH_IDS))
-        timeline = self.moments.read(version, matching=arcs(batch).distinct())
+        first, last = batch.selectExpr("unix_micros(min(at))", "unix_micros(max(at))").first()
+        if first is None:
+            return
+        reach = f"if(suggestion_id IS NULL, {micros(self._window)}, 0)"
+        timeline = (
+            self.moments.read(version, matching=arcs(batch).distinct())
+            .where(f"at >= timestamp_micros({first} - {micros(self._window)})")
+            .where(f"at <= timestamp_micros({last} + {reach})")
+        )
         unmatchable = batch.where(f"NOT ({HAS_BOTH_IDS})").selectExpr("suggestion_id", "0", "NULL")
         self.outcomes.write(version, conversions(timeline, self._window).union(unmatchable))
 

@@ -19,7 +19,7 @@ from acquaint.walks.packs import Packs
 from acquaint.walks.steps import DEFAULT_ITERATIONS, DEFAULT_SHARE, transitions
 
 # Steps between two reports of progress.
-LANE_STAGE_STEPS = 30
+LANE_STAGE_STEPS = 45
 PACK_STAGE_STEPS = 15
 
 
@@ -99,8 +99,9 @@ def _settle_in_lanes(
     # Two states are at most 2 apart, and each holds at least the restart share.
     error = 2 * 2 / restart
     while error > tolerance:
-        visits = advance_in_lanes(shares, users, visits, restart, LANE_STAGE_STEPS)
-        error *= (1 - restart) ** LANE_STAGE_STEPS
+        steps = min(LANE_STAGE_STEPS, _steps_needed(error, tolerance, restart))
+        visits = advance_in_lanes(shares, users, visits, restart, steps)
+        error *= (1 - restart) ** steps
         yield Progress(visits, error)
 
 
@@ -125,7 +126,11 @@ def _settle_in_packs(
             yield Progress(packs.unpack(state), error)
             if error <= tolerance:
                 return
-            steps = min(PACK_STAGE_STEPS, math.ceil(math.log(tolerance / error, follow)))
+            steps = min(PACK_STAGE_STEPS, _steps_needed(error, tolerance, restart))
+
+
+def _steps_needed(error: float, tolerance: float, restart: float) -> int:
+    return max(1, math.ceil(math.log(tolerance / error, 1 - restart)))
 
 
 def _relative_change(packs: Packs, before: DataFrame, after: DataFrame) -> float:
