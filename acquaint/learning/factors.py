@@ -12,19 +12,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acquaint.functions.scores import double
 from acquaint.operators.graph import confirmed_friendships, distinct_users, with_self_arcs
 from acquaint.operators.introductions import with_depth
 from acquaint.operators.propagation import label_propagation
 from acquaint.operators.ranking import DEFAULT_K, PAIR, top_k_per_user
 from acquaint.operators.recommenders import RECOMMENDATION
 from acquaint.plans.joins import fan_out, lookup
-from acquaint.plans.lineage import spool
+from acquaint.plans.lineage import checkpoint, spool
 from acquaint.plans.ordering import leading_rows, top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
 from acquaint.sources.tables import write_table
 
 SEEDING_ITERATIONS = 3
 
+# Smoothing that keeps a loading positive even if its factor explains none of the user's links.
+PRIOR_ENDS = 0.01
+
 
 def run_factor_model(
     edges: DataFrame, targets: DataFrame, output: str, k: int = DEFAULT_K
@@ -40,8 +44,9 @@ def learn_factors(
 ) -> DataFrame:
     """The non-zero entries ``(user_id, factor, loading)``, learned from a symmetric graph.
 
-    Factors start from the communities of a short label propagation. ``factors_per_user`` and
-    ``users_per_factor`` are the model's sparsity constraints.
+    Factors start from the communities of a short label propagation. Every user takes part in the
+    ``factors_per_user`` that are most common around them, and a community with more members than
+    ``users_per_factor`` becomes several factors.
     """
     friends = measure(friends)
     seeds = label_propagation(friends.frame, SEEDING_ITERATIONS)
@@ -51,12 +56,9 @@ def learn_factors(
         .groupBy(F.expr("src AS user_id"), "factor")
         .agg(F.expr("double(count(*)) AS ends"))
     )
-    ends = top_per_group(ends, ["factor"], [F.desc("ends"), "user_id"], users_per_factor)
-    ends = top_per_group(
-        ends.drop("rank"), ["user_id"], [F.desc("ends"), "factor"], factors_per_user
-    )
+    ends = top_per_group(ends, ["user_id"], [F.desc("ends"), "factor"], factors_per_user)
 
-    factors = _loadings(ends)
+    factors = _loadings(_split_crowded(checkpoint(ends), users_per_factor))
     links = friends.frame.where("src < dst")
     for _ in range(iterations):
         first = lookup(links, factors.view("user_id AS src", "factor", "loading AS first"), ["src"])
@@ -65,6 +67,7 @@ def learn_factors(
         factors = _loadings(
             both.selectExpr("src", "dst", "factor", f"{explained} AS share")
             .selectExpr("explode(array(src, dst)) AS user_id", "factor", "share")
+            .union(factors.frame.selectExpr("user_id", "factor", double(PRIOR_ENDS)))
             .groupBy("user_id", "factor")
             .agg(F.expr("sum(share) AS ends"))
         )
@@ -97,7 +100,13 @@ def recommend_by_factors(
     return top_k_per_user(lookup(scores, listed, PAIR, "left_anti"), k).select(*RECOMMENDATION)
 
 
+def _split_crowded(ends: DataFrame, size: int) -> DataFrame:
+    parts = ends.groupBy("factor").agg(F.expr(f"ceil(count(*) / {size}) AS parts"))
+    part = "xxhash64(factor, pmod(xxhash64(user_id), parts)) AS factor"
+    return lookup(ends, parts, ["factor"]).selectExpr("user_id", part, "ends")
+
+
 def _loadings(ends: DataFrame) -> Measured:
     """The most likely loadings, given how many of a user's link ends each factor explains."""
     loading = "ends / sqrt(sum(ends) OVER (PARTITION BY factor)) AS loading"
-    return measure(ends.where("ends > 0").selectExpr("user_id", "factor", loading), spool)
+    return measure(ends.selectExpr("user_id", "factor", loading), spool)

@@ -24,15 +24,16 @@ BAND_ARCS = 512
 class Walk:
     """Which walk to run, and at which points to rank its vertices.
 
-    With ``goes_home``, each step returns the restart share and all mass on dead ends to the user,
-    and only visited vertices are ranked. Without it, dead ends lose their mass and every vertex
-    is ranked. ``restarts`` and ``iterations`` are ascending; each combination gets a ranking.
+    With ``goes_home``, each step returns the restart share and all mass on dead ends to the user;
+    without it, dead ends lose their mass. ``restarts`` and ``iterations`` are ascending, and each
+    combination gets a ranking. It holds the vertices with mass, or all if ``ranks_unvisited``.
     """
 
     goes_home: bool
     restarts: tuple[float, ...]
     iterations: tuple[int, ...]
     k: int
+    ranks_unvisited: bool = False
 
 
 class TransitionMatrix:
@@ -168,16 +169,16 @@ def _ranked(
     matrix: TransitionMatrix, mass: np.ndarray, flags: np.ndarray, walk: Walk
 ) -> np.ndarray:
     """The ``(column, row, rank)`` of every vertex to report, as three arrays."""
-    size, found = len(matrix.ids), []
+    found = []
     for column, scores in enumerate(np.ascontiguousarray(mass.T)):
-        rows = np.flatnonzero(~flags[EXCLUDED, column] & ((scores > 0) | (not walk.goes_home)))
-        # One integer per vertex, smallest for the highest rounded score and then the smallest id.
-        rounded = np.rint(scores[rows] * 10**RANKING_DECIMALS + HALF_UP).astype(np.int64)
-        keys = matrix.id_order[rows] - rounded * size
-        wanted = np.ones(len(rows), bool)
+        rows = np.flatnonzero(~flags[EXCLUDED, column] & ((scores > 0) | walk.ranks_unvisited))
+        rounded = np.rint(scores * 10**RANKING_DECIMALS + HALF_UP)
+        is_watched = flags[WATCHED, column]
         if len(rows) > walk.k:
-            wanted = flags[WATCHED, column, rows] | (keys < np.partition(keys, walk.k)[walk.k])
-        ahead = np.sort(keys[keys <= keys[wanted].max(initial=np.iinfo(np.int64).min)])
-        ranks = np.searchsorted(ahead, keys[wanted]) + 1
-        found.append(np.stack([np.full(len(ranks), column), rows[wanted], ranks]))
+            # Only vertices that score at least as much as one to report need sorting.
+            kth_best = np.partition(rounded[rows], -walk.k)[-walk.k]
+            rows = rows[rounded[rows] >= rounded[rows[is_watched[rows]]].min(initial=kth_best)]
+        rows = rows[np.lexsort((matrix.id_order[rows], -rounded[rows]))]
+        places = np.flatnonzero(is_watched[rows] | (np.arange(len(rows)) < walk.k))
+        found.append(np.stack([np.full(len(places), column), rows[places], places + 1]))
     return np.concatenate(found, axis=1)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from acquaint.learning import factors
 from acquaint.operators import components, graph, propagation, ranking, recommenders, triangles
 from acquaint.plans import joins, lineage, ordering, sizes
 from acquaint.plans.routes import Routes
@@ -53,6 +54,12 @@ def test_triangles_pair_nobody_through_a_hub(spark):
     assert rows(counts.where("triangles > 0"), "user_id", "degree") == [(0, 32_000), (1, 2), (2, 2)]
 
 
+def test_everyone_around_a_hub_gets_a_factor_of_bounded_size(spark):
+    learned = factors.learn_factors(graph.friendships(star(spark, 3_000)), iterations=1)
+    assert learned.select("user_id").distinct().count() == 3_001
+    assert max(size for _, size in rows(learned.groupBy("factor").count())) < 300
+
+
 def test_a_crowded_key_is_joined_whole_across_tasks(cluster):
     left = cluster.range(300).selectExpr("id DIV 299 AS key", "id AS x")
     joined = lineage.checkpoint(joins.fan_out(left, left.toDF("key", "y"), ["key"], ["x"]))
