@@ -1,5 +1,6 @@
 """Iterative algorithms on a symmetric, simple graph: communities, distances and cores."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -60,28 +61,24 @@ def core_numbers(friends: DataFrame) -> DataFrame:
     """``(user_id, degree, core_number)``, exactly.
 
     Estimates start at the degree and fall to the h-index of the neighbours' estimates (Montresor,
-    De Pellegrini and Miorandi, 2013). A fall can only pull down estimates that are no higher, so
-    once just 2s still fall, all that remains is to cut off tendrils. That would take a step per
-    user along a chain, and is done by whole stretches instead.
+    De Pellegrini and Miorandi, 2013). Along a chain that takes a step per user, so whenever the
+    falls stop dying down, whole chains are lowered at once.
     """
     links = measure(with_self_arcs(friends))
     degrees = out_degree(links.frame.where("NOT is_self")).toDF("node", "degree")
-    estimates = degrees.toDF("node", "estimate")
+    estimates, earlier_falls = degrees.toDF("node", "estimate"), math.inf
     with Routes(links) as routes:
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
                 estimates = _h_indexes(routes, estimates.select("node", "estimate"))
-            estimates, seen = observed(estimates, highest="max(if(estimate < before, before, 0))")
-            if (seen["highest"] or 0) <= 2:
+            estimates, seen = observed(estimates, falls="count_if(estimate < before)")
+            if not seen["falls"]:
                 break
-
-    core = "estimate"
-    if seen["highest"]:
-        anchored = _on_no_tendril(links.frame, estimates).selectExpr("node", "true AS anchored")
-        estimates = estimates.join(anchored, "node", "left")
-        core = "if(estimate = 2 AND anchored IS NULL, 1, estimate)"
+            if seen["falls"] > earlier_falls / 2:
+                estimates = spool(_toppled(links.frame, estimates))
+            earlier_falls = seen["falls"]
     return estimates.join(degrees, "node").selectExpr(
-        "node AS user_id", "degree", f"{core} AS core_number"
+        "node AS user_id", "degree", "estimate AS core_number"
     )
 
 
@@ -106,27 +103,22 @@ def _h_indexes(routes: Routes, estimates: DataFrame) -> DataFrame:
     return tally.groupBy("node").agg(
         F.expr("max(least(estimate, support)) AS estimate"),
         F.expr("max(estimate) FILTER (WHERE is_own) AS before"),
+        F.expr("bool_or(is_own AND support <= estimate) AS had_no_slack"),
     )
 
 
-def _on_no_tendril(links: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Of the users estimated at 2, those who keep two friends once all loose ends are cut off."""
-    unsure = estimates.where("estimate = 2").selectExpr("node AS src")
-    fallen = estimates.where("estimate < 2").selectExpr("node AS dst")
-    links = lookup(lookup(links, unsure, ["src"], "left_semi"), fallen, ["dst"], "left_anti")
-    while True:
-        links = spool(links)
-        held = links.groupBy("src").agg(F.expr("count_if(NOT is_self) AS holds"))
-        thin = measure(held.where("holds <= 2"))
-        loose = measure(thin.frame.where("holds < 2").selectExpr("src AS node"))
-        if not loose.rows:
-            return links.where("is_self").selectExpr("src AS node")
-
-        within = links.selectExpr("0 AS scope", "src AS a", "dst AS b")
-        for end in ("a", "b"):
-            within = lookup(within, thin.view(f"src AS {end}"), [end], "left_semi")
-        stretches = checkpoint(component_roots(within))
-        cut_roots = lookup(stretches, loose, ["node"], "left_semi").select("root")
-        cut = measure(lookup(stretches, cut_roots, ["root"], "left_semi"))
-        for end in ("src", "dst"):
-            links = lookup(links, cut.view(f"node AS {end}"), [end], "left_anti")
+def _toppled(links: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Lower every estimate that the last step's falls are bound to pull down.
+
+    A user with no supporter to spare falls as soon as a friend on the same level does. So a
+    connected stretch of such users goes down as a whole once any of them has.
+    """
+    taut = measure(estimates.where("had_no_slack").select("node", "before"))
+    within = lookup(links, taut.view("node AS src", "before AS scope"), ["src"])
+    within = lookup(within, taut.view("node AS dst", "before AS scope"), ["dst", "scope"])
+    stretches = component_roots(within.selectExpr("scope", "src AS a", "dst AS b").where("a < b"))
+    rooted = checkpoint(estimates.join(stretches, "node", "left"))
+    falling = rooted.where("estimate < before").selectExpr("root", "true AS falls").distinct()
+    return lookup(rooted, falling, ["root"], "left").selectExpr(
+        "node", "if(falls, least(estimate, before - 1), estimate) AS estimate"
+    )

@@ -1,5 +1,6 @@
 """Properties that must hold on any graph."""
 
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -7,11 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from acquaint.operators import graph, recommenders
+from acquaint.operators import graph, propagation, recommenders
 from acquaint.settings import HUB_DEGREE
 from acquaint.walks.lane_task import WALKER, Walk, rank_lane
 from tests import brute_force
-from tests.frames import edges_of, lists
+from tests.frames import edges_of, lists, rows
 
 IDS = st.integers(0, 13)
 MULTIGRAPHS = st.lists(st.tuples(IDS, IDS), min_size=1, max_size=40)
@@ -55,6 +56,18 @@ def test_a_walk_keeps_its_mass_and_ignores_its_company(arcs):
     assert list(alone) == list(together[min(users)])[:2]
 
 
+def test_lowering_whole_chains_never_changes_a_core_number(spark):
+    draw, arcs = random.Random(3), []
+    for start in range(0, 2_000, 200):
+        width = draw.randint(1, 3)
+        strip = range(start, start + 150)
+        arcs += [(user, user + step) for user in strip for step in range(1, width + 1)]
+        arcs += [tuple(draw.sample(strip[:60], 2)) for _ in range(draw.randint(0, 25))]
+    friends = brute_force.neighbor_sets(arcs + [(dst, src) for src, dst in arcs])
+    cores = propagation.core_numbers(graph.friendships(edges_of(spark, arcs)))
+    assert dict(rows(cores, "user_id", "core_number")) == brute_force.core_numbers(friends)
+
+
 @settings(deadline=None, derandomize=True, database=None, max_examples=3)
 @given(st.lists(DENSE_GRAPHS, min_size=6, max_size=6), st.integers(0, 6), st.integers(1, 4))
 def test_deferring_hubs_never_changes_a_list(spark, graphs, hub_degree, k):

@@ -113,6 +113,12 @@ def test_long_chains_take_few_passes(spark):
     assert rows(cores.groupBy("core_number").count()) == [(1, 3_002), (2, 12_000)]
 
 
+def test_a_long_chain_inside_the_core_takes_few_passes(spark):
+    fan = star(spark, 3_000).union(edges_of(spark, list(pairwise(range(1, 3_001)))))
+    cores = propagation.core_numbers(graph.friendships(fan))
+    assert rows(cores.groupBy("core_number").count()) == [(2, 3_001)]
+
+
 def test_top_k_is_cut_down_before_it_is_shuffled(spark, data_dirs, plan_of):
     plan = plan_of(ranking.model_lists(read_table(spark, data_dirs["odd"], "candidate_scores")))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
