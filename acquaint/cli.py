@@ -34,6 +34,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "refresh": maintenance.refresh_recommendations,
     "converge-pagerank": maintenance.converge_pagerank,
     "learn-acceptance": acceptance.learn_acceptance,
+    "score-suggestions": acceptance.score_suggestions,
     "learn-blend": blend.run_blend,
     "learn-factors": factors.run_factor_model,
     "learn-embeddings": embeddings.run_embeddings,
@@ -53,20 +54,25 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job, eval_str=True).parameters.values():
             if parameter.annotation is not SparkSession:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        command.add_argument("--result", metavar="PARQUET", help="new folder for the job's table")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name and show the start of its result."""
+    """Run the job that ``arguments`` name and store, or show the start of, the table it returns."""
     options = vars(build_parser().parse_args(arguments))
-    job = JOBS[options.pop("job")]
+    job, result_path = JOBS[options.pop("job")], options.pop("result")
     spark = SparkSession.getActiveSession() or build_session()
     for name, parameter in inspect.signature(job, eval_str=True).parameters.items():
         if parameter.annotation is SparkSession:
             options[name] = spark
         elif parameter.annotation is DataFrame:
             options[name] = spark.read.parquet(options[name])
-    job(**options).show(truncate=False)
+    result = job(**options)
+    if result_path:
+        result.write.parquet(result_path)
+    else:
+        result.show(truncate=False)
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, object]:

@@ -1,4 +1,4 @@
-"""Measured tables. Nothing is broadcast or collected on an estimate."""
+"""Measured tables. The library asks for a broadcast only once it knows a table to be small."""
 
 from __future__ import annotations
 

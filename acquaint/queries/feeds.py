@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.jobs import maintenance
+from acquaint.operators.events import graph_as_of, link_periods
 from acquaint.plans.lineage import work_folder
 from acquaint.queries import inputs, sql
 from acquaint.sources.files import matching_paths
@@ -10,6 +11,8 @@ from acquaint.sources.text import stream_lines
 from acquaint.streaming import activity, graph, serving
 from acquaint.streaming.base import DEFAULT_BATCHES
 
+SNAPSHOT_TIME = "2025-01-15T00:00:00Z"
+
 _VALID = """valid AS (
     SELECT DISTINCT * FROM link_events
     WHERE src IS NOT NULL AND dst IS NOT NULL AND event_time IS NOT NULL
@@ -68,6 +71,18 @@ LINK_PERIODS_SQL = sql.statement(
 )
 
 
+def links_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph as it stood in the middle of the link feed, read from the links' periods."""
+    periods = link_periods(inputs.edges(spark, data_dir), inputs.link_events(spark, data_dir))
+    return graph_as_of(periods, SNAPSHOT_TIME)
+
+
+PAST_LINKS_SQL = f"""
+    SELECT DISTINCT src, dst FROM ({LINK_PERIODS_SQL})
+    WHERE coalesce(valid_from <= '{SNAPSHOT_TIME}', true)
+        AND coalesce(valid_to > '{SNAPSHOT_TIME}', true)"""
+
+
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of everyone's stored lists that the link feed changes."""
     edges, events = inputs.edges(spark, data_dir), inputs.link_events(spark, data_dir)

@@ -25,7 +25,7 @@ class Limit:
 # Measured size below which a table is broadcast for a join; 0 turns broadcasts off.
 BROADCAST_BYTES = Limit("spark.acquaint.broadcastBytes", 48 * MEBIBYTE)
 
-# Largest measured transition table that is copied to every lane of a many-user walk.
+# Measured size below which a transition table is copied to every lane of a walk.
 LANE_BYTES = Limit("spark.acquaint.laneBytes", 192 * MEBIBYTE)
 
 # Rows per task that one step of a walk on a larger graph may shuffle; more users go in waves.

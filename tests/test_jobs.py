@@ -61,6 +61,13 @@ def test_two_hop_job_from_the_command_line(spark, tmp_path, capsys):
     assert "(3, 5)" in capsys.readouterr().out
 
 
+def test_the_command_line_reads_and_stores_tables(spark, tmp_path):
+    edges_of(spark, [(1, 2)]).write.parquet(f"{tmp_path}/edges")
+    paths = [f"--{name}={tmp_path}/{name}" for name in ("edges", "output", "result")]
+    cli.main(["make-split", *paths])
+    assert rows(spark.read.parquet(f"{tmp_path}/result")) == [(1, 2, "train"), (2, 1, "train")]
+
+
 def test_table_job_sets_incomplete_edges_aside(spark, tmp_path):
     heldout = frame(spark, SCHEMAS["heldout_links"], [(1, 4, "s"), (9, None, "s"), (None, 1, "s")])
     table_jobs.run_common_friends(edges_of(spark, [*SOCIAL, (1, None)]), heldout, str(tmp_path))

@@ -104,6 +104,7 @@ STATEMENTS = {
     structure.label_propagation_communities: structure.COMMUNITIES_SQL,
     feeds.merge_link_events: feeds.MERGED_EDGES_SQL,
     feeds.link_history: feeds.LINK_PERIODS_SQL,
+    feeds.links_as_of: feeds.PAST_LINKS_SQL,
     feeds.refresh_recommendations: feeds.CHANGED_RECOMMENDATIONS_SQL,
     feeds.stream_edge_files: feeds.INGESTED_DEGREES_SQL,
     feeds.stream_confirmed_friendships: feeds.CONFIRMED_FRIENDSHIPS_SQL,

@@ -8,12 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from acquaint.learning import factors
-from acquaint.operators import components, graph, propagation, ranking, recommenders, triangles
+from acquaint.operators import (
+    components,
+    graph,
+    propagation,
+    ranking,
+    recommenders,
+    studies,
+    three_hops,
+    triangles,
+)
 from acquaint.plans import joins, lineage, ordering, sizes
 from acquaint.plans.routes import Routes
 from acquaint.settings import BROADCAST_BYTES
 from acquaint.sources.tables import read_table
 from tests.frames import SOCIAL, edges_of, lists, parse_arcs, rows
+from tests.stops import link_events
 
 
 @pytest.fixture
@@ -49,6 +59,19 @@ def test_missing_links_through_a_hub_alone(spark):
     assert rows(links) == [(1, 7, 8, 2), (2, 1, 3, 1), (3, 1, 4, 1)]
 
 
+def test_three_hop_paths_through_a_hub_are_counted(spark):
+    friends = graph.friendships(star(spark, 20_000).union(edges_of(spark, parse_arcs("7>8 8>9"))))
+    recs = three_hops.recommend_three_hop_paths(friends, k=2).where("user_id IN (0, 1, 7)")
+    assert rows(recs) == [(1, 1, 8, 1, 2), (1, 2, 7, 1, 1), (7, 1, 9, 2, 2), (7, 2, 1, 1, 1)]
+
+
+def test_closure_rates_count_the_pairs_around_a_hub(spark):
+    edges = graph.friendships(star(spark, 20_000).union(edges_of(spark, parse_arcs("7>8 8>9"))))
+    events = link_events(spark, ["add 9>7 at 0", "add 1>2 at 0", "add 7>8 at 0"])
+    rates = studies.closure_rates(edges, events).drop("link_rate")
+    assert rows(rates) == [(1, 20_000 * 19_999 // 2 - 3, 1), (2, 1, 1)]
+
+
 def test_triangles_pair_nobody_through_a_hub(spark):
     counts = triangles.triangle_counts(star(spark, 32_000).union(edges_of(spark, [(1, 2)])))
     assert rows(counts.where("triangles > 0"), "user_id", "degree") == [(0, 32_000), (1, 2), (2, 2)]
@@ -94,6 +117,12 @@ def test_a_step_shuffles_its_messages_but_not_the_arcs(spark, plan_of):
         assert plan_of(second).count("Exchange hashpartitioning") == 2 * cached + 3
 
 
+def test_a_planned_step_survives_the_loss_of_the_cached_arcs(spark):
+    with Routes(edges_of(spark, SOCIAL)) as routes:
+        sent = routes.send(spark.range(1, 2).toDF("node"))
+    assert rows(sent) == [(2,), (3,)]
+
+
 def test_positions_run_on_across_slices(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
