@@ -1,5 +1,6 @@
 """Properties that must hold on any graph."""
 
+import gc
 import random
 from collections import Counter
 
@@ -30,6 +31,14 @@ LANE_RESULT = pa.schema(
 )
 
 
+@pytest.fixture(scope="module", autouse=True)
+def _restore_collector_callbacks():
+    """Hypothesis leaves a callback behind that keeps modules alive, which DuckDB calls a leak."""
+    callbacks = list(gc.callbacks)
+    yield
+    gc.callbacks[:] = callbacks
+
+
 def walk_in_one_lane(arcs: list[tuple], users: set[int], k: int) -> dict[int, dict[int, float]]:
     degrees = Counter(src for src, _ in arcs)
     parcel = [{"src": src, "dst": dst, "share": 1 / degrees[src]} for src, dst in arcs]
