@@ -13,7 +13,9 @@ So each user and each candidate *defers* their few largest hubs:
   hubs are worth at least that set to the user, so only the first few of them in tie order can
   make the list. They are read from one sorted roster per set.
 
-Nothing is capped or sampled: a hub that somebody does not defer is simply followed.
+Nothing is capped or sampled: a hub that somebody does not defer is simply followed. A crowd of
+accounts with identical links may share more hubs than can be deferred, but such twins score alike
+for everyone, so paths are followed only to the first few of them.
 """
 
 from __future__ import annotations
@@ -91,10 +93,10 @@ class Introductions:
     def best(self, k: int) -> DataFrame:
         """Each user's ``k`` best candidates, with ``score``, ``n_mutual`` and ``rank``."""
         require_positive(k=k)
-        best = self._top(self.followed_pairs(), k)
         if not self.has_hubs:
-            return best
-        best = checkpoint(best)
+            return self._top(self.followed_pairs(), k)
+        paths = self._paths_around_hubs(self._without_spare_twins(k))
+        best = checkpoint(self._top(self._allowed(self._per_pair(paths).drop("n_deferred")), k))
         # Rosters worth less than a user's k-th best so far need not be read.
         bars = best.where(f"rank = {k}").selectExpr("user_id", f"score - {TIE_MARGIN} AS bar")
         asks = lookup(self._asks(k), bars, ["user_id"], "left").where("bar IS NULL OR score >= bar")
@@ -153,25 +155,39 @@ class Introductions:
         sets = f"inline({_subsets('theirs')})"
         return self._candidate_hubs.frame.selectExpr(*self._candidate, sets).dropna()
 
+    def _without_spare_twins(self, k: int) -> DataFrame:
+        """The members, keeping ``k`` + 1 of the candidates with the same vias and exclusions."""
+        members = self._members.frame
+        saturated = self._candidate_hubs.frame.where(f"size(theirs) = {DEFERRED_HUBS}")
+        if saturated.count() <= HUB_DEGREE.of(members.sparkSession):
+            return members
+        links = members.unionByName(self._excluded.frame, allowMissingColumns=True)
+        halves, link = ["first_half", "second_half"], "via IS NULL, via, user_id"
+        fingerprints = links.groupBy("candidate_id").agg(
+            *(F.expr(f"bit_xor(xxhash64('{h}', {link})) AS {h}") for h in halves),
+            *(F.max(trait).alias(trait) for trait in self._candidate[:-1]),
+        )
+        kept = top_per_group(fingerprints, halves, self._candidate, k + 1)
+        return lookup(members, kept.select("candidate_id"), ["candidate_id"], "left_semi")
+
     def _followed(self, condition: str) -> DataFrame:
         if self.has_hubs:
-            paths = self._paths_around_hubs()
+            paths = self._paths_around_hubs(self._members.frame)
         else:
             paths = fan_out(self._reach, self._members, ["via"], ["user_id"])
             paths = paths.selectExpr("*", "0 AS hub_weight", "0 AS hub_count")
-        return (
-            paths.where(condition)
-            .groupBy("user_id", *self._candidate)
-            .agg(
-                F.expr("sum(weight) + max(hub_weight) AS score"),
-                F.expr("count(*) + max(hub_count) AS n_mutual"),
-                F.expr("bigint(max(hub_count)) AS n_deferred"),
-            )
+        return self._per_pair(paths.where(condition))
+
+    def _per_pair(self, paths: DataFrame) -> DataFrame:
+        return paths.groupBy("user_id", *self._candidate).agg(
+            F.expr("sum(weight) + max(hub_weight) AS score"),
+            F.expr("count(*) + max(hub_count) AS n_mutual"),
+            F.expr("bigint(max(hub_count)) AS n_deferred"),
         )
 
-    def _paths_around_hubs(self) -> DataFrame:
+    def _paths_around_hubs(self, members: DataFrame) -> DataFrame:
         """The followed paths, each with the weight and number of the hubs both ends defer."""
-        members = lookup(self._members.frame, self._candidate_hubs, self._candidate, "left")
+        members = lookup(members, self._candidate_hubs, self._candidate, "left")
         members = members.selectExpr("*", "array_contains(theirs, via) IS TRUE AS deferred")
         reach = lookup(self._reach, self._user_hubs, ["user_id"], "left").selectExpr(
             "*",

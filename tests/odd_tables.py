@@ -24,6 +24,7 @@ NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 USERS = [-(2**63), -5, 0, 1183, 3640, 2**63 - 1, *range(1, 31)]
 HUBS = [2, 2**40, 50, 51, 52, 53]
+TWINS = range(60, 70)
 CHAIN = [7, *range(100, 107)]
 UNKNOWN = 999
 SPLITS = ["split1", "split2", "../São Tomé+*", ""]
@@ -89,6 +90,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
 def _arcs(draw: random.Random) -> list[tuple]:
     pairs = [(draw.choice(USERS), draw.choice(USERS)) for _ in range(60)]
     pairs += [(user, hub) for hub in HUBS for user in USERS + HUBS if draw.random() < 0.6]
+    pairs += [(twin, hub) for twin in TWINS for hub in HUBS]
     answered = [pair for pair in pairs if draw.random() < 0.7] + [*pairwise(CHAIN), (200, 201)]
     arcs = pairs + answered + [(dst, src) for src, dst in answered]
     arcs += [(1, 300), (3640, 300), (301, 1), (302, 302), (None, 303), (3, None), (None, None)] * 2

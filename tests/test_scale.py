@@ -53,6 +53,20 @@ def test_common_friends_around_a_hub_with_a_billion_pairs(spark):
     }
 
 
+def test_common_friends_in_a_crowd_with_identical_lists(spark):
+    crowd = spark.range(100, 20_100).selectExpr("id AS src", "explode(sequence(0L, 9L)) AS dst")
+    edges = crowd.union(edges_of(spark, parse_arcs("100>101 9000>50 9001>50")))
+    recs = lineage.checkpoint(recommenders.recommend_common_friends(edges, k=2))
+    assert recs.count() == 2 * 20_011
+    assert lists(recs.where("user_id IN (0, 50, 100, 102, 9000)")) == {
+        0: [(1, 20_000), (2, 20_000)],
+        50: [(0, 2), (1, 2)],
+        100: [(102, 10), (103, 10)],
+        102: [(100, 10), (101, 10)],
+        9000: [(9001, 11), (100, 10)],
+    }
+
+
 def test_missing_links_through_a_hub_alone(spark):
     edges = star(spark, 3_000).union(edges_of(spark, parse_arcs("1>2 7>9 8>9")))
     links = recommenders.strongest_missing_links(graph.friendships(edges), limit=3)
