@@ -12,7 +12,6 @@
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,21 +19,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from acquaint.arguments import require_positive
 from acquaint.llm.expressions import quoted, spare_name
 from acquaint.llm.sketches import Similarity, connect
-from acquaint.llm.skew import join_counted
-from acquaint.llm.tasks import text_chunks, with_text_results
+from acquaint.llm.skew import join_groups, with_group_totals
+from acquaint.llm.tasks import in_groups, with_text_results
 from acquaint.operators.components import component_roots
 from acquaint.plans.lineage import observed, spool
-from acquaint.plans.sizes import measure
+from acquaint.plans.sizes import Measured, measure
 
 # A text fills one more place of a block for each so many shingles, which bounds a tile's memory.
 SHINGLES_PER_PLACE = 2_000
 
-SEATS = "leader long, node long, n_shingles long, is_crowded boolean, root long"
-RESULT_BATCH_ROWS = 10_000
+# What describes a distinct text, and its seat in a tile.
+TEXT = ("node", "first_id", "digest", "n_shingles")
+SEAT = ("leader", "tile", *TEXT, "smallest", "is_crowded", "is_inside", "shingles")
+SEAT_BYTES = 500
 
 
 def group_near_duplicates(
@@ -61,7 +63,7 @@ def drop_near_duplicates(
     kept = _grouped(docs, similarity, block_texts).where("kept")
     key, rows = spare_name(docs, "identity"), spare_name(docs, "repeats")
     counted = kept.groupBy(F.struct("doc_id", "digest").alias(key)).agg(F.count("*").alias(rows))
-    marked = docs.withColumn(key, F.struct("doc_id", _digest()))
+    marked = docs.withColumn(key, F.struct(F.expr("bigint(doc_id) AS doc_id"), _digest()))
     marked = marked.join(measure(counted, spool).join_side, key)
     repeated = marked.where(F.col(rows) > 1).dropDuplicates([key])
     once = marked.where(F.col(rows) == 1).unionByName(repeated)
@@ -75,30 +77,20 @@ def _digest() -> Column:
 
 def _grouped(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     require_positive(block_texts=block_texts)
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.expr("string(text) AS text"))
-    nodes = _distinct_texts(rows, similarity)
-    members = _neighbourhoods(_rarest_postings(nodes, similarity))
-    texts = _member_texts(rows, nodes, members)
-
-    def compared(seats: DataFrame) -> DataFrame:
-        tiles = seats.join(texts, "node").repartition("leader", "tile")
-        ordered = tiles.sortWithinPartitions("leader", "tile")
-        return ordered.mapInArrow(partial(_connect_tiles, similarity), SEATS)
-
-    links, seen = observed(
-        compared(_seats_with_leader(members, block_texts)),
-        spool,
-        outsiders="count_if(is_crowded AND root != leader)",
-    )
-    if seen["outsiders"]:
-        crowds = _within_reach(links.where("is_crowded AND node != leader"), texts, similarity)
-        links = links.union(compared(_seats_across_blocks(crowds, block_texts)))
-
-    classes = nodes.join(_smallest_ids(nodes, links), "node", "left").selectExpr(
+    rows = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) doc_id", "string(text) text")
+    nodes, seen = observed(_distinct_texts(rows, similarity), spool, rows="sum(members)")
+    n_rows = seen["rows"] or 0
+
+    postings = _rarest_postings(nodes, n_rows * similarity.sketch_size, similarity)
+    members = measure(_neighbourhoods(measure(postings, spool)), spool)
+    links = _links(rows, members, similarity, block_texts).selectExpr("0 AS scope", "*")
+    roots = measure(component_roots(links).selectExpr("node AS first_id", "root"), spool)
+    named = with_group_totals(roots, "root", "min(first_id) AS smallest_id").drop("members")
+    classes = nodes.join(named, "first_id", "left").selectExpr(
         "digest", "members", "n_shingles", "coalesce(smallest_id, first_id) AS class_id"
     )
     return (
-        join_counted(rows.select("doc_id", _digest()), classes, "digest")
+        join_groups(rows.select("doc_id", _digest()), spool(classes), "digest", n_rows)
         .withColumn("component_id", F.expr("if(n_shingles = 0, doc_id, class_id)"))
         .withColumn("kept", F.expr("doc_id = component_id"))
         .select("doc_id", "n_shingles", "component_id", "kept", "digest")
@@ -118,159 +110,143 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr("first(n_shingles) AS n_shingles"),
         F.expr("first(sketch) AS sketch"),
     )
-    return spool(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _rarest_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _rarest_postings(nodes: DataFrame, most_postings: int, similarity: Similarity) -> DataFrame:
     """Each text's shared values without the commonest, which are too few to pass the filter."""
     postings = nodes.selectExpr("node", "explode(sketch) AS value")
     lists = postings.groupBy("value").agg(F.expr("count(*) AS members")).where("members > 1")
     shared = (
-        join_counted(postings, lists, "value")
+        join_groups(postings, lists, "value", most_postings)
+        .where("members IS NOT NULL")
         .groupBy("node")
         .agg(
             F.expr("sort_array(collect_list(struct(members, value))).value AS rarest_first"),
             F.expr("sum(ln(members)) AS commonness"),
         )
-        .join(nodes.select("node", "n_shingles"), "node")
+        .join(nodes.select(*TEXT), "node")
     )
     retained = F.least("n_shingles", F.lit(similarity.sketch_size)).cast("int")
     posted = F.size("rarest_first") - F.get(F.lit(similarity.least_overlaps()), retained) + 1
-    return spool(
-        shared.where(posted > 0).select(
-            "node",
-            "n_shingles",
-            (F.col("commonness") / retained).alias("typicality"),
-            F.explode(F.slice("rarest_first", 1, posted)).alias("value"),
-        )
+    return shared.where(posted > 0).select(
+        *TEXT,
+        (F.col("commonness") / retained).alias("typicality"),
+        F.explode(F.slice("rarest_first", 1, posted)).alias("value"),
     )
 
 
-def _neighbourhoods(postings: DataFrame) -> DataFrame:
-    """``(leader, node, n_shingles)``: texts that share a list share a leader."""
-    leaders = postings.groupBy("value").agg(
-        F.expr("max(struct(typicality, node)).node AS leader"), F.expr("count(*) AS members")
-    )
-    led = join_counted(postings, leaders.where("members > 1"), "value")
-    return spool(led.select("leader", "node", "n_shingles").distinct())
+def _neighbourhoods(postings: Measured) -> DataFrame:
+    """Each text once for every ``leader`` of its lists: texts that share a list share a leader."""
+    led = with_group_totals(postings, "value", "max(struct(typicality, node)).node AS leader")
+    return led.where("members > 1").select("leader", *TEXT).distinct()
 
 
-def _member_texts(rows: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """``(node, text)`` for the texts that are in any neighbourhood."""
-    wanted = nodes.join(members, "node", "left_semi")
-    wanted = measure(wanted.selectExpr("first_id AS doc_id", "digest", "node"), spool)
-    found = rows.join(wanted.join_side, "doc_id").where(F.col("digest") == _digest())
-    return spool(found.select("node", "text").dropDuplicates(["node"]))
+def _links(rows: DataFrame, members: Measured, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Distinct pairs of ids ``(a, b)`` that connect whatever is similar in a neighbourhood."""
 
+    def shingles(texts: list[str]) -> list[tuple]:
+        return list(zip(similarity.shingle_sets(texts)))
 
-def _blocks(block_texts: int, among: str = "true") -> Column:
-    places = f"if({among}, 1 + n_shingles DIV {SHINGLES_PER_PLACE}, 0)"
-    return F.expr(f"ceil(sum({places}) / {block_texts})")
+    seats = measure(_seats_with_leader(members, block_texts), spool)
+    with_texts = rows.join(seats.join_side, F.col("doc_id") == F.col("first_id"))
+    with_texts = with_texts.where(F.col("digest") == _digest())
+    seated = with_text_results(with_texts, "shingles array<long>", shingles)
+    outsiders = "count_if(is_crowded AND NOT is_inside)"
+    joined, seen = observed(_connected(seated, similarity), spool, outsiders=outsiders)
+    if seen["outsiders"]:
+        crowds = _within_reach(joined.where("is_crowded AND node != leader"), similarity.percent)
+        crowds = measure(crowds, spool)
+        joined = joined.union(_connected(_seats_across_blocks(crowds, block_texts), similarity))
+    return joined.where("first_id != root_id").selectExpr("first_id AS a", "root_id AS b").distinct()
 
 
-def _seats_with_leader(members: DataFrame, block_texts: int) -> DataFrame:
+def _blocks(block_texts: int, among: str = "true") -> str:
+    return f"ceil(sum(if({among}, 1 + n_shingles DIV {SHINGLES_PER_PLACE}, 0)) / {block_texts})"
+
+
+def _seats_with_leader(members: Measured, block_texts: int) -> DataFrame:
     """A tile for each block of a neighbourhood, with a seat for the leader in all of them."""
-    sizes = members.groupBy("leader").agg(
-        F.expr("count(*) AS members"), _blocks(block_texts).alias("blocks")
-    )
+    totals = f"{_blocks(block_texts)} AS blocks", "min(n_shingles) AS smallest"
     tiles = "if(node = leader, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    return join_counted(members, sizes, "leader").selectExpr(
-        *members.columns,
+    return with_group_totals(members, "leader", *totals).selectExpr(
+        *members.frame.columns,
+        "smallest",
         "blocks > 1 AS is_crowded",
         "node = leader AS is_inside",
         f"explode({tiles}) AS tile",
     )
 
 
-def _within_reach(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _within_reach(crowds: DataFrame, percent: int) -> DataFrame:
     """Drop the texts that have too many shingles of their own to match anyone in their crowd.
 
-    Sets of sizes a and b are similar if they share t / (1 + t) of a + b. The smaller set of a pair
-    passes that test against its own size, and the larger against the smallest such set.
+    At a threshold t, similar sets of sizes a and b share at least t * a and t / (1 + t) * (a + b).
     """
-
-    def shingles(chunk: list[str]) -> list[tuple]:
-        return [(own,) for own in similarity.shingle_sets(chunk)]
-
     unshared = (
-        with_text_results(crowds.join(texts, "node"), "shingles array<long>", shingles)
-        .selectExpr("leader", "node", "explode(shingles) AS shingle")
+        crowds.selectExpr("leader", "node", "explode(shingles) AS shingle")
         .groupBy("leader", "shingle")
         .agg(F.expr("min(node) AS node"), F.expr("count(*) AS holders"))
         .where("holders = 1")
         .groupBy("leader", "node")
         .agg(F.expr("count(*) AS unshared"))
     )
-    percent = similarity.percent
     shared = "(n_shingles - coalesce(unshared, 0))"
-    largest_partner = f"{shared} * {100 + percent} DIV {percent} - n_shingles AS largest_partner"
-    bounded = spool(
+    return (
         crowds.join(unshared, ["leader", "node"], "left")
         .where(f"100 * {shared} >= {percent} * n_shingles")
-        .selectExpr(*crowds.columns, largest_partner)
-    )
-    smallest = bounded.groupBy("leader").agg(
-        F.expr("count(*) AS members"),
-        F.expr("min(n_shingles) FILTER (WHERE n_shingles <= largest_partner) AS smallest"),
+        .where(f"{100 + percent} * {shared} >= {percent} * (n_shingles + smallest)")
     )
-    reachable = join_counted(bounded, smallest, "leader").where("smallest <= largest_partner")
-    return spool(reachable.select(*crowds.columns))
 
 
-def _seats_across_blocks(crowds: DataFrame, block_texts: int) -> DataFrame:
+def _seats_across_blocks(crowds: Measured, block_texts: int) -> DataFrame:
     """A tile for every two blocks, unless both hold only texts already linked to the leader."""
-    crowds = crowds.withColumn("is_inside", F.expr("root = leader")).drop("root")
-    sizes = crowds.groupBy("leader").agg(
-        F.expr("count(*) AS members"),
-        _blocks(block_texts, "NOT is_inside").alias("outside"),
-        _blocks(block_texts, "is_inside").alias("inside"),
-    )
+    outside, inside = (_blocks(block_texts, among) for among in ("NOT is_inside", "is_inside"))
     own = "if(is_inside, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
     others = "sequence(0L, if(is_inside, outside, outside + inside) - 1)"
     return (
-        join_counted(crowds, sizes, "leader")
+        with_group_totals(crowds, "leader", f"{outside} AS outside", f"{inside} AS inside")
         .where("outside > 0")
         .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
-        .selectExpr(*crowds.columns, "greatest(own, other) * outside + least(own, other) AS tile")
+        .withColumn("tile", F.expr("greatest(own, other) * outside + least(own, other)"))
+        .withColumn("is_crowded", F.lit(False))
     )
 
 
-def _connect_tiles(
-    similarity: Similarity, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Give each seat of consecutive tiles a ``root`` that it is connected to.
+def _connected(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each seat the ``root_id`` of its group within its tile, and update ``is_inside``.
 
-    Seats that are ``is_inside`` are known to be connected to the leader, which is then the root.
+    Seats that are ``is_inside`` are connected to the leader. Only those that are ``is_crowded``
+    will be compared again, and keep their ``shingles``.
     """
+    tiles = seats.select(*SEAT).repartition("leader", "tile").sortWithinPartitions("leader", "tile")
+    schema = tiles.withColumn("root_id", F.col("first_id")).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def connect_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (
+            (seat, SEAT_BYTES + seat["shingles"].nbytes)
+            for _, tile in groupby(_seats(batches), itemgetter("leader", "tile"))
+            for seat in _connect_tile(tile, similarity)
+        )
+        for group in in_groups(results):
+            yield pa.RecordBatch.from_pylist(group, arrow_schema)
 
-    def seats() -> Iterator[dict]:
-        for batch in batches:
-            for rows, texts in text_chunks(batch["text"]):
-                details = batch[rows].drop_columns("text").to_pylist()
-                for seat, shingles in zip(details, similarity.shingle_sets(texts)):
-                    yield seat | {"shingles": shingles}
-
-    results = []
-    for (leader, _), group in groupby(seats(), itemgetter("leader", "tile")):
-        tile = list(group)
-        is_inside = np.array([seat["is_inside"] for seat in tile])
-        roots = connect([seat["shingles"] for seat in tile], is_inside, similarity)
-        for seat, root in zip(tile, roots):
-            result = {name: seat[name] for name in ("leader", "node", "n_shingles", "is_crowded")}
-            results.append(result | {"root": leader if is_inside[root] else tile[root]["node"]})
-        if len(results) >= RESULT_BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(results)
-            results = []
-    if results:
-        yield pa.RecordBatch.from_pylist(results)
-
-
-def _smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(node, smallest_id)`` for the texts that are linked with another."""
-    forest = links.where("node != root").selectExpr("0 AS scope", "node AS a", "root AS b")
-    roots = component_roots(forest.distinct()).drop("scope")
-    roots = spool(roots.join(nodes.select("node", "first_id"), "node"))
-    components = roots.groupBy("root").agg(
-        F.expr("count(*) AS members"), F.expr("min(first_id) AS smallest_id")
-    )
-    return join_counted(roots, components, "root").select("node", "smallest_id")
+    return tiles.mapInArrow(connect_tiles, schema)
+
+
+def _seats(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for seat, shingles in zip(batch.drop_columns("shingles").to_pylist(), batch["shingles"]):
+            yield seat | {"shingles": shingles.values.to_numpy()}
+
+
+def _connect_tile(tile: Iterator[dict], similarity: Similarity) -> Iterator[dict]:
+    seats = list({seat["node"]: seat for seat in tile}.values())
+    is_inside = np.array([seat["is_inside"] for seat in seats])
+    for seat, root in zip(seats, connect([s["shingles"] for s in seats], is_inside, similarity)):
+        yield seat | {
+            "root_id": seats[root]["first_id"],
+            "is_inside": seats[root]["is_inside"],
+            "shingles": seat["shingles"] if seat["is_crowded"] else np.zeros(0, np.int64),
+        }

@@ -1,25 +1,36 @@
-"""A join that stays balanced when one key, such as a group of copies, holds much of a table."""
+"""Joins that stay balanced when one key, such as a group of copies, holds much of a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acquaint.plans.lineage import observed, spool
+from acquaint.plans.sizes import Measured
 
 # A key is hot if it holds more than one in so many rows, so there are fewer hot keys than that.
 MOST_HOT_KEYS = 50_000
 LEAST_HOT_ROWS = 100
 
 
-def join_counted(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Inner or left join to narrow ``groups``: one row per key, with its number of ``members``.
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """Left join to narrow ``groups``: a row per key, with its number of ``members`` among ``rows``.
 
-    The rows of hot keys stay where they are and meet their group by a broadcast. Only the others
-    are shuffled.
+    ``most_rows`` bounds the sum of ``members``. The rows of hot keys meet their group by a
+    broadcast, and go through the shuffle under scattered keys.
     """
-    groups, seen = observed(groups, spool, total="sum(members)", largest="max(members)")
-    limit = max((seen["total"] or 0) // MOST_HOT_KEYS, LEAST_HOT_ROWS)
-    if (seen["largest"] or 0) <= limit:
-        return rows.join(groups, key, how)
-    hot = F.broadcast(groups.where(f"members > {limit}"))
-    others = rows.join(hot, key, "left_anti").join(groups, key, how)
-    return others.unionByName(rows.join(hot, key))
+    limit = max(most_rows // MOST_HOT_KEYS, LEAST_HOT_ROWS)
+    values = F.struct(*(name for name in groups.columns if name != key))
+    hot = groups.where(f"members > {limit}").select(key, values.alias("hot"))
+    cold = groups.select(F.col(key).alias("dealt"), values.alias("cold"))
+    scattered = F.xxhash64(*rows.columns).cast("string").cast(rows.schema[key].dataType)
+    return (
+        rows.join(F.broadcast(hot), key, "left")
+        .withColumn("dealt", F.when(F.isnull("hot"), F.col(key)).otherwise(scattered))
+        .join(cold, "dealt", "left")
+        .withColumn("own", F.coalesce("hot", "cold"))
+        .select(*rows.columns, "own.*")
+    )
+
+
+def with_group_totals(rows: Measured, key: str, *aggregates: str) -> DataFrame:
+    """Give each row the ``members`` and SQL ``aggregates`` of its key, as a window would."""
+    groups = rows.frame.groupBy(key).agg(*map(F.expr, ["count(*) AS members", *aggregates]))
+    return join_groups(rows.frame, groups, key, rows.rows)

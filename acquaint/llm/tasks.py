@@ -1,8 +1,9 @@
 """Running NumPy code over texts inside Spark tasks, a bounded chunk at a time."""
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from acquaint.llm.expressions import with_fields
 
 CHUNK_BYTES = 1 << 20
 
+Item = TypeVar("Item")
+
 
 def expose_package(spark: SparkSession) -> None:
     """Let local Python workers import this package. A cluster gets it through ``--py-files``."""
@@ -33,6 +36,21 @@ def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slic
         yield rows, texts[rows].to_pylist()
 
 
+def in_groups(
+    sized: Iterable[tuple[Item, int]], limit: int = 4 * CHUNK_BYTES
+) -> Iterator[list[Item]]:
+    """Consecutive items; a group is closed once their sizes reach ``limit``."""
+    group, total = [], 0
+    for item, size in sized:
+        group.append(item)
+        total += size
+        if total >= limit:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
 def with_text_results(
     docs: DataFrame,
     schema: str,

@@ -1,10 +1,9 @@
 """Writing web pages as Zstandard WARC archives, and reading such archives into a table."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
 from string import punctuation
-from typing import TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from acquaint.arguments import require_positive
-from acquaint.llm.skew import join_counted
-from acquaint.llm.tasks import CHUNK_BYTES, expose_package, text_chunks
+from acquaint.llm.skew import join_groups
+from acquaint.llm.tasks import expose_package, in_groups, text_chunks
 from acquaint.llm.warc_format import (
     WarcError,
     compress_archive,
@@ -23,6 +22,7 @@ from acquaint.llm.warc_format import (
     read_records,
     skippable_frame,
 )
+from acquaint.plans.lineage import observed, spool
 from acquaint.settings import MEBIBYTE
 
 SUFFIX = ".warc.zst"
@@ -44,8 +44,6 @@ RECORDS = pa.schema(
 # What a record is taken to weigh apart from its payload, when records are batched.
 HEADER_BYTES = 512
 
-Item = TypeVar("Item")
-
 
 def write_archives(
     pages: DataFrame,
@@ -68,14 +66,17 @@ def write_archives(
     expose_package(pages.sparkSession)
     rows = pages.selectExpr("page_id", "string(url) AS url", "coalesce(string(html), '') AS html")
     rows = rows.withColumn("digest", F.sha1("html"))
-    originals = (
+    originals, seen = observed(
         rows.where(F.octet_length("html") >= least_revisit_bytes)
         .groupBy("digest")
         .agg(F.expr("max(page_id) AS original_id"), F.expr("count(*) AS members"))
+        .where("members > 1"),
+        spool,
+        copies="coalesce(sum(members), 0)",
     )
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
     build = partial(_archives, f"{moment:%Y-%m-%dT%H:%M:%SZ}", archive_bytes)
-    planned = join_counted(rows, originals.where("members > 1"), "digest", "left")
+    planned = join_groups(rows, originals, "digest", seen["copies"])
     # Spark's text writer commits files safely on any file system and leaves their bytes alone.
     files = planned.mapInArrow(build, "archive binary").select(F.col("archive").cast("string"))
     files.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
@@ -127,7 +128,7 @@ def _archives(
         for rows, texts in text_chunks(batch["html"])
         for page, html in zip(batch[rows].drop_columns("html").to_pylist(), texts)
     )
-    for group in _in_groups(((record, len(record)) for record in records), archive_bytes):
+    for group in in_groups(((record, len(record)) for record in records), archive_bytes):
         yield pa.record_batch({"archive": [compress_archive(group) + skippable_frame(b"\n")[:-1]]})
 
 
@@ -177,18 +178,5 @@ def _records(
                     else:
                         yield where | {"error": str(record)}, HEADER_BYTES
 
-    for group in _in_groups(rows(), 4 * CHUNK_BYTES):
+    for group in in_groups(rows()):
         yield pa.RecordBatch.from_pylist(group, RECORDS)
-
-
-def _in_groups(sized: Iterable[tuple[Item, int]], limit: int) -> Iterator[list[Item]]:
-    """Consecutive items; a group is closed once their sizes reach ``limit``."""
-    group, total = [], 0
-    for item, size in sized:
-        group.append(item)
-        total += size
-        if total >= limit:
-            yield group
-            group, total = [], 0
-    if group:
-        yield group
