@@ -2,7 +2,7 @@
 
 import random
 import re
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -53,11 +53,15 @@ KEY_SETTINGS = ("{}", "{}", '"{}"', "Bearer {}", "key: {}", "auth={}", 'credenti
 DECOYS = (
     "{0}{1}{2}",
     "get{0}{1}{2}V{3}",
+    "df.set{0}Or{1}With{2}By(x)",
     "{0}_{1}_{4}.txt",
     "https://{0}.example.org/{1}/{5}?page={3}",
     "{0}.{3}@{1}.example.com",
     "v{3}.{4}.0",
     "{5}{5}",
+    "2{4}-0{3}-1{3}",
+    "{4}{0:.2} {1:.4}{4}",
+    "/{0}/{1}-{2}/{4}",
     "{0} = {4}",
     '{0}: "{1}"',
     "the password is {0}",
@@ -80,22 +84,33 @@ def bootstrap_examples(docs: DataFrame, sample_size: int = 1_500) -> DataFrame:
     """``(text, secrets)`` to train a tagger on when nobody has labelled any.
 
     About ``sample_size`` texts are labelled by the patterns. So that the tagger learns more than
-    the patterns say, each also receives a randomly generated secret and a harmless decoy.
+    the patterns say, each also receives a randomly generated secret and harmless decoys.
     """
     sample = bounded_sample(docs.selectExpr("coalesce(string(text), '') AS text"), sample_size)
     schema = "text string, secrets array<struct<start: long, end: long>>"
     return with_text_results(sample, schema, lambda texts: list(map(_augmented, texts)))
 
 
+def _decoys(chance: random.Random, words: list[str]) -> tuple[str, str]:
+    """One of ``DECOYS``, and the same words and numbers strung together like source code."""
+    cases = chance.choices([str.lower, str.title, str.upper], k=3)
+    parts = [case(chance.choice(words)) for case in cases]
+    parts += [str(chance.randrange(10**width)) for width in (1, 3, 8)]
+    marks = ["".join(chance.choices(punctuation, k=chance.randint(1, 2))) for _ in parts]
+    code = "".join(part + mark for part, mark in zip(chance.sample(parts, len(parts)), marks))
+    return chance.choice(DECOYS).format(*parts), code
+
+
 def _augmented(text: str) -> tuple[str, list[tuple[int, int]]]:
     chance, words = random.Random(text), text.split(" ")
-    plain = [word for word in words if word.isalpha()] or ["name"]
-    fillers = [chance.choice([str.lower, str.title])(word) for word in chance.choices(plain, k=3)]
-    numbers = [chance.randrange(10**width) for width in (1, 3, 8)]
-    words.insert(chance.randint(0, len(words)), chance.choice(DECOYS).format(*fillers, *numbers))
+    for decoy in _decoys(chance, [word for word in words if word.isalpha()] or ["name"]):
+        words.insert(chance.randint(0, len(words)), decoy)
 
     prefix, alphabet, shortest, longest = shape = chance.choice([*KEY_FORMATS, PASSWORD_FORMAT])
-    secret = prefix + "".join(chance.choices(alphabet, k=chance.randint(shortest, longest)))
+    drawn = chance.choices(alphabet, k=chance.randint(shortest, longest))
+    # A secret made of letters alone would teach the tagger to suspect ordinary words.
+    drawn[chance.randrange(len(drawn))] = chance.choice(digits)
+    secret = prefix + "".join(drawn)
     setting = chance.choice(PASSWORD_SETTINGS if shape is PASSWORD_FORMAT else KEY_SETTINGS)
     opening, closing = setting.split("{}")
     cut = chance.randint(0, len(words))

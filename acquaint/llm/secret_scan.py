@@ -15,13 +15,14 @@ from acquaint.llm.expressions import spare_name
 from acquaint.llm.secret_patterns import pattern_spans
 from acquaint.llm.secret_tagger import (
     BEGIN,
-    DIGIT,
-    FEATURE_VALUES,
+    SHAPE_VALUES,
+    TOUCHES_PREVIOUS,
+    WILDEST,
     SecretTagger,
+    describe_tokens,
     fit_tagger,
     split_tokens,
     tag_tokens,
-    token_features,
 )
 from acquaint.llm.tasks import CHUNK_BYTES, expose_package, text_chunks, with_text_results
 from acquaint.llm.words import bounds_of
@@ -47,12 +48,13 @@ def train_secret_tagger(
     require_positive(excerpts=excerpts, iterations=iterations)
     expose_package(examples.sparkSession)
     cut = examples.select("text", "secrets").mapInArrow(
-        _excerpts, "features array<int>, tags array<long>"
+        _excerpts, "features array<long>, tags array<long>"
     )
     table = cut.orderBy(F.xxhash64("features", "tags")).limit(excerpts).toArrow()
     features, tags = (pc.list_flatten(column).to_numpy() for column in table.columns)
     bounds = bounds_of(pc.list_value_length(table["tags"]).to_numpy())
-    return fit_tagger(features.reshape(-1, len(FEATURE_VALUES)).T, tags, bounds, l2, iterations)
+    described = features.reshape(-1, len(SHAPE_VALUES) + 1).T
+    return fit_tagger(described, tags, bounds, l2, iterations)
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
@@ -117,11 +119,12 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _excerpts_of(text: str, secrets: list[tuple[int, int]]) -> Iterator[tuple]:
     tokens = split_tokens([text])
-    features, tags = token_features(tokens), tag_tokens(tokens, secrets)
+    features, tags = np.array(describe_tokens(tokens)), tag_tokens(tokens, secrets)
     if not len(tags):
         return
-    harmless = tokens.lengths * (tags < BEGIN)
-    lookalikes = {harmless.argmax(), (harmless * (features[0] & DIGIT > 0)).argmax()}
+    crowding = np.convolve(features[TOUCHES_PREVIOUS], np.ones(EXCERPT_REACH))[: len(tags)]
+    signs = (tokens.lengths, features[WILDEST], crowding)
+    lookalikes = {(sign * (tags < BEGIN)).argmax() for sign in signs}
     for centre in lookalikes.union(np.flatnonzero(tags == BEGIN)):
         around = slice(max(centre - EXCERPT_REACH, 0), centre + EXCERPT_REACH + 1)
         own = tags[around].copy()

@@ -4,11 +4,13 @@ A token is a run of letters and digits or of one punctuation mark. It is tagged
 secret, as its beginning or as inside it, from its shape, its neighbours and its file.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits, punctuation
+from string import digits, hexdigits, punctuation
 
 import numpy as np
+import pandas as pd
 
 from acquaint.llm.chains import forward_backward, viterbi
 from acquaint.llm.training import minimize
@@ -18,6 +20,7 @@ from acquaint.llm.words import (
     bounds_of,
     characters,
     lower_case,
+    owners_of,
     split_words,
 )
 
@@ -25,13 +28,14 @@ OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 IMPOSSIBLE = -1e3
 
 # The kinds of character, as bits. A token's shape is the kinds that it has and its size class.
-LOWER, UPPER, DIGIT, BEYOND_HEX, FOREIGN, SYMBOL = (1 << bit for bit in range(6))
+LOWER, UPPER, DIGIT, BEYOND_HEX, SYMBOL = (1 << bit for bit in range(5))
 KINDS = 2 * SYMBOL
 SIZE_STEPS = (1, 2, 3, 4, 6, 8, 12, 16, 20, 24, 32)
 SIZES = len(SIZE_STEPS) + 1
 SHAPES = KINDS * SIZES
 
-WORD_BUCKETS = 1 << 14
+# Words are known exactly rather than by bucket, so that none passes for "password" by chance.
+MOST_WORDS, LEAST_WORD_USES = 1 << 12, 10
 WORD_OFFSETS = (-3, -2, -1, 0, 1)
 SHAPE_OFFSETS = (-1, 1)
 
@@ -39,27 +43,29 @@ SHAPE_OFFSETS = (-1, 1)
 SHARE_STEPS = (0.02, 0.1, 0.3)
 FILE_CLASSES = (len(SHARE_STEPS) + 1) ** 2
 
-# The number of values of each feature, in the order in which ``token_features`` lists them.
-FEATURE_VALUES = (
+# The number of values of each feature, in the order in which they are listed below.
+SHAPE_VALUES = (
+    *(2, 2, SIZES),
     *(KINDS, SIZES, SIZES, SHAPES, SIZES * SIZES, FILE_CLASSES * KINDS),
     *[2 * SHAPES + 1] * len(SHAPE_OFFSETS),
-    *[WORD_BUCKETS + 1] * len(WORD_OFFSETS),
 )
-FEATURE_STARTS = bounds_of(FEATURE_VALUES)
+TOUCHES_PREVIOUS, WILDEST = 0, 2
+FEATURE_STARTS = bounds_of([*SHAPE_VALUES, *[MOST_WORDS + 1] * len(WORD_OFFSETS)]).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class SecretTagger:
-    """``weights[feature value, tag]`` and ``transitions[tag, next tag]``."""
+    """The hashes of the known words, ``weights[feature value, tag]`` and ``transitions``."""
 
+    vocabulary: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
     def spans(self, texts: list[str]) -> list[list[tuple[int, int]]]:
         """The ``(start, end)`` of each secret on every text's Viterbi path."""
         tokens = split_tokens(texts)
-        scores = self.scores(token_features(tokens), tokens.bounds)
-        tags = viterbi(scores, tokens.bounds, self.transitions)
+        features = _features(describe_tokens(tokens), tokens.bounds, self.vocabulary)
+        tags = viterbi(self.scores(features, tokens.bounds), tokens.bounds, self.transitions)
         firsts = np.flatnonzero(tags == BEGIN)
         lasts = np.flatnonzero((tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE))
         found = [[] for _ in texts]
@@ -68,9 +74,10 @@ class SecretTagger:
         return found
 
     def scores(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each token's score for each tag. No chain starts inside a secret."""
+        """Each token's score for each tag. A secret does not go on across white space."""
         scores = sum(self.weights.take(values, axis=0) for values in features)
         scores[bounds[bounds < len(scores)], INSIDE] = IMPOSSIBLE
+        scores[features[TOUCHES_PREVIOUS] == 0, INSIDE] = IMPOSSIBLE
         return scores
 
 
@@ -79,8 +86,8 @@ def split_tokens(texts: list[str]) -> Words:
     return split_words(texts, _token_classes())
 
 
-def token_features(tokens: Words) -> np.ndarray:
-    """For each feature and token, its row in the table of weights."""
+def describe_tokens(tokens: Words) -> list[np.ndarray]:
+    """Every token's value of each shape and file feature, and last its word."""
     kind_of = _character_kinds().take(tokens.codes)
     kinds = np.bitwise_or.reduceat(kind_of, tokens.starts).astype(np.int32)
     is_change = np.diff(kind_of & (LOWER | UPPER | DIGIT), prepend=np.uint8(0)) != 0
@@ -88,20 +95,18 @@ def token_features(tokens: Words) -> np.ndarray:
     changes = _size_class(np.add.reduceat(is_change, tokens.starts, dtype=np.int32))
     sizes = _size_class(tokens.lengths)
     shapes = kinds * SIZES + sizes
-    words = (tokens.hashes(lower_case()) & np.uint64(WORD_BUCKETS - 1)).astype(np.int32)
     owners = tokens.owners
     touches = {-1: kind_of[tokens.ends] > 0, 1: kind_of[tokens.starts - 1] > 0}
-
-    def of_neighbour(values: np.ndarray, offset: int) -> np.ndarray:
-        return np.roll(values + 1, -offset) * (np.roll(owners, -offset) == owners)
-
+    # The most changes of kind in any token with a digit in the same stretch between white space.
+    stretches = np.flatnonzero(~touches[1])
+    wildest = np.maximum.reduceat(changes * (kinds & DIGIT > 0), stretches)
     files = _file_classes(kinds, tokens.bounds).take(owners)
-    features = [
+    return [
+        *(touches[1], touches[-1], wildest.take(np.cumsum(~touches[1]) - 1)),
         *(kinds, sizes, changes, shapes, changes * SIZES + sizes, files * KINDS + kinds),
-        *(of_neighbour(2 * shapes + touches[offset], offset) for offset in SHAPE_OFFSETS),
-        *(of_neighbour(words, offset) for offset in WORD_OFFSETS),
+        *(_of_neighbour(2 * shapes + touches[offset], owners, offset) for offset in SHAPE_OFFSETS),
+        tokens.hashes(lower_case()).view(np.int64),
     ]
-    return np.array(features, np.int32) + FEATURE_STARTS[:-1, None].astype(np.int32)
 
 
 def tag_tokens(tokens: Words, secrets: list[tuple[int, int]]) -> np.ndarray:
@@ -111,14 +116,18 @@ def tag_tokens(tokens: Words, secrets: list[tuple[int, int]]) -> np.ndarray:
         first = np.searchsorted(tokens.ends, tokens.origins[0] + start, "right")
         own = tags[first : np.searchsorted(tokens.starts, tokens.origins[0] + end)]
         own[:1], own[1:] = BEGIN, INSIDE
-    return tags
+    follows_space = tokens.starts != np.roll(tokens.ends, 1)
+    return np.where(follows_space, np.minimum(tags, BEGIN), tags)
 
 
 def fit_tagger(
-    features: np.ndarray, tags: np.ndarray, bounds: np.ndarray, l2: float, iterations: int
+    described: np.ndarray, tags: np.ndarray, bounds: np.ndarray, l2: float, iterations: int
 ) -> SecretTagger:
     """Maximise the regularised likelihood of tagged chains. Without any, nothing is a secret."""
-    used, numbered = np.unique(features, return_inverse=True)
+    words, uses = np.unique(described[-1], return_counts=True)
+    commonest = np.argsort(-uses, kind="stable")[:MOST_WORDS]
+    vocabulary = words[commonest[uses[commonest] >= LEAST_WORD_USES]]
+    used, numbered = np.unique(_features(described, bounds, vocabulary), return_inverse=True)
     is_continued = np.ones(len(tags), bool)
     is_continued[bounds[:-1]] = False
     seen_tags, seen_moves = np.eye(len(TAGS))[tags], np.zeros((len(TAGS), len(TAGS)))
@@ -128,7 +137,7 @@ def fit_tagger(
 
     def tagger_at(point: np.ndarray) -> SecretTagger:
         weights, transitions = np.split(point.reshape(-1, len(TAGS)), [len(used)])
-        return SecretTagger(weights, transitions + barred)
+        return SecretTagger(vocabulary, weights, transitions + barred)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         tagger = tagger_at(point)
@@ -146,7 +155,21 @@ def fit_tagger(
     fitted = tagger_at(minimize(objective, start, iterations))
     weights = np.zeros((FEATURE_STARTS[-1], len(TAGS)), np.float32)
     weights[used] = fitted.weights
-    return SecretTagger(weights, fitted.transitions)
+    return SecretTagger(vocabulary, weights, fitted.transitions)
+
+
+def _features(
+    described: Sequence[np.ndarray], bounds: np.ndarray, vocabulary: np.ndarray
+) -> np.ndarray:
+    """For each feature and token, its row in the table of weights."""
+    words, owners = pd.Index(vocabulary).get_indexer(described[-1]), owners_of(bounds)
+    around = [_of_neighbour(words, owners, offset) for offset in WORD_OFFSETS]
+    return np.array([*described[:-1], *around], np.int32) + FEATURE_STARTS[:-1, None]
+
+
+def _of_neighbour(values: np.ndarray, owners: np.ndarray, offset: int) -> np.ndarray:
+    """One more than the value of the token at ``offset``, or 0 beyond the end of the text."""
+    return np.roll(values + 1, -offset) * (np.roll(owners, -offset) == owners)
 
 
 def _size_class(counts: np.ndarray) -> np.ndarray:
@@ -172,8 +195,8 @@ def _token_classes() -> np.ndarray:
 
 @cache
 def _character_kinds() -> np.ndarray:
-    table = np.where(alphanumerics(), FOREIGN, SYMBOL).astype(np.uint8) * (_token_classes() > 0)
-    for members, kind in ((ascii_lowercase, LOWER), (ascii_uppercase, UPPER), (digits, DIGIT)):
-        table[list(map(ord, members))] = kind
-    table[[ord(letter) for letter in ascii_letters if letter not in hexdigits]] |= BEYOND_HEX
+    letters = np.where(np.char.isupper(characters()), np.uint8(UPPER), LOWER) | BEYOND_HEX
+    table = np.where(alphanumerics(), letters, SYMBOL) * (_token_classes() > 0)
+    table[list(map(ord, hexdigits))] ^= BEYOND_HEX
+    table[list(map(ord, digits))] = DIGIT
     return table
