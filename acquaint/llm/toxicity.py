@@ -19,6 +19,7 @@ from acquaint.llm.words import (
     alphanumerics,
     bounds_of,
     lower_case,
+    mix,
     owners_of,
     shingle_hashes,
     sorted_sets,
@@ -27,14 +28,15 @@ from acquaint.llm.words import (
 from acquaint.plans.lineage import observed, spool
 from acquaint.plans.sizes import measure
 
-# A word counts as itself and as its stem, which is this many leading characters.
+# A word counts as itself and as its stem, which is this many leading characters. A stem that
+# returns in a different word of the same text is a term of its own.
 STEM_CHARACTERS = 5
 
 # Training texts with the same smallest shingle are mostly copies, and count once.
 FAMILY_SHINGLE_WORDS = 5
 
 # The log-likelihood ratio by which a term must be commoner in toxic texts to become a feature.
-LEAST_EVIDENCE = 5.0
+LEAST_EVIDENCE = 4.0
 
 # The usual decay rates of Adam (Kingma and Ba, 2015), and its step.
 MOMENTUM_DECAY, VARIANCE_DECAY, LEARNING_RATE = 0.9, 0.999, 0.2
@@ -126,9 +128,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_positive_unlabelled(
-    examples: Examples, prior: float, draw: np.ndarray, sparsity: float = 0.1
+    examples: Examples, prior: float, draw: np.ndarray, sparsity: float = 0.003
 ) -> np.ndarray:
-    """Minimise the non-negative risk under the logistic loss; returns the weights, then the bias.
+    """Minimise the non-negative risk under the sigmoid loss; returns the weights, then the bias.
 
     The risk on clean texts is estimated as that on the unlabelled ones less ``prior`` times that
     on the positives. A negative estimate is overfitting, and the step then raises it instead.
@@ -138,21 +140,22 @@ def fit_positive_unlabelled(
     positive, unlabelled = draw * examples.is_positive, draw * ~examples.is_positive
     positive, unlabelled = prior * positive / positive.sum(), unlabelled / unlabelled.sum()
     clean = unlabelled - positive
-    cost = sparsity * prior / examples.is_positive.sum()
+    one_positive = prior / examples.is_positive.sum()
 
-    point = np.append(np.zeros(examples.n_features), _log_odds(prior))
+    # Each feature starts as what it was screened for: enough alone to even the odds.
+    point = np.append(np.full(examples.n_features, abs(_log_odds(prior))), _log_odds(prior))
     momentum, variance = np.zeros_like(point), 0.0
     for step in range(1, STEPS + 1):
         margins = point[-1] + np.bincount(examples.rows, point[examples.columns], len(draw))
         chances = _sigmoid(margins)
-        is_overfit = (clean * np.logaddexp(0, margins)).sum() < 0
-        slopes = -clean * chances if is_overfit else clean * chances + positive * (chances - 1)
+        is_overfit = (clean * chances).sum() < 0
+        slopes = (-clean if is_overfit else clean - positive) * chances * (1 - chances)
         by_feature = np.bincount(examples.columns, slopes[examples.rows], examples.n_features)
-        gradient = np.append(by_feature + cost, slopes.sum())
+        gradient = np.append(by_feature + sparsity * one_positive, slopes.sum())
 
         momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
         variance += (1 - VARIANCE_DECAY) * (gradient**2 - variance)
-        spread = np.sqrt(variance / (1 - VARIANCE_DECAY**step)) + cost
+        spread = np.sqrt(variance / (1 - VARIANCE_DECAY**step)) + one_positive
         point -= LEARNING_RATE * momentum / (1 - MOMENTUM_DECAY**step) / spread
         point[:-1] = np.maximum(point[:-1], 0)
     return point
@@ -207,10 +210,14 @@ def _examples(sample: DataFrame, terms: np.ndarray) -> Examples:
 
 
 def _terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word and of its stem, and each text's bounds among them."""
+    """The hashes of each text's distinct words and of their stems, and its bounds among them."""
     words = split_words(texts, alphanumerics())
-    pairs = [words.hashes(lower_case()), ~words.hashes(lower_case(), STEM_CHARACTERS)]
-    return np.column_stack(pairs).ravel().view(np.int64), 2 * words.bounds
+    whole, text_keys = words.hashes(lower_case()), mix(words.owners.view(np.uint64))
+    firsts = np.flatnonzero(~pd.Index(whole + text_keys).duplicated())
+    stems = ~words.hashes(lower_case(), STEM_CHARACTERS)[firsts]
+    stems += pd.Index(stems + text_keys[firsts]).duplicated()
+    terms = np.column_stack([whole[firsts], stems]).ravel().view(np.int64)
+    return terms, 2 * np.searchsorted(firsts, words.bounds)
 
 
 def _features(texts: list[str], known: np.ndarray) -> list[np.ndarray]:
