@@ -23,6 +23,9 @@ from acquaint.plans.lineage import observed, spool
 SEQUENCE_TOKENS = 1024
 ID_TYPE = np.dtype("<u4")
 
+# The gaps, as shares of a sequence, that one attempt at a shard does not try to close.
+TOLERATED_GAPS = (0, 1 / 128, 1 / 16)
+
 PIECE = pa.schema(
     {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -111,11 +114,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def best_two_fit(lengths: np.ndarray, capacity: int) -> Iterator[list[int]]:
+def best_two_fit(lengths: np.ndarray, capacity: int, tolerated: int = 0) -> Iterator[list[int]]:
     """The lengths in each bin.
 
     A bin takes the longest piece that fits until none does. Then its smallest piece, if it has
     several, gives way to the two unpacked pieces that fill the widened gap best, if they beat it.
+    A gap of at most ``tolerated`` is left as it is.
     """
     stock = _Stock(lengths, capacity)
     while stock.lengths:
@@ -123,7 +127,7 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> Iterator[list[int]]:
         while length := stock.longest_within(gap):
             content.append(stock.take(length))
             gap -= length
-        if gap and len(content) > 1:
+        if gap > tolerated and len(content) > 1:
             pair = stock.best_pair_within(gap + content[-1])
             if sum(pair) > content[-1]:
                 stock.put_back(content.pop())
@@ -131,6 +135,15 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> Iterator[list[int]]:
         yield content
 
 
+def fewest_bins(lengths: np.ndarray, capacity: int) -> list[list[int]]:
+    """The best result of ``best_two_fit`` over a few tolerances.
+
+    Closing every tiny gap can use up the small pieces that the last bins would have needed.
+    """
+    tolerances = sorted({int(share * capacity) for share in TOLERATED_GAPS})
+    return min((list(best_two_fit(lengths, capacity, gap)) for gap in tolerances), key=len)
+
+
 class _Stock:
     """The unpacked pieces, counted by length."""
 
@@ -175,7 +188,7 @@ def _place(shard: pa.Table, capacity: int) -> pa.Table:
     for row, length in sorted(zip(shard["row"].to_pylist(), shard["length"].to_pylist()))[::-1]:
         waiting[length].append(row)
     places = {"row": [], "sequence_id": [], "offset": []}
-    for content in best_two_fit(shard["length"].to_numpy(), capacity):
+    for content in fewest_bins(shard["length"].to_numpy(), capacity):
         rows = [waiting[length].pop() for length in content]
         places["row"] += rows
         places["sequence_id"] += rows[:1] * len(rows)
