@@ -12,7 +12,7 @@ from acquaint.operators.pairs import exclude_friends
 from acquaint.operators.ranking import DEFAULT_K, ranked_lists, top_k_per_user, usable_scores
 from acquaint.operators.sampling import DEFAULT_SEED, holdout_split
 from acquaint.plans.concurrency import run_together
-from acquaint.plans.joins import lookup, union_all, with_each
+from acquaint.plans.joins import fan_out, lookup, union_all, with_each
 from acquaint.plans.lineage import checkpoint, spool
 from acquaint.plans.ordering import positions
 from acquaint.plans.sizes import collect_few, measure
@@ -42,7 +42,7 @@ def load_integer_edges(spark: SparkSession, training: str, output: str) -> DataF
         spark, f"{output}/edges", "src bigint, dst bigint, copies bigint", keys=["src", "dst"]
     )
     loaded = files.read(up_to=len(edges.versions()) - 1)
-    pending = lookup(read_lines(spark, training), loaded, ["file_path"], "left_anti")
+    pending = lookup(read_lines(spark, training), measure(loaded), ["file_path"], "left_anti")
     parsed = spool(parse_integer_edges(pending))
     found = parsed.select("file_path").distinct()
     fresh = measure(found.join(files.read(), "file_path", "left_anti"))
@@ -50,7 +50,7 @@ def load_integer_edges(spark: SparkSession, training: str, output: str) -> DataF
         files.write(len(files.versions()), fresh.frame)
     for version in files.versions():
         if not edges.has(version):
-            load = lookup(parsed, files.changes(version), ["file_path"], "left_semi")
+            load = lookup(parsed, measure(files.changes(version)), ["file_path"], "left_semi")
             rejects.write(version, rejected_lines(load))
             edges.write(version, counted_arcs(load))
     return edges.read()
@@ -67,7 +67,8 @@ def index_string_edges(spark: SparkSession, training: str, output: str) -> DataF
     dictionary = ascending.selectExpr("node AS id", "rank - 1 AS index")
     dictionary = measure(dictionary, partial(write_table, path=f"{output}/dictionary"))
     for end in ("src", "dst"):
-        numbered = lookup(numbered, dictionary.view(f"id AS {end}", f"index AS {end}_index"), [end])
+        numbers = dictionary.view(f"id AS {end}", f"index AS {end}_index")
+        numbered = fan_out(numbered, numbers, [end])
     columns = ["src", "dst", "src_index", "dst_index", "copies"]
     return write_table(numbered.select(*columns), f"{output}/edges")
 

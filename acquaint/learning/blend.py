@@ -83,5 +83,5 @@ def _described(scores: DataFrame, scales: Measured) -> DataFrame:
         for slot in _slots(scales)
         for feature in MODEL_FEATURES
     )
-    scaled = lookup(scores, scales, ["model"], "left")
+    scaled = lookup(scores, measure(scales), ["model"], "left")
     return scaled.groupBy(*PAIR).agg(F.expr(f"array({features}) AS features"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from acquaint.operators.graph import UNORDERED_PAIR, arcs
 from acquaint.operators.triangles import triangles
-from acquaint.plans.joins import lookup
-from acquaint.plans.lineage import checkpoint, spool
+from acquaint.plans.joins import fan_out, lookup
+from acquaint.plans.lineage import checkpoint, scratch, spool
 from acquaint.plans.sizes import Measured, measure
 from acquaint.settings import REMNANT_LINKS, task_count
 
@@ -52,18 +52,18 @@ def component_roots(links: DataFrame) -> DataFrame:
     small = _resolved(lookup(links.frame, large, ["scope"], "left_anti"), links.rows)
 
     remnant, levels = lookup(links.frame, large, ["scope"], "left_semi"), []
-    while large.rows:
-        levels.append(_leaders(remnant, seed=len(levels)))
-        links = measure(_contracted(remnant, levels[-1]))
-        remnant, large = links.frame, _large_scopes(links)
+    with scratch(remnant.sparkSession) as store:
+        while large.rows:
+            levels.append(measure(_leaders(remnant, seed=len(levels)), store))
+            links = measure(_contracted(remnant, levels[-1]))
+            remnant, large = links.frame, _large_scopes(links)
 
-    roots = _resolved(remnant, links.rows)
-    for leaders in reversed(levels):
-        above = roots.withColumnRenamed("node", "leader")
-        roots = lookup(leaders.frame, above, ["scope", "leader"], "left").selectExpr(
-            "scope", "node", "coalesce(root, leader) AS root"
-        )
-    return roots.union(small)
+        roots = _resolved(remnant, links.rows)
+        for leaders in reversed(levels):
+            above = roots.withColumnRenamed("node", "leader")
+            climbed = fan_out(leaders.frame, above, ["scope", "leader"], how="left")
+            roots = climbed.selectExpr("scope", "node", "coalesce(root, leader) AS root")
+        return spool(roots).union(small)
 
 
 def _large_scopes(links: Measured) -> Measured:
@@ -72,17 +72,17 @@ def _large_scopes(links: Measured) -> Measured:
     return measure(scopes) if links.rows > limit else Measured(scopes, rows=0, size=0)
 
 
-def _leaders(links: DataFrame, seed: int) -> Measured:
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each node's pick among itself and its neighbours, by a hash that changes with ``seed``."""
     options = links.selectExpr("scope", "stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
     leader = F.expr(f"min_by(option, xxhash64({seed}, option)) AS leader")
-    return measure(options.groupBy("scope", "node").agg(leader), spool)
+    return options.groupBy("scope", "node").agg(leader)
 
 
 def _contracted(links: DataFrame, leaders: Measured) -> DataFrame:
     for end, leader in (("a", "src"), ("b", "dst")):
         picks = leaders.view("scope", f"node AS {end}", f"leader AS {leader}")
-        links = lookup(links, picks, ["scope", end])
+        links = fan_out(links, picks, ["scope", end])
     return links.where("src != dst").selectExpr("scope", *UNORDERED_PAIR).distinct()
 
 
@@ -112,4 +112,4 @@ def _named(roots: DataFrame) -> DataFrame:
     components = roots.groupBy("scope", "root").agg(
         F.expr("min(node) AS smallest"), F.expr("count(*) AS size")
     )
-    return lookup(roots, components, ["scope", "root"])
+    return fan_out(roots, components, ["scope", "root"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.plans.joins import lookup
-from acquaint.plans.sizes import Table
+from acquaint.plans.sizes import Table, measure
 
 HAS_BOTH_IDS = "src IS NOT NULL AND dst IS NOT NULL"
 UNORDERED_PAIR = ("least(src, dst) AS a", "greatest(src, dst) AS b")
@@ -50,7 +50,7 @@ def adjacency(edges: DataFrame) -> DataFrame:
 def neighbors_of(edges: DataFrame, targets: Table) -> DataFrame:
     """``(user_id, friend_id)`` for every arc that leaves a target, repeats kept."""
     listed = arcs(edges).toDF("user_id", "friend_id")
-    return lookup(listed, targets, ["user_id"], "left_semi")
+    return lookup(listed, measure(targets), ["user_id"], "left_semi")
 
 
 def existing_friends(edges: DataFrame, targets: Table) -> DataFrame:
@@ -65,9 +65,9 @@ def surroundings(edges: DataFrame, targets: Table, listers: bool = False) -> Dat
     targets this costs two scans and no shuffle of the graph.
     """
     ends = ["friend_id", "user_id"] if listers else ["user_id", "friend_id"]
-    touching = lookup(arcs(edges).toDF(*ends), targets, ["user_id"], "left_semi")
+    touching = lookup(arcs(edges).toDF(*ends), measure(targets), ["user_id"], "left_semi")
     near = touching.selectExpr("explode(array(user_id, friend_id)) AS src").distinct()
-    return lookup(arcs(edges), near, ["src"], "left_semi")
+    return lookup(arcs(edges), measure(near), ["src"], "left_semi")
 
 
 def linked_pairs(edges: DataFrame, *aggregates: str) -> DataFrame:

@@ -30,12 +30,13 @@ def wedges(edges: DataFrame, targets: DataFrame | None = None) -> DataFrame:
 
     Given ``targets``, only those with a target as ``a`` are produced.
     """
-    if targets is not None:
-        edges = surroundings(edges, distinct_users(targets), listers=True)
+    users = None if targets is None else measure(distinct_users(targets))
+    if users is not None:
+        edges = surroundings(edges, users, listers=True)
     graph = measure(arcs(edges).distinct())
     firsts = graph.frame.toDF("via", "a")
-    if targets is not None:
-        firsts = pairs_of_user(firsts, targets)
+    if users is not None:
+        firsts = lookup(firsts, users.view("user_id AS a"), ["a"], "left_semi")
     joined = fan_out(firsts, graph.view("src AS via", "dst AS b"), ["via"], ["via", "a"])
     return joined.where("a != b").select("a", "b", "via")
 
@@ -77,7 +78,7 @@ def unlinked_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """The pairs with no arc between them in either direction."""
     links = arcs(edges).selectExpr(*UNORDERED_PAIR).distinct().toDF("low", "high")
     keyed = pairs.selectExpr("*", "least(a, b) AS low", "greatest(a, b) AS high")
-    return lookup(keyed, links, ["low", "high"], "left_anti").drop("low", "high")
+    return keyed.join(links, ["low", "high"], "left_anti").drop("low", "high")
 
 
 def target_mutual_friends(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def repeat_candidates(counts: DataFrame) -> DataFrame:
 def exclude_friends(candidates: DataFrame, edges: DataFrame) -> DataFrame:
     """Drop every row whose user already lists the candidate; other repeats stay."""
     listed = arcs(edges).distinct().toDF(*PAIR)
-    return lookup(candidates, listed, PAIR, "left_anti").select(*candidates.columns)
+    return candidates.join(listed, list(PAIR), "left_anti").select(*candidates.columns)
 
 
 def count_candidates(candidates: DataFrame) -> DataFrame:

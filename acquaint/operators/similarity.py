@@ -91,7 +91,7 @@ def similar_lists(edges: DataFrame, threshold: float = 0.5, min_size: int = 5) -
     listings = measure(arcs(edges).distinct())
     sizes = out_degree(listings.frame).where(f"degree >= {min_size}")
     popularity = listings.frame.groupBy("dst").agg(F.expr("count(*) AS listers"))
-    entries = lookup(lookup(listings.frame, sizes, ["src"]), popularity, ["dst"])
+    entries = lookup(fan_out(listings.frame, popularity, ["dst"]), sizes, ["src"])
     entries = checkpoint(
         positions(entries, ["src"], ["listers", "dst"], "place")
         .selectExpr("dst AS via", "src", "degree", "degree - place + 1 AS rest")

@@ -20,7 +20,7 @@ def triangles(links: Table) -> DataFrame:
     degrees = measure(out_degree(both_ways(links.frame)))
     sized = links.frame
     for end in ("a", "b"):
-        sized = lookup(sized, degrees.view(f"src AS {end}", f"degree AS {end}_degree"), [end])
+        sized = fan_out(sized, degrees.view(f"src AS {end}", f"degree AS {end}_degree"), [end])
     upward = measure(
         sized.selectExpr(
             "if(a_degree <= b_degree, a, b) AS a", "if(a_degree <= b_degree, b, a) AS b", *carried

@@ -19,33 +19,36 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(frame: DataFrame, table: Table, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``frame``, in which a key may be hot, to a table with few rows per key.
+    """Join ``frame`` to a table with few rows per key. Building the join starts no job.
 
-    A small table is broadcast. A large one is shuffled straight from its checkpoint, which is the
-    plan shape in which adaptive execution can split a hot key's partition; it cannot do so when
-    the table comes directly out of an aggregation.
+    A measured table is broadcast if it is small. Any other is left to adaptive execution, and is
+    rebalanced first, since that cannot split a hot key of a join fed straight by an aggregation.
     """
-    return frame.join(measure(table).join_side, list(on), how)
+    side = table.join_side if isinstance(table, Measured) else table.hint("rebalance")
+    return frame.join(side, list(on), how)
 
 
 def fan_out(
-    left: DataFrame, right: Table, on: Sequence[str], spread_by: Sequence[str]
+    left: DataFrame,
+    right: Table,
+    on: Sequence[str],
+    spread_by: Sequence[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
-    """A many-to-many inner join, balanced by the size of its output.
+    """An inner or left join that splits hot keys itself, whatever the session's settings.
 
     Adaptive execution sees only a join's input, so it misses a key whose few thousand rows on
-    each side yield millions. A small ``right`` is broadcast and ``left`` is partitioned by
-    ``spread_by``, so a later aggregation on those columns needs no shuffle. A large one is first
-    narrowed to the keys of ``left``, if those are few, and every crowded key is cut into tiles
-    that go to different tasks; ``left`` is then read twice.
+    each side yield millions. A small ``right`` is broadcast, and ``left`` is partitioned by any
+    ``spread_by`` so that a later aggregation on those columns needs no shuffle. A large one is
+    first narrowed to the keys of ``left``, if those are few, and every crowded key is cut into
+    tiles that go to different tasks. ``left`` may be read twice.
     """
     right = measure(right)
     if right.is_small:
-        spread = left.repartition(task_count(left.sparkSession), *spread_by)
-        return spread.join(right.join_side, list(on))
+        return lookup(_spread(left, spread_by) if spread_by else left, right, on, how)
     demand = measure(left.groupBy(*on).agg(F.expr("count(*) AS left_rows")), spool)
     needed = lookup(right.frame, demand, on, "left_semi") if demand.is_small else right.frame
-    return _tiled_join(left, needed, on, _crowded_keys(demand.frame, needed, on))
+    return _tiled_join(left, needed, on, _crowded_keys(demand.frame, needed, on), how)
 
 
 def with_each(frame: DataFrame, labels: Table) -> DataFrame:
@@ -58,7 +61,24 @@ def with_each(frame: DataFrame, labels: Table) -> DataFrame:
     batches = labels.rows // TILE_ROWS.of(frame.sparkSession) + 1
     dealt = labels.view("*", f"pmod(hash(*), {batches}) AS label_batch")
     asking = frame.selectExpr("*", f"explode(sequence(0, {batches - 1})) AS label_batch")
-    return fan_out(asking, dealt, ["label_batch"], asking.columns).drop("label_batch")
+    spread = asking.repartition(task_count(frame.sparkSession), *asking.columns)
+    return fan_out(spread, dealt, ["label_batch"]).drop("label_batch")
+
+
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys``, salting those that hold more than a task's share of the rows.
+
+    There are fewer such keys than tasks, so they can be broadcast.
+    """
+    tile, tasks = TILE_ROWS.of(rows.sparkSession), task_count(rows.sparkSession)
+    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS key_rows"))
+    largest, total = counts.selectExpr("max(key_rows)", "sum(key_rows)").first()
+    fair = max((total or 0) // tasks, tile)
+    if (largest or 0) <= fair:
+        return rows.repartition(tasks, *keys)
+    marked = rows.join(F.broadcast(counts.where(f"key_rows > {fair}")), list(keys), "left")
+    salt = F.when(F.col("key_rows").isNotNull(), F.xxhash64(*rows.columns))
+    return marked.repartition(tasks, *keys, salt).select(*rows.columns)
 
 
 def _crowded_keys(demand: DataFrame, right: DataFrame, on: Sequence[str]) -> Measured:
@@ -71,7 +91,7 @@ def _crowded_keys(demand: DataFrame, right: DataFrame, on: Sequence[str]) -> Mea
 
 
 def _tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], crowded: Measured
+    left: DataFrame, right: DataFrame, on: Sequence[str], crowded: Measured, how: str
 ) -> DataFrame:
     tiles = []
     if crowded.rows:
@@ -80,7 +100,7 @@ def _tiled_join(
         right = _tiled(right, crowded, on, own="right", other="left")
     keys, tasks = [*on, *tiles], task_count(left.sparkSession)
     left, right = (side.repartition(tasks, *keys) for side in (left, right))
-    return left.join(right.hint("merge"), keys).drop(*tiles)
+    return left.join(right.hint("merge"), keys, how).drop(*tiles)
 
 
 def _tiled(

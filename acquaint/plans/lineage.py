@@ -3,12 +3,17 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from acquaint.sources.files import locate
+
+Store = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -46,16 +51,33 @@ def spool(frame: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and in a loop that joins its state to
     itself that estimate grows until planning stalls. A written table has its true size.
     """
-    path = work_folder(frame.sparkSession, "spool")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(frame, work_folder(frame.sparkSession, "spool"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A ``spool`` into a new folder of its own, which is removed when the block ends.
+
+    Whatever outlives the block must be stored elsewhere first.
+    """
+    folder = work_folder(spark, "scratch")
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        system, path = locate(spark, folder)
+        system.delete(path, True)
 
 
 def observed(
-    frame: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: str
+    frame: DataFrame, store: Store = checkpoint, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Store ``frame`` and compute the named SQL aggregates over it in the same pass."""
     observation = Observation()
     columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     stored = store(frame.observe(observation, *columns))
     return stored, observation.get
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

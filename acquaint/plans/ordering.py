@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import checkpoint
+from acquaint.plans.sizes import measure
+from acquaint.settings import task_count
 
 Order = Sequence[Column | str]
 
@@ -34,7 +36,7 @@ def positions(frame: DataFrame, keys: Sequence[str], order: Order, name: str = "
         .agg(F.expr("count(*) AS _rows"), F.expr("max(_row) AS _last"))
         .selectExpr(*keys, "_slice", f"{so_far} - _last AS _shift")
     )
-    return lookup(sliced, shifts, [*keys, "_slice"]).selectExpr(
+    return lookup(sliced, measure(shifts), [*keys, "_slice"]).selectExpr(
         *frame.columns, f"_row + _shift AS {name}"
     )
 
@@ -57,17 +59,33 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -
 
 
 def leading_rows(
-    asks: DataFrame, rosters: DataFrame, keys: Sequence[str], order: Order, asker: str
+    asks: DataFrame,
+    rosters: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    deepest: int | None = None,
 ) -> DataFrame:
     """Join each row of ``asks`` to the first ``depth`` rows of the roster that ``keys`` name.
 
-    ``depth`` is a column of ``asks`` and may be huge for some of them. Places are grouped into
-    tiers of doubling length, so an ask meets at most twice the rows that it keeps.
+    ``depth`` is a column of ``asks`` and may be huge for some of them. If the ``deepest`` is
+    known, rosters are cut to it before they are sorted.
+    """
+    if deepest is None:
+        placed = positions(rosters, keys, order, "place")
+    else:
+        placed = top_per_group(rosters, keys, order, deepest).withColumnRenamed("rank", "place")
+    return first_places(asks, placed, keys)
+
+
+def first_places(asks: DataFrame, placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``leading_rows`` for rosters whose rows have their ``place`` already.
+
+    Places are grouped into tiers of doubling length, so an ask meets at most twice what it keeps.
     """
-    placed = positions(rosters, keys, order, "place").selectExpr("*", "length(bin(place)) AS tier")
     tiers = asks.selectExpr("*", "explode(sequence(1, length(bin(depth)))) AS tier")
+    spread = tiers.repartition(task_count(asks.sparkSession), *tiers.columns)
     return (
-        fan_out(tiers, placed, [*keys, "tier"], [asker])
+        fan_out(spread, placed.selectExpr("*", "length(bin(place)) AS tier"), [*keys, "tier"])
         .where("place <= depth")
         .drop("tier", "place", "depth")
     )

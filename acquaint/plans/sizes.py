@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acquaint.plans.lineage import checkpoint, observed
-from acquaint.settings import BROADCAST_BYTES
-
-MOST_COLLECTED_ROWS = 10_000
+from acquaint.plans.lineage import Store, checkpoint, observed
+from acquaint.settings import BROADCAST_BYTES, STEERING_ROWS
 
 
 @dataclass(frozen=True)
@@ -41,7 +38,7 @@ class Measured:
 Table = DataFrame | Measured
 
 
-def measure(table: Table, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+def measure(table: Table, store: Store = checkpoint) -> Measured:
     """Store a DataFrame, measuring it on the way. A measured table is returned as it is."""
     if isinstance(table, Measured):
         return table
@@ -52,9 +49,10 @@ def measure(table: Table, store: Callable[[DataFrame], DataFrame] = checkpoint)
 
 def collect_few(frame: DataFrame, what: str) -> list[Row]:
     """Fetch rows that steer a job, such as the names of its output folders; fail on too many."""
-    rows = frame.take(MOST_COLLECTED_ROWS + 1)
-    if len(rows) > MOST_COLLECTED_ROWS:
-        raise ValueError(f"one job handles at most {MOST_COLLECTED_ROWS} {what}")
+    most = STEERING_ROWS.of(frame.sparkSession)
+    rows = frame.take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"one job handles at most {most} {what}; raise {STEERING_ROWS.key}")
     return rows
 
 

@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies.
+"""Size limits that shape how work is laid out.
 
 They are read from the Spark session, so ``--conf`` tunes them. None of them changes a result.
 """
@@ -25,11 +25,8 @@ class Limit:
 # Measured size below which a table is broadcast for a join; 0 turns broadcasts off.
 BROADCAST_BYTES = Limit("spark.acquaint.broadcastBytes", 48 * MEBIBYTE)
 
-# Measured size below which a transition table is copied to every lane of a walk.
-LANE_BYTES = Limit("spark.acquaint.laneBytes", 192 * MEBIBYTE)
-
-# Rows per task that one step of a walk on a larger graph may shuffle; more users go in waves.
-WAVE_ROWS = Limit("spark.acquaint.waveRows", 5_000_000)
+# Rows per task that one step of a walk may shuffle; more users go in waves.
+WAVE_ROWS = Limit("spark.acquaint.waveRows", 2_000_000)
 
 # Rows of one key, from either side of a many-to-many join, that meet in one tile.
 TILE_ROWS = Limit("spark.acquaint.tileRows", 2_000)
@@ -43,6 +40,9 @@ HUB_DEGREE = Limit("spark.acquaint.hubDegree", 256)
 # Links below which what remains of a contracted graph is resolved in one pass.
 REMNANT_LINKS = Limit("spark.acquaint.remnantLinks", 10_000)
 
+# Runs, splits or models that one job fetches to steer itself; each gets output of its own.
+STEERING_ROWS = Limit("spark.acquaint.steeringRows", 10_000)
+
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose output is far larger than its input.

@@ -23,8 +23,8 @@ def claim(spark: SparkSession, folder: str) -> str:
     A hidden file beside the folder records the claim. Anything found at a path without one is
     somebody else's data and raises ``FileExistsError``.
     """
-    system, path = _locate(spark, folder)
-    _, marker = _locate(spark, f"{path.getParent().toString()}/.{path.getName()}.acquaint")
+    system, path = locate(spark, folder)
+    _, marker = locate(spark, f"{path.getParent().toString()}/.{path.getName()}.acquaint")
     if not system.exists(marker):
         if system.exists(path) and system.listStatusIterator(path).hasNext():
             raise FileExistsError(f"{folder} was not written by this package and is left as it is")
@@ -34,7 +34,7 @@ def claim(spark: SparkSession, folder: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
-    system, path = _locate(spark, pattern)
+    system, path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
@@ -46,13 +46,13 @@ def replacing(frame: DataFrame) -> DataFrameWriter:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing ``folder``."""
-    system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    system, marker = locate(spark, f"{folder}/_SUCCESS")
     return system.exists(marker)
 
 
 def root_folders(spark: SparkSession, location: str) -> list[str]:
     """The chain of folders that leads to everything a file, folder or glob pattern names."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     names = [name for name in system.makeQualified(path).toUri().getPath().split("/") if name]
     for depth, name in enumerate(names):
         if re.search(r"[*?\[{]", name):
@@ -62,10 +62,11 @@ def root_folders(spark: SparkSession, location: str) -> list[str]:
 
 def set_modified(spark: SparkSession, file: str, epoch_millis: int) -> None:
     """Set a file's modification time."""
-    system, path = _locate(spark, file)
+    system, path = locate(spark, file)
     system.setTimes(path, epoch_millis, -1)
 
 
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a location, and the location as its path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
