@@ -51,10 +51,12 @@ class Run:
         """What determines the scores. Runs with the same method share one computation."""
         return (self.algo, self.alpha, self.iterations) if self.algo == "ppr" else (self.algo,)
 
-    def recommender(self) -> Recommender:
-        """The recommender that the run's argument selects."""
+    def recommender(self, progress: str) -> Recommender:
+        """The recommender that the run's argument selects. A walk resumes from ``progress``."""
         if self.algo == "ppr":
-            return partial(recommend_lazy_walk, stay=self.alpha, iterations=self.iterations)
+            return partial(
+                recommend_lazy_walk, stay=self.alpha, iterations=self.iterations, progress=progress
+            )
         return recommend_connectors
 
     def objection(self, splits: set[str]) -> str | None:
@@ -105,7 +107,7 @@ def run_configured(
 def _carry_out(runs: Sequence[Run], edges: DataFrame, truth: DataFrame, output: str) -> None:
     spark, ks = edges.sparkSession, [run.k for run in runs]
     truth = truth.where(F.col("split_name").isin({run.split_name for run in runs}))
-    recs = runs[0].recommender()(edges, truth, max(ks))
+    recs = runs[0].recommender(f"{output}/waves")(edges, truth, max(ks))
     results = Results(recs, truth, runs[0].algo, ks)
 
     def finish(run: Run) -> None:

@@ -24,9 +24,6 @@ from acquaint.walks.everyone import approximate_ppr
 from acquaint.walks.recommenders import recommend_lazy_walk, recommend_ppr
 from acquaint.walks.steps import DEFAULT_ITERATIONS, DEFAULT_SHARE
 
-# The recommenders of the standard experiment, by the name that their result files carry.
-GRID_RECOMMENDERS = {"cf": recommend_connectors, "ppr": recommend_lazy_walk}
-
 
 def run_common_friends(
     edges: DataFrame, heldout: DataFrame, output: str, k: int = DEFAULT_K
@@ -52,7 +49,8 @@ def run_personalized_pagerank(
     Returns every recommendation with its split and ``is_hit``. Exact scores cost users times
     arcs; with a ``tolerance`` such as 0.01 they are estimated, at a cost linear in the graph.
     """
-    method = partial(approximate_ppr, tolerance=tolerance) if tolerance else recommend_ppr
+    exact = partial(recommend_ppr, progress=f"{output}/waves")
+    method = partial(approximate_ppr, tolerance=tolerance) if tolerance else exact
     recommender = partial(method, restart=restart, iterations=iterations)
     return _run(edges, heldout, output, "pagerank", recommender, k)
 
@@ -65,14 +63,16 @@ def run_evaluation_grid(
     Each recommender runs once, for the users of all splits at the largest k.
     """
     truth = checked_truth(edges, heldout, output)
+    lazy_walk = partial(recommend_lazy_walk, progress=f"{output}/waves")
+    recommenders = {"cf": recommend_connectors, "ppr": lazy_walk}
 
     def evaluate(algo: str) -> DataFrame:
-        recs = GRID_RECOMMENDERS[algo](edges, truth, max(ks))
+        recs = recommenders[algo](edges, truth, max(ks))
         results = Results(recs, truth, algo, ks)
         results.publish(output)
         return results.metrics.withColumn("algo", F.lit(algo))
 
-    metrics = run_together(edges.sparkSession, [partial(evaluate, a) for a in GRID_RECOMMENDERS])
+    metrics = run_together(edges.sparkSession, [partial(evaluate, a) for a in recommenders])
     return union_all(metrics).select("split_name", "algo", "k", *SUMMARY_COLUMNS)
 
 

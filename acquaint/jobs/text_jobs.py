@@ -68,7 +68,9 @@ def run_lazy_walk(
 
     Returns each target's list and hits, beside the precision and recall of the whole split.
     """
-    recommender = partial(recommend_lazy_walk, stay=stay, iterations=iterations)
+    recommender = partial(
+        recommend_lazy_walk, stay=stay, iterations=iterations, progress=f"{output}/waves"
+    )
     return _run_lists(spark, training, heldout, output, "ppr", recommender, k, strict)
 
 
@@ -174,7 +176,7 @@ def _run_lists(
 
 def _integer_graph(spark: SparkSession, training: str, output: str, strict: bool) -> DataFrame:
     quarantine = f"{output}/{REJECTED_LINES}"
-    return checkpoint(scan_edges_int(spark, training, quarantine=quarantine, strict=strict))
+    return scan_edges_int(spark, training, quarantine=quarantine, strict=strict)
 
 
 def _one_user(spark: SparkSession, user_id: int) -> DataFrame:

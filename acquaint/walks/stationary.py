@@ -13,14 +13,12 @@ from acquaint.operators.graph import distinct_users
 from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint, observed
 from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
-from acquaint.plans.sizes import Measured, measure
-from acquaint.walks.lanes import advance_in_lanes, fits_a_lane
+from acquaint.plans.sizes import measure
 from acquaint.walks.packs import Packs
 from acquaint.walks.steps import DEFAULT_ITERATIONS, DEFAULT_SHARE, transitions
 
 # Steps between two reports of progress.
-LANE_STAGE_STEPS = 45
-PACK_STAGE_STEPS = 15
+STAGE_STEPS = 15
 
 
 def global_pagerank(
@@ -72,47 +70,17 @@ def settle(
 
     Returning the mass of dead ends to the user only rescales the long-run scores, so that mass
     is dropped here and made up for by ``normalized``, which at most doubles the relative error.
-    Each step shrinks the distance to the fixed point by ``1 - restart``, so the reported error is
-    a proven bound. ``start`` may be any earlier ``visits``, also those of an older graph.
+    Each step shrinks the distance to the fixed point by ``1 - restart``, so the change that a
+    stage observes proves a bound on the error. ``start`` may be any earlier ``visits``, also those
+    of an older graph; the closer they are, the fewer steps follow.
     """
     if not (0 < restart < 1 and 0 < tolerance < 1):
         raise ValueError("restart and tolerance must lie strictly between 0 and 1")
     shares, users = measure(transitions(edges)), measure(distinct_users(targets))
-    strategy = _settle_in_lanes if fits_a_lane(shares) else _settle_in_packs
-    return strategy(shares, users, tolerance, restart, start)
-
-
-def normalized(visits: DataFrame) -> DataFrame:
-    """Scale each user's scores so that they sum to 1."""
-    totals = visits.groupBy("user_id").agg(F.expr("sum(score) AS total"))
-    scaled = lookup(visits, totals, ["user_id"])
-    return scaled.selectExpr("user_id", "node", "score / total AS score")
-
-
-def _settle_in_lanes(
-    shares: Measured, users: Measured, tolerance: float, restart: float, start: DataFrame | None
-) -> Iterator[Progress]:
-    """Steps in a lane are cheaper than checks, so this takes as many as the worst case needs."""
-    visits = users.frame.selectExpr("user_id", "user_id AS node", "0D AS score")
-    if start is not None:
-        visits = visits.unionByName(lookup(start, users, ["user_id"], "left_semi"))
-    # Two states are at most 2 apart, and each holds at least the restart share.
-    error = 2 * 2 / restart
-    while error > tolerance:
-        steps = min(LANE_STAGE_STEPS, _steps_needed(error, tolerance, restart))
-        visits = advance_in_lanes(shares, users, visits, restart, steps)
-        error *= (1 - restart) ** steps
-        yield Progress(visits, error)
-
-
-def _settle_in_packs(
-    shares: Measured, users: Measured, tolerance: float, restart: float, start: DataFrame | None
-) -> Iterator[Progress]:
-    """Every step is a shuffle, so this bounds the error by the observed change and stops early."""
     follow, packs = 1 - restart, Packs(users)
     inflow = checkpoint(packs.at_home(restart))
     state = inflow if start is None else checkpoint(packs.pack(start))
-    steps = PACK_STAGE_STEPS if start is None else STEPS_PER_CHECKPOINT
+    steps = STAGE_STEPS if start is None else STEPS_PER_CHECKPOINT
     with Routes(shares) as routes:
         while True:
             before = state
@@ -126,7 +94,14 @@ def _settle_in_packs(
             yield Progress(packs.unpack(state), error)
             if error <= tolerance:
                 return
-            steps = min(PACK_STAGE_STEPS, _steps_needed(error, tolerance, restart))
+            steps = min(STAGE_STEPS, _steps_needed(error, tolerance, restart))
+
+
+def normalized(visits: DataFrame) -> DataFrame:
+    """Scale each user's scores so that they sum to 1."""
+    totals = visits.groupBy("user_id").agg(F.expr("sum(score) AS total"))
+    scaled = lookup(visits, totals, ["user_id"])
+    return scaled.selectExpr("user_id", "node", "score / total AS score")
 
 
 def _steps_needed(error: float, tolerance: float, restart: float) -> int:

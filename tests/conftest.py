@@ -18,7 +18,6 @@ from tests.odd_tables import odd_tables, write_tables
 # Limits so low that tiny tables take the paths meant for huge ones.
 CLUSTER_LIMITS = {
     settings.BROADCAST_BYTES.key: "0",
-    settings.LANE_BYTES.key: "0",
     settings.TILE_ROWS.key: "8",
     settings.HOT_VERTEX_ARCS.key: "8",
     settings.HUB_DEGREE.key: "3",
@@ -70,6 +69,7 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return {
         "sf0.001": str(given / "sf0.001"),
         "sf0.01": str(given / "sf0.01"),
+        "dirty": str(given / "odd"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

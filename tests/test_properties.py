@@ -2,16 +2,15 @@
 
 import gc
 import random
-from collections import Counter
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from acquaint.operators import graph, propagation, recommenders
 from acquaint.settings import HUB_DEGREE
-from acquaint.walks.lane_task import WALKER, Walk, rank_lane
+from acquaint.walks.steps import transitions
+from acquaint.walks.waves import Walk, rank_visits
 from tests import brute_force
 from tests.frames import edges_of, lists, rows
 
@@ -19,17 +18,6 @@ IDS = st.integers(0, 13)
 MULTIGRAPHS = st.lists(st.tuples(IDS, IDS), min_size=1, max_size=40)
 DENSE_GRAPHS = st.lists(st.tuples(IDS, IDS), min_size=25, max_size=70, unique=True)
 
-LANE_RESULT = pa.schema(
-    {
-        "user_id": pa.int64(),
-        "restart": pa.float64(),
-        "iterations": pa.int32(),
-        "candidate_id": pa.int64(),
-        "score": pa.float64(),
-        "rank": pa.int64(),
-    }
-)
-
 
 @pytest.fixture(scope="module", autouse=True)
 def _restore_collector_callbacks():
@@ -39,30 +27,18 @@ def _restore_collector_callbacks():
     gc.callbacks[:] = callbacks
 
 
-def walk_in_one_lane(arcs: list[tuple], users: set[int], k: int) -> dict[int, dict[int, float]]:
-    degrees = Counter(src for src, _ in arcs)
-    parcel = [{"src": src, "dst": dst, "share": 1 / degrees[src]} for src, dst in arcs]
-    arc = pa.struct({"src": pa.int64(), "dst": pa.int64(), "share": pa.float64()})
-    parcels = pa.table({"arcs": pa.array([parcel], pa.list_(arc))})
-    marks = pa.Table.from_pylist([{"user_id": u, "candidate_id": u, "role": WALKER} for u in users])
-    ranked = rank_lane(parcels, marks, Walk(True, (0.2,), (6,), k), LANE_RESULT)
-    found = {user: {} for user in users}
-    for row in ranked.sort_by("rank").to_pylist():
-        found[row["user_id"]][row["candidate_id"]] = row["score"]
-    return found
-
-
-@settings(deadline=None, derandomize=True, database=None)
-@given(MULTIGRAPHS)
-def test_a_walk_keeps_its_mass_and_ignores_its_company(arcs):
-    users = {src for src, _ in arcs}
-    together = walk_in_one_lane(arcs, users, k=99)
-    true = brute_force.personalized_pagerank(arcs, list(users), steps=6)
+@settings(deadline=None, derandomize=True, database=None, max_examples=3)
+@given(st.lists(MULTIGRAPHS, min_size=20, max_size=20))
+def test_a_walk_keeps_its_mass_and_ignores_its_company(spark, graphs):
+    arcs = [(100 * n + src, 100 * n + dst) for n, part in enumerate(graphs) for src, dst in part]
+    shares, users = transitions(edges_of(spark, arcs)), sorted({src for src, _ in arcs})
+    together = lists(rank_visits(shares, users_of(spark, users), Walk(True, (0.2,), (6,), 99)))
+    true = brute_force.personalized_pagerank(arcs, users, steps=6)
     for user in users:
-        assert together[user] == pytest.approx(true[user])
-        assert sum(together[user].values()) == pytest.approx(1)
-    alone = walk_in_one_lane(arcs, {min(users)}, k=2)[min(users)]
-    assert list(alone) == list(together[min(users)])[:2]
+        assert dict(together[user]) == pytest.approx(true[user])
+        assert sum(mass for _, mass in together[user]) == pytest.approx(1)
+    alone = lists(rank_visits(shares, users_of(spark, users[:1]), Walk(True, (0.2,), (6,), 2)))
+    assert list(dict(alone[users[0]])) == list(dict(together[users[0]]))[:2]
 
 
 def test_lowering_whole_chains_never_changes_a_core_number(spark):

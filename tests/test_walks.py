@@ -2,7 +2,8 @@
 
 import pytest
 
-from acquaint.settings import LANE_BYTES, WAVE_ROWS, task_count
+from acquaint.settings import WAVE_ROWS, task_count
+from acquaint.sources.versioned import AppendTable
 from acquaint.walks import damped, everyone, recommenders, stationary, steps
 from tests import brute_force
 from tests.frames import DIRECTED, MULTI, SOCIAL, edges_of, lists, rows, users_of
@@ -46,14 +47,28 @@ def test_a_sweep_equals_separate_walks(either_strategy):
         assert found == close_to({node: true[node] for node in (2, 4, 5)})
 
 
-def test_waves_of_several_packs_serve_every_user(spark):
+def test_a_stopped_run_keeps_its_finished_waves(spark, tmp_path, monkeypatch):
     session = spark.newSession()
-    session.conf.set(LANE_BYTES.key, 0)
-    ring = [(user, (user + 1) % 60) for user in range(60)]
+    ring = [(user, (user + 1) % 200) for user in range(200)]
     session.conf.set(WAVE_ROWS.key, -(-2 * len(ring) // task_count(session)))
-    targets = users_of(session, list(range(60)))
-    recs = recommenders.recommend_ppr(edges_of(session, ring), targets, iterations=2)
-    assert lists(recs) == {user: close_to({(user + 2) % 60: 0.64}) for user in range(60)}
+    written, write = [], AppendTable.write
+
+    def write_or_stop(table, wave, ranked):
+        written.append(wave)
+        if written.count(1) == wave == 1:
+            raise RuntimeError("stopped on purpose")
+        write(table, wave, ranked)
+
+    def run(arcs):
+        edges, targets = edges_of(session, arcs), users_of(session, list(range(200)))
+        return lists(recommenders.recommend_ppr(edges, targets, iterations=2, progress=tmp_path))
+
+    monkeypatch.setattr(AppendTable, "write", write_or_stop)
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        run(ring)
+    assert run(ring) == {user: close_to({(user + 2) % 200: 0.64}) for user in range(200)}
+    assert sorted(written) == [0, 1, 1, 2]
+    assert run([(dst, src) for src, dst in ring])[5] == close_to({3: 0.64})
 
 
 def test_pagerank_for_everyone_is_exact_at_tolerance_zero(spark):
