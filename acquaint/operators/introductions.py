@@ -5,24 +5,22 @@ candidate's score is the total weight of the vias that connect them. Following e
 quadratic in the size of a hub: an account that a third of all users list has more pairs than
 any cluster could hold.
 
-So each user and each candidate *defers* their few largest hubs:
+So each user and each candidate *defers* their hubs:
 
 * A path is followed unless both of its ends defer its via. For the pairs found this way, the
   hubs that both defer are added afterwards, which makes their score exact.
-* Any other pair is connected by deferred hubs only. All candidates who defer the same set of
-  hubs are worth at least that set to the user, so only the first few of them in tie order can
-  make the list. They are read from one sorted roster per set.
+* Any other pair is connected by deferred hubs only. Those are scored between whole groups of
+  users and candidates; see ``hub_groups``.
 
 Nothing is capped or sampled: a hub that somebody does not defer is simply followed. A crowd of
-accounts with identical links may share more hubs than can be deferred, but such twins score alike
-for everyone, so paths are followed only to the first few of them.
+accounts with identical links may share more hubs than a row should carry, but such twins score
+alike for everyone, so paths are followed only to the first few of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
-from math import comb
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +28,17 @@ from pyspark.sql import types as T
 
 from acquaint.arguments import require_positive
 from acquaint.functions.scores import RANKING_DECIMALS, highest_rounded
+from acquaint.operators.hub_groups import SHARED_COUNT, SHARED_WEIGHT, HubGroups
 from acquaint.operators.ranking import PAIR
 from acquaint.plans.concurrency import run_together
 from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import checkpoint
-from acquaint.plans.ordering import Order, leading_rows, top_per_group
+from acquaint.plans.ordering import top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
 from acquaint.settings import HUB_DEGREE
 
-# Each user belongs to at most 2 ** DEFERRED_HUBS - 1 rosters.
-DEFERRED_HUBS = 4
+# Every followed path carries the deferred hubs of its two ends, so their number is bounded.
+DEFERRED_HUBS = 64
 
 # Deferring costs about as much as following this many paths per arc, so fewer are just followed.
 DEFERRING_COST = 4
@@ -47,6 +46,8 @@ DEFERRING_COST = 4
 # Scores further apart than this are not tied after rounding.
 TIE_MARGIN = 10.0 ** (1 - RANKING_DECIMALS)
 
+TOTAL_WEIGHT = "aggregate(weights, 0D, (total, weight) -> total + weight)"
+
 
 class Introductions:
     """The two-step connections from users to candidates.
@@ -66,6 +67,8 @@ class Introductions:
         self._allow_self = allow_self
         traits = [c for c in self._members.frame.columns if c not in ("via", "candidate_id")]
         self._candidate = [*traits, "candidate_id"]
+        is_count = isinstance(reach.schema["weight"].dataType, T.IntegralType)
+        self._highest_first = F.desc("score") if is_count else highest_rounded()
 
         spark = reach.sparkSession
         hubs = _hubs(reach, self._members.frame)
@@ -95,12 +98,16 @@ class Introductions:
         require_positive(k=k)
         if not self.has_hubs:
             return self._top(self.followed_pairs(), k)
-        paths = self._paths_around_hubs(self._without_spare_twins(k))
-        best = checkpoint(self._top(self._allowed(self._per_pair(paths).drop("n_deferred")), k))
-        # Rosters worth less than a user's k-th best so far need not be read.
+
+        def best_followed() -> DataFrame:
+            paths = self._paths_around_hubs(self._without_spare_twins(k))
+            return checkpoint(self._top(self._allowed(self._per_pair(paths).drop("n_deferred")), k))
+
+        best, _ = run_together(self._reach.sparkSession, [best_followed, lambda: self._groups])
+        # Users whose hubs together are worth less than their k-th best so far need not ask.
         bars = best.where(f"rank = {k}").selectExpr("user_id", f"score - {TIE_MARGIN} AS bar")
-        asks = lookup(self._asks(k), bars, ["user_id"], "left").where("bar IS NULL OR score >= bar")
-        offers = self._offers(asks.drop("bar"))
+        askers = self._user_hubs.frame.join(bars, "user_id", "left")
+        offers = self._offers(askers.where(f"bar IS NULL OR {TOTAL_WEIGHT} >= bar").drop("bar"), k)
         return self._top(self._highest(best.drop("rank").unionByName(offers)), k)
 
     def followed_pairs(self, condition: str = "true") -> DataFrame:
@@ -110,50 +117,35 @@ class Introductions:
     def census(self) -> DataFrame:
         """``(n_mutual, n_pairs)`` over all unordered pairs of a symmetric graph, excluded or not.
 
-        The pairs that share exactly j deferred hubs follow from the sizes of the rosters by
-        inclusion and exclusion. Those with a followed path are then moved to their true count.
+        All pairs are counted by their shared deferred hubs, and those with a followed path are
+        then moved to their true count.
         """
         entries = self._followed("user_id < candidate_id").selectExpr(
             "stack(2, n_mutual, 1L, n_deferred, -1L) AS (n_mutual, n_pairs)"
         )
         if self.has_hubs:
-            terms = [
-                f"if(size(hub_set) = {i}, struct({j}, {(-1) ** (i - j) * comb(i, j)} * n), NULL)"
-                for i in range(1, DEFERRED_HUBS + 1)
-                for j in range(1, i + 1)
-            ]
-            pairs = F.expr("count(*) * (count(*) - 1) DIV 2 AS n")
-            rosters = self._rosters().groupBy("hub_set").agg(pairs)
-            entries = entries.union(rosters.selectExpr(f"inline(array({', '.join(terms)}))"))
+            entries = entries.union(self._groups.census())
         sharing = entries.where("n_mutual > 0")
         return sharing.groupBy("n_mutual").agg(F.expr("sum(n_pairs) AS n_pairs"))
 
-    def hub_pairs(self, k: int, users: Table | None = None) -> DataFrame:
-        """At least the ``k`` first allowed candidates on each roster of each of the ``users``.
+    def hub_pairs(self, k: int, least: float, users: Table | None = None) -> DataFrame:
+        """At least the ``k`` best allowed candidates by deferred hubs alone.
 
-        A pair may occur several times. Its highest score is exact if it has no followed path and
-        belongs to the user's best ``k``; any other score is a lower bound.
+        Only ``users`` whose hubs are worth ``least`` together are served. A score is exact if the
+        pair has no followed path, and otherwise a lower bound.
         """
-        asks = self._asks(k)
+        askers = self._user_hubs.frame.where(f"{TOTAL_WEIGHT} >= {least}")
         if users is not None:
-            asks = lookup(asks, users, ["user_id"], "left_semi")
-        return self._offers(asks)
+            askers = lookup(askers, users, ["user_id"], "left_semi")
+        return self._offers(askers, k)
 
-    def _asks(self, k: int) -> DataFrame:
-        """Each user once for every non-empty set of the hubs that they defer, with its worth."""
-        sets = with_depth(self._user_hubs.frame, self._excluded.frame, k).selectExpr(
-            "user_id", "depth", f"inline({_subsets('hubs', 'weights')})"
-        )
-        return sets.dropna().selectExpr("*", "bigint(size(hub_set)) AS n_mutual")
+    @cached_property
+    def _groups(self) -> HubGroups:
+        return HubGroups(self._user_hubs, self._candidate_hubs, self._candidate)
 
-    def _offers(self, asks: DataFrame) -> DataFrame:
-        offers = leading_rows(asks, self._rosters(), ["hub_set"], self._candidate, "user_id")
-        return self._allowed(offers.drop("hub_set"))
-
-    def _rosters(self) -> DataFrame:
-        """Each candidate once for every non-empty set of the hubs that they defer."""
-        sets = f"inline({_subsets('theirs')})"
-        return self._candidate_hubs.frame.selectExpr(*self._candidate, sets).dropna()
+    def _offers(self, askers: DataFrame, k: int) -> DataFrame:
+        asks = with_depth(askers, self._excluded.frame, k)
+        return self._allowed(self._groups.offers(asks, self._highest_first))
 
     def _without_spare_twins(self, k: int) -> DataFrame:
         """The members, keeping ``k`` + 1 of the candidates with the same vias and exclusions."""
@@ -193,15 +185,12 @@ class Introductions:
             "*",
             "explode(if(array_contains(hubs, via), array(false), array(false, true))) AS deferred",
         )
-        shared = [f"array_contains(theirs, get(hubs, {i}))" for i in range(DEFERRED_HUBS)]
-        weight = " + ".join(f"if({test}, get(weights, {i}), 0)" for i, test in enumerate(shared))
-        count = " + ".join(f"if({test}, 1, 0)" for test in shared)
         return fan_out(reach, members, ["via", "deferred"], ["user_id"]).selectExpr(
             "user_id",
             *self._candidate,
             "weight",
-            f"{weight} AS hub_weight",
-            f"{count} AS hub_count",
+            f"{SHARED_WEIGHT} AS hub_weight",
+            f"{SHARED_COUNT} AS hub_count",
         )
 
     def _allowed(self, pairs: DataFrame) -> DataFrame:
@@ -215,9 +204,7 @@ class Introductions:
         )
 
     def _top(self, pairs: DataFrame, k: int) -> DataFrame:
-        is_count = isinstance(pairs.schema["score"].dataType, T.IntegralType)
-        order: Order = [F.desc("score") if is_count else highest_rounded(), *self._candidate]
-        return top_per_group(pairs, ["user_id"], order, k)
+        return top_per_group(pairs, ["user_id"], [self._highest_first, *self._candidate], k)
 
 
 def with_depth(users: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
@@ -248,15 +235,3 @@ def _deferred(side: DataFrame, sizes: Measured, owner: Sequence[str], **arrays:
     entries = f"sort_array(collect_list(struct({', '.join(arrays.values())}))) AS entries"
     columns = [f"entries.{column} AS {name}" for name, column in arrays.items()]
     return measure(largest.groupBy(*owner).agg(F.expr(entries)).selectExpr(*owner, *columns))
-
-
-def _subsets(hubs: str, weights: str | None = None) -> str:
-    """SQL for the non-empty subsets of an array of hubs; those it is too short for are null."""
-    subsets = []
-    for length in range(1, DEFERRED_HUBS + 1):
-        for places in combinations(range(DEFERRED_HUBS), length):
-            fields = [f"array({', '.join(f'{hubs}[{i}]' for i in places)}) AS hub_set"]
-            if weights:
-                fields.append(f"{' + '.join(f'{weights}[{i}]' for i in places)} AS score")
-            subsets.append(f"if(size({hubs}) > {places[-1]}, struct({', '.join(fields)}), NULL)")
-    return f"array({', '.join(subsets)})"

@@ -19,9 +19,9 @@ from acquaint.operators.graph import (
     surroundings,
     symmetrize_edges,
 )
-from acquaint.operators.introductions import DEFERRED_HUBS, Introductions, with_depth
+from acquaint.operators.introductions import Introductions, with_depth
 from acquaint.operators.ranking import DEFAULT_K, PAIR, top_k, top_k_per_user
-from acquaint.plans.joins import lookup
+from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import checkpoint, observed
 from acquaint.plans.ordering import leading_rows, top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
@@ -60,7 +60,7 @@ def recommend_friends_of_friends(
     graph = measure(counted_arcs(edges if users is None else surroundings(edges, users)))
     parts = graph.frame.selectExpr("src AS dst", "copies AS onward").distinct()
     firsts = _served(graph.frame.withColumnRenamed("src", "user_id"), users)
-    reach = lookup(firsts, parts, ["dst"]).selectExpr(
+    reach = fan_out(firsts, parts, ["dst"]).selectExpr(
         "user_id", "struct(dst AS id, onward AS copies) AS via", "copies * onward AS weight"
     )
     members = graph.view("struct(src AS id, copies) AS via", "dst AS candidate_id")
@@ -120,7 +120,7 @@ def recommend_with_fallback(edges: DataFrame, targets: DataFrame, k: int = DEFAU
     members = lookup(friends.toDF("via", "candidate_id"), accounts, ["candidate_id"])
     introduced = Introductions(reach, members, listed).best(k).drop("rank", "score")
     asks = with_depth(targets.frame, listed.frame, k)
-    popular = leading_rows(asks, accounts.frame, [], tie_order, asker="user_id")
+    popular = leading_rows(asks, accounts.frame, [], tie_order)
     popular = lookup(popular.where("user_id != candidate_id"), listed, PAIR, "left_anti")
 
     merged = (
@@ -162,15 +162,15 @@ def strongest_missing_links(friends: Table, limit: int = 1000) -> DataFrame:
     strongest = [F.desc("score"), "a", "b"]
     followed = found.followed_pairs("user_id < candidate_id").selectExpr(*as_pair)
     leaders, seen = observed(
-        followed.orderBy(*strongest).limit(limit), safe=f"count_if(score > {DEFERRED_HUBS})"
+        followed.orderBy(*strongest).limit(limit), bar=f"if(count(*) = {limit}, min(score), 0)"
     )
-    if found.has_hubs and seen["safe"] < limit:
+    if found.has_hubs:
         # Pairs joined by hubs alone may still qualify. Whoever is in one that does has their own
         # best such pair ahead of it, which leaves at most two users per place to look at.
-        firsts = top_k_per_user(found.hub_pairs(1), 1).selectExpr("user_id", *as_pair)
+        firsts = top_k_per_user(found.hub_pairs(1, seen["bar"]), 1).selectExpr("user_id", *as_pair)
         contenders = firsts.orderBy(*strongest).limit(2 * limit).select("user_id")
         leaders = (
-            leaders.union(found.hub_pairs(limit, contenders).selectExpr(*as_pair))
+            leaders.union(found.hub_pairs(limit, seen["bar"], contenders).selectExpr(*as_pair))
             .groupBy("a", "b")
             .agg(F.expr("max(score) AS score"))
         )

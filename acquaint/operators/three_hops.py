@@ -3,7 +3,8 @@
 Between two non-friends every walk of three steps is a path, so the counts are entries of powers
 of the adjacency matrix. Paths through ordinary users are followed. A giant account would connect
 nearly every two users, so its paths are counted instead: they depend only on how each end stands
-to the giants, and there are far fewer such *profiles* than users.
+to the giants. The users who are friends of the same giants form a *circle*, and all users of one
+circle rank the members of another alike, so the work grows with users times circles.
 """
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,18 @@ from acquaint.arguments import require_positive
 from acquaint.operators.graph import out_degree
 from acquaint.operators.introductions import with_depth
 from acquaint.operators.ranking import DEFAULT_K, PAIR
-from acquaint.plans.joins import fan_out, lookup
+from acquaint.plans.joins import fan_out, lookup, with_each
 from acquaint.plans.lineage import checkpoint
-from acquaint.plans.ordering import Order, leading_rows, top_per_group
+from acquaint.plans.ordering import first_places, positions, top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
 from acquaint.settings import HUB_DEGREE
 
-# Each giant multiplies the number of profiles; paths through any further ones are followed.
-MOST_GIANTS = 4
+# Paths through a giant, from the columns that ``_Ties`` has for the two ends: with the giant in the
+# middle, next to the user, and next to the candidate only.
+_TOTAL = "aggregate({}, 0L, (total, tie) -> total + if(array_contains({}, tie.giant), tie.{}, 0))"
+THROUGH_MIDDLE = "bigint(array_size(array_intersect(direct, their_direct)))"
+THROUGH_FIRST = _TOTAL.format("their_ties", "direct", "shared")
+THROUGH_SECOND = _TOTAL.format("ties", "their_direct", "ordinary")
 
 
 def recommend_three_hop_paths(
@@ -29,35 +34,34 @@ def recommend_three_hop_paths(
     """Every user's ``k`` best non-friends by ``two_hop_weight * paths2 + paths3``."""
     require_positive(k=k)
     friends = measure(friends)
-    order = [F.expr(f"{two_hop_weight} * paths2 + paths3").desc(), "candidate_id"]
+    worth = f"{two_hop_weight} * paths2 + paths3"
 
     def best(pairs: DataFrame) -> DataFrame:
         known = friends.view("src AS user_id", "dst AS candidate_id")
         strangers = lookup(pairs.where("user_id != candidate_id"), known, PAIR, "left_anti")
-        ranked = top_per_group(strangers, ["user_id"], order, k)
+        ranked = top_per_group(strangers, ["user_id"], [F.expr(worth).desc(), "candidate_id"], k)
         return ranked.select("user_id", "rank", "candidate_id", "paths2", "paths3")
 
     giants = _giants(friends)
     if not giants.rows:
         return best(_followed_paths(friends, onward=friends))
 
-    profiles = _Profiles(friends, giants)
+    ties = _Ties(friends, giants)
     ordinary = measure(lookup(friends.frame, giants, ["src"], "left_anti"))
-    followed = best(profiles.add_to(_followed_paths(friends, onward=ordinary)))
+    followed = best(ties.add_to(_followed_paths(friends, onward=ordinary)))
     # An offer lacks the followed paths, so it only stands where the pair has none.
     return best(
         followed.drop("rank")
-        .unionByName(profiles.offers(k, order))
+        .unionByName(ties.offers(k, worth))
         .groupBy(*PAIR)
         .agg(F.expr("max(paths2) AS paths2"), F.expr("max(paths3) AS paths3"))
     )
 
 
 def _giants(friends: Measured) -> Measured:
-    """The largest hubs, as ``src``, that have more friends than the root of the number of links."""
+    """The hubs, as ``src``, that have more friends than the root of the number of links."""
     least = max(HUB_DEGREE.of(friends.frame.sparkSession), (friends.rows / 2) ** 0.5)
-    hubs = out_degree(friends.frame).where(f"degree > {least}")
-    return measure(hubs.orderBy(F.desc("degree"), "src").limit(MOST_GIANTS).select("src"))
+    return measure(out_degree(friends.frame).where(f"degree > {least}").select("src"))
 
 
 def _followed_paths(friends: Measured, onward: Measured) -> DataFrame:
@@ -81,11 +85,12 @@ def _followed_paths(friends: Measured, onward: Measured) -> DataFrame:
     )
 
 
-class _Profiles:
-    """Users grouped by their ties to the giants, and the giants' paths between those groups.
+class _Ties:
+    """How every user within two steps of a giant stands to the giants.
 
-    A tie says whether the user is the giant's friend (``direct``), how many friends they share
-    (``shared``) and how many of those are ``ordinary``. A profile is named by its smallest user.
+    ``direct`` holds the giants who are the user's friends, and a ``circle`` is named by its
+    smallest user. Each of the ``ties`` says how many friends the user has ``shared`` with a
+    ``giant``, and how many of those are ``ordinary``.
     """
 
     def __init__(self, friends: Measured, giants: Measured):
@@ -98,47 +103,56 @@ class _Profiles:
             .union(further.selectExpr("giant", "dst", "2", "is_giant"))
             .groupBy("user_id", "giant")
             .agg(
-                F.expr("count_if(length = 1) AS direct"),
+                F.expr("bool_or(length = 1) AS is_direct"),
                 F.expr("count_if(length = 2) AS shared"),
                 F.expr("count_if(length = 2 AND is_giant IS NULL) AS ordinary"),
             )
             .groupBy("user_id")
             .agg(
-                F.expr("sort_array(collect_list(struct(giant, direct, shared, ordinary))) AS ties")
-            )
-        )
-        profiles = measure(users.groupBy("ties").agg(F.expr("min(user_id) AS profile")))
-        self._users = measure(lookup(users, profiles, ["ties"]).select("user_id", "profile"))
-        self._candidates = self._users.view("user_id AS candidate_id", "profile AS theirs")
-
-        ties = profiles.frame.selectExpr("profile", "inline(ties)")
-        their_ties = ties.toDF("theirs", "giant", "their_direct", "their_shared", "their_ordinary")
-        self._between = measure(
-            fan_out(ties, their_ties, ["giant"], ["profile"])
-            .groupBy("profile", "theirs")
-            .agg(
-                F.expr("sum(direct * their_direct) AS giant2"),
-                F.expr("sum(direct * their_shared + ordinary * their_direct) AS giant3"),
+                F.expr("sort_array(collect_list(giant) FILTER (WHERE is_direct)) AS direct"),
+                F.expr("collect_list(struct(giant, shared, ordinary)) AS ties"),
             )
         )
+        self._circles = measure(users.groupBy("direct").agg(F.expr("min(user_id) AS circle")))
+        self._users = measure(fan_out(users, self._circles, ["direct"]))
+        theirs = [f"{name} AS their_{name}" for name in ("circle", "direct", "ties")]
+        self._candidates = self._users.view("user_id AS candidate_id", *theirs)
 
     def add_to(self, pairs: DataFrame) -> DataFrame:
         """Add the paths through giants to the counts of ``pairs``."""
         pairs = lookup(pairs, self._users, ["user_id"], "left")
-        pairs = lookup(pairs, self._candidates, ["candidate_id"], "left")
-        return lookup(pairs, self._between, ["profile", "theirs"], "left").selectExpr(
+        return lookup(pairs, self._candidates, ["candidate_id"], "left").selectExpr(
             *PAIR,
-            "paths2 + coalesce(giant2, 0) AS paths2",
-            "paths3 + coalesce(giant3, 0) AS paths3",
+            f"paths2 + coalesce({THROUGH_MIDDLE}, 0) AS paths2",
+            f"paths3 + coalesce({THROUGH_FIRST} + {THROUGH_SECOND}, 0) AS paths3",
         )
 
-    def offers(self, k: int, order: Order) -> DataFrame:
-        """For each user, at least their ``k`` best non-friends by paths through giants alone."""
-        asks = checkpoint(with_depth(self._users.frame, self._friends.frame.toDF(*PAIR), k))
-        deepest = asks.groupBy("profile").agg(F.expr("max(depth) AS depth"))
-        wanted = lookup(self._between.frame, deepest, ["profile"])
-        rosters = leading_rows(wanted, self._candidates.frame, ["theirs"], PAIR[1:], "profile")
-        rosters = rosters.selectExpr(
-            "profile", "candidate_id", "giant2 AS paths2", "giant3 AS paths3"
+    def offers(self, k: int, worth: str) -> DataFrame:
+        """For each user, at least their ``k`` best non-friends by paths through giants alone.
+
+        There is a sorted roster for every two circles. A user reads only those whose first member
+        is worth as much as the last one that some roster could fill their list with.
+        """
+        roster = ["circle", "their_circle"]
+        rosters = with_each(self._candidates.frame, self._circles).selectExpr(
+            *roster, "candidate_id", f"{THROUGH_MIDDLE} AS paths2", f"{THROUGH_FIRST} AS paths3"
+        )
+        placed = positions(rosters, roster, [F.expr(worth).desc(), "candidate_id"], "place")
+        heads = placed.where("place = 1").selectExpr(*roster, f"{worth} AS highest")
+        described = self._circles.view("circle AS their_circle", "direct AS their_direct")
+        heads = lookup(heads, described, ["their_circle"])
+
+        users = checkpoint(with_depth(self._users.frame, self._friends.frame.toDF(*PAIR), k))
+        depths = measure(users.select("circle", "depth").distinct())
+        ends = placed.selectExpr(*roster, "place AS depth", f"{worth} AS lowest")
+        ends = lookup(ends, depths, ["circle", "depth"], "left_semi")
+        ranges = fan_out(heads, depths, ["circle"]).join(ends, [*roster, "depth"], "left")
+        asks = (
+            fan_out(users, ranges, ["circle", "depth"], ["user_id"])
+            .selectExpr("user_id", "depth", *roster, "highest", "lowest", f"{THROUGH_SECOND} bonus")
+            .selectExpr("*", "max(lowest + bonus) OVER (PARTITION BY user_id) AS bar")
+            .where("highest + bonus >= greatest(bar, 1)")
         )
-        return leading_rows(asks, rosters, ["profile"], order, "user_id").drop("profile")
+        offers = first_places(checkpoint(asks), placed, roster)
+        offers = offers.selectExpr(*PAIR, "paths2", "paths3 + bonus AS paths3")
+        return offers.where("paths2 + paths3 > 0")
