@@ -1,7 +1,6 @@
 """Iterative algorithms on a symmetric, simple graph: communities, distances and cores."""
 
 import math
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 from acquaint.arguments import require_positive
 from acquaint.operators.components import component_roots
 from acquaint.operators.graph import distinct_users, out_degree, with_self_arcs
-from acquaint.plans.joins import lookup, union_all
-from acquaint.plans.lineage import checkpoint, observed, spool
+from acquaint.plans.joins import fan_out, lookup
+from acquaint.plans.lineage import checkpoint, observed, scratch, spool
 from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
-from acquaint.plans.sizes import measure
+from acquaint.plans.sizes import Measured, measure
 
 
 def label_propagation(friends: DataFrame, iterations: int = 15) -> DataFrame:
@@ -38,23 +37,32 @@ def label_propagation(friends: DataFrame, iterations: int = 15) -> DataFrame:
 def degrees_of_separation(friends: DataFrame, targets: DataFrame) -> DataFrame:
     """``(user_id, node, hops, first_friend_id)`` for everyone whom a target can reach.
 
-    A breadth-first search from all targets at once. In a symmetric graph a step can only lead
-    back into the last two levels, so older levels leave the state as soon as they are saved.
+    Chains of users with two friends are contracted first, so that the search, which runs from all
+    targets at once, crosses a chain of any length in one step. Their members are filled in last.
     """
-    state = distinct_users(targets).selectExpr(
-        "user_id", "user_id AS node", "0L AS hops", "nullif(user_id, user_id) AS first_friend_id"
+    users = measure(distinct_users(targets))
+    direct, leaps = _contracted_chains(measure(friends), users)
+    crossings = direct.union(leaps.where("NOT from_chain")).where("src != dst")
+    junctions = direct.union(leaps).where("NOT from_chain").select("src").distinct()
+    steps = crossings.select("src", "dst", "length", "first")
+    state = users.frame.selectExpr(
+        "user_id",
+        "user_id AS node",
+        "0L AS hops",
+        "nullif(user_id, user_id) AS first_friend_id",
+        "true AS is_new",
     )
-    found = []
-    with Routes(with_self_arcs(friends)) as routes:
-        for start in count(step=STEPS_PER_CHECKPOINT):
-            end = start + STEPS_PER_CHECKPOINT
-            for hops in range(start, end):
-                state = _next_level(routes, state, hops)
-            state, seen = observed(state, frontier=f"count_if(hops = {end})")
-            found.append(state.where(f"hops > {start}"))
-            if not seen["frontier"]:
-                return union_all(found)
-            state = state.where(f"hops >= {end - 1}")
+    with Routes(steps.union(junctions.selectExpr("src", "src", "0L", "NULL"))) as routes:
+        while True:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                sent = routes.send(state).where("is_new OR length = 0")
+                state = _shortest(routes.deliver(sent))
+            state, seen = observed(state, improved="count_if(is_new)")
+            if not seen["improved"]:
+                break
+    inward = leaps.where("from_chain").selectExpr("dst AS node", "src", "length", "last AS first")
+    entered = fan_out(state, inward, ["node"]).drop("node").withColumnRenamed("src", "node")
+    return state.union(_shortest(entered)).where("hops > 0").drop("is_new")
 
 
 def core_numbers(friends: DataFrame) -> DataFrame:
@@ -82,13 +90,45 @@ def core_numbers(friends: DataFrame) -> DataFrame:
     )
 
 
-def _next_level(routes: Routes, state: DataFrame, hops: int) -> DataFrame:
-    arrivals = routes.deliver(routes.send(state).where(f"is_self OR hops = {hops}"))
-    kept = "min(first_friend_id) FILTER (WHERE is_self)"
-    offered = "min(coalesce(first_friend_id, node))"
-    return arrivals.groupBy("user_id", "node").agg(
-        F.expr("min(if(is_self, hops, hops + 1)) AS hops"),
-        F.expr(f"if(bool_or(is_self), {kept}, {offered}) AS first_friend_id"),
+def _contracted_chains(friends: Measured, users: Measured) -> tuple[DataFrame, DataFrame]:
+    """The arcs between junctions, and every other arc extended to the junction that it leads to.
+
+    A junction is one of the ``users`` or anyone without exactly two friends. An extended arc has
+    a ``length``, the ``first`` vertex after its source and the ``last`` before its end. Each pass
+    doubles the lengths; a ring without a junction is unreachable and is dropped.
+    """
+    inner = out_degree(friends.frame).where("degree = 2").selectExpr("src AS user_id")
+    inner = measure(lookup(inner, users, ["user_id"], "left_anti"))
+    marked = friends.frame
+    for end, mark in (("src", "from_chain"), ("dst", "is_open")):
+        marked = lookup(marked, inner.view(f"user_id AS {end}", f"true AS {mark}"), [end], "left")
+    start, end = ["src", "first", "from_chain"], ["dst", "last", "is_open"]
+    marked = marked.fillna(False).selectExpr("*", "dst AS first", "src AS last")
+    marked = checkpoint(marked.selectExpr(*start, *end, "1L AS length"))
+
+    leaps, open_before = marked.where("from_chain OR is_open"), math.inf
+    with scratch(marked.sparkSession) as store:
+        while True:
+            heads = leaps.where("is_open").selectExpr(*start, "length", "dst via", "last back")
+            tails = leaps.where("from_chain")
+            tails = tails.selectExpr(*end, "length AS more", "src AS via", "first AS onward")
+            longer = heads.join(tails, "via").where("onward != back")
+            longer = longer.selectExpr(*start, *end, "length + more")
+            leaps, seen = observed(
+                leaps.where("NOT is_open").union(longer), store, n_open="count_if(is_open)"
+            )
+            if seen["n_open"] in (0, open_before):
+                break
+            open_before = seen["n_open"]
+        return marked.where("NOT (from_chain OR is_open)"), spool(leaps.where("NOT is_open"))
+
+
+def _shortest(arrivals: DataFrame) -> DataFrame:
+    """The best way to each node; one that was known before wins a tie."""
+    way = "struct(hops + length hops, coalesce(first_friend_id, first) via, length > 0 new)"
+    best = arrivals.groupBy("user_id", "node").agg(F.expr(f"min({way}) AS way"))
+    return best.selectExpr(
+        "user_id", "node", "way.hops", "way.via AS first_friend_id", "way.new AS is_new"
     )
 
 
