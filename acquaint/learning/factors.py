@@ -13,19 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.functions.scores import double
-from acquaint.operators.graph import confirmed_friendships, distinct_users, with_self_arcs
+from acquaint.operators.graph import (
+    confirmed_friendships,
+    distinct_users,
+    neighbors_of,
+    with_self_arcs,
+)
 from acquaint.operators.introductions import with_depth
 from acquaint.operators.propagation import label_propagation
 from acquaint.operators.ranking import DEFAULT_K, PAIR, top_k_per_user
 from acquaint.operators.recommenders import RECOMMENDATION
-from acquaint.plans.joins import fan_out, lookup
-from acquaint.plans.lineage import checkpoint, spool
-from acquaint.plans.ordering import leading_rows, top_per_group
+from acquaint.plans.joins import fan_out, lookup, union_all
+from acquaint.plans.lineage import checkpoint, scratch, spool
+from acquaint.plans.ordering import leading_rows, positions
 from acquaint.plans.sizes import Measured, Table, measure
+from acquaint.settings import HUB_DEGREE
 from acquaint.sources.tables import write_table
 
 SEEDING_ITERATIONS = 3
 
+# How much deeper the rosters are read for the users whose lists are not yet certain.
+DEEPENING = 4
+
 # Smoothing that keeps a loading positive even if its factor explains none of the user's links.
 PRIOR_ENDS = 0.01
 
@@ -39,39 +48,26 @@ def run_factor_model(
     return recommend_by_factors(factors, friends, targets, k)
 
 
-def learn_factors(
-    friends: Table, iterations: int = 3, factors_per_user: int = 6, users_per_factor: int = 200
-) -> DataFrame:
+def learn_factors(friends: Table, iterations: int = 3) -> DataFrame:
     """The non-zero entries ``(user_id, factor, loading)``, learned from a symmetric graph.
 
-    Factors start from the communities of a short label propagation. Every user takes part in the
-    ``factors_per_user`` that are most common around them, and a community with more members than
-    ``users_per_factor`` becomes several factors.
+    Factors start from the communities of a short label propagation. Every user takes part in
+    their own community and in those of all their friends.
     """
     friends = measure(friends)
     seeds = label_propagation(friends.frame, SEEDING_ITERATIONS)
     seeds = seeds.selectExpr("user_id AS dst", "community_id AS factor")
     ends = (
-        lookup(with_self_arcs(friends.frame), seeds, ["dst"])
+        fan_out(with_self_arcs(friends.frame), seeds, ["dst"])
         .groupBy(F.expr("src AS user_id"), "factor")
         .agg(F.expr("double(count(*)) AS ends"))
     )
-    ends = top_per_group(ends, ["user_id"], [F.desc("ends"), "factor"], factors_per_user)
-
-    factors = _loadings(_split_crowded(checkpoint(ends), users_per_factor))
-    links = friends.frame.where("src < dst")
-    for _ in range(iterations):
-        first = lookup(links, factors.view("user_id AS src", "factor", "loading AS first"), ["src"])
-        both = lookup(first, factors.view("user_id AS dst", "factor", "loading"), ["dst", "factor"])
-        explained = "try_divide(first * loading, sum(first * loading) OVER (PARTITION BY src, dst))"
-        factors = _loadings(
-            both.selectExpr("src", "dst", "factor", f"{explained} AS share")
-            .selectExpr("explode(array(src, dst)) AS user_id", "factor", "share")
-            .union(factors.frame.selectExpr("user_id", "factor", double(PRIOR_ENDS)))
-            .groupBy("user_id", "factor")
-            .agg(F.expr("sum(share) AS ends"))
-        )
-    return factors.frame
+    with scratch(ends.sparkSession) as store:
+        ends = store(ends)
+        links = store(_shared_factors(friends, ends))
+        for _ in range(iterations):
+            ends = store(_explained_ends(links, measure(_loadings(ends), store)))
+        return spool(_loadings(ends))
 
 
 def recommend_by_factors(
@@ -79,34 +75,91 @@ def recommend_by_factors(
 ) -> DataFrame:
     """For each target with a friend, the ``k`` non-friends with the highest inner product.
 
-    Everyone else scores 0, so short lists are filled with the smallest ids.
+    Each factor's members are sorted by loading, and users read those rosters ever deeper until
+    nobody unread can beat their list (Fagin, Lotem and Naor, 2003). Everyone who shares no
+    factor scores 0, so short lists are filled with the smallest ids.
     """
     factors, friends = measure(factors), measure(friends)
-    listed = lookup(friends.frame.toDF(*PAIR), distinct_users(targets), ["user_id"], "left_semi")
-    listed = measure(listed)
-    users = listed.frame.select("user_id").distinct()
-
-    others = factors.view("user_id AS candidate_id", "factor", "loading AS theirs")
-    terms = fan_out(factors.frame.join(users, "user_id"), others, ["factor"], ["user_id"])
+    listed = measure(neighbors_of(friends.frame, distinct_users(targets)).toDF(*PAIR))
+    members = factors.frame.selectExpr("factor", "user_id AS candidate_id", "loading AS theirs")
+    rosters = measure(positions(members, ["factor"], [F.desc("theirs"), "candidate_id"], "place"))
+    users = measure(listed.frame.select("user_id").distinct())
     everyone = friends.frame.selectExpr("src AS candidate_id").distinct()
-    fillers = leading_rows(with_depth(users, listed.frame, k), everyone, [], PAIR[1:], "user_id")
-    scores = (
-        terms.selectExpr(*PAIR, "loading * theirs AS term")
-        .union(fillers.selectExpr(*PAIR, "0D"))
-        .where("user_id != candidate_id")
-        .groupBy(*PAIR)
-        .agg(F.expr("sum(term) AS score"))
+    fillers = leading_rows(with_depth(users.frame, listed.frame, k), everyone, [], PAIR[1:])
+
+    found = [_unlisted(fillers, listed).selectExpr(*PAIR, "0D AS score")]
+    depth = HUB_DEGREE.of(targets.sparkSession) + 1
+    while users.rows:
+        own = lookup(factors.frame, users, ["user_id"], "left_semi")
+        best, users = _read_rosters(own, rosters, listed, depth, k)
+        found.append(lookup(best, users, ["user_id"], "left_anti").drop("rank"))
+        depth *= DEEPENING
+    scores = union_all(found).groupBy(*PAIR).agg(F.expr("max(score) AS score"))
+    return top_k_per_user(scores, k).select(*RECOMMENDATION)
+
+
+def _read_rosters(
+    own: DataFrame, rosters: Measured, listed: Measured, depth: int, k: int
+) -> tuple[DataFrame, Measured]:
+    """The best of the first ``depth`` on each user's rosters, and the users who must read on.
+
+    Somebody unread scores at most as much as the next member of every unfinished roster would
+    together, and to score just that they must follow each of those members in the order of ids.
+    """
+    upcoming = rosters.frame.where(f"place = {depth + 1}")
+    upcoming = upcoming.selectExpr("factor", "candidate_id AS next_id", "theirs AS next_loading")
+    own = checkpoint(lookup(own, upcoming, ["factor"], "left"))
+    unfinished = own.where("next_id IS NOT NULL")
+
+    read = fan_out(own, rosters.frame.where(f"place <= {depth}"), ["factor"], ["user_id"])
+    whole = F.expr("sum(if(next_id IS NULL, loading * theirs, 0)) AS term")
+    met = checkpoint(_unlisted(read.groupBy(*PAIR).agg(whole), listed))
+    asked = fan_out(met, unfinished.select("user_id", "factor", "loading"), ["user_id"])
+    rest = lookup(asked, rosters, ["factor", "candidate_id"]).selectExpr(*PAIR, "loading * theirs")
+    scores = met.union(rest).groupBy(*PAIR).agg(F.expr("sum(term) AS score"))
+    best = checkpoint(top_k_per_user(scores, k))
+
+    bounds = unfinished.groupBy("user_id").agg(
+        F.expr("sum(loading * next_loading) AS bound"), F.expr("max(next_id) AS next_id")
+    )
+    is_settled = "score > bound OR score = bound AND candidate_id <= next_id"
+    judged = bounds.join(best.where(f"rank = {k}"), "user_id", "left")
+    return best, measure(judged.where(f"({is_settled}) IS NOT TRUE").select("user_id"), spool)
+
+
+def _unlisted(pairs: DataFrame, listed: Measured) -> DataFrame:
+    return lookup(pairs.where("user_id != candidate_id"), listed, PAIR, "left_anti")
+
+
+def _shared_factors(friends: Measured, memberships: DataFrame) -> DataFrame:
+    """Each link with every factor that both ends have, tried from the end that has fewer."""
+    counts = measure(memberships.groupBy("user_id").count())
+    links = friends.frame
+    for end in ("src", "dst"):
+        links = fan_out(links, counts.view(f"user_id AS {end}", f"count AS at_{end}"), [end])
+    links = links.where("at_src < at_dst OR at_src = at_dst AND src < dst").select("src", "dst")
+    tried = fan_out(links, memberships.selectExpr("user_id AS src", "factor"), ["src"])
+    others = memberships.selectExpr("user_id AS dst", "factor")
+    return fan_out(tried, others, ["dst", "factor"])
+
+
+def _explained_ends(links: DataFrame, factors: Measured) -> DataFrame:
+    """Share each link out among its factors, and add up each user's link ``ends`` per factor."""
+    for end in ("src", "dst"):
+        loadings = factors.view(f"user_id AS {end}", "factor", f"loading AS at_{end}")
+        links = fan_out(links, loadings, [end, "factor"])
+    share = "try_divide(at_src * at_dst, sum(at_src * at_dst) OVER (PARTITION BY src, dst))"
+    return (
+        links.selectExpr("src", "dst", "factor", f"{share} AS share")
+        .selectExpr("explode(array(src, dst)) AS user_id", "factor", "share")
+        .union(factors.frame.selectExpr("user_id", "factor", double(PRIOR_ENDS)))
+        .groupBy("user_id", "factor")
+        .agg(F.expr("sum(share) AS ends"))
     )
-    return top_k_per_user(lookup(scores, listed, PAIR, "left_anti"), k).select(*RECOMMENDATION)
-
-
-def _split_crowded(ends: DataFrame, size: int) -> DataFrame:
-    parts = ends.groupBy("factor").agg(F.expr(f"ceil(count(*) / {size}) AS parts"))
-    part = "xxhash64(factor, pmod(xxhash64(user_id), parts)) AS factor"
-    return lookup(ends, parts, ["factor"]).selectExpr("user_id", part, "ends")
 
 
-def _loadings(ends: DataFrame) -> Measured:
+def _loadings(ends: DataFrame) -> DataFrame:
     """The most likely loadings, given how many of a user's link ends each factor explains."""
-    loading = "ends / sqrt(sum(ends) OVER (PARTITION BY factor)) AS loading"
-    return measure(ends.selectExpr("user_id", "factor", loading), spool)
+    totals = ends.groupBy("factor").agg(F.expr("sum(ends) AS total"))
+    scaled = fan_out(ends, totals, ["factor"])
+    return scaled.selectExpr("user_id", "factor", "ends / sqrt(total) AS loading")

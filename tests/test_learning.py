@@ -137,6 +137,18 @@ def test_factor_scores_are_inner_products(spark):
     }
 
 
+def test_large_communities_give_the_exact_top_five(either_strategy):
+    spark, draw = either_strategy, np.random.default_rng(0)
+    loadings = draw.integers(1, 40, (1_000, 3)) * (draw.random((1_000, 3)) < [1, 0.7, 0.1])
+    entries = [(int(u), int(f), float(loadings[u, f])) for u, f in zip(*loadings.nonzero())]
+    learned = frame(spark, "user_id bigint, factor bigint, loading double", entries)
+    friends = edges_of(spark, [(user, user ^ 1) for user in range(1_000)])
+    found = lists(factors.recommend_by_factors(learned, friends, users_of(spark, list(range(60)))))
+    for user, scores in enumerate(loadings[:60] @ loadings.T):
+        strangers = [c for c in np.argsort(-scores, kind="stable") if c not in (user, user ^ 1)]
+        assert found[user] == [(candidate, scores[candidate]) for candidate in strangers[:5]]
+
+
 @on(learning.user_embeddings, "sf0.01", "odd")
 def test_every_user_with_a_friend_gets_a_unit_vector(outcome):
     degrees = outcome.rows(sql.CONFIRMED_FRIENDS, sql.DEGREES, "FROM degrees ORDER BY 1")
@@ -190,6 +202,15 @@ def test_supervised_walk_beats_the_plain_walk(outcome):
     )
 
 
+def test_the_walk_learns_from_a_friend_behind_a_mass_lister(cluster):
+    listings = [(0, 1, 1.0, None), *((1, n, 9.0 if n == 2 else 1.0, None) for n in range(2, 1_003))]
+    arcs = supervised_walk.describe_arcs(frame(cluster, SCHEMAS["edges"], listings))
+    truth = frame(cluster, "user_id bigint, friend_id bigint", [(0, 2)])
+    value, gradient, _ = supervised_walk.WalkLikelihood(arcs, truth).at(np.zeros(4))
+    assert value == pytest.approx(-np.log(1_001))
+    assert gradient[0] == pytest.approx(np.log(5) * 1_000 / 1_001)
+
+
 def test_walk_gradient_matches_finite_differences(spark, data_dirs):
     arcs = supervised_walk.describe_arcs(read_table(spark, data_dirs["odd"], "edges"))
     truth = read_table(spark, data_dirs["odd"], "heldout_links")

@@ -1,9 +1,11 @@
 """Behaviour under skew, on long chains, and the shape of plans."""
 
 import re
-from itertools import pairwise
+from functools import partial
+from itertools import combinations, pairwise
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from acquaint.learning import factors
 from acquaint.operators import (
     components,
     graph,
+    hub_groups,
+    introductions,
+    pairs,
     propagation,
     ranking,
     recommenders,
@@ -22,7 +27,7 @@ from acquaint.plans import joins, lineage, ordering, sizes
 from acquaint.plans.routes import Routes
 from acquaint.settings import BROADCAST_BYTES
 from acquaint.sources.tables import read_table
-from tests.frames import SOCIAL, edges_of, lists, parse_arcs, rows
+from tests.frames import SOCIAL, edges_of, lists, parse_arcs, rows, users_of
 from tests.stops import link_events
 
 
@@ -91,10 +96,82 @@ def test_triangles_pair_nobody_through_a_hub(spark):
     assert rows(counts.where("triangles > 0"), "user_id", "degree") == [(0, 32_000), (1, 2), (2, 2)]
 
 
-def test_everyone_around_a_hub_gets_a_factor_of_bounded_size(spark):
-    learned = factors.learn_factors(graph.friendships(star(spark, 3_000)), iterations=1)
-    assert learned.select("user_id").distinct().count() == 3_001
-    assert max(size for _, size in rows(learned.groupBy("factor").count())) < 300
+def test_factors_keep_whole_communities_and_every_membership(spark):
+    cliques = [(n + a, n + b) for n in range(4_000, 4_050, 5) for a, b in combinations(range(5), 2)]
+    bridges = [(9_000, n) for n in range(4_004, 4_050, 5)]
+    edges = star(spark, 3_000).union(edges_of(spark, cliques + bridges))
+    learned = factors.learn_factors(graph.friendships(edges), iterations=1)
+    assert rows(learned.where("user_id <= 3000").groupBy("factor").count(), "count") == [(3_001,)]
+    assert learned.where("user_id = 9000").count() == 10
+
+
+def around_six_hubs(users: int) -> list[tuple[int, int]]:
+    """Users who each have one neighbour and all of six hubs, or all but one."""
+    people = range(10, 10 + users)
+    hubs = [(user, hub) for user in people for hub in range(6) if hub != user % 7]
+    return hubs + [(user, user + 1) for user in people[::2]]
+
+
+def joined_rows(monkeypatch, run) -> int:
+    """The rows that all many-to-many joins inside ``run`` produce."""
+    sizes = []
+
+    def counted(*arguments):
+        joined = joins.fan_out(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    for module in (hub_groups, introductions, ordering, three_hops):
+        monkeypatch.setattr(module, "fan_out", counted)
+    run()
+    return sum(sizes)
+
+
+@pytest.mark.parametrize(
+    "recommend", [recommenders.most_mutual_friends, three_hops.recommend_three_hop_paths]
+)
+def test_work_around_six_hubs_grows_in_line_with_the_users(spark, monkeypatch, recommend):
+    graphs = [graph.friendships(edges_of(spark, around_six_hubs(n))) for n in (2_000, 4_000)]
+    fewer, more = (joined_rows(monkeypatch, partial(recommend, friends)) for friends in graphs)
+    assert more < 2.3 * fewer
+
+
+def test_lists_around_six_hubs_are_exact(spark):
+    arcs = around_six_hubs(600)
+    linked = np.zeros((610, 610))
+    for a, b in arcs:
+        linked[a, b] = linked[b, a] = 1
+    friends, two = graph.friendships(edges_of(spark, arcs)), linked @ linked
+    for recs, scores in (
+        (recommenders.most_mutual_friends(friends), two),
+        (three_hops.recommend_three_hop_paths(friends), 20 * two + two @ linked),
+    ):
+        allowed = scores * (1 - linked - np.eye(610))
+        assert rows(recs, "user_id", "rank", "candidate_id") == [
+            (user, rank, candidate)
+            for user, own in enumerate(allowed)
+            for rank, candidate in enumerate(np.argsort(-own, kind="stable")[:5], 1)
+            if own[candidate]
+        ]
+
+
+def test_excluding_friends_starts_no_job(spark):
+    spark.sparkContext.setJobGroup("excluding", "")
+    edges = edges_of(spark, SOCIAL)
+    pairs.exclude_friends(edges.toDF("user_id", "candidate_id"), edges)
+    joins.lookup(edges, graph.out_degree(edges), ["src"])
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("excluding")
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
+def test_hot_keys_are_split_without_adaptive_execution(spark, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set(BROADCAST_BYTES.key, broadcast_bytes)
+    edges = star(session, 40_000).toDF("dst", "src")
+    joined = lineage.checkpoint(joins.fan_out(edges, graph.out_degree(edges), ["src"], ["src"]))
+    assert joined.count() == 40_000 and largest_share(joined) < 0.55
 
 
 def test_a_crowded_key_is_joined_whole_across_tasks(cluster):
@@ -156,6 +233,20 @@ def test_long_chains_take_few_passes(spark):
     assert rows(cores.groupBy("core_number").count()) == [(1, 3_002), (2, 12_000)]
 
 
+def test_distances_along_long_chains_take_few_steps(spark, monkeypatch):
+    ring, tail = [*range(1_000), 0], [0, *range(5_001, 6_001)]
+    edges = edges_of(spark, [*pairwise(ring), *pairwise(tail), *pairwise([-1, -2, -3, -1])])
+    steps, send = [], Routes.send
+    monkeypatch.setattr(Routes, "send", lambda *arguments: steps.append(1) or send(*arguments))
+    found = propagation.degrees_of_separation(graph.friendships(edges), users_of(spark, [500]))
+    assert len(steps) <= 6
+    assert rows(found, "node", "hops", "first_friend_id") == [
+        *((node, 500 - node, 499) for node in range(500)),
+        *((node, node - 500, 501) for node in range(501, 1_000)),
+        *((node, node - 4_500, 499) for node in tail[1:]),
+    ]
+
+
 def test_a_long_chain_inside_the_core_takes_few_passes(spark):
     fan = star(spark, 3_000).union(edges_of(spark, list(pairwise(range(1, 3_001)))))
     cores = propagation.core_numbers(graph.friendships(fan))
