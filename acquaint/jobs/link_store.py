@@ -23,7 +23,7 @@ class LinkStore:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.arcs = UpsertTable(spark, f"{output}/arcs", ARC_SCHEMA, keys=ARC)
+        self.arcs = UpsertTable(spark, f"{output}/arcs", ARC_SCHEMA, keys=ARC, bucketed=True)
         self.rejected = AppendTable(
             spark, f"{output}/rejected_events", f"{SCHEMAS['link_events']}, reason string"
         )

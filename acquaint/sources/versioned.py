@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acquaint.plans.joins import lookup
-from acquaint.plans.sizes import Table, measure
+from acquaint.plans.sizes import Measured, Table, measure
 from acquaint.sources.files import claim, is_complete, matching_paths, replacing
 from acquaint.sources.tables import literal_table
 
-# Keyed tables also store their whole content this often, so that a read never merges more folders.
+# Keyed tables and logs are compacted this often, so that a read opens few folders.
 VERSIONS_PER_SNAPSHOT = 32
 
+KEY_BUCKETS = 32
+DAY_MICROS = 24 * 3600 * 10**6
+
 
 class AppendTable:
     """A table to which each version adds rows."""
@@ -38,7 +41,7 @@ class AppendTable:
 
     def write(self, version: int, changes: DataFrame) -> None:
         """Store ``changes`` as ``version``, unless that version is already complete."""
-        self._write_once(changes, f"{self.path}/version={version}")
+        self._write_once(changes, f"{self.path}/version={version}", self._partition(version))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` wrote."""
@@ -52,33 +55,93 @@ class AppendTable:
         rows = self._scan(self.path, self._complete(self.path, up_to))
         return _narrowed(rows, matching).select(*self.columns)
 
+    def _partition(self, version: int) -> str | None:
+        """SQL for the part of ``version`` that a row goes to, if it is partitioned."""
+        return None
+
     def _complete(self, folder: str, up_to: int | None = None) -> list[int]:
         markers = matching_paths(self.spark, f"{folder}/version=*/_SUCCESS")
         found = (int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return sorted(version for version in found if up_to is None or version <= up_to)
 
-    def _scan(self, folder: str, versions: Sequence[int]) -> DataFrame:
+    def _scan(self, folder: str, versions: Sequence[int], parts: str = "true") -> DataFrame:
+        """Read versions. Of those that are partitioned, only the ``parts`` are opened."""
         schema = f"{self._schema}, version bigint"
         if not versions:
             return literal_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/version={version}" for version in versions))
-
-    def _write_once(self, rows: DataFrame, folder: str) -> None:
-        if not is_complete(self.spark, folder):
-            claim(self.spark, self.path)
-            typed = rows.to(T.StructType.fromDDL(self._schema))
+        reader = self.spark.read.schema(f"{schema}, part bigint").option("basePath", folder)
+        rows = reader.parquet(*(f"{folder}/version={version}" for version in versions))
+        return rows.where(f"part IS NULL OR {parts}").drop("part")
+
+    def _write_once(self, rows: DataFrame, folder: str, partition: str | None = None) -> None:
+        if is_complete(self.spark, folder):
+            return
+        claim(self.spark, self.path)
+        typed = rows.to(T.StructType.fromDDL(self._schema))
+        if partition is None:
             replacing(typed).parquet(folder)
+        else:
+            parted = typed.withColumn("part", F.expr(partition)).hint("rebalance", "part")
+            writer = replacing(parted).option("partitionOverwriteMode", "static")
+            writer.partitionBy("part").parquet(folder)
+
+
+class EventLog(AppendTable):
+    """An append table that is partitioned by the day of the column ``time`` and read by span.
+
+    Versions come in order, from 1. Every so often the latest ones are merged into a segment, of
+    as many versions as the largest power of two that divides the last. So a row is rewritten a
+    logarithmic number of times, and a read opens a logarithmic number of segments.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+        super().__init__(spark, path, schema)
+        self._micros, self._segments = f"unix_micros({time})", f"{path}/segments"
+
+    def write(self, version: int, changes: DataFrame) -> None:
+        """Store ``changes`` as ``version``, and from time to time a segment as well."""
+        super().write(version, changes)
+        if version % VERSIONS_PER_SNAPSHOT == 0:
+            rows = self._between(version & (version - 1), version)
+            self._write_once(rows, f"{self._segments}/version={version}", self._partition(version))
+
+    def since(self, first_micros: int, up_to: int) -> DataFrame:
+        """The rows from an instant on, as of version ``up_to``. Earlier days are not opened."""
+        rows = self._between(0, up_to, f"part >= {first_micros}L DIV {DAY_MICROS}")
+        return rows.where(f"{self._micros} >= {first_micros}")
+
+    def _partition(self, version: int) -> str:
+        return f"{self._micros} DIV {DAY_MICROS}"
+
+    def _between(self, after: int, up_to: int, parts: str = "true") -> DataFrame:
+        merged, segments, singles = set(self._complete(self._segments, up_to)), [], []
+        while up_to > after:
+            (segments if up_to in merged else singles).append(up_to)
+            up_to = up_to & (up_to - 1) if up_to in merged else up_to - 1
+        recent = self._scan(self.path, list(filter(self.has, singles)), parts)
+        return recent.union(self._scan(self._segments, segments, parts)).drop("version")
 
 
 class _KeyedTable(AppendTable):
-    """A table with one row per key. A key exists while one of its merged values is set."""
+    """A table with one row per key. A key exists while one of its merged values is set.
+
+    If it is ``bucketed``, version 0 and the snapshots are partitioned by a hash of the first key,
+    and a read of some keys opens only their buckets.
+    """
 
     _merge: str
     _is_set: str
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        bucketed: bool = False,
+    ):
         super().__init__(spark, path, schema)
+        self._bucket = f"pmod(xxhash64(string({keys[0]})), {KEY_BUCKETS})" if bucketed else None
         self.keys = list(keys)
         self.values = [name for name in self.columns if name not in keys]
         self._snapshots = f"{path}/snapshots"
@@ -87,17 +150,21 @@ class _KeyedTable(AppendTable):
         """Store ``changes`` as ``version``, and from time to time a snapshot as well."""
         super().write(version, changes)
         if version and version % VERSIONS_PER_SNAPSHOT == 0:
-            self._write_once(self.read(version), f"{self._snapshots}/version={version}")
+            snapshot = f"{self._snapshots}/version={version}"
+            self._write_once(self.read(version), snapshot, self._bucket)
 
     def read(self, up_to: int | None = None, matching: Table | None = None) -> DataFrame:
         """As for ``AppendTable``. Only the keys that are asked for, or have changed, are merged."""
         versions = self._complete(self.path, up_to)
         snapshot = self._complete(self._snapshots, up_to)[-1:]
         start = snapshot or versions[:1]
-        base = self._scan(self._snapshots if snapshot else self.path, start)
+        keys = None if matching is None else measure(matching)
+        base = self._scan(self._snapshots if snapshot else self.path, start, self._buckets_of(keys))
         later = self._scan(self.path, [version for version in versions if version > start[0]])
-        if matching is not None:
-            rows = self._merged(_narrowed(base.union(later), matching))
+        if keys is not None:
+            rows = self._merged(_narrowed(base.union(later), keys))
+        elif start == versions[-1:]:
+            rows = base
         else:
             changed = measure(later.select(*self.keys).distinct())
             untouched = lookup(base, changed, self.keys, "left_anti").drop("version")
@@ -105,6 +172,15 @@ class _KeyedTable(AppendTable):
         exists = " OR ".join(self._is_set.format(name) for name in self.values)
         return rows.where(exists).select(*self.columns)
 
+    def _partition(self, version: int) -> str | None:
+        return None if version else self._bucket
+
+    def _buckets_of(self, keys: Measured | None) -> str:
+        if keys is None or self._bucket is None or self.keys[0] not in keys.frame.columns:
+            return "true"
+        buckets = keys.frame.selectExpr(f"collect_set({self._bucket})").first()[0]
+        return f"part IN ({', '.join(map(str, [-1, *buckets]))})"
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         merged = [F.expr(f"{self._merge.format(name)} AS {name}") for name in self.values]
         return rows.groupBy(*self.keys).agg(*merged)
@@ -116,11 +192,11 @@ class UpsertTable(_KeyedTable):
     _merge = "max_by({}, version)"
     _is_set = "{} IS NOT NULL"
 
-    def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
-        """Store the upserts and deletes that turn the rows ``old`` into the rows ``new``."""
+    def differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The upserts and deletes that turn the rows ``old`` into the rows ``new``."""
         before = old.selectExpr(*self.keys, f"struct({', '.join(self.values)}) AS before")
         differs = " OR ".join(f"NOT before.{name} <=> {name}" for name in self.values)
-        self.write(version, new.join(before, self.keys, "full").where(differs))
+        return new.join(before, self.keys, "full").where(differs).select(*self.columns)
 
 
 class CounterTable(_KeyedTable):

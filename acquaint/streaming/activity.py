@@ -12,7 +12,7 @@ from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import top_per_group
 from acquaint.plans.sizes import measure
-from acquaint.sources.versioned import AppendTable, UpsertTable
+from acquaint.sources.versioned import EventLog, UpsertTable
 from acquaint.streaming.base import StreamJob
 
 HOUR = timedelta(hours=1)
@@ -111,15 +111,15 @@ class ListingBursts(StreamJob):
     ):
         super().__init__(spark, output)
         self._gap, self._burst_size = gap, burst_size
-        self.adds = AppendTable(
-            spark, f"{output}/adds", "user_id bigint, dst bigint, event_time timestamp"
-        )
+        add_schema = "user_id bigint, dst bigint, event_time timestamp"
+        self.adds = EventLog(spark, f"{output}/adds", add_schema, time="event_time")
         self.sessions = UpsertTable(
             spark,
             f"{output}/sessions",
             "user_id bigint, first_at timestamp, last_at timestamp, "
             "n_adds bigint, n_listed bigint, is_burst boolean",
             keys=["user_id", "first_at"],
+            bucketed=True,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -135,11 +135,12 @@ class ListingBursts(StreamJob):
         reopened = checkpoint(lookup(stored, active, ["user_id"]).where(in_reach))
 
         starts = active.frame.union(reopened.select("user_id", "first_at"))
-        starts = starts.groupBy("user_id").agg(F.expr("min(since) AS since"))
-        recent = lookup(self.adds.read(version), starts, ["user_id"]).where("event_time >= since")
-        fresh = listing_sessions(recent.drop("since"), self._gap)
+        starts = measure(starts.groupBy("user_id").agg(F.expr("min(since) AS since")))
+        earliest = starts.frame.selectExpr("unix_micros(coalesce(min(since), now()))").first()[0]
+        recent = lookup(self.adds.since(earliest, version), starts, ["user_id"])
+        fresh = listing_sessions(recent.where("event_time >= since").drop("since"), self._gap)
         marked = fresh.selectExpr("*", f"n_listed >= {self._burst_size} AS is_burst")
-        self.sessions.replace(version, old=reopened, new=marked)
+        self.sessions.write(version, self.sessions.differences(old=reopened, new=marked))
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -10,7 +10,7 @@ from acquaint.operators.events import ARC, friendships_before_and_after
 from acquaint.operators.graph import both_ways, linked_pairs
 from acquaint.operators.pairs import mutual_friend_counts
 from acquaint.plans.concurrency import run_together
-from acquaint.plans.joins import fan_out, lookup
+from acquaint.plans.joins import fan_out
 from acquaint.plans.lineage import checkpoint
 from acquaint.sources.scans import (
     REJECTED_LINES_SCHEMA,
@@ -24,6 +24,7 @@ from acquaint.walks.stationary import normalized, settle
 from acquaint.walks.steps import DEFAULT_SHARE
 
 FRIENDSHIP_SCHEMA = "a bigint, b bigint, was_confirmed boolean, last_event_time timestamp"
+FRIEND_SCHEMA = "src bigint, dst bigint, are_friends boolean"
 
 
 class EdgeFileIngest(StreamJob):
@@ -105,23 +106,32 @@ class ConfirmedFriendships(StreamJob):
 
 
 class MutualFriendCounts(ConfirmedFriendships):
-    """Also keeps every pair's number of shared friends, by adding what each batch changes."""
+    """Also keeps every pair's number of shared friends, by adding what each batch changes.
+
+    Friend lists are stored in buckets by user, and a batch reads those of the users it touches.
+    """
 
     def __init__(self, edges: DataFrame, output: str):
         super().__init__(edges, output)
         self.counts = CounterTable(
             self.spark, f"{output}/counts", "a bigint, b bigint, n_mutual bigint", keys=["a", "b"]
         )
+        self.friends = UpsertTable(
+            self.spark, f"{output}/friends", FRIEND_SCHEMA, keys=ARC, bucketed=True
+        )
+        self.friends.write(0, both_ways(self.friendships.changes(0), "true AS are_friends"))
         if not self.counts.has(0):
             self.counts.write(0, mutual_friend_counts(both_ways(self.friendships.changes(0))))
 
     def apply(self, version: int, batch: DataFrame) -> None:
         pairs = checkpoint(self._merged_pairs(version, batch))
         flips = pairs.where("were_friends != are_friends")
+        entries = both_ways(flips, "nullif(are_friends, false) AS are_friends")
         run_together(
             self.spark,
             [
                 lambda: self._store_friendships(version, pairs),
+                lambda: self.friends.write(version, entries),
                 lambda: self.counts.write(version, self._count_changes(version, flips)),
             ],
         )
@@ -133,9 +143,8 @@ class MutualFriendCounts(ConfirmedFriendships):
     def _count_changes(self, version: int, flips: DataFrame) -> DataFrame:
         """With old friendships A and signed flips D, the counts change by DA + AD + DD."""
         signed = both_ways(flips, "if(are_friends, 1L, -1L) AS sign")
-        old = both_ways(self.friendships.read(version - 1), "1L AS sign")
-        near = lookup(old, signed.select("src").distinct(), ["src"], "left_semi")
-        seconds = near.selectExpr("*", "false").union(signed.selectExpr("*", "true"))
+        near = self.friends.read(version - 1, matching=signed.select("src").distinct())
+        seconds = near.selectExpr(*ARC, "1L", "false").union(signed.selectExpr("*", "true"))
         seconds = seconds.toDF("src", "other", "other_sign", "is_flip")
         return (
             fan_out(signed, seconds, ["src"], ["src", "dst"])

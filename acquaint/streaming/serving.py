@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acquaint.functions.times import micros, period_number, period_offset
@@ -11,22 +11,32 @@ from acquaint.operators.graph import HAS_BOTH_IDS, arcs, confirmed_friendships
 from acquaint.operators.ranking import DEFAULT_K, in_rank_order
 from acquaint.operators.recommenders import most_mutual_friends
 from acquaint.plans.joins import lookup
-from acquaint.sources.versioned import AppendTable, UpsertTable
+from acquaint.plans.sizes import measure
+from acquaint.sources.versioned import AppendTable, EventLog, UpsertTable
 from acquaint.streaming.base import StreamJob
 
 CONVERSION_WINDOW = timedelta(hours=24)
 
+# Running totals are taken within slices of a period, so that a busy pair is spread over tasks.
+SLICES_PER_PERIOD = 1024
+
+LENGTH_STEP = 8
+
 
 class RequestAnswers(StreamJob):
     """Stores one answer per request: the user's best non-friends by shared confirmed friends.
 
     The graph stands still, so everyone's best ``prepared`` candidates are computed once and a
-    batch only looks them up. Requests for longer lists are computed when they come.
+    batch only looks them up. Requests for longer lists are computed when they come, from the
+    stored friendships, and to less than ``LENGTH_STEP`` times the length that each asks for.
     """
 
     def __init__(self, edges: DataFrame, output: str, prepared: int = 64):
         super().__init__(edges.sparkSession, output)
-        self._friends, self._prepared = confirmed_friendships(edges), prepared
+        self._prepared = prepared
+        self.friends = AppendTable(self.spark, f"{output}/friends", "src bigint, dst bigint")
+        self.friends.write(0, confirmed_friendships(edges))
+        self._friends = measure(self.friends.read())
         self.lists = AppendTable(
             self.spark, f"{output}/lists", "user_id bigint, best array<bigint>"
         )
@@ -47,13 +57,14 @@ class RequestAnswers(StreamJob):
 
     def apply(self, version: int, batch: DataFrame) -> None:
         lists = self.lists.read(matching=batch.select("user_id").distinct())
-        lists = lists.selectExpr("*", "false AS is_long")
-        requests = batch.selectExpr("*", f"k > {self._prepared} AS is_long")
-        long_requests = requests.where("is_long AND status = 'served'")
-        if longest := long_requests.agg(F.max("k")).first()[0]:
-            lists = lists.union(self._best(long_requests, longest).selectExpr("*", "true"))
+        lists = lists.selectExpr("*", "0L AS tier")
+        is_long = f"status = 'served' AND k > {self._prepared}"
+        requests = batch.selectExpr("*", f"if({is_long}, ceil(log({LENGTH_STEP}, k)), 0) AS tier")
+        for tier, longest in requests.where(is_long).groupBy("tier").agg(F.max("k")).collect():
+            longer = self._best(requests.where(f"tier = {tier}"), longest)
+            lists = lists.union(longer.withColumn("tier", F.lit(tier)))
         answer = "if(status = 'served', coalesce(slice(best, 1, k), array()), NULL) AS recommended"
-        answered = lookup(requests, lists, ["user_id", "is_long"], "left").selectExpr("*", answer)
+        answered = lookup(requests, lists, ["user_id", "tier"], "left").selectExpr("*", answer)
         self.answers.write(version, answered)
 
     def result(self) -> DataFrame:
@@ -74,9 +85,8 @@ class SuggestionConversions(StreamJob):
     def __init__(self, spark: SparkSession, output: str, window: timedelta = CONVERSION_WINDOW):
         super().__init__(spark, output)
         self._window = window
-        self.moments = AppendTable(
-            spark, f"{output}/moments", "suggestion_id bigint, src bigint, dst bigint, at timestamp"
-        )
+        moment_schema = "suggestion_id bigint, src bigint, dst bigint, at timestamp"
+        self.moments = EventLog(spark, f"{output}/moments", moment_schema, time="at")
         self.outcomes = UpsertTable(
             spark,
             f"{output}/outcomes",
@@ -95,11 +105,9 @@ class SuggestionConversions(StreamJob):
         if first is None:
             return
         reach = f"if(suggestion_id IS NULL, {micros(self._window)}, 0)"
-        timeline = (
-            self.moments.read(version, matching=arcs(batch).distinct())
-            .where(f"at >= timestamp_micros({first} - {micros(self._window)})")
-            .where(f"at <= timestamp_micros({last} + {reach})")
-        )
+        recent = self.moments.since(first - self._window // timedelta(microseconds=1), version)
+        recent = recent.where(f"at <= timestamp_micros({last} + {reach})")
+        timeline = lookup(recent, measure(arcs(batch).distinct()), ARC, "left_semi")
         unmatchable = batch.where(f"NOT ({HAS_BOTH_IDS})").selectExpr("suggestion_id", "0", "NULL")
         self.outcomes.write(version, conversions(timeline, self._window).union(unmatchable))
 
@@ -123,12 +131,23 @@ def conversions(timeline: DataFrame, window: timedelta = CONVERSION_WINDOW) -> D
             'start', {period} + if(suggestion_id IS NULL, 0, 1), {offset}
         ) AS (part, period, place)""",
     )
-    so_far = "OVER (PARTITION BY src, dst, part, period ORDER BY place)"
+    parts = parts.selectExpr("*", f"place * {SLICES_PER_PERIOD} DIV {micros(window)} AS slice")
+    whole = ["src", "dst", "part", "period"]
+    within = f"OVER (PARTITION BY {', '.join(whole)}, slice ORDER BY place)"
+    before = Window.partitionBy(*whole).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        parts.groupBy(*whole, "slice")
+        .agg(F.expr("count(added_at) AS n"), F.expr("min(added_at) AS t"))
+        .withColumns({"n_before": F.sum("n").over(before), "t_before": F.min("t").over(before)})
+        .drop("n", "t")
+    )
     return (
-        parts.selectExpr(
-            "suggestion_id", f"count(added_at) {so_far} AS n", f"min(added_at) {so_far} AS t"
-        )
+        parts.selectExpr("*", f"count(added_at) {within} AS n", f"min(added_at) {within} AS t")
         .where("suggestion_id IS NOT NULL")
+        .join(earlier, [*whole, "slice"])
         .groupBy("suggestion_id")
-        .agg(F.expr("sum(n) AS n_adds"), F.expr("min(t) AS converted_at"))
+        .agg(
+            F.expr("sum(n + coalesce(n_before, 0)) AS n_adds"),
+            F.expr("min(least(t, t_before)) AS converted_at"),
+        )
     )

@@ -3,6 +3,7 @@
 import os
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from acquaint.sources import versioned
@@ -27,6 +28,36 @@ def test_upserts_and_deletes_survive_snapshots_and_replays(spark, tmp_path):
     assert rows(table.read(up_to=0)) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def spoil(files) -> None:
+    """Overwrite Parquet files with made-up bytes, so that opening one fails."""
+    for file in files:
+        file.write_bytes(b"spoiled")
+
+
+def test_a_log_opens_only_recent_days_and_merged_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_PER_SNAPSHOT", 2)
+    schema = "n bigint, at timestamp"
+    log = versioned.EventLog(spark, str(tmp_path), schema, time="at")
+    for n in range(1, 8):
+        log.write(n, frame(spark, schema, [(n, NEW_YEAR + timedelta(days=n))] * (n != 5)))
+    start = int((NEW_YEAR + timedelta(days=3)).timestamp()) * 10**6
+    spoil(tmp_path.glob("version=[1-6]/*/*.parquet"))
+    spoil(tmp_path.glob(f"**/part={start // versioned.DAY_MICROS - 1}/*.parquet"))
+    assert rows(log.since(start, up_to=7), "n") == [(3,), (4,), (6,), (7,)]
+
+
+def test_a_bucketed_table_opens_only_the_buckets_of_the_keys(spark, tmp_path):
+    schema = "key bigint, value bigint"
+    table = versioned.UpsertTable(spark, str(tmp_path), schema, ["key"], bucketed=True)
+    table.write(0, frame(spark, schema, [(n, n) for n in range(200)]))
+    table.write(1, frame(spark, schema, [(7, -7)]))
+    assert table.read().count() == 200
+    files = list(tmp_path.glob("version=0/*/*.parquet"))
+    spoil(file for file in files if not {7, 8} & set(pq.read_table(file)["key"].to_pylist()))
+    assert len(files) > 20
+    assert rows(table.read(matching=frame(spark, "key int", [(7,), (8,)]))) == [(7, -7), (8, 8)]
+
+
 def test_counters_add_up_across_a_snapshot(spark, tmp_path):
     schema, every = "key bigint, n bigint", versioned.VERSIONS_PER_SNAPSHOT
     table = versioned.CounterTable(spark, str(tmp_path), schema, keys=["key"])
