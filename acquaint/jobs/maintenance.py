@@ -21,6 +21,7 @@ from acquaint.walks.stationary import normalized, settle
 from acquaint.walks.steps import DEFAULT_SHARE
 
 RECOMMENDATION_SCHEMA = "user_id bigint, rank bigint, candidate_id bigint, score bigint"
+FRIENDS_SCHEMA = "a bigint, b bigint, are_friends boolean"
 VISITS_SCHEMA = "user_id bigint, node bigint, score double"
 
 
@@ -73,31 +74,39 @@ def recommendation_table(spark: SparkSession, output: str) -> UpsertTable:
 
 
 def refresh_recommendations(
-    edges: DataFrame, events: DataFrame, output: str, k: int = DEFAULT_K, version: int = 1
+    edges: DataFrame, events: DataFrame, output: str, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Update ``output/recommendations`` from the graph ``edges`` to the graph after ``events``.
+    """Bring ``output/recommendations`` to the graph that ``events`` make of ``edges``.
 
-    The table holds everyone's best non-friends by shared confirmed friends. Only users at or
-    next to a changed friendship are recomputed, and only entries that differ are written. Each
-    refresh has the next ``version``; repeating one changes nothing. Returns the changed entries.
+    The table holds everyone's best non-friends by shared confirmed friends. A refresh first
+    records, as the next version, how the friendships differ from those that the table reflects.
+    So a stopped refresh is finished, a repeated one changes nothing, and a longer feed adds only
+    what is new. Only users at or next to a changed friendship are recomputed, and only entries
+    that differ are written. Returns the entries that differ from those of the starting graph.
     """
-    require_positive(k=k, version=version)
+    require_positive(k=k)
     table = recommendation_table(edges.sparkSession, output)
-    pairs = friendships_before_and_after(arcs_before_and_after(edges, events))
-    links = checkpoint(
-        both_ways(pairs.where("were_friends OR are_friends"), "were_friends", "are_friends")
-    )
-    if not table.has(0):
-        table.write(0, most_mutual_friends(links.where("were_friends").select("src", "dst"), k=k))
-    if not table.has(version):
-        affected = _affected_users(links)
-        friends = links.where("are_friends").select("src", "dst")
+    graph = UpsertTable(edges.sparkSession, f"{output}/friendships", FRIENDS_SCHEMA, ["a", "b"])
+    pairs = checkpoint(friendships_before_and_after(arcs_before_and_after(edges, events)))
+    graph.write(0, pairs.where("were_friends").selectExpr("a", "b", "true AS are_friends"))
+
+    current = pairs.where("are_friends").select("a", "b", "are_friends")
+    flips = measure(graph.differences(old=graph.read(), new=current))
+    if flips.rows:
+        graph.write(len(graph.versions()), flips.frame)
+    for version in sorted(set(graph.versions()) - set(table.versions())):
+        friends = measure(both_ways(graph.read(version)))
+        if not version:
+            table.write(0, most_mutual_friends(friends, k=k))
+            continue
+        affected = _affected_users(friends, graph.changes(version))
         fresh = most_mutual_friends(friends, affected.frame, k)
-        table.replace(version, old=table.read(version - 1, matching=affected), new=fresh)
+        table.write(version, table.differences(table.read(version - 1, affected), fresh))
 
-    new = table.changes(version).toDF(*table.keys, "new_candidate_id", "new_score")
-    old = table.read(version - 1).toDF(*table.keys, "old_candidate_id", "old_score")
-    return old.join(new, table.keys, "right")
+    old = table.read(0).toDF(*table.keys, "old_candidate_id", "old_score")
+    new = table.read().toDF(*table.keys, "new_candidate_id", "new_score")
+    is_same = "old_candidate_id <=> new_candidate_id AND old_score <=> new_score"
+    return old.join(new, table.keys, "full").where(f"NOT ({is_same})")
 
 
 def converge_pagerank(
@@ -120,9 +129,8 @@ def converge_pagerank(
     return write_table(normalized(progress.changes(saves - 1)), f"{output}/scores")
 
 
-def _affected_users(links: DataFrame) -> Measured:
+def _affected_users(friends: Measured, flips: DataFrame) -> Measured:
     """The users whose own friends, or whose friends' friends, have changed."""
-    changed = measure(links.where("were_friends != are_friends").select("src").distinct())
-    return measure(
-        lookup(links, changed, ["src"], "left_semi").selectExpr("dst AS user_id").distinct()
-    )
+    changed = measure(both_ways(flips).select("src").distinct())
+    near = lookup(friends.frame, changed, ["src"], "left_semi").selectExpr("dst AS user_id")
+    return measure(near.union(changed.frame).distinct())

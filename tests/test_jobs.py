@@ -7,6 +7,7 @@ import pytest
 from acquaint import cli
 from acquaint.jobs import launcher, loading, maintenance, table_jobs, text_jobs
 from acquaint.operators.events import graph_as_of
+from acquaint.plans.routes import Routes
 from acquaint.sources.scans import MalformedLineError
 from acquaint.sources.tables import SCHEMAS
 from tests.frames import (
@@ -185,6 +186,35 @@ def test_a_repeated_refresh_leaves_the_same_table(spark, tmp_path):
     assert rows(stored.read()) == [(1, 1, 4, 1), (4, 1, 1, 1)]
 
 
+def test_a_refresh_with_a_longer_feed_equals_a_fresh_run_even_across_a_stop(spark, tmp_path):
+    edges = edges_of(spark, SOCIAL)
+    feed = ["remove 2>4 at 1", "add 1>6 at 2", "add 6>1 at 3", "add 2>4 at 4", "remove 3>5 at 5"]
+    maintenance.refresh_recommendations(edges, link_events(spark, feed[:1]), f"{tmp_path}/kept")
+    with stop_before_writing(tmp_path / "kept" / "recommendations", version=2):
+        maintenance.refresh_recommendations(edges, link_events(spark, feed[:3]), f"{tmp_path}/kept")
+    outcomes = []
+    for output in (f"{tmp_path}/kept", f"{tmp_path}/fresh"):
+        changes = maintenance.refresh_recommendations(edges, link_events(spark, feed), output)
+        stored = maintenance.recommendation_table(spark, output).read()
+        outcomes.append((rows(changes), rows(stored)))
+    assert outcomes[0] == outcomes[1] and all(outcomes[0])
+
+
+def test_resumed_pagerank_takes_fewer_steps_than_a_cold_start(spark, tmp_path, monkeypatch):
+    edges, targets = edges_of(spark, [(7, 8), (8, 9), (9, 7)]), users_of(spark, [7])
+    steps, send = [], Routes.send
+
+    def counted(routes, state):
+        steps[-1] += 1
+        return send(routes, state)
+
+    monkeypatch.setattr(Routes, "send", counted)
+    for _ in range(2):
+        steps.append(0)
+        maintenance.converge_pagerank(edges, targets, str(tmp_path), tolerance=0.02)
+    assert steps == [20, 3]
+
+
 def test_pagerank_continues_from_saved_progress(either_strategy, tmp_path):
     spark = either_strategy
     edges, targets = edges_of(spark, [(7, 8), (8, 9), (9, 7)]), users_of(spark, [7])
