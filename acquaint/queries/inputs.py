@@ -35,9 +35,8 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores_as_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positive delivered scores as the state of one walk per model and user."""
-    positive = usable_scores(scores(spark, data_dir)).where("score > 0")
-    return positive.withColumnRenamed("candidate_id", "node")
+    """The usable delivered scores as the state of one walk per model and user."""
+    return usable_scores(scores(spark, data_dir)).withColumnRenamed("candidate_id", "node")
 
 
 def text_folder(spark: SparkSession, data_dir: str, table: str) -> str:

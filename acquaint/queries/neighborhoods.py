@@ -106,11 +106,11 @@ EXISTING_FRIENDS_SQL = f"SELECT DISTINCT * FROM ({NEIGHBORS_SQL})"
 
 
 def wedges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two users whom somebody lists, once for each such lister."""
-    return pairs.wedges(inputs.edges(spark, data_dir))
+    """Each held-out user with every other user whom somebody lists too, once per such lister."""
+    return pairs.wedges(inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir))
 
 
-WEDGES_SQL = sql.statement(_WEDGES, "FROM wedges")
+WEDGES_SQL = sql.statement(_WEDGES, _HELDOUT_USERS, "FROM wedges SEMI JOIN users ON a = user_id")
 
 
 def mutual_friend_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +139,7 @@ UNLINKED_PAIRS_SQL = sql.statement(
 
 def pairs_of_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutual-friend sets of the pairs that start with a held-out user."""
-    rows = pairs.wedges(inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir))
-    return pairs.mutual_friend_sets(rows)
+    return pairs.mutual_friend_sets(wedges(spark, data_dir))
 
 
 TARGET_PAIRS_SQL = sql.statement(
@@ -161,11 +160,14 @@ MUTUAL_CANDIDATES_SQL = sql.statement(
 
 
 def count_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In how many of a held-out user's mutual-friend sets each lister occurs."""
-    return pairs.count_candidates(explode_mutuals(spark, data_dir))
+    """How often each candidate was suggested to each user."""
+    shown = read_table(spark, data_dir, "suggestions")
+    return pairs.count_candidates(shown.dropna(subset=["user_id", "candidate_id"]))
 
 
-CANDIDATE_COUNTS_SQL = f"SELECT *, count(*) AS score FROM ({MUTUAL_CANDIDATES_SQL}) GROUP BY ALL"
+CANDIDATE_COUNTS_SQL = """
+    SELECT user_id, candidate_id, count(*) AS score FROM suggestions
+    WHERE user_id IS NOT NULL AND candidate_id IS NOT NULL GROUP BY ALL"""
 
 
 def target_mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:

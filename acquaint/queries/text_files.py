@@ -1,6 +1,6 @@
 """Reading, loading, auditing and writing the text formats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acquaint.functions.lines import SUMMARY_COLUMNS, numbers_in
@@ -10,20 +10,22 @@ from acquaint.plans.lineage import work_folder
 from acquaint.queries import inputs, sql
 from acquaint.sources import scans, sinks
 from acquaint.sources.tables import read_table
-from acquaint.sources.text import read_lines
+from acquaint.sources.text import read_lines, read_split_lines
 
 
 def scan_edges_str(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every arc of the edge files, with opaque string ids."""
-    return scans.scan_edges_str(spark, inputs.text_folder(spark, data_dir, "edge_lines"))
+    """Every arc of the edge files, with opaque string ids; other lines are quarantined."""
+    training = inputs.text_folder(spark, data_dir, "edge_lines")
+    return scans.scan_edges_str(spark, training, quarantine=work_folder(spark, "rejected_lines"))
 
 
 STRING_EDGES_SQL = sql.statement(sql.STRING_ARCS, "FROM arcs")
 
 
 def scan_edges_int(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every arc of the edge files, with integer ids."""
-    return scans.scan_edges_int(spark, inputs.text_folder(spark, data_dir, "edge_lines"))
+    """Every arc of the edge files, with integer ids; other lines are quarantined."""
+    training = inputs.text_folder(spark, data_dir, "edge_lines")
+    return scans.scan_edges_int(spark, training, quarantine=work_folder(spark, "rejected_lines"))
 
 
 INTEGER_EDGES_SQL = sql.statement(sql.INTEGER_ARCS, "FROM arcs")
@@ -38,8 +40,9 @@ HELDOUT_TOKENS_SQL = sql.statement(sql.TEXT_TRUTH, "FROM truth")
 
 
 def scan_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edge files read as an id list, which gives each lister once per line."""
-    return scans.scan_id_list(spark, inputs.text_folder(spark, data_dir, "edge_lines"))
+    """The edge files read as an id list, a lister per line; other lines are quarantined."""
+    training = inputs.text_folder(spark, data_dir, "edge_lines")
+    return scans.scan_id_list(spark, training, quarantine=work_folder(spark, "rejected_lines"))
 
 
 LEADING_IDS_SQL = f"""
@@ -179,8 +182,9 @@ def sink_eval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.edges(spark, data_dir),
         inputs.heldout(spark, data_dir),
     )
-    path = sinks.sink_eval_summary(metrics, work_folder(spark, "summary"))
-    return _read_back(path, like=metrics.select(*SUMMARY_COLUMNS))
+    folders = sinks.sink_eval_summary(metrics, work_folder(spark, "summary"), by="split_name")
+    figures = _numbers(like=metrics.select(*SUMMARY_COLUMNS))
+    return read_split_lines(spark, folders).select("split_name", *figures)
 
 
 SUMMARY_FIGURES_SQL = sql.statement(
@@ -188,7 +192,7 @@ SUMMARY_FIGURES_SQL = sql.statement(
     sql.CONNECTORS,
     sql.top(),
     sql.SPLIT_TOTALS,
-    f"SELECT test_total, pred_total, hits, {sql.PERCENTAGES} FROM totals",
+    f"SELECT split_name, test_total, pred_total, hits, {sql.PERCENTAGES} FROM totals",
 )
 
 
@@ -232,6 +236,9 @@ BEST_SCORES_SQL = sql.statement(
 
 
 def _read_back(path: str, like: DataFrame) -> DataFrame:
+    return read_lines(like.sparkSession, path).select(*_numbers(like))
+
+
+def _numbers(like: DataFrame) -> list[Column]:
     numbers = numbers_in("line")
-    columns = [numbers[i].cast(f.dataType).alias(f.name) for i, f in enumerate(like.schema)]
-    return read_lines(like.sparkSession, path).select(*columns)
+    return [numbers[i].cast(f.dataType).alias(f.name) for i, f in enumerate(like.schema)]

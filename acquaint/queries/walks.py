@@ -9,11 +9,14 @@ from acquaint.queries import inputs, sql
 from acquaint.walks import damped, everyone, recommenders, stationary, steps, tuning
 
 _HELDOUT_USERS = sql.users_of("heldout_links")
-_SENT = f"""{sql.ARCS}, {sql.USABLE_SCORES},
+
+
+def _sent(condition: str = "true") -> str:
+    return f"""{sql.ARCS}, {sql.USABLE_SCORES},
     ranks AS (
         FROM usable JOIN (SELECT src, count(*) AS degree
         FROM arcs GROUP BY ALL) ON src = candidate_id
-        WHERE score > 0),
+        WHERE {condition}),
     sent AS (
         SELECT model, user_id, src, dst AS node, sum(score / degree) AS share
         FROM ranks JOIN arcs USING (src) GROUP BY ALL)"""
@@ -34,12 +37,12 @@ SEED_RANKS_SQL = sql.statement(
 
 
 def rank_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each positively scored candidate sends to everyone they list."""
+    """What each scored candidate sends to everyone they list."""
     ranks = inputs.scores_as_ranks(spark, data_dir)
     return steps.rank_contributions(inputs.edges(spark, data_dir), ranks)
 
 
-CONTRIBUTIONS_SQL = sql.statement(_SENT, "SELECT model, user_id, node, share FROM sent")
+CONTRIBUTIONS_SQL = sql.statement(_sent(), "SELECT model, user_id, node, share FROM sent")
 
 
 def sum_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def sum_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECEIVED_SCORES_SQL = sql.statement(
-    _SENT, "SELECT model, user_id, node, sum(share) AS score FROM sent GROUP BY ALL"
+    _sent(), "SELECT model, user_id, node, sum(share) AS score FROM sent GROUP BY ALL"
 )
 
 
@@ -77,13 +80,13 @@ FIRST_LAZY_STEP_SQL = sql.statement(
 
 
 def spread_scores_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered scores after one lazy step, which widens each user's candidates."""
-    ranks = inputs.scores_as_ranks(spark, data_dir)
+    """The positive delivered scores after one lazy step, which widens each user's candidates."""
+    ranks = inputs.scores_as_ranks(spark, data_dir).where("score > 0")
     return steps.lazy_walk_step(inputs.edges(spark, data_dir), ranks)
 
 
 SPREAD_SCORES_SQL = sql.statement(
-    _SENT,
+    _sent("score > 0"),
     """SELECT model, user_id, node, sum(part) AS score FROM (
         SELECT model, user_id, node, 0.8 * share AS part FROM sent
         UNION ALL SELECT model, user_id, src, 0.2 * score FROM ranks) GROUP BY ALL""",

@@ -11,6 +11,7 @@ from acquaint.functions.tokens import (
     space_token,
     space_tokens,
 )
+from acquaint.plans.lineage import checkpoint
 from acquaint.sources.tables import write_table
 from acquaint.sources.text import read_lines, read_split_lines
 
@@ -21,7 +22,7 @@ REJECTED_LINES_SCHEMA = "file_name string, line string, reason string"
 
 
 class MalformedLineError(ValueError):
-    """A strict scan met a line that it cannot read."""
+    """A scan met a line that it cannot read."""
 
 
 def parse_string_edges(lines: DataFrame) -> DataFrame:
@@ -55,24 +56,27 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def scan_edges_str(
-    spark: SparkSession, path: str, *, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession, path: str, *, quarantine: str | None = None, strict: bool | None = None
 ) -> DataFrame:
     """Read ``src dst`` lines with opaque string ids, split at single spaces.
 
-    Lines with fewer than two tokens are left out and, given a ``quarantine`` path, written there.
-    A ``strict`` scan raises ``MalformedLineError`` if there is one.
+    A line with fewer than two tokens raises ``MalformedLineError``, unless there is a
+    ``quarantine`` path to write such lines to. ``strict=True`` raises in either case, and
+    ``strict=False`` in neither.
     """
-    return _screened(parse_string_edges(read_lines(spark, path)), quarantine, strict)
+    parsed = parse_string_edges(read_lines(spark, path))
+    return _screened(parsed, ["src", "dst"], quarantine, strict)
 
 
 def scan_edges_int(
-    spark: SparkSession, path: str, *, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession, path: str, *, quarantine: str | None = None, strict: bool | None = None
 ) -> DataFrame:
     """Read ``src dst`` lines with integer ids, split at any white space.
 
     ``quarantine`` and ``strict`` work as in ``scan_edges_str``.
     """
-    return _screened(parse_integer_edges(read_lines(spark, path)), quarantine, strict)
+    parsed = parse_integer_edges(read_lines(spark, path))
+    return _screened(parsed, ["src", "dst"], quarantine, strict)
 
 
 def scan_truth(spark: SparkSession, path: str) -> DataFrame:
@@ -95,10 +99,17 @@ def list_entries(lines: DataFrame) -> DataFrame:
     )
 
 
-def scan_id_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read the first token of each line as an integer ``id`` with a count ``n`` of 1."""
-    ids = read_lines(spark, path).select(integer_token("line", 0).alias("id"))
-    return ids.dropna().selectExpr("id", "1L AS n")
+def scan_id_list(
+    spark: SparkSession, path: str, *, quarantine: str | None = None, strict: bool | None = None
+) -> DataFrame:
+    """Read the first token of each line as an integer ``id`` with a count ``n`` of 1.
+
+    ``quarantine`` and ``strict`` work as in ``scan_edges_str``.
+    """
+    reason = F.when(is_blank("line"), "blank line").otherwise("not a 64-bit integer")
+    parsed = read_lines(spark, path).withColumn("id", integer_token("line", 0))
+    parsed = parsed.withColumn("reason", F.when(F.isnull("id"), reason))
+    return _screened(parsed, ["id"], quarantine, strict).selectExpr("id", "1L AS n")
 
 
 def parse_saved_lists(lines: DataFrame, extension: str = ".txt") -> DataFrame:
@@ -119,10 +130,17 @@ def parse_saved_lists(lines: DataFrame, extension: str = ".txt") -> DataFrame:
     )
 
 
-def _screened(parsed: DataFrame, quarantine: str | None, strict: bool) -> DataFrame:
-    rejected = rejected_lines(parsed)
-    if quarantine:
-        rejected = write_table(rejected, quarantine)
-    if strict and (example := rejected.first()):
-        raise MalformedLineError(f"{example.file_name}: {example.reason}: {example.line!r}")
-    return accepted_arcs(parsed)
+def _screened(
+    parsed: DataFrame, values: list[str], quarantine: str | None, strict: bool | None
+) -> DataFrame:
+    """The ``values`` of the readable lines. Screening stores them, so text is parsed once."""
+    must_raise = not quarantine if strict is None else strict
+    if quarantine or must_raise:
+        fault = "if(reason IS NULL, NULL, struct(file_name, line, reason)) AS fault"
+        parsed = checkpoint(parsed.selectExpr(*values, fault))
+        rejected = parsed.where("fault IS NOT NULL").select("fault.*")
+        if quarantine:
+            rejected = write_table(rejected, quarantine)
+        if must_raise and (example := rejected.first()):
+            raise MalformedLineError(f"{example.file_name}: {example.reason}: {example.line!r}")
+    return parsed.select(*values).dropna()

@@ -10,6 +10,7 @@ from acquaint.functions.lines import list_line, pair_line, summary_line
 from acquaint.functions.scores import highest_rounded
 from acquaint.operators.ranking import ranked_lists
 from acquaint.sources.files import claim, folder_name, replacing
+from acquaint.sources.text import unpack_lines
 
 
 def result_path(folder: str, algo: str, k: int) -> str:
@@ -41,9 +42,14 @@ def sink_recommendations(
     return sink_lists(lists.orderBy("user_id"), result_path(folder, algo, k))
 
 
-def sink_eval_summary(metrics: DataFrame, path: str) -> str:
-    """Write the evaluation line of each row of ``metrics``."""
-    return write_lines(metrics, summary_line(), path)
+def sink_eval_summary(metrics: DataFrame, path: str, by: str | None = None) -> str:
+    """Write the evaluation line of each row of ``metrics``.
+
+    Given a column ``by``, ``path`` must be new and gets a folder for each of its values.
+    """
+    if by is None:
+        return write_lines(metrics, summary_line(), path)
+    return unpack_lines(metrics.select(by, summary_line().alias("line")), by, path)
 
 
 def sink_id_list(candidates: DataFrame, path: str) -> str:

@@ -127,6 +127,7 @@ SCALE_SENSITIVE = [
     recommendations.recommend_three_hop_paths,
     recommendations.recommend_with_fallback,
     recommendations.strongest_missing_links,
+    jobs.personalized_pagerank_job,
     walks.recommend_lazy_walk,
     walks.recommend_hybrid,
     walks.rank_damped_walk,
@@ -153,6 +154,7 @@ STEERED = [
 CASES = [
     *(Case(query, "odd", as_cluster=True) for query in SCALE_SENSITIVE),
     *(Case(query, data) for query in reversed(STATEMENTS) for data in ("sf0.001", "odd")),
+    *(Case(query, "dirty") for query in STATEMENTS),
     *(Case(query, "empty") for query in STEERED),
 ]
 

@@ -41,6 +41,16 @@ def test_a_strict_scan_names_a_bad_line(spark, tmp_path, scan):
         scan(spark, write_text(tmp_path / "train.txt", "1 2", "1,2"), strict=True)
 
 
+@pytest.mark.parametrize("scan", [scans.scan_edges_str, scans.scan_edges_int, scans.scan_id_list])
+def test_a_bad_line_is_dropped_only_on_request(spark, tmp_path, scan):
+    path, quarantine = write_text(tmp_path / "train.txt", "1 2", "x"), f"{tmp_path}/rejected"
+    with pytest.raises(scans.MalformedLineError, match="train.txt: .*: 'x'"):
+        scan(spark, path)
+    assert scan(spark, path, strict=False).count() == 1
+    assert scan(spark, path, quarantine=quarantine).count() == 1
+    assert rows(spark.read.parquet(quarantine), "line") == [("x",)]
+
+
 def test_files_are_named_by_their_path_below_the_root(spark, tmp_path):
     write_text(tmp_path / "in put" / "a+b" / "c 1%.txt", "x")
     write_text(tmp_path / "in put" / "a+b" / "written" / "part-00000-1.txt", "y")
