@@ -12,6 +12,7 @@
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -27,7 +28,7 @@ from acquaint.llm.sketches import Similarity, connect
 from acquaint.llm.skew import join_groups, with_group_totals
 from acquaint.llm.tasks import in_groups, with_text_results
 from acquaint.operators.components import component_roots
-from acquaint.plans.lineage import observed, spool
+from acquaint.plans.lineage import Store, observed, scratch, spool
 from acquaint.plans.sizes import Measured, measure
 
 # A text fills one more place of a block for each so many shingles, which bounds a tile's memory.
@@ -46,9 +47,9 @@ def group_near_duplicates(
 
     ``component_id`` is the smallest id that a chain of similar texts reaches, and ``kept`` marks
     that id. Whole texts are compared, however long. One that is null or has no word has no
-    shingle and is linked with nothing. Rows without an id are left out. Rows that share an id are
-    judged each by its own text, so repeats repeat. Other columns are ignored. ``block_texts``
-    sizes the tiles and does not change which texts are compared.
+    shingle and is linked with nothing. Rows without an id are left out. Repeated rows give repeated
+    results, and an id with several texts is linked through any of them. Other columns are ignored.
+    ``block_texts`` sizes the tiles and does not change the result.
     """
     return _grouped(docs, similarity, block_texts).drop("digest")
 
@@ -78,19 +79,19 @@ def _digest() -> Column:
 def _grouped(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     require_positive(block_texts=block_texts)
     rows = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) doc_id", "string(text) text")
-    nodes, seen = observed(_distinct_texts(rows, similarity), spool, rows="sum(members)")
-    n_rows = seen["rows"] or 0
-
-    postings = _rarest_postings(nodes, n_rows * similarity.sketch_size, similarity)
-    members = measure(_neighbourhoods(measure(postings, spool)), spool)
-    links = _links(rows, members, similarity, block_texts).selectExpr("0 AS scope", "*")
-    roots = measure(component_roots(links).selectExpr("node AS first_id", "root"), spool)
-    named = with_group_totals(roots, "root", "min(first_id) AS smallest_id").drop("members")
-    classes = nodes.join(named, "first_id", "left").selectExpr(
-        "digest", "members", "n_shingles", "coalesce(smallest_id, first_id) AS class_id"
-    )
+    with scratch(docs.sparkSession) as store:
+        nodes, seen = observed(_distinct_texts(rows, similarity), store, rows="sum(members)")
+        n_rows = seen["rows"] or 0
+        postings = _rarest_postings(nodes, n_rows * similarity.sketch_size, similarity)
+        members = measure(_neighbourhoods(measure(postings, store)), store)
+        links = _links(rows, members, similarity, block_texts, store).selectExpr("0 AS scope", "*")
+        roots = measure(component_roots(links).selectExpr("node AS first_id", "root"), store)
+        named = with_group_totals(roots, "root", "min(first_id) AS smallest_id").drop("members")
+        class_id = "coalesce(smallest_id, first_id) AS class_id"
+        classes = nodes.join(named, "first_id", "left")
+        classes = spool(classes.selectExpr("digest", "members", "n_shingles", class_id))
     return (
-        join_groups(rows.select("doc_id", _digest()), spool(classes), "digest", n_rows)
+        join_groups(rows.select("doc_id", _digest()), classes, "digest", n_rows)
         .withColumn("component_id", F.expr("if(n_shingles = 0, doc_id, class_id)"))
         .withColumn("kept", F.expr("doc_id = component_id"))
         .select("doc_id", "n_shingles", "component_id", "kept", "digest")
@@ -142,23 +143,27 @@ def _neighbourhoods(postings: Measured) -> DataFrame:
     return led.where("members > 1").select("leader", *TEXT).distinct()
 
 
-def _links(rows: DataFrame, members: Measured, similarity: Similarity, block_texts: int) -> DataFrame:
+def _links(
+    rows: DataFrame, members: Measured, similarity: Similarity, block_texts: int, store: Store
+) -> DataFrame:
     """Distinct pairs of ids ``(a, b)`` that connect whatever is similar in a neighbourhood."""
 
     def shingles(texts: list[str]) -> list[tuple]:
         return list(zip(similarity.shingle_sets(texts)))
 
-    seats = measure(_seats_with_leader(members, block_texts), spool)
+    # There is one more seat per block than there are members, so their measurements serve.
+    seats = replace(members, frame=_seats_with_leader(members, block_texts))
     with_texts = rows.join(seats.join_side, F.col("doc_id") == F.col("first_id"))
     with_texts = with_texts.where(F.col("digest") == _digest())
     seated = with_text_results(with_texts, "shingles array<long>", shingles)
     outsiders = "count_if(is_crowded AND NOT is_inside)"
-    joined, seen = observed(_connected(seated, similarity), spool, outsiders=outsiders)
+    joined, seen = observed(_connected(seated, similarity), store, outsiders=outsiders)
     if seen["outsiders"]:
         crowds = _within_reach(joined.where("is_crowded AND node != leader"), similarity.percent)
-        crowds = measure(crowds, spool)
+        crowds = measure(crowds, store)
         joined = joined.union(_connected(_seats_across_blocks(crowds, block_texts), similarity))
-    return joined.where("first_id != root_id").selectExpr("first_id AS a", "root_id AS b").distinct()
+    linked = joined.where("first_id != root_id")
+    return linked.selectExpr("first_id AS a", "root_id AS b").distinct()
 
 
 def _blocks(block_texts: int, among: str = "true") -> str:
