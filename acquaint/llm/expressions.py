@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def valid_text(column: str = "text") -> Column:
+    """A column as text that Python can decode: null is empty, and broken UTF-8 is U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     is_ascii = F.octet_length(text) == F.length(text)

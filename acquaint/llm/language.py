@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
 from acquaint.llm.chains import viterbi
-from acquaint.llm.expressions import spare_name
+from acquaint.llm.expressions import spare_name, valid_text
 from acquaint.llm.tasks import CHUNK_BYTES, expose_package, text_chunks, with_text_results
 from acquaint.llm.training import lottery
 from acquaint.llm.words import (
@@ -102,7 +102,7 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 5_000) -
     """
     require_positive(texts_per_language=texts_per_language)
     expose_package(labelled.sparkSession)
-    rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna(subset="lang")
+    rows = labelled.select(F.col("lang").cast("string"), valid_text()).where("lang IS NOT NULL")
     sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MOST_LANGUAGES + 1)
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"a model holds at most {MOST_LANGUAGES} languages")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_share
-from acquaint.llm.expressions import ascii_lower, let, with_fields
+from acquaint.llm.expressions import ascii_lower, let, valid_text, with_fields
 from acquaint.llm.license_templates import TEMPLATES, Template
 
 # Once A-Z is in lower case: all of ASCII but the letters and digits.
@@ -62,8 +62,8 @@ def scan_licenses(
         accepted = F.filter(checked, lambda notice: notice["coverage"] >= least_coverage)
         return let(let(accepted, _without_echoes), lambda notices: summary(words, notices))
 
-    text = ascii_lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return with_fields(docs, let(F.array_remove(F.split(text, SEPARATORS), ""), scan))
+    words = F.array_remove(F.split(let(valid_text(), ascii_lower), SEPARATORS), "")
+    return with_fields(docs, let(words, scan))
 
 
 def wording(text: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
-from acquaint.llm.expressions import spare_name
+from acquaint.llm.expressions import spare_name, valid_text
 from acquaint.llm.tasks import expose_package, text_chunks
 from acquaint.llm.tokenization import encoder_for
 from acquaint.plans.lineage import observed, spool
@@ -60,7 +60,7 @@ def cut_pieces(
                 result = pa.record_batch(list(zip(*pieces)), schema=PIECE)
                 yield result.add_column(0, "doc_id", batch["doc_id"].take(owners))
 
-    rows = docs.select("doc_id", F.expr("string(text) AS text"))
+    rows = docs.select("doc_id", valid_text())
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from acquaint.llm.expressions import valid_text
 from acquaint.llm.tasks import with_text_results
 from acquaint.llm.training import bounded_sample
 
@@ -86,7 +87,7 @@ def bootstrap_examples(docs: DataFrame, sample_size: int = 1_500) -> DataFrame:
     About ``sample_size`` texts are labelled by the patterns. So that the tagger learns more than
     the patterns say, each also receives a randomly generated secret and harmless decoys.
     """
-    sample = bounded_sample(docs.selectExpr("coalesce(string(text), '') AS text"), sample_size)
+    sample = bounded_sample(docs.select(valid_text()), sample_size)
     schema = "text string, secrets array<struct<start: long, end: long>>"
     return with_text_results(sample, schema, lambda texts: list(map(_augmented, texts)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
-from acquaint.llm.expressions import spare_name
+from acquaint.llm.expressions import spare_name, valid_text
 from acquaint.llm.secret_patterns import pattern_spans
 from acquaint.llm.secret_tagger import (
     BEGIN,
@@ -47,7 +47,7 @@ def train_secret_tagger(
     """
     require_positive(excerpts=excerpts, iterations=iterations)
     expose_package(examples.sparkSession)
-    cut = examples.select("text", "secrets").mapInArrow(
+    cut = examples.select(valid_text(), "secrets").mapInArrow(
         _excerpts, "features array<long>, tags array<long>"
     )
     table = cut.orderBy(F.xxhash64("features", "tags")).limit(excerpts).toArrow()

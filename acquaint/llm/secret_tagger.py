@@ -68,8 +68,8 @@ class SecretTagger:
         tags = viterbi(self.scores(features, tokens.bounds), tokens.bounds, self.transitions)
         firsts = np.flatnonzero(tags == BEGIN)
         lasts = np.flatnonzero((tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE))
-        found = [[] for _ in texts]
-        for row, start, end in zip(tokens.owners[firsts], tokens.starts[firsts], tokens.ends[lasts]):
+        found, rows = [[] for _ in texts], tokens.owners[firsts]
+        for row, start, end in zip(rows, tokens.starts[firsts], tokens.ends[lasts]):
             found[row].append((int(start - tokens.origins[row]), int(end - tokens.origins[row])))
         return found
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from acquaint.llm.expressions import with_fields
+from acquaint.llm.expressions import valid_text, with_fields
 
 CHUNK_BYTES = 1 << 20
 
@@ -28,8 +28,7 @@ def expose_package(spark: SparkSession) -> None:
 
 
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[str]]]:
-    """Runs of whole texts of about ``size`` bytes, with their rows. Null becomes empty."""
-    texts = texts.fill_null("")
+    """Runs of whole texts of about ``size`` bytes, with their rows; see ``valid_text``."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = [*np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist(), len(texts)]
     for rows in map(slice, cuts, cuts[1:]):
@@ -70,4 +69,4 @@ def with_text_results(
         parts = [pa.array(compute(chunk), kind) for _, chunk in text_chunks(texts, chunk_bytes)]
         return pa.chunked_array(parts, kind).combine_chunks()
 
-    return with_fields(docs, text_results(F.col("text").cast("string")))
+    return with_fields(docs, text_results(valid_text()))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive, require_share
+from acquaint.llm.expressions import valid_text
 from acquaint.llm.tasks import with_text_results
 from acquaint.llm.training import bounded_sample
 from acquaint.llm.words import (
@@ -169,7 +170,7 @@ def _training_texts(texts: DataFrame, size: int, is_toxic: bool) -> DataFrame:
         shingles = shingle_hashes(words.hashes(lower_case()), words.bounds, FAMILY_SHINGLE_WORDS)
         return [(own[:1].view(np.int64),) for own in sorted_sets(*shingles)]
 
-    sample = bounded_sample(texts.selectExpr("coalesce(string(text), '') AS text"), size)
+    sample = bounded_sample(texts.select(valid_text()), size)
     grouped = with_text_results(sample, "family array<long>", families).groupBy("family")
     chosen = grouped.agg(F.expr("min(text) AS text"))
     return chosen.select(F.lit(is_toxic).alias("is_toxic"), "text")

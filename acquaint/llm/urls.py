@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
-from acquaint.llm.expressions import ascii_lower, let, with_fields
+from acquaint.llm.expressions import ascii_lower, let, valid_text, with_fields
 from acquaint.llm.training import bounded_sample, minimize
-from acquaint.plans.lineage import observed, spool
+from acquaint.plans.lineage import spool
+from acquaint.plans.sizes import measure
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -62,7 +63,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     path runs from there to ``?`` or ``#``. Both are empty if ``url`` is null or has no ``://``.
     Among fitting rules of equal length the first listed wins.
     """
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    url = valid_text("url")
     parts = F.struct(
         ascii_lower(F.regexp_extract(url, HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),
@@ -96,11 +97,11 @@ def train_url_model(
     )
     sample = bounded_sample(rows, sample_size).repartition(-(-sample_size // EXAMPLES_PER_TASK))
     features = _features(F.col("host"), F.col("path"), buckets).alias("features")
-    examples, seen = observed(apply_rules(sample, []).select("label", features), spool, n="count(*)")
+    examples = measure(apply_rules(sample, []).select("label", features), spool)
+    size = max(examples.rows, 1)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = _summed_loss(examples, weights)
-        size = max(seen["n"], 1)
+        loss, gradient = _summed_loss(examples.frame, weights)
         return loss / size + l2 / 2 * (weights**2).sum(), gradient / size + l2 * weights
 
     return UrlModel(minimize(objective, np.zeros(buckets + 1), iterations, tolerance=0.01))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from acquaint.arguments import require_positive
+from acquaint.llm.expressions import valid_text
 from acquaint.llm.skew import join_groups
 from acquaint.llm.tasks import expose_package, in_groups, text_chunks
 from acquaint.llm.warc_format import (
@@ -24,6 +25,7 @@ from acquaint.llm.warc_format import (
 )
 from acquaint.plans.lineage import observed, spool
 from acquaint.settings import MEBIBYTE
+from acquaint.sources.files import locate
 
 SUFFIX = ".warc.zst"
 PAGE_URN = "urn:page:"
@@ -64,7 +66,7 @@ def write_archives(
     """
     require_positive(archive_bytes=archive_bytes)
     expose_package(pages.sparkSession)
-    rows = pages.selectExpr("page_id", "string(url) AS url", "coalesce(string(html), '') AS html")
+    rows = pages.select("page_id", valid_text("url"), valid_text("html"))
     rows = rows.withColumn("digest", F.sha1("html"))
     originals, seen = observed(
         rows.where(F.octet_length("html") >= least_revisit_bytes)
@@ -154,12 +156,12 @@ def _page_record(page: dict, payload: bytes, date: str) -> bytes:
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
     """Give the files just written their proper suffix."""
-    path_of = spark._jvm.org.apache.hadoop.fs.Path
-    system = path_of(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in system.listStatus(path_of(folder)):
-        name = status.getPath().getName()
-        if name.endswith(".txt") and status.getLen():
-            if not system.rename(status.getPath(), path_of(folder, name.replace(".txt", SUFFIX))):
+    system, path = locate(spark, folder)
+    for file in system.listStatus(path):
+        name = file.getPath().getName()
+        if name.endswith(".txt") and file.getLen():
+            _, proper = locate(spark, f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
+            if not system.rename(file.getPath(), proper):
                 raise OSError(f"could not rename {name} in {folder}")
 
 

@@ -8,6 +8,10 @@ from functools import cache
 import numpy as np
 
 CODE_POINTS = sys.maxunicode + 1
+CODE_POINT_BITS = sys.maxunicode.bit_length()
+
+# Words hashed together, few enough for their characters to stay in the processor's cache.
+WORDS_AT_ONCE = 1 << 13
 
 # Letters that have an upper and a lower case all lie in the first two planes.
 CASED_CODE_POINTS = 0x20000
@@ -43,10 +47,14 @@ class Words:
     def hashes(self, fold: np.ndarray, most: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first ``most`` characters, mapped by ``fold``."""
         lengths = self.lengths if most is None else np.minimum(self.lengths, most)
-        places = places_in_runs(lengths)
-        terms = places << 21
-        terms += fold.take(self.codes.take(places + np.repeat(self.starts, lengths)))
-        return np.add.reduceat(mix(terms.view(np.uint64)), bounds_of(lengths)[:-1])
+        hashes = np.empty(len(lengths), np.uint64)
+        for first in range(0, len(lengths), WORDS_AT_ONCE):
+            own = slice(first, first + WORDS_AT_ONCE)
+            places = places_in_runs(lengths[own])
+            terms = places << CODE_POINT_BITS
+            terms += fold.take(self.codes.take(places + np.repeat(self.starts[own], lengths[own])))
+            hashes[own] = np.add.reduceat(mix(terms.view(np.uint64)), bounds_of(lengths[own])[:-1])
+        return hashes
 
 
 def split_words(texts: Sequence[str], classes: np.ndarray) -> Words:

@@ -5,7 +5,9 @@ import math
 import re
 from itertools import combinations
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 LICENSE_PHRASES = {
     "under the mit license": "mit",

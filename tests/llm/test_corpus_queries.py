@@ -60,7 +60,8 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, data_dir, d
 
 def test_held_out_languages_are_recognised(spark, data_dir, database):
     true = dict(database.sql("SELECT doc_id, lang FROM documents ORDER BY 1").fetchall())
-    found = rows(queries.document_languages(spark, data_dir).where("held_out"), "doc_id", "lang_pred")
+    held_out = queries.document_languages(spark, data_dir).where("held_out")
+    found = rows(held_out, "doc_id", "lang_pred")
     assert [n for n, _ in found] == [n for n in true if zlib.crc32(b"%d" % n) % 4 == 2]
     assert np.mean([true[n] == lang for n, lang in found]) > 0.98
 

@@ -42,8 +42,9 @@ def best_overlap(text: str, item: str) -> float:
 
 
 def test_edited_and_cut_items_score_as_in_a_scan_of_every_window(spark):
+    quotes = [edited(ITEMS[n % 20], n, 1 + n % 3) for n in range(180)]
     texts = [
-        *(f"{prose(n, 9)} {edited(ITEMS[n % 20], n, 1 + n % 3)} {prose(-n, 9)}" for n in range(180)),
+        *(f"{prose(n, 9)} {quote} {prose(-n, 9)}" for n, quote in enumerate(quotes)),
         *(item.rsplit(" ", 4)[0] for item in ITEMS),
     ]
     true = {n: best_overlap(text, ITEMS[n % 20]) for n, text in enumerate(texts)}

@@ -39,7 +39,8 @@ def test_mixed_text_is_cut_where_the_language_changes(spark, model):
 def test_one_foreign_word_opens_a_span_only_if_its_script_demands_it(spark, model):
     texts = [f"{prose(1, 9)} {prose(2, 1, lang)} {prose(3, 9)}" for lang in ("de", "ru")]
     docs = numbered(spark, texts)
-    assert by_id(identify_languages(docs, model), "spans.lang") == {0: ["en"], 1: ["en", "ru", "en"]}
+    spans = by_id(identify_languages(docs, model), "spans.lang")
+    assert spans == {0: ["en"], 1: ["en", "ru", "en"]}
     assert by_id(identify_languages(docs, model, 1), "spans.lang")[0] == ["en", "de", "en"]
 
 

@@ -72,7 +72,8 @@ def test_documents_come_back_whole_from_their_sequences(spark):
 
     restored = defaultdict(list)
     for piece in packed.orderBy("doc_id", "piece").collect():
-        assert piece.start == len(restored[piece.doc_id]) and (piece.length == 64 or not piece.piece)
+        assert piece.start == len(restored[piece.doc_id])
+        assert piece.length == 64 or piece.piece == 0
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
         restored[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
@@ -85,6 +86,13 @@ def test_repeated_rows_and_null_ids_get_places_of_their_own(spark):
     assert rows(packed, "offset") == [(0,), (2,), (4,)]
 
 
+def test_broken_utf8_is_read_as_the_replacement_character(spark):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.sql("VALUES (0, string(X'61FF')), (1, 'a\ufffd') AS docs(doc_id, text)")
+    broken, replaced = rows(cut_pieces(docs, default_tokenizer_file(), 2), "ids")
+    assert broken == replaced
+
+
 def test_unusable_lengths_get_no_place(spark):
     lengths = [(length, "mine", "old") for length in (None, 0, 11, 10, 3)]
     packed = pack_pieces(frame(spark, "length int, row_id string, offset string", lengths), 10)

@@ -66,4 +66,5 @@ def test_empty_tables(spark, model):
         (toxicity.train_toxicity_model(nothing, docs, prior=0.1), 0.1),
         (toxicity.train_from_labels(docs, frame(spark, LABELS, [])), 0),
     ):
-        assert rows(toxicity.score_toxicity(docs, untrained), "score") == [(pytest.approx(score),)] * 2
+        scored = toxicity.score_toxicity(docs, untrained)
+        assert rows(scored, "score") == [(pytest.approx(score),)] * 2

@@ -14,9 +14,9 @@ LABELLED = "url string, verdict string"
 
 URLS = [
     *("https://example.com/en/1", "https://WWW.Example.com/en/1?a=b", "http://a.example.com/EN/"),
-    *("http://notexample.com/en/", "http://example.com", "http://example.com?x=/en/", "x://net/es/"),
+    *("http://notexample.com/en/", "http://example.com", "http://example.com?x=/en/"),
     *("http://a.net/fr/#b", "http://a.net/fr", "http://a.net:80/es/", "http://ÄK.org/é\n/://com/"),
-    *("example.com/en/", "://", "", None, "http://a.org/" + "long/" * 20_000),
+    *("example.com/en/", "x://net/es/", "://", "", None, "http://a.org/" + "long/" * 20_000),
 ]
 
 

@@ -32,7 +32,8 @@ def outcomes(archive: bytes, most_bytes: int = 1_000) -> list[bytes | str]:
 
 def test_pages_come_back_from_archives_that_any_decoder_reads(spark, tmp_path):
     pages = [(n, f"http://example.org/{n}", f"<p>{prose(n, n, 'ru')}</p>") for n in range(300)]
-    pages += [(-1, "x", "\r\n\r\nWARC/1.1\r\n\0"), (-2, "x", prose(0, 200_000)), (-3, "x", "a" * 10**6)]
+    pages += [(-1, "x", "\r\n\r\nWARC/1.1\r\n\0"), (-2, "x", prose(0, 200_000))]
+    pages += [(-3, "x", "a" * 10**6)]
     write_archives(frame(spark, PAGES, pages).coalesce(1), f"{tmp_path}/out", archive_bytes=300_000)
     records = read_archives(spark, f"{tmp_path}/out")
     assert rows(records.selectExpr("page_id", "url", "string(payload)")) == sorted(pages)
