@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
-All but the last return the columns of ``docs``.
+All but the last return the columns of ``docs``. As a script, this writes the sequences:
+
+    spark-submit --py-files acquaint.zip corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +15,11 @@ from acquaint.llm.corpus import END_ID, default_tokenizer_file, read_corpus_tabl
 from acquaint.llm.decontamination import drop_contaminated
 from acquaint.llm.language import drop_unidentified, train_language_model
 from acquaint.llm.near_duplicates import drop_near_duplicates
-from acquaint.llm.packing import cut_pieces, pack_pieces
+from acquaint.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from acquaint.llm.secret_patterns import bootstrap_examples
 from acquaint.llm.secret_scan import redact_secrets, train_secret_tagger
-from acquaint.plans.lineage import spool
+from acquaint.plans.lineage import scratch, spool
+from acquaint.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +60,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each is written as Parquet and read by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, last = (stage for _, stage in STAGES)
+    with scratch(spark) as store:
+        for stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        return spool(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write its sequences to a new folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
