@@ -26,7 +26,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.acquaint.broadcastBytes", 48 * MEBIBYTE)
 
 # Rows per task that one step of a walk may shuffle; more users go in waves.
-WAVE_ROWS = Limit("spark.acquaint.waveRows", 2_000_000)
+WAVE_ROWS = Limit("spark.acquaint.waveRows", 4_000_000)
 
 # Rows of one key, from either side of a many-to-many join, that meet in one tile.
 TILE_ROWS = Limit("spark.acquaint.tileRows", 2_000)

@@ -14,7 +14,7 @@ from acquaint.plans.joins import lookup
 from acquaint.plans.lineage import checkpoint, observed
 from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
 from acquaint.plans.sizes import measure
-from acquaint.walks.packs import Packs
+from acquaint.walks.packs import Packs, seat_users
 from acquaint.walks.steps import DEFAULT_ITERATIONS, DEFAULT_SHARE, transitions
 
 # Steps between two reports of progress.
@@ -77,7 +77,7 @@ def settle(
     if not (0 < restart < 1 and 0 < tolerance < 1):
         raise ValueError("restart and tolerance must lie strictly between 0 and 1")
     shares, users = measure(transitions(edges)), measure(distinct_users(targets))
-    follow, packs = 1 - restart, Packs(users)
+    follow, packs = 1 - restart, Packs(seat_users(users, shares.frame))
     inflow = checkpoint(packs.at_home(restart))
     state = inflow if start is None else checkpoint(packs.pack(start))
     steps = STAGE_STEPS if start is None else STEPS_PER_CHECKPOINT

@@ -12,7 +12,7 @@ from acquaint.settings import HUB_DEGREE
 from acquaint.walks.steps import transitions
 from acquaint.walks.waves import Walk, rank_visits
 from tests import brute_force
-from tests.frames import edges_of, lists, rows
+from tests.frames import edges_of, lists, rows, users_of
 
 IDS = st.integers(0, 13)
 MULTIGRAPHS = st.lists(st.tuples(IDS, IDS), min_size=1, max_size=40)

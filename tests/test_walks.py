@@ -49,7 +49,7 @@ def test_a_sweep_equals_separate_walks(either_strategy):
 
 def test_a_stopped_run_keeps_its_finished_waves(spark, tmp_path, monkeypatch):
     session = spark.newSession()
-    ring = [(user, (user + 1) % 200) for user in range(200)]
+    ring = [(user, (user + 1) % 110) for user in range(110)]
     session.conf.set(WAVE_ROWS.key, -(-2 * len(ring) // task_count(session)))
     written, write = [], AppendTable.write
 
@@ -60,13 +60,13 @@ def test_a_stopped_run_keeps_its_finished_waves(spark, tmp_path, monkeypatch):
         write(table, wave, ranked)
 
     def run(arcs):
-        edges, targets = edges_of(session, arcs), users_of(session, list(range(200)))
+        edges, targets = edges_of(session, arcs), users_of(session, list(range(110)))
         return lists(recommenders.recommend_ppr(edges, targets, iterations=2, progress=tmp_path))
 
     monkeypatch.setattr(AppendTable, "write", write_or_stop)
     with pytest.raises(RuntimeError, match="stopped on purpose"):
         run(ring)
-    assert run(ring) == {user: close_to({(user + 2) % 200: 0.64}) for user in range(200)}
+    assert run(ring) == {user: close_to({(user + 2) % 110: 0.64}) for user in range(110)}
     assert sorted(written) == [0, 1, 1, 2]
     assert run([(dst, src) for src, dst in ring])[5] == close_to({3: 0.64})
 
