@@ -193,8 +193,9 @@ def test_supervised_walk_ranks_what_the_plain_walk_reaches(outcome):
     )
 
 
-@on(learning.supervised_walk_recommendations, "sf0.01")
+@on(learning.supervised_walk_recommendations, "sf0.1")
 def test_supervised_walk_beats_the_plain_walk(outcome):
+    """On the smaller tables, with under a hundred test users, the two differ only by chance."""
     testing = "split_name = 'split2'"
     plain = sql.ARCS, sql.users_of("heldout_links"), sql.restarting_walk(), sql.top(sql.ROUNDED)
     assert outcome.value(hits_of("result", testing)) > outcome.value(
@@ -206,7 +207,7 @@ def test_the_walk_learns_from_a_friend_behind_a_mass_lister(cluster):
     listings = [(0, 1, 1.0, None), *((1, n, 9.0 if n == 2 else 1.0, None) for n in range(2, 1_003))]
     arcs = supervised_walk.describe_arcs(frame(cluster, SCHEMAS["edges"], listings))
     truth = frame(cluster, "user_id bigint, friend_id bigint", [(0, 2)])
-    value, gradient, _ = supervised_walk.WalkLikelihood(arcs, truth).at(np.zeros(4))
+    value, gradient, _ = supervised_walk.WalkLikelihood(arcs, truth, iterations=3).at(np.zeros(4))
     assert value == pytest.approx(-np.log(1_001))
     assert gradient[0] == pytest.approx(np.log(5) * 1_000 / 1_001)
 
@@ -214,7 +215,7 @@ def test_the_walk_learns_from_a_friend_behind_a_mass_lister(cluster):
 def test_walk_gradient_matches_finite_differences(spark, data_dirs):
     arcs = supervised_walk.describe_arcs(read_table(spark, data_dirs["odd"], "edges"))
     truth = read_table(spark, data_dirs["odd"], "heldout_links")
-    likelihood = supervised_walk.WalkLikelihood(arcs, truth)
+    likelihood = supervised_walk.WalkLikelihood(arcs, truth, iterations=4)
     point, nudge = np.array([0.3, -0.2, 0.5, 0.4]), 1e-6 * np.array([1.0, 2.0, -1.5, 3.0])
     value, gradient, _ = likelihood.at(point)
     assert likelihood.at(point + nudge)[0] - value == pytest.approx(gradient @ nudge, rel=1e-3)

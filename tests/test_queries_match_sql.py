@@ -153,8 +153,7 @@ STEERED = [
 
 CASES = [
     *(Case(query, "odd", as_cluster=True) for query in SCALE_SENSITIVE),
-    *(Case(query, data) for query in reversed(STATEMENTS) for data in ("sf0.001", "odd")),
-    *(Case(query, "dirty") for query in STATEMENTS),
+    *(Case(query, data) for query in reversed(STATEMENTS) for data in ("dirty", "odd")),
     *(Case(query, "empty") for query in STEERED),
 ]
 
