@@ -22,8 +22,9 @@ from acquaint.settings import task_count
 
 WORD_BITS = 64
 
-# The product of two vectors whose squared lengths are below this fits a 64-bit integer.
-LARGEST_SQUARED_LENGTH = 2.0**62
+# The difference of two codes below this fits a 64-bit integer.
+CODE_LIMIT = 2.0**62
+LARGEST_SCORE = 2**63 - 1
 
 BLOCK = "block long, ids binary, minima array<long>, n_slices int, slices binary"
 
@@ -31,12 +32,12 @@ BLOCK = "block long, ids binary, minima array<long>, n_slices int, slices binary
 def quantize(vectors: DataFrame, scale: float = 1024) -> DataFrame:
     """``(vec_id, codes)`` with ``floor(scale * x)`` for each component of ``embedding``.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if
-    the vector is so large that its scores could overflow 64 bits. Other columns are ignored.
+    Rows take no part if their id or vector is null, or if a component is null, not finite or too
+    large for an integer code. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * float(scale))
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared_length < LARGEST_SQUARED_LENGTH))
+    has_codes = F.forall(scaled, lambda x: F.abs(x) < CODE_LIMIT)
+    usable = vectors.where(F.col("vec_id").isNotNull() & has_codes)
     codes = F.transform(scaled, lambda x: F.floor(x)).alias("codes")
     return usable.select(F.col("vec_id").cast("long"), codes)
 
@@ -63,7 +64,8 @@ def search_index(
 
     ``queries`` is quantised ``(vec_id, codes)``. Rows with the query's own id are no candidates,
     ties go to the smaller id, and a query with fewer candidates gets them all. Repeated queries
-    count once, and different ones with the same id share one list.
+    count once, and different ones with the same id share one list. A score beyond 64 bits is
+    reported as the nearest one that fits.
     """
     require_positive(k=k, batch_queries=batch_queries)
     expose_package(index.sparkSession)
@@ -168,7 +170,7 @@ def _search_tile(tile: dict, k: int) -> pa.RecordBatch:
     ids, minima = np.frombuffer(tile["ids"], "<i8"), np.array(tile["minima"], np.int64)
     shape = (len(minima), tile["n_slices"], -(-len(ids) // WORD_BITS))
     slices = np.frombuffer(tile["slices"], np.uint64).reshape(shape)
-    maxima = minima + (1 << tile["n_slices"]) - 1
+    maxima = minima.astype(object) + (1 << tile["n_slices"]) - 1
 
     found = []
     for query in tile["queries"]:
@@ -176,10 +178,10 @@ def _search_tile(tile: dict, k: int) -> pa.RecordBatch:
         weights[: len(query["codes"])] = query["codes"][: len(minima)]
         total = weighted_sum(slices, weights)
         rows = top_rows(total, _bitmaps(ids != query["vec_id"]), k)
-        # Scores fit 64 bits, so arithmetic that wraps around still gives them exactly.
-        bits = total[:WORD_BITS].view(np.uint8)[:, rows // 8] >> rows % 8 & 1
-        scores = (bits << np.arange(len(bits))[:, None]).sum(axis=0)
-        scores += weights @ np.where(weights < 0, maxima, minima)
+        bits = total.view(np.uint8)[:, rows // 8] >> rows % 8 & 1
+        sums = (bits.astype(object) << np.arange(len(bits), dtype=object)[:, None]).sum(axis=0)
+        constant = weights.astype(object) @ np.where(weights < 0, maxima, minima)
+        scores = (sums + constant).clip(-LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
         found.append([np.full(len(rows), query["vec_id"]), ids[rows], scores])
     return pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 

@@ -35,6 +35,12 @@ def test_odd_vectors(spark):
     assert rows(found) == brute_force.nearest_vectors(usable, list(usable), 10)
 
 
+def test_huge_components_score_exactly_as_long_as_the_score_fits(spark):
+    table = vectors_of(spark, [(0, [1e12, 1.0]), (1, [1e12, 0.0]), (2, [-1.0, 0.5])])
+    found = search_index(build_index(table), table.where("vec_id = 0"))
+    assert rows(found) == [(0, 1, 1, 2**63 - 1), (0, 2, 2, 2**19 - 2**20 * 10**12)]
+
+
 def test_copies_of_one_vector_tie_by_id(spark):
     table = vectors_of(spark, [(n, [0.5, 0.5]) for n in range(3_000)])
     found = search_index(build_index(table, block_cells=2_000), table.where("vec_id = 1"), k=3)
