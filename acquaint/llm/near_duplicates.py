@@ -61,14 +61,21 @@ def drop_near_duplicates(
 
     Of rows that agree in both id and text, one stays.
     """
-    kept = _grouped(docs, similarity, block_texts).where("kept")
-    key, rows = spare_name(docs, "identity"), spare_name(docs, "repeats")
-    counted = kept.groupBy(F.struct("doc_id", "digest").alias(key)).agg(F.count("*").alias(rows))
-    marked = docs.withColumn(key, F.struct(F.expr("bigint(doc_id) AS doc_id"), _digest()))
-    marked = marked.join(measure(counted, spool).join_side, key)
-    repeated = marked.where(F.col(rows) > 1).dropDuplicates([key])
-    once = marked.where(F.col(rows) == 1).unionByName(repeated)
-    return once.select(*map(quoted, docs.columns))
+    key, fate = spare_name(docs, "identity"), spare_name(docs, "is_kept")
+    exceptions = (
+        _grouped(docs, similarity, block_texts)
+        .groupBy(F.struct("doc_id", "digest").alias(key), F.col("kept").alias(fate))
+        .count()
+        .where(f"NOT {fate} OR count > 1")
+        .drop("count")
+    )
+    marked = (
+        docs.where("doc_id IS NOT NULL")
+        .withColumn(key, F.struct(F.expr("bigint(doc_id) AS doc_id"), _digest()))
+        .join(measure(exceptions, spool).join_side, key, "left")
+    )
+    repeated = marked.where(fate).dropDuplicates([key])
+    return marked.where(F.isnull(fate)).unionByName(repeated).select(*map(quoted, docs.columns))
 
 
 def _digest() -> Column:
