@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
-All but the last return the columns of ``docs``. As a script, this writes the sequences:
+All but the last return the columns of ``docs``, extra ones included whatever their names. Every
+stage reads whole texts however long, ignores nulls in the columns that it does not name, and turns
+an empty table into an empty one. As a script, this writes the sequences:
 
     spark-submit --py-files acquaint.zip corpus_pipeline.py TABLES OUTPUT
 """
@@ -23,28 +25,47 @@ from acquaint.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that no language of the ``lang`` column mostly fits."""
+    """Drop texts without letters and those that no language of the ``lang`` column mostly fits.
+
+    Null and empty texts go. A row with a null ``lang`` teaches nothing and is judged like any
+    other; without any ``lang``, every text with a letter stays. Repeated rows share one fate.
+    """
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    Null and empty texts are copies of nothing and stay. Rows without an id go, and of repeated
+    rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeated rows share
+    one fate.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked and ``n_chars`` counted anew."""
+    """Keep every document, with its credentials masked and ``n_chars`` counted anew.
+
+    Null and empty texts stay as they are, and repeated rows are masked alike.
+    """
     redacted = redact_secrets(docs, train_secret_tagger(bootstrap_examples(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a sequence."""
+    """Every piece of every document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone. Repeated rows and rows without an id get places of
+    their own, and among pieces of equal length the earlier one is placed first.
+    """
     return pack_pieces(cut_pieces(docs, default_tokenizer_file(), END_ID))
 
 
