@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
-from acquaint.llm.tasks import expose_package
+from acquaint.llm.tasks import prepare_workers
 from acquaint.plans.lineage import observed, spool
 from acquaint.plans.ordering import top_per_group
 from acquaint.settings import task_count
@@ -49,7 +49,7 @@ def build_index(vectors: DataFrame, block_cells: int = 1 << 20) -> DataFrame:
     and a shorter vector is padded with zeros.
     """
     require_positive(block_cells=block_cells)
-    expose_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     distinct = vectors.select("vec_id", "codes").distinct()
     rows, seen = observed(distinct, spool, n_rows="count(*)", width="max(size(codes))")
     blocks = seen["n_rows"] * (seen["width"] or 1) // block_cells + 1
@@ -68,7 +68,7 @@ def search_index(
     reported as the nearest one that fits.
     """
     require_positive(k=k, batch_queries=batch_queries)
-    expose_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     queries, seen = observed(queries.select("vec_id", "codes").distinct(), spool, n="count(*)")
     batches = seen["n"] // batch_queries + 1
     asking = queries.groupBy(F.expr(f"pmod(xxhash64(vec_id, codes), {batches}) AS batch")).agg(

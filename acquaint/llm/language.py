@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from acquaint.arguments import require_positive
 from acquaint.llm.chains import viterbi
 from acquaint.llm.expressions import spare_name, valid_text
-from acquaint.llm.tasks import CHUNK_BYTES, expose_package, text_chunks, with_text_results
+from acquaint.llm.tasks import CHUNK_BYTES, prepare_workers, text_chunks, with_text_results
 from acquaint.llm.training import lottery
 from acquaint.llm.words import (
     GOLDEN_GAMMA,
@@ -101,7 +101,7 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 5_000) -
     labelled words gives a model without languages.
     """
     require_positive(texts_per_language=texts_per_language)
-    expose_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), valid_text()).where("lang IS NOT NULL")
     sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MOST_LANGUAGES + 1)
     if len(sizes) > MOST_LANGUAGES:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
 from acquaint.llm.expressions import spare_name, valid_text
-from acquaint.llm.tasks import expose_package, text_chunks
+from acquaint.llm.tasks import prepare_workers, text_chunks
 from acquaint.llm.tokenization import encoder_for
 from acquaint.plans.lineage import observed, spool
 
@@ -42,7 +42,7 @@ def cut_pieces(
     The tokenizer file is read where this is called and sent to the tasks.
     """
     require_positive(capacity=capacity)
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     ending = np.array([end_id], ID_TYPE)
 
@@ -78,7 +78,7 @@ def pack_pieces(
     through unless a result column replaces them.
     """
     require_positive(capacity=capacity, shard_pieces=shard_pieces)
-    expose_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     row, is_short = spare_name(pieces, "row_id"), f"length BETWEEN 1 AND {capacity - 1}"
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
     stored, seen = observed(numbered, spool, short=f"count_if({is_short})")

@@ -24,7 +24,7 @@ from acquaint.llm.secret_tagger import (
     split_tokens,
     tag_tokens,
 )
-from acquaint.llm.tasks import CHUNK_BYTES, expose_package, text_chunks, with_text_results
+from acquaint.llm.tasks import CHUNK_BYTES, prepare_workers, text_chunks, with_text_results
 from acquaint.llm.words import bounds_of
 
 TAGGED = "crf"
@@ -46,7 +46,7 @@ def train_secret_tagger(
     of your own, see ``secret_patterns.bootstrap_examples``.
     """
     require_positive(excerpts=excerpts, iterations=iterations)
-    expose_package(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     cut = examples.select(valid_text(), "secrets").mapInArrow(
         _excerpts, "features array<long>, tags array<long>"
     )

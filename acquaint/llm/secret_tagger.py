@@ -4,9 +4,10 @@ A token is a run of letters and digits or of one punctuation mark. It is tagged
 secret, as its beginning or as inside it, from its shape, its neighbours and its file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 from string import digits, hexdigits, punctuation
 
 import numpy as np
@@ -64,8 +65,10 @@ class SecretTagger:
     def spans(self, texts: list[str]) -> list[list[tuple[int, int]]]:
         """The ``(start, end)`` of each secret on every text's Viterbi path."""
         tokens = split_tokens(texts)
-        features = _features(describe_tokens(tokens), tokens.bounds, self.vocabulary)
-        tags = viterbi(self.scores(features, tokens.bounds), tokens.bounds, self.transitions)
+        described = describe_tokens(tokens)
+        features = _features(described, tokens.bounds, self.vocabulary)
+        scores = self.scores(features, described[TOUCHES_PREVIOUS])
+        tags = viterbi(scores, tokens.bounds, self.transitions)
         firsts = np.flatnonzero(tags == BEGIN)
         lasts = np.flatnonzero((tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE))
         found, rows = [[] for _ in texts], tokens.owners[firsts]
@@ -73,11 +76,10 @@ class SecretTagger:
             found[row].append((int(start - tokens.origins[row]), int(end - tokens.origins[row])))
         return found
 
-    def scores(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def scores(self, features: Iterable[np.ndarray], may_continue: np.ndarray) -> np.ndarray:
         """Each token's score for each tag. A secret does not go on across white space."""
         scores = sum(self.weights.take(values, axis=0) for values in features)
-        scores[bounds[bounds < len(scores)], INSIDE] = IMPOSSIBLE
-        scores[features[TOUCHES_PREVIOUS] == 0, INSIDE] = IMPOSSIBLE
+        scores[~may_continue, INSIDE] = IMPOSSIBLE
         return scores
 
 
@@ -127,7 +129,7 @@ def fit_tagger(
     words, uses = np.unique(described[-1], return_counts=True)
     commonest = np.argsort(-uses, kind="stable")[:MOST_WORDS]
     vocabulary = words[commonest[uses[commonest] >= LEAST_WORD_USES]]
-    used, numbered = np.unique(_features(described, bounds, vocabulary), return_inverse=True)
+    used, numbered = np.unique([*_features(described, bounds, vocabulary)], return_inverse=True)
     is_continued = np.ones(len(tags), bool)
     is_continued[bounds[:-1]] = False
     seen_tags, seen_moves = np.eye(len(TAGS))[tags], np.zeros((len(TAGS), len(TAGS)))
@@ -141,7 +143,7 @@ def fit_tagger(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         tagger = tagger_at(point)
-        scores = tagger.scores(numbered, bounds)
+        scores = tagger.scores(numbered, is_continued & (described[TOUCHES_PREVIOUS] > 0))
         log_partition, marginals, moves = forward_backward(scores, bounds, tagger.transitions)
         path_score = (scores * seen_tags).sum() + (tagger.transitions * seen_moves).sum()
         by_tag = [
@@ -160,11 +162,11 @@ def fit_tagger(
 
 def _features(
     described: Sequence[np.ndarray], bounds: np.ndarray, vocabulary: np.ndarray
-) -> np.ndarray:
-    """For each feature and token, its row in the table of weights."""
+) -> Iterator[np.ndarray]:
+    """For each feature in turn, every token's row in the table of weights."""
     words, owners = pd.Index(vocabulary).get_indexer(described[-1]), owners_of(bounds)
-    around = [_of_neighbour(words, owners, offset) for offset in WORD_OFFSETS]
-    return np.array([*described[:-1], *around], np.int32) + FEATURE_STARTS[:-1, None]
+    around = (_of_neighbour(words, owners, offset) for offset in WORD_OFFSETS)
+    return map(np.add, chain(described[:-1], around), FEATURE_STARTS)
 
 
 def _of_neighbour(values: np.ndarray, owners: np.ndarray, offset: int) -> np.ndarray:

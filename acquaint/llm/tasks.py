@@ -17,11 +17,20 @@ from acquaint.llm.expressions import valid_text, with_fields
 
 CHUNK_BYTES = 1 << 20
 
+# By default a batch takes up to 64 MiB, of which the JVM and Python each keep several copies.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * CHUNK_BYTES
+
 Item = TypeVar("Item")
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let local Python workers import this package. A cluster gets it through ``--py-files``."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the Arrow batches sent to Python, unless the session sets that itself.
+
+    Also lets local workers import this package; a cluster gets it through ``--py-files``.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
@@ -29,15 +38,14 @@ def expose_package(spark: SparkSession) -> None:
 
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[str]]]:
     """Runs of whole texts of about ``size`` bytes, with their rows; see ``valid_text``."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = [*np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist(), len(texts)]
+    lengths = pc.binary_length(texts).to_numpy()
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    cuts = [*np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist(), len(texts)]
     for rows in map(slice, cuts, cuts[1:]):
         yield rows, texts[rows].to_pylist()
 
 
-def in_groups(
-    sized: Iterable[tuple[Item, int]], limit: int = 4 * CHUNK_BYTES
-) -> Iterator[list[Item]]:
+def in_groups(sized: Iterable[tuple[Item, int]], limit: int = BATCH_BYTES) -> Iterator[list[Item]]:
     """Consecutive items; a group is closed once their sizes reach ``limit``."""
     group, total = [], 0
     for item, size in sized:
@@ -60,7 +68,7 @@ def with_text_results(
 
     Only ``text`` travels to Python, and nothing is shuffled.
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     struct = T.StructType.fromDDL(schema)
     kind = pa.struct(to_arrow_schema(struct))
 

@@ -2,7 +2,7 @@
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -32,9 +32,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         spec = json.loads(definition)
         self._added = [token["content"] for token in spec["added_tokens"]]
         self._ranks = _byte_level_ranks(spec) if _is_plain_byte_level(spec) else None
@@ -49,6 +47,13 @@ class Encoder:
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         return self._ranks.encode_to_numpy(text, disallowed_special=())
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 @lru_cache(maxsize=2)
 def encoder_for(definition: str) -> Encoder:

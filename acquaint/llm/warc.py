@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from acquaint.arguments import require_positive
 from acquaint.llm.expressions import valid_text
 from acquaint.llm.skew import join_groups
-from acquaint.llm.tasks import expose_package, in_groups, text_chunks
+from acquaint.llm.tasks import in_groups, prepare_workers, text_chunks
 from acquaint.llm.warc_format import (
     WarcError,
     compress_archive,
@@ -65,7 +65,7 @@ def write_archives(
     rows give repeated records, no rows give no archive, and other columns are ignored.
     """
     require_positive(archive_bytes=archive_bytes)
-    expose_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = pages.select("page_id", valid_text("url"), valid_text("html"))
     rows = rows.withColumn("digest", F.sha1("html"))
     originals, seen = observed(
@@ -98,7 +98,7 @@ def read_archives(
     the job with its file and offset. Unless ``strict``, it is a row with an ``error`` instead. An
     empty file or folder gives no rows. A task holds one compressed file whole, at most 2 GB.
     """
-    expose_package(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
     read = partial(_records, strict, most_record_bytes)
     records = files.select("path", "content").mapInArrow(read, from_arrow_schema(RECORDS))
