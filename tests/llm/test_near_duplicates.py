@@ -46,8 +46,9 @@ def test_crowds_are_not_compared_block_against_block(spark, monkeypatch):
     seats, across_blocks = [], near_duplicates._seats_across_blocks
 
     def counted(*arguments):
-        seats.append(across_blocks(*arguments))
-        return seats[-1]
+        table = across_blocks(*arguments)
+        seats.append(table.count())
+        return table
 
     monkeypatch.setattr(near_duplicates, "_seats_across_blocks", counted)
     base, template = prose("base", 120), prose("template", 100)
@@ -57,7 +58,7 @@ def test_crowds_are_not_compared_block_against_block(spark, monkeypatch):
     ]
     found = group_near_duplicates(numbered(spark, texts), block_texts=64)
     assert rows(found.where("kept"), "doc_id") == [(n,) for n in (0, *range(3_000, 6_000))]
-    assert sum(table.count() for table in seats) == 0
+    assert sum(seats) == 0
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
