@@ -69,6 +69,7 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return {
         "sf0.001": str(given / "sf0.001"),
         "sf0.01": str(given / "sf0.01"),
+        "sf0.1": str(given / "sf0.1"),
         "dirty": str(given / "odd"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
