@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acquaint.operators import graph, ranking, recommenders, similarity, three_hops
+from acquaint.operators import allocation, graph, ranking, recommenders, similarity, three_hops
 from acquaint.queries import inputs, sql
 from acquaint.sources.tables import read_table
 
@@ -38,6 +38,12 @@ MODEL_LISTS_SQL = sql.statement(
 )
 
 
+def allocate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's lists of five, in which no candidate appears more than five times."""
+    scores, edges = inputs.scores(spark, data_dir), inputs.edges(spark, data_dir)
+    return allocation.allocate_recommendations(scores, edges)
+
+
 def global_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's pairs in one ranking, with percentiles."""
     usable = ranking.usable_scores(inputs.scores(spark, data_dir))
