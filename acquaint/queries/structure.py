@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.operators import components, graph, propagation, sketches, triangles
+from acquaint.operators.strong_components import strong_components
 from acquaint.queries import inputs, sql
 
 _AMONG_FRIENDS = """among AS (
@@ -62,6 +63,11 @@ COMPONENTS_SQL = sql.statement(
 )
 
 
+def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's group of mutual reach, and whether a walk can leave it."""
+    return strong_components(inputs.edges(spark, data_dir))
+
+
 def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's confirmed friends, split into separate circles."""
     return components.friend_circles(graph.confirmed_friendships(inputs.edges(spark, data_dir)))
