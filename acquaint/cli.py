@@ -25,6 +25,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "grid": table_jobs.run_evaluation_grid,
     "runs": launcher.run_configured,
     "load-edges": loading.load_integer_edges,
+    "reconcile-edges": loading.reconcile_edge_export,
     "index-edges": loading.index_string_edges,
     "load-heldout": loading.load_heldout_sets,
     "make-split": loading.make_holdout_split,

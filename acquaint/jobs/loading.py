@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from acquaint.functions.lines import list_line
 from acquaint.functions.tokens import space_tokens
-from acquaint.operators.graph import counted_arcs, distinct_users, friendships, vertices
+from acquaint.operators.graph import (
+    arc_changes,
+    counted_arcs,
+    distinct_users,
+    friendships,
+    vertices,
+)
 from acquaint.operators.pairs import exclude_friends
 from acquaint.operators.ranking import DEFAULT_K, ranked_lists, top_k_per_user, usable_scores
 from acquaint.operators.sampling import DEFAULT_SEED, holdout_split
@@ -22,6 +28,7 @@ from acquaint.sources.scans import (
     list_entries,
     parse_integer_edges,
     rejected_lines,
+    scan_edges_int,
     scan_edges_str,
 )
 from acquaint.sources.sinks import result_path, sink_edges, sink_lists, write_lines
@@ -56,6 +63,19 @@ def load_integer_edges(spark: SparkSession, training: str, output: str) -> DataF
     return edges.read()
 
 
+def reconcile_edge_export(
+    edges: DataFrame, export: str, output: str, strict: bool = False
+) -> DataFrame:
+    """Publish the arcs to add and remove so that ``edges`` equals a complete new ``export``.
+
+    Writes and returns ``output/changes``. Unreadable lines go to ``output/rejected_lines``; with
+    ``strict`` the job then fails, before a damaged line can turn into a removal.
+    """
+    rejects = f"{output}/rejected_lines"
+    exported = scan_edges_int(edges.sparkSession, export, quarantine=rejects, strict=strict)
+    return write_table(arc_changes(edges, exported), f"{output}/changes")
+
+
 def index_string_edges(spark: SparkSession, training: str, output: str) -> DataFrame:
     """Number all string ids from 0 in ascending order, and return the arcs with both numbers.
 

@@ -24,6 +24,28 @@ def counted_arcs(edges: DataFrame) -> DataFrame:
     return arcs(edges).groupBy("src", "dst").agg(F.expr("count(*) AS copies"))
 
 
+def arc_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(src, dst, kind, direction_only)``: the arcs to ``add`` and ``remove`` to get ``after``.
+
+    Repeats count once and self-loops stay. A change is ``direction_only`` if the two users are
+    linked on both sides. Both directions of a pair meet in the one aggregation.
+    """
+    sides = arcs(before).selectExpr("*", "true AS was").union(arcs(after).selectExpr("*", "false"))
+    pairs = sides.groupBy(*map(F.expr, UNORDERED_PAIR)).agg(
+        F.expr("bool_or(was AND src <= dst) AS was_ab"),
+        F.expr("bool_or(was AND src > dst) AS was_ba"),
+        F.expr("bool_or(NOT was AND src <= dst) AS is_ab"),
+        F.expr("bool_or(NOT was AND src > dst) AS is_ba"),
+    )
+    directed = pairs.selectExpr(
+        "stack(2, a, b, was_ab, is_ab, b, a, was_ba, is_ba) AS (src, dst, was_held, is_held)",
+        "(was_ab OR was_ba) AND (is_ab OR is_ba) AS direction_only",
+    )
+    return directed.where("was_held != is_held").selectExpr(
+        "src", "dst", "if(is_held, 'add', 'remove') AS kind", "direction_only"
+    )
+
+
 def vertices(edges: DataFrame) -> DataFrame:
     """Each end of an arc once, as ``node``."""
     return arcs(edges).selectExpr("explode(array(src, dst)) AS node").distinct()

@@ -61,6 +61,25 @@ COUNTED_EDGES_SQL = sql.statement(
 )
 
 
+def reconcile_edge_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arcs to add to the stored graph, and to remove from it, to match the edge files."""
+    export = inputs.text_folder(spark, data_dir, "edge_lines")
+    output = work_folder(spark, "changes")
+    return loading.reconcile_edge_export(inputs.edges(spark, data_dir), export, output)
+
+
+ARC_CHANGES_SQL = sql.statement(
+    sql.INTEGER_ARCS,
+    "held AS (SELECT src, dst FROM edges WHERE src IS NOT NULL AND dst IS NOT NULL)",
+    """SELECT *, 'add' AS kind,
+        EXISTS (FROM held WHERE src = c.dst AND dst = c.src) AS direction_only
+    FROM (FROM arcs EXCEPT FROM held) c
+    UNION ALL
+    SELECT *, 'remove', EXISTS (FROM arcs WHERE src = c.dst AND dst = c.src)
+    FROM (FROM held EXCEPT FROM arcs) c""",
+)
+
+
 def index_string_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct string arcs, with a dense number for each end."""
     training = inputs.text_folder(spark, data_dir, "edge_lines")

@@ -28,6 +28,7 @@ STATEMENTS = {
     text_files.scan_truth: text_files.HELDOUT_TOKENS_SQL,
     text_files.scan_id_list: text_files.LEADING_IDS_SQL,
     text_files.load_integer_edges: text_files.COUNTED_EDGES_SQL,
+    text_files.reconcile_edge_export_job: text_files.ARC_CHANGES_SQL,
     text_files.index_string_edges: text_files.INDEXED_EDGES_SQL,
     text_files.audit_edge_files: text_files.EDGE_FILE_AUDIT_SQL,
     text_files.load_heldout_sets: text_files.HELDOUT_SETS_SQL,
