@@ -1,9 +1,9 @@
 """Finding benchmark items inside training documents.
 
-A window of each item length slides over a document a word at a time. Its SimHash is looked up
+A window of each item length slides over a document a word at a time. Its SimHashes are looked up
 among the items of that length, and the exact similarity of the weighted shingles decides.
 A window with too few benchmark shingles to reach the threshold is provably no match, and is
-skipped before its fingerprint is read off.
+skipped before its fingerprints are read off.
 """
 
 import unicodedata
@@ -25,6 +25,7 @@ from acquaint.llm.words import (
     alphanumerics,
     bounds_of,
     lower_case,
+    mix,
     runs,
     shingle_hashes,
     split_words,
@@ -40,7 +41,7 @@ WEIGHT_STEPS = 4
 SIEVE_BITS = 22
 
 # Windows that are fingerprinted together, and candidates that one lookup may produce.
-WINDOWS_AT_ONCE = 1 << 15
+WINDOWS_AT_ONCE = 1 << 13
 CANDIDATES_AT_ONCE = 1 << 22
 
 
@@ -49,18 +50,23 @@ class Matching:
     """When a window matches an item.
 
     Words are runs of letters and digits after Unicode normalisation and case folding. A shingle
-    weighs less the more items have it, so a prompt that all items share proves little. The
-    fingerprints must differ in at most ``radius`` of 64 bits, and the shared weight must be at
-    least ``threshold`` of the two sides' mean weight. ``blocks`` affects only the speed.
+    weighs less the more items have it, so a prompt that all items share proves little. One of
+    ``simhashes`` independent fingerprints must differ in at most ``radius`` of 64 bits, and the
+    shared weight must be at least ``threshold`` of the two sides' mean weight. ``blocks`` affects
+    only the speed.
+
+    Right at the default threshold, a fingerprint lies outside the radius about once in five, and
+    all four do about once in 600. A whole quote is never missed.
     """
 
     shingle_words: int = 5
     threshold: float = 0.75
     radius: int = 17
     blocks: int = 6
+    simhashes: int = 4
 
     def __post_init__(self) -> None:
-        require_positive(shingle_words=self.shingle_words)
+        require_positive(shingle_words=self.shingle_words, simhashes=self.simhashes)
         require_share(threshold=self.threshold, radius_share=self.radius / FINGERPRINT_BITS)
         if not 4 <= self.blocks <= FINGERPRINT_BITS:
             raise ValueError(f"blocks must lie from 4 to {FINGERPRINT_BITS}, not {self.blocks}")
@@ -72,6 +78,11 @@ class Matching:
         hashes = words.hashes(lower_case())
         return *shingle_hashes(hashes, words.bounds, self.shingle_words), np.diff(words.bounds)
 
+    def votes(self, shingles: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+        """The running votes for each of the fingerprints, which hash the shingles differently."""
+        seeds = np.arange(self.simhashes, dtype=np.uint64)
+        return [running_votes(mix(shingles.view(np.uint64) + seed), weights) for seed in seeds]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -160,7 +171,7 @@ class _Shard:
         self._by_length = defaultdict(list)
         for item, shingles in enumerate(self._shingles):
             self._by_length[len(shingles)].append(item)
-        self._fingerprints = np.array([self._fingerprint(shingles) for shingles in self._shingles])
+        self._fingerprints = np.array([self._simhashes(shingles) for shingles in self._shingles])
         self._indexes = {}
 
     def matches(self, texts: list[str]) -> list[list[tuple]]:
@@ -196,12 +207,12 @@ class _Shard:
         return _Stretches(hashes, *self._weigh(hashes), text, kept - bounds[text], first, end)
 
     def _candidates(self, near: _Stretches) -> Iterator[tuple[int, int, int]]:
-        """``(start, end, item)`` for the windows whose fingerprint is close to the item's."""
+        """``(start, end, item)`` for the windows with a fingerprint close to the item's."""
         total, known = bounds_of(near.weights), bounds_of(near.weights * near.is_known)
         for low in range(0, len(near.hashes), WINDOWS_AT_ONCE):
             every = np.arange(low, min(low + WINDOWS_AT_ONCE, len(near.hashes)))
             covered = slice(low, low + WINDOWS_AT_ONCE + max(self._by_length))
-            votes = running_votes(near.hashes[covered], near.weights[covered])
+            votes = self._matching.votes(near.hashes[covered], near.weights[covered])
             limits, opens = near.end[every], near.first[every] == every
             for length, items in self._by_length.items():
                 ends = np.minimum(every + length, limits)
@@ -211,8 +222,8 @@ class _Shard:
                 at_once = CANDIDATES_AT_ONCE // len(items) + 1
                 for part in range(0, len(chosen), at_once):
                     starts = chosen[part : part + at_once]
-                    windows = fingerprints(votes, starts, ends[starts] - low)
-                    for window, item in zip(*self._index(length).within_radius(windows)):
+                    windows = [fingerprints(own, starts, ends[starts] - low) for own in votes]
+                    for window, item in self._within_radius(windows, length):
                         yield low + int(starts[window]), int(ends[starts[window]]), items[item]
 
     def _similarity(self, hashes: np.ndarray, weights: np.ndarray, item: int) -> float:
@@ -229,16 +240,20 @@ class _Shard:
         is_known = self._vocabulary[places] == hashes
         return np.where(is_known, self._weights[places], self._foreign_weight), is_known
 
-    def _fingerprint(self, shingles: np.ndarray) -> np.uint64:
-        votes = running_votes(shingles, self._weigh(shingles)[0])
-        return fingerprints(votes, np.array([0]), np.array([len(shingles)]))[0]
+    def _simhashes(self, shingles: np.ndarray) -> np.ndarray:
+        votes = self._matching.votes(shingles, self._weigh(shingles)[0])
+        whole = np.array([0]), np.array([len(shingles)])
+        return np.concatenate([fingerprints(own, *whole) for own in votes])
 
-    def _index(self, length: int) -> HammingIndex:
+    def _within_radius(self, windows: list[np.ndarray], length: int) -> set[tuple[int, int]]:
+        """The pairs of a window and an item of ``length`` that are close in any fingerprint."""
         if length not in self._indexes:
-            stored = self._fingerprints[self._by_length[length]]
-            matching = self._matching
-            self._indexes[length] = HammingIndex(stored, matching.radius, matching.blocks)
-        return self._indexes[length]
+            self._indexes[length] = [
+                HammingIndex(stored, self._matching.radius, self._matching.blocks)
+                for stored in self._fingerprints[self._by_length[length]].T
+            ]
+        lookups = zip(self._indexes[length], windows)
+        return {pair for index, own in lookups for pair in zip(*index.within_radius(own))}
 
 
 def _shards(benchmark: DataFrame, matching: Matching, shingles_per_pass: int) -> Iterator[_Shard]:

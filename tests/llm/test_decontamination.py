@@ -54,7 +54,15 @@ def test_edited_and_cut_items_score_as_in_a_scan_of_every_window(spark):
     everything = find_contamination(docs, benchmark, Matching(radius=64, blocks=64))
     assert by_id(everything.where("contaminated"), "similarity") == true
     usual = by_id(find_contamination(docs, benchmark).where("contaminated"), "similarity")
-    assert usual.keys() <= true.keys() and len(usual) >= 0.95 * len(true) > 90
+    assert usual == true and len(true) > 95
+
+
+def test_quotes_right_at_the_threshold_are_found(spark):
+    items = [prose(("borderline", n), 24) for n in range(500)]
+    # A word in the middle is in 5 of an item's 20 shingles.
+    texts = [" ".join([*words[:12], "changed", *words[13:]]) for words in map(str.split, items)]
+    found = find_contamination(numbered(spark, texts), benchmark_of(spark, items))
+    assert found.where("similarity = 0.75").count() >= 0.99 * len(items)
 
 
 def test_a_prompt_that_all_items_share_is_no_contamination(spark):
