@@ -9,10 +9,10 @@ from tests.cases import Case, with_cases
 from tests.frames import edges_of, parse_arcs, rows
 
 
-def reached(start: int, neighbours: dict[int, set]) -> set[int]:
+def reached(start: int, neighbours: dict[int, set], done: dict) -> set[int]:
     seen, frontier = {start}, {start}
     while frontier:
-        frontier = {other for node in frontier for other in neighbours[node]} - seen
+        frontier = {to for node in frontier for to in neighbours[node] if to not in done} - seen
         seen |= frontier
     return seen
 
@@ -24,7 +24,7 @@ def groups_of_mutual_reach(arcs: list[tuple]) -> list[tuple]:
         behind[dst].add(src)
     for user in sorted({*ahead, *behind}):
         if user not in found:
-            group = reached(user, ahead) & reached(user, behind)
+            group = reached(user, ahead, found) & reached(user, behind, found)
             listed = {other for member in group for other in ahead[member]}
             kind = "open" if listed - group else "trap" if listed else "dead_end"
             found |= {member: (member, user, len(group), kind) for member in group}
