@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.jobs import launcher, loading, maintenance, table_jobs, text_jobs
 from acquaint.learning import acceptance, blend, embeddings, factors, supervised_walk
+from acquaint.plans.lineage import Workspace
 from acquaint.session import build_session
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -69,11 +70,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options[name] = spark
         elif parameter.annotation is DataFrame:
             options[name] = spark.read.parquet(options[name])
-    result = job(**options)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(truncate=False)
+    with Workspace():
+        result = job(**options)
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.show(truncate=False)
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, object]:

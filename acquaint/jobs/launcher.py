@@ -16,6 +16,7 @@ from acquaint.jobs.table_jobs import checked_truth
 from acquaint.operators.evaluation import Recommender
 from acquaint.operators.recommenders import recommend_connectors
 from acquaint.plans.concurrency import run_together
+from acquaint.plans.lineage import Workspace
 from acquaint.plans.sizes import collect_few
 from acquaint.sources.files import claim, is_complete, replacing
 from acquaint.sources.tables import literal_table, require_columns
@@ -100,7 +101,8 @@ def run_configured(
         else:
             by_method[run.method].append(run)
     work = [partial(_carry_out, group, edges, truth, output) for group in by_method.values()]
-    run_together(spark, work + rejections)
+    with Workspace():
+        run_together(spark, work + rejections)
     return _outcomes(spark, runs, output).drop("settings")
 
 

@@ -18,7 +18,7 @@ from acquaint.operators.ranking import DEFAULT_K
 from acquaint.operators.recommenders import recommend_common_friends, recommend_connectors
 from acquaint.plans.concurrency import run_together
 from acquaint.plans.joins import union_all
-from acquaint.plans.lineage import checkpoint
+from acquaint.plans.lineage import checkpoint, tidy
 from acquaint.sources.tables import id_type, require_columns, write_table
 from acquaint.walks.everyone import approximate_ppr
 from acquaint.walks.recommenders import recommend_lazy_walk, recommend_ppr
@@ -35,6 +35,7 @@ def run_common_friends(
     return _run(edges, heldout, output, "common", recommend_common_friends, k)
 
 
+@tidy
 def run_personalized_pagerank(
     edges: DataFrame,
     heldout: DataFrame,
@@ -55,6 +56,7 @@ def run_personalized_pagerank(
     return _run(edges, heldout, output, "pagerank", recommender, k)
 
 
+@tidy
 def run_evaluation_grid(
     edges: DataFrame, heldout: DataFrame, output: str, ks: Sequence[int] = DEFAULT_KS
 ) -> DataFrame:

@@ -4,8 +4,6 @@ Each writes the edge lines that it cannot read to ``output/rejected_lines`` and,
 fails naming one. Running a job again replaces its earlier output, complete or not.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from acquaint.operators.pairs import (
 )
 from acquaint.operators.ranking import DEFAULT_K, PAIR, sort_by_score
 from acquaint.operators.recommenders import recommend_connectors
-from acquaint.plans.lineage import checkpoint
+from acquaint.plans.lineage import checkpoint, tidy
 from acquaint.sources.scans import (
     parse_saved_lists,
     scan_edges_int,
@@ -54,6 +52,7 @@ def run_connectors(
     return _run_lists(spark, training, heldout, output, "cf", recommend_connectors, k, strict)
 
 
+@tidy
 def run_lazy_walk(
     spark: SparkSession,
     training: str,
@@ -63,14 +62,24 @@ def run_lazy_walk(
     stay: float = DEFAULT_SHARE,
     iterations: int = DEFAULT_ITERATIONS,
     strict: bool = False,
+    threshold: float = 0.0,
 ) -> DataFrame:
     """Recommend by a lazy walk to the held-out users and publish ``SPLIT/ppr_result_K``.
 
     Returns each target's list and hits, beside the precision and recall of the whole split.
+    With a ``threshold`` such as 0.00001, smaller masses are not sent along arcs, and
+    ``output/dropped_mass`` says what each user lost and how many of their results are certain.
     """
-    recommender = partial(
-        recommend_lazy_walk, stay=stay, iterations=iterations, progress=f"{output}/waves"
-    )
+
+    def recommender(edges: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+        waves = f"{output}/waves"
+        recs = recommend_lazy_walk(edges, targets, k, stay, iterations, waves, threshold)
+        if threshold:
+            certain = F.expr("count_if(is_certain) AS n_certain")
+            losses = recs.groupBy("user_id", "dropped_mass").agg(certain)
+            write_table(losses, f"{output}/dropped_mass")
+        return recs
+
     return _run_lists(spark, training, heldout, output, "ppr", recommender, k, strict)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,12 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run ``actions`` concurrently, in the caller's job group, and return their results in order.
+    """Run ``actions`` concurrently and return their results in order.
 
-    Small writes leave a cluster idle when they are submitted one after another.
+    They stay in the caller's job group and workspace. Small writes leave a cluster idle when they
+    are submitted one after another.
     """
     with ThreadPoolExecutor(MOST_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in running]

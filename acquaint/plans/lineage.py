@@ -1,22 +1,73 @@
-"""Cutting lineage in storage that every executor shares, so that losing one loses nothing."""
+"""Cutting lineage in storage that every executor shares, so that losing one loses nothing.
+
+A stored table belongs to the innermost open ``Workspace``, which removes it on closing. Nothing is
+ever removed here but the folders that this module has named for this process.
+"""
+
+from __future__ import annotations
 
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any, ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.sources.files import locate
+from acquaint.sources.files import locate, marking
 
 Store = Callable[[DataFrame], DataFrame]
+Arguments = ParamSpec("Arguments")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_owner: ContextVar[Workspace | None] = ContextVar("owner", default=None)
+_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+class Workspace:
+    """Owns every table that the library stores while it is open, and removes them when it closes.
+
+    A DataFrame that was built inside is unusable afterwards, so write it out or ``keep`` it.
+    """
+
+    def __init__(self) -> None:
+        self._folders: list[tuple[SparkSession, str]] = []
+
+    def __enter__(self) -> Workspace:
+        self._outer = _owner.get()
+        _owner.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _owner.set(self._outer)
+        while self._folders:
+            _remove(*self._folders.pop())
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame`` so that it outlives this workspace; an enclosing one then owns it."""
+        inside = _owner.set(self._outer)
+        try:
+            return spool(frame)
+        finally:
+            _owner.reset(inside)
+
+
+def tidy(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make an operator store its result and leave nothing else behind, even if it fails."""
+
+    @wraps(operator)
+    def tidied(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        with Workspace() as workspace:
+            return workspace.keep(operator(*arguments, **options))
+
+    return tidied
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,13 +87,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return _owned(spark, _new_path(shared_folder(spark), label))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _locations[stored] = _owned(frame.sparkSession, folder)
+    return stored
 
 
 def spool(frame: DataFrame) -> DataFrame:
@@ -54,6 +108,33 @@ def spool(frame: DataFrame) -> DataFrame:
     return _written(frame, work_folder(frame.sparkSession, "spool"))
 
 
+def save(frame: DataFrame, parent: str, label: str) -> DataFrame:
+    """Write ``frame`` to a new folder ``parent/label-...`` that no workspace owns.
+
+    It survives a failure, and is there for a later run to find unless it is released.
+    """
+    return _written(frame, _new_path(parent, label))
+
+
+def release(frame: DataFrame) -> None:
+    """Remove a table as ``checkpoint``, ``spool`` or ``save`` returned it; ignore any other."""
+    if folder := _locations.pop(frame, None):
+        _remove(frame.sparkSession, folder)
+
+
+def rolling(store: Store = checkpoint) -> Store:
+    """A store for the state of a loop: once a table is complete, the one before it is released."""
+    held: list[DataFrame] = []
+
+    def advance(frame: DataFrame) -> DataFrame:
+        held.append(store(frame))
+        if len(held) > 1:
+            release(held.pop(0))
+        return held[0]
+
+    return advance
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """A ``spool`` into a new folder of its own, which is removed when the block ends.
@@ -62,10 +143,9 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     """
     folder = work_folder(spark, "scratch")
     try:
-        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda frame: save(frame, folder, "table")
     finally:
-        system, path = locate(spark, folder)
-        system.delete(path, True)
+        _remove(spark, folder)
 
 
 def observed(
@@ -78,6 +158,23 @@ def observed(
     return stored, observation.get
 
 
+def _new_path(parent: str, label: str) -> str:
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def _owned(spark: SparkSession, folder: str) -> str:
+    if workspace := _owner.get():
+        workspace._folders.append((spark, folder))
+    return folder
+
+
 def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    marking(frame).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _locations[stored] = path
+    return stored
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, path = locate(spark, folder)
+    system.delete(path, True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +21,21 @@ class Routes:
     The arcs of a hot source are salted over several partitions and its value is copied to each.
     The cache is rebuilt from a checkpoint if an executor is lost. Use as a context manager, and
     checkpoint results before leaving it.
+
+    ``lanes`` are further columns of the arcs. A value then travels only the arcs that agree with
+    it in them, and the others are not even joined.
     """
 
-    def __init__(self, arcs: Table):
+    def __init__(self, arcs: Table, lanes: Sequence[str] = ()):
         arcs = measure(arcs).frame.withColumnRenamed("src", "node")
-        self._tasks = task_count(arcs.sparkSession)
+        self._tasks, self._source = task_count(arcs.sparkSession), ["node", *lanes]
         limit = HOT_VERTEX_ARCS.of(arcs.sparkSession)
         self._hot = measure(
-            arcs.groupBy("node")
+            arcs.groupBy(*self._source)
             .agg(F.expr(f"int(least(ceil(count(*) / {limit}), {self._tasks})) AS salts"))
             .where("salts > 1")
         )
-        self._keys = ["node"]
+        self._keys = [*self._source]
         if self._hot.rows:
             self._keys.append("salt")
             arcs = self._salted(arcs, "int(pmod(xxhash64(dst), coalesce(salts, 1)))")
@@ -65,6 +70,6 @@ class Routes:
         return messages if self._hot.rows else messages.repartition(self._tasks, "node")
 
     def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
-        return lookup(frame, self._hot, ["node"], "left").selectExpr(
+        return lookup(frame, self._hot, self._source, "left").selectExpr(
             *frame.columns, f"{salt} AS salt"
         )

@@ -104,6 +104,44 @@ LAZY_WALK_SQL = sql.statement(
 )
 
 
+def pruned_lazy_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lazy walk's lists at a bounded cost per user, with the mass that this has dropped."""
+    edges, targets = inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir)
+    return recommenders.recommend_lazy_walk(edges, targets, threshold=1e-5)
+
+
+_SHARES = """shares AS (
+    SELECT src, dst, count(*) / sum(count(*)) OVER (PARTITION BY src) AS share
+    FROM arcs GROUP BY src, dst)"""
+PRUNED_LAZY_WALK_SQL = sql.statement(
+    sql.ARCS,
+    sql.NODES,
+    _HELDOUT_USERS,
+    _SHARES,
+    """moves AS (
+        SELECT src, dst, 0.8 * share AS share FROM shares
+        UNION ALL SELECT DISTINCT src, src, 0.2 FROM shares)""",
+    """walk(step, user_id, node, mass) AS (
+        SELECT 0, user_id, user_id, 1::DOUBLE FROM users
+        UNION ALL
+        SELECT step + 1, user_id, if(mass * share >= 1e-5 * (1 - 1e-9), dst, NULL),
+            sum(mass * share)
+        FROM walk JOIN moves ON node = src WHERE step < 15 GROUP BY ALL)""",
+    """dropped AS (
+        SELECT user_id, coalesce(sum(mass) FILTER (node IS NULL), 0) AS dropped_mass
+        FROM walk GROUP BY ALL)""",
+    """scored AS (
+        SELECT user_id, node AS candidate_id, coalesce(mass, 0) AS score
+        FROM users CROSS JOIN nodes LEFT JOIN (FROM walk WHERE step = 15) USING (user_id, node))""",
+    sql.top(sql.ROUNDED, k=6),
+    """SELECT user_id, rank, candidate_id, score, dropped_mass,
+        score - coalesce(runner_up, 0) > dropped_mass + 1e-10 AS is_certain
+    FROM recs JOIN dropped USING (user_id)
+    LEFT JOIN (SELECT user_id, score AS runner_up FROM recs WHERE rank = 6) USING (user_id)
+    WHERE rank <= 5""",
+)
+
+
 def recommend_ppr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out user's five best by personalised PageRank."""
     return recommenders.recommend_ppr(
@@ -196,6 +234,48 @@ PARAMETER_SWEEP_SQL = sql.statement(
 )
 
 
+def pagerank_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mass and the held-out hits that personalised PageRank keeps at three thresholds."""
+    return tuning.compare_thresholds(inputs.edges(spark, data_dir), inputs.heldout(spark, data_dir))
+
+
+THRESHOLD_REPORT_SQL = sql.statement(
+    sql.ARCS,
+    _HELDOUT_USERS,
+    _SHARES,
+    """walk(step, threshold, user_id, node, mass) AS (
+        SELECT 0, unnest([1e-3, 1e-4, 1e-5]), user_id, user_id, 1::DOUBLE FROM users
+        UNION ALL
+        SELECT step + 1, threshold, user_id, node, sum(part) FROM (
+            SELECT step, threshold, user_id, coalesce(dst, user_id) AS node,
+                0.8 * mass * coalesce(share, 1) AS part
+            FROM walk LEFT JOIN shares ON walk.node = src WHERE part >= threshold * (1 - 1e-9)
+            UNION ALL
+            SELECT DISTINCT step, threshold, user_id, user_id, 0.2 FROM walk)
+        WHERE step < 15 GROUP BY ALL)""",
+    "final AS MATERIALIZED (FROM walk WHERE step = 15)",
+    """scored AS (
+        SELECT threshold, user_id, node AS candidate_id, mass AS score
+        FROM final ANTI JOIN arcs ON src = user_id AND dst = node WHERE node <> user_id)""",
+    sql.top(sql.ROUNDED, by="threshold, user_id", k=6),
+    sql.TRUTH,
+    sql.TARGETS,
+    sql.MARKED,
+    """judged AS (
+        SELECT *, coalesce(rank, 1) = 1 AS is_first, score - coalesce(max(score) FILTER (rank = 6)
+            OVER (PARTITION BY threshold, user_id), 0) > dropped + 1e-10 AS is_certain
+        FROM targets
+        JOIN (SELECT threshold, user_id, greatest(1 - sum(mass), 0) AS dropped
+            FROM final GROUP BY ALL) USING (user_id)
+        LEFT JOIN marked USING (split_name, threshold, user_id))""",
+    """SELECT split_name, threshold, count(*) FILTER (is_first) AS n_users,
+        avg(dropped) FILTER (is_first) AS mean_dropped, max(dropped) AS most_dropped,
+        count(rank) AS pred_total, count(*) FILTER (is_certain) AS certain,
+        count(*) FILTER (is_hit) AS hits
+    FROM judged WHERE rank IS DISTINCT FROM 6 GROUP BY ALL""",
+)
+
+
 def global_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's PageRank without personalisation."""
     return stationary.global_pagerank(inputs.edges(spark, data_dir))

@@ -38,10 +38,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def marking(frame: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder complete, whatever the cluster's default."""
+    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def replacing(frame: DataFrame) -> DataFrameWriter:
-    """A writer for a claimed folder, which marks it complete whatever the cluster's default."""
-    marks = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return frame.write.mode("overwrite").option(marks, True)
+    """A writer for a claimed folder, which it replaces and marks complete."""
+    return marking(frame).mode("overwrite")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

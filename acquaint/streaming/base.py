@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from acquaint.arguments import require_positive
-from acquaint.plans.lineage import checkpoint
+from acquaint.plans.lineage import Workspace, checkpoint
 from acquaint.sources.files import claim, is_complete, matching_paths, set_modified
 from acquaint.sources.tables import literal_table, write_table
 
@@ -20,7 +20,8 @@ class StreamJob(ABC):
 
     Spark's checkpoint fixes the rows of each batch and the tables apply a version only once, so a
     job that is started again with the same ``output`` neither loses nor recounts a row. No job
-    sets a watermark, because no row may be dropped for being late.
+    sets a watermark, because no row may be dropped for being late. Whatever else a batch stores
+    is removed when it ends.
     """
 
     output_mode = "append"
@@ -57,7 +58,9 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A batch is computed once, and moved out of the stream's session, which is not adaptive.
-        self.apply(batch_id + 1, literal_table(self.spark, batch.schema).union(checkpoint(batch)))
+        with Workspace():
+            rows = literal_table(self.spark, batch.schema).union(checkpoint(batch))
+            self.apply(batch_id + 1, rows)
 
 
 def replay(

@@ -11,7 +11,7 @@ from acquaint.arguments import require_positive, require_share
 from acquaint.functions.scores import double
 from acquaint.operators.graph import distinct_users
 from acquaint.plans.joins import lookup
-from acquaint.plans.lineage import checkpoint, observed
+from acquaint.plans.lineage import checkpoint, observed, rolling, tidy
 from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
 from acquaint.plans.sizes import measure
 from acquaint.walks.packs import Packs, seat_users
@@ -21,6 +21,7 @@ from acquaint.walks.steps import DEFAULT_ITERATIONS, DEFAULT_SHARE, transitions
 STAGE_STEPS = 15
 
 
+@tidy
 def global_pagerank(
     edges: DataFrame, restart: float = DEFAULT_SHARE, iterations: int = DEFAULT_ITERATIONS
 ) -> DataFrame:
@@ -34,13 +35,13 @@ def global_pagerank(
     shares = checkpoint(transitions(edges))
     # An arc of share 0 to itself keeps a vertex that nobody lists in the state.
     everyone = measure(shares.selectExpr("explode(array(src, dst)) AS node").distinct())
-    size = max(everyone.rows, 1)
+    size, store = max(everyone.rows, 1), rolling()
     ranks = everyone.frame.selectExpr("node", f"{double(1 / size)} AS score")
     with Routes(shares.union(everyone.frame.selectExpr("node", "node", "0D"))) as routes:
         arrived = F.expr(f"{double(1 - restart)} * sum(score * share) AS score")
         for _ in range(iterations):
             ranks, seen = observed(
-                routes.send(ranks).groupBy("node").agg(arrived), mass="sum(score)"
+                routes.send(ranks).groupBy("node").agg(arrived), store, mass="sum(score)"
             )
             rest = (1 - (seen["mass"] or 0)) / size
             ranks = ranks.selectExpr("node", f"score + {double(rest)} AS score")
@@ -52,7 +53,8 @@ class Progress:
     """A stage of ``settle``.
 
     ``visits`` is ``(user_id, node, score)`` before normalisation. Once it is ``normalized``, no
-    user's scores differ from the true ones by more than ``error`` in total.
+    user's scores differ from the true ones by more than ``error`` in total. It is stored until
+    the next stage is asked for.
     """
 
     visits: DataFrame
@@ -81,14 +83,16 @@ def settle(
     inflow = checkpoint(packs.at_home(restart))
     state = inflow if start is None else checkpoint(packs.pack(start))
     steps = STAGE_STEPS if start is None else STEPS_PER_CHECKPOINT
+    store_step, store_stage = rolling(), rolling()
     with Routes(shares) as routes:
         while True:
             before = state
             for step in range(1, steps + 1):
                 moved = packs.scaled(routes.send(state), f"{double(follow)} * share")
                 state = packs.total(moved, inflow)
-                if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                    state = checkpoint(state)
+                if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
+                    state = store_step(state)
+            state = store_stage(state)
             shrink = follow**steps
             error = 2 * _relative_change(packs, before, state) * shrink / (1 - shrink)
             yield Progress(packs.unpack(state), error)

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 
 from acquaint.operators import graph, propagation, recommenders
 from acquaint.settings import HUB_DEGREE
+from acquaint.walks.lists import rank_visits
 from acquaint.walks.steps import transitions
-from acquaint.walks.waves import Walk, rank_visits
+from acquaint.walks.waves import Walk
 from tests import brute_force
 from tests.frames import edges_of, lists, rows, users_of
 
@@ -32,12 +33,12 @@ def _restore_collector_callbacks():
 def test_a_walk_keeps_its_mass_and_ignores_its_company(spark, graphs):
     arcs = [(100 * n + src, 100 * n + dst) for n, part in enumerate(graphs) for src, dst in part]
     shares, users = transitions(edges_of(spark, arcs)), sorted({src for src, _ in arcs})
-    together = lists(rank_visits(shares, users_of(spark, users), Walk(True, (0.2,), (6,), 99)))
+    together = lists(rank_visits(shares, users_of(spark, users), Walk(True, (0.2,), (6,)), 99))
     true = brute_force.personalized_pagerank(arcs, users, steps=6)
     for user in users:
         assert dict(together[user]) == pytest.approx(true[user])
         assert sum(mass for _, mass in together[user]) == pytest.approx(1)
-    alone = lists(rank_visits(shares, users_of(spark, users[:1]), Walk(True, (0.2,), (6,), 2)))
+    alone = lists(rank_visits(shares, users_of(spark, users[:1]), Walk(True, (0.2,), (6,)), 2))
     assert list(dict(alone[users[0]])) == list(dict(together[users[0]]))[:2]
 
 

@@ -77,7 +77,9 @@ STATEMENTS = {
     walks.lazy_walk_step: walks.FIRST_LAZY_STEP_SQL,
     walks.spread_scores_one_step: walks.SPREAD_SCORES_SQL,
     walks.recommend_lazy_walk: walks.LAZY_WALK_SQL,
+    walks.pruned_lazy_walk: walks.PRUNED_LAZY_WALK_SQL,
     walks.recommend_ppr: walks.PERSONALIZED_PAGERANK_SQL,
+    walks.pagerank_threshold_report: walks.THRESHOLD_REPORT_SQL,
     walks.weighted_personalized_pagerank: walks.WEIGHTED_PAGERANK_SQL,
     walks.rank_damped_walk: walks.DAMPED_RANKINGS_SQL,
     walks.recommend_hybrid: walks.FUSED_RANKS_SQL,
@@ -130,6 +132,7 @@ SCALE_SENSITIVE = [
     recommendations.strongest_missing_links,
     jobs.personalized_pagerank_job,
     walks.recommend_lazy_walk,
+    walks.pruned_lazy_walk,
     walks.recommend_hybrid,
     walks.rank_damped_walk,
     walks.global_pagerank,
