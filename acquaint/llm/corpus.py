@@ -1,4 +1,4 @@
-"""The standard corpus tables of a data folder, and the tokenizer that goes with them."""
+"""The standard corpus tables of a data folder, and the tokenizers that go with them."""
 
 import os
 
@@ -25,3 +25,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def default_tokenizer_file() -> str:
     """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def default_piece_model_file() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -12,6 +12,11 @@ def valid_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
+def text_digest() -> Column:
+    """Sixteen bytes that identify ``text``; null and empty are the same."""
+    return F.unhex(F.sha2(valid_text(), 256)).substr(1, 16)
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     is_ascii = F.octet_length(text) == F.length(text)

@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acquaint.llm.alignment import count_links, score_alignments
 from acquaint.llm.bit_slices import build_index, quantize, search_index
-from acquaint.llm.corpus import END_ID, default_tokenizer_file, read_corpus_table
+from acquaint.llm.collocations import mine_phrases
+from acquaint.llm.corpus import (
+    END_ID,
+    default_piece_model_file,
+    default_tokenizer_file,
+    read_corpus_table,
+)
 from acquaint.llm.decontamination import find_contamination
 from acquaint.llm.language import identify_languages, train_language_model
 from acquaint.llm.licenses import scan_licenses
@@ -12,6 +19,8 @@ from acquaint.llm.near_duplicates import group_near_duplicates
 from acquaint.llm.packing import cut_pieces, pack_pieces
 from acquaint.llm.secret_patterns import PATTERNS, bootstrap_examples
 from acquaint.llm.secret_scan import TAGGED, find_secrets, train_secret_tagger
+from acquaint.llm.site_style import build_style_tree, extract_main_text
+from acquaint.llm.token_spans import TokenizerPair
 from acquaint.llm.toxicity import score_toxicity, train_from_labels
 from acquaint.llm.urls import ALLOW, BLOCK, Rule, apply_rules, filter_urls, train_url_model
 from acquaint.llm.warc import read_archives, write_archives
@@ -172,5 +181,66 @@ FROM scores QUALIFY rank <= 10
 """
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its tokens, groups and links under two tokenizers, and how usual those are."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pair = TokenizerPair.from_files(default_tokenizer_file(), default_piece_model_file())
+    return score_alignments(docs, pair, count_links(docs, pair)).selectExpr(
+        "bigint(doc_id) AS doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        *("n_groups", "n_links", "n_best", "count_sum"),
+        "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256",
+    )
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words most belong together."""
+    return mine_phrases(read_corpus_table(spark, data_dir, "documents"))
+
+
+STRONGEST_PHRASES_SQL = r"""
+WITH
+pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w
+  FROM (SELECT lang, unnest(regexp_split_to_array(
+          translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+          '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents)),
+counts AS MATERIALIZED (
+  SELECT lang, words, count(*) AS f
+  FROM (SELECT lang, unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS words
+        FROM pieces, range(1, 4) sizes(size))
+  GROUP BY ALL),
+candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10),
+cuts AS (
+  SELECT c.lang, c.words, a, x.f AS l, y.f AS r,
+    (1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f))::BIGINT AS score
+  FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+  JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+  JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+  QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1),
+held AS (
+  SELECT lang, words, max(a) AS longer
+  FROM (SELECT lang, unnest([words[:2], words[2:]]) AS words, a
+        FROM candidates WHERE len(candidates.words) = 3)
+  GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY ALL),
+survivors AS (
+  SELECT *, array_to_string(words, ' ') AS phrase
+  FROM cuts LEFT JOIN held USING (lang, words) WHERE 100 * coalesce(longer, 0) < 50 * a)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+  phrase, a, l, r, n, score
+FROM survivors JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what its site wraps around it."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, build_style_tree(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -1,9 +1,13 @@
 """Joins that stay balanced when one key, such as a group of copies, holds much of a table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from acquaint.llm.expressions import quoted, spare_name
+from acquaint.plans.lineage import spool
 from acquaint.plans.sizes import Measured
+from acquaint.settings import TILE_ROWS, task_count
 
 # A key is hot if it holds more than one in so many rows, so there are fewer hot keys than that.
 MOST_HOT_KEYS = 50_000
@@ -34,3 +38,30 @@ def with_group_totals(rows: Measured, key: str, *aggregates: str) -> DataFrame:
     """Give each row the ``members`` and SQL ``aggregates`` of its key, as a window would."""
     groups = rows.frame.groupBy(key).agg(*map(F.expr, ["count(*) AS members", *aggregates]))
     return join_groups(rows.frame, groups, key, rows.rows)
+
+
+def attach(rows: DataFrame, key: Column, results: Measured, name: str) -> DataFrame:
+    """Append to any table the column ``name``: the ``value`` of its ``key`` in ``results``, or null.
+
+    Small results are broadcast. Otherwise the rows of the hottest keys are salted, and their
+    values copied to each salt.
+    """
+    own_key, salts, salt = (spare_name(rows, f"{name}_{x}") for x in ("key", "salts", "salt"))
+    keyed, values = rows.withColumn(own_key, key), results.view(f"key {own_key}", f"value {name}")
+    columns = [*map(quoted, rows.columns), name]
+    if results.is_small:
+        return keyed.join(values.join_side, own_key, "left").select(*columns)
+
+    tile, tasks = TILE_ROWS.of(rows.sparkSession), task_count(rows.sparkSession)
+    crowded = keyed.groupBy(own_key).count().where(f"count > {tile}")
+    hottest = crowded.orderBy(F.desc("count"), own_key).limit(MOST_HOT_KEYS)
+    hot = spool(hottest.selectExpr(own_key, f"least(ceil(count / {tile}), {tasks}) AS {salts}"))
+    left, right = (
+        side.join(F.broadcast(hot), own_key, "left").withColumn(salts, F.expr(f"nvl({salts}, 1)"))
+        for side in (keyed, values.frame)
+    )
+    plain = (T.NumericType, T.StringType)
+    hashable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, plain)]
+    left = left.withColumn(salt, F.pmod(F.xxhash64(own_key, *hashable), F.col(salts)))
+    right = right.selectExpr(own_key, name, f"explode(sequence(0L, {salts} - 1)) AS {salt}")
+    return left.join(right, [own_key, salt], "left").select(*columns)

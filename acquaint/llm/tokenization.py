@@ -74,11 +74,11 @@ def _is_plain_byte_level(spec: dict) -> bool:
     ):
         return False
     ids = [model["vocab"][token] for token in _merged_tokens(model)]
-    return ids == sorted(set(ids)) and _alphabet().keys() <= model["vocab"].keys()
+    return ids == sorted(set(ids)) and byte_alphabet().keys() <= model["vocab"].keys()
 
 
 def _byte_level_ranks(spec: dict) -> tiktoken.Encoding:
-    alphabet, model = _alphabet(), spec["model"]
+    alphabet, model = byte_alphabet(), spec["model"]
     tokens = [*alphabet, *_merged_tokens(model)]
     ranks = {bytes(map(alphabet.get, token)): model["vocab"][token] for token in tokens}
     return tiktoken.Encoding(
@@ -90,7 +90,8 @@ def _merged_tokens(model: dict) -> list[str]:
     return ["".join(merge).replace(" ", "") for merge in model["merges"]]
 
 
-def _alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
     others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
     stand_ins = {chr(0x100 + place): byte for place, byte in enumerate(others)}
     return {chr(byte): byte for byte in PRINTABLE_BYTES} | stand_ins

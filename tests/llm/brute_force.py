@@ -3,7 +3,14 @@
 import hashlib
 import math
 import re
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import accumulate, combinations
+
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
+from acquaint.llm.corpus import default_piece_model_file, default_tokenizer_file
+from acquaint.llm.tokenization import byte_alphabet
 
 ASSIGNMENT = (
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -84,3 +91,71 @@ def nearest_vectors(vectors: dict[int, list[float]], queries: list[int], k: int)
         best = sorted(scores.keys() - {query}, key=lambda row: (-scores[row], row))[:k]
         found += [(query, rank, row, scores[row]) for rank, row in enumerate(best, 1)]
     return found
+
+
+def whole_text_tokens(texts: list[str | None]) -> list[tuple[list, list]]:
+    """Per text, both sides' ``(id, bytes)`` from encoding it in one piece; none if they differ."""
+    first = Tokenizer.from_file(default_tokenizer_file())
+    first.encode_special_tokens = True
+    second, alphabet = SentencePieceProcessor(default_piece_model_file()), byte_alphabet()
+
+    def piece_bytes(piece: str) -> bytes:
+        byte = re.fullmatch("<0x(..)>", piece)
+        return bytes.fromhex(byte[1]) if byte else piece.replace("\u2581", " ").encode()
+
+    def sides(text: str) -> tuple[list, list]:
+        encoded = first.encode(f" {text}", add_special_tokens=False)
+        a = [(n, bytes(map(alphabet.get, entry))) for n, entry in zip(encoded.ids, encoded.tokens)]
+        b = [(n, piece_bytes(second.id_to_piece(n))) for n in second.encode(text)]
+        spelled = {b"".join(own for _, own in side) for side in (a, b)}
+        return (a, b) if spelled == {f" {text}".encode()} else ([], [])
+
+    return [sides(text or "") for text in texts]
+
+
+def alignment_reports(texts: list[str | None]) -> list[tuple]:
+    """Per text, ``(n_a, n_b, n_groups, n_links, n_best, count_sum, groups)``, byte by byte."""
+    tokens, links, groups = whole_text_tokens(texts), [], []
+    for a, b in tokens:
+        owners = ([n for n, (_, own) in enumerate(side) for _ in own] for side in (a, b))
+        links.append([(a[i][0], b[j][0]) for i, j in set(zip(*owners))])
+        ends = [list(accumulate(len(own) for _, own in side)) for side in (a, b)]
+        cuts = set(ends[0]) & set(ends[1])
+        halves = (
+            "".join(f"{n}{';' if end in cuts else ','}" for (n, _), end in zip(side, own))
+            for side, own in zip((a, b), ends)
+        )
+        groups.append(list(map("|".join, zip(*(half.split(";")[:-1] for half in halves)))))
+    counts, best = Counter(link for own in links for link in own), Counter()
+    for (_, b_id), count in counts.items():
+        best[b_id] = max(best[b_id], count)
+    return [
+        (
+            *map(len, (a, b, listed, own)),
+            sum(counts[link] == best[link[1]] for link in own),
+            sum(counts[link] for link in own),
+            ";".join(listed),
+        )
+        for (a, b), own, listed in zip(tokens, links, groups)
+    ]
+
+
+def strongest_phrases(entries: list[tuple], top: int, least_count: int) -> list[tuple]:
+    """Sorted ``(lang, rank, phrase, a, l, r, n, score)`` of ``(text, lang)``, from every phrase."""
+    counts, found = defaultdict(Counter), []
+    for text, lang in entries:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            for size in (1, 2, 3):
+                counts[lang or "und"].update(zip(*(words[n:] for n in range(size))))
+    for lang, f in counts.items():
+        n, scored = sum(a for phrase, a in f.items() if len(phrase) == 1), []
+        candidates = [phrase for phrase, a in f.items() if len(phrase) > 1 and a >= least_count]
+        halves = [(half, p) for p in candidates if len(p) == 3 for half in (p[:2], p[1:])]
+        for p in set(candidates) - {half for half, p in halves if 2 * f[p] >= f[half]}:
+            cuts = [(k, f[p[:k]], f[p[k:]]) for k in range(1, len(p))]
+            score, _, *parts = min((10**6 * f[p] ** 2 // (x * y), k, x, y) for k, x, y in cuts)
+            scored.append((" ".join(p), f[p], *parts, n, score))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        found += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
+    return sorted(found)

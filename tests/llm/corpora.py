@@ -18,7 +18,7 @@ SYLLABLES = {
 # Names that the operators give to results or use inside, and one that needs quoting.
 CLASHING = (
     "Score spans labels found new digest node members identity repeats row_id is_kept redacted "
-    "length sequence_id offset host verdict codes a.b"
+    "length sequence_id offset host verdict codes a.b key value nodes groups rest n_best x words"
 ).split()
 
 

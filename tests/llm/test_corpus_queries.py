@@ -1,5 +1,7 @@
 """The corpus queries on the standard tables, against SQL, plain versions and held-out labels."""
 
+import hashlib
+import html
 import os
 import re
 import zlib
@@ -41,8 +43,9 @@ def texts(database):
         (queries.near_duplicate_groups, queries.NEAR_DUPLICATE_GROUPS_SQL),
         (queries.archived_pages, queries.ARCHIVED_PAGES_SQL),
         (queries.nearest_vectors, queries.NEAREST_VECTORS_SQL),
+        (queries.strongest_phrases, queries.STRONGEST_PHRASES_SQL),
     ],
-    ids=["near_duplicates", "archives", "vectors"],
+    ids=["near_duplicates", "archives", "vectors", "phrases"],
 )
 def test_query_matches_its_sql(spark, data_dir, database, query, statement):
     assert_same_table(query(spark, data_dir).toArrow(), database.sql(statement).to_arrow_table())
@@ -102,3 +105,21 @@ def test_secret_reports_equal_their_plain_version(spark, data_dir, texts):
 def test_license_reports_equal_their_plain_version(spark, data_dir, texts):
     found = queries.license_labels(spark, data_dir).drop("labels", "score")
     assert rows(found) == [(n, *brute_force.license_report(text)) for n, text in texts.items()]
+
+
+def test_alignment_reports_equal_their_plain_version(spark, data_dir, texts):
+    expected = [
+        (n, *figures, groups and hashlib.sha256(groups.encode()).hexdigest())
+        for n, (*figures, groups) in zip(texts, brute_force.alignment_reports([*texts.values()]))
+    ]
+    assert rows(queries.token_alignments(spark, data_dir)) == expected
+
+
+def test_the_main_text_of_a_page_is_its_article(spark, data_dir, database):
+    def article(markup):
+        inside = "".join(re.findall("(?s)<article>(.*)</article>", markup or ""))
+        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+        return text, len(text)
+
+    pages = database.sql("SELECT page_id, url, html FROM pages ORDER BY 1").fetchall()
+    assert rows(queries.main_texts(spark, data_dir)) == [(*p[:2], *article(p[2])) for p in pages]
