@@ -99,13 +99,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def spool(frame: DataFrame) -> DataFrame:
+def spool(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder.
 
     A checkpoint inherits the size estimate of its plan, and in a loop that joins its state to
     itself that estimate grows until planning stalls. A written table has its true size.
     """
-    return _written(frame, work_folder(frame.sparkSession, "spool"))
+    return _written(frame, work_folder(frame.sparkSession, "spool"), compression)
 
 
 def save(frame: DataFrame, parent: str, label: str) -> DataFrame:
@@ -168,8 +168,8 @@ def _owned(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
-    marking(frame).parquet(path)
+def _written(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    marking(frame).parquet(path, compression=compression)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _locations[stored] = path
     return stored
