@@ -4,11 +4,13 @@ The byte offsets at which a token of A and a token of B both end cut a text into
 of A and one of B are linked if their bytes overlap. Links are counted over the corpus, which says
 for each id of B which ids of A usually stand for it.
 
-Texts are aligned anew in each pass, which costs less than storing several times their size.
+``align_tokens`` does the costly work, so store its result; the other functions read its column.
+All of them turn an empty table into an empty one, and pass other columns through unless a result
+column replaces them.
 """
 
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -18,63 +20,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acquaint.llm.expressions import spare_name, text_digest, valid_text, with_fields
+from acquaint.llm.expressions import spare_name, valid_text, with_fields
 from acquaint.llm.skew import attach
-from acquaint.llm.tasks import CHUNK_BYTES, prepare_workers, text_chunks
-from acquaint.llm.token_spans import TOKEN, Aligner, TokenizerPair, aligner_for
+from acquaint.llm.tasks import BATCH_BYTES, prepare_workers, text_chunks
+from acquaint.llm.token_spans import (
+    ID_SHIFT,
+    IS_B,
+    OPENS_GROUP,
+    RECORD,
+    SIZE_LIMIT,
+    SIZE_SHIFT,
+    TokenizerPair,
+    aligner_for,
+    flat,
+    sliced,
+)
 from acquaint.llm.words import bounds_of
 from acquaint.plans.lineage import spool
 from acquaint.plans.sizes import Measured, measure
 from acquaint.settings import BROADCAST_BYTES
 
-ALIGNMENT = (
-    "a_ids array<int>, a_ends array<int>, b_ids array<int>, b_ends array<int>, "
-    "groups string, n_groups long, n_links long"
+TOKENS = "a_ids array<int>, a_ends array<int>, b_ids array<int>, b_ends array<int>"
+SCORES = (
+    "groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
 )
 
 # A pair of ids travels as one number, with the id of A in the upper half.
 ID_BITS = 32
 COUNTED_PAIR_BYTES = 24
 
-# An alignment takes some twenty times the bytes of its text while it is worked on.
-ALIGNED_CHUNK_BYTES = CHUNK_BYTES // 4
+# Distinct pairs that a task gathers before it hands their counts on.
+TALLIED_PAIRS = 1 << 20
 
+# What precedes an id in ``groups``: by the two flags of its record, and at the start of a text.
+SEPARATORS = (",", ";", ",", "|", "")
 
-def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """Append both tokenisations of each whole ``text``, and their alignment.
 
-    ``a_ids`` and ``b_ids`` are the tokens of a space and the text, with the strings of special
-    tokens taken as plain text. ``a_ends`` and ``b_ends`` are the UTF-8 offsets at which they end.
-    ``groups`` lists the ids as in ``a1,a2|b1;a3|b2,b3``, and is followed by ``n_groups`` and
-    ``n_links``.
+def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
+    """Append the ``alignment`` of each whole ``text``, in the form that ``token_spans`` describes.
 
-    A text has no tokens if it is null or empty, or if a side's tokens do not spell it. Each row
-    is aligned alone, repeats included, and an empty table gives an empty one. Other columns pass
-    through unless a result column replaces them.
+    Both sides encode a space and the text, with the strings of special tokens taken as plain text.
+    A text has no tokens if it is null or empty, or if a side's tokens do not spell it. Each row is
+    aligned alone, repeats included, and without a shuffle.
     """
-    return _with_columns(docs, pair, ALIGNMENT, _Chunk.columns)
+    prepare_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(pair)
 
+    @F.arrow_udf("binary")
+    def aligned(texts: pa.Array) -> pa.Array:
+        parts = [aligner_for(shared.value).align(own) for _, own in text_chunks(texts, BATCH_BYTES)]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
-def count_links(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """``(a_id, b_id, count, is_best)`` for the pairs of ids that any ``text`` links.
+    return with_fields(docs, F.struct(aligned(valid_text()).alias("alignment")))
 
-    ``is_best`` marks the highest count of each ``b_id``, ties included. Repeated rows count each
-    time, and texts without tokens not at all.
-    """
-    prepare_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(pair)
 
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = aligner_for(shared.value)
-        for batch in batches:
-            chunks = text_chunks(batch["text"], ALIGNED_CHUNK_BYTES)
-            links = [_Chunk(aligner, texts).links for _, texts in chunks]
-            tally = pc.value_counts(pa.chunked_array(links, pa.int64()))
-            yield pa.record_batch(tally.flatten(), ["link", "n"])
+def unpack_tokens(aligned: DataFrame) -> DataFrame:
+    """Append ``a_ids`` and ``b_ids``, with the UTF-8 offsets ``a_ends`` and ``b_ends``."""
+    return _with_columns(aligned, TOKENS, _Tokens.sides)
+
 
-    partial_counts = docs.select(valid_text()).mapInArrow(tallies, "link long, n long")
+def count_links(aligned: DataFrame) -> DataFrame:
+    """``(a_id, b_id, count, is_best)`` for the pairs of ids that any row links.
+
+    ``is_best`` marks the highest count of each ``b_id``, ties included. Repeated rows count each
+    time.
+    """
+    prepare_workers(aligned.sparkSession)
     counts = (
-        partial_counts.groupBy("link")
+        aligned.select("alignment")
+        .mapInArrow(_tallies, "link long, n long")
+        .groupBy("link")
         .agg(F.expr("sum(n) AS count"))
         .selectExpr(f"int(link >> {ID_BITS}) a_id", f"int(link % {1 << ID_BITS}) b_id", "count")
     )
@@ -82,16 +97,17 @@ def count_links(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     return counts.selectExpr("*", "count = max(count) OVER (PARTITION BY b_id) AS is_best")
 
 
-def score_alignments(docs: DataFrame, pair: TokenizerPair, counts: DataFrame) -> DataFrame:
-    """``align_tokens``, and how usual each text's links are according to ``count_links``.
+def score_alignments(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Append each row's ``groups``, its sizes, and how usual its links are by ``count_links``.
 
-    ``n_best`` is the number of its links whose pair is best, and ``count_sum`` adds up the counts
-    of all of them. A pair that ``counts`` lacks adds nothing, and a text without tokens has zeros.
+    ``groups`` lists the ids as in ``a1,a2|b1;a3|b2,b3``. After ``n_a``, ``n_b``, ``n_groups`` and
+    ``n_links``, ``n_best`` counts the links whose pair is best and ``count_sum`` adds up the counts
+    of all. A pair that ``counts`` lacks adds nothing, and a text without tokens has zeros.
 
     As many of the commonest pairs are broadcast as the session allows. Links of any further pairs,
     which are rare and so no hot keys, meet their counts in a join.
     """
-    spark, columns = docs.sparkSession, ["bigint(is_best) AS n_best", "count AS count_sum"]
+    spark, columns = aligned.sparkSession, ["bigint(is_best) AS n_best", "count AS count_sum"]
     link = f"(bigint(a_id) << {ID_BITS}) + b_id AS link"
     pairs = measure(counts.selectExpr(link, *columns), spool)
     room = BROADCAST_BYTES.of(spark) // COUNTED_PAIR_BYTES
@@ -99,80 +115,82 @@ def score_alignments(docs: DataFrame, pair: TokenizerPair, counts: DataFrame) ->
     common = _Counts((pairs.frame if pairs.rows <= room else commonest).toArrow())
     shared = spark.sparkContext.broadcast(common)
 
-    def scored(rows: DataFrame) -> DataFrame:
-        schema = f"{ALIGNMENT}, n_best long, count_sum long"
-        return _with_columns(rows, pair, schema, lambda own: own.columns() + shared.value.sums(own))
+    def scores(tokens: _Tokens) -> list[pa.Array | np.ndarray]:
+        return [tokens.groups(), *tokens.sizes(), *shared.value.sums(tokens)]
 
     if pairs.rows <= room:
-        return scored(docs)
-    keyed = docs.select(text_digest().alias("key"), "text")
-    rare = _with_columns(keyed, pair, "links array<long>", lambda own: [shared.value.unknown(own)])
-    rest = spare_name(docs, "rest")
+        return _with_columns(aligned, SCORES, scores)
+    key, rest = F.unhex(F.sha1("alignment")), spare_name(aligned, "rest")
+    keyed = aligned.select(key.alias("key"), "alignment")
+    rare = _with_columns(keyed, "links array<long>", lambda own: [shared.value.unknown(own)])
+    joined = attach(aligned, key, _rare_sums(rare, pairs), rest)
     totals = {x: F.expr(f"{x} + coalesce({rest}.{x}, 0)") for x in ("n_best", "count_sum")}
-    joined = attach(docs, text_digest(), _rare_sums(rare, pairs), rest)
-    return scored(joined).withColumns(totals).drop(rest)
+    return _with_columns(joined, SCORES, scores).withColumns(totals).drop(rest)
 
 
 def _rare_sums(rare: DataFrame, pairs: Measured) -> Measured:
-    """What the ``links`` of each distinct text add to its sums."""
+    """What the ``links`` of each distinct alignment add to its sums."""
     distinct = rare.where("size(links) > 0").select("key", "links").distinct()
     sums = F.expr("struct(sum(n_best) AS n_best, sum(count_sum) AS count_sum) AS value")
     counted = distinct.selectExpr("key", "explode(links) AS link").join(pairs.frame, "link")
     return measure(counted.groupBy("key").agg(sums), spool)
 
 
-class _Side:
-    """One tokenizer's tokens of several texts, of which text ``t`` has ``bounds[t]:bounds[t+1]``.
+class _Tokens:
+    """The records of several alignments, end to end."""
 
-    ``places`` are their cuts in the texts' bytes laid end to end, and ``cuts`` bound the groups.
-    """
-
-    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, is_b: bool):
-        own = np.flatnonzero(tokens["is_b"] == is_b)
-        tokens = tokens.take(own)
-        self.ids = np.ascontiguousarray(tokens["id"])
-        self.bounds = np.searchsorted(own, bounds)
-        self.places = bounds_of(tokens["size"])
-        self.cuts = np.append(0, np.flatnonzero(tokens["closes"]) + 1)
-
-    def columns(self) -> list[pa.Array]:
-        """Each text's ids, and the offsets in it at which they end."""
-        ends = self.places[1:] - np.repeat(self.places[self.bounds[:-1]], np.diff(self.bounds))
-        return [_lists(self.ids, self.bounds), _lists(ends.astype(np.int32), self.bounds)]
-
-
-class _Chunk:
-    """The alignment of several texts."""
-
-    def __init__(self, aligner: Aligner, texts: list[str]):
-        records = [aligner.tokens(text) for text in texts]
-        tokens = np.frombuffer(b"".join(records), TOKEN)
-        bounds = bounds_of([len(own) // TOKEN.itemsize for own in records])
-        self._a, self._b = _Side(tokens, bounds, False), _Side(tokens, bounds, True)
-        self._decimals = aligner.decimals
-        self._group_bounds = np.searchsorted(self._a.cuts, self._a.bounds)
-        self.link_bounds = self._a.bounds + self._b.bounds - self._group_bounds
+    def __init__(self, alignments: pa.Array):
+        offsets, data = flat(alignments)
+        self._records, self._bounds = np.frombuffer(data, RECORD), offsets // RECORD.itemsize
+        self._ids = (self._records >> ID_SHIFT).view(np.int32)
+        self._flags = self._records.astype(np.uint8) & (IS_B | OPENS_GROUP)
+        self._is_b, self._leads = self._flags >= IS_B, self._flags == OPENS_GROUP
 
     @cached_property
     def links(self) -> np.ndarray:
-        """The pair of ids of each link. Every stretch between two cuts of either side is one."""
-        cuts = np.zeros(self._a.places[-1] + 1, np.uint8)
-        cuts[self._a.places[:-1]] = 1
-        cuts[self._b.places[:-1]] += 2
-        opens = cuts.take(np.flatnonzero(cuts > 0))
-        a_ids = self._a.ids.take(np.cumsum(opens & 1, dtype=np.int64) - 1)
-        b_ids = self._b.ids.take(np.cumsum(opens >> 1, dtype=np.int64) - 1)
+        """The pair of ids of each link.
+
+        Every token but the first of a group begins a link with the other side's latest token.
+        """
+        of_b = np.cumsum(self._is_b, dtype=np.int32)
+        of_a = np.arange(1, len(of_b) + 1, dtype=np.int32) - of_b
+        a_ids, b_ids = (
+            self._ids.compress(side).take(so_far.compress(~self._leads) - 1)
+            for side, so_far in ((~self._is_b, of_a), (self._is_b, of_b))
+        )
         return (a_ids.astype(np.int64) << ID_BITS) + b_ids
 
-    def columns(self) -> list[pa.Array]:
-        """The columns of ``ALIGNMENT``."""
-        halves = [
-            pc.binary_join(_lists(self._decimals.take(side.ids), side.cuts), ",")
-            for side in (self._a, self._b)
-        ]
-        groups = _lists(pc.binary_join_element_wise(*halves, "|"), self._group_bounds)
-        sizes = [pa.array(np.diff(bounds)) for bounds in (self._group_bounds, self.link_bounds)]
-        return [*self._a.columns(), *self._b.columns(), pc.binary_join(groups, ";"), *sizes]
+    @cached_property
+    def link_bounds(self) -> np.ndarray:
+        """Each text's bounds among the links."""
+        return self._bounds - self._among(self._leads)
+
+    def sizes(self) -> list[np.ndarray]:
+        """Each text's number of tokens of A and of B, of groups and of links."""
+        n_b, n_links = np.diff(self._among(self._is_b)), np.diff(self.link_bounds)
+        return [np.diff(self._bounds) - n_b, n_b, np.diff(self._bounds) - n_links, n_links]
+
+    def sides(self) -> list[pa.Array]:
+        """The columns of ``TOKENS``."""
+        columns = []
+        for side in (~self._is_b, self._is_b):
+            cuts = bounds_of((self._records[side] >> SIZE_SHIFT) % SIZE_LIMIT)
+            bounds = self._among(side)
+            ends = cuts[1:] - np.repeat(cuts[bounds[:-1]], np.diff(bounds))
+            columns += [_lists(self._ids[side], bounds), _lists(ends.astype(np.int32), bounds)]
+        return columns
+
+    def groups(self) -> pa.Array:
+        """Each text's ids, group by group."""
+        kinds = self._flags.copy()
+        kinds[self._bounds[self._bounds < len(kinds)]] = SEPARATORS.index("")
+        order = np.argsort(2 * np.cumsum(self._leads, dtype=np.int32) + self._is_b, kind="stable")
+        written = _written_ids(int(self._ids.max(initial=0)).bit_length())
+        offsets, data = flat(written.take((self._ids * len(SEPARATORS) + kinds).take(order)))
+        return sliced(data, offsets[self._bounds]).view(pa.string())
+
+    def _among(self, is_chosen: np.ndarray) -> np.ndarray:
+        return np.searchsorted(np.flatnonzero(is_chosen), self._bounds)
 
 
 class _Counts:
@@ -182,34 +200,46 @@ class _Counts:
         self._index = pd.Index(pairs["link"].to_numpy())
         self._terms = [np.append(pairs[name].to_numpy(), 0) for name in ("n_best", "count_sum")]
 
-    def sums(self, chunk: _Chunk) -> list[pa.Array]:
+    def sums(self, tokens: _Tokens) -> list[np.ndarray]:
         """Both sums for each text."""
-        rows = self._index.get_indexer(chunk.links)
-        so_far = (bounds_of(terms.take(rows))[chunk.link_bounds] for terms in self._terms)
-        return [pa.array(np.diff(totals)) for totals in so_far]
+        rows = self._index.get_indexer(tokens.links)
+        return [np.diff(bounds_of(terms.take(rows))[tokens.link_bounds]) for terms in self._terms]
 
-    def unknown(self, chunk: _Chunk) -> pa.Array:
+    def unknown(self, tokens: _Tokens) -> pa.Array:
         """Each text's links of other pairs."""
-        others = np.flatnonzero(self._index.get_indexer(chunk.links) < 0)
-        return _lists(chunk.links[others], np.searchsorted(others, chunk.link_bounds))
+        others = np.flatnonzero(self._index.get_indexer(tokens.links) < 0)
+        return _lists(tokens.links[others], np.searchsorted(others, tokens.link_bounds))
 
 
-def _with_columns(
-    docs: DataFrame, pair: TokenizerPair, schema: str, compute: Callable[[_Chunk], list[pa.Array]]
-) -> DataFrame:
-    """Append the columns of ``schema``, which ``compute`` reads off the alignment of the texts."""
-    prepare_workers(docs.sparkSession)
-    shared, struct = docs.sparkSession.sparkContext.broadcast(pair), T.StructType.fromDDL(schema)
+def _with_columns(aligned: DataFrame, schema: str, compute: Callable[[_Tokens], list]) -> DataFrame:
+    """Append the columns of ``schema``, which ``compute`` reads off a batch of alignments."""
+    prepare_workers(aligned.sparkSession)
+    struct = T.StructType.fromDDL(schema)
 
     @F.arrow_udf(struct)
-    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        aligner = aligner_for(shared.value)
-        for batch in batches:
-            for _, texts in text_chunks(batch, ALIGNED_CHUNK_BYTES):
-                yield pa.StructArray.from_arrays(compute(_Chunk(aligner, texts)), struct.names)
+    def described(alignments: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(compute(_Tokens(alignments)), struct.names)
+
+    return with_fields(aligned, described("alignment"))
+
+
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tally = empty = pa.schema({"link": pa.int64(), "n": pa.int64()}).empty_table()
+    for batch in batches:
+        counted = pc.value_counts(_Tokens(batch["alignment"]).links).flatten()
+        both = pa.concat_tables([tally, pa.table(counted, schema=empty.schema)])
+        tally = both.group_by("link", use_threads=False).aggregate([("n", "sum")])
+        tally = tally.select(["link", "n_sum"]).rename_columns(empty.column_names)
+        if len(tally) > TALLIED_PAIRS:
+            yield from tally.to_batches()
+            tally = empty
+    yield from tally.to_batches()
+
 
-    return with_fields(docs, aligned(valid_text()))
+@cache
+def _written_ids(bits: int) -> pa.Array:
+    return pa.array([f"{mark}{n}" for n in range(1 << bits) for mark in SEPARATORS], pa.binary())
 
 
-def _lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acquaint.llm.alignment import count_links, score_alignments
+from acquaint.llm.alignment import align_tokens, count_links, score_alignments
 from acquaint.llm.bit_slices import build_index, quantize, search_index
 from acquaint.llm.collocations import mine_phrases
 from acquaint.llm.corpus import (
@@ -24,7 +24,7 @@ from acquaint.llm.token_spans import TokenizerPair
 from acquaint.llm.toxicity import score_toxicity, train_from_labels
 from acquaint.llm.urls import ALLOW, BLOCK, Rule, apply_rules, filter_urls, train_url_model
 from acquaint.llm.warc import read_archives, write_archives
-from acquaint.plans.lineage import work_folder
+from acquaint.plans.lineage import spool, work_folder
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -185,11 +185,10 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its tokens, groups and links under two tokenizers, and how usual those are."""
     docs = read_corpus_table(spark, data_dir, "documents")
     pair = TokenizerPair.from_files(default_tokenizer_file(), default_piece_model_file())
-    return score_alignments(docs, pair, count_links(docs, pair)).selectExpr(
+    aligned = spool(align_tokens(docs, pair).select("doc_id", "alignment"), compression="zstd")
+    return score_alignments(aligned, count_links(aligned)).selectExpr(
         "bigint(doc_id) AS doc_id",
-        "bigint(size(a_ids)) AS n_a",
-        "bigint(size(b_ids)) AS n_b",
-        *("n_groups", "n_links", "n_best", "count_sum"),
+        *("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
         "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256",
     )
 

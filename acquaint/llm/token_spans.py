@@ -1,40 +1,47 @@
-"""Where the tokens of a byte-level and of a SentencePiece tokenizer end in the bytes of a text.
+"""Where the tokens of a byte-level and of a SentencePiece tokenizer lie in the bytes of a text.
 
 Both libraries report a span per token, but only to whole characters. Those spans are the cuts,
 except where a character is spread over several tokens; there the tokens' own bytes decide.
+
+An alignment is a little-endian 32-bit record for each token of either side, in order of where they
+start and with A first. From the highest bit down, a record holds the token's id, its size in bytes,
+whether it is of B, and whether a token of the other side starts at the same byte.
 """
 
 import json
-import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import accumulate
+from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from acquaint.llm.tokenization import byte_alphabet
+from acquaint.llm.words import bounds_of
 
-# A token's id, its length in bytes, its side, and whether the other side has a cut at its end.
-TOKEN = np.dtype([("id", "<i4"), ("size", "<u2"), ("is_b", "?"), ("closes", "?")])
-PACKED_TOKEN = struct.Struct("<iH??")
+RECORD = np.dtype("<u4")
+ID_SHIFT, SIZE_SHIFT, IS_B, OPENS_GROUP = 12, 2, 2, 1
+ID_LIMIT, SIZE_LIMIT = 1 << (32 - ID_SHIFT), 1 << (ID_SHIFT - SIZE_SHIFT)
 
-PIECE_SPACE = "\u2581"
+SPACE = ord(" ")
+PIECE_SPACE = "▁"
 
-# A lone space. Neither tokenizer merges across its start, so the words between align on their own.
-WORD_GAP = re.compile(r" (?<=\S )(?=\S)")
+# The bytes that no white space begins with in UTF-8.
+BEGINS_SOLID = ~np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
-# Characters of a text that are split into words at once.
-SLICE_CHARS = 1 << 20
+# Bytes of new words that are encoded as one text.
+BYTES_AT_ONCE = 1 << 13
 
-# What a process spends on remembering aligned words, and what an entry costs beside its tokens.
-MEMO_BYTES = 96 << 20
-MEMO_ENTRY_BYTES = 140
+# What a process spends on remembering aligned words, and what an entry costs beside its content.
+# A full memo is kept until so many times its size has passed it by, and is then begun afresh.
+MEMO_BYTES = 128 << 20
+MEMO_ENTRY_BYTES = 120
+MEMO_LIFETIME = 16
 
 
 @dataclass(frozen=True)
@@ -51,84 +58,92 @@ class TokenizerPair:
 
 
 class Aligner:
-    """Encodes a space and a text by A, and the text by B, which adds the space itself."""
+    """Encodes a space and a text by A, and the text by B, which adds the space itself.
+
+    Neither side may merge a word with the space after it. So a text is cut before every lone
+    space, and a word is encoded once however often it occurs.
+    """
 
     def __init__(self, pair: TokenizerPair):
         spec = json.loads(pair.a_definition)
         splitter = spec["pre_tokenizer"] or {}
-        if splitter.get("type") != "ByteLevel":
-            raise ValueError("the first tokenizer must be byte-level")
-        self._a = Tokenizer.from_str(pair.a_definition)
-        self._a.no_truncation()
-        self._a.no_padding()
+        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
+            raise ValueError("the first tokenizer must be byte-level and split text into words")
+        bare = spec | dict.fromkeys(["truncation", "padding", "post_processor"])
+        self._a = Tokenizer.from_str(json.dumps(bare))
         self._a.encode_special_tokens = True
-        self._a.post_processor = None
         self._b = SentencePieceProcessor(model_proto=pair.b_model)
 
-        alphabet = byte_alphabet()
-        self._a_bytes = {
-            number: bytes(map(alphabet.get, entry))
-            for entry, number in spec["model"]["vocab"].items()
-        } | {added["id"]: added["content"].encode() for added in spec["added_tokens"]}
-        self._b_bytes = [self._piece_bytes(number) for number in range(len(self._b))]
-        self._keeps_words_apart = splitter.get("use_regex", True) and not any(
-            b" " in piece.lstrip(b" ") for piece in self._b_bytes
-        )
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-
-    @cached_property
-    def decimals(self) -> pa.Array:
-        """Every id of either side as text."""
-        ids = max(max(self._a_bytes) + 1, len(self._b_bytes))
-        return pa.array(map(str, range(ids)), pa.string())
-
-    def tokens(self, text: str) -> bytes:
-        """The ``TOKEN`` records of a text; none if it is empty or a side does not spell it."""
-        known, parts = self._memo.get, []
-        for words in self._words(text):
-            aligned = [known(word) or self._remembered(word) for word in words]
-            if not all(aligned):
-                return b""
-            parts.append(b"".join(aligned))
-        return b"".join(parts)
-
-    def _words(self, text: str) -> Iterator[list[str]]:
-        if not self._keeps_words_apart:
-            yield [text]
-            return
-        start = 0
-        while gap := WORD_GAP.search(text, start + SLICE_CHARS):
-            yield WORD_GAP.split(text[start : gap.start()])
-            start = gap.end()
-        yield WORD_GAP.split(text[start:])
-
-    def _remembered(self, word: str) -> bytes:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo.clear()
-            self._memo_bytes = 0
-        records = self._memo[word] = self._aligned(word)
-        self._memo_bytes += MEMO_ENTRY_BYTES + len(word) + len(records)
-        return records
-
-    def _aligned(self, word: str) -> bytes:
-        spaced = f" {word}"
-        encoding = self._a.encode(spaced, add_special_tokens=False)
-        pieces = self._b.encode(word, return_type="proto").pieces
-        a_ids, b_ids = encoding.ids, [piece.id for piece in pieces]
-        a_bytes, b_bytes = [self._a_bytes[n] for n in a_ids], [self._b_bytes[n] for n in b_ids]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == spaced.encode():
-            return b""
-
-        places = [0, *accumulate(map(len, map(str.encode, spaced)))]
-        a_ends = _refined([(places[a], places[b]) for a, b in encoding.offsets], a_bytes)
-        b_ends = _refined([(piece.begin + 1, piece.end + 1) for piece in pieces], b_bytes)
-        shared = set(a_ends).intersection(b_ends)
-        return b"".join(
-            PACKED_TOKEN.pack(number, end - start, is_b, end in shared)
-            for is_b, ids, ends in ((False, a_ids, a_ends), (True, b_ids, b_ends))
-            for number, start, end in zip(ids, [0, *ends], ends)
-        )
+        alphabet, entries = byte_alphabet(), spec["model"]["vocab"]
+        decoded = {number: bytes(map(alphabet.get, entry)) for entry, number in entries.items()}
+        decoded |= {added["id"]: added["content"].encode() for added in spec["added_tokens"]}
+        a_bytes = [decoded.get(number, b"") for number in range(max(decoded) + 1)]
+        b_bytes = [self._piece_bytes(number) for number in range(len(self._b))]
+        if any(b" " in piece.lstrip(b" ") for piece in b_bytes):
+            raise ValueError("the pieces of the second tokenizer must not span words")
+        for side in (a_bytes, b_bytes):
+            if len(side) > ID_LIMIT or max(map(len, side)) >= SIZE_LIMIT:
+                raise ValueError(f"at most {ID_LIMIT} tokens of under {SIZE_LIMIT} bytes fit")
+        self._a_bytes, self._b_bytes = pa.array(a_bytes), pa.array(b_bytes)
+        self._memo: dict[bytes, bytes] = {}
+        self._offered_bytes = 0
+
+    def align(self, texts: list[str]) -> pa.BinaryArray:
+        """Each text's alignment, which is empty if a side's tokens do not spell the text."""
+        words, bounds = _words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self._memo.get, distinct))
+        new = dict(self._align_new([word for word, own in zip(distinct, known) if own is None]))
+        self._remember(new)
+        records = [new[word] if own is None else own for word, own in zip(distinct, known)]
+
+        offsets, data = flat(pa.array(records, pa.binary()).take(coded.indices))
+        failures = np.diff(bounds_of(np.diff(offsets) == 0)[bounds])
+        joined = sliced(data, offsets[bounds])
+        return pc.if_else(failures > 0, b"", joined) if failures.any() else joined
+
+    def _remember(self, new: dict[bytes, bytes]) -> None:
+        self._offered_bytes += MEMO_ENTRY_BYTES * len(new) + sum(map(len, chain(new, new.values())))
+        if self._offered_bytes <= MEMO_BYTES:
+            self._memo |= new
+        elif self._offered_bytes > MEMO_LIFETIME * MEMO_BYTES:
+            self._memo, self._offered_bytes = {}, 0
+
+    def _align_new(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Words go together, unless white space at an end could merge with a neighbour."""
+        together = []
+        for word in words:
+            if word[-1] > SPACE and BEGINS_SOLID[word[1]]:
+                together.append(word)
+            else:
+                yield word, self._align_run([word])[0]
+        batches = bounds_of(list(map(len, together)))[:-1] // BYTES_AT_ONCE
+        for first, last in pairwise([*np.flatnonzero(np.diff(batches, prepend=-1)), len(batches)]):
+            yield from zip(together[first:last], self._align_run(together[first:last]))
+
+    def _align_run(self, words: list[bytes]) -> list[bytes]:
+        """The alignment of each word, from encoding them as one text."""
+        data = b"".join(words)
+        text, codes = data.decode(), np.frombuffer(data + b" ", np.uint8)
+        characters = np.flatnonzero(codes & 0xC0 != 0x80)
+        a = self._a.encode(text, add_special_tokens=False)
+        b = self._b.encode(text[1:], return_type="offset_mapping")
+        a_ids, b_ids = np.array(a.ids, np.int64), np.array(b["ids"], np.int64)
+        a_cuts = _cuts(data, characters, a.offsets, self._a_bytes.take(a_ids))
+        b_cuts = _cuts(data, characters[1:], b["offsets"], self._b_bytes.take(b_ids))
+        if a_cuts is None or b_cuts is None:
+            half = len(words) // 2
+            return self._align_run(words[:half]) + self._align_run(words[half:]) if half else [b""]
+
+        starts = np.concatenate([a_cuts[:-1], b_cuts[:-1]])
+        records = np.concatenate([a_ids << ID_SHIFT, b_ids << ID_SHIFT | IS_B])
+        records |= np.concatenate([np.diff(a_cuts), np.diff(b_cuts)]) << SIZE_SHIFT
+        records |= (np.bincount(starts)[starts] > 1) * OPENS_GROUP
+        order = np.argsort(starts, kind="stable")
+        firsts = np.searchsorted(starts[order], bounds_of(list(map(len, words))))
+        packed = records[order].astype(RECORD).tobytes()
+        return [packed[a:b] for a, b in pairwise((firsts * RECORD.itemsize).tolist())]
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self._b.id_to_piece(number)
@@ -143,15 +158,46 @@ def aligner_for(pair: TokenizerPair) -> Aligner:
     return Aligner(pair)
 
 
-def _refined(spans: list[tuple[int, int]], decoded: list[bytes]) -> list[int]:
-    """The byte at which each token ends.
+def flat(values: pa.Array) -> tuple[np.ndarray, pa.Buffer]:
+    """Where each of some byte strings begins when they are laid end to end, and all their bytes."""
+    values = values.cast(pa.binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, values.offset + len(values) + 1)[values.offset :]
+    return offsets - offsets[0], data[int(offsets[0]) : int(offsets[-1])]
+
+
+def sliced(data: pa.Buffer | bytes, offsets: np.ndarray) -> pa.BinaryArray:
+    """The reverse of ``flat``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _words(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of all texts, each with the space before it, and every text's bounds among them."""
+    spaced = [f" {text}".encode() if text else b"" for text in texts]
+    data, origins = b"".join(spaced), bounds_of(list(map(len, spaced)))
+    codes = np.frombuffer(data + b"  ", np.uint8)
+    spaces = np.flatnonzero(codes[:-2] == SPACE)
+    opens = np.zeros(len(codes), bool)
+    opens[spaces] = (codes[spaces - 1] > SPACE) & BEGINS_SOLID[codes[spaces + 1]]
+    opens[origins] = True
+    starts = np.flatnonzero(opens)
+    return sliced(data, starts), np.searchsorted(starts, origins)
+
+
+def _cuts(
+    data: bytes, characters: np.ndarray, spans: Sequence[tuple[int, int]], decoded: pa.Array
+) -> np.ndarray | None:
+    """0 and the byte at which each token ends, or None unless the tokens spell ``data``.
 
-    A token ends inside a character if the next one's span overlaps its own, or if it is a
-    fallback byte with an empty span.
+    ``spans`` count characters, which begin at the bytes ``characters``. A token ends inside one if
+    the next span overlaps its own, or if it is a fallback byte with an empty span. It then ends
+    before the next sharp cut by as many bytes as the tokens in between have.
     """
-    ends = [0]
-    following = [start for start, _ in spans[1:]] + [spans[-1][1]]
-    for (start, end), next_start, own in zip(spans, following, decoded):
-        is_coarse = start == end or next_start < end
-        ends.append(ends[-1] + len(own) if is_coarse else end)
-    return ends[1:]
+    lengths, spelled = flat(decoded)
+    if spelled.to_pybytes() != data:
+        return None
+    starts, ends = np.fromiter(chain.from_iterable(spans), np.int64).reshape(-1, 2).T
+    is_sharp = np.append((starts[:-1] < ends[:-1]) & (ends[:-1] <= starts[1:]), True)
+    sharp = np.flatnonzero(is_sharp)[bounds_of(is_sharp)[:-1]]
+    return np.append(0, characters[ends[sharp]] - (lengths[sharp + 1] - lengths[1:]))

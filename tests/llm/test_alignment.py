@@ -6,9 +6,10 @@ from itertools import accumulate
 import pytest
 
 from acquaint.llm import token_spans
-from acquaint.llm.alignment import align_tokens, count_links, score_alignments
+from acquaint.llm.alignment import align_tokens, count_links, score_alignments, unpack_tokens
 from acquaint.llm.corpus import default_piece_model_file, default_tokenizer_file
 from acquaint.llm.token_spans import Aligner, TokenizerPair
+from acquaint.plans.lineage import spool
 from acquaint.settings import BROADCAST_BYTES, TILE_ROWS
 from tests.frames import rows
 from tests.llm import brute_force
@@ -20,7 +21,7 @@ FRAGMENTS = [
     *("\u0301", "\u200b", "\ufffd", "<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>"),
 ]
 ODD_TEXTS = [None, "", " ", "  ", "a ", " a", "un\u2581spellable word", "x" * 3_000]
-REPORT = ("size(a_ids)", "size(b_ids)", "n_groups", "n_links", "n_best", "count_sum", "groups")
+REPORT = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def test_tokens_and_their_ends_are_those_of_the_whole_text(spark, pair, texts):
         return [n for n, _ in side], list(accumulate(len(own) for _, own in side))
 
     tokens = brute_force.whole_text_tokens(texts)
-    aligned = align_tokens(numbered(spark, texts), pair)
+    aligned = unpack_tokens(align_tokens(numbered(spark, texts), pair))
     assert rows(aligned, "doc_id", "a_ids", "a_ends", "b_ids", "b_ends") == [
         (n, *columns(a), *columns(b)) for n, (a, b) in enumerate(tokens)
     ]
@@ -57,8 +58,8 @@ def test_scores_equal_their_plain_version(spark, pair, texts, reports, broadcast
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.key, broadcast_bytes)
     session.conf.set(TILE_ROWS.key, 8)
-    docs = with_clashes(numbered(session, texts))
-    scored = score_alignments(docs, pair, count_links(docs, pair))
+    aligned = spool(align_tokens(with_clashes(numbered(session, texts)), pair))
+    scored = score_alignments(aligned, count_links(aligned))
     assert rows(scored.selectExpr("doc_id", *REPORT)) == reports
     assert {"a.b", "rest", "key"} <= set(scored.columns)
 
@@ -67,18 +68,20 @@ def test_repeated_rows_count_twice_and_ties_are_all_best(spark, pair):
     docs = documents(spark, [(1, "nicht"), (1, "nicht"), (None, None)])
     [(a, b)] = brute_force.whole_text_tokens(["nicht"])
     assert len(b) == 1 < len(a)
-    assert rows(count_links(docs, pair)) == sorted((n, b[0][0], 2, True) for n, _ in a)
+    counts = count_links(align_tokens(docs, pair))
+    assert rows(counts) == sorted((n, b[0][0], 2, True) for n, _ in a)
 
 
-def test_slices_and_a_full_memo_change_nothing(pair, monkeypatch):
-    text, aligner = prose(3, 2_000).replace("ing ", "ing  \n "), Aligner(pair)
-    with monkeypatch.context() as patch:
-        patch.setattr(token_spans, "SLICE_CHARS", 50)
-        patch.setattr(token_spans, "MEMO_BYTES", 1_000)
-        in_slices = aligner.tokens(text)
-    assert in_slices and in_slices == aligner.tokens(text)
+def test_what_the_memo_holds_changes_nothing(pair, texts, monkeypatch):
+    monkeypatch.setattr(token_spans, "MEMO_BYTES", 5_000)
+    aligner, texts = Aligner(pair), texts[:400]
+    one_by_one = [aligner.align([text or ""])[0].as_py() for text in texts for _ in range(2)]
+    together = aligner.align([text or "" for text in texts]).to_pylist()
+    assert one_by_one[::2] == one_by_one[1::2] == together
 
 
-def test_an_empty_table_has_no_links(spark, pair):
-    docs = numbered(spark, [])
-    assert score_alignments(docs, pair, count_links(docs, pair)).count() == 0
+@pytest.mark.parametrize("entries", [[], [None]], ids=["empty", "null"])
+def test_a_table_without_text_has_no_links(spark, pair, entries):
+    aligned = align_tokens(numbered(spark, entries), pair)
+    scored = score_alignments(aligned, count_links(aligned))
+    assert rows(scored, *REPORT) == [(0, 0, 0, 0, 0, 0, "")] * len(entries)
