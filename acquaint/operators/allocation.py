@@ -1,22 +1,32 @@
 """Sharing candidates out over all lists, so that a few popular accounts do not fill them all."""
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
+from acquaint.operators.components import component_roots
 from acquaint.operators.pairs import exclude_friends
 from acquaint.operators.ranking import DEFAULT_K, PAIR, top_k_per_user, usable_scores
 from acquaint.plans.joins import fan_out, union_all
-from acquaint.plans.lineage import scratch, spool
+from acquaint.plans.lineage import rolling, spool, tidy
 from acquaint.plans.ordering import top_per_group
-from acquaint.plans.sizes import measure
+from acquaint.plans.sizes import Measured, measure
+from acquaint.settings import TURN_PAIRS
 
 SCORED_PAIR = ("model", *PAIR, "score")
 
 # Pairs take their turns in ascending order of this value.
 TURN = "struct(-score AS lack, user_id, candidate_id)"
 
+# A pass has stalled if it leaves more than this share of its pairs open.
+STALLED_SHARE = 0.5
+
 
+@tidy
 def allocate_recommendations(
     scores: DataFrame, edges: DataFrame, k: int = DEFAULT_K, exposure: int = DEFAULT_K
 ) -> DataFrame:
@@ -28,22 +38,63 @@ def allocate_recommendations(
 
     In each pass, every user and candidate bids for as many of its best open pairs as it has room
     for. A pair with both bids is granted. Whoever receives enough bids to be full closes all later
-    pairs at once. Only open pairs go on, so passes shrink; their number follows the longest chain
-    of pairs that displace one another.
+    pairs at once. Only open pairs go on, so passes shrink.
+
+    Bidding stalls where pairs displace one another in long chains, as in a block of equal scores.
+    The next pass then goes through the leading pairs of each connected group one by one, after
+    which bidding resumes unless few pairs are left.
     """
     require_positive(k=k, exposure=exposure)
     limits = dict(zip(PAIR, (k, exposure)))
     allowed = exclude_friends(usable_scores(scores).where("user_id != candidate_id"), edges)
     rooms = [f"{limit}L AS {end}_room" for end, limit in limits.items()]
-    with scratch(scores.sparkSession) as store:
-        pairs = measure(allowed.selectExpr(*SCORED_PAIR, *rooms), store)
-        granted = [pairs.frame.select(*SCORED_PAIR).limit(0)]
-        while pairs.rows:
-            bids = store(_bids(pairs.frame, limits))
-            granted.append(bids.where("is_granted").select(*SCORED_PAIR))
-            pairs = measure(_still_open(pairs.frame, bids, limits), store)
-        lists = top_k_per_user(union_all(granted), k, by=["model"])
-        return spool(lists.select("model", "user_id", "rank", "candidate_id", "score"))
+    store, in_turn, few = rolling(spool), False, TURN_PAIRS.of(scores.sparkSession)
+    pairs = measure(allowed.selectExpr(*SCORED_PAIR, *rooms), store)
+    granted = [allowed.select(*SCORED_PAIR).limit(0)]
+    while open_before := pairs.rows:
+        bids = _granted_in_turn(pairs) if in_turn else spool(_bids(pairs.frame, limits))
+        granted.append(bids.where("is_granted").select(*SCORED_PAIR))
+        pairs = measure(_still_open(pairs.frame, bids, limits), store)
+        in_turn = pairs.rows <= few if in_turn else pairs.rows > STALLED_SHARE * open_before
+    lists = top_k_per_user(union_all(granted), k, by=["model"])
+    return lists.select("model", "user_id", "rank", "candidate_id", "score")
+
+
+@tidy
+def _granted_in_turn(pairs: Measured) -> DataFrame:
+    """As bids, those among the first ``TURN_PAIRS`` of each group that are granted.
+
+    A pair's fate depends only on earlier pairs that are connected with it, so this is exact.
+    """
+
+    def grant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("model", "root", "user_id", "candidate_id", "user_id_room", "candidate_id_room")
+        current, listed, shown = None, Counter(), Counter()
+        for batch in batches:
+            fits, columns = [], batch.select(names).to_pydict().values()
+            for *group, user, other, user_room, other_room in zip(*columns):
+                if group != current:
+                    current, listed, shown = group, Counter(), Counter()
+                fits.append(listed[user] < user_room and shown[other] < other_room)
+                listed[user] += fits[-1]
+                shown[other] += fits[-1]
+            yield batch.filter(pa.array(fits, pa.bool_()))
+
+    leading = _leading_pairs(pairs).repartition("model", "root")
+    in_turn = leading.sortWithinPartitions("model", "root", F.desc("score"), *PAIR)
+    granted = in_turn.mapInArrow(grant, in_turn.schema)
+    return granted.selectExpr(*pairs.frame.columns, "'' AS bidder", "true AS is_granted")
+
+
+def _leading_pairs(pairs: Measured) -> DataFrame:
+    """The first pairs of each connected group, with its ``root``. Few need not be told apart."""
+    most = TURN_PAIRS.of(pairs.frame.sparkSession)
+    if pairs.rows <= most:
+        return pairs.frame.selectExpr("*", "0L AS root")
+    user, candidate = (f"xxhash64(model, '{end}', {end})" for end in PAIR)
+    roots = component_roots(pairs.frame.selectExpr("0 AS scope", f"{user} a", f"{candidate} b"))
+    rooted = fan_out(pairs.frame.selectExpr("*", f"{user} AS node"), roots, ["node"])
+    return top_per_group(rooted, ["model", "root"], [F.desc("score"), *PAIR], most)
 
 
 def _fitting(pairs: DataFrame, end: str, limit: int) -> DataFrame:

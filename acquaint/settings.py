@@ -40,6 +40,12 @@ HUB_DEGREE = Limit("spark.acquaint.hubDegree", 256)
 # Links below which what remains of a contracted graph is resolved in one pass.
 REMNANT_LINKS = Limit("spark.acquaint.remnantLinks", 10_000)
 
+# Open pairs of one connected group that a pass of an allocation grants or refuses in turn.
+TURN_PAIRS = Limit("spark.acquaint.turnPairs", 2_000_000)
+
+# Measured size of one bucket of a stored table that batches look keys up in.
+BUCKET_BYTES = Limit("spark.acquaint.bucketBytes", 32 * MEBIBYTE)
+
 # Runs, splits or models that one job fetches to steer itself; each gets output of its own.
 STEERING_ROWS = Limit("spark.acquaint.steeringRows", 10_000)
 

@@ -1,6 +1,7 @@
 """Paths on whatever file system the session is configured for."""
 
 import re
+from collections.abc import Iterator
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +39,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, fetched only as far as they are asked for."""
+    system, path = locate(spark, folder)
+    entries = system.listStatusIterator(path)
+    while entries.hasNext():
+        yield entries.next().getPath().getName()
+
+
 def marking(frame: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder complete, whatever the cluster's default."""
     return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

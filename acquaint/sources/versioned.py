@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acquaint.plans.joins import lookup
+from acquaint.plans.lineage import Workspace
 from acquaint.plans.sizes import Measured, Table, measure
-from acquaint.sources.files import claim, is_complete, matching_paths, replacing
+from acquaint.settings import BUCKET_BYTES
+from acquaint.sources.files import claim, entry_names, is_complete, matching_paths, replacing
 from acquaint.sources.tables import literal_table
 
 # Keyed tables and logs are compacted this often, so that a read opens few folders.
 VERSIONS_PER_SNAPSHOT = 32
 
-KEY_BUCKETS = 32
+# A bucketed folder has a power of two of buckets in this range. They are numbered on from those of
+# the next smaller size, so that the name of any one tells how many there are.
+FEWEST_BUCKETS, MOST_BUCKETS = 32, 1 << 16
+
 DAY_MICROS = 24 * 3600 * 10**6
 
 
@@ -126,7 +131,8 @@ class _KeyedTable(AppendTable):
     """A table with one row per key. A key exists while one of its merged values is set.
 
     If it is ``bucketed``, version 0 and the snapshots are partitioned by a hash of the first key,
-    and a read of some keys opens only their buckets.
+    and a read of some keys opens only their buckets. The larger the table, the more it has, so a
+    key costs a read of about ``BUCKET_BYTES``.
     """
 
     _merge: str
@@ -141,17 +147,17 @@ class _KeyedTable(AppendTable):
         bucketed: bool = False,
     ):
         super().__init__(spark, path, schema)
-        self._bucket = f"pmod(xxhash64(string({keys[0]})), {KEY_BUCKETS})" if bucketed else None
+        self._is_bucketed = bucketed
         self.keys = list(keys)
         self.values = [name for name in self.columns if name not in keys]
         self._snapshots = f"{path}/snapshots"
 
     def write(self, version: int, changes: DataFrame) -> None:
         """Store ``changes`` as ``version``, and from time to time a snapshot as well."""
-        super().write(version, changes)
+        write = self._write_once if version else self._write_base
+        write(changes, f"{self.path}/version={version}")
         if version and version % VERSIONS_PER_SNAPSHOT == 0:
-            snapshot = f"{self._snapshots}/version={version}"
-            self._write_once(self.read(version), snapshot, self._bucket)
+            self._write_base(self.read(version), f"{self._snapshots}/version={version}")
 
     def read(self, up_to: int | None = None, matching: Table | None = None) -> DataFrame:
         """As for ``AppendTable``. Only the keys that are asked for, or have changed, are merged."""
@@ -159,7 +165,9 @@ class _KeyedTable(AppendTable):
         snapshot = self._complete(self._snapshots, up_to)[-1:]
         start = snapshot or versions[:1]
         keys = None if matching is None else measure(matching)
-        base = self._scan(self._snapshots if snapshot else self.path, start, self._buckets_of(keys))
+        home = self._snapshots if snapshot else self.path
+        parts = self._buckets_of(keys, f"{home}/version={start[0]}") if start else "true"
+        base = self._scan(home, start, parts)
         later = self._scan(self.path, [version for version in versions if version > start[0]])
         if keys is not None:
             rows = self._merged(_narrowed(base.union(later), keys))
@@ -172,13 +180,27 @@ class _KeyedTable(AppendTable):
         exists = " OR ".join(self._is_set.format(name) for name in self.values)
         return rows.where(exists).select(*self.columns)
 
-    def _partition(self, version: int) -> str | None:
-        return None if version else self._bucket
-
-    def _buckets_of(self, keys: Measured | None) -> str:
-        if keys is None or self._bucket is None or self.keys[0] not in keys.frame.columns:
+    def _write_base(self, rows: DataFrame, folder: str) -> None:
+        """Write the whole table, in as many buckets as its size calls for."""
+        if not self._is_bucketed:
+            self._write_once(rows, folder)
+        elif not is_complete(self.spark, folder):
+            with Workspace():
+                table = measure(rows)
+                wanted = 1 << (table.size // BUCKET_BYTES.of(self.spark)).bit_length()
+                buckets = min(max(wanted, FEWEST_BUCKETS), MOST_BUCKETS)
+                self._write_once(table.frame, folder, self._bucket(buckets))
+
+    def _bucket(self, buckets: int) -> str:
+        return f"{buckets - FEWEST_BUCKETS} + pmod(xxhash64(string({self.keys[0]})), {buckets})"
+
+    def _buckets_of(self, keys: Measured | None, folder: str) -> str:
+        if keys is None or not self._is_bucketed or self.keys[0] not in keys.frame.columns:
             return "true"
-        buckets = keys.frame.selectExpr(f"collect_set({self._bucket})").first()[0]
+        parts = (name for name in entry_names(self.spark, folder) if name.startswith("part="))
+        number = int(next(parts, "part=0").removeprefix("part="))
+        bucket = self._bucket(1 << ((number + FEWEST_BUCKETS).bit_length() - 1))
+        buckets = keys.frame.selectExpr(f"collect_set({bucket})").first()[0]
         return f"part IN ({', '.join(map(str, [-1, *buckets]))})"
 
     def _merged(self, rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ CONVERSION_WINDOW = timedelta(hours=24)
 SLICES_PER_PERIOD = 1024
 
 LENGTH_STEP = 8
+LIST_SCHEMA = "user_id bigint, best array<bigint>"
 
 
 class RequestAnswers(StreamJob):
@@ -37,8 +38,8 @@ class RequestAnswers(StreamJob):
         self.friends = AppendTable(self.spark, f"{output}/friends", "src bigint, dst bigint")
         self.friends.write(0, confirmed_friendships(edges))
         self._friends = measure(self.friends.read())
-        self.lists = AppendTable(
-            self.spark, f"{output}/lists", "user_id bigint, best array<bigint>"
+        self.lists = UpsertTable(
+            self.spark, f"{output}/lists", LIST_SCHEMA, keys=["user_id"], bucketed=True
         )
         self.answers = AppendTable(
             self.spark,

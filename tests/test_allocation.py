@@ -4,8 +4,10 @@ from collections import Counter
 
 import pytest
 
+from acquaint.operators import allocation
 from acquaint.operators.allocation import allocate_recommendations
 from acquaint.queries import recommendations, sql
+from acquaint.settings import TURN_PAIRS
 from tests.cases import Case, with_cases
 from tests.frames import edges_of, frame, rows
 
@@ -46,6 +48,26 @@ def test_users_who_lose_a_popular_candidate_move_on(cluster):
     assert rows(lists) == granted_in_turn(pairs, k=2, exposure=3)
 
 
+@pytest.mark.parametrize(
+    ("blocks", "size", "turn_pairs", "most_passes"), [(1, 500, 10**6, 2), (3, 16, 150, 3)]
+)
+def test_blocks_of_equal_scores_take_few_passes(
+    spark, monkeypatch, blocks, size, turn_pairs, most_passes
+):
+    session, passes, still_open = spark.newSession(), [], allocation._still_open
+    session.conf.set(TURN_PAIRS.key, turn_pairs)
+
+    def counted(pairs, *others):
+        passes.append(pairs.sparkSession is session)
+        return still_open(pairs, *others)
+
+    monkeypatch.setattr(allocation, "_still_open", counted)
+    members = [range(1_000 * block, 1_000 * block + size) for block in range(blocks)]
+    pairs = [("m", user, -1 - other, 1.0) for own in members for user in own for other in own]
+    lists = allocate_recommendations(frame(session, SCORES, pairs), edges_of(session, []))
+    assert rows(lists) == granted_in_turn(pairs, 5, 5) and sum(passes) <= most_passes
+
+
 def test_exposure_must_be_positive(spark):
     with pytest.raises(ValueError, match="exposure"):
         allocate_recommendations(frame(spark, SCORES, []), edges_of(spark, []), exposure=0)

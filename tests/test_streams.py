@@ -6,6 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from acquaint.settings import BUCKET_BYTES
 from acquaint.sources import versioned
 from acquaint.sources.tables import SCHEMAS
 from acquaint.sources.text import stream_lines
@@ -46,6 +47,20 @@ def test_a_log_opens_only_recent_days_and_merged_segments(spark, tmp_path, monke
     assert rows(log.since(start, up_to=7), "n") == [(3,), (4,), (6,), (7,)]
 
 
+def test_a_larger_table_gets_more_buckets(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES.key, 400)
+    schema = "key bigint, value bigint"
+    table = versioned.UpsertTable(session, str(tmp_path), schema, ["key"], bucketed=True)
+    table.write(0, session.range(3_000).selectExpr("id AS key", "id AS value"))
+    files = list(tmp_path.glob("version=0/*/*.parquet"))
+    unasked = [file for file in files if min(pq.read_table(file)["key"].to_pylist()) >= 40]
+    assert len(files) == 128 and len(unasked) >= 88
+    spoil(unasked)
+    reader = versioned.UpsertTable(spark, str(tmp_path), schema, ["key"], bucketed=True)
+    assert rows(reader.read(matching=spark.range(40).toDF("key"))) == [(n, n) for n in range(40)]
+
+
 def test_a_bucketed_table_opens_only_the_buckets_of_the_keys(spark, tmp_path):
     schema = "key bigint, value bigint"
     table = versioned.UpsertTable(spark, str(tmp_path), schema, ["key"], bucketed=True)
