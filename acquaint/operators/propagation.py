@@ -9,7 +9,7 @@ from acquaint.arguments import require_positive
 from acquaint.operators.components import component_roots
 from acquaint.operators.graph import distinct_users, out_degree, with_self_arcs
 from acquaint.plans.joins import fan_out, lookup
-from acquaint.plans.lineage import checkpoint, observed, scratch, spool
+from acquaint.plans.lineage import checkpoint, observed, rolling, scratch, spool
 from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
 from acquaint.plans.sizes import Measured, measure
 
@@ -23,12 +23,13 @@ def label_propagation(friends: DataFrame, iterations: int = 15) -> DataFrame:
     require_positive(iterations=iterations)
     voters = measure(with_self_arcs(friends))
     labels = voters.frame.where("is_self").selectExpr("src AS node", "src AS label")
+    store = rolling()
     with Routes(voters.view("src", "dst")) as routes:
         for iteration in range(1, iterations + 1):
             tally = routes.deliver(routes.send(labels)).groupBy("node", "label").count()
             labels = tally.groupBy("node").agg(F.expr("min(struct(-count, label)).label AS label"))
             if iteration % STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
-                labels = checkpoint(labels)
+                labels = store(labels)
     return lookup(labels, labels.groupBy("label").count(), ["label"]).selectExpr(
         "node AS user_id", "label AS community_id", "count AS community_size"
     )
@@ -39,6 +40,7 @@ def degrees_of_separation(friends: DataFrame, targets: DataFrame) -> DataFrame:
 
     Chains of users with two friends are contracted first, so that the search, which runs from all
     targets at once, crosses a chain of any length in one step. Their members are filled in last.
+    Only distances that have just improved are sent onward; the others stay by an arc to themselves.
     """
     users = measure(distinct_users(targets))
     direct, leaps = _contracted_chains(measure(friends), users)
@@ -52,12 +54,13 @@ def degrees_of_separation(friends: DataFrame, targets: DataFrame) -> DataFrame:
         "nullif(user_id, user_id) AS first_friend_id",
         "true AS is_new",
     )
-    with Routes(steps.union(junctions.selectExpr("src", "src", "0L", "NULL"))) as routes:
+    steps, store = steps.union(junctions.selectExpr("src", "src", "0L", "NULL")), rolling()
+    lanes = "explode(if(is_new, array(false, true), array(false))) AS is_onward"
+    with Routes(steps.selectExpr("*", "length > 0 AS is_onward"), ["is_onward"]) as routes:
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
-                sent = routes.send(state).where("is_new OR length = 0")
-                state = _shortest(routes.deliver(sent))
-            state, seen = observed(state, improved="count_if(is_new)")
+                state = _shortest(routes.deliver(routes.send(state.selectExpr("*", lanes))))
+            state, seen = observed(state, store, improved="count_if(is_new)")
             if not seen["improved"]:
                 break
     inward = leaps.where("from_chain").selectExpr("dst AS node", "src", "length", "last AS first")
@@ -75,11 +78,12 @@ def core_numbers(friends: DataFrame) -> DataFrame:
     links = measure(with_self_arcs(friends))
     degrees = out_degree(links.frame.where("NOT is_self")).toDF("node", "degree")
     estimates, earlier_falls = degrees.toDF("node", "estimate"), math.inf
+    store = rolling()
     with Routes(links) as routes:
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
                 estimates = _h_indexes(routes, estimates.select("node", "estimate"))
-            estimates, seen = observed(estimates, falls="count_if(estimate < before)")
+            estimates, seen = observed(estimates, store, falls="count_if(estimate < before)")
             if not seen["falls"]:
                 break
             if seen["falls"] > earlier_falls / 2:

@@ -1,6 +1,6 @@
-"""Ranks within groups that never bring a whole group into one task."""
+"""Ranks and running totals within groups that never bring a whole group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +41,34 @@ def positions(frame: DataFrame, keys: Sequence[str], order: Order, name: str = "
     )
 
 
+def running_totals(
+    frame: DataFrame, keys: Sequence[str], order: Order, **totals: Callable[[str], Column]
+) -> DataFrame:
+    """Replace each column of ``totals`` by its running ``F.sum``, ``F.min`` or ``F.max``.
+
+    Rows are range-partitioned into slices, which reads ``frame`` twice. Where a group goes on in
+    another slice, one extra row carries in the totals of the slices before.
+    """
+    sliced = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = checkpoint(sliced)
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(*(total(name).alias(name) for name, total in totals.items()))
+        .withColumns({name: total(name).over(before) for name, total in totals.items()})
+        .withColumn("_is_carried", F.count("*").over(before) > 0)
+        .where("_is_carried")
+    )
+    within = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_is_carried"), *order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: total(name).over(so_far) for name, total in totals.items()})
+        .where("_is_carried IS NULL")
+        .select(*frame.columns)
+    )
+
+
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``.
 

@@ -224,6 +224,31 @@ def test_positions_run_on_across_slices(spark):
     ]
 
 
+def test_running_totals_run_on_across_slices(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    values = session.range(1_000).selectExpr("id DIV 900 AS part", "id", "2L n", "id % 500 AS top")
+    totals = ordering.running_totals(values, ["part"], ["id"], n=F.sum, top=F.max)
+    assert rows(totals, "id", "n", "top") == [
+        (i, 2 * (i % 900 + 1), min(i, 499) if i < 900 else i - 500) for i in range(1_000)
+    ]
+
+
+def test_a_search_sends_only_its_frontier(spark, monkeypatch):
+    session, moved, send = spark.newSession(), [], Routes.send
+
+    def counted(routes, state):
+        sent = send(routes, state)
+        if state.sparkSession is session:
+            moved.append(sent.where("length > 0").count())
+        return sent
+
+    monkeypatch.setattr(Routes, "send", counted)
+    friends = graph.friendships(edges_of(session, list(combinations(range(8), 2))))
+    assert propagation.degrees_of_separation(friends, users_of(session, [0])).count() == 7
+    assert moved == [7, 49, 0]
+
+
 def test_long_chains_take_few_passes(spark):
     ring, tail = [*range(12_000), 0], [0, *range(20_000, 23_000)]
     edges = edges_of(spark, [*pairwise(ring), *pairwise(tail), (-1, -2)])
