@@ -1,107 +1,60 @@
-"""Finding benchmark items inside training documents.
+"""Finding benchmark items inside training documents, in one pass whatever the benchmark's size.
 
-A window of each item length slides over a document a word at a time. Its SimHashes are looked up
-among the items of that length, and the exact similarity of the weighted shingles decides.
-A window with too few benchmark shingles to reach the threshold is provably no match, and is
-skipped before its fingerprints are read off.
+The pass screens each text for stretches that are dense in benchmark shingles, and only those are
+matched with items; see ``item_windows``. A benchmark of one shard is broadcast and met on the spot.
+A larger one stays in tables, and each stretch is sent to the shards that share a shingle with it.
 """
 
-import unicodedata
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from acquaint.arguments import require_positive, require_share
-from acquaint.llm.expressions import spare_name, with_fields
-from acquaint.llm.hamming import FINGERPRINT_BITS, HammingIndex, fingerprints, running_votes
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from acquaint.arguments import require_positive
+from acquaint.llm.expressions import spare_name, text_digest, with_fields
+from acquaint.llm.item_windows import Item, Matching, Screen, Shard, Stretch, hashed_words
+from acquaint.llm.sieves import Sieve
+from acquaint.llm.skew import attach
 from acquaint.llm.tasks import with_text_results
-from acquaint.llm.words import (
-    alphanumerics,
-    bounds_of,
-    lower_case,
-    mix,
-    runs,
-    shingle_hashes,
-    split_words,
-)
-from acquaint.plans.lineage import observed, spool
-
-MATCHES = "array<struct<similarity: double, item_id: long, start_word: long, end_word: long>>"
+from acquaint.llm.words import shingle_hashes
+from acquaint.plans.joins import fan_out
+from acquaint.plans.lineage import Workspace, spool
+from acquaint.plans.sizes import Measured, measure
+
+MATCH = "similarity double, item_id long, start_word long, end_word long"
+MATCHES = f"array<struct<{MATCH}>>"
+STRETCHES = "array<struct<first long, width int, is_whole boolean, shingles array<long>>>"
 
 # Shingle weights are whole numbers, in this many steps per bit of information.
 WEIGHT_STEPS = 4
 
-# A bit table of this many leading hash bits answers most lookups of foreign shingles.
-SIEVE_BITS = 22
-
-# Windows that are fingerprinted together, and candidates that one lookup may produce.
-WINDOWS_AT_ONCE = 1 << 13
-CANDIDATES_AT_ONCE = 1 << 22
-
-
-@dataclass(frozen=True)
-class Matching:
-    """When a window matches an item.
-
-    Words are runs of letters and digits after Unicode normalisation and case folding. A shingle
-    weighs less the more items have it, so a prompt that all items share proves little. One of
-    ``simhashes`` independent fingerprints must differ in at most ``radius`` of 64 bits, and the
-    shared weight must be at least ``threshold`` of the two sides' mean weight. ``blocks`` affects
-    only the speed.
-
-    Right at the default threshold, a fingerprint lies outside the radius about once in five, and
-    all four do about once in 600. A whole quote is never missed.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.75
-    radius: int = 17
-    blocks: int = 6
-    simhashes: int = 4
-
-    def __post_init__(self) -> None:
-        require_positive(shingle_words=self.shingle_words, simhashes=self.simhashes)
-        require_share(threshold=self.threshold, radius_share=self.radius / FINGERPRINT_BITS)
-        if not 4 <= self.blocks <= FINGERPRINT_BITS:
-            raise ValueError(f"blocks must lie from 4 to {FINGERPRINT_BITS}, not {self.blocks}")
-
-    def shingles(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The shingle hashes of the texts, each text's bounds among them, and its word count."""
-        folded = [unicodedata.normalize("NFKC", text).casefold() for text in texts]
-        words = split_words(folded, alphanumerics())
-        hashes = words.hashes(lower_case())
-        return *shingle_hashes(hashes, words.bounds, self.shingle_words), np.diff(words.bounds)
-
-    def votes(self, shingles: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
-        """The running votes for each of the fingerprints, which hash the shingles differently."""
-        seeds = np.arange(self.simhashes, dtype=np.uint64)
-        return [running_votes(mix(shingles.view(np.uint64) + seed), weights) for seed in seeds]
+# The sieve has so many rows of 64 bits for each benchmark shingle, up to 32 MiB.
+SLOTS_PER_SHINGLE, MOST_SLOTS = 4, 1 << 22
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    shingles_per_pass: int = 1_000_000,
+    shard_shingles: int = 1_000_000,
 ) -> DataFrame:
     """Append ``contaminated``, the best ``similarity`` and the ``matches`` of each whole ``text``.
 
-    ``benchmark`` is ``(item_id, text)``. ``matches`` holds the best window of each matched item,
-    the earliest among equals, most similar item first. Windows count words from 0 and exclude
-    their end; a text shorter than an item is one window.
-
-    A null or empty text is clean, and so is everything if the benchmark is empty. Items with
-    fewer words than a shingle identify nothing and are ignored. Items with the same words count
-    once, under their smallest id. Each row is judged alone, repeats included. Other columns pass
-    through unless a result column replaces them.
+    ``benchmark`` is ``(item_id, text)``, and is dealt into shards of about ``shard_shingles``.
+    ``matches`` holds the best window of each matched item, the earliest among equals, most similar
+    item first. Windows count words from 0 and exclude their end; a text shorter than an item is
+    one window.
 
-    The benchmark is broadcast in shards of about ``shingles_per_pass``, a pass over ``docs`` each.
+    Every item with a word is looked for, however short, so leave out bare answers such as "yes".
+    Equal items are each reported, and weigh as one. A null or empty text is clean, and so is
+    everything if the benchmark is empty. Each row is judged alone, repeats included, and an empty
+    table gives an empty one. Other columns pass through unless a result column replaces them.
     """
     found = spare_name(docs, "found")
     summary = F.struct(
@@ -109,7 +62,7 @@ def find_contamination(
         F.expr(f"coalesce(array_max({found}.similarity), 0) AS similarity"),
         F.expr(f"sort_array({found}, false) AS matches"),
     )
-    scanned = _scanned(docs, found, benchmark, matching, shingles_per_pass)
+    scanned = _scanned(docs, found, benchmark, matching, shard_shingles)
     return with_fields(scanned, summary).drop(found)
 
 
@@ -117,176 +70,174 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    shingles_per_pass: int = 1_000_000,
+    shard_shingles: int = 1_000_000,
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns."""
     found = spare_name(docs, "found")
-    scanned = _scanned(docs, found, benchmark, matching, shingles_per_pass)
+    scanned = _scanned(docs, found, benchmark, matching, shard_shingles)
     return scanned.where(F.size(found) == 0).drop(found)
 
 
 def _scanned(
-    docs: DataFrame, found: str, benchmark: DataFrame, matching: Matching, shingles_per_pass: int
+    docs: DataFrame, found: str, benchmark: DataFrame, matching: Matching, shard_shingles: int
 ) -> DataFrame:
-    """``docs`` with the matches from all shards of the benchmark in the column ``found``."""
-    require_positive(shingles_per_pass=shingles_per_pass)
-    docs = docs.withColumn(found, F.array().cast(MATCHES))
-    new = spare_name(docs, "new")
-    for number, shard in enumerate(_shards(benchmark, matching, shingles_per_pass)):
-        shared = docs.sparkSession.sparkContext.broadcast(shard)
-        docs = with_text_results(
-            spool(docs) if number else docs,
-            f"{new} {MATCHES}",
-            lambda texts, shared=shared: list(zip(shared.value.matches(texts))),
-        )
-        docs = docs.withColumn(found, F.concat(found, new)).drop(new)
-    return docs
-
-
-class _Stretches(NamedTuple):
-    """The shingles near a benchmark shingle. Each lies in a stretch ``first:end`` of one text."""
-
-    hashes: np.ndarray
-    weights: np.ndarray
-    is_known: np.ndarray
-    text: np.ndarray
-    place: np.ndarray
-    first: np.ndarray
-    end: np.ndarray
-
-
-class _Shard:
-    """The part of a benchmark that one pass looks for."""
-
-    def __init__(self, items: pa.Table, vocabulary: pa.Table, n_items: int, matching: Matching):
-        self._matching = matching
-        self._vocabulary = vocabulary["shingle"].to_numpy()
-        self._weights = _weights(n_items, vocabulary["items"].to_numpy())
-        self._foreign_weight = _weights(n_items, np.int64(1))
-        self._sieve = np.zeros(1 << SIEVE_BITS, bool)
-        self._sieve[self._vocabulary >> (FINGERPRINT_BITS - SIEVE_BITS)] = True
-
-        self._ids = items["item_id"].to_pylist()
-        self._shingles = [shingles.values.to_numpy() for shingles in items["shingles"]]
-        self._by_length = defaultdict(list)
-        for item, shingles in enumerate(self._shingles):
-            self._by_length[len(shingles)].append(item)
-        self._fingerprints = np.array([self._simhashes(shingles) for shingles in self._shingles])
-        self._indexes = {}
-
-    def matches(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text, ``(similarity, item_id, start_word, end_word)`` of every matched item."""
-        near = self._stretches(texts)
-        best = [{} for _ in texts]
-        for start, end, item in self._candidates(near):
-            similarity = self._similarity(near.hashes[start:end], near.weights[start:end], item)
-            if similarity >= self._matching.threshold:
-                word = int(near.place[start])
-                window = (-similarity, word, word + end - start + self._matching.shingle_words - 1)
-                own = best[near.text[start]]
-                own[item] = min(window, own.get(item, window))
-        return [
-            [(-negated, self._ids[item], *words) for item, (negated, *words) in own.items()]
-            for own in best
-        ]
+    """``docs`` with their matches in the column ``found``."""
+    require_positive(shard_shingles=shard_shingles)
+    context, nothing = docs.sparkSession.sparkContext, F.array().cast(MATCHES)
+    with Workspace() as workspace:
+        items = _Items(benchmark, matching)
+        if not items.n_shingles:
+            return docs.withColumn(found, nothing)
+        screen = context.broadcast(items.screen())
+        if items.n_shingles <= shard_shingles:
+            match = partial(_matches_on_the_spot, screen, context.broadcast(items.as_one_shard()))
+            return with_text_results(docs, f"{found} {MATCHES}", match)
+        matches = _joined_matches(_stretches(docs, screen), items, shard_shingles)
+        by_text = measure(matches, workspace.keep)
+    return attach(docs, text_digest(), by_text, found).withColumn(found, F.coalesce(found, nothing))
+
+
+class _Weights:
+    """The weight of any shingle, from the whole vocabulary of a small benchmark."""
+
+    def __init__(self, vocabulary: pa.Table, foreign: int):
+        vocabulary, self._foreign = vocabulary.sort_by("hash"), np.int16(foreign)
+        self._known, self._weights = (vocabulary[name].to_numpy() for name in ("hash", "weight"))
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """A weight for each of the ``shingles``."""
+        places = self._known.searchsorted(shingles) % len(self._known)
+        return np.where(self._known[places] == shingles, self._weights[places], self._foreign)
+
+
+class _Items:
+    """A benchmark as the table ``rows`` of ``(item_id, width, shingles)``, and its vocabulary."""
+
+    def __init__(self, benchmark: DataFrame, matching: Matching):
+        self.matching = matching
+        texts = benchmark.selectExpr("bigint(item_id) AS item_id", "text")
+        shingled = partial(_item_shingles, matching.shingle_words)
+        items = with_text_results(texts, "width int, shingles array<long>", shingled)
+        self.rows = spool(items.where("width > 0").drop("text"))
+        distinct = self.rows.groupBy("width", "shingles").count()
+        sizes = ["min(size(shingles))", "max(size(shingles))", "sum(count * size(shingles))"]
+        by_width = distinct.groupBy("width").agg(*map(F.expr, [*sizes, "count(*)"])).collect()
+        self._lengths = {width: (shortest, longest) for width, shortest, longest, *_ in by_width}
+        self.n_shingles, n_items = (sum(row[place] for row in by_width) for place in (-2, -1))
+
+        self.foreign_weight = int(np.rint(WEIGHT_STEPS * np.log2(1 + n_items)))
+        weight = F.expr(f"smallint(rint({WEIGHT_STEPS} * log2(1 + {n_items} / count(*)))) weight")
+        held = distinct.selectExpr("explode(array_distinct(shingles)) AS hash")
+        self.vocabulary = held.groupBy("hash").agg(weight)
+
+    def screen(self) -> Screen:
+        """What the pass over the corpus needs to know."""
+        slots = min(SLOTS_PER_SHINGLE * self.n_shingles, MOST_SLOTS)
+        sieve = Sieve(self.rows.selectExpr("explode(shingles) AS hash"), slots)
+        return Screen(sieve.masks(), self._lengths, self.matching.least_share)
+
+    def as_one_shard(self) -> tuple[Shard, _Weights]:
+        """Fetch a benchmark that is known to be small."""
+        weights = _Weights(self.vocabulary.toArrow(), self.foreign_weight)
+        rows = _rows_of(self.rows.toArrow(), "item_id", "width", "shingles")
+        return Shard([Item(*row, weights.of(row[-1])) for row in rows], self.matching), weights
+
+
+def _item_shingles(shingle_words: int, texts: list[str]) -> list[tuple]:
+    hashes, bounds = hashed_words(texts)
+    widths, by_width = np.minimum(np.diff(bounds), shingle_words).tolist(), {}
+    for width in set(widths):
+        shingles, cuts = shingle_hashes(hashes, bounds, max(width, 1))
+        by_width[width] = np.split(shingles.view(np.int64), cuts[1:-1])
+    return [(width, by_width[width][row]) for row, width in enumerate(widths)]
+
+
+def _matches_on_the_spot(screen: Broadcast, benchmark: Broadcast, texts: list[str]) -> list[tuple]:
+    (shard, weights), seen, results = benchmark.value, {}, []
+    for stretches in screen.value.stretches(texts):
+        best = {}
+        for stretch in stretches:
+            content = stretch.is_whole, stretch.shingles.tobytes()
+            if content not in seen:
+                seen[content] = shard.matches(stretch, weights.of(stretch.shingles))
+            for similarity, item_id, start, end in seen[content]:
+                window = -similarity, stretch.first + start, stretch.first + end
+                best[item_id] = min(window, best.get(item_id, window))
+        results.append([(-lack, item_id, *words) for item_id, (lack, *words) in best.items()])
+    return list(zip(results))
+
+
+def _stretches(docs: DataFrame, screen: Broadcast) -> DataFrame:
+    """The stretches of each distinct text, under the ``key`` of that text."""
+
+    def screened(texts: list[str]) -> list[tuple]:
+        return [(list(map(tuple, own)),) for own in screen.value.stretches(texts)]
+
+    keyed = docs.select(text_digest().alias("key"), "text")
+    listed = with_text_results(keyed, f"stretches {STRETCHES}", screened)
+    return listed.selectExpr("key", "inline(stretches)").distinct()
+
+
+def _joined_matches(stretches: DataFrame, items: _Items, shard_shingles: int) -> DataFrame:
+    """``(key, value)`` with the matches of each text that has any."""
+    shards = -(-items.n_shingles // shard_shingles)
+    dealt = items.rows.selectExpr("*", f"pmod(xxhash64(item_id, shingles), {shards}) AS shard")
+    holders = dealt.selectExpr("explode(shingles) AS hash", "shard").groupBy("hash")
+    holders = holders.agg(F.expr("collect_set(shard) AS shards"))
+    vocabulary = measure(items.vocabulary.join(holders, "hash"), spool)
+    dealt, stretches = (
+        _weighed(rows, vocabulary, items.foreign_weight) for rows in (dealt.distinct(), stretches)
+    )
 
-    def _stretches(self, texts: list[str]) -> _Stretches:
-        """Keep what lies within the longest window of a benchmark shingle."""
-        hashes, bounds, _ = self._matching.shingles(texts)
-        hashes, reach = hashes.view(np.int64), max(self._by_length)
-        hits = np.flatnonzero(self._sieve[hashes >> (FINGERPRINT_BITS - SIEVE_BITS)])
-        hits = hits[self._weigh(hashes[hits])[1]]
-        text = np.searchsorted(bounds, hits, "right") - 1
-        lows = np.maximum(hits - reach + 1, bounds[text])
-        highs = np.minimum(hits + reach, bounds[text + 1])
-        opening = np.flatnonzero(lows >= np.append(0, highs)[:-1])
-        lengths = np.maximum.reduceat(highs, opening) - lows[opening]
-        kept, edges = runs(lows[opening], lengths), bounds_of(lengths)
-        text, first, end = (np.repeat(x, lengths) for x in (text[opening], edges[:-1], edges[1:]))
-        hashes = hashes[kept]
-        return _Stretches(hashes, *self._weigh(hashes), text, kept - bounds[text], first, end)
-
-    def _candidates(self, near: _Stretches) -> Iterator[tuple[int, int, int]]:
-        """``(start, end, item)`` for the windows with a fingerprint close to the item's."""
-        total, known = bounds_of(near.weights), bounds_of(near.weights * near.is_known)
-        for low in range(0, len(near.hashes), WINDOWS_AT_ONCE):
-            every = np.arange(low, min(low + WINDOWS_AT_ONCE, len(near.hashes)))
-            covered = slice(low, low + WINDOWS_AT_ONCE + max(self._by_length))
-            votes = self._matching.votes(near.hashes[covered], near.weights[covered])
-            limits, opens = near.end[every], near.first[every] == every
-            for length, items in self._by_length.items():
-                ends = np.minimum(every + length, limits)
-                shareable, weight = known[ends] - known[every], total[ends] - total[every]
-                may_match = 2 * shareable / (shareable + weight) >= self._matching.threshold
-                chosen = np.flatnonzero(may_match & (opens | (ends - every == length)))
-                at_once = CANDIDATES_AT_ONCE // len(items) + 1
-                for part in range(0, len(chosen), at_once):
-                    starts = chosen[part : part + at_once]
-                    windows = [fingerprints(own, starts, ends[starts] - low) for own in votes]
-                    for window, item in self._within_radius(windows, length):
-                        yield low + int(starts[window]), int(ends[starts[window]]), items[item]
-
-    def _similarity(self, hashes: np.ndarray, weights: np.ndarray, item: int) -> float:
-        """The weighted Dice coefficient of the bags of shingles of a window and an item."""
-        shingles = self._shingles[item]
-        weight_of = dict(zip(hashes.tolist(), weights.tolist()))
-        common = Counter(hashes.tolist()) & Counter(shingles.tolist())
-        shared = sum(weight_of[shingle] * count for shingle, count in common.items())
-        return 2 * shared / int(weights.sum() + self._weigh(shingles)[0].sum())
-
-    def _weigh(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight of each shingle, and whether an item has it."""
-        places = np.searchsorted(self._vocabulary, hashes) % len(self._vocabulary)
-        is_known = self._vocabulary[places] == hashes
-        return np.where(is_known, self._weights[places], self._foreign_weight), is_known
-
-    def _simhashes(self, shingles: np.ndarray) -> np.ndarray:
-        votes = self._matching.votes(shingles, self._weigh(shingles)[0])
-        whole = np.array([0]), np.array([len(shingles)])
-        return np.concatenate([fingerprints(own, *whole) for own in votes])
-
-    def _within_radius(self, windows: list[np.ndarray], length: int) -> set[tuple[int, int]]:
-        """The pairs of a window and an item of ``length`` that are close in any fingerprint."""
-        if length not in self._indexes:
-            self._indexes[length] = [
-                HammingIndex(stored, self._matching.radius, self._matching.blocks)
-                for stored in self._fingerprints[self._by_length[length]].T
-            ]
-        lookups = zip(self._indexes[length], windows)
-        return {pair for index, own in lookups for pair in zip(*index.within_radius(own))}
-
-
-def _shards(benchmark: DataFrame, matching: Matching, shingles_per_pass: int) -> Iterator[_Shard]:
-    """Bounded parts of the benchmark, one at a time. Weights come from the whole of it."""
-
-    def shingled(texts: list[str]) -> list[tuple]:
-        hashes, bounds, n_words = matching.shingles(texts)
-        return list(zip(np.split(hashes.view(np.int64), bounds[1:-1]), n_words))
-
-    rows = benchmark.selectExpr("bigint(item_id) AS item_id", "text")
-    items, seen = observed(
-        with_text_results(rows, "shingles array<long>, n_words long", shingled)
-        .where(f"n_words >= {matching.shingle_words}")
-        .groupBy("shingles")
-        .agg(F.expr("min(item_id) AS item_id")),
-        spool,
-        n_items="count(*)",
-        n_shingles="coalesce(sum(size(shingles)), 0)",
+    # A shard meets its stretches in as many parts as it takes to keep each about its own size.
+    routed = spool(stretches.withColumn("shard", F.explode("shards")).drop("shards"))
+    needed = F.expr(f"ceil(sum(size(shingles)) / {shard_shingles}) AS parts")
+    parts = measure(routed.groupBy("shard").agg(needed))
+    own_part, every_part = "pmod(xxhash64(key, first), parts)", "explode(sequence(0L, parts - 1))"
+    asking, asked = (
+        fan_out(rows, parts, ["shard"]).withColumn("part", F.expr(part)).groupBy("shard", "part")
+        for rows, part in ((routed, own_part), (dealt.drop("shards"), every_part))
     )
-    shards = -(-seen["n_shingles"] // shingles_per_pass)
-    for shard in range(shards):
-        is_own = f"pmod(xxhash64(shingles), {shards}) = {shard}"
-        vocabulary = (
-            items.selectExpr(f"{is_own} AS is_own", "explode(array_distinct(shingles)) AS shingle")
-            .groupBy("shingle")
-            .agg(F.expr("count(*) AS items"), F.expr("bool_or(is_own) AS is_own"))
-            .where("is_own")
-            .toArrow()
-            .sort_by("shingle")
+    schema = T.StructType.fromDDL(f"key binary, {MATCH}")
+    arrow_schema, matching = to_arrow_schema(schema), items.matching
+
+    def match(stretches: pa.Table, items: pa.Table) -> pa.Table:
+        shard = Shard([Item(*row) for row in _rows_of(items, *Item._fields)], matching)
+        found = [
+            (key, similarity, item_id, stretch[0] + start, stretch[0] + end)
+            for key, weights, *stretch in _rows_of(stretches, "key", "weights", *Stretch._fields)
+            for similarity, item_id, start, end in shard.matches(Stretch(*stretch), weights)
+        ]
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(arrow_schema)))
+
+    best = F.expr("min(struct(-similarity AS lack, start_word, end_word)) AS best")
+    entry = "struct(-best.lack AS similarity, item_id, best.start_word, best.end_word)"
+    windows = asking.cogroup(asked).applyInArrow(match, schema).groupBy("key", "item_id").agg(best)
+    return windows.groupBy("key").agg(F.expr(f"collect_list({entry})").cast(MATCHES).alias("value"))
+
+
+def _weighed(rows: DataFrame, vocabulary: Measured, foreign_weight: int) -> DataFrame:
+    """Append the ``weights`` of each row's ``shingles``, and the ``shards`` that have any."""
+    rows = spool(rows.withColumn("row", F.monotonically_increasing_id()))
+    shingles = rows.selectExpr("row", "posexplode(shingles) AS (place, hash)")
+    weight = f"smallint(nvl(weight, {foreign_weight})) AS weight"
+    described = (
+        fan_out(shingles, vocabulary, ["hash"], how="left")
+        .groupBy("row")
+        .agg(
+            F.expr(f"sort_array(collect_list(struct(place, {weight}))).weight AS weights"),
+            F.expr("array_distinct(flatten(collect_set(shards))) AS shards"),
         )
-        if len(vocabulary):
-            yield _Shard(items.where(is_own).toArrow(), vocabulary, seen["n_items"], matching)
+    )
+    return rows.join(described, "row").drop("row")
 
 
-def _weights(n_items: int, holders: np.ndarray) -> np.ndarray:
-    return np.rint(WEIGHT_STEPS * np.log2(1 + n_items / holders)).astype(np.int16)
+def _rows_of(table: pa.Table, *names: str) -> Iterable[tuple]:
+    """The rows of some columns, with lists as NumPy arrays."""
+    columns = (
+        [own.values.to_numpy() for own in column]
+        if pa.types.is_list(column.type)
+        else column.to_pylist()
+        for column in table.select(names).columns
+    )
+    return zip(*columns)

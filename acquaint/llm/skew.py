@@ -41,7 +41,7 @@ def with_group_totals(rows: Measured, key: str, *aggregates: str) -> DataFrame:
 
 
 def attach(rows: DataFrame, key: Column, results: Measured, name: str) -> DataFrame:
-    """Append to any table the column ``name``: the ``value`` of its ``key`` in ``results``, or null.
+    """Append the column ``name``: the ``value`` of its ``key`` in ``results``, or null.
 
     Small results are broadcast. Otherwise the rows of the hottest keys are salted, and their
     values copied to each salt.

@@ -1,13 +1,21 @@
 """Benchmark items planted in documents."""
 
+import numpy as np
 import pytest
 
+from acquaint.llm import decontamination, item_windows
 from acquaint.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tests.frames import frame, rows
 from tests.llm.corpora import by_id, documents, edited, numbered, prose, with_clashes
 
 ITEMS = [prose(("item", n), 14 + 3 * n) for n in range(20)]
 
+# Questions made up for the test: of one to four words, and in Chinese and Japanese.
+BRIEF = [
+    *("Ribosome?", "Define entropy.", "Name three primes.", "Who wrote Der Zauberberg?"),
+    *("两个质数的和是四十，它们的积最大是多少？", "日本で二番目に高い山は何ですか。", "勾股"),
+]
+
 
 def benchmark_of(spark, texts):
     return frame(spark, "item_id bigint, text string", list(enumerate(texts)))
@@ -69,21 +77,55 @@ def test_a_prompt_that_all_items_share_is_no_contamination(spark):
     prompt = prose("prompt", 50)
     items = [f"{prompt} {prose(('question', n), 10)}" for n in range(30)]
     docs = numbered(spark, [f"{prompt} {prose('own', 10)}", items[7], f"{items[8]} {items[21]}"])
-    whole, sharded = (
-        find_contamination(docs, benchmark_of(spark, items), shingles_per_pass=size)
-        for size in (10_000, 600)
-    )
-    assert by_id(whole, "matches.item_id") == {0: [], 1: [7], 2: [21, 8]}
-    assert by_id(sharded, "matches") == by_id(whole, "matches")
+    found = find_contamination(docs, benchmark_of(spark, items))
+    assert by_id(found, "matches.item_id") == {0: [], 1: [7], 2: [21, 8]}
+
+
+def test_short_and_unspaced_items_are_found(spark):
+    quotes = [f"{prose(n, 7)} {item}{'后来' * n} {prose(-n, 7)}" for n, item in enumerate(BRIEF)]
+    near_misses = ["Who wrote Der Prozess?", "Ribosomes", "两个质数的和是四十", "wrote der"]
+    found = find_contamination(numbered(spark, quotes + near_misses), benchmark_of(spark, BRIEF))
+    assert by_id(found.where("contaminated"), "matches") == {
+        n: [(1.0, n, 7, 7 + words)] for n, words in enumerate([1, 2, 3, 4, 18, 15, 2])
+    }
+
+
+def test_many_shards_give_the_same_matches_from_one_pass(cluster, monkeypatch):
+    prompt, passes, scan = prose("prompt", 20), [], decontamination.with_text_results
+    items = [*BRIEF, *(f"{prompt} {item}" for item in ITEMS), *ITEMS[:3], ITEMS[0]]
+    texts = [f"{edited(item, n, n % 2)} {items[n // 2]}" for n, item in enumerate(items)]
+    texts += [*[texts[9]] * 20, " ".join([ITEMS[2]] * 500), ITEMS[2].rsplit(" ", 3)[0], None]
+    docs, benchmark = with_clashes(numbered(cluster, texts)), benchmark_of(cluster, items)
+    whole = by_id(find_contamination(docs, benchmark), "matches")
+
+    def counted(table, *others):
+        passes.append("item_id" not in table.columns)
+        return scan(table, *others)
+
+    monkeypatch.setattr(decontamination, "with_text_results", counted)
+    assert by_id(find_contamination(docs, benchmark, shard_shingles=120), "matches") == whole
+    assert sum(passes) == 1 and sum(map(bool, whole.values())) == len(texts) - 1
+
+
+def test_a_quote_is_looked_up_on_one_shelf_of_many(monkeypatch):
+    shingles = np.random.default_rng(0).integers(2**62, size=(3_200, 20))
+    weights = np.ones(20, np.int16)
+    items = [item_windows.Item(n, 5, own, weights) for n, own in enumerate(shingles)]
+    shard, opened, shelf = item_windows.Shard(items, Matching()), [], item_windows.Shelf
+    monkeypatch.setattr(item_windows, "Shelf", lambda *own: opened.extend(own[0]) or shelf(*own))
+    stretch = item_windows.Stretch(0, 5, False, shingles[77])
+    assert shard.matches(stretch, weights) == [(1.0, 77, 0, 24)]
+    assert len(opened) == len(items) / 100
 
 
 def test_odd_items_and_rows(spark):
-    benchmark = with_clashes(benchmark_of(spark, [None, "", "Yes it is.", ITEMS[0], ITEMS[0]]))
+    items = [None, "", "Yes it is.", ITEMS[0], ITEMS[0], "?!"]
+    benchmark = with_clashes(benchmark_of(spark, items))
     entries = [(1, ITEMS[0]), (1, ITEMS[0]), (None, ITEMS[0]), (2, "Yes it is."), (3, None)]
-    docs = with_clashes(documents(spark, entries))
-    found = find_contamination(docs, benchmark)
-    assert rows(found, "matches.item_id") == [([],), ([],), ([3],), ([3],), ([3],)]
-    assert rows(drop_contaminated(docs, benchmark)) == rows(docs.where("doc_id > 1"))
+    docs = with_clashes(documents(spark, [*entries, (4, "?!")]))
+    found = find_contamination(docs, benchmark.union(benchmark))
+    assert rows(found, "matches.item_id") == [([],), ([],), ([2],), *[([4, 3],)] * 3]
+    assert rows(drop_contaminated(docs, benchmark)) == rows(docs.where("doc_id > 2"))
 
 
 def test_empty_tables(spark):
