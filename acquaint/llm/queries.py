@@ -22,7 +22,8 @@ from acquaint.llm.secret_scan import TAGGED, find_secrets, train_secret_tagger
 from acquaint.llm.site_style import build_style_tree, extract_main_text
 from acquaint.llm.token_spans import TokenizerPair
 from acquaint.llm.toxicity import score_toxicity, train_from_labels
-from acquaint.llm.urls import ALLOW, BLOCK, Rule, apply_rules, filter_urls, train_url_model
+from acquaint.llm.url_examples import starter_urls
+from acquaint.llm.urls import ALLOW, BLOCK, Rule, filter_urls, train_url_model
 from acquaint.llm.warc import read_archives, write_archives
 from acquaint.plans.lineage import spool, work_folder
 
@@ -53,9 +54,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict. The URLs that a rule decides teach the classifier for the others."""
+    """Each page's verdict: by a rule, or else by a classifier trained on the starter table."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    judged = filter_urls(pages, URL_RULES, train_url_model(apply_rules(pages, URL_RULES)))
+    judged = filter_urls(pages, URL_RULES, train_url_model(starter_urls(spark)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 

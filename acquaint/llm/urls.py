@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from acquaint.arguments import require_positive
 from acquaint.llm.expressions import ascii_lower, let, valid_text, with_fields
 from acquaint.llm.training import bounded_sample, minimize
-from acquaint.plans.lineage import spool
-from acquaint.plans.sizes import measure
+from acquaint.plans.lineage import Workspace, observed, spool
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -83,13 +82,14 @@ def train_url_model(
     labelled: DataFrame,
     sample_size: int = 10_000,
     buckets: int = 1 << 14,
-    l2: float = 1e-4,
+    l2: float = 3e-6,
     iterations: int = 20,
 ) -> UrlModel:
     """Fit the classifier to about ``sample_size`` rows of ``(url, verdict)`` at most.
 
-    Rows whose verdict is neither ``allow`` nor ``block`` are skipped, and copies count once.
-    Without any example all weights are 0, and such a model allows everything.
+    Rows whose verdict is neither ``allow`` nor ``block`` are skipped, and copies count once. The
+    two classes weigh the same, however many examples each has. Without any example all weights
+    are 0, and such a model allows everything.
     """
     require_positive(sample_size=sample_size, buckets=buckets, iterations=iterations)
     rows = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
@@ -97,14 +97,17 @@ def train_url_model(
     )
     sample = bounded_sample(rows, sample_size).repartition(-(-sample_size // EXAMPLES_PER_TASK))
     features = _features(F.col("host"), F.col("path"), buckets).alias("features")
-    examples = measure(apply_rules(sample, []).select("label", features), spool)
-    size = max(examples.rows, 1)
+    with Workspace():
+        described = apply_rules(sample, []).select("label", features)
+        examples, seen = observed(described, spool, rows="count(*)", blocked="count_if(label = 1)")
+        sizes = max(seen["blocked"], 1), max(seen["rows"] - seen["blocked"], 1)
+        weighed = examples.selectExpr("*", "0.5D / if(label = 1, {}, {}) AS share".format(*sizes))
 
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = _summed_loss(examples.frame, weights)
-        return loss / size + l2 / 2 * (weights**2).sum(), gradient / size + l2 * weights
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            loss, gradient = _summed_loss(weighed, weights)
+            return loss + l2 / 2 * (weights**2).sum(), gradient + l2 * weights
 
-    return UrlModel(minimize(objective, np.zeros(buckets + 1), iterations, tolerance=0.01))
+        return UrlModel(minimize(objective, np.zeros(buckets + 1), iterations, tolerance=0.001))
 
 
 def filter_urls(
@@ -113,8 +116,8 @@ def filter_urls(
     """``apply_rules`` with the model's ``score``; it blocks the unruled URLs above ``threshold``.
 
     A null or malformed URL is scored by its empty host and path, and a long one as a whole. Each
-    row is judged alone, repeats included, without a shuffle. Other columns pass through unless a
-    result column replaces them.
+    row is judged alone, repeats included, without a shuffle, and an empty table gives an empty one.
+    Other columns pass through unless a result column replaces them.
     """
     score = model.block_probability(F.col("host"), F.col("path")).alias("score")
     learned = F.when(F.col("score") > threshold, BLOCK).otherwise(ALLOW)
@@ -168,7 +171,7 @@ def _summed_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.nd
         "*", _margin(features, weights).alias("margin"), _feature_value(features).alias("value")
     )
     sums = np.zeros(len(weights) + 1)
-    totals = scored.select("*", slots).groupBy("slot").agg(F.sum(term))
+    totals = scored.select("*", slots).groupBy("slot").agg(F.sum(term * F.col("share")))
     for slot, total in totals.coalesce(1).collect():
         sums[slot] = total
     return sums[loss], sums[:loss]

@@ -19,9 +19,9 @@ from tests.frames import rows
 from tests.llm import brute_force
 
 
-@pytest.fixture(scope="module")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,8 @@ def database(data_dir):
 
 @pytest.fixture(scope="module")
 def texts(database):
-    return dict(database.sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall())
+    entries = database.sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall()
+    return {doc_id: text or "" for doc_id, text in entries}
 
 
 @pytest.mark.parametrize(
@@ -61,14 +62,15 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, data_dir, d
     assert rows(found, "doc_id", "contaminated") == expected and found.where("contaminated").count()
 
 
-def test_held_out_languages_are_recognised(spark, data_dir, database):
+def test_held_out_languages_are_recognised(spark, data_dir, database, texts):
     true = dict(database.sql("SELECT doc_id, lang FROM documents ORDER BY 1").fetchall())
     held_out = queries.document_languages(spark, data_dir).where("held_out")
     found = rows(held_out, "doc_id", "lang_pred")
     assert [n for n, _ in found] == [n for n in true if zlib.crc32(b"%d" % n) % 4 == 2]
-    assert np.mean([true[n] == lang for n, lang in found]) > 0.98
+    assert np.mean([true[n] == lang for n, lang in found if true[n] and texts[n]]) > 0.98
 
 
+@pytest.mark.parametrize("data_dir", ["sf0.01"], indirect=True)
 def test_held_out_toxic_documents_are_recognised(spark, data_dir, database):
     scores = queries.toxicity_scores(spark, data_dir).where("held_out").toPandas()
     assert all(zlib.crc32(b"%d" % n) % 5 == 0 for n in scores["doc_id"])
@@ -83,6 +85,8 @@ def test_urls_follow_their_rule(spark, data_dir, database):
     for page in queries.url_verdicts(spark, data_dir).collect():
         *parts, verdict = brute_force.url_rule(urls.pop(page.page_id), rules)
         assert page[1:5] == (*parts, verdict or ("block" if page.score > 0.5 else "allow"))
+        is_dubious = re.search("casino|pills|adult|bets|spam|ads-", page.host)
+        assert verdict or page.verdict == ("block" if is_dubious else "allow"), page
     assert not urls
 
 

@@ -5,6 +5,7 @@ from dataclasses import astuple
 import pytest
 
 from acquaint.llm.queries import URL_RULES
+from acquaint.llm.url_examples import starter_urls
 from acquaint.llm.urls import apply_rules, filter_urls, train_url_model
 from tests.frames import frame, rows
 from tests.llm import brute_force
@@ -54,6 +55,16 @@ def test_held_out_urls_get_their_label(spark, model):
     assert rows(judged, "url", "verdict") == sorted(cases)
 
 
+def test_the_starter_table_teaches_topics_and_nothing_else(spark, record_property):
+    model = train_url_model(starter_urls(spark))
+    held_out = starter_urls(spark, size=3_000, seed=1).withColumnRenamed("verdict", "label")
+    hits = "count_if(label = 'block' AND verdict = 'block')"
+    shares = [f"{hits} / count_if({column} = 'block')" for column in ("verdict", "label")]
+    precision, recall = filter_urls(held_out, [], model).selectExpr(*shares).first()
+    record_property("precision and recall", (precision, recall))
+    assert precision > 0.93 and recall > 0.93
+
+
 def test_a_rule_overrides_the_classifier(spark, model):
     urls = ["http://casino.com/pills/1", "http://garden.net/es/library/"]
     judged = filter_urls(pages_of(spark, urls), URL_RULES, model)
