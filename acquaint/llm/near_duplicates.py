@@ -8,7 +8,8 @@
 4. Neighbourhoods are cut into bounded tiles, in which the union sketch filters the overlaps and
    the exact Jaccard similarity decides. A tile returns a spanning forest, never its pairs.
 5. The blocks of a large neighbourhood first meet only its leader. Just the texts that this leaves
-   unconnected are then compared with the other blocks.
+   unconnected are then compared with the other blocks, and of those only the ones that share
+   enough shingles with texts outside the group that they are already known to belong to.
 """
 
 from collections.abc import Iterator
@@ -28,12 +29,16 @@ from acquaint.llm.sketches import Similarity, connect
 from acquaint.llm.skew import join_groups, with_group_totals
 from acquaint.llm.tasks import in_groups, with_text_results
 from acquaint.operators.components import component_roots
+from acquaint.plans.joins import fan_out
 from acquaint.plans.lineage import Store, observed, scratch, spool
 from acquaint.plans.sizes import Measured, measure
 
 # A text fills one more place of a block for each so many shingles, which bounds a tile's memory.
 SHINGLES_PER_PLACE = 2_000
 
+# A crowd with more blocks of unconnected texts than this is worth resolving the known groups for.
+FEW_BLOCKS = 2
+
 # What describes a distinct text, and its seat in a tile.
 TEXT = ("node", "first_id", "digest", "n_shingles")
 SEAT = ("leader", "tile", *TEXT, "smallest", "is_crowded", "is_inside", "shingles")
@@ -166,11 +171,26 @@ def _links(
     outsiders = "count_if(is_crowded AND NOT is_inside)"
     joined, seen = observed(_connected(seated, similarity), store, outsiders=outsiders)
     if seen["outsiders"]:
-        crowds = _within_reach(joined.where("is_crowded AND node != leader"), similarity.percent)
-        crowds = measure(crowds, store)
+        crowds = joined.where("is_crowded AND node != leader").withColumn("kin", F.col("first_id"))
+        crowds = measure(_within_reach(crowds, _own_shares(crowds), similarity.percent), store)
+        if _has_many_outsiders(crowds, block_texts):
+            roots = component_roots(_found_links(joined).selectExpr("0 AS scope", "*"))
+            kin = crowds.frame.join(roots.selectExpr("node first_id", "root"), "first_id", "left")
+            kin = store(kin.withColumn("kin", F.coalesce("root", "kin")).drop("root"))
+            crowds = measure(_within_reach(kin, _kin_shares(kin), similarity.percent), store)
         joined = joined.union(_connected(_seats_across_blocks(crowds, block_texts), similarity))
-    linked = joined.where("first_id != root_id")
-    return linked.selectExpr("first_id AS a", "root_id AS b").distinct()
+    return _found_links(joined)
+
+
+def _found_links(seats: DataFrame) -> DataFrame:
+    return seats.where("first_id != root_id").selectExpr("first_id AS a", "root_id AS b").distinct()
+
+
+def _has_many_outsiders(crowds: Measured, block_texts: int) -> bool:
+    if crowds.rows <= FEW_BLOCKS * block_texts:
+        return False
+    outsiders = crowds.frame.where("NOT is_inside").groupBy("leader").count()
+    return not outsiders.where(f"count > {FEW_BLOCKS * block_texts}").isEmpty()
 
 
 def _blocks(block_texts: int, among: str = "true") -> str:
@@ -190,24 +210,42 @@ def _seats_with_leader(members: Measured, block_texts: int) -> DataFrame:
     )
 
 
-def _within_reach(crowds: DataFrame, percent: int) -> DataFrame:
-    """Drop the texts that have too many shingles of their own to match anyone in their crowd.
+def _own_shares(crowds: DataFrame) -> DataFrame:
+    """Where every text is its own ``kin``: how many of its shingles others in its crowd have."""
+    return _shares(crowds.selectExpr("leader", "kin", "explode(shingles) AS shingle"), crowds)
 
-    At a threshold t, similar sets of sizes a and b share at least t * a and t / (1 + t) * (a + b).
+
+def _kin_shares(crowds: DataFrame) -> DataFrame:
+    """How many shingles each ``kin``, a group of linked texts, shares with the rest of its crowd.
+
+    A page and its twin share their own text, but that gives neither a further match.
     """
+    held = crowds.selectExpr("leader", "kin", "explode(shingles) AS shingle").distinct()
+    return _shares(held, held.selectExpr("leader", "kin", "1L AS n_shingles"))
+
+
+def _shares(held: DataFrame, sizes: DataFrame) -> DataFrame:
+    """A kin's ``n_shingles`` without those that it alone has ``held``, as ``shared``."""
     unshared = (
-        crowds.selectExpr("leader", "node", "explode(shingles) AS shingle")
-        .groupBy("leader", "shingle")
-        .agg(F.expr("min(node) AS node"), F.expr("count(*) AS holders"))
+        held.groupBy("leader", "shingle")
+        .agg(F.expr("min(kin) AS kin"), F.expr("count(*) AS holders"))
         .where("holders = 1")
-        .groupBy("leader", "node")
-        .agg(F.expr("count(*) AS unshared"))
     )
-    shared = "(n_shingles - coalesce(unshared, 0))"
+    terms = sizes.select("leader", "kin", "n_shingles")
+    terms = terms.union(unshared.selectExpr("leader", "kin", "-1L"))
+    return terms.groupBy("leader", "kin").agg(F.expr("sum(n_shingles) AS shared"))
+
+
+def _within_reach(crowds: DataFrame, shares: DataFrame, percent: int) -> DataFrame:
+    """Drop the texts whose kin shares too few shingles to match anyone else in their crowd.
+
+    At a threshold t, similar sets of sizes a and b share at least t * a and t / (1 + t) * (a + b).
+    """
     return (
-        crowds.join(unshared, ["leader", "node"], "left")
-        .where(f"100 * {shared} >= {percent} * n_shingles")
-        .where(f"{100 + percent} * {shared} >= {percent} * (n_shingles + smallest)")
+        fan_out(crowds, shares, ["leader", "kin"])
+        .where(f"100 * shared >= {percent} * n_shingles")
+        .where(f"{100 + percent} * shared >= {percent} * (n_shingles + smallest)")
+        .drop("shared")
     )
 
 

@@ -42,7 +42,9 @@ def test_pairs_right_at_the_threshold_link_and_those_just_below_do_not(cluster):
     assert rows(dropped, "doc_id", "component_id") == [(n + 1, n) for n in range(0, len(texts), 4)]
 
 
-def test_crowds_are_not_compared_block_against_block(spark, monkeypatch):
+@pytest.fixture
+def seats(monkeypatch):
+    """How many rows each comparison across blocks takes."""
     seats, across_blocks = [], near_duplicates._seats_across_blocks
 
     def counted(*arguments):
@@ -51,6 +53,18 @@ def test_crowds_are_not_compared_block_against_block(spark, monkeypatch):
         return table
 
     monkeypatch.setattr(near_duplicates, "_seats_across_blocks", counted)
+    return seats
+
+
+def test_twins_on_a_common_template_are_not_compared_block_against_block(spark, seats):
+    pages = [f"{prose('template', 60)} {edited(prose(n, 16), n, 16)}" for n in range(1_000)]
+    texts = [text for page in pages for text in (page, f"{page} twin")]
+    found = group_near_duplicates(numbered(spark, texts))
+    assert rows(found, "doc_id", "component_id") == [(n, n - n % 2) for n in range(2_000)]
+    assert sum(seats) == 0
+
+
+def test_crowds_are_not_compared_block_against_block(spark, seats):
     base, template = prose("base", 120), prose("template", 100)
     texts = [
         *(edited(base, n, n % 3) for n in range(3_000)),
