@@ -1,12 +1,19 @@
-"""Writing web pages as Zstandard WARC archives, and reading such archives into a table."""
+"""Writing web pages as Zstandard WARC archives, and reading such archives into a table.
 
-from collections.abc import Iterator
+Tasks stream, write and name the files themselves wherever Arrow reaches the store. Elsewhere the
+files pass through Spark's own readers and writers, each as one value of at most 2 GB.
+"""
+
+import uuid
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from string import punctuation
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -14,8 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from acquaint.arguments import require_positive
 from acquaint.llm.expressions import valid_text
 from acquaint.llm.skew import join_groups
+from acquaint.llm.stores import reachable, store_of
 from acquaint.llm.tasks import in_groups, prepare_workers, text_chunks
 from acquaint.llm.warc_format import (
+    READ_BYTES,
     WarcError,
     compress_archive,
     format_head,
@@ -23,10 +32,12 @@ from acquaint.llm.warc_format import (
     read_records,
     skippable_frame,
 )
-from acquaint.plans.lineage import observed, spool
-from acquaint.settings import MEBIBYTE
+from acquaint.plans.lineage import Workspace, observed, spool
+from acquaint.settings import MEBIBYTE, task_count
 from acquaint.sources.files import locate
 
+Builder = Callable[[Iterator[pa.RecordBatch]], Iterator[bytes]]
+
 SUFFIX = ".warc.zst"
 PAGE_URN = "urn:page:"
 UNKNOWN_URL = "about:blank"
@@ -46,6 +57,9 @@ RECORDS = pa.schema(
 # What a record is taken to weigh apart from its payload, when records are batched.
 HEADER_BYTES = 512
 
+# No value of a Spark row is larger, so neither is any page that can be written.
+LARGEST_RECORD = (1 << 31) - 1
+
 
 def write_archives(
     pages: DataFrame,
@@ -68,27 +82,28 @@ def write_archives(
     prepare_workers(pages.sparkSession)
     rows = pages.select("page_id", valid_text("url"), valid_text("html"))
     rows = rows.withColumn("digest", F.sha1("html"))
-    originals, seen = observed(
-        rows.where(F.octet_length("html") >= least_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.expr("max(page_id) AS original_id"), F.expr("count(*) AS members"))
-        .where("members > 1"),
-        spool,
-        copies="coalesce(sum(members), 0)",
-    )
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
     build = partial(_archives, f"{moment:%Y-%m-%dT%H:%M:%SZ}", archive_bytes)
-    planned = join_groups(rows, originals, "digest", seen["copies"])
-    # Spark's text writer commits files safely on any file system and leaves their bytes alone.
-    files = planned.mapInArrow(build, "archive binary").select(F.col("archive").cast("string"))
-    files.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
-    _name_archives(pages.sparkSession, folder)
+    with Workspace():
+        originals, seen = observed(
+            rows.where(F.octet_length("html") >= least_revisit_bytes)
+            .groupBy("digest")
+            .agg(F.expr("max(page_id) AS original_id"), F.expr("count(*) AS members"))
+            .where("members > 1"),
+            spool,
+            copies="coalesce(sum(members), 0)",
+        )
+        planned = join_groups(rows, originals, "digest", seen["copies"])
+        if location := reachable(pages.sparkSession, folder):
+            _write_from_tasks(planned, build, location)
+        else:
+            _write_through_spark(planned, build, folder)
 
 
 def read_archives(
-    spark: SparkSession, path: str, strict: bool = True, most_record_bytes: int = 256 * MEBIBYTE
+    spark: SparkSession, path: str, strict: bool = True, most_record_bytes: int = LARGEST_RECORD
 ) -> DataFrame:
-    """A row for each record of the ``.warc.zst`` files at ``path``, a task's worth at a time.
+    """A row for each record of the ``.warc.zst`` files at ``path``, read a frame at a time.
 
     Besides ``RECORDS`` there are ``record_type`` and ``url``, and for archives of
     ``write_archives`` the ``page_id`` and the one that a revisit ``refers_to``. ``fields`` has
@@ -96,12 +111,13 @@ def read_archives(
 
     A frame, header, length or digest that is wrong, or a record above ``most_record_bytes``, fails
     the job with its file and offset. Unless ``strict``, it is a row with an ``error`` instead. An
-    empty file or folder gives no rows. A task holds one compressed file whole, at most 2 GB.
+    empty file or folder gives no rows.
     """
     prepare_workers(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
     read = partial(_records, strict, most_record_bytes)
-    records = files.select("path", "content").mapInArrow(read, from_arrow_schema(RECORDS))
+    columns = ["path"] if reachable(spark, path) else ["path", "content"]
+    records = files.select(*columns).mapInArrow(read, from_arrow_schema(RECORDS))
     return records.withColumns(
         {
             "record_type": _field("warc-type"),
@@ -120,10 +136,49 @@ def _page_id(record_id: Column) -> Column:
     return F.regexp_extract(record_id, f"^<{PAGE_URN}(.*)>$", 1).try_cast("long")
 
 
-def _archives(
-    date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Whole archives. The line end that the writer appends completes a last, skippable frame."""
+def _write_from_tasks(pages: DataFrame, build: Builder, location: str) -> None:
+    """Tasks write hidden files and list them. Those of the attempts that count are then named.
+
+    So an attempt that is lost or overtaken leaves at most hidden files, which no reader sees.
+    """
+    store, folder = store_of(location)
+    if store.get_file_info(folder).type != FileType.NotFound:
+        raise FileExistsError(f"{location} exists already")
+    store.create_dir(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive in build(batches):
+            name = f"part-{uuid.uuid4().hex}"
+            with store.open_output_stream(f"{folder}/.{name}", compression=None) as file:
+                file.write(archive)
+            yield pa.record_batch({"name": [name]})
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                if store.get_file_info(f"{folder}/{name}{SUFFIX}").type == FileType.NotFound:
+                    store.move(f"{folder}/.{name}", f"{folder}/{name}{SUFFIX}")
+            yield batch
+
+    written = spool(pages.mapInArrow(write, "name string"))
+    spread = written.repartition(task_count(pages.sparkSession), "name")
+    spread.mapInArrow(publish, written.schema).write.format("noop").mode("append").save()
+    store.open_output_stream(f"{folder}/_SUCCESS").close()
+
+
+def _write_through_spark(pages: DataFrame, build: Builder, folder: str) -> None:
+    """Spark's text writer leaves bytes alone; its line end completes a last, skippable frame."""
+
+    def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive in build(batches):
+            yield pa.record_batch({"archive": [archive + skippable_frame(b"\n")[:-1]]})
+
+    files = pages.mapInArrow(as_lines, "archive binary").select(F.col("archive").cast("string"))
+    files.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
+    _name_archives(pages.sparkSession, folder)
+
+
+def _archives(date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
     records = (
         _page_record(page, html.encode(), date)
         for batch in batches
@@ -131,7 +186,7 @@ def _archives(
         for page, html in zip(batch[rows].drop_columns("html").to_pylist(), texts)
     )
     for group in in_groups(((record, len(record)) for record in records), archive_bytes):
-        yield pa.record_batch({"archive": [compress_archive(group) + skippable_frame(b"\n")[:-1]]})
+        yield compress_archive(group)
 
 
 def _page_record(page: dict, payload: bytes, date: str) -> bytes:
@@ -169,16 +224,27 @@ def _records(
     strict: bool, most_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple[dict, int]]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for offset, record in read_records(memoryview(content.as_buffer()), most_bytes):
-                    where = {"archive": name, "offset": offset}
-                    if not isinstance(record, WarcError):
-                        yield where | record._asdict(), HEADER_BYTES + len(record.payload or b"")
-                    elif strict:
-                        raise WarcError(f"{name} at byte {offset}: {record}")
-                    else:
-                        yield where | {"error": str(record)}, HEADER_BYTES
+        for name, archive in _opened(batches):
+            for offset, record in read_records(archive, most_bytes):
+                where = {"archive": name, "offset": offset}
+                if not isinstance(record, WarcError):
+                    yield where | record._asdict(), HEADER_BYTES + len(record.payload or b"")
+                elif strict:
+                    raise WarcError(f"{name} at byte {offset}: {record}")
+                else:
+                    yield where | {"error": str(record)}, HEADER_BYTES
 
     for group in in_groups(rows()):
         yield pa.RecordBatch.from_pylist(group, RECORDS)
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    """Each file as a stream: of any ``content`` that Spark has read, else from its store."""
+    for batch in batches:
+        for row, name in enumerate(batch["path"].to_pylist()):
+            if "content" in batch.schema.names:
+                yield name, pa.BufferReader(batch["content"][row].as_buffer())
+                continue
+            store, path = store_of(name)
+            with store.open_input_stream(path, compression=None, buffer_size=READ_BYTES) as file:
+                yield name, file

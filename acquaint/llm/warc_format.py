@@ -9,7 +9,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -21,6 +21,9 @@ DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE_HEADER = struct.Struct("<II")
 BLOCK_HEADER_BYTES, CHECKSUM_BYTES, REPEATED_BYTE_BLOCK = 3, 4, 1
 
+# The most that is read at once, so that a corrupt length allocates nothing.
+READ_BYTES = 1 << 20
+
 DICTIONARY_BYTES = 1 << 15
 DICTIONARY_SAMPLES, SAMPLE_BYTES = 500, 1 << 13
 
@@ -74,15 +77,17 @@ def compress_archive(records: list[bytes]) -> bytes:
     return b"".join([*frames, *map(compressor.compress, records)])
 
 
-def read_records(archive: memoryview, most_bytes: int) -> Iterator[tuple[int, Record | WarcError]]:
+def read_records(archive: BinaryIO, most_bytes: int) -> Iterator[tuple[int, Record | WarcError]]:
     """The offset of each record's frame, with the record or with what is wrong with it.
 
-    Reading goes on after a bad record, and ends where no further frame can be located.
+    One frame is held at a time. Reading goes on after a bad record, and ends where no further
+    frame can be located.
     """
     offset, decompressor = 0, zstandard.ZstdDecompressor()
     try:
-        while offset < len(archive):
-            magic, frame = _frame_at(archive[offset:])
+        while opening := archive.read(4):
+            magic = int.from_bytes(opening, "little")
+            frame = b"".join(_frame_parts(opening, archive))
             if magic == DICTIONARY_MAGIC and not offset:
                 decompressor = _with_dictionary(frame[SKIPPABLE_HEADER.size :], most_bytes)
             elif magic == FRAME_MAGIC:
@@ -123,38 +128,58 @@ def parse_record(data: bytes) -> Record:
     return Record(fields, payload, len(payload), declared or hashlib.sha1(payload).hexdigest())
 
 
-def _frame_at(data: memoryview) -> tuple[int, memoryview]:
-    """The magic number and the bytes of the first frame, found without decompressing it."""
-    magic = int.from_bytes(data[:4], "little")
-    if magic in SKIPPABLE_MAGICS:
-        end = SKIPPABLE_HEADER.size + int.from_bytes(data[4:8], "little")
-    elif magic == FRAME_MAGIC:
-        end, is_last = zstandard.frame_header_size(data), False
-        while not is_last and end <= len(data):
-            header = int.from_bytes(data[end : end + BLOCK_HEADER_BYTES], "little")
-            is_last, kind, size = header & 1, header >> 1 & 3, header >> 3
-            end += BLOCK_HEADER_BYTES + (1 if kind == REPEATED_BYTE_BLOCK else size)
-        end += CHECKSUM_BYTES * zstandard.get_frame_parameters(data).has_checksum
-    else:
-        raise WarcError("not a Zstandard frame")
-    if end > len(data):
-        raise WarcError("a frame is cut short")
-    return magic, data[:end]
+def _frame_parts(opening: bytes, archive: BinaryIO) -> Iterator[bytes]:
+    """The bytes of the frame that begins with ``opening``, found without decompressing it."""
 
+    def following(size: int) -> bytes:
+        if len(data := _read_up_to(archive, size)) < size:
+            raise WarcError("a frame is cut short")
+        return data
 
-def _with_dictionary(content: memoryview, most_bytes: int) -> zstandard.ZstdDecompressor:
+    magic = int.from_bytes(opening, "little")
+    if magic in SKIPPABLE_MAGICS:
+        size = following(4)
+        yield from (opening, size, following(int.from_bytes(size, "little")))
+        return
+    if magic != FRAME_MAGIC:
+        raise WarcError("not a Zstandard frame")
+    head, is_last = opening + following(1), False
+    head += following(zstandard.frame_header_size(head) - len(head))
+    yield head
+    while not is_last:
+        block_head = following(BLOCK_HEADER_BYTES)
+        header = int.from_bytes(block_head, "little")
+        is_last, kind, size = header & 1, header >> 1 & 3, header >> 3
+        yield from (block_head, following(1 if kind == REPEATED_BYTE_BLOCK else size))
+    yield following(CHECKSUM_BYTES * zstandard.get_frame_parameters(head).has_checksum)
+
+
+def _read_up_to(stream: BinaryIO, size: int) -> bytes:
+    parts = []
+    while size and (part := stream.read(min(size, READ_BYTES))):
+        parts.append(part)
+        size -= len(part)
+    return b"".join(parts)
+
+
+def _with_dictionary(content: bytes, most_bytes: int) -> zstandard.ZstdDecompressor:
     if int.from_bytes(content[:4], "little") == FRAME_MAGIC:
         content = _decompressed(zstandard.ZstdDecompressor(), content, most_bytes)
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(content)))
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
-def _decompressed(decoder: zstandard.ZstdDecompressor, frame: memoryview, most_bytes: int) -> bytes:
+def _decompressed(decoder: zstandard.ZstdDecompressor, frame: bytes, most_bytes: int) -> bytes:
     try:
-        if zstandard.frame_content_size(frame) > most_bytes:
-            raise WarcError(f"the frame holds more than {most_bytes} bytes")
-        return decoder.decompress(frame, max_output_size=most_bytes)
+        size = zstandard.frame_content_size(frame)
+        if 0 <= size <= most_bytes:
+            return decoder.decompress(frame)
+        if size < 0:
+            content = _read_up_to(decoder.stream_reader(frame), most_bytes + 1)
+            if len(content) <= most_bytes:
+                return content
     except zstandard.ZstdError as error:
         raise WarcError(f"the frame does not decode: {error}") from error
+    raise WarcError(f"the frame holds more than {most_bytes} bytes")
 
 
 def _parse_head(head: bytes, strict: bool) -> tuple[str, dict[str, str]]:

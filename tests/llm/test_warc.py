@@ -3,14 +3,16 @@
 import base64
 import hashlib
 import io
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import zstandard
 
-from acquaint.llm import warc_format
+from acquaint.llm import warc, warc_format
 from acquaint.llm.warc import read_archives, write_archives
 from tests.frames import frame, rows
-from tests.llm.corpora import prose, with_clashes
+from tests.llm.corpora import plan_of, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -26,7 +28,7 @@ RECORD = (
 def outcomes(archive: bytes, most_bytes: int = 1_000) -> list[bytes | str]:
     return [
         str(record) if isinstance(record, Exception) else record.payload
-        for _, record in warc_format.read_records(memoryview(archive), most_bytes)
+        for _, record in warc_format.read_records(io.BytesIO(archive), most_bytes)
     ]
 
 
@@ -69,6 +71,34 @@ def test_odd_rows(spark, tmp_path):
     ]
 
 
+def test_a_store_that_only_spark_reaches_gives_the_same_archives(spark, tmp_path, monkeypatch):
+    pages, folder = [(n, "u", prose(n, 50)) for n in range(40)], f"{tmp_path}/with space"
+    with monkeypatch.context() as patch:
+        patch.setattr(warc, "reachable", lambda spark, location: None)
+        write_archives(frame(spark, PAGES, pages), folder)
+        whole_files = read_archives(spark, folder)
+    for records in (whole_files, read_archives(spark, folder)):
+        assert rows(records.selectExpr("page_id", "url", "string(payload)")) == pages
+    with pytest.raises(FileExistsError):
+        write_archives(frame(spark, PAGES, pages), folder)
+
+
+def test_an_archive_beyond_two_gigabytes_is_read_in_little_memory(spark, tmp_path):
+    path, gap = tmp_path / "sparse.warc.zst", 1 << 20
+    with path.open("wb") as file:
+        for _ in range(2_100):
+            file.write(warc_format.SKIPPABLE_HEADER.pack(warc_format.SKIPPABLE_MAGICS[0], gap))
+            file.seek(gap, io.SEEK_CUR)
+            file.write(zstandard.compress(RECORD))
+    assert "content" not in plan_of(read_archives(spark, str(tmp_path)))
+    tracemalloc.start()
+    listed = [pa.record_batch({"path": [f"file:{path}"]})]
+    *_, last = warc._records(True, warc.LARGEST_RECORD, iter(listed))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert last["offset"][-1].as_py() > 2**31 and peak < 64 * gap
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), f"{tmp_path}/out")
     assert read_archives(spark, f"{tmp_path}/out").count() == 0
