@@ -2,8 +2,8 @@
 
 A block of rows keeps one bitmap for each bit of each quantised attribute. A query's scores are
 a sum of shifted bitmaps, 64 rows to a machine word, and the best rows are read from the bitmaps
-of that sum, most significant first. Every batch of queries meets every block once, by an
-equi-join, so neither side has to be small.
+of that sum, most significant first. Queries that are measured to be small are broadcast to the
+blocks, which stay where they are. Otherwise large batches of them meet the blocks in an equi-join.
 """
 
 from collections.abc import Iterator
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
-from acquaint.llm.tasks import prepare_workers
+from acquaint.llm.tasks import BATCH_BYTES, prepare_workers
 from acquaint.plans.lineage import observed, spool
 from acquaint.plans.ordering import top_per_group
+from acquaint.plans.sizes import measure
 from acquaint.settings import task_count
 
 WORD_BITS = 64
@@ -46,7 +47,7 @@ def build_index(vectors: DataFrame, block_cells: int = 1 << 20) -> DataFrame:
     """Slice quantised ``(vec_id, codes)`` into blocks of about ``block_cells`` components.
 
     The result has a row per block and can be stored like any table. Repeated rows count once,
-    and a shorter vector is padded with zeros.
+    a shorter vector is padded with zeros, and an empty table gives no block.
     """
     require_positive(block_cells=block_cells)
     prepare_workers(vectors.sparkSession)
@@ -54,31 +55,35 @@ def build_index(vectors: DataFrame, block_cells: int = 1 << 20) -> DataFrame:
     rows, seen = observed(distinct, spool, n_rows="count(*)", width="max(size(codes))")
     blocks = seen["n_rows"] * (seen["width"] or 1) // block_cells + 1
     dealt = rows.withColumn("block", F.expr(f"pmod(xxhash64(vec_id, codes), {blocks})"))
+    dealt = dealt.repartition(task_count(vectors.sparkSession), "block")
     return spool(dealt.groupBy("block").applyInArrow(_sliced, BLOCK))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 10, batch_queries: int = 128
+    index: DataFrame, queries: DataFrame, k: int = 10, batch_queries: int = 8_192
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products of each query.
 
     ``queries`` is quantised ``(vec_id, codes)``. Rows with the query's own id are no candidates,
     ties go to the smaller id, and a query with fewer candidates gets them all. Repeated queries
     count once, and different ones with the same id share one list. A score beyond 64 bits is
-    reported as the nearest one that fits.
+    reported as the nearest one that fits. An empty index or table of queries gives no rows.
     """
     require_positive(k=k, batch_queries=batch_queries)
     prepare_workers(index.sparkSession)
-    queries, seen = observed(queries.select("vec_id", "codes").distinct(), spool, n="count(*)")
-    batches = seen["n"] // batch_queries + 1
-    asking = queries.groupBy(F.expr(f"pmod(xxhash64(vec_id, codes), {batches}) AS batch")).agg(
-        F.expr("collect_list(struct(vec_id, codes)) AS queries")
-    )
-    last_block = index.agg(F.max("block")).first()[0] or 0
-    tile, tasks = ["block", "batch"], task_count(index.sparkSession)
-    asking = asking.withColumn("block", F.expr(f"explode(sequence(0L, {last_block}))"))
+    distinct = measure(queries.select("vec_id", "codes").distinct(), spool)
+    batches = max(distinct.rows // batch_queries, distinct.size // BATCH_BYTES) + 1
+    batch_of = F.expr(f"pmod(xxhash64(vec_id, codes), {batches}) AS batch")
+    listed = F.expr("collect_list(struct(vec_id, codes)) AS queries")
+    asking = distinct.frame.groupBy(batch_of).agg(listed)
     asked = index.withColumn("batch", F.expr(f"explode(sequence(0L, {batches - 1}))"))
-    tiles = asked.repartition(tasks, *tile).join(asking.repartition(tasks, *tile), tile)
+    if distinct.is_small:
+        tiles = asked.join(F.broadcast(asking), "batch")
+    else:
+        last_block = index.agg(F.max("block")).first()[0] or 0
+        tile, tasks = ["block", "batch"], task_count(index.sparkSession)
+        asking = asking.withColumn("block", F.expr(f"explode(sequence(0L, {last_block}))"))
+        tiles = asked.repartition(tasks, *tile).join(asking.repartition(tasks, *tile), tile)
 
     def search(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arriving:

@@ -26,6 +26,13 @@ def test_search_over_many_blocks_is_exact(cluster, spread):
     assert not any(step in plan_of(found) for step in ("Cartesian", "NestedLoop", "Broadcast"))
 
 
+def test_few_queries_travel_to_the_blocks(spark):
+    table = vectors_of(spark, [(n, [n, 1.0]) for n in range(50)])
+    found = search_index(build_index(table, block_cells=20), table, k=1, batch_queries=8)
+    assert "hashpartitioning(block" not in plan_of(found)
+    assert rows(found, "query_id", "vec_id") == list(enumerate([1, *[49] * 48, 48]))
+
+
 def test_odd_vectors(spark):
     usable = {1: [0.5, -0.25], 2: [0.0, 0.0], 3: [], 4: [-0.3, 0.1, 9.0], 5: [0.5, -0.25], 6: [1.0]}
     unusable = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1e300, 1.0]]
