@@ -5,10 +5,11 @@ All but the last return the columns of ``docs``, extra ones included whatever th
 stage reads whole texts however long, ignores nulls in the columns that it does not name, and turns
 an empty table into an empty one. As a script, this writes the sequences:
 
-    spark-submit --py-files acquaint.zip corpus_pipeline.py TABLES OUTPUT
+    spark-submit --py-files acquaint.zip corpus_pipeline.py TABLES OUTPUT [--progress FOLDER]
 """
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from acquaint.llm.near_duplicates import drop_near_duplicates
 from acquaint.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from acquaint.llm.secret_patterns import bootstrap_examples
 from acquaint.llm.secret_scan import redact_secrets, train_secret_tagger
-from acquaint.plans.lineage import scratch, spool
+from acquaint.plans.lineage import Workspace, release, save, work_folder
 from acquaint.session import build_session
+from acquaint.sources.files import matching_paths
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +54,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked and ``n_chars`` counted anew.
+    """Keep every document, with its credentials masked and any ``n_chars`` counted anew.
 
     Null and empty texts stay as they are, and repeated rows are masked alike.
     """
     redacted = redact_secrets(docs, train_secret_tagger(bootstrap_examples(docs)))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -80,12 +84,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each is written as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *cleaning, last = (stage for _, stage in STAGES)
-    with scratch(spark) as store:
-        for stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return spool(last(spark, docs, sf_dir))
+    return resume(spark, sf_dir, work_folder(spark, "pipeline"))
+
+
+def resume(spark: SparkSession, sf_dir: str, progress: str) -> DataFrame:
+    """``run`` in the folder ``progress``, after the last stage that is complete there.
+
+    Stages count only for the same input files. Once one is complete, all that it stored on the
+    way is removed, and so is the stage before it unless an earlier run wrote that.
+    """
+    folder = f"{progress}/{_fingerprint(spark, sf_dir)}"
+    docs, pending = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    for done, (name, _) in enumerate(STAGES, 1):
+        if marks := matching_paths(spark, f"{folder}/{name}-*/_SUCCESS"):
+            docs, pending = spark.read.parquet(marks[0].removesuffix("/_SUCCESS")), STAGES[done:]
+    for name, stage in pending:
+        with Workspace():
+            result = save(stage(spark, docs, sf_dir), folder, name)
+        release(docs)
+        docs = result
+    return docs
+
+
+def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes with the stages and with the input files, their sizes or times."""
+    tables = [f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+    digest = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return hashlib.sha256(repr([digest, *dict(STAGES)]).encode()).hexdigest()[:32]
 
 
 def main() -> None:
@@ -93,8 +119,13 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences")
-    arguments = parser.parse_args()
-    assemble_sequences(run(build_session(), arguments.tables)).write.parquet(arguments.output)
+    parser.add_argument("--progress", help="folder from which a stopped run continues")
+    arguments, spark = parser.parse_args(), build_session()
+    with Workspace():
+        progress = arguments.progress or work_folder(spark, "pipeline")
+        pieces = resume(spark, arguments.tables, progress)
+        assemble_sequences(pieces).write.parquet(arguments.output)
+        release(pieces)
 
 
 if __name__ == "__main__":
