@@ -48,7 +48,8 @@ IMPLIED_ENDS = {
 
 # The elements, ARIA roles and words in class names that announce something other than an article.
 FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "video".split()
 )
 FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
@@ -177,8 +178,8 @@ class _Builder:
     def close(self, tag: str) -> None:
         """Close the innermost such element. An inline one never closes a block inside it."""
         self.separate(tag)
-        depths = self._depths[tag]
-        if depths and (tag in BLOCKS or tag in FURNITURE_TAGS or depths[-1] > self._stack[-1].block):
+        depths, is_inline = self._depths[tag], tag not in BLOCKS and tag not in FURNITURE_TAGS
+        if depths and (not is_inline or depths[-1] > self._stack[-1].block):
             self._close_from(depths[-1])
 
     def _is_layout(self, tag: str, label: str, role: Role) -> bool:

@@ -152,7 +152,8 @@ def _nodes_by_page(pages: DataFrame, importances: Measured) -> Measured:
     @F.arrow_udf("array<long>")
     def node_keys(hosts: pa.Array, markup: pa.Array) -> pa.Array:
         outlines = map(outline_of, hosts.to_pylist(), markup.to_pylist())
-        return pa.array([[node.key for node in own.nodes] for own in outlines], pa.list_(pa.int64()))
+        keys = [[node.key for node in outline.nodes] for outline in outlines]
+        return pa.array(keys, pa.list_(pa.int64()))
 
     nodes = F.explode(node_keys(_host(), valid_text("html"))).alias("node")
     with Workspace() as workspace:

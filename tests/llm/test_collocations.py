@@ -53,7 +53,8 @@ def test_pruning_keeps_the_best_and_their_ties(cluster, entries, monkeypatch):
 
 
 def test_a_strong_triple_behind_a_weak_prefix_is_found_in_a_later_pass(spark):
-    decoys = [f"rare{n} the" for n in range(30)] + [f"a{n} b{m}" for n in range(3) for m in range(3)]
+    decoys = [f"rare{n} the" for n in range(30)]
+    decoys += [f"a{n} b{m}" for n in range(3) for m in range(3)]
     filler = [f"{word} once{n}" for word, uses in (("of", 500), ("x", 2)) for n in range(uses)]
     entries = [(".".join([*decoys, "x of z"] * 10 + filler), "en")]
     found = rows(mine_phrases(corpus_of(spark, entries), top=1))

@@ -1,7 +1,10 @@
 """The stages of the corpus pipeline, one after another."""
 
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -18,13 +21,13 @@ CREDENTIAL = "5f0c1e7a9b3d4c2e8f6a0b1c7d9e3f24"
 CLEAN = {n: prose(n, 60 + n, ["en", "de"][n % 2]) for n in range(60)} | {60: prose(60, 30_000)}
 UNIDENTIFIED = {100: None, 101: "", 102: "123 456 !!!"}
 COPIES = {110: CLEAN[2], 112: edited(CLEAN[40], 0, 1)}
-LEAK = {120: f"{prose(120, 50)} {ITEM}"}
+LEAK = {120: f"{prose(120, 50)} {ITEM}", 122: f"{prose(122, 50)} define entropy."}
 SECRET = {130: f'{prose(130, 20)} token = "{CREDENTIAL}" {prose(131, 20)}'}
 
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    benchmark = frame(spark, "item_id bigint, text string", [(0, ITEM)])
+    benchmark = frame(spark, "item_id bigint, text string", [(0, ITEM), (1, "Define entropy")])
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
@@ -52,3 +55,29 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, data_dir):
 def test_a_corpus_without_text_gives_no_sequences(spark, data_dir, entries):
     documents(spark, entries).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def test_a_stopped_run_continues_and_holds_two_stages_at_most(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    progress, started = tmp_path / "progress", []
+
+    def stored():
+        return sorted(path.name.split("-")[0] for path in progress.glob("*/*"))
+
+    def stage(name, spark, docs, data_dir):
+        started.append((name, stored()))
+        if len(started) == 3:
+            raise RuntimeError("stopped on purpose")
+        return docs.withColumn("text", F.concat("text", F.lit(name)))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(x, partial(stage, x)) for x in "abcd"])
+    documents(spark, [(1, "")]).write.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(RuntimeError, match="on purpose"):
+        corpus_pipeline.resume(spark, data_dir, str(progress))
+    assert by_id(corpus_pipeline.resume(spark, data_dir, str(progress)), "text") == {1: "abcd"}
+    assert started == [("a", []), ("b", ["a"]), ("c", ["b"]), ("c", ["b"]), ("d", ["b", "c"])]
+    assert stored() == ["b", "d"]
+
+    documents(spark, [(2, "")]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    assert corpus_pipeline.resume(spark, data_dir, str(progress)).count() == 2
