@@ -10,8 +10,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acquaint.jobs import launcher, loading, maintenance, table_jobs, text_jobs
+from acquaint.jobs import launcher, loading, maintenance, sharding, table_jobs, text_jobs
 from acquaint.learning import acceptance, blend, embeddings, factors, supervised_walk
+from acquaint.operators.hindsight import replay_suggestions
 from acquaint.plans.lineage import Workspace
 from acquaint.session import build_session
 
@@ -35,6 +36,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "link-history": maintenance.build_link_history,
     "refresh": maintenance.refresh_recommendations,
     "converge-pagerank": maintenance.converge_pagerank,
+    "shard-graph": sharding.shard_graph,
+    "replay-suggestions": replay_suggestions,
     "learn-acceptance": acceptance.learn_acceptance,
     "score-suggestions": acceptance.score_suggestions,
     "learn-blend": blend.run_blend,

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acquaint.jobs import maintenance
 from acquaint.operators.events import graph_as_of, link_periods
+from acquaint.operators.hindsight import replay_suggestions
 from acquaint.plans.lineage import work_folder
 from acquaint.queries import inputs, sql
 from acquaint.sources.files import matching_paths
+from acquaint.sources.tables import read_table
 from acquaint.sources.text import stream_lines
 from acquaint.streaming import activity, graph, serving
 from acquaint.streaming.base import DEFAULT_BATCHES
@@ -83,6 +85,43 @@ PAST_LINKS_SQL = f"""
         AND coalesce(valid_to > '{SNAPSHOT_TIME}', true)"""
 
 
+def replay_suggestion_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each suggested pair's friends when it was shown: as known then, and as it turned out."""
+    edges, events = inputs.edges(spark, data_dir), inputs.link_events(spark, data_dir)
+    return replay_suggestions(read_table(spark, data_dir, "suggestions"), edges, events)
+
+
+REPLAYED_SUGGESTIONS_SQL = sql.statement(
+    """entries AS (
+        SELECT src, dst, epoch_us(event_time) AS happened, epoch_us(arrived_at) AS arrived,
+            event_id, kind = 'add' AS present
+        FROM link_events WHERE src <> dst AND event_time IS NOT NULL AND kind IN ('add', 'remove')
+        UNION SELECT src, dst, -(1::BIGINT << 62), -(1::BIGINT << 62), 0, true
+        FROM edges WHERE src <> dst)""",
+    """ends AS (
+        SELECT suggestion_id, epoch_us(shown_at) AS shown, unnest([user_id, candidate_id]) AS own,
+            unnest([candidate_id, user_id]) AS other
+        FROM suggestions WHERE user_id <> candidate_id)""",
+    """arcs AS (
+        SELECT suggestion_id, own, other, friend, src,
+            last(present ORDER BY happened, event_id) FILTER (arrived < shown) AS known,
+            last(present ORDER BY happened, event_id) AS actual
+        FROM ends JOIN (SELECT *, unnest([src, dst]) AS own, unnest([dst, src]) AS friend
+            FROM entries) USING (own)
+        WHERE happened < shown GROUP BY ALL)""",
+    """near AS (
+        SELECT suggestion_id, friend, bool_or(friend = other) AS is_other,
+            count(DISTINCT own) FILTER (known) AS known, count(DISTINCT own) FILTER (actual) actual
+        FROM arcs GROUP BY suggestion_id, friend)""",
+    """SELECT suggestion_id, count(*) FILTER (known = 2) AS known_mutual,
+        count(*) FILTER (actual = 2) AS actual_mutual,
+        count(*) FILTER (is_other AND known > 0) > 0 AS known_linked,
+        count(*) FILTER (is_other AND actual > 0) > 0 AS actual_linked
+    FROM (SELECT DISTINCT suggestion_id FROM ends) LEFT JOIN near USING (suggestion_id)
+    GROUP BY suggestion_id""",
+)
+
+
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of everyone's stored lists that the link feed changes."""
     edges, events = inputs.edges(spark, data_dir), inputs.link_events(spark, data_dir)

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acquaint.jobs.sharding import shard_graph
 from acquaint.operators import components, graph, propagation, sketches, triangles
 from acquaint.operators.strong_components import strong_components
+from acquaint.plans.lineage import work_folder
 from acquaint.queries import inputs, sql
+from acquaint.walks.communities import local_communities
 
 _AMONG_FRIENDS = """among AS (
     SELECT x.src AS user_id, z.src, z.dst
@@ -125,6 +128,47 @@ COMMUNITIES_SQL = sql.statement(
 )
 
 
+def target_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community around each chosen user: where their crowd ends and strangers begin."""
+    friends = graph.friendships(inputs.edges(spark, data_dir))
+    return local_communities(friends, inputs.chosen_users(spark, data_dir))
+
+
+LOCAL_COMMUNITIES_SQL = sql.statement(
+    sql.FRIENDS,
+    sql.DEGREES,
+    """walk(step, user_id, node, mass) AS (
+        SELECT 0, node, node, 1::DOUBLE FROM degrees SEMI JOIN target_users ON user_id = node
+        UNION ALL
+        SELECT step + 1, user_id, node, sum(part) FROM (
+            SELECT step, user_id, dst AS node, 0.8 * mass / degree AS part
+            FROM walk JOIN degrees USING (node) JOIN friends ON src = walk.node
+            UNION ALL SELECT step, user_id, user_id, 0.2 * mass FROM walk)
+        WHERE step < 15 GROUP BY ALL)""",
+    """ranked AS MATERIALIZED (
+        SELECT user_id, node, degree, row_number() OVER (PARTITION BY user_id
+            ORDER BY node <> user_id, round(mass / degree, 12) DESC, node) AS rank
+        FROM walk JOIN degrees USING (node) WHERE step = 15)""",
+    """steps AS (
+        SELECT x.user_id, x.rank, x.degree, sum(if(y.rank < x.rank, -1, 1)) AS leaving
+        FROM ranked x JOIN friends ON src = x.node
+        LEFT JOIN ranked y ON y.user_id = x.user_id AND y.node = dst GROUP BY ALL)""",
+    """cuts AS (
+        SELECT user_id, rank AS size, sum(degree) OVER so_far AS volume,
+            sum(leaving) OVER so_far / volume AS conductance
+        FROM steps WINDOW so_far AS (PARTITION BY user_id ORDER BY rank))""",
+    """SELECT user_id, node AS member_id, rank, conductance FROM ranked JOIN (
+        FROM cuts WHERE 2 * volume <= (SELECT count(*) FROM friends)
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY conductance, size) = 1
+    ) USING (user_id) WHERE rank <= size""",
+)
+
+
+def shard_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's place in 16 balanced shards that keep friends together."""
+    return shard_graph(inputs.edges(spark, data_dir), work_folder(spark, "shards"))
+
+
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep every user sits in the network's dense core."""
     return propagation.core_numbers(graph.friendships(inputs.edges(spark, data_dir)))

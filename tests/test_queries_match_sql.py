@@ -105,9 +105,11 @@ STATEMENTS = {
     structure.friend_circles: structure.FRIEND_CIRCLES_SQL,
     structure.degrees_of_separation: structure.SEPARATION_SQL,
     structure.label_propagation_communities: structure.COMMUNITIES_SQL,
+    structure.target_communities: structure.LOCAL_COMMUNITIES_SQL,
     feeds.merge_link_events: feeds.MERGED_EDGES_SQL,
     feeds.link_history: feeds.LINK_PERIODS_SQL,
     feeds.links_as_of: feeds.PAST_LINKS_SQL,
+    feeds.replay_suggestion_log_job: feeds.REPLAYED_SUGGESTIONS_SQL,
     feeds.refresh_recommendations: feeds.CHANGED_RECOMMENDATIONS_SQL,
     feeds.stream_edge_files: feeds.INGESTED_DEGREES_SQL,
     feeds.stream_confirmed_friendships: feeds.CONFIRMED_FRIENDSHIPS_SQL,
@@ -142,6 +144,8 @@ SCALE_SENSITIVE = [
     structure.friend_circles,
     structure.degrees_of_separation,
     structure.label_propagation_communities,
+    structure.target_communities,
+    feeds.replay_suggestion_log_job,
 ]
 
 # Queries that loop, or that steer by what they find, and so could trip over finding nothing.
@@ -151,6 +155,8 @@ STEERED = [
     text_files.export_recommendation_lines,
     walks.global_pagerank,
     structure.degrees_of_separation,
+    structure.target_communities,
+    feeds.replay_suggestion_log_job,
     feeds.merge_link_events,
     feeds.stream_edge_files,
 ]

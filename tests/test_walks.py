@@ -1,10 +1,13 @@
 """Walks against scores worked out as exact fractions."""
 
+from itertools import combinations
+
 import pytest
 
+from acquaint.operators.graph import friendships
 from acquaint.settings import WAVE_ROWS, task_count
 from acquaint.sources.versioned import AppendTable
-from acquaint.walks import damped, everyone, recommenders, stationary, steps
+from acquaint.walks import communities, damped, everyone, recommenders, stationary, steps
 from tests import brute_force
 from tests.frames import DIRECTED, MULTI, SOCIAL, edges_of, lists, rows, users_of
 
@@ -71,6 +74,13 @@ def test_a_stopped_run_keeps_its_finished_waves(spark, tmp_path, monkeypatch):
     assert run([(dst, src) for src, dst in ring])[5] == close_to({3: 0.64})
 
 
+def test_a_community_ends_at_the_bridge_to_the_next_clique(spark):
+    arcs = [*combinations(range(4), 2), *combinations(range(4, 9), 2), (3, 4)]
+    friends, targets = friendships(edges_of(spark, arcs)), users_of(spark, [0, 99])
+    found = communities.local_communities(friends, targets, iterations=3)
+    assert rows(found) == [(0, member, member + 1, 1 / 13) for member in range(4)]
+
+
 def test_pagerank_for_everyone_is_exact_at_tolerance_zero(spark):
     recs = everyone.approximate_ppr(edges_of(spark, DIRECTED), k=9, iterations=5, tolerance=0)
     listed = brute_force.neighbor_sets(DIRECTED)
