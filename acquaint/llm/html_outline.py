@@ -65,6 +65,10 @@ STORY_WORDS = {"article", "entry", "post", "story"}
 # Class names that describe a state or a topic rather than what the element is.
 MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
+# Siblings with one label are told apart up to this place. Later ones are items of one list, and
+# share a key, as do all paragraphs.
+DISTINCT_SIBLINGS = 8
+
 
 class Role(Enum):
     """What the markup says of an element. ``SUSPECT`` is furniture unless it wraps the page."""
@@ -167,7 +171,8 @@ class _Builder:
         around, depth = self._stack[-1], len(self._stack)
         label, role = _described(tag, attributes, around.in_section)
         self.outline.nodes[around.node].children.append(label)
-        node = self._new_node(label, role) if self._is_layout(tag, label, role) else around.node
+        is_layout = self._is_layout(tag, label, role)
+        node = self._new_node(tag, label, role) if is_layout else around.node
         self.outline.nodes[node].has_headline |= tag == "h1"
         in_section = around.in_section or role in (Role.SECTION, Role.MAIN, Role.ARTICLE)
         in_link = around.in_link or (tag == "a" and "href" in attributes.lower())
@@ -190,12 +195,12 @@ class _Builder:
         is_authored = tag in FLOW or self._depths["article"]
         return not (is_authored and label == tag and role in (Role.PLAIN, Role.SECTION))
 
-    def _new_node(self, label: str, role: Role) -> int:
+    def _new_node(self, tag: str, label: str, role: Role) -> int:
         self._end_block()
         nodes, parent = self.outline.nodes, self._stack[-1].node
         self._siblings[parent, label] += 1
-        key = hash_of(f"{label} {self._siblings[parent, label]}", nodes[parent].key)
-        nodes.append(Node(key, parent, label, role))
+        place = 1 if tag in FLOW else min(self._siblings[parent, label], DISTINCT_SIBLINGS)
+        nodes.append(Node(hash_of(f"{label} {place}", nodes[parent].key), parent, label, role))
         return len(nodes) - 1
 
     def _close_from(self, depth: int) -> None:

@@ -135,7 +135,7 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is every text if
     the model has no language. Each row is judged alone, repeats included. Other columns pass
-    through unless a result column replaces them.
+    through unless a result column replaces them. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_results(

@@ -43,8 +43,8 @@ def scan_licenses(
     occurrence is reported, overlapping ones too. ``labels`` are distinct and sorted, and
     ``score`` is the best coverage, or 0.
 
-    A null text counts as empty and has no notice. Each row is judged alone, repeats included.
-    Other columns pass through unless a result column replaces them.
+    A null text counts as empty and has no notice. Each row is judged alone, repeats included. Other
+    columns pass through unless a result column replaces them. An empty table gives an empty one.
     """
     require_share(least_coverage=least_coverage)
     index = _Index(templates)

@@ -51,10 +51,11 @@ def group_near_duplicates(
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``(doc_id, text)``.
 
     ``component_id`` is the smallest id that a chain of similar texts reaches, and ``kept`` marks
-    that id. Whole texts are compared, however long. One that is null or has no word has no
-    shingle and is linked with nothing. Rows without an id are left out. Repeated rows give repeated
+    that id. Whole texts are compared, however long. One that is null or has no word has no shingle
+    and is linked with nothing. Rows without an id are left out. Repeated rows give repeated
     results, and an id with several texts is linked through any of them. Other columns are ignored.
-    ``block_texts`` sizes the tiles and does not change the result.
+    ``block_texts`` sizes the tiles and does not change the result. An empty table gives an empty
+    one.
     """
     return _grouped(docs, similarity, block_texts).drop("digest")
 

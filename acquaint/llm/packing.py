@@ -39,7 +39,8 @@ def cut_pieces(
     Only a document of more than ``capacity`` ids is cut, so that all its pieces but the first are
     full. ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text is the end id
     alone. Every row is cut on its own, repeats and null ids included; other columns are ignored.
-    The tokenizer file is read where this is called and sent to the tasks.
+    The tokenizer file is read where this is called and sent to the tasks. An empty table gives an
+    empty one.
     """
     require_positive(capacity=capacity)
     prepare_workers(docs.sparkSession)
@@ -73,9 +74,9 @@ def pack_pieces(
     A piece whose ``length`` is the capacity is a sequence as it stands. The others are dealt at
     random into shards of about ``shard_pieces``, which are packed side by side from their lengths
     alone; that costs about one part-filled sequence per shard. Every row gets its own place,
-    repeats included, and among equal lengths the earlier row goes first. A row whose length is
-    null or not from 1 to ``capacity`` gets no place: both columns are null. Other columns pass
-    through unless a result column replaces them.
+    repeats included, and among equal lengths the earlier row goes first. A row whose length is null
+    or not from 1 to ``capacity`` gets no place: both columns are null. Other columns pass through
+    unless a result column replaces them. An empty table gives an empty one.
     """
     require_positive(capacity=capacity, shard_pieces=shard_pieces)
     prepare_workers(pieces.sparkSession)

@@ -7,10 +7,14 @@ from typing import NamedTuple
 from acquaint.arguments import require_share
 from acquaint.llm.html_outline import Node, Outline, Role
 
+# A node that is on fewer pages than this, and on at most half of its host's, proves no template.
+LEAST_PAGES = 5
+
 
 class Importance(NamedTuple):
     """What the pages of a host say about one node; see ``site_style.build_style_tree``."""
 
+    pages: int
     styles: int
     presentation: float
     content: float
@@ -39,8 +43,7 @@ class Pruning:
 
     def main_text(self, outline: Outline, tree: Mapping[int, Importance]) -> str:
         """The blocks that stay, joined by spaces. A node that ``tree`` lacks is fully important."""
-        nodes = outline.nodes
-        known = [tree.get(node.key) or Importance(1, 1.0, 1.0, node.chars) for node in nodes]
+        nodes, known = outline.nodes, _importances(outline.nodes, tree)
         own = [seen.content * _unlinked_share(node) for node, seen in zip(nodes, known)]
         is_cut = furniture(nodes) if self.trusts_markup else [False] * len(nodes)
         candidates = [n for n, node in enumerate(nodes) if node.chars and not is_cut[n]]
@@ -102,6 +105,13 @@ def furniture(nodes: list[Node]) -> list[bool]:
     return [n in cut for n in range(len(nodes))]
 
 
+def _importances(nodes: list[Node], tree: Mapping[int, Importance]) -> list[Importance]:
+    alone = [Importance(1, 1, 1.0, 1.0, node.chars) for node in nodes]
+    found = [tree.get(node.key, own) for node, own in zip(nodes, alone)]
+    least = min(LEAST_PAGES, found[0].pages // 2 + 1)
+    return [seen if seen.pages >= least else own for seen, own in zip(found, alone)]
+
+
 def _declared(nodes: list[Node], candidates: list[int], titled: set[int]) -> list[int]:
     """The candidates in an article with a headline, else in any article or the main element."""
     articles = {n for n, node in enumerate(nodes) if node.role is Role.ARTICLE}

@@ -64,8 +64,8 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     kind ``assign``, ``access`` or ``hex``. The tagger adds, as ``crf``, the spans that no match
     covers. They are ordered by start, and then by kind in this order.
 
-    A null or empty text has no span. Each row is judged alone, repeats included. Other columns
-    pass through, except that ``spans`` is replaced.
+    A null or empty text has no span. Each row is judged alone, repeats included. Other columns pass
+    through, except that ``spans`` is replaced. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     return with_text_results(

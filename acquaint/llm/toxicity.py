@@ -116,7 +116,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Append the ``score`` of each whole ``text``, from 0 to 1.
 
     A null or empty text has no term and gets the model's lowest score. Each row is judged alone,
-    repeats included. Other columns pass through, except that a ``score`` is replaced.
+    repeats included. Other columns pass through, except that a ``score`` is replaced. An empty
+    table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

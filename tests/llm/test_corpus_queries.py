@@ -10,6 +10,7 @@ from dataclasses import astuple
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from acquaint.llm import queries
@@ -17,6 +18,7 @@ from acquaint.llm.corpus import COLUMNS, default_tokenizer_file
 from tests.comparison import assert_same_table
 from tests.frames import rows
 from tests.llm import brute_force
+from tests.llm.corpora import by_id
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -79,6 +81,21 @@ def test_held_out_toxic_documents_are_recognised(spark, data_dir, database):
     assert 2 * hits / (scores["predicted"].sum() + scores["toxic"].sum()) > 0.7
 
 
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+@pytest.mark.parametrize(
+    ("query", "is_held_out"),
+    [(queries.document_languages, "% 4 = 2"), (queries.toxicity_scores, "% 5 = 0")],
+    ids=["languages", "toxicity"],
+)
+def test_held_out_labels_change_no_score(spark, data_dir, texts, tmp_path, query, is_held_out):
+    for table, label, wrong in (("documents", "lang", "'xx'"), ("labels", "toxic", "1 - toxic")):
+        falsified = F.expr(f"if(crc32(string(doc_id)) {is_held_out}, {wrong}, {label})")
+        given = spark.read.parquet(f"{data_dir}/{table}.parquet")
+        given.withColumn(label, falsified).write.parquet(f"{tmp_path}/{table}.parquet")
+    true, other = (by_id(query(spark, str(folder)), "score") for folder in (data_dir, tmp_path))
+    assert true.keys() == texts.keys() and other == pytest.approx(true, abs=1e-6)
+
+
 def test_urls_follow_their_rule(spark, data_dir, database):
     urls = dict(database.sql("SELECT page_id, url FROM pages").fetchall())
     rules = list(map(astuple, queries.URL_RULES))

@@ -30,6 +30,18 @@ def test_viterbi_finds_the_best_path_of_every_chain(chain):
     assert chains.viterbi(*chain).tolist() == best
 
 
+def test_a_switching_penalty_can_be_applied_in_linear_time(chain):
+    scores, bounds, _ = chain
+    transitions = 0.7 * (np.eye(3) - 1)
+
+    def advance(paths):
+        return np.maximum(paths, paths.max(axis=1, keepdims=True) - 0.7)
+
+    every = [path_scores(own, transitions) for own in np.split(scores, bounds[1:-1])]
+    best = [state for paths in every for state in max(paths, key=paths.get)]
+    assert chains.viterbi(scores, bounds, transitions, advance).tolist() == best
+
+
 def test_forward_backward_sums_over_every_path(chain):
     scores, bounds, transitions = chain
     total, marginals, moves = 0, np.zeros_like(scores), np.zeros_like(transitions)

@@ -1,5 +1,8 @@
 """Secret patterns against a plain version, and the tagger on secrets that no pattern fits."""
 
+import random
+from string import ascii_letters, ascii_uppercase, digits
+
 import pytest
 
 from acquaint.llm.secret_patterns import bootstrap_examples, pattern_spans
@@ -46,6 +49,24 @@ def test_the_tagger_adds_what_no_pattern_fits(spark, tagger):
     ]
 
 
+def test_the_tagger_alone_finds_formats_that_it_never_saw(tagger, record_property):
+    formats = [
+        *((prefix, ascii_letters + digits, 30) for prefix in ("glpat-", "npm_", "hf_", "SG.")),
+        ("dop_v1_", "0123456789abcdef", 64),
+        ("ASIA", ascii_uppercase + digits, 16),
+    ]
+    settings = ["export X={}", "login with {}", "<key>{}</key>", "'{}',", "{}"]
+    draw, texts, keys = random.Random(0), [], []
+    for n, (prefix, alphabet, length) in enumerate(formats * 100):
+        keys.append("".join(draw.choices(alphabet, k=length)))
+        texts.append(f"{prose(n, 30)} {settings[n % 5].format(prefix + keys[-1])} {prose(-n, 30)}")
+    found = zip(texts, keys, tagger.spans(texts))
+    is_hit = [key in text[start:end] for text, key, spans in found for start, end in spans]
+    precision, recall = sum(is_hit) / len(is_hit), sum(is_hit) / len(keys)
+    record_property("precision and recall", (precision, recall))
+    assert precision > 0.9 and recall > 0.9
+
+
 def test_clean_text_has_no_spans(spark, tagger):
     texts = [
         *(prose(("clean", n), 300, lang) for n in range(20) for lang in ("en", "de", "ru")),

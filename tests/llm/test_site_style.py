@@ -86,6 +86,16 @@ def test_a_stored_tree_cleans_new_pages_of_its_own_hosts_without_a_shuffle(spark
     assert "Exchange" not in plan_of(found)
 
 
+def test_what_only_two_near_copies_have_is_no_template(spark):
+    lead = [prose(n, 40) for n in range(6)]
+    shared = "<p class=t>again<p class=t>and again<ul><li>a list</ul>"
+    entries = [("x://h/", f"<p class=t>{text}{shared * (n < 2)}") for n, text in enumerate(lead)]
+    pages = pages_of(spark, entries)
+    assert rows(extract_main_text(pages, build_style_tree(pages)), "page_id", "text") == [
+        (n, text + " again and again a list" * (n < 2)) for n, text in enumerate(lead)
+    ]
+
+
 def test_odd_rows(spark):
     def story(text):
         return f"<article><h2>Summary</h2><p>{text}<div class=q>Tell a friend</div></article>"
