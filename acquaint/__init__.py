@@ -10,6 +10,7 @@ from acquaint.operators.recommenders import (
     recommend_with_fallback,
 )
 from acquaint.operators.three_hops import recommend_three_hop_paths
+from acquaint.plans.lineage import Workspace
 from acquaint.session import build_session
 from acquaint.walks.damped import rank_damped_walk
 from acquaint.walks.everyone import approximate_ppr
@@ -18,6 +19,7 @@ from acquaint.walks.recommenders import recommend_hybrid, recommend_lazy_walk, r
 __version__ = "0.1.0"
 
 __all__ = [
+    "Workspace",
     "approximate_ppr",
     "build_session",
     "confirmed_friendships",

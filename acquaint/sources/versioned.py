@@ -46,7 +46,7 @@ class AppendTable:
 
     def write(self, version: int, changes: DataFrame) -> None:
         """Store ``changes`` as ``version``, unless that version is already complete."""
-        self._write_once(changes, f"{self.path}/version={version}", self._partition(version))
+        self._write_version(version, changes, f"{self.path}/version={version}")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that ``version`` wrote."""
@@ -60,6 +60,9 @@ class AppendTable:
         rows = self._scan(self.path, self._complete(self.path, up_to))
         return _narrowed(rows, matching).select(*self.columns)
 
+    def _write_version(self, version: int, changes: DataFrame, folder: str) -> None:
+        self._write_once(changes, folder, self._partition(version))
+
     def _partition(self, version: int) -> str | None:
         """SQL for the part of ``version`` that a row goes to, if it is partitioned."""
         return None
@@ -154,8 +157,7 @@ class _KeyedTable(AppendTable):
 
     def write(self, version: int, changes: DataFrame) -> None:
         """Store ``changes`` as ``version``, and from time to time a snapshot as well."""
-        write = self._write_once if version else self._write_base
-        write(changes, f"{self.path}/version={version}")
+        super().write(version, changes)
         if version and version % VERSIONS_PER_SNAPSHOT == 0:
             self._write_base(self.read(version), f"{self._snapshots}/version={version}")
 
@@ -180,6 +182,10 @@ class _KeyedTable(AppendTable):
         exists = " OR ".join(self._is_set.format(name) for name in self.values)
         return rows.where(exists).select(*self.columns)
 
+    def _write_version(self, version: int, changes: DataFrame, folder: str) -> None:
+        write = self._write_once if version else self._write_base
+        write(changes, folder)
+
     def _write_base(self, rows: DataFrame, folder: str) -> None:
         """Write the whole table, in as many buckets as its size calls for."""
         if not self._is_bucketed:

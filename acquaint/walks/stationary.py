@@ -11,7 +11,7 @@ from acquaint.arguments import require_positive, require_share
 from acquaint.functions.scores import double
 from acquaint.operators.graph import distinct_users
 from acquaint.plans.joins import lookup
-from acquaint.plans.lineage import checkpoint, observed, rolling, tidy
+from acquaint.plans.lineage import checkpoint, observed, release, rolling, tidy
 from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
 from acquaint.plans.sizes import measure
 from acquaint.walks.packs import Packs, seat_users
@@ -81,9 +81,9 @@ def settle(
     shares, users = measure(transitions(edges)), measure(distinct_users(targets))
     follow, packs = 1 - restart, Packs(seat_users(users, shares.frame))
     inflow = checkpoint(packs.at_home(restart))
-    state = inflow if start is None else checkpoint(packs.pack(start))
+    state = checkpoint(inflow if start is None else packs.pack(start))
     steps = STAGE_STEPS if start is None else STEPS_PER_CHECKPOINT
-    store_step, store_stage = rolling(), rolling()
+    store = rolling()
     with Routes(shares) as routes:
         while True:
             before = state
@@ -91,10 +91,11 @@ def settle(
                 moved = packs.scaled(routes.send(state), f"{double(follow)} * share")
                 state = packs.total(moved, inflow)
                 if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
-                    state = store_step(state)
-            state = store_stage(state)
+                    state = store(state)
+            state = checkpoint(state)
             shrink = follow**steps
             error = 2 * _relative_change(packs, before, state) * shrink / (1 - shrink)
+            release(before)
             yield Progress(packs.unpack(state), error)
             if error <= tolerance:
                 return

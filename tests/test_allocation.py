@@ -49,7 +49,7 @@ def test_users_who_lose_a_popular_candidate_move_on(cluster):
 
 
 @pytest.mark.parametrize(
-    ("blocks", "size", "turn_pairs", "most_passes"), [(1, 500, 10**6, 2), (3, 16, 150, 3)]
+    ("blocks", "size", "turn_pairs", "most_passes"), [(1, 500, 10**6, 2), (3, 40, 1_000, 3)]
 )
 def test_blocks_of_equal_scores_take_few_passes(
     spark, monkeypatch, blocks, size, turn_pairs, most_passes
