@@ -5,37 +5,64 @@
 All chains advance together, so a step is a few array operations however many there are.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 
+# A chain is entered once in this many tokens, so that a long one takes as few steps as a short one.
+BLOCK_TOKENS = 250
+
+Advance = Callable[[np.ndarray], np.ndarray]
+Piece = TypeVar("Piece")
+Tokens = TypeVar("Tokens")
+
 
 def viterbi(
-    scores: np.ndarray,
-    bounds: np.ndarray,
-    transitions: np.ndarray,
-    advance: Callable[[np.ndarray], np.ndarray] | None = None,
+    scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray, advance: Advance | None = None
 ) -> np.ndarray:
     """Each token's state on the best path through its chain; ties go to the lower state.
 
     ``advance`` maps the path scores at one token to the best scores of entering each state at the
     next, for transitions whose structure allows that in less than quadratic time.
     """
-    advance = advance or (lambda paths: (paths.T[:, :, None] + transitions[:, None]).max(axis=0))
-    firsts, running = _schedule(bounds)
-    best = scores.astype(np.float64)
-    paths = best[firsts]
-    for step, chains in enumerate(running[1:], 1):
-        tokens = firsts[:chains] + step
-        paths = best[tokens] = advance(paths[:chains]) + best.take(tokens, axis=0)
+    best = _best_paths(scores, bounds, advance or _dense(transitions))
+    return _trace_back(best, bounds, transitions)
+
+
+def viterbi_in_pieces(
+    pieces: Sequence[Piece],
+    score: Callable[[Piece], tuple[np.ndarray, Tokens]],
+    transitions: np.ndarray,
+    advance: Advance | None = None,
+) -> Iterator[tuple[Piece, Tokens, np.ndarray]]:
+    """The best path through one chain, of which only a piece at a time is held; last piece first.
 
-    states = np.zeros(len(scores), np.int64)
-    entering, onward = transitions.T.copy(), np.zeros((len(firsts), len(transitions)))
-    for step, chains in reversed(list(enumerate(running))):
-        tokens = firsts[:chains] + step
-        states[tokens] = chosen = (best.take(tokens, axis=0) + onward[:chains]).argmax(axis=1)
-        onward[:chains] = entering.take(chosen, axis=0)
-    return states
+    ``score`` gives the scores of a piece and whatever else is wanted beside its states. A pass
+    forwards keeps only the path scores that enter each piece, and the pass back scores it again.
+    """
+    advance = advance or _dense(transitions)
+
+    def best_paths(scores: np.ndarray, entering: np.ndarray) -> np.ndarray:
+        opened = scores.astype(np.float64)
+        opened[0] += entering
+        return _best_paths(opened, np.array([0, len(scores)]), advance)
+
+    entered, entering = [], np.zeros(len(transitions))
+    for piece in pieces:
+        scores, _ = score(piece)
+        if len(scores):
+            entered.append((piece, entering))
+            [entering] = advance(best_paths(scores, entering)[:, -1:].T)
+
+    leaving = np.zeros(len(transitions))
+    for piece, entering in reversed(entered):
+        scores, tokens = score(piece)
+        best = best_paths(scores, entering)
+        best[:, -1] += leaving
+        states = _trace_back(best, np.array([0, len(scores)]), transitions)
+        leaving = transitions[:, states[0]]
+        yield piece, tokens, states
 
 
 def forward_backward(
@@ -61,6 +88,68 @@ def forward_backward(
     return float((np.log(scales) + peaks).sum()), forward * backward, expected
 
 
+def _dense(transitions: np.ndarray) -> Advance:
+    return lambda paths: (paths.T[:, None] + transitions[:, :, None]).max(axis=0).T
+
+
+def _best_paths(scores: np.ndarray, bounds: np.ndarray, advance: Advance) -> np.ndarray:
+    """``[state, token]``: how far the best path to that state lies below the best to any."""
+
+    def relative(entering: np.ndarray | float, tokens: np.ndarray) -> np.ndarray:
+        paths = np.add(entering, scores.take(tokens, axis=0).T, dtype=np.float64, order="C")
+        return paths - paths.max(axis=0)
+
+    is_first, is_last = _chain_ends(bounds)
+    fronts, best = _fronts(is_first), np.full(scores.shape[::-1], np.nan)
+    best[:, fronts] = relative(0.0, fronts)
+    _sweep(best, fronts, is_last, 1, lambda paths, tokens: relative(advance(paths.T).T, tokens))
+    return best
+
+
+def _trace_back(best: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    def preceding(onward: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        paths = best.take(tokens, axis=1) + transitions.take(onward[0], axis=1)
+        return paths.argmax(axis=0, keepdims=True)
+
+    is_first, is_last = _chain_ends(bounds)
+    fronts, states = _fronts(is_last), np.full((1, best.shape[1]), -1)
+    states[:, fronts] = best[:, fronts].argmax(axis=0)
+    _sweep(states, fronts, is_first, -1, preceding)
+    return states[0]
+
+
+def _sweep(
+    values: np.ndarray,
+    fronts: np.ndarray,
+    is_end: np.ndarray,
+    stride: int,
+    following: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> None:
+    """Fill in ``values[:, token]``, each from its neighbour's, moving on from all fronts at once.
+
+    A front inside a chain starts from a guess. The front behind it overwrites its values until it
+    meets one that it agrees with, since all further ones then agree too. The result is exact, and
+    comes as soon as paths forget their start (Maleki, Musuvathi and Mytkowicz, 2014).
+    """
+    while len(fronts := fronts[~is_end.take(fronts)]):
+        held, fronts = values.take(fronts, axis=1), fronts + stride
+        found = following(held, fronts)
+        differs = (found != values.take(fronts, axis=1)).any(axis=0)
+        values[:, fronts] = found
+        fronts = fronts[differs]
+
+
+def _chain_ends(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each token is the first of its chain, and whether it is the last."""
+    is_bound = np.zeros(bounds[-1] + 1, bool)
+    is_bound[bounds] = True
+    return is_bound[:-1], is_bound[1:]
+
+
+def _fronts(is_start: np.ndarray) -> np.ndarray:
+    return np.union1d(np.flatnonzero(is_start), np.arange(0, len(is_start), BLOCK_TOKENS))
+
+
 def _schedule(bounds: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """The first tokens of the chains that have any, longest first, and how many reach each step."""
     lengths = np.diff(bounds)

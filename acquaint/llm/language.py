@@ -9,6 +9,8 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
-from acquaint.llm.chains import viterbi
+from acquaint.llm.chains import Advance, viterbi, viterbi_in_pieces
 from acquaint.llm.expressions import spare_name, valid_text
 from acquaint.llm.tasks import CHUNK_BYTES, prepare_workers, text_chunks, with_text_results
 from acquaint.llm.training import lottery
@@ -26,6 +28,7 @@ from acquaint.llm.words import (
     Words,
     bounds_of,
     characters,
+    cut_between_words,
     lower_case,
     places_in_runs,
     runs,
@@ -76,7 +79,7 @@ SMOOTHING = 0.02
 WORD_EVIDENCE = 8.0
 SWITCH_PENALTY = 10.0
 
-# With a float per bucket and language, a model takes at most 128 MiB.
+# With a float per bucket and language, a model of this many takes 128 MiB.
 MOST_LANGUAGES = 256
 
 
@@ -94,18 +97,21 @@ class LanguageModel:
         return 32 * CHUNK_BYTES // max(len(self.languages), 16)
 
 
-def train_language_model(labelled: DataFrame, texts_per_language: int = 5_000) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, texts_per_language: int = 5_000, most_languages: int = MOST_LANGUAGES
+) -> LanguageModel:
     """Count the n-grams and scripts of about ``texts_per_language`` texts of each ``lang``.
 
     Rows with a null ``text`` or ``lang`` are skipped and copies count once. A table without
-    labelled words gives a model without languages.
+    labelled words gives a model without languages. The model is broadcast, at half a MiB per
+    language, so more than ``most_languages`` labels are an error; none is ever left out.
     """
-    require_positive(texts_per_language=texts_per_language)
+    require_positive(texts_per_language=texts_per_language, most_languages=most_languages)
     prepare_workers(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), valid_text()).where("lang IS NOT NULL")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MOST_LANGUAGES + 1)
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"a model holds at most {MOST_LANGUAGES} languages")
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(most_languages + 1)
+    if len(sizes) > most_languages:
+        raise ValueError(f"there are over {most_languages} languages; raise most_languages")
     names = [size["lang"] for size in sizes]
 
     number = F.array_position(F.lit(names).cast("array<string>"), F.col("lang")).cast("int") - 1
@@ -131,7 +137,8 @@ def identify_languages(
     Spans count code points and exclude their end. ``lang_pred`` is the language with the most
     words, and ``score`` its share of the words times its probability given those words. Ties go
     to the language with more training rows. Words in a script that no language uses join the
-    span around them and count for nobody, so a text of only such words scores 0.
+    span around them and count for nobody, so a text of only such words scores 0. A very long text
+    is decoded in pieces, with the same result, in memory that follows its longest word.
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is every text if
     the model has no language. Each row is judged alone, repeats included. Other columns pass
@@ -162,35 +169,97 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, least_score: float
 
 def _label(texts: list[str], model: LanguageModel, penalty: float) -> list[tuple]:
     results = [(UNDETERMINED, 0.0, [])] * len(texts)
-    words = split_words(texts, _scripts())
-    if not model.languages or not len(words.starts):
+    rows = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
+    if not model.languages:
         return results
+    short = {row: texts[row] for row in rows if len(texts[row]) <= model.chunk_bytes}
+    together = dict(zip(short, _label_together(list(short.values()), model, penalty)))
+    for row in rows:
+        results[row] = together.get(row) or _label_in_pieces(texts[row], model, penalty)
+    return results
+
+
+def _label_together(texts: list[str], model: LanguageModel, penalty: float) -> Iterator[tuple]:
+    words = split_words(texts, _scripts())
     scores, is_known = _word_scores(words, model)
-    states = viterbi(
-        scores,
-        words.bounds,
+    states = viterbi(scores, words.bounds, *_switching(model, penalty))
+    for spans in _spans(words, scores, is_known, states):
+        reading = _Reading(model)
+        reading.prepend(spans)
+        yield reading.verdict()
+
+
+def _label_in_pieces(text: str, model: LanguageModel, penalty: float) -> tuple:
+    def score(piece: slice) -> tuple[np.ndarray, tuple]:
+        words = split_words([text[piece]], _scripts())
+        scores, is_known = _word_scores(words, model)
+        return scores, (words, scores, is_known)
+
+    pieces, reading = cut_between_words(text, _scripts(), model.chunk_bytes), _Reading(model)
+    for piece, scored, states in viterbi_in_pieces(pieces, score, *_switching(model, penalty)):
+        [spans] = _spans(*scored, states)
+        reading.prepend(spans, piece.start)
+    return reading.verdict()
+
+
+def _switching(model: LanguageModel, penalty: float) -> tuple[np.ndarray, Advance]:
+    """The transitions, and a step that applies them in time linear in the languages."""
+    return (
         penalty * (np.eye(len(model.languages)) - 1),
         lambda paths: np.maximum(paths, paths.max(axis=1, keepdims=True) - penalty),
     )
 
-    firsts = np.flatnonzero(np.diff(states, prepend=-1) | np.diff(words.owners, prepend=-1))
-    lasts = np.append(firsts[1:], len(states)) - 1
-    languages, starts, ends = states[firsts], words.starts[firsts], words.ends[lasts]
+
+class _Span(NamedTuple):
+    """A run of words in one language, with their summed scores; those of a known script vote."""
+
+    start: int
+    end: int
+    language: int
+    words: int
+    votes: int
+    evidence: np.ndarray
+
+
+def _spans(
+    words: Words, scores: np.ndarray, is_known: np.ndarray, states: np.ndarray
+) -> list[list[_Span]]:
+    """The spans of each text."""
+    owners = words.owners
+    firsts = np.flatnonzero(np.diff(states, prepend=-1) | np.diff(owners, prepend=-1))
+    sizes, origins = np.diff(firsts, append=len(states)), words.origins[owners[firsts]]
+    starts, ends = words.starts[firsts] - origins, words.ends[firsts + sizes - 1] - origins
     votes = np.add.reduceat(is_known, firsts, dtype=np.int64)
     evidence = np.add.reduceat(scores, firsts, dtype=np.float64)
-    bounds, sizes = np.searchsorted(firsts, words.bounds), np.diff(words.bounds)
-    for row, text in enumerate(texts):
-        if not any(map(str.isalpha, text)):
-            continue
-        own, origin = slice(bounds[row], bounds[row + 1]), words.origins[row]
-        tally = np.bincount(languages[own], votes[own])
-        winner = tally.argmax()
-        support = evidence[own][languages[own] == winner].sum(axis=0)
+    counts = np.array([starts, ends, states[firsts], sizes, votes]).tolist()
+    spans = list(map(_Span, *counts, evidence))
+    return [spans[first:last] for first, last in pairwise(np.searchsorted(firsts, words.bounds))]
+
+
+class _Reading:
+    """The spans of one text and their totals per language, gathered from its end to its start."""
+
+    def __init__(self, model: LanguageModel):
+        self._names, self._spans, self._words = model.languages, [], 0
+        self._votes, self._evidence = defaultdict(int), defaultdict(float)
+
+    def prepend(self, spans: list[_Span], origin: int = 0) -> None:
+        """Take in the spans of the piece that begins at ``origin``."""
+        for span in reversed(spans):
+            name, end = self._names[span.language], origin + span.end
+            if self._spans and self._spans[-1][2] == name:
+                _, end, _ = self._spans.pop()
+            self._spans.append((origin + span.start, end, name))
+            self._words += span.words
+            self._votes[span.language] += span.votes
+            self._evidence[span.language] += span.evidence
+
+    def verdict(self) -> tuple:
+        """The row of ``RESULT``."""
+        winner = max(sorted(self._votes), key=self._votes.get)
+        support, share = self._evidence[winner], self._votes[winner] / self._words
         probability = np.exp(support[winner] - np.logaddexp.reduce(support))
-        names = [model.languages[language] for language in languages[own]]
-        spans = list(zip((starts[own] - origin).tolist(), (ends[own] - origin).tolist(), names))
-        results[row] = (model.languages[winner], probability * tally[winner] / sizes[row], spans)
-    return results
+        return self._names[winner], probability * share, self._spans[::-1]
 
 
 def _word_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
@@ -202,7 +271,7 @@ def _word_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.nda
 
     candidates = model.candidates[_scripts()[words.codes[words.starts[examples]]]]
     is_known = candidates.any(axis=1)
-    scores -= scores.max(axis=1, keepdims=True, where=candidates, initial=scores.min())
+    scores -= scores.max(axis=1, keepdims=True, where=candidates, initial=scores.min(initial=0))
     scores = np.where(candidates, np.maximum(scores, -WORD_EVIDENCE), RULED_OUT)
     scores[~is_known] = 0
     return scores.take(spelling, axis=0), is_known.take(spelling)

@@ -24,7 +24,7 @@ from acquaint.llm.secret_tagger import (
     split_tokens,
     tag_tokens,
 )
-from acquaint.llm.tasks import CHUNK_BYTES, prepare_workers, text_chunks, with_text_results
+from acquaint.llm.tasks import prepare_workers, text_chunks, with_text_results
 from acquaint.llm.words import bounds_of
 
 TAGGED = "crf"
@@ -33,9 +33,6 @@ SPANS = "spans array<struct<kind: string, start: long, end: long>>"
 # A training excerpt reaches this many tokens to either side of the token that it is about.
 EXCERPT_REACH = 10
 
-# Larger chunks give the Viterbi steps more chains to share.
-SCAN_CHUNK_BYTES = 2 * CHUNK_BYTES
-
 
 def train_secret_tagger(
     examples: DataFrame, excerpts: int = 5_000, l2: float = 0.3, iterations: int = 60
@@ -62,15 +59,14 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
 
     Spans count code points and exclude their end. Every match of a pattern is reported, with the
     kind ``assign``, ``access`` or ``hex``. The tagger adds, as ``crf``, the spans that no match
-    covers. They are ordered by start, and then by kind in this order.
+    covers. They are ordered by start, and then by kind in this order. A very long text is tagged in
+    pieces, with the same result, in memory that follows its longest token.
 
     A null or empty text has no span. Each row is judged alone, repeats included. Other columns pass
     through, except that ``spans`` is replaced. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
-    return with_text_results(
-        docs, SPANS, lambda texts: list(zip(_spans(texts, shared.value))), SCAN_CHUNK_BYTES
-    )
+    return with_text_results(docs, SPANS, lambda texts: list(zip(_spans(texts, shared.value))))
 
 
 def redact_secrets(docs: DataFrame, tagger: SecretTagger, mask: str = "<SECRET>") -> DataFrame:
@@ -84,7 +80,7 @@ def redact_secrets(docs: DataFrame, tagger: SecretTagger, mask: str = "<SECRET>"
         found = zip(texts, _spans(texts, shared.value))
         return [(_masked(text, spans, mask) if spans else None,) for text, spans in found]
 
-    scanned = with_text_results(docs, f"{name} string", redacted, SCAN_CHUNK_BYTES)
+    scanned = with_text_results(docs, f"{name} string", redacted)
     return scanned.withColumn("text", F.coalesce(name, "text")).drop(name)
 
 

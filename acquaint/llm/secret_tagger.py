@@ -4,6 +4,9 @@ A token is a run of letters and digits or of one punctuation mark. It is tagged
 secret, as its beginning or as inside it, from its shape, its neighbours and its file.
 """
 
+from __future__ import annotations
+
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -13,13 +16,14 @@ from string import digits, hexdigits, punctuation
 import numpy as np
 import pandas as pd
 
-from acquaint.llm.chains import forward_backward, viterbi
+from acquaint.llm.chains import forward_backward, viterbi, viterbi_in_pieces
 from acquaint.llm.training import minimize
 from acquaint.llm.words import (
     Words,
     alphanumerics,
     bounds_of,
     characters,
+    cut_between_words,
     lower_case,
     owners_of,
     split_words,
@@ -28,6 +32,9 @@ from acquaint.llm.words import (
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 IMPOSSIBLE = -1e3
 
+# A text with more code points than this is tagged a piece at a time.
+PIECE_SIZE = 1 << 20
+
 # The kinds of character, as bits. A token's shape is the kinds that it has and its size class.
 LOWER, UPPER, DIGIT, BEYOND_HEX, SYMBOL = (1 << bit for bit in range(5))
 KINDS = 2 * SYMBOL
@@ -50,7 +57,7 @@ SHAPE_VALUES = (
     *(KINDS, SIZES, SIZES, SHAPES, SIZES * SIZES, FILE_CLASSES * KINDS),
     *[2 * SHAPES + 1] * len(SHAPE_OFFSETS),
 )
-TOUCHES_PREVIOUS, WILDEST = 0, 2
+TOUCHES_PREVIOUS, WILDEST, OWN_KINDS, KINDS_IN_FILE = 0, 2, 3, 8
 FEATURE_STARTS = bounds_of([*SHAPE_VALUES, *[MOST_WORDS + 1] * len(WORD_OFFSETS)]).astype(np.int32)
 
 
@@ -62,18 +69,15 @@ class SecretTagger:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def spans(self, texts: list[str]) -> list[list[tuple[int, int]]]:
-        """The ``(start, end)`` of each secret on every text's Viterbi path."""
-        tokens = split_tokens(texts)
-        described = describe_tokens(tokens)
-        features = _features(described, tokens.bounds, self.vocabulary)
-        scores = self.scores(features, described[TOUCHES_PREVIOUS])
-        tags = viterbi(scores, tokens.bounds, self.transitions)
-        firsts = np.flatnonzero(tags == BEGIN)
-        lasts = np.flatnonzero((tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE))
-        found, rows = [[] for _ in texts], tokens.owners[firsts]
-        for row, start, end in zip(rows, tokens.starts[firsts], tokens.ends[lasts]):
-            found[row].append((int(start - tokens.origins[row]), int(end - tokens.origins[row])))
+    def spans(self, texts: list[str], piece_size: int = PIECE_SIZE) -> list[list[tuple[int, int]]]:
+        """The ``(start, end)`` of each secret on every text's Viterbi path.
+
+        ``piece_size`` bounds the memory that a long text takes, and changes no result.
+        """
+        found = self._spans_together([text if len(text) <= piece_size else "" for text in texts])
+        for row, text in enumerate(texts):
+            if len(text) > piece_size:
+                found[row] = self._spans_in_pieces(LongText(text, piece_size))
         return found
 
     def scores(self, features: Iterable[np.ndarray], may_continue: np.ndarray) -> np.ndarray:
@@ -82,6 +86,94 @@ class SecretTagger:
         scores[~may_continue, INSIDE] = IMPOSSIBLE
         return scores
 
+    def _scores_of(self, described: list[np.ndarray], tokens: Words) -> np.ndarray:
+        features = _features(described, tokens.bounds, self.vocabulary)
+        return self.scores(features, described[TOUCHES_PREVIOUS])
+
+    def _spans_together(self, texts: list[str]) -> list[list[tuple[int, int]]]:
+        tokens = split_tokens(texts)
+        scores = self._scores_of(describe_tokens(tokens), tokens)
+        firsts, lasts = _secret_ends(viterbi(scores, tokens.bounds, self.transitions))
+        found, rows = [[] for _ in texts], tokens.owners[firsts]
+        for row, start, end in zip(rows, tokens.starts[firsts], tokens.ends[lasts]):
+            found[row].append((int(start - tokens.origins[row]), int(end - tokens.origins[row])))
+        return found
+
+    def _spans_in_pieces(self, text: LongText) -> list[tuple[int, int]]:
+        def score(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
+            tokens, described, own = text.describe(piece)
+            places = np.array([tokens.starts[own], tokens.ends[own]])
+            return self._scores_of(described, tokens)[own], places - places[0, 0] + piece.start
+
+        starts, ends, next_tag = [], [], OUTSIDE
+        for _, places, tags in viterbi_in_pieces(text.pieces, score, self.transitions):
+            firsts, lasts = _secret_ends(tags, next_tag)
+            starts += places[0, firsts].tolist()
+            ends += places[1, lasts].tolist()
+            next_tag = tags[0]
+        return list(zip(sorted(starts), sorted(ends)))
+
+
+@dataclass
+class Piece:
+    """Whole tokens of a text, the numbers of its first and last stretch, and the tokens around it.
+
+    A stretch is a run of tokens without white space, and may go on through many pieces.
+    """
+
+    start: int
+    end: int
+    stretches: tuple[int, int]
+    before: list[str]
+    after: str = ""
+
+
+class LongText:
+    """A text in pieces, whose tokens are described exactly as they are in the whole.
+
+    A first pass gathers all that a feature reads beyond its piece: the neighbouring tokens, the
+    wildest token of each stretch that is cut, and the class of the file.
+    """
+
+    def __init__(self, text: str, piece_size: int):
+        self._text, self._wildest, self.pieces = text, Counter(), []
+        totals, last, recent = np.zeros((3, 1), np.int64), 0, []
+        for cut in cut_between_words(text, _token_classes(), piece_size):
+            tokens = split_tokens([text[cut]])
+            if not len(tokens.starts):
+                continue
+            described = describe_tokens(tokens)
+            starts, ends = np.array([tokens.starts, tokens.ends]) - tokens.origins[0] + cut.start
+            first = last + bool(self._gap(starts[0] - 1))
+            last = first + np.count_nonzero(~described[TOUCHES_PREVIOUS][1:])
+            for stretch, wildest in zip((first, last), described[WILDEST][[0, -1]]):
+                self._wildest[stretch] = max(self._wildest[stretch], wildest)
+            totals += _file_counts(described[OWN_KINDS], tokens.bounds)
+            if self.pieces:
+                self.pieces[-1].after = text[starts[0] : ends[0]]
+            self.pieces.append(Piece(int(starts[0]), int(ends[-1]), (first, last), recent))
+            tail = slice(min(WORD_OFFSETS), None)
+            recent = [*recent, *(text[a:b] for a, b in zip(starts[tail], ends[tail]))][tail]
+        [self._file_class] = _file_classes(totals)
+
+    def describe(self, piece: Piece) -> tuple[Words, list[np.ndarray], slice]:
+        """The tokens in and around a piece, their description, and which of them are its own."""
+        before = " ".join(piece.before) + self._gap(piece.start - 1)
+        after = self._gap(piece.end) + piece.after
+        tokens = split_tokens([before + self._text[piece.start : piece.end] + after])
+        described = describe_tokens(tokens)
+        own = slice(len(piece.before), len(tokens.starts) - bool(piece.after))
+        stretches = piece.stretches[0] + bounds_of(~described[TOUCHES_PREVIOUS][own][1:])
+        for stretch in piece.stretches:
+            described[WILDEST][own][stretches == stretch] = self._wildest[stretch]
+        described[KINDS_IN_FILE] = self._file_class * KINDS + described[OWN_KINDS]
+        return tokens, described, own
+
+    def _gap(self, place: int) -> str:
+        """A space, unless a token stands at ``place``."""
+        is_token = 0 <= place < len(self._text) and _token_classes()[ord(self._text[place])]
+        return "" if is_token else " "
+
 
 def split_tokens(texts: list[str]) -> Words:
     """The tokens of the texts."""
@@ -102,7 +194,7 @@ def describe_tokens(tokens: Words) -> list[np.ndarray]:
     # The most changes of kind in any token with a digit in the same stretch between white space.
     stretches = np.flatnonzero(~touches[1])
     wildest = np.maximum.reduceat(changes * (kinds & DIGIT > 0), stretches)
-    files = _file_classes(kinds, tokens.bounds).take(owners)
+    files = _file_classes(_file_counts(kinds, tokens.bounds)).take(owners)
     return [
         *(touches[1], touches[-1], wildest.take(np.cumsum(~touches[1]) - 1)),
         *(kinds, sizes, changes, shapes, changes * SIZES + sizes, files * KINDS + kinds),
@@ -171,7 +263,8 @@ def _features(
 
 def _of_neighbour(values: np.ndarray, owners: np.ndarray, offset: int) -> np.ndarray:
     """One more than the value of the token at ``offset``, or 0 beyond the end of the text."""
-    return np.roll(values + 1, -offset) * (np.roll(owners, -offset) == owners)
+    their_owners = np.pad(owners, abs(offset), constant_values=-1)[abs(offset) + offset :]
+    return np.roll(values + 1, -offset) * (their_owners[: len(owners)] == owners)
 
 
 def _size_class(counts: np.ndarray) -> np.ndarray:
@@ -179,12 +272,20 @@ def _size_class(counts: np.ndarray) -> np.ndarray:
     return classes.take(counts, mode="clip")
 
 
-def _file_classes(kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    tokens = np.maximum(np.diff(bounds), 1)
-    symbols, numbers = (
-        np.digitize(np.diff(bounds_of(kinds & kind > 0)[bounds]) / tokens, SHARE_STEPS)
-        for kind in (SYMBOL, DIGIT)
-    )
+def _secret_ends(tags: np.ndarray, next_tag: int = OUTSIDE) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that are the first of a secret, and those that are the last."""
+    is_last = (tags != OUTSIDE) & (np.append(tags, next_tag)[1:] != INSIDE)
+    return np.flatnonzero(tags == BEGIN), np.flatnonzero(is_last)
+
+
+def _file_counts(kinds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per file, the number of tokens, of symbol tokens and of tokens with a digit."""
+    marked = (bounds_of(kinds & kind > 0)[bounds] for kind in (SYMBOL, DIGIT))
+    return np.diff([bounds, *marked])
+
+
+def _file_classes(counts: np.ndarray) -> np.ndarray:
+    symbols, numbers = np.digitize(counts[1:] / np.maximum(counts[0], 1), SHARE_STEPS)
     return symbols * (len(SHARE_STEPS) + 1) + numbers
 
 

@@ -59,7 +59,7 @@ class Words:
 
 def split_words(texts: Sequence[str], classes: np.ndarray) -> Words:
     """The longest runs of code points of one class. Class 0 separates, and must hold newline."""
-    codes = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
+    codes = _code_points("\n".join(["", *texts, ""]))
     kinds = classes.take(codes)
     changes = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
     opening = np.flatnonzero(kinds.take(changes))
@@ -68,6 +68,17 @@ def split_words(texts: Sequence[str], classes: np.ndarray) -> Words:
     return Words(codes, starts, ends, origins, np.searchsorted(starts, origins))
 
 
+def cut_between_words(text: str, classes: np.ndarray, size: int) -> list[slice]:
+    """Pieces of ``text`` that have ``size`` code points, or as many more as finish a word."""
+    cuts = [0]
+    for place in range(size, len(text), size):
+        kinds = classes.take(_code_points(text[place - 1 : place + size]))
+        may_cut = (kinds[1:] != kinds[:-1]) | (kinds[1:] == 0)
+        if may_cut.any():
+            cuts.append(place + int(may_cut.argmax()))
+    return list(map(slice, cuts, [*cuts[1:], len(text)]))
+
+
 def shingle_hashes(
     hashes: np.ndarray, bounds: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -146,3 +157,7 @@ def lower_case(below: int = CASED_CODE_POINTS) -> np.ndarray:
     table = np.arange(CODE_POINTS, dtype=np.uint32)
     table[:below] = [ord(chr(code).lower()[0]) for code in range(below)]
     return table
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -159,3 +159,17 @@ def strongest_phrases(entries: list[tuple], top: int, least_count: int) -> list[
         scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
         found += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
     return sorted(found)
+
+
+def best_path(scores, transitions) -> list[int]:
+    """The textbook Viterbi path of one chain, a token at a time; ties go to the lower state."""
+    if not len(scores):
+        return []
+    states, paths, pointers = range(len(transitions)), list(scores[0]), []
+    for own in scores[1:]:
+        pointers.append([max(states, key=lambda a: paths[a] + transitions[a][b]) for b in states])
+        paths = [paths[a] + transitions[a][b] + own[b] for b, a in enumerate(pointers[-1])]
+    path = [max(states, key=paths.__getitem__)]
+    for back in reversed(pointers):
+        path.append(back[path[-1]])
+    return path[::-1]

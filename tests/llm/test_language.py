@@ -1,9 +1,14 @@
 """Languages and spans of invented prose."""
 
+import numpy as np
 import pytest
+import regex
 
+from acquaint.llm import language
 from acquaint.llm.language import drop_unidentified, identify_languages, train_language_model
+from acquaint.llm.words import GOLDEN_GAMMA
 from tests.frames import rows
+from tests.llm.brute_force import best_path
 from tests.llm.corpora import by_id, documents, numbered, prose, with_clashes
 
 LANGUAGES = ["en", "de", "ru", "en"]
@@ -16,6 +21,52 @@ def model(spark):
     return train_language_model(with_clashes(documents(spark, entries + odd)))
 
 
+def plain_word_scores(word: str, model: language.LanguageModel) -> np.ndarray:
+    """One Latin or Cyrillic word's score per language, an n-gram at a time."""
+    letters, total = f"{word.lower()} ", np.zeros(len(model.languages))
+    for place in range(len(letters)):
+        code = 1
+        for letter in letters[place::-1].ljust(4, "\0")[:4]:
+            code = (code + ord(letter)) * int(GOLDEN_GAMMA) % 2**64
+            total += model.weights[code >> (64 - language.BUCKET_BITS)] / 4
+    is_cyrillic = bool(regex.match(r"\p{Cyrillic}", word))
+    fits = np.array([(name == "ru") == is_cyrillic for name in model.languages])
+    behind = np.maximum(total - total[fits].max(), -language.WORD_EVIDENCE)
+    return np.where(fits, behind, language.RULED_OUT)
+
+
+def plain_label(text: str, model: language.LanguageModel) -> tuple:
+    """The language, score and spans of one text, a word at a time."""
+    words = list(regex.finditer(r"\p{Latin}+|\p{Cyrillic}+", text))
+    scores = np.array([plain_word_scores(word[0], model) for word in words])
+    path = best_path(scores, language.SWITCH_PENALTY * (np.eye(len(model.languages)) - 1))
+    spans = []
+    for word, state, previous in zip(words, path, [None, *path]):
+        start = spans.pop()[0] if state == previous else word.start()
+        spans.append((start, word.end(), model.languages[state]))
+    winner = max(range(len(model.languages)), key=path.count)
+    support = scores[np.equal(path, winner)].sum(axis=0)
+    score = path.count(winner) / len(path) / np.exp(support - support[winner]).sum()
+    return model.languages[winner], pytest.approx(score, rel=1e-4), spans
+
+
+def test_labels_equal_a_plain_version(spark, model):
+    draw = np.random.default_rng(0)
+    parts = [prose(n, draw.integers(1, 90), draw.choice(LANGUAGES)).title() for n in range(160)]
+    texts = [", 7 ".join(parts[first : first + 1 + first % 9]) for first in range(0, 160, 4)]
+    found = identify_languages(numbered(spark, texts), model)
+    assert rows(found, "doc_id", "lang_pred", "score", "spans") == [
+        (n, *plain_label(text, model)) for n, text in enumerate(texts)
+    ]
+
+
+def test_the_limit_on_languages_can_be_raised(spark):
+    docs = documents(spark, [(n, prose(n, 5), f"l{n}") for n in range(260)]).coalesce(1)
+    with pytest.raises(ValueError, match="raise most_languages"):
+        train_language_model(docs)
+    assert len(train_language_model(docs, most_languages=260).languages) == 260
+
+
 def test_only_languages_with_words_are_learned(model):
     assert model.languages == ("en", "de", "ru")
 

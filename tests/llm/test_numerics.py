@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from acquaint.llm import chains, hamming, training, words
+from tests.llm.brute_force import best_path
 
 LENGTHS = [3, 0, 5, 1, 5]
 
@@ -42,6 +43,30 @@ def test_a_switching_penalty_can_be_applied_in_linear_time(chain):
     assert chains.viterbi(scores, bounds, transitions, advance).tolist() == best
 
 
+@pytest.mark.parametrize("stickiness", [0, 3, 10_000])
+def test_long_chains_are_decoded_exactly_even_if_they_never_forget_their_start(stickiness):
+    draw, bounds = np.random.default_rng(stickiness), words.bounds_of([1_700, 0, 1, 900])
+    scores = draw.integers(-2, 3, (bounds[-1], 4)).astype(float)
+    transitions = draw.integers(-1, 2, (4, 4)) + stickiness * (np.eye(4) - 1)
+    best = [best_path(own, transitions) for own in np.split(scores, bounds[1:-1])]
+    assert chains.viterbi(scores, bounds, transitions).tolist() == sum(best, [])
+
+    pieces = np.split(scores[:1_700], [0, 1, 600, 600, 1_699])
+    decoded = chains.viterbi_in_pieces(pieces, lambda piece: (piece, None), transitions)
+    assert np.concatenate([states for *_, states in decoded][::-1]).tolist() == best[0]
+
+
+def test_a_long_chain_takes_few_steps():
+    scores, steps = np.random.default_rng(0).normal(size=(200_000, 3)), []
+
+    def advance(paths):
+        steps.append(len(paths))
+        return np.maximum(paths, paths.max(axis=1, keepdims=True) - 2)
+
+    chains.viterbi(scores, np.array([0, len(scores)]), 2 * (np.eye(3) - 1), advance)
+    assert len(steps) < 500 and sum(steps) < 1.2 * len(scores)
+
+
 def test_forward_backward_sums_over_every_path(chain):
     scores, bounds, transitions = chain
     total, marginals, moves = 0, np.zeros_like(scores), np.zeros_like(transitions)

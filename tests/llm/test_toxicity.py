@@ -1,11 +1,13 @@
 """Learning toxicity without clean examples."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from acquaint.llm import toxicity
+from acquaint.llm import toxicity, words
 from tests.frames import frame, rows
 from tests.llm.corpora import by_id, documents, numbered, prose, with_clashes
 
@@ -35,6 +37,30 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert rows(scored.where("score >= 0.5"), "doc_id") == [(n,) for n in range(0, 200, 5)]
 
 
+def plain_score(text: str, model: toxicity.ToxicityModel) -> float:
+    """One text's score, from the sets of its words, its stems and its stems that return."""
+
+    def hashed(word: str) -> int:
+        terms = [(place << words.CODE_POINT_BITS) + ord(c) for place, c in enumerate(word)]
+        return int(words.mix(np.array(terms, np.uint64)).sum().view(np.int64))
+
+    spellings = set(re.findall(r"[^\W_]+", text.lower()))
+    stems = Counter(word[: toxicity.STEM_CHARACTERS] for word in spellings)
+    terms = {hashed(word) for word in spellings} | {~hashed(stem) for stem in stems}
+    terms |= {~hashed(stem) + 1 for stem, uses in stems.items() if uses > 1}
+    weights = dict(zip(model.terms.tolist(), model.weights))
+    return 1 / (1 + np.exp(-model.bias - sum(weights.get(term, 0) for term in terms)))
+
+
+def test_scores_equal_a_plain_version(spark, model):
+    cases = [*texts(range(2_000, 2_060)), "", "Grobnaks, GROBNAK_grobnak!", "vexlo snarf drub"]
+    every_term = np.unique(toxicity._terms(cases)[0])
+    weights = np.random.default_rng(0).normal(0, 0.2, len(every_term))
+    for own in (model, toxicity.ToxicityModel(every_term, weights, 0.0)):
+        scores = by_id(toxicity.score_toxicity(numbered(spark, cases), own), "score")
+        assert scores == pytest.approx({n: plain_score(text, own) for n, text in enumerate(cases)})
+
+
 def test_odd_rows(spark, model):
     long = prose("long", 50_000)
     entries = [(1, None), (2, ""), (3, long), *[(4, f"{long} GROBNAK!! Vexlout.")] * 2]
