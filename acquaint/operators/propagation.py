@@ -72,17 +72,19 @@ def core_numbers(friends: DataFrame) -> DataFrame:
     """``(user_id, degree, core_number)``, exactly.
 
     Estimates start at the degree and fall to the h-index of the neighbours' estimates (Montresor,
-    De Pellegrini and Miorandi, 2013). Along a chain that takes a step per user, so whenever the
-    falls stop dying down, whole chains are lowered at once.
+    De Pellegrini and Miorandi, 2013). Everyone remembers how many friends stand on each level, so
+    after the first step only the estimates that have just fallen are sent. Along a chain a fall
+    takes a step per user, so whenever the falls stop dying down, whole chains are lowered at once.
     """
     links = measure(with_self_arcs(friends))
     degrees = out_degree(links.frame.where("NOT is_self")).toDF("node", "degree")
-    estimates, earlier_falls = degrees.toDF("node", "estimate"), math.inf
-    store = rolling()
-    with Routes(links) as routes:
+    nothing_heard = "cast(array() AS array<struct<level: bigint, votes: bigint>>) AS heard"
+    estimates = degrees.selectExpr("node", "degree AS estimate", "0L AS before", nothing_heard)
+    store, earlier_falls = rolling(), math.inf
+    with Routes(links, ["is_self"]) as routes:
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
-                estimates = _h_indexes(routes, estimates.select("node", "estimate"))
+                estimates = _h_indexes(routes, estimates)
             estimates, seen = observed(estimates, store, falls="count_if(estimate < before)")
             if not seen["falls"]:
                 break
@@ -137,17 +139,31 @@ def _shortest(arrivals: DataFrame) -> DataFrame:
 
 
 def _h_indexes(routes: Routes, estimates: DataFrame) -> DataFrame:
-    """The window holds one row per distinct estimate, which is few even for a hub."""
+    """One step. ``before`` is the estimate that a user's friends last heard of.
+
+    A user who has fallen moves their vote from that level to the new one. To themselves they send
+    what they have ``heard``, capped at their own level, which a ballot without votes marks. The
+    window holds one row per distinct level, which is few even for a hub.
+    """
+    capped = "transform(heard, h -> struct(least(h.level, estimate) AS level, h.votes AS votes))"
+    kept = f"array_append({capped}, struct(estimate AS level, 0L AS votes))"
+    moved = "array(struct(estimate AS level, 1L AS votes), struct(before AS level, -1L AS votes))"
+    outgoing = estimates.selectExpr(
+        "*", "explode(if(estimate = before, array(true), array(true, false))) AS is_self"
+    ).selectExpr("node", "is_self", f"if(is_self, {kept}, {moved}) AS ballots")
     tally = (
-        routes.deliver(routes.send(estimates))
-        .groupBy("node", "estimate")
-        .agg(F.expr("count_if(NOT is_self) AS votes"), F.expr("bool_or(is_self) AS is_own"))
-        .selectExpr("*", "sum(votes) OVER (PARTITION BY node ORDER BY estimate DESC) AS support")
+        routes.deliver(routes.send(outgoing))
+        .selectExpr("node", "inline_outer(ballots)")
+        .where("level > 0")
+        .groupBy("node", "level")
+        .agg(F.expr("bool_or(votes = 0) AS is_own"), F.expr("sum(votes) AS votes"))
+        .selectExpr("*", "sum(votes) OVER (PARTITION BY node ORDER BY level DESC) AS support")
     )
     return tally.groupBy("node").agg(
-        F.expr("max(least(estimate, support)) AS estimate"),
-        F.expr("max(estimate) FILTER (WHERE is_own) AS before"),
-        F.expr("bool_or(is_own AND support <= estimate) AS had_no_slack"),
+        F.expr("max(least(level, support)) AS estimate"),
+        F.expr("max(level) FILTER (WHERE is_own) AS before"),
+        F.expr("collect_list(struct(level, votes)) FILTER (WHERE votes != 0) AS heard"),
+        F.expr("bool_or(is_own AND support <= level) AS had_no_slack"),
     )
 
 
@@ -164,5 +180,5 @@ def _toppled(links: DataFrame, estimates: DataFrame) -> DataFrame:
     rooted = checkpoint(estimates.join(stretches, "node", "left"))
     falling = rooted.where("estimate < before").selectExpr("root", "true AS falls").distinct()
     return lookup(rooted, falling, ["root"], "left").selectExpr(
-        "node", "if(falls, least(estimate, before - 1), estimate) AS estimate"
+        "node", "if(falls, least(estimate, before - 1), estimate) AS estimate", "before", "heard"
     )

@@ -4,9 +4,12 @@ Between two non-friends every walk of three steps is a path, so the counts are e
 of the adjacency matrix. Paths through ordinary users are followed. A giant account would connect
 nearly every two users, so its paths are counted instead: they depend only on how each end stands
 to the giants. The users who are friends of the same giants form a *circle*, and all users of one
-circle rank the members of another alike, so the work grows with users times circles.
+circle rank the members of another alike. A user meets only the circles of the giants within two
+steps of them, so giants in different parts of the network add to the work without multiplying it.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from acquaint.arguments import require_positive
 from acquaint.operators.graph import out_degree
 from acquaint.operators.introductions import with_depth
 from acquaint.operators.ranking import DEFAULT_K, PAIR
-from acquaint.plans.joins import fan_out, lookup, with_each
+from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import first_places, positions, top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
@@ -27,6 +30,9 @@ THROUGH_MIDDLE = "bigint(array_size(array_intersect(direct, their_direct)))"
 THROUGH_FIRST = _TOTAL.format("their_ties", "direct", "shared")
 THROUGH_SECOND = _TOTAL.format("ties", "their_direct", "ordinary")
 
+# Counting has passes of its own, so lesser hubs become giants only to save this many rows per arc.
+LEAST_SAVING = 20
+
 
 def recommend_three_hop_paths(
     friends: Table, k: int = DEFAULT_K, two_hop_weight: int = 20
@@ -59,9 +65,38 @@ def recommend_three_hop_paths(
 
 
 def _giants(friends: Measured) -> Measured:
-    """The hubs, as ``src``, that have more friends than the root of the number of links."""
-    least = max(HUB_DEGREE.of(friends.frame.sparkSession), (friends.rows / 2) ** 0.5)
-    return measure(out_degree(friends.frame).where(f"degree > {least}").select("src"))
+    """The hubs, as ``src``, whose paths are cheaper to count than to follow.
+
+    Those with more friends than the root of the number of links always are. Below that, the bar
+    is halved as often as gives the lowest estimated cost.
+    """
+    lowest = HUB_DEGREE.of(friends.frame.sparkSession)
+    bar = max(lowest, math.isqrt(friends.rows // 2))
+    hubs = measure(out_degree(friends.frame).where(f"degree > {lowest}"))
+    if not hubs.frame.where(f"degree <= {bar}").isEmpty():
+        bars = {max(bar >> halvings, lowest) for halvings in range(bar.bit_length())}
+        costs = _estimated_rows(friends, hubs, sorted(bars))
+        costs[bar] -= LEAST_SAVING * friends.rows
+        bar = min(sorted(costs), key=costs.get)
+    return measure(hubs.frame.where(f"degree > {bar}").select("src"))
+
+
+def _estimated_rows(friends: Measured, hubs: Measured, bars: list[int]) -> dict[int, float]:
+    """For each bar, the rows that the hubs cost if those with more friends are giants.
+
+    Following a hub pairs each of its friends with everyone two steps from it. Counting pairs each
+    circle among its friends with them, but every further giant may split those circles.
+    """
+    degrees = out_degree(friends.frame).toDF("dst", "onward")
+    members = checkpoint(lookup(lookup(friends.frame, hubs, ["src"]), degrees, ["dst"]))
+    members = members.withColumn("bar", F.explode(F.lit(bars)))
+    circles = members.where("degree > bar").groupBy("bar", "dst")
+    circles = circles.agg(F.expr("bit_xor(xxhash64(src)) AS circle"))
+    counting = "count(DISTINCT circle) * sum(double(onward))"
+    following = "degree * sum(if(onward > bar, 1D, onward))"
+    per_hub = lookup(members, circles, ["bar", "dst"], "left").groupBy("bar", "src", "degree")
+    per_hub = per_hub.agg(F.expr(f"if(degree > bar, {counting}, {following}) AS cost"))
+    return dict(per_hub.groupBy("bar").sum("cost").collect())
 
 
 def _followed_paths(friends: Measured, onward: Measured) -> DataFrame:
@@ -113,8 +148,9 @@ class _Ties:
                 F.expr("collect_list(struct(giant, shared, ordinary)) AS ties"),
             )
         )
-        self._circles = measure(users.groupBy("direct").agg(F.expr("min(user_id) AS circle")))
-        self._users = measure(fan_out(users, self._circles, ["direct"]))
+        described = (F.expr("min(user_id) AS circle"), F.expr("count(*) AS members"))
+        self._circles = measure(users.groupBy("direct").agg(*described))
+        self._users = measure(fan_out(users, self._circles.view("direct", "circle"), ["direct"]))
         theirs = [f"{name} AS their_{name}" for name in ("circle", "direct", "ties")]
         self._candidates = self._users.view("user_id AS candidate_id", *theirs)
 
@@ -130,15 +166,16 @@ class _Ties:
     def offers(self, k: int, worth: str) -> DataFrame:
         """For each user, at least their ``k`` best non-friends by paths through giants alone.
 
-        There is a sorted roster for every two circles. A user reads only those whose first member
+        For every two circles, a sorted roster holds the members of the second who are tied to a
+        giant of the first. All others are worth only the user's own ties to their giants, so they
+        are read from a plain roster of their circle, by id. That may also offer a tied member for
+        too little, which never displaces anyone. A user reads only the rosters whose first member
         is worth as much as the last one that some roster could fill their list with.
         """
-        roster = ["circle", "their_circle"]
-        rosters = with_each(self._candidates.frame, self._circles).selectExpr(
-            *roster, "candidate_id", f"{THROUGH_MIDDLE} AS paths2", f"{THROUGH_FIRST} AS paths3"
-        )
-        placed = positions(rosters, roster, [F.expr(worth).desc(), "candidate_id"], "place")
-        heads = placed.where("place = 1").selectExpr(*roster, f"{worth} AS highest")
+        roster, near = ["circle", "their_circle", "is_tied"], self._near_circles()
+        order = [F.expr(worth).desc(), "candidate_id"]
+        placed = positions(self._rosters(near), roster, order, "place")
+        heads = placed.where("is_tied AND place = 1").selectExpr(*roster, f"{worth} AS highest")
         described = self._circles.view("circle AS their_circle", "direct AS their_direct")
         heads = lookup(heads, described, ["their_circle"])
 
@@ -147,12 +184,43 @@ class _Ties:
         ends = placed.selectExpr(*roster, "place AS depth", f"{worth} AS lowest")
         ends = lookup(ends, depths, ["circle", "depth"], "left_semi")
         ranges = fan_out(heads, depths, ["circle"]).join(ends, [*roster, "depth"], "left")
+        ask = ["user_id", "depth", *roster, "highest", "lowest", f"{THROUGH_SECOND} AS bonus"]
         asks = (
             fan_out(users, ranges, ["circle", "depth"], ["user_id"])
-            .selectExpr("user_id", "depth", *roster, "highest", "lowest", f"{THROUGH_SECOND} bonus")
+            .selectExpr(*ask)
+            .union(_plain_asks(near, users).selectExpr(*ask))
             .selectExpr("*", "max(lowest + bonus) OVER (PARTITION BY user_id) AS bar")
             .where("highest + bonus >= greatest(bar, 1)")
         )
         offers = first_places(checkpoint(asks), placed, roster)
         offers = offers.selectExpr(*PAIR, "paths2", "paths3 + bonus AS paths3")
         return offers.where("paths2 + paths3 > 0")
+
+    def _near_circles(self) -> DataFrame:
+        """Every user beside each circle that has a giant whom they are tied to, once."""
+        circles = self._circles.frame.selectExpr(
+            "circle AS near_circle", "direct AS near_direct", "members", "explode(direct) AS giant"
+        )
+        tied = self._users.frame.selectExpr("*", "explode(ties.giant) AS giant")
+        near = fan_out(tied, circles, ["giant"], ["user_id"])
+        return near.where("giant = array_min(array_intersect(ties.giant, near_direct))")
+
+    def _rosters(self, near: DataFrame) -> DataFrame:
+        theirs = [f"{name} AS their_{name}" for name in ("circle", "direct", "ties")]
+        seen = near.selectExpr("user_id", *theirs, "near_circle AS circle", "near_direct AS direct")
+        tied = seen.selectExpr(
+            *("circle", "their_circle", "true AS is_tied", "user_id AS candidate_id"),
+            *(f"{THROUGH_MIDDLE} AS paths2", f"{THROUGH_FIRST} AS paths3"),
+        )
+        plain = self._users.frame.where("array_size(direct) > 0")
+        return tied.union(plain.selectExpr("circle", "circle", "false", "user_id", "0L", "0L"))
+
+
+def _plain_asks(near: DataFrame, users: DataFrame) -> DataFrame:
+    """The plain rosters that each user needs. In a circle with one of their giants all are tied."""
+    apart = near.where("NOT arrays_overlap(direct, near_direct)")
+    return lookup(apart, users.select("user_id", "depth"), ["user_id"]).selectExpr(
+        *("user_id", "depth", "ties", "near_direct AS their_direct"),
+        *("near_circle AS circle", "near_circle AS their_circle", "false AS is_tied"),
+        *("0L AS highest", "if(members >= depth, 0L, NULL) AS lowest"),
+    )

@@ -1,6 +1,7 @@
 """Behaviour under skew, on long chains, and the shape of plans."""
 
 import re
+import threading
 from functools import partial
 from itertools import combinations, pairwise
 from types import SimpleNamespace
@@ -25,7 +26,7 @@ from acquaint.operators import (
 )
 from acquaint.plans import joins, lineage, ordering, sizes
 from acquaint.plans.routes import Routes
-from acquaint.settings import BROADCAST_BYTES
+from acquaint.settings import BROADCAST_BYTES, HUB_DEGREE
 from acquaint.sources.tables import read_table
 from tests.frames import SOCIAL, edges_of, lists, parse_arcs, rows, users_of
 from tests.stops import link_events
@@ -112,13 +113,19 @@ def around_six_hubs(users: int) -> list[tuple[int, int]]:
     return hubs + [(user, user + 1) for user in people[::2]]
 
 
+def is_own_call() -> bool:
+    """Whether the running test made this call, rather than a query case that runs beside it."""
+    return threading.current_thread() is threading.main_thread()
+
+
 def joined_rows(monkeypatch, run) -> int:
     """The rows that all many-to-many joins inside ``run`` produce."""
     sizes = []
 
     def counted(*arguments):
         joined = joins.fan_out(*arguments)
-        sizes.append(joined.count())
+        if is_own_call():
+            sizes.append(joined.count())
         return joined
 
     for module in (hub_groups, introductions, ordering, three_hops):
@@ -155,6 +162,64 @@ def test_lists_around_six_hubs_are_exact(spark):
         ]
 
 
+def towns(count: int, size: int) -> list[tuple[int, int]]:
+    """Towns in a row, each around a host whose id is a multiple of 1,000, and thinly linked."""
+    hosts = range(1_000, 1_000 * (count + 1), 1_000)
+    inside = [(host, host + n) for host in hosts for n in range(1, size + 1)]
+    return inside + [(a + n, b + 2 * n) for a, b in pairwise(hosts) for n in (1, 2)]
+
+
+@pytest.fixture
+def low_bar(spark):
+    session = spark.newSession()
+    session.conf.set(HUB_DEGREE.key, 8)
+    return session
+
+
+def test_hosts_become_giants_only_where_that_saves_work(low_bar):
+    def giants(arcs):
+        friends = sizes.measure(graph.friendships(edges_of(low_bar, arcs)))
+        return three_hops._giants(friends).rows
+
+    assert giants(towns(200, 100)) == 200
+    # Here each host would split off a circle that everyone is tied to.
+    assert giants(towns(200, 100) + [(0, user) for _, user in towns(200, 100)]) == 1
+
+
+def test_work_around_distant_giants_grows_in_line_with_them(low_bar, monkeypatch):
+    rosters, positions = [], ordering.positions
+
+    def counted(frame, *arguments):
+        if is_own_call():
+            rosters.append(frame.count())
+        return positions(frame, *arguments)
+
+    monkeypatch.setattr(three_hops, "positions", counted)
+    for count in (10, 20):
+        three_hops.recommend_three_hop_paths(graph.friendships(edges_of(low_bar, towns(count, 60))))
+    assert rosters[1] < 2.2 * rosters[0]
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_three_hop_counts_between_distant_giants_are_exact(low_bar, seed):
+    draw, linked = np.random.default_rng(seed), np.zeros((400, 400), int)
+    for hub in range(0, 400, 50):
+        linked[hub, draw.integers(hub, min(hub + 60, 400), 70)] = 1
+    linked[tuple(draw.integers(400, size=(2, 200)))] = linked[0, 50] = linked[0, 200] = 1
+    linked = (linked | linked.T) * (1 - np.eye(400, dtype=int))
+    two = linked @ linked
+    three = two @ linked
+    allowed = (20 * two + three) * (1 - linked - np.eye(400))
+    friends = edges_of(low_bar, np.argwhere(linked).tolist())
+    k = 60 if seed else 5
+    assert rows(three_hops.recommend_three_hop_paths(friends, k)) == [
+        (user, rank, candidate, two[user, candidate], three[user, candidate])
+        for user, own in enumerate(allowed)
+        for rank, candidate in enumerate(np.argsort(-own, kind="stable")[:k], 1)
+        if own[candidate]
+    ]
+
+
 def test_excluding_friends_starts_no_job(spark):
     spark.sparkContext.setJobGroup("excluding", "")
     edges = edges_of(spark, SOCIAL)
@@ -249,6 +314,22 @@ def test_a_search_sends_only_its_frontier(spark, monkeypatch):
     assert moved == [7, 49, 0]
 
 
+def test_cores_send_only_the_estimates_that_fell(spark, monkeypatch):
+    moved, send = [], Routes.send
+
+    def counted(routes, state):
+        sent = send(routes, state)
+        if is_own_call():
+            moved.append(sent.count() - 21)
+        return sent
+
+    monkeypatch.setattr(Routes, "send", counted)
+    friends = graph.friendships(edges_of(spark, [*combinations(range(20), 2), (0, 20)]))
+    cores = propagation.core_numbers(friends)
+    assert rows(cores.groupBy("core_number").count()) == [(1, 1), (19, 20)]
+    assert moved == [382, 20, 0]
+
+
 def test_long_chains_take_few_passes(spark):
     ring, tail = [*range(12_000), 0], [0, *range(20_000, 23_000)]
     edges = edges_of(spark, [*pairwise(ring), *pairwise(tail), (-1, -2)])
