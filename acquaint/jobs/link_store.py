@@ -53,7 +53,15 @@ class LinkStore:
         """Both arcs of every pair that ``version`` wrote to, with ``was_present`` before it."""
         written = self.arcs.changes(version)
         both = written.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct()
-        return self.arcs.read(version, matching=both).selectExpr(
+        return self.before_and_after(version, both)
+
+    def changed_listers(self, version: int) -> DataFrame:
+        """Every ``src`` that gained or lost an arc in ``version``."""
+        return self.arcs.changes(version).where("flipped_in IS NOT NULL").select("src").distinct()
+
+    def before_and_after(self, version: int, matching: DataFrame) -> DataFrame:
+        """The arcs with the keys in ``matching``, with ``was_present`` before ``version``."""
+        return self.arcs.read(version, matching=matching).selectExpr(
             "*", f"present != (flipped_in <=> {version}) AS was_present"
         )
 

@@ -18,13 +18,16 @@ from acquaint.sources.scans import (
     parse_integer_edges,
     rejected_lines,
 )
+from acquaint.sources.tables import literal_table
 from acquaint.sources.versioned import AppendTable, CounterTable, UpsertTable
 from acquaint.streaming.base import StreamJob
-from acquaint.walks.stationary import normalized, settle
+from acquaint.walks.stationary import drift, normalized, settle
 from acquaint.walks.steps import DEFAULT_SHARE
 
 FRIENDSHIP_SCHEMA = "a bigint, b bigint, was_confirmed boolean, last_event_time timestamp"
 FRIEND_SCHEMA = "src bigint, dst bigint, are_friends boolean"
+LEDGER_SCHEMA = "settled_in bigint, drift double"
+SETTLED_SCHEMA = "node bigint, user_id bigint, visits double, score double"
 
 
 class EdgeFileIngest(StreamJob):
@@ -158,8 +161,11 @@ class MutualFriendCounts(ConfirmedFriendships):
 class PageRankScores(StreamJob):
     """Keeps the targets' personalised PageRank within ``tolerance`` while links change.
 
-    Each batch iterates on from the previous scores, so a small change needs few steps. Only
-    scores above the tolerance are published, which leaves out vertices no longer reachable.
+    Scores are settled to half the tolerance, and the other half is left for drift. A batch reads
+    only the scores and the arcs of the users whose lists it changes, and adds a proven bound on
+    its effect to the ``ledger``. Only when that half is spent is the whole graph read, and the
+    walk then iterates on from the settled scores. Only scores above the tolerance are published,
+    which leaves out vertices no longer reachable.
     """
 
     def __init__(
@@ -173,7 +179,7 @@ class PageRankScores(StreamJob):
         super().__init__(edges.sparkSession, output)
         self._targets, self._tolerance, self._restart = targets, tolerance, restart
         self.links = LinkStore(self.spark, output)
-        self.visits = AppendTable(self.spark, f"{output}/visits", VISITS_SCHEMA)
+        self.ledger = AppendTable(self.spark, f"{output}/ledger", LEDGER_SCHEMA)
         self.scores = AppendTable(self.spark, f"{output}/scores", VISITS_SCHEMA)
         self.links.start_from(edges)
 
@@ -187,11 +193,40 @@ class PageRankScores(StreamJob):
         return self.scores.changes(self.scores.versions()[-1])
 
     def _publish(self, version: int) -> None:
-        if not self.visits.has(version):
-            start = self.visits.changes(version - 1) if self.visits.has(version - 1) else None
-            graph = checkpoint(self.links.current(version).select(*ARC))
-            # Two distributions differ on any one vertex by at most half their total difference.
-            *_, last = settle(graph, self._targets, 2 * self._tolerance, self._restart, start)
-            self.visits.write(version, last.visits)
-        scores = normalized(self.visits.changes(version))
+        if not self.ledger.has(version):
+            entry = literal_table(self.spark, LEDGER_SCHEMA, [self._ledger_entry(version)])
+            self.ledger.write(version, entry)
+        settled_in = self.ledger.changes(version).first()["settled_in"]
+        is_fresh = settled_in == version
+        scores = self._settled(version).read() if is_fresh else self.scores.changes(version - 1)
         self.scores.write(version, scores.where(f"score > {double(self._tolerance)}"))
+
+    def _ledger_entry(self, version: int) -> dict[str, float]:
+        """Account for a version's drift, or settle the scores again if there is too much.
+
+        Two distributions differ on any one vertex by at most half their total difference, so the
+        settled error and the drift may each reach the tolerance in total.
+        """
+        start = None
+        if self.scores.has(version - 1):
+            settled_in, spent = self.ledger.changes(version - 1).first()
+            settled = self._settled(settled_in)
+            listers = self.links.changed_listers(version).toDF("node")
+            held = checkpoint(settled.read(matching=listers))
+            lists = self.links.before_and_after(version, held.selectExpr("node AS src").distinct())
+            spent += drift(held, lists, self._restart)
+            if spent <= self._tolerance:
+                return {"settled_in": settled_in, "drift": spent}
+            start = settled.read().selectExpr("user_id", "node", "visits AS score")
+        if not self._settled(version).has(0):
+            graph = checkpoint(self.links.current(version).select(*ARC))
+            *_, last = settle(
+                graph, self._targets, self._tolerance, self._restart, start, by_residual=True
+            )
+            self._settled(version).write(0, normalized(last.visits.selectExpr("*", "score visits")))
+        return {"settled_in": version, "drift": 0.0}
+
+    def _settled(self, version: int) -> UpsertTable:
+        """All scores as ``version`` settled them, in buckets by vertex."""
+        path = f"{self.output}/settled/{version}"
+        return UpsertTable(self.spark, path, SETTLED_SCHEMA, ["node", "user_id"], bucketed=True)

@@ -67,6 +67,7 @@ def settle(
     tolerance: float,
     restart: float = DEFAULT_SHARE,
     start: DataFrame | None = None,
+    by_residual: bool = False,
 ) -> Iterator[Progress]:
     """Iterate personalised PageRank, yielding progress, until its error is within ``tolerance``.
 
@@ -75,6 +76,9 @@ def settle(
     Each step shrinks the distance to the fixed point by ``1 - restart``, so the change that a
     stage observes proves a bound on the error. ``start`` may be any earlier ``visits``, also those
     of an older graph; the closer they are, the fewer steps follow.
+
+    With ``by_residual`` the last stage is a single step. Its bound then also holds on a changed
+    graph, once the ``drift`` of the change is added.
     """
     if not (0 < restart < 1 and 0 < tolerance < 1):
         raise ValueError("restart and tolerance must lie strictly between 0 and 1")
@@ -97,16 +101,31 @@ def settle(
             error = 2 * _relative_change(packs, before, state) * shrink / (1 - shrink)
             release(before)
             yield Progress(packs.unpack(state), error)
-            if error <= tolerance:
+            if error <= tolerance and (steps == 1 or not by_residual):
                 return
-            steps = min(STAGE_STEPS, _steps_needed(error, tolerance, restart))
+            steps = min(STAGE_STEPS, _steps_needed(max(error, tolerance), tolerance, restart))
+
+
+def drift(scores: DataFrame, lists: DataFrame, restart: float = DEFAULT_SHARE) -> float:
+    """The most that a change of links adds to the total error of any user's ``scores``.
+
+    ``lists`` is ``(src, was_present, present)`` for all arcs of the vertices whose arcs changed.
+    One step sends a share of such a vertex's score elsewhere, which counts where it leaves and
+    where it arrives. The later steps multiply that by ``1 / restart`` at most, and normalising
+    at most doubles it.
+    """
+    longer = "greatest(count_if(was_present), count_if(present))"
+    rerouted = F.expr(f"1 - try_divide(count_if(was_present AND present), {longer}) AS rerouted")
+    changed = lookup(scores, lists.groupBy(F.col("src").alias("node")).agg(rerouted), ["node"])
+    moved = changed.groupBy("user_id").agg(F.expr("sum(score * rerouted) AS mass"))
+    return 4 * (1 - restart) / restart * (moved.agg(F.max("mass")).first()[0] or 0.0)
 
 
 def normalized(visits: DataFrame) -> DataFrame:
     """Scale each user's scores so that they sum to 1."""
     totals = visits.groupBy("user_id").agg(F.expr("sum(score) AS total"))
-    scaled = lookup(visits, totals, ["user_id"])
-    return scaled.selectExpr("user_id", "node", "score / total AS score")
+    scaled = lookup(visits, totals, ["user_id"]).withColumn("score", F.expr("score / total"))
+    return scaled.select(*visits.columns)
 
 
 def _steps_needed(error: float, tolerance: float, restart: float) -> int:

@@ -3,6 +3,7 @@
 import os
 from datetime import timedelta
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -177,3 +178,24 @@ def test_pagerank_forgets_what_is_no_longer_reachable(either_strategy, tmp_path)
     assert rows(job.result(), "node") == [(1,), (2,), (3,)]
     scores = dict(rows(job.catch_up(feed), "node", "score"))
     assert scores == pytest.approx({1: 2 / 3, 3: 1 / 3}, abs=0.01)
+
+
+def test_pagerank_reads_the_graph_only_once_distant_changes_add_up(spark, tmp_path, monkeypatch):
+    arcs = [(n, n + 1) for n in range(12)] + [(20, 21)]
+    job = graph.PageRankScores(
+        timed_edges(spark, arcs), users_of(spark, [0]), str(tmp_path), tolerance=0.01, restart=0.5
+    )
+    job.result()
+    whole_reads, current = [], job.links.current
+    monkeypatch.setattr(job.links, "current", lambda n: whole_reads.append(n) or current(n))
+    for version, (src, dst) in enumerate([(20, 0), (7, 15), (8, 16), (11, 0), (0, 17)], 1):
+        job.apply(version, link_events(spark, [f"add {src}>{dst} at {version}"]))
+        arcs.append((src, dst))
+        shares = np.zeros((22, 22))
+        shares[tuple(np.transpose(arcs))] = 1
+        shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
+        visits = np.linalg.inv(np.eye(22) - shares / 2)[0]
+        exact, found = visits / visits.sum(), dict(rows(job.result(), "node", "score"))
+        assert set(np.flatnonzero(exact > 0.02)) <= set(found)
+        assert found == pytest.approx({node: exact[node] for node in found}, abs=0.01)
+    assert whole_reads == [3, 5]
