@@ -343,9 +343,9 @@ def test_distances_along_long_chains_take_few_steps(spark, monkeypatch):
     ring, tail = [*range(1_000), 0], [0, *range(5_001, 6_001)]
     edges = edges_of(spark, [*pairwise(ring), *pairwise(tail), *pairwise([-1, -2, -3, -1])])
     steps, send = [], Routes.send
-    monkeypatch.setattr(Routes, "send", lambda *arguments: steps.append(1) or send(*arguments))
+    monkeypatch.setattr(Routes, "send", lambda *given: steps.append(is_own_call()) or send(*given))
     found = propagation.degrees_of_separation(graph.friendships(edges), users_of(spark, [500]))
-    assert len(steps) <= 6
+    assert 0 < sum(steps) <= 6
     assert rows(found, "node", "hops", "first_friend_id") == [
         *((node, 500 - node, 499) for node in range(500)),
         *((node, node - 500, 501) for node in range(501, 1_000)),
