@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acquaint.plans.joins import fan_out, lookup
+from acquaint.plans.joins import fan_out
 from acquaint.plans.lineage import observed
 from acquaint.plans.ordering import leading_rows, top_per_group
 from acquaint.plans.sizes import Measured, measure
@@ -53,7 +53,7 @@ class HubGroups:
         widest = "sort_array(collect_list(struct(groups, via)), false)"
         leading = f"filter({widest}, (hub, place) -> hub.groups > {least} * pow(2, place)).via"
         self._groups = measure(
-            lookup(entries, spread, ["via"])
+            fan_out(entries, spread, ["via"])
             .groupBy("own", "is_user", "size")
             .agg(F.expr(f"sort_array({leading}) AS leaders"))
         )
@@ -65,11 +65,11 @@ class HubGroups:
 
         met = self._meetings().selectExpr("hubs", "theirs AS hub_set", "true AS is_whole")
         wanted = asks.groupBy(*crowd).agg(F.expr("max(depth) AS depth"))
-        wanted = wanted.join(met.union(self._subsets("is_user").drop("size")), "hubs")
+        wanted = fan_out(wanted, met.union(self._subsets("is_user").drop("size")), ["hubs"])
         heads = top_per_group(self._candidates, ["theirs"], self._tie_order, deepest).drop("rank")
         whole = self._groups.frame.where("NOT is_user").selectExpr("own", "own", "true")
         listings = self._subsets("NOT is_user").drop("size").union(whole).toDF("theirs", *roster)
-        rosters = heads.join(listings, "theirs")
+        rosters = fan_out(heads, listings, ["theirs"])
 
         found = (
             leading_rows(wanted, rosters, roster, self._tie_order, deepest=deepest)

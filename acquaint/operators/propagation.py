@@ -30,7 +30,7 @@ def label_propagation(friends: DataFrame, iterations: int = 15) -> DataFrame:
             labels = tally.groupBy("node").agg(F.expr("min(struct(-count, label)).label AS label"))
             if iteration % STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
                 labels = store(labels)
-    return lookup(labels, labels.groupBy("label").count(), ["label"]).selectExpr(
+    return fan_out(labels, labels.groupBy("label").count(), ["label"]).selectExpr(
         "node AS user_id", "label AS community_id", "count AS community_size"
     )
 
@@ -107,7 +107,8 @@ def _contracted_chains(friends: Measured, users: Measured) -> tuple[DataFrame, D
     inner = measure(lookup(inner, users, ["user_id"], "left_anti"))
     marked = friends.frame
     for end, mark in (("src", "from_chain"), ("dst", "is_open")):
-        marked = lookup(marked, inner.view(f"user_id AS {end}", f"true AS {mark}"), [end], "left")
+        marks = inner.view(f"user_id AS {end}", f"true AS {mark}")
+        marked = fan_out(marked, marks, [end], how="left")
     start, end = ["src", "first", "from_chain"], ["dst", "last", "is_open"]
     marked = marked.fillna(False).selectExpr("*", "dst AS first", "src AS last")
     marked = checkpoint(marked.selectExpr(*start, *end, "1L AS length"))
@@ -174,11 +175,11 @@ def _toppled(links: DataFrame, estimates: DataFrame) -> DataFrame:
     connected stretch of such users goes down as a whole once any of them has.
     """
     taut = measure(estimates.where("had_no_slack").select("node", "before"))
-    within = lookup(links, taut.view("node AS src", "before AS scope"), ["src"])
-    within = lookup(within, taut.view("node AS dst", "before AS scope"), ["dst", "scope"])
+    within = fan_out(links, taut.view("node AS src", "before AS scope"), ["src"])
+    within = fan_out(within, taut.view("node AS dst", "before AS scope"), ["dst", "scope"])
     stretches = component_roots(within.selectExpr("scope", "src AS a", "dst AS b").where("a < b"))
     rooted = checkpoint(estimates.join(stretches, "node", "left"))
     falling = rooted.where("estimate < before").selectExpr("root", "true AS falls").distinct()
-    return lookup(rooted, falling, ["root"], "left").selectExpr(
+    return fan_out(rooted, falling, ["root"], how="left").selectExpr(
         "node", "if(falls, least(estimate, before - 1), estimate) AS estimate", "before", "heard"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
 from acquaint.functions.scores import is_finite
-from acquaint.plans.joins import lookup
+from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import Order, positions, top_per_group
 
@@ -52,10 +52,10 @@ def score_percentiles(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     ranked = checkpoint(sort_by_score(scores, by))
     totals = ranked.groupBy(*by).agg(F.expr("count(*) AS total"))
     above = ranked.groupBy(*by, "score").agg(F.expr("min(rank) - 1 AS above"))
-    shares = lookup(above, totals, by).selectExpr(
+    shares = fan_out(above, totals, by).selectExpr(
         *by, "score", "(total - above) / total AS share_at_or_below"
     )
-    return lookup(ranked, shares, [*by, "score"]).select(*ranked.columns, "share_at_or_below")
+    return fan_out(ranked, shares, [*by, "score"]).select(*ranked.columns, "share_at_or_below")
 
 
 def in_rank_order(column: str) -> str:

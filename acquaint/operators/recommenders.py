@@ -44,7 +44,7 @@ def recommend_connectors(
     scores = out_degree(listings).where("degree > 1")
     scores = scores.selectExpr("src AS candidate_id", "degree - 1 AS score")
     unanswered = listings.where("NOT listed_back").select("dst", "src").toDF(*PAIR)
-    scored = lookup(_served(unanswered, users), scores, ["candidate_id"])
+    scored = fan_out(_served(unanswered, users), scores, ["candidate_id"])
     return top_k_per_user(scored, k).select(*RECOMMENDATION)
 
 
@@ -95,7 +95,8 @@ def recommend_adamic_adar(
     friends = measure(friends)
     weights = out_degree(friends.frame).where("degree > 1")
     weights = weights.selectExpr("src AS via", "1 / ln(degree) AS weight")
-    reach = lookup(_served(friends.frame.toDF("user_id", "via"), _users(targets)), weights, ["via"])
+    firsts = _served(friends.frame.toDF("user_id", "via"), _users(targets))
+    reach = fan_out(firsts, weights, ["via"])
     found = Introductions(reach, _as_members(friends), _as_pairs(friends))
     return found.best(k).select(*RECOMMENDATION, "n_mutual")
 
@@ -117,7 +118,7 @@ def recommend_with_fallback(edges: DataFrame, targets: DataFrame, k: int = DEFAU
 
     reach = friends.selectExpr("src AS user_id", "dst AS via", "1L AS weight")
     reach = lookup(reach, targets, ["user_id"], "left_semi")
-    members = lookup(friends.toDF("via", "candidate_id"), accounts, ["candidate_id"])
+    members = fan_out(friends.toDF("via", "candidate_id"), accounts, ["candidate_id"])
     introduced = Introductions(reach, members, listed).best(k).drop("rank", "score")
     asks = with_depth(targets.frame, listed.frame, k)
     popular = leading_rows(asks, accounts.frame, [], tie_order)

@@ -41,7 +41,8 @@ def fan_out(
     each side yield millions. A small ``right`` is broadcast, and ``left`` is partitioned by any
     ``spread_by`` so that a later aggregation on those columns needs no shuffle. A large one is
     first narrowed to the keys of ``left``, if those are few, and every crowded key is cut into
-    tiles that go to different tasks. ``left`` may be read twice.
+    tiles that go to different tasks, even one that is null or has no partner. ``left`` may be
+    read twice.
     """
     right = measure(right)
     if right.is_small:
@@ -85,7 +86,8 @@ def _crowded_keys(demand: DataFrame, right: DataFrame, on: Sequence[str]) -> Mea
     """The keys that fill more than a tile, with the number of strips to cut each side into."""
     tile, tasks = TILE_ROWS.of(right.sparkSession), task_count(right.sparkSession)
     supply = right.groupBy(*on).agg(F.expr("count(*) AS right_rows"))
-    crowded = demand.join(supply, list(on)).where(f"greatest(left_rows, right_rows) > {tile}")
+    sized = demand.join(supply, list(on), "left").fillna(1, ["right_rows"])
+    crowded = sized.where(f"greatest(left_rows, right_rows) > {tile}")
     strips = [f"int(least(ceil({side}_rows / {tile}), {tasks})) AS {side}_tiles" for side in SIDES]
     return measure(crowded.selectExpr(*on, *strips))
 
@@ -106,10 +108,15 @@ def _tiled_join(
 def _tiled(
     side: DataFrame, crowded: Measured, on: Sequence[str], own: str, other: str
 ) -> DataFrame:
-    """Put each row in one of its own side's strips and copy it to all of the other side's."""
+    """Put each row in one of its own side's strips and copy it to all of the other side's.
+
+    A row with a null in its key meets nobody, so it may go to any task.
+    """
     columns = [f"`{name}`" for name in side.columns]
+    has_null = " OR ".join(f"`{name}` IS NULL" for name in on)
+    strips = f"coalesce({own}_tiles, if({has_null}, {task_count(side.sparkSession)}, 1))"
     return lookup(side, crowded, on, "left").selectExpr(
         *columns,
-        f"int(pmod(xxhash64({', '.join(columns)}), coalesce({own}_tiles, 1))) AS {own}_tile",
+        f"int(pmod(xxhash64({', '.join(columns)}), {strips})) AS {own}_tile",
         f"explode(sequence(0, coalesce({other}_tiles, 1) - 1)) AS {other}_tile",
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from acquaint.arguments import require_share
 from acquaint.functions.scores import double, is_finite
 from acquaint.operators.graph import HAS_BOTH_IDS, arcs, distinct_users
-from acquaint.plans.joins import fan_out, lookup, with_each
+from acquaint.plans.joins import fan_out, with_each
 from acquaint.plans.sizes import Table, measure
 
 DEFAULT_SHARE = 0.2
@@ -31,7 +31,7 @@ def transitions(edges: DataFrame, weight: Column | None = None, stay: float = 0.
     rows = rows.where("strength > 0").where(is_finite("strength"))
     totals = measure(rows.groupBy("src").agg(F.expr("sum(strength) AS total")))
     merged = rows.groupBy("src", "dst").agg(F.expr("sum(strength) AS strength"))
-    moving = lookup(merged, totals, ["src"]).selectExpr(
+    moving = fan_out(merged, totals, ["src"]).selectExpr(
         "src", "dst", f"{double(1 - stay)} * (strength / total) AS share"
     )
     if not stay:

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -43,6 +44,17 @@ def users_of(spark: SparkSession, users: list[int], ids: str = "bigint") -> Data
     return targets.selectExpr(f"{ids}(user_id) AS user_id")
 
 
+def star(spark: SparkSession, leaves: int) -> DataFrame:
+    """The arcs by which the users from 1 to ``leaves`` list user 0."""
+    return spark.range(1, leaves + 1).selectExpr("id AS src", f"id DIV {leaves + 1} AS dst")
+
+
+def largest_share(table: DataFrame) -> float:
+    """The share of the rows that lies in the fullest partition."""
+    counts = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
 def rows(table: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of some or all columns."""
     return sorted(tuple(row) for row in table.select(*columns or "*").collect())

@@ -28,7 +28,7 @@ from acquaint.plans import joins, lineage, ordering, sizes
 from acquaint.plans.routes import Routes
 from acquaint.settings import BROADCAST_BYTES, HUB_DEGREE
 from acquaint.sources.tables import read_table
-from tests.frames import SOCIAL, edges_of, lists, parse_arcs, rows, users_of
+from tests.frames import SOCIAL, edges_of, largest_share, lists, parse_arcs, rows, star, users_of
 from tests.stops import link_events
 
 
@@ -41,15 +41,6 @@ def plan_of(capsys):
     return explain
 
 
-def largest_share(frame) -> float:
-    counts = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(counts) / sum(counts)
-
-
-def star(spark, leaves: int):
-    return spark.range(1, leaves + 1).selectExpr("id AS src", f"id DIV {leaves + 1} AS dst")
-
-
 def test_common_friends_around_a_hub_with_a_billion_pairs(spark):
     recs = lineage.checkpoint(recommenders.recommend_common_friends(star(spark, 32_000), k=2))
     assert recs.count() == 64_000
