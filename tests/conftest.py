@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +13,7 @@ from acquaint import settings
 from acquaint.session import build_session
 from tests.cases import Case, Outcome
 from tests.comparison import connect
+from tests.losses import ExecutorLosses
 from tests.odd_tables import odd_tables, write_tables
 
 # Limits so low that tiny tables take the paths meant for huge ones.
@@ -104,11 +105,21 @@ def outcome(
     return Outcome(case, running_cases[case].result(), connect(data_dirs[case.data]))
 
 
+@pytest.fixture
+def losses(
+    spark: SparkSession, running_cases: dict[Case, Future], monkeypatch: pytest.MonkeyPatch
+) -> ExecutorLosses:
+    """Lose the executor after every stored table. That hits all queries, so none may be running."""
+    wait(running_cases.values())
+    return ExecutorLosses(spark, monkeypatch)
+
+
 @pytest.fixture(autouse=True)
 def _start_cases_early(running_cases: dict[Case, Future]) -> None:
     """Let the cases run while the tests that come before them do."""
 
 
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
-    """Run the tests that wait for a case last."""
-    items.sort(key=lambda item: "outcome" in getattr(item, "fixturenames", ()))
+    """Run the tests that wait for a case late, and those that wait for all cases last."""
+    for fixture in ("outcome", "losses"):
+        items.sort(key=lambda item, name=fixture: name in getattr(item, "fixturenames", ()))
