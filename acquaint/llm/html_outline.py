@@ -7,6 +7,7 @@ own: its text belongs to the node around it.
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import lru_cache
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import xxhash
 
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?=[^A-Za-z]))[^>]*>?"""
     r"""|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
     re.DOTALL,
 )
@@ -24,11 +25,12 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
+SCRIPT_MARK = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.IGNORECASE)
 
 # The kinds of HTML element.
 RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
-    for tag in "iframe noembed noframes noscript script style textarea title".split()
+    for tag in "iframe noembed noframes noscript style textarea title".split()
 }
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -37,18 +39,22 @@ BLOCKS = FLOW | set(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup "
     "legend main menu nav ol section summary table td tfoot th ul".split()
 )
+CELLS, ROW_GROUPS = {"caption", "td", "th"}, {"tbody", "tfoot", "thead"}
+LIST_BOUNDS = BLOCKS - {"address", "div", "p"}
+NEVER_NESTED = {"a", "button"}
+
+# The open elements that a start tag ends, and those beyond which it does not look for them.
 IMPLIED_ENDS = {
-    "li": {"p", "li"},
-    "dd": {"p", "dd", "dt"},
-    "dt": {"p", "dd", "dt"},
-    "td": {"p", "td", "th"},
-    "th": {"p", "td", "th"},
-    "tr": {"p", "td", "th", "tr"},
+    "li": ({"li"}, LIST_BOUNDS),
+    **dict.fromkeys(["dd", "dt"], ({"dd", "dt"}, LIST_BOUNDS)),
+    **dict.fromkeys(["td", "th"], (CELLS, {"table"})),
+    "tr": (CELLS | {"tr"}, {"table"}),
+    **dict.fromkeys(ROW_GROUPS, (CELLS | {"tr"} | ROW_GROUPS, {"table"})),
 }
 
 # The elements, ARIA roles and words in class names that announce something other than an article.
 FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "aside audio button canvas datalist dialog footer label menu nav object select svg template "
     "video".split()
 )
 FURNITURE_ROLES = set(
@@ -62,6 +68,9 @@ FURNITURE_WORDS = set(
 )
 STORY_WORDS = {"article", "entry", "post", "story"}
 
+# End tags that count even inside a table, lest an unclosed one in a menu swallow the article.
+FIRM_ENDS = FURNITURE_TAGS | {"article", "form", "header", "main", "table"}
+
 # Class names that describe a state or a topic rather than what the element is.
 MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
@@ -115,6 +124,8 @@ def outline_of(host: str, html: str) -> Outline:
             builder.close(tag)
         elif tag in VOID or is_empty:
             builder.separate(tag)
+        elif tag == "script":
+            place = _script_end(html, place)
         elif tag in RAW_TEXT_ENDS:
             place = RAW_TEXT_ENDS[tag].search(html, place).start()
         else:
@@ -129,6 +140,23 @@ def hash_of(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
+def _script_end(html: str, place: int) -> int:
+    """Where a script ends. Within a comment it may write another, whose end tag is not its own."""
+    is_commented = is_nested = False
+    for mark in SCRIPT_MARK.finditer(html, place):
+        if mark[0] == "<!":
+            is_commented = True
+        elif mark[0] == "-->":
+            is_commented = is_nested = False
+        elif not mark[0].startswith("</"):
+            is_nested = is_commented
+        elif is_nested:
+            is_nested = False
+        else:
+            return mark.start()
+    return len(html)
+
+
 class _Open(NamedTuple):
     """An open element, the node that takes its text, and the depth of the innermost open block."""
 
@@ -166,8 +194,9 @@ class _Builder:
         """Open an element, after closing those that it ends by implication."""
         if tag in BLOCKS:
             self._end_block()
-            while self._stack[self._stack[-1].block].tag in IMPLIED_ENDS.get(tag, ("p",)):
-                self._close_from(self._stack[-1].block)
+            self._close_implied(tag)
+        elif tag in NEVER_NESTED and self._depths[tag]:
+            self.close(tag)
         around, depth = self._stack[-1], len(self._stack)
         label, role = _described(tag, attributes, around.in_section)
         self.outline.nodes[around.node].children.append(label)
@@ -181,11 +210,30 @@ class _Builder:
         self._depths[tag].append(depth)
 
     def close(self, tag: str) -> None:
-        """Close the innermost such element. An inline one never closes a block inside it."""
+        """Close the innermost such element, or heading of any level.
+
+        An inline element never closes a block inside it, and only a firm end closes a table.
+        """
         self.separate(tag)
-        depths, is_inline = self._depths[tag], tag not in BLOCKS and tag not in FURNITURE_TAGS
-        if depths and (not is_inline or depths[-1] > self._stack[-1].block):
-            self._close_from(depths[-1])
+        depth, bound = len(self._stack) - 1, 0
+        if tag != self._stack[-1].tag:
+            depth = self._innermost(HEADINGS if tag in HEADINGS else [tag])
+            if tag not in FIRM_ENDS:
+                bound = self._innermost(["table"]) if tag in BLOCKS else self._stack[-1].block
+        if depth > bound:
+            self._close_from(depth)
+
+    def _close_implied(self, tag: str) -> None:
+        ended, bounds = IMPLIED_ENDS.get(tag, ((), ()))
+        while ended and (depth := self._innermost(ended)) and depth >= self._innermost(bounds):
+            self._close_from(depth)
+        around = self._stack[self._stack[-1].block].tag
+        if around == "p" or (around in HEADINGS and tag in HEADINGS):
+            self._close_from(self._stack[-1].block)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or 0."""
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
     def _is_layout(self, tag: str, label: str, role: Role) -> bool:
         if self._depths["pre"] or self._depths["code"]:

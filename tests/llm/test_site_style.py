@@ -1,6 +1,7 @@
 """Main texts of made-up sites, whose articles are known."""
 
 import math
+import random
 
 import pytest
 
@@ -56,6 +57,42 @@ def test_a_lone_page_is_judged_by_its_markup(html, text):
     assert Pruning().main_text(outline_of("", html), {}) == text
 
 
+@pytest.mark.parametrize(
+    "broken",
+    [
+        "a <!-->b",
+        "a <!--->b",
+        "a <!-- note --!>b",
+        "a </ x></>b",
+        "a<h2 class=ad>Buy</h3>b",
+        "a<h2 class=ad>Buy<h3>b</h3>",
+        "<a class=share href=/s>Share<a href=/t>a</a> b",
+        "a <button>Like<button>Print</button> b",
+        "a <datalist><option>choice</datalist> b",
+        "<ul><li class=ad><div>Buy<li>a</ul>b",
+        "<ul><li class=ad><ul><li>Buy<li>now</ul>and save<li>a</ul>b",
+        "<table><thead class=nav><tr><td>Home<tbody><tr><td>a</table>b",
+        "<table><tr><td class=ad><div>Buy<td>a</table>b",
+        "a<div class=ad><table><tr><td>Buy</div><td>now</table></div>b",
+        "a<nav><table><tr><td>Home</nav>b",
+        "a <script><!-- write('<script>x()</script>'); y() //--></script>b",
+        "a <script><!-- x()</script>b<script>write('<script>')</script>",
+    ],
+)
+def test_broken_markup_neither_loses_the_article_nor_lets_furniture_in(broken):
+    outline = outline_of("", f"<article><h1>T</h1>{broken}<p>end</article>")
+    assert Pruning().main_text(outline, {}) == "T a b end"
+
+
+def test_no_tangle_of_plain_tags_loses_or_reorders_a_word():
+    tags = "a b dd div dl dt h1 h2 li p pre span table tbody td th tr ul".split()
+    for seed in range(500):
+        draw = random.Random(seed)
+        marks = [f"<{draw.choice(['', '', '/'])}{draw.choice(tags)}>" for _ in range(40)]
+        outline = outline_of("", "".join(f"{mark} {n} " for n, mark in enumerate(marks)))
+        assert " ".join(text for _, text in outline.blocks) == " ".join(map(str, range(40)))
+
+
 def test_importances_are_entropies_over_the_distinct_pages_of_a_host(spark):
     bodies = ["<p>same<p>a", "<p>same<p>b", "<p>c", "<h2>d</h2>", "<p>c"]
     entries = [("http://a.org/", f"<div class=top>t</div><div>{body}</div>") for body in bodies]
