@@ -9,11 +9,13 @@ whether it is of B, and whether a token of the other side starts at the same byt
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
+from unicodedata import ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ BEGINS_SOLID = ~np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0x
 # Bytes of new words that are encoded as one text.
 BYTES_AT_ONCE = 1 << 13
 
+# A letter or digit before a tab, a line end or punctuation. No token of A holds both.
+SEAM = re.compile(r"[^\W_][\t\n\r!-/:-@\[-`{-~、。！，：；？]")
+
 # What a process spends on remembering aligned words, and what an entry costs beside its content.
 # A full memo is kept until so many times its size has passed it by, and is then begun afresh.
 MEMO_BYTES = 128 << 20
@@ -61,7 +66,8 @@ class Aligner:
     """Encodes a space and a text by A, and the text by B, which adds the space itself.
 
     Neither side may merge a word with the space after it. So a text is cut before every lone
-    space, and a word is encoded once however often it occurs.
+    space, and a word is encoded once however often it occurs. A long text without spaces, such as
+    Chinese or minified code, is encoded in stretches between which no token of either side can lie.
     """
 
     def __init__(self, pair: TokenizerPair):
@@ -85,6 +91,9 @@ class Aligner:
             if len(side) > ID_LIMIT or max(map(len, side)) >= SIZE_LIMIT:
                 raise ValueError(f"at most {ID_LIMIT} tokens of under {SIZE_LIMIT} bytes fit")
         self._a_bytes, self._b_bytes = pa.array(a_bytes), pa.array(b_bytes)
+        spellings = [added["content"] for added in spec["added_tokens"]]
+        spellings += [piece.decode(errors="ignore") for piece in b_bytes]
+        self._bridged = set(SEAM.findall(" ".join(spellings)))
         self._memo: dict[bytes, bytes] = {}
         self._offered_bytes = 0
 
@@ -114,7 +123,9 @@ class Aligner:
         """Words go together, unless white space at an end could merge with a neighbour."""
         together = []
         for word in words:
-            if word[-1] > SPACE and BEGINS_SOLID[word[1]]:
+            if len(word) > BYTES_AT_ONCE:
+                yield word, self._align_long(word.decode())
+            elif word[-1] > SPACE and BEGINS_SOLID[word[1]]:
                 together.append(word)
             else:
                 yield word, self._align_run([word])[0]
@@ -122,6 +133,25 @@ class Aligner:
         for first, last in pairwise([*np.flatnonzero(np.diff(batches, prepend=-1)), len(batches)]):
             yield from zip(together[first:last], self._align_run(together[first:last]))
 
+    def _align_long(self, word: str) -> bytes:
+        """Each stretch is encoded after the character before it, which takes B's added space."""
+        start, parts = 0, []
+        while start < len(word):
+            end = self._next_seam(word, start + BYTES_AT_ONCE)
+            lead = [f" {word[start - 1]}".encode()] if start else []
+            parts.append(self._align_run([*lead, word[start:end].encode()])[-1])
+            if not parts[-1]:
+                return b""
+            start = end
+        return b"".join(parts)
+
+    def _next_seam(self, word: str, start: int) -> int:
+        """Only letters of long standing count, since the libraries may not know newer ones."""
+        for seam in SEAM.finditer(word, start):
+            if seam[0] not in self._bridged and ucd_3_2_0.category(seam[0][0])[0] in "LN":
+                return seam.start() + 1
+        return len(word)
+
     def _align_run(self, words: list[bytes]) -> list[bytes]:
         """The alignment of each word, from encoding them as one text."""
         data = b"".join(words)

@@ -80,6 +80,28 @@ def test_what_the_memo_holds_changes_nothing(pair, texts, monkeypatch):
     assert one_by_one[::2] == one_by_one[1::2] == together
 
 
+def test_cutting_unspaced_texts_at_every_seam_changes_nothing(pair, monkeypatch):
+    draw = random.Random(1)
+    fragments = [*(own for own in FRAGMENTS if own != " "), *"。，_²ー-/'", "'ll", "\U00031350"]
+    texts = ["".join(draw.choices(fragments, k=draw.randint(1, 40))) for _ in range(600)]
+    texts += ["one.two.un\u2581spellable.end", "\u2581one.two"]
+    whole = Aligner(pair).align(texts).to_pylist()
+    monkeypatch.setattr(token_spans, "BYTES_AT_ONCE", 1)
+    assert Aligner(pair).align(texts).to_pylist() == whole
+    assert all(whole[:-2]) and not any(whole[-2:])
+
+
+@pytest.mark.parametrize("unit", ["今日は晴れです。", '{"id":17,"ok":true},', "QUJD0123\n"])
+def test_a_long_unspaced_text_is_encoded_in_short_stretches(pair, monkeypatch, unit):
+    aligner, sizes, text = Aligner(pair), [], unit * 8_000
+    encode = aligner._align_run
+    monkeypatch.setattr(
+        aligner, "_align_run", lambda words: sizes.append(sum(map(len, words))) or encode(words)
+    )
+    assert aligner.align([text]).to_pylist() == encode([f" {text}".encode()])
+    assert max(sizes) < 4 * token_spans.BYTES_AT_ONCE
+
+
 @pytest.mark.parametrize("entries", [[], [None]], ids=["empty", "null"])
 def test_a_table_without_text_has_no_links(spark, pair, entries):
     aligned = align_tokens(numbered(spark, entries), pair)
