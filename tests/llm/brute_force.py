@@ -47,7 +47,7 @@ def pattern_report(text: str | None) -> tuple:
     """``(n_assign, n_access, n_hex, base_sha256)``."""
     text = text or ""
     found = {
-        "assign": [m.span(2) for m in re.finditer(ASSIGNMENT, ascii_lower(text)) if len(m[2]) >= 6],
+        "assign": [m.span() for m in re.finditer(ASSIGNMENT, ascii_lower(text)) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }

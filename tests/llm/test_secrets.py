@@ -1,10 +1,12 @@
 """Secret patterns against a plain version, and the tagger on secrets that no pattern fits."""
 
+import hashlib
 import random
 from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
 
+from acquaint.llm import queries
 from acquaint.llm.secret_patterns import bootstrap_examples, pattern_spans
 from acquaint.llm.secret_scan import find_secrets, redact_secrets, train_secret_tagger
 from tests.frames import rows
@@ -41,6 +43,15 @@ def test_patterns_match_leftmost_and_drop_short_matches(text, spans):
     assert pattern_spans(text) == spans
 
 
+def test_the_report_locates_an_assignment_from_its_name(spark, tmp_path):
+    docs = documents(spark, [(1, f'\U0001f600 Api_Key" : "{HEX}" token=short')])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:46,hex:14:46"
+    assert rows(queries.secret_spans(spark, str(tmp_path)).drop("spans")) == [
+        (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest())
+    ]
+
+
 def test_the_tagger_adds_what_no_pattern_fits(spark, tagger):
     texts = [f"{prose(1, 30)} {s.format(key)} {prose(2, 30)}" for s, key in UNPATTERNED.items()]
     found = by_id(find_secrets(numbered(spark, texts), tagger), "spans")
