@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
 from acquaint.operators.graph import confirmed_friendships, out_degree, with_self_arcs
+from acquaint.operators.propagation import label_propagation
 from acquaint.plans.joins import lookup
-from acquaint.plans.lineage import checkpoint
-from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
-from acquaint.plans.sizes import measure
+from acquaint.plans.lineage import Workspace, checkpoint, checkpoint_step, rolling
+from acquaint.plans.routes import Routes
+from acquaint.plans.sizes import Measured, measure
+from acquaint.settings import TILE_ROWS, tasks_for
 from acquaint.sources.tables import write_table
 
+# Steps of label propagation that find whose vectors to send from one task.
+GROUPING_ITERATIONS = 3
+
 
 def learn_embeddings(
     friends: DataFrame, dimensions: int = 32, iterations: int = 4, seed: int = 1
@@ -22,20 +27,24 @@ def learn_embeddings(
     little within a circle. Starting values shrink with the degree, so that no hub colours all.
     """
     require_positive(dimensions=dimensions, iterations=iterations)
-    links = measure(with_self_arcs(friends).drop("is_self"))
+    friends = checkpoint(friends)
+    links = with_self_arcs(friends).drop("is_self")
+    degrees = checkpoint_step(out_degree(links))
+    bundles = _bundles(friends, links, degrees)
     axes = [f"x{axis}" for axis in range(dimensions)]
-    vectors = out_degree(links.frame).selectExpr(
+    vectors = degrees.selectExpr(
         "src AS node", *(f"xxhash64({seed}, '{x}', src) / sqrt(degree) AS {x}" for x in axes)
     )
     means = [
         F.expr("count(*) - 1 AS degree"),
         *(F.expr(f"sum({x}) / count(*) AS {x}") for x in axes),
     ]
-    with Routes(links) as routes:
-        for iteration in range(1, iterations + 1):
-            vectors = routes.send(vectors.drop("degree")).groupBy("node").agg(*means)
-            if iteration % STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
-                vectors = checkpoint(vectors)
+    store, tasks = rolling(), tasks_for(friends.sparkSession, bundles.rows * dimensions // 2)
+    with Routes(bundles) as routes:
+        for _ in range(iterations):
+            gathered = routes.send(vectors.drop("degree")).repartition(tasks, "node")
+            copies = gathered.select(F.explode("receivers").alias("node"), *axes)
+            vectors = store(copies.groupBy("node").agg(*means))
     length = f"sqrt({' + '.join(f'{x} * {x}' for x in axes)})"
     return vectors.selectExpr("*", f"{length} AS length").selectExpr(
         "node AS user_id",
@@ -77,3 +86,23 @@ def run_embeddings(edges: DataFrame, truth: DataFrame, output: str) -> DataFrame
     embeddings = write_table(learn_embeddings(friends), f"{output}/embeddings")
     write_table(embedding_quality(embeddings, friends, truth), f"{output}/quality")
     return embeddings
+
+
+def _bundles(friends: DataFrame, links: DataFrame, degrees: DataFrame) -> Measured:
+    """``(src, dst, receivers)``: an arc from each user to their community, with whom they send to.
+
+    The members of a community have much the same friends, so most of what they send is added up
+    before it is shuffled. Long lists and large communities are cut into pieces of a tile.
+    """
+    tile = TILE_ROWS.of(friends.sparkSession)
+    with Workspace() as workspace:
+        long_lists = measure(degrees.where(f"degree > {tile}"))
+        piece = F.expr(f"pmod(xxhash64(dst), coalesce(degree, 0) DIV {tile} + 1) AS piece")
+        lists = lookup(links, long_lists, ["src"], "left").groupBy("src", piece)
+        lists = lists.agg(F.expr("collect_list(dst) AS receivers"))
+        labels = label_propagation(friends, GROUPING_ITERATIONS).withColumnRenamed("user_id", "src")
+        part = f"pmod(xxhash64(src), community_size DIV {tile} + 1)"
+        bundles = lists.join(labels, "src").selectExpr(
+            "src", f"xxhash64(community_id, {part}, piece) AS dst", "receivers"
+        )
+        return measure(bundles, workspace.keep)
