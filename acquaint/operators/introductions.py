@@ -15,6 +15,9 @@ So each user and each candidate *defers* their hubs:
 Nothing is capped or sampled: a hub that somebody does not defer is simply followed. A crowd of
 accounts with identical links may share more hubs than a row should carry, but such twins score
 alike for everyone, so paths are followed only to the first few of them.
+
+On a large graph, single paths are never shuffled. The candidates of a via travel to each user's
+task in bundles, and are unpacked, added up and ranked there.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
-from acquaint.settings import HUB_DEGREE
+from acquaint.settings import HOT_VERTEX_ARCS, HUB_DEGREE, TILE_ROWS, tasks_for
 
 # Every followed path carries the deferred hubs of its two ends, so their number is bounded.
 DEFERRED_HUBS = 64
@@ -43,11 +46,20 @@ DEFERRED_HUBS = 64
 # Deferring costs about as much as following this many paths per arc, so fewer are just followed.
 DEFERRING_COST = 4
 
+# The followed paths to expect per arc, for sizing the stage that adds them up.
+PATHS_PER_ARC = 8
+
 # Scores further apart than this are not tied after rounding.
 TIE_MARGIN = 10.0 ** (1 - RANKING_DECIMALS)
 
 TOTAL_WEIGHT = "aggregate(weights, 0D, (total, weight) -> total + weight)"
 
+PAIR_TOTALS = (
+    "sum(weight) + max(hub_weight) AS score",
+    "count(*) + max(hub_count) AS n_mutual",
+    "bigint(max(hub_count)) AS n_deferred",
+)
+
 
 class Introductions:
     """The two-step connections from users to candidates.
@@ -71,7 +83,7 @@ class Introductions:
         self._highest_first = F.desc("score") if is_count else highest_rounded()
 
         spark = reach.sparkSession
-        hubs = _hubs(reach, self._members.frame)
+        hubs = self._hubs = _hubs(reach, self._members.frame)
         hub_paths = hubs.frame.agg(F.sum("paths")).first()[0] if hubs.rows else 0
         self.has_hubs = hub_paths > DEFERRING_COST * self._members.rows
         if self.has_hubs:
@@ -100,8 +112,8 @@ class Introductions:
             return self._top(self.followed_pairs(), k)
 
         def best_followed() -> DataFrame:
-            paths = self._paths_around_hubs(self._without_spare_twins(k))
-            return checkpoint(self._top(self._allowed(self._per_pair(paths).drop("n_deferred")), k))
+            pairs = self._followed(self._without_spare_twins(k), "true", allowed_only=True)
+            return checkpoint(self._top(pairs.drop("n_deferred"), k))
 
         best, _ = run_together(self._reach.sparkSession, [best_followed, lambda: self._groups])
         # Users whose hubs together are worth less than their k-th best so far need not ask.
@@ -112,7 +124,7 @@ class Introductions:
 
     def followed_pairs(self, condition: str = "true") -> DataFrame:
         """Exact scores of the allowed pairs that meet ``condition`` and have a followed path."""
-        return self._allowed(self._followed(condition).drop("n_deferred"))
+        return self._followed(self._members.frame, condition, allowed_only=True).drop("n_deferred")
 
     def census(self) -> DataFrame:
         """``(n_mutual, n_pairs)`` over all unordered pairs of a symmetric graph, excluded or not.
@@ -120,7 +132,7 @@ class Introductions:
         All pairs are counted by their shared deferred hubs, and those with a followed path are
         then moved to their true count.
         """
-        entries = self._followed("user_id < candidate_id").selectExpr(
+        entries = self._followed(self._members.frame, "user_id < candidate_id").selectExpr(
             "stack(2, n_mutual, 1L, n_deferred, -1L) AS (n_mutual, n_pairs)"
         )
         if self.has_hubs:
@@ -143,6 +155,11 @@ class Introductions:
     def _groups(self) -> HubGroups:
         return HubGroups(self._user_hubs, self._candidate_hubs, self._candidate)
 
+    @cached_property
+    def _is_worth_bundling(self) -> bool:
+        """Bundling sorts all members, which pays on a large graph of which most is reached."""
+        return not self._members.is_small and 2 * self._reach.count() > self._members.rows
+
     def _offers(self, askers: DataFrame, k: int) -> DataFrame:
         asks = with_depth(askers, self._excluded.frame, k)
         return self._allowed(self._groups.offers(asks, self._highest_first))
@@ -162,36 +179,80 @@ class Introductions:
         kept = top_per_group(fingerprints, halves, self._candidate, k + 1)
         return lookup(members, kept.select("candidate_id"), ["candidate_id"], "left_semi")
 
-    def _followed(self, condition: str) -> DataFrame:
-        if self.has_hubs:
-            paths = self._paths_around_hubs(self._members.frame)
-        else:
-            paths = fan_out(self._reach, self._members, ["via"], ["user_id"])
-            paths = paths.selectExpr("*", "0 AS hub_weight", "0 AS hub_count")
-        return self._per_pair(paths.where(condition))
-
-    def _per_pair(self, paths: DataFrame) -> DataFrame:
-        return paths.groupBy("user_id", *self._candidate).agg(
-            F.expr("sum(weight) + max(hub_weight) AS score"),
-            F.expr("count(*) + max(hub_count) AS n_mutual"),
-            F.expr("bigint(max(hub_count)) AS n_deferred"),
+    def _followed(
+        self, members: DataFrame, condition: str, allowed_only: bool = False
+    ) -> DataFrame:
+        if self._is_worth_bundling:
+            return self._followed_in_bundles(members, condition, allowed_only)
+        described = self._with_hubs(members) if self.has_hubs else self._members
+        paths = self._paths(described, self._candidate).where(condition)
+        pairs = paths.groupBy("user_id", *self._candidate).agg(*map(F.expr, PAIR_TOTALS))
+        return self._allowed(pairs) if allowed_only else pairs
+
+    def _followed_in_bundles(
+        self, members: DataFrame, condition: str, allowed_only: bool
+    ) -> DataFrame:
+        """An excluded pair joins the paths as a bundle without a weight."""
+        traits = self._candidate[:-1]
+        tile = TILE_ROWS.of(members.sparkSession)
+        crowded = measure(members.groupBy("via").count().where(f"count > {tile}"))
+        members = self._with_hubs(members) if self.has_hubs else members
+        piece = F.expr(f"pmod(xxhash64(candidate_id), coalesce(count, 0) DIV {tile} + 1) AS piece")
+        bundles = (
+            lookup(members, crowded, ["via"], "left")
+            .groupBy(*members.drop("candidate_id").columns, piece)
+            .agg(F.expr("collect_list(candidate_id) AS bundle"))
+        )
+        sent = self._paths(bundles.drop("piece"), [*traits, "bundle"])
+        loads = self._loads(crowded)
+        if allowed_only:
+            barred = self._excluded.frame.selectExpr("user_id", "array(candidate_id) AS bundle")
+            sent = sent.unionByName(barred, allowMissingColumns=True)
+            loads = loads.union(barred.selectExpr("user_id", "1"))
+            if not self._allow_self:
+                condition = f"({condition}) AND user_id != candidate_id"
+        tasks = tasks_for(members.sparkSession, PATHS_PER_ARC * self._members.rows)
+        totals = [*(f"max({trait}) AS {trait}" for trait in traits), *PAIR_TOTALS]
+        return (
+            _unpacked_by_user(sent, loads, tasks)
+            .where(condition)
+            .groupBy("user_id", "lane", "candidate_id")
+            .agg(*map(F.expr, totals), F.expr("bool_or(weight IS NULL) AS is_barred"))
+            .where("NOT is_barred")
+            .select("user_id", *self._candidate, "score", "n_mutual", "n_deferred")
         )
 
-    def _paths_around_hubs(self, members: DataFrame) -> DataFrame:
-        """The followed paths, each with the weight and number of the hubs both ends defer."""
+    def _loads(self, crowded: Measured) -> DataFrame:
+        """``(user_id, load)``: one per via, or the members of a crowded one that is followed."""
+        followed = crowded
+        if self.has_hubs:
+            followed = measure(lookup(crowded.frame, self._hubs, ["via"], "left_anti"))
+        loads = lookup(self._reach, followed, ["via"], "left")
+        loads = loads.selectExpr("user_id", "coalesce(count, 1) AS load")
+        if not self.has_hubs:
+            return loads
+        saturated = self._user_hubs.frame.where(f"size(hubs) = {DEFERRED_HUBS}")
+        return loads.union(saturated.selectExpr("user_id", f"{self._members.rows}L"))
+
+    def _with_hubs(self, members: DataFrame) -> DataFrame:
         members = lookup(members, self._candidate_hubs, self._candidate, "left")
-        members = members.selectExpr("*", "array_contains(theirs, via) IS TRUE AS deferred")
-        reach = lookup(self._reach, self._user_hubs, ["user_id"], "left").selectExpr(
-            "*",
-            "explode(if(array_contains(hubs, via), array(false), array(false, true))) AS deferred",
-        )
-        return fan_out(reach, members, ["via", "deferred"], ["user_id"]).selectExpr(
-            "user_id",
-            *self._candidate,
-            "weight",
-            f"{SHARED_WEIGHT} AS hub_weight",
-            f"{SHARED_COUNT} AS hub_count",
-        )
+        return members.selectExpr("*", "array_contains(theirs, via) IS TRUE AS deferred")
+
+    def _paths(self, members: Table, ends: Sequence[str]) -> DataFrame:
+        """The followed paths, each with the weight and number of the hubs both ends defer."""
+        reach, keys, shared = self._reach, ["via"], ["0 AS hub_weight", "0 AS hub_count"]
+        if self.has_hubs:
+            reach = lookup(reach, self._user_hubs, ["user_id"], "left")
+            reach = lookup(reach, self._hubs.view("via", "true AS is_hub"), ["via"], "left")
+            follows_all = "is_hub AND array_contains(hubs, via) IS NOT TRUE"
+            reach = reach.selectExpr(
+                "* EXCEPT (is_hub)",
+                f"explode(if({follows_all}, array(false, true), array(false))) AS deferred",
+            )
+            keys.append("deferred")
+            shared = [f"{SHARED_WEIGHT} AS hub_weight", f"{SHARED_COUNT} AS hub_count"]
+        paths = fan_out(reach, members, keys, ["user_id"])
+        return paths.selectExpr("user_id", *ends, "weight", *shared)
 
     def _allowed(self, pairs: DataFrame) -> DataFrame:
         if not self._allow_self:
@@ -215,6 +276,25 @@ def with_depth(users: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _unpacked_by_user(sent: DataFrame, loads: DataFrame, tasks: int) -> DataFrame:
+    """A row per ``candidate_id`` of each ``bundle``, partitioned by ``user_id`` and ``lane``.
+
+    Most users have one lane. The candidates of one whose ``load`` is too much for a task are dealt
+    over many.
+    """
+    totals = loads.groupBy("user_id").agg(F.expr("sum(load) AS load"))
+    hot = measure(totals.where(f"load > {HOT_VERTEX_ARCS.of(sent.sparkSession)}"))
+    places = "explode(if(load IS NULL, array(0), sequence(1, size(bundle)))) AS place"
+    return (
+        lookup(sent, hot, ["user_id"], "left")
+        .selectExpr("* EXCEPT (load)", places)
+        .withColumn("bundle", F.expr("if(place = 0, bundle, slice(bundle, place, 1))"))
+        .selectExpr("* EXCEPT (place)", "if(place = 0, 0, hash(bundle)) AS lane")
+        .repartition(tasks, "user_id", "lane")
+        .selectExpr("* EXCEPT (bundle)", "explode_outer(bundle) AS candidate_id")
+    )
+
+
 def _hubs(reach: DataFrame, members: DataFrame) -> Measured:
     """The vias with both many users and many candidates, and the ``paths`` through each."""
     return measure(
