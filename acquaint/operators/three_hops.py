@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
-from acquaint.operators.graph import out_degree
+from acquaint.operators.graph import adjacency, out_degree
 from acquaint.operators.introductions import with_depth
 from acquaint.operators.ranking import DEFAULT_K, PAIR
 from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import first_places, positions, top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
-from acquaint.settings import HUB_DEGREE
+from acquaint.settings import HOT_VERTEX_ARCS, HUB_DEGREE, tasks_for
 
 # Paths through a giant, from the columns that ``_Ties`` has for the two ends: with the giant in the
 # middle, next to the user, and next to the candidate only.
@@ -33,6 +33,9 @@ THROUGH_SECOND = _TOTAL.format("ties", "their_direct", "ordinary")
 # Counting has passes of its own, so lesser hubs become giants only to save this many rows per arc.
 LEAST_SAVING = 20
 
+# The walks of three steps to expect per pair of ends, for sizing the stage that adds them up.
+WALKS_PER_PAIR = 2
+
 
 def recommend_three_hop_paths(
     friends: Table, k: int = DEFAULT_K, two_hop_weight: int = 20
@@ -42,19 +45,20 @@ def recommend_three_hop_paths(
     friends = measure(friends)
     worth = f"{two_hop_weight} * paths2 + paths3"
 
-    def best(pairs: DataFrame) -> DataFrame:
-        known = friends.view("src AS user_id", "dst AS candidate_id")
-        strangers = lookup(pairs.where("user_id != candidate_id"), known, PAIR, "left_anti")
+    def top(strangers: DataFrame) -> DataFrame:
         ranked = top_per_group(strangers, ["user_id"], [F.expr(worth).desc(), "candidate_id"], k)
         return ranked.select("user_id", "rank", "candidate_id", "paths2", "paths3")
 
+    def best(pairs: DataFrame) -> DataFrame:
+        known = friends.view("src AS user_id", "dst AS candidate_id")
+        return top(lookup(pairs.where("user_id != candidate_id"), known, PAIR, "left_anti"))
+
     giants = _giants(friends)
     if not giants.rows:
-        return best(_followed_paths(friends, onward=friends))
+        return top(_followed_paths(friends, giants))
 
     ties = _Ties(friends, giants)
-    ordinary = measure(lookup(friends.frame, giants, ["src"], "left_anti"))
-    followed = best(ties.add_to(_followed_paths(friends, onward=ordinary)))
+    followed = best(ties.add_to(_followed_paths(friends, giants)))
     # An offer lacks the followed paths, so it only stands where the pair has none.
     return best(
         followed.drop("rank")
@@ -99,27 +103,85 @@ def _estimated_rows(friends: Measured, hubs: Measured, bars: list[int]) -> dict[
     return dict(per_hub.groupBy("bar").sum("cost").collect())
 
 
-def _followed_paths(friends: Measured, onward: Measured) -> DataFrame:
-    """Count the paths whose later steps are ``onward`` arcs.
+def _followed_paths(friends: Measured, giants: Measured) -> DataFrame:
+    """Count the paths that pass no giant, to everyone but the user and their ordinary friends.
 
-    Paths of one and two steps are merged per end first, so a single join extends both.
+    Neither paths nor pairs are shuffled. Everyone sends their friends a report of whom they reach
+    in one and two steps, and a user's reports are unpacked and added up in one task. Only a hub's
+    are cut into single entries, which are dealt over many lanes.
     """
-    steps = onward.view("src AS via", "dst AS candidate_id")
-    firsts = friends.frame.toDF("user_id", "via")
-    seconds = fan_out(firsts, steps, ["via"], ["user_id"]).selectExpr(*PAIR, "2")
-    stems = checkpoint(
-        firsts.selectExpr("*", "1 AS length")
-        .union(seconds)
-        .groupBy("user_id", "via")
-        .agg(F.expr("count_if(length = 1) AS ones"), F.expr("count_if(length = 2) AS twos"))
+    spark, onward = friends.frame.sparkSession, _ordinary(friends.frame, giants)
+    degrees = measure(out_degree(friends.frame))
+    hubs = degrees.frame.where(f"degree > {HUB_DEGREE.of(spark)}")
+    hubs = measure(hubs.selectExpr("src AS user_id", "true AS is_hub"))
+    two_steps = int(_ordinary(degrees.frame, giants).agg(F.sum(F.pow("degree", 2))).first()[0] or 0)
+    tasks = tasks_for(spark, two_steps**2 // max(WALKS_PER_PAIR * friends.rows, 1))
+
+    lists = adjacency(onward.repartition(tasks_for(spark, friends.rows), "src"))
+    columns = ["candidate_id", "paths2", "paths3"]
+    sent = _reports(lists, giants, tasks_for(spark, two_steps)).selectExpr(
+        "explode(readers) AS user_id", "src", *columns
     )
+    if hubs.rows:
+        places = "explode(if(is_hub, sequence(1, size(candidate_id)), array(0))) AS place"
+        cut = [f"if(place = 0, {name}, slice({name}, place, 1)) AS {name}" for name in columns]
+        sent = (
+            lookup(sent, hubs, ["user_id"], "left")
+            .selectExpr("*", places)
+            .selectExpr("user_id", "src", "place", *cut)
+            .selectExpr("* EXCEPT (place)", "if(place = 0, 0, hash(candidate_id)) AS lane")
+        )
+    home = ["user_id", "lane"] if hubs.rows else ["user_id"]
     return (
-        fan_out(stems, steps, ["via"], ["user_id"])
-        .groupBy(*PAIR)
-        .agg(F.expr("sum(ones) AS paths2"), F.expr("sum(twos) AS paths3"))
+        sent.repartition(tasks, *home)
+        .selectExpr("* EXCEPT (candidate_id)", "posexplode(candidate_id) AS (place, reached)")
+        .where("user_id != reached")
+        .groupBy(*home, F.expr("reached AS candidate_id"))
+        .agg(
+            F.expr("count_if(paths2[place]) AS paths2"),
+            F.expr("sum(paths3[place]) AS paths3"),
+            F.expr("bool_or(reached = src) AS is_friend"),
+        )
+        .where("NOT is_friend")
+        .select("user_id", *columns)
     )
 
 
+def _reports(lists: DataFrame, giants: Measured, tasks: int) -> DataFrame:
+    """What each ordinary ``src`` adds to the counts of its friends, the ``readers``.
+
+    ``candidate_id``, ``paths2`` and ``paths3`` are parallel arrays, which include ``src`` itself.
+    A long report comes in pieces, each of which is addressed to all readers.
+    """
+    heard = lists.selectExpr("explode(friends) AS src", "friends", "src AS sender")
+    order = "ORDER BY src = sender, sender ROWS UNBOUNDED PRECEDING"
+    so_far = f"sum(size(friends)) OVER (PARTITION BY src {order})"
+    entry = "struct(is_reader AND piece = 0 AS paths2, paths3, candidate_id)"
+    return (
+        _ordinary(heard, giants)
+        .union(lists.select("src", "friends", "src"))
+        .repartition(tasks, "src")
+        .selectExpr("*", f"{so_far} DIV {HOT_VERTEX_ARCS.of(lists.sparkSession)} AS last")
+        .selectExpr("*", "explode(sequence(if(src = sender, 0, last), last)) AS piece")
+        .selectExpr("*", "explode(friends) AS candidate_id")
+        .groupBy("src", "piece", "candidate_id")
+        .agg(
+            F.expr("bool_or(src = sender) AS is_reader"),
+            F.expr("int(count_if(src != sender)) AS paths3"),
+        )
+        .groupBy("src", "piece")
+        .agg(
+            F.expr("collect_list(candidate_id) FILTER (WHERE is_reader) AS readers"),
+            F.expr(f"sort_array(collect_list({entry})) AS entries"),
+        )
+        .select("src", "readers", "entries.candidate_id", "entries.paths2", "entries.paths3")
+    )
+
+
+def _ordinary(rows: DataFrame, giants: Measured) -> DataFrame:
+    return lookup(rows, giants, ["src"], "left_anti") if giants.rows else rows
+
+
 class _Ties:
     """How every user within two steps of a giant stands to the giants.
 
