@@ -1,6 +1,7 @@
 """Sizes of neighbourhoods and degree distributions, estimated with mergeable sketches."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from acquaint.arguments import require_positive
 from acquaint.functions.scores import double
 from acquaint.operators.graph import arcs, with_self_arcs
-from acquaint.plans.lineage import checkpoint, observed
+from acquaint.plans.joins import fan_out, lookup
+from acquaint.plans.lineage import Workspace, checkpoint, observed, rolling, spool
 from acquaint.plans.routes import Routes
 from acquaint.plans.sizes import measure
 
@@ -17,6 +19,11 @@ from acquaint.plans.sizes import measure
 # the same error from it, so the margin has to hold for a single sketch, not just on average.
 DEFAULT_PRECISION = 11
 
+# A sketch is common if this share of the users hold it. Each such sketch gets a bit of a long.
+COMMON_SHARE = 1 / 63
+
+REACH = "greatest(hll_sketch_estimate(ball) - 1, degree) AS reach"
+
 DEFAULT_PERMILLES = (500, 900, 990, 999)
 QUANTILE_ACCURACY = 20_000
 
@@ -37,14 +44,17 @@ def hop_plot(
     Each user's sketch of their ball grows by one hop per pass (Boldi, Rosa and Vigna, 2011).
     """
     require_positive(max_hops=max_hops)
-    links = measure(with_self_arcs(friends))
-    balls, seen = observed(_first_balls(links.frame, precision), n_users="count(*)")
-    n_users = seen["n_users"]
-    pairs = [links.rows - n_users]
-    with Routes(links) as routes:
-        for _ in range(1, max_hops):
-            balls, seen = observed(_widened(routes, balls), n_pairs="coalesce(sum(reach), 0)")
-            pairs.append(min(seen["n_pairs"], n_users * (n_users - 1)))
+    with Workspace():
+        links, store = measure(with_self_arcs(friends)), rolling(partial(spool, compression="zstd"))
+        balls, seen = observed(_first_balls(links.frame, precision), store, n_users="count(*)")
+        n_users = seen["n_users"]
+        pairs = [links.rows - n_users]
+        with Routes(links) as routes:
+            for _ in range(1, max_hops):
+                common = _common_sketches(balls, n_users)
+                wider = _widened_with(routes, balls, common) if common else _widened(routes, balls)
+                balls, seen = observed(wider, store, n_pairs="coalesce(sum(reach), 0)")
+                pairs.append(min(seen["n_pairs"], n_users * (n_users - 1)))
     rising = F.lit(list(accumulate(pairs, max))).cast("array<bigint>")
     return friends.sparkSession.tvf.posexplode(rising).selectExpr(
         "pos + 1 AS hops", f"{n_users}L AS n_users", "col AS n_pairs"
@@ -80,5 +90,44 @@ def _widened(routes: Routes, balls: DataFrame) -> DataFrame:
         routes.send(balls.select("node", "ball"))
         .groupBy("node")
         .agg(F.expr("hll_union_agg(ball) AS ball"), F.expr("count_if(NOT is_self) AS degree"))
-        .selectExpr("*", "greatest(hll_sketch_estimate(ball) - 1, degree) AS reach")
+        .selectExpr("*", REACH)
+    )
+
+
+def _common_sketches(balls: DataFrame, n_users: int) -> list[bytes]:
+    """The sketches that more than ``COMMON_SHARE`` of the users hold, the most frequent first."""
+    counts = balls.groupBy(F.xxhash64("ball")).agg(F.expr("min(node) node"), F.expr("count(*) n"))
+    holders = measure(counts.where(f"n > {max(COMMON_SHARE * n_users, 1)}").select("node", "n"))
+    if not holders.rows:
+        return []
+    held = lookup(balls, holders, ["node"]).selectExpr("-n", "node", "ball").collect()
+    return [bytes(row["ball"]) for row in sorted(held)]
+
+
+def _widened_with(routes: Routes, balls: DataFrame, common: list[bytes]) -> DataFrame:
+    """``_widened`` for a symmetric graph in which many hold one of the ``common`` sketches.
+
+    Those travel as one bit each. A sketch that adds nothing to the first of them is ``covered``,
+    and goes only to the friends who did not get that bit. The registers come out the same.
+    """
+    sketches, first = F.array(*map(F.lit, common)), F.lit(common[0])
+    coded = balls.select("node", "ball", F.array_position(sketches, F.col("ball")).alias("code"))
+    bits = coded.selectExpr("node", "if(code = 0, 0L, shiftleft(1L, int(code) - 1)) AS bit")
+    heard = checkpoint(
+        routes.send(bits)
+        .groupBy("node")
+        .agg(F.expr("bit_or(bit) AS bits"), F.expr("count_if(NOT is_self) AS degree"))
+    )
+    is_covered = F.hll_union(first, F.col("ball")).isin(first, F.hll_union(first, first))
+    rare = coded.where("code = 0").select("node", "ball", is_covered.alias("covered"))
+    askers = routes.send(heard.where("getbit(bits, 0) = 0").selectExpr("node", "node AS asker"))
+    answers = fan_out(askers, rare.where("covered"), ["node"]).select("asker", "ball")
+    arrived = routes.send(rare.where("NOT covered")).select("node", "ball").union(answers)
+    ball = F.aggregate(
+        F.filter(sketches, lambda _, place: F.getbit("bits", place) == 1),
+        "ball",
+        lambda so_far, sketch: F.coalesce(F.hll_union(so_far, sketch), sketch),
     )
+    own = arrived.groupBy("node").agg(F.expr("hll_union_agg(ball) AS ball"))
+    merged = heard.join(own.hint("merge"), "node", "left")
+    return merged.select("node", ball.alias("ball"), "degree").selectExpr("*", REACH)
