@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.functions.scores import double
+from acquaint.operators.friend_lists import FriendLists
 from acquaint.operators.graph import (
     confirmed_friendships,
     distinct_users,
@@ -24,10 +25,11 @@ from acquaint.operators.propagation import label_propagation
 from acquaint.operators.ranking import DEFAULT_K, PAIR, top_k_per_user
 from acquaint.operators.recommenders import RECOMMENDATION
 from acquaint.plans.joins import fan_out, lookup, union_all
-from acquaint.plans.lineage import checkpoint, scratch, spool
+from acquaint.plans.lineage import checkpoint, rolling, scratch, spool
 from acquaint.plans.ordering import leading_rows, positions
+from acquaint.plans.routes import STEPS_PER_CHECKPOINT
 from acquaint.plans.sizes import Measured, Table, measure
-from acquaint.settings import HUB_DEGREE
+from acquaint.settings import HUB_DEGREE, TASK_ROWS, tasks_for
 from acquaint.sources.tables import write_table
 
 SEEDING_ITERATIONS = 3
@@ -64,7 +66,13 @@ def learn_factors(friends: Table, iterations: int = 3) -> DataFrame:
     )
     with scratch(ends.sparkSession) as store:
         ends = store(ends)
-        links = store(_shared_factors(friends, ends))
+        match = _intersected_factors if FriendLists(friends).are_short else _shared_factors
+        links = store(match(friends, ends))
+        sizes = links.groupBy("factor").count()
+        largest, total = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
+        if 2 * largest <= TASK_ROWS.of(ends.sparkSession):
+            tasks = tasks_for(ends.sparkSession, 2 * total)
+            return spool(_fitted_by_factor(links, ends, iterations, tasks))
         for _ in range(iterations):
             ends = store(_explained_ends(links, measure(_loadings(ends), store)))
         return spool(_loadings(ends))
@@ -143,6 +151,53 @@ def _shared_factors(friends: Measured, memberships: DataFrame) -> DataFrame:
     return fan_out(tried, others, ["dst", "factor"])
 
 
+def _intersected_factors(friends: Measured, memberships: DataFrame) -> DataFrame:
+    """``_shared_factors`` for short friend lists, where all of a user's factors fit in a row."""
+    tasks = tasks_for(memberships.sparkSession, friends.rows)
+    own = memberships.repartition(tasks, "user_id").groupBy("user_id")
+    own = own.agg(F.expr("sort_array(collect_list(factor)) AS factors"))
+    links = friends.frame.where("src < dst")
+    for end in ("src", "dst"):
+        links = links.repartition(tasks, end).join(own.toDF(end, f"at_{end}").hint("merge"), end)
+    return links.selectExpr("src", "dst", "explode(array_intersect(at_src, at_dst)) AS factor")
+
+
+def _fitted_by_factor(links: DataFrame, ends: DataFrame, iterations: int, tasks: int) -> DataFrame:
+    """The loadings after ``iterations`` of ``_explained_ends``, if each factor fits in a task.
+
+    A factor's loadings follow from its own links, so nothing is joined. An iteration moves the
+    links to their factors, and back together to be shared out. A row without a ``dst`` holds the
+    ends that a member has apart from any link.
+    """
+    members = ends.selectExpr("user_id AS src", "NULL AS dst", "factor", "ends AS share")
+    priors = members.withColumn("share", F.lit(PRIOR_ENDS))
+    loading = "{0} / sqrt(sum({1}) OVER (PARTITION BY factor)) AS loading".format
+    share = "try_divide(product, sum(product) OVER (PARTITION BY src, dst)) AS share"
+
+    def sides(shares: DataFrame) -> DataFrame:
+        both = shares.repartition(tasks, "factor").selectExpr("*", "stack(2, src, dst) AS user_id")
+        return both.where("user_id IS NOT NULL")
+
+    shares = links.selectExpr("src", "dst", "factor", "0D AS share").union(members)
+    store = rolling()
+    for iteration in range(iterations):
+        if iteration and iteration % STEPS_PER_CHECKPOINT == 0:
+            shares = store(shares)
+        shares = (
+            sides(shares)
+            .selectExpr("*", "sum(share) OVER (PARTITION BY factor, user_id) AS ends")
+            .selectExpr("*", loading("ends", "share"))
+            .where("dst IS NOT NULL")
+            .groupBy("src", "dst", "factor")
+            .agg(F.expr("min(loading) * max(loading) AS product"))
+            .repartition(tasks, "src", "dst")
+            .selectExpr("src", "dst", "factor", share)
+            .union(priors)
+        )
+    totals = sides(shares).groupBy("user_id", "factor").agg(F.expr("sum(share) AS ends"))
+    return totals.selectExpr("user_id", "factor", loading("ends", "ends"))
+
+
 def _explained_ends(links: DataFrame, factors: Measured) -> DataFrame:
     """Share each link out among its factors, and add up each user's link ``ends`` per factor."""
     for end in ("src", "dst"):
