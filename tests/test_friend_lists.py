@@ -1,5 +1,7 @@
 """Where lists are short, shared friends are counted with few shuffled rows per arc."""
 
+import math
+
 import pytest
 
 from acquaint.operators import graph, recommenders
@@ -30,3 +32,11 @@ def test_most_mutual_friends(ring, served):
         found = lists(recommenders.most_mutual_friends(ring, targets, k=2))
     assert found == {user: nearest_strangers(user, REACH) for user in range(served or USERS)}
     assert 0 < moved.rows < 2.5 * ARCS
+
+
+def test_adamic_adar(ring):
+    with shuffled(ring.sparkSession) as moved:
+        found = lists(recommenders.recommend_adamic_adar(ring, k=2))
+    score = pytest.approx(REACH / math.log(2 * REACH))
+    assert found == {user: nearest_strangers(user, score) for user in range(USERS)}
+    assert 0 < moved.rows < 2.5 * ARCS
