@@ -57,3 +57,24 @@ class FriendLists:
             .where("NOT is_friend")
             .drop("is_friend")
         )
+
+    def pairs(self, marked: DataFrame | None = None) -> DataFrame:
+        """Every two users ``user_id < candidate_id`` with the ``n_mutual`` lists that hold both.
+
+        Those among the distinct ``marked`` pairs get its other columns, which are null elsewhere.
+        """
+        sent = self._lists.selectExpr("friends", "posexplode(friends) AS (place, user_id)")
+        sent = sent.where("place + 1 < size(friends)").selectExpr(
+            "user_id", "slice(friends, place + 2, size(friends)) AS later", "true AS is_path"
+        )
+        marks = [] if marked is None else marked.drop(*PAIR).columns
+        if marked is not None:
+            alone = marked.selectExpr("* EXCEPT (candidate_id)", "array(candidate_id) AS later")
+            sent = sent.unionByName(alone, allowMissingColumns=True)
+        return (
+            sent.repartition(self._tasks, "user_id")
+            .selectExpr("*", "explode(later) AS candidate_id")
+            .groupBy(*PAIR)
+            .agg(F.expr("count(is_path) AS n_mutual"), *(F.max(name).alias(name) for name in marks))
+            .where("n_mutual > 0")
+        )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from acquaint.operators.evaluation import eval_counts, precision_recall
 from acquaint.operators.events import add_events
+from acquaint.operators.friend_lists import FriendLists
 from acquaint.operators.graph import (
     UNORDERED_PAIR,
     both_ways,
@@ -71,8 +72,8 @@ def temporal_backtest(
 def closure_rates(edges: DataFrame, events: DataFrame) -> DataFrame:
     """Per number of mutual friends: the unlinked pairs, and the share that went on to link.
 
-    All pairs are counted without being listed. The comparatively few that are linked, or that
-    link later, are then looked up one by one.
+    Pairs are counted in the tasks that find them. Around giant accounts they are counted without
+    being listed, and the few that are linked, or link later, are looked up one by one.
     """
     links = checkpoint(linked_pairs(edges.where("src != dst")))
     friends = measure(both_ways(links.where("forward AND backward")))
@@ -82,13 +83,18 @@ def closure_rates(edges: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.expr("bool_or(was_linked) AS was_linked"))
     )
-    corrections = shared_friend_counts(notable, friends).selectExpr(
-        "n_mutual", "if(was_linked, -1, 0) AS n_pairs", "if(was_linked, 0, 1) AS n_linked"
-    )
-    everyone = Introductions.through_friends(friends).census().selectExpr("*", "0 AS n_linked")
+    lists = FriendLists(friends)
+    if lists.are_short:
+        unlinked = lists.pairs(notable).where("was_linked IS NOT TRUE")
+        counts = unlinked.selectExpr("n_mutual", "1 AS n_pairs", "nvl2(was_linked, 1, 0) n_linked")
+    else:
+        corrections = shared_friend_counts(notable, friends).selectExpr(
+            "n_mutual", "if(was_linked, -1, 0) AS n_pairs", "if(was_linked, 0, 1) AS n_linked"
+        )
+        everyone = Introductions.through_friends(friends).census().selectExpr("*", "0 AS n_linked")
+        counts = everyone.union(corrections)
     return (
-        everyone.union(corrections)
-        .groupBy("n_mutual")
+        counts.groupBy("n_mutual")
         .agg(F.expr("sum(n_pairs) AS n_pairs"), F.expr("sum(n_linked) AS n_linked"))
         .where("n_pairs > 0")
         .selectExpr("*", "n_linked / n_pairs AS link_rate")

@@ -4,10 +4,11 @@ import math
 
 import pytest
 
-from acquaint.operators import graph, recommenders
+from acquaint.operators import graph, recommenders, studies
 from acquaint.plans.lineage import checkpoint
 from tests.frames import lists, rows
 from tests.shuffles import shuffled, with_small_broadcasts
+from tests.stops import link_events
 
 USERS, REACH = 200, 10
 ARCS = 2 * REACH * USERS
@@ -40,3 +41,11 @@ def test_adamic_adar(ring):
     score = pytest.approx(REACH / math.log(2 * REACH))
     assert found == {user: nearest_strangers(user, score) for user in range(USERS)}
     assert 0 < moved.rows < 2.5 * ARCS
+
+
+def test_closure_rates(ring):
+    events = link_events(ring.sparkSession, ["add 11>0 at 0", "add 1>2 at 0", "add 0>99 at 0"])
+    with shuffled(ring.sparkSession) as moved:
+        rates = rows(studies.closure_rates(ring, events).drop("link_rate"))
+    assert rates == [(shared, USERS, int(shared == REACH)) for shared in range(1, REACH + 1)]
+    assert 0 < moved.rows < 4.5 * ARCS
