@@ -5,6 +5,7 @@ Here two users are friends only if both list each other.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from acquaint.operators.introductions import Introductions
 from acquaint.operators.ranking import DEFAULT_K, PAIR
 from acquaint.operators.recommenders import most_mutual_friends
 from acquaint.operators.similarity import shared_friend_counts
-from acquaint.plans.joins import lookup
+from acquaint.plans.concurrency import run_together
+from acquaint.plans.joins import lookup, union_all
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.sizes import measure
 
@@ -43,8 +45,8 @@ def temporal_backtest(
 ) -> DataFrame:
     """Recommend from the graph at each cutoff and score against the friendships made next.
 
-    Cutoffs are at midnight UTC, and a friendship starts when its second direction is listed. Ids
-    are paired with their cutoff, so all past graphs are served as one graph in one pass.
+    Cutoffs are at midnight UTC, and a friendship starts when its second direction is listed. The
+    past graphs are served side by side.
     """
     days = F.lit(sorted(set(cutoffs)))
     starts = linked_pairs(
@@ -53,18 +55,20 @@ def temporal_backtest(
         "min(added_at) FILTER (WHERE src > dst) AS second",
     ).where("forward AND backward")
     start_day = "date_from_unix_date(int(floor(unix_seconds(greatest(first, second)) / 86400)))"
-    dated = (
-        starts.select("a", "b", F.expr(f"{start_day} AS start"), F.explode(days).alias("cutoff"))
-        .where(f"start < add_months(cutoff, {horizon_months})")
-        .selectExpr(
-            "struct(cutoff, a AS id) AS a",
-            "struct(cutoff, b AS id) AS b",
-            "start < cutoff AS known",
-        )
-    )
-    links = checkpoint(both_ways(dated, "known"))
-    truth = links.where("NOT known").selectExpr("src.cutoff", "src AS user_id", "dst AS friend_id")
-    recs = most_mutual_friends(links.where("known").drop("known"), truth, k)
+    links = checkpoint(both_ways(starts.selectExpr("a", "b", f"{start_day} AS start"), "start"))
+    new = links.withColumn("cutoff", F.explode(days))
+    new = new.where(f"start >= cutoff AND start < add_months(cutoff, {horizon_months})")
+    dated = "struct(cutoff, {} AS id) AS {}".format
+
+    def lists_at(cutoff: date) -> DataFrame:
+        known = links.where(F.col("start") < cutoff).drop("start")
+        targets = new.where(F.col("cutoff") == cutoff).selectExpr("src AS user_id")
+        best = most_mutual_friends(known, targets, k).withColumn("cutoff", F.lit(cutoff))
+        return best.selectExpr("rank", "score", *(dated(name, name) for name in PAIR))
+
+    serving = [partial(lists_at, cutoff) for cutoff in sorted(set(cutoffs))]
+    recs = union_all(run_together(edges.sparkSession, serving))
+    truth = new.selectExpr("cutoff", dated("src", "user_id"), dated("dst", "friend_id"))
     every_cutoff = edges.sparkSession.tvf.explode(days).toDF("cutoff")
     return precision_recall(every_cutoff.join(eval_counts(recs, truth), "cutoff", "left").fillna(0))
 
