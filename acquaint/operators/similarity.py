@@ -10,10 +10,13 @@ from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import checkpoint
 from acquaint.plans.ordering import positions, top_per_group
 from acquaint.plans.sizes import Measured, Table, measure
+from acquaint.settings import HUB_DEGREE, tasks_for
 
 # Keeps a bound that is a whole number from being rounded up past itself.
 SLACK = 1e-9
 
+SIZED_PAIR = (*PAIR, "user_degree", "candidate_degree")
+
 
 def shared_friend_counts(pairs: DataFrame, friends: Table) -> DataFrame:
     """The rows of distinct ``pairs`` of different users who share a friend, with ``n_mutual``."""
@@ -89,35 +92,73 @@ def similar_lists(edges: DataFrame, threshold: float = 0.5, min_size: int = 5) -
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and at most at 1, not {threshold}")
     listings = measure(arcs(edges).distinct())
-    sizes = out_degree(listings.frame).where(f"degree >= {min_size}")
+    longest = HUB_DEGREE.of(edges.sparkSession)
+    # The long lists, and those that are long enough to be similar to one.
+    sizes = measure(out_degree(listings.frame).where(f"degree >= {int(threshold * longest)}"))
     popularity = listings.frame.groupBy("dst").agg(F.expr("count(*) AS listers"))
-    entries = lookup(fan_out(listings.frame, popularity, ["dst"]), sizes, ["src"])
-    entries = checkpoint(
-        positions(entries, ["src"], ["listers", "dst"], "place")
-        .selectExpr("dst AS via", "src", "degree", "degree - place + 1 AS rest")
-        .where(f"rest >= {double(threshold - SLACK)} * degree")
+    entries = lookup(fan_out(listings.frame, popularity, ["dst"]), sizes, ["src"], "left")
+    entries = checkpoint(entries)
+
+    short = entries.where(f"nvl(degree, 0) <= {longest}")
+    short = short.repartition(tasks_for(edges.sparkSession, listings.rows), "src")
+    counts = _short_overlaps(short, threshold, min_size)
+    if sizes.rows:
+        long = measure(entries.where(f"degree >= {min_size}"))
+        counts = counts.union(_long_overlaps(long, threshold, longest))
+    return counts.selectExpr(
+        "least(user_id, candidate_id) AS a",
+        "greatest(user_id, candidate_id) AS b",
+        "n_shared",
+        "n_shared / (user_degree + candidate_degree - n_shared) AS jaccard",
+    ).where(f"jaccard >= {double(threshold)}")
+
+
+def _short_overlaps(entries: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """``n_shared`` of the pairs that may be similar. Lists travel whole with their first members.
+
+    So a pair is verified where it is found, at the rarest member that it shares.
+    """
+    in_order = F.expr("sort_array(collect_list(struct(listers, dst))).dst AS list")
+    lists = checkpoint(entries.groupBy("src").agg(in_order).where(f"size(list) >= {min_size}"))
+    placed = lists.selectExpr("*", "posexplode(list) AS (place, via)").selectExpr(
+        "via", "src AS id", "bigint(size(list)) AS degree", "size(list) - place AS rest", "list"
+    )
+    rarer = "slice(candidate_list, 1, int(candidate_degree) - candidate_rest)"
+    return (
+        _meetings(placed, threshold)
+        .where(f"NOT exists({rarer}, member -> array_contains(user_list, member))")
+        .withColumn("n_shared", F.expr("bigint(size(array_intersect(user_list, candidate_list)))"))
+        .select(*SIZED_PAIR, "n_shared")
     )
 
+
+def _long_overlaps(entries: Measured, threshold: float, longest: int) -> DataFrame:
+    """``n_shared`` of the pairs that may be similar and have a list of more than ``longest``."""
+    placed = positions(entries.frame, ["src"], ["listers", "dst"], "place").selectExpr(
+        "dst AS via", "src AS id", "degree", "degree - place + 1 AS rest"
+    )
+    met = _meetings(placed, threshold).where(f"user_degree > {longest}")
+    shared = _listed_by_both(checkpoint(met.select(*SIZED_PAIR).distinct()), entries)
+    return shared.groupBy(*SIZED_PAIR).agg(F.expr("count(*) AS n_shared"))
+
+
+def _meetings(placed: DataFrame, threshold: float) -> DataFrame:
+    """A user and a candidate with no longer a list, at each ``via`` that is early in both lists.
+
+    ``rest`` counts the members of a list from ``via`` on.
+    """
     needed = double(threshold / (1 + threshold) - SLACK)
-    longer = entries.toDF("via", "user_id", "user_degree", "user_rest")
-    shorter = entries.where(f"rest >= 2 * {needed} * degree")
-    shorter = shorter.toDF("via", "candidate_id", "candidate_degree", "candidate_rest")
-    sized = [*PAIR, "user_degree", "candidate_degree"]
-    candidates = checkpoint(
+    longer = placed.where(f"rest >= {double(threshold - SLACK)} * degree")
+    shorter = longer.where(f"rest >= 2 * {needed} * degree")
+    longer, shorter = (
+        side.toDF("via", *(f"{end}_{name}" for name in placed.columns[1:]))
+        for side, end in ((longer, "user"), (shorter, "candidate"))
+    )
+    return (
         fan_out(longer, shorter, ["via"], ["user_id"])
         .where("(candidate_degree, candidate_id) < (user_degree, user_id)")
         .where(f"least(user_rest, candidate_rest) >= {needed} * (user_degree + candidate_degree)")
-        .select(*sized)
-        .distinct()
     )
-    shared = _listed_by_both(candidates, listings)
-    counts = shared.groupBy(*sized).agg(F.expr("count(*) AS n_shared"))
-    return counts.selectExpr(
-        "least(user_id, candidate_id) AS a",
-        "greatest(user_id, candidate_id) AS b",
-        "n_shared",
-        "n_shared / (user_degree + candidate_degree - n_shared) AS jaccard",
-    ).where(f"jaccard >= {double(threshold)}")
 
 
 def _with_degrees(pairs: DataFrame, degrees: Measured) -> DataFrame:
