@@ -8,6 +8,7 @@ length; the work is balanced, but it cannot be avoided. To rank candidates, use
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acquaint.operators.friend_lists import FriendLists
 from acquaint.operators.graph import (
     UNORDERED_PAIR,
     arcs,
@@ -50,6 +51,10 @@ def ordered_wedges(graph: Table) -> DataFrame:
 
 def mutual_friend_counts(graph: Table) -> DataFrame:
     """``(a, b, n_mutual)`` with ``a < b``, of a graph whose arcs are already distinct."""
+    graph = measure(graph)
+    lists = FriendLists(graph)
+    if lists.are_short:
+        return lists.pairs().toDF("a", "b", "n_mutual")
     return ordered_wedges(graph).groupBy("a", "b").agg(F.expr("count(*) AS n_mutual"))
 
 

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from acquaint.operators import graph, recommenders, studies
+from acquaint.operators import graph, pairs, recommenders, studies
 from acquaint.plans.lineage import checkpoint
 from tests.frames import lists, rows
 from tests.shuffles import shuffled, with_small_broadcasts
@@ -49,3 +49,11 @@ def test_closure_rates(ring):
         rates = rows(studies.closure_rates(ring, events).drop("link_rate"))
     assert rates == [(shared, USERS, int(shared == REACH)) for shared in range(1, REACH + 1)]
     assert 0 < moved.rows < 4.5 * ARCS
+
+
+def test_mutual_friend_counts(ring):
+    with shuffled(ring.sparkSession) as moved:
+        counts = rows(pairs.mutual_friend_counts(ring))
+    assert len(counts) == ARCS and (0, REACH + 1, REACH) in counts
+    assert sum(shared for _, _, shared in counts) == USERS * math.comb(2 * REACH, 2)
+    assert 0 < moved.rows < 2.5 * ARCS
