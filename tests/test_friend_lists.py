@@ -57,3 +57,10 @@ def test_mutual_friend_counts(ring):
     assert len(counts) == ARCS and (0, REACH + 1, REACH) in counts
     assert sum(shared for _, _, shared in counts) == USERS * math.comb(2 * REACH, 2)
     assert 0 < moved.rows < 2.5 * ARCS
+
+
+def test_reciprocal_pairs(ring):
+    with shuffled(ring.sparkSession) as moved:
+        found = rows(recommenders.reciprocal_pairs(recommenders.most_mutual_friends(ring, k=2)))
+    assert len(found) == USERS and found[0] == (0, REACH + 1, REACH, 1, 1)
+    assert 0 < moved.rows < 2.6 * ARCS
