@@ -2,8 +2,9 @@
 
 from acquaint.operators.events import link_periods
 from acquaint.plans.lineage import checkpoint
-from acquaint.settings import TASK_ROWS
-from tests.frames import largest_share, star
+from acquaint.settings import HOT_VERTEX_ARCS, TASK_ROWS
+from tests.frames import largest_share, rows, star
+from tests.shuffles import shuffled, with_small_broadcasts
 from tests.stops import link_events
 
 
@@ -14,3 +15,19 @@ def test_a_task_merges_a_bounded_number_of_arcs(spark):
     periods = checkpoint(link_periods(edges, link_events(session, ["remove 1>0 at 5"])))
     assert (periods.count(), periods.where("valid_to IS NULL").count()) == (3_000, 2_999)
     assert largest_share(periods) * 3_000 < 150
+
+
+def test_entries_are_shuffled_once_and_a_flood_gives_the_same_periods(spark):
+    kinds = ["add", "add", "remove", "remove", "add", "remove", "add"]
+    feed = [f"{kind} {src}>0 at {at}" for src in range(1, 21) for at, kind in enumerate(kinds)]
+
+    def periods(session):
+        edges = star(session, 10).selectExpr("*", "timestamp(NULL) AS added_at")
+        return rows(link_periods(edges, link_events(session, [*feed, "add 30>0 at 1"])))
+
+    calm, flooded = with_small_broadcasts(spark), spark.newSession()
+    flooded.conf.set(HOT_VERTEX_ARCS.key, 3)
+    with shuffled(calm) as moved:
+        found = periods(calm)
+    assert len(found) == 3 * 20 + 1 and found == periods(flooded)
+    assert 0 < moved.rows < 2.5 * len(feed)
