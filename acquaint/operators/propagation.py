@@ -1,6 +1,7 @@
 """Iterative algorithms on a symmetric, simple graph: communities, distances and cores."""
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,13 @@ from acquaint.operators.components import component_roots
 from acquaint.operators.graph import distinct_users, out_degree, with_self_arcs
 from acquaint.plans.joins import fan_out, lookup
 from acquaint.plans.lineage import checkpoint, observed, rolling, scratch, spool
+from acquaint.plans.ordering import positions
 from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
 from acquaint.plans.sizes import Measured, measure
 
+# Targets whose searches share a row.
+SEARCH_COLUMNS = 16
+
 
 def label_propagation(friends: DataFrame, iterations: int = 15) -> DataFrame:
     """``(user_id, community_id, community_size)`` after synchronous label propagation.
@@ -43,29 +48,15 @@ def degrees_of_separation(friends: DataFrame, targets: DataFrame) -> DataFrame:
     Only distances that have just improved are sent onward; the others stay by an arc to themselves.
     """
     users = measure(distinct_users(targets))
-    direct, leaps = _contracted_chains(measure(friends), users)
+    direct, leaps = _contracted_chains(measure(friends, spool), users)
     crossings = direct.union(leaps.where("NOT from_chain")).where("src != dst")
     junctions = direct.union(leaps).where("NOT from_chain").select("src").distinct()
     steps = crossings.select("src", "dst", "length", "first")
-    state = users.frame.selectExpr(
-        "user_id",
-        "user_id AS node",
-        "0L AS hops",
-        "nullif(user_id, user_id) AS first_friend_id",
-        "true AS is_new",
-    )
-    steps, store = steps.union(junctions.selectExpr("src", "src", "0L", "NULL")), rolling()
-    lanes = "explode(if(is_new, array(false, true), array(false))) AS is_onward"
-    with Routes(steps.selectExpr("*", "length > 0 AS is_onward"), ["is_onward"]) as routes:
-        while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                state = _shortest(routes.deliver(routes.send(state.selectExpr("*", lanes))))
-            state, seen = observed(state, store, improved="count_if(is_new)")
-            if not seen["improved"]:
-                break
+    steps = steps.union(junctions.selectExpr("src", "src", "0L", "NULL"))
+    state = _searched(measure(steps.selectExpr("*", "length > 0 AS is_onward"), spool), users)
     inward = leaps.where("from_chain").selectExpr("dst AS node", "src", "length", "last AS first")
     entered = fan_out(state, inward, ["node"]).drop("node").withColumnRenamed("src", "node")
-    return state.union(_shortest(entered)).where("hops > 0").drop("is_new")
+    return state.union(_shortest(entered)).where("hops > 0")
 
 
 def core_numbers(friends: DataFrame) -> DataFrame:
@@ -111,7 +102,7 @@ def _contracted_chains(friends: Measured, users: Measured) -> tuple[DataFrame, D
         marked = fan_out(marked, marks, [end], how="left")
     start, end = ["src", "first", "from_chain"], ["dst", "last", "is_open"]
     marked = marked.fillna(False).selectExpr("*", "dst AS first", "src AS last")
-    marked = checkpoint(marked.selectExpr(*start, *end, "1L AS length"))
+    marked = spool(marked.selectExpr(*start, *end, "1L AS length"))
 
     leaps, open_before = marked.where("from_chain OR is_open"), math.inf
     with scratch(marked.sparkSession) as store:
@@ -130,13 +121,54 @@ def _contracted_chains(friends: Measured, users: Measured) -> tuple[DataFrame, D
         return marked.where("NOT (from_chain OR is_open)"), spool(leaps.where("NOT is_open"))
 
 
+def _searched(steps: Measured, users: Measured) -> DataFrame:
+    """``(user_id, node, hops, first_friend_id)`` for every junction that ``steps`` lead to.
+
+    Users travel in packs, with a column each, so those who come to a vertex together go on in one
+    row. A way is one number that orders by hops and then by the ``place`` of the first friend.
+    Its lowest bit says that it is new, so a way that was known before wins a tie.
+    """
+    width = max(1, min(SEARCH_COLUMNS, users.rows))
+    ways = [f"way{slot}" for slot in range(width)]
+    seats = measure(positions(users.frame, [], ["user_id"])).view(
+        "user_id", f"(rank - 1) DIV {width} AS pack", f"int((rank - 1) % {width}) AS slot"
+    )
+    leaving = lookup(steps.frame, users.view("user_id AS src"), ["src"], "left_semi")
+    firsts = checkpoint(leaving.where("is_onward").select("first").distinct())
+    firsts = measure(positions(firsts, [], ["first"], "place"))
+    hop = 2 * (firsts.rows + 1)
+
+    homes = [f"if(slot = {slot}, 1L, NULL) AS {way}" for slot, way in enumerate(ways)]
+    state, store = seats.frame.selectExpr("pack", "user_id AS node", *homes), rolling()
+    is_new = " OR ".join(f"{way} % 2 = 1" for way in ways)
+    lanes = f"explode(if({is_new}, array(false, true), array(false))) AS is_onward"
+    onward = f"if({{0}} % 2 = 1, {{0}} + {hop} * length + 2 * place, NULL)"
+    best = f"min(if(length = 0, {{0}} - {{0}} % 2, {onward})) AS {{0}}"
+    with Routes(steps, ["is_onward"]) as routes:
+        for step in count(1):
+            sent = routes.send(state.selectExpr("*", lanes))
+            if step == 1:
+                sent = fan_out(sent, firsts, ["first"], how="left")
+            else:
+                sent = sent.withColumn("place", F.lit(0))
+            state = sent.groupBy("pack", "node").agg(*(F.expr(best.format(way)) for way in ways))
+            if step % STEPS_PER_CHECKPOINT == 0:
+                state, seen = observed(state, store, improved=f"count_if({is_new})")
+                if not seen["improved"]:
+                    break
+    cells = state.selectExpr("pack", "node", f"posexplode(array({', '.join(ways)})) AS (slot, way)")
+    found = lookup(cells.where("way IS NOT NULL"), seats, ["pack", "slot"]).selectExpr(
+        "user_id", "node", f"way DIV {hop} AS hops", f"way % {hop} DIV 2 AS place"
+    )
+    named = fan_out(found, firsts, ["place"], how="left")
+    return named.selectExpr("user_id", "node", "hops", "first AS first_friend_id")
+
+
 def _shortest(arrivals: DataFrame) -> DataFrame:
-    """The best way to each node; one that was known before wins a tie."""
-    way = "struct(hops + length hops, coalesce(first_friend_id, first) via, length > 0 new)"
+    """The best way to each node."""
+    way = "struct(hops + length hops, coalesce(first_friend_id, first) via)"
     best = arrivals.groupBy("user_id", "node").agg(F.expr(f"min({way}) AS way"))
-    return best.selectExpr(
-        "user_id", "node", "way.hops", "way.via AS first_friend_id", "way.new AS is_new"
-    )
+    return best.selectExpr("user_id", "node", "way.hops", "way.via AS first_friend_id")
 
 
 def _h_indexes(routes: Routes, estimates: DataFrame) -> DataFrame:
