@@ -1,23 +1,47 @@
 """Iterative algorithms on a symmetric, simple graph: communities, distances and cores."""
 
 import math
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
+from acquaint.functions.arrays import as_lists, numbered
 from acquaint.operators.components import component_roots
 from acquaint.operators.graph import distinct_users, out_degree, with_self_arcs
 from acquaint.plans.joins import fan_out, lookup
-from acquaint.plans.lineage import checkpoint, observed, rolling, scratch, spool
+from acquaint.plans.lineage import (
+    Workspace,
+    checkpoint,
+    checkpoint_step,
+    observed,
+    rolling,
+    scratch,
+    spool,
+)
 from acquaint.plans.ordering import positions
 from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
 from acquaint.plans.sizes import Measured, measure
+from acquaint.settings import TASK_ROWS, tasks_for
 
 # Targets whose searches share a row.
 SEARCH_COLUMNS = 16
 
+# Falling estimates are few once there are this many users for each.
+USERS_PER_FALL = 4
+
+# A user who has fallen moves their vote to the new level. To themselves they send what they have
+# heard, capped at their own level, which a ballot without votes marks.
+MOVED_BALLOTS = "array(struct(estimate level, 1L votes), struct(before level, -1L votes))"
+KEPT_BALLOTS = (
+    "array_append(transform(heard, h -> struct(least(h.level, estimate) level, h.votes votes)), "
+    "struct(estimate level, 0L votes))"
+)
+
 
 def label_propagation(friends: DataFrame, iterations: int = 15) -> DataFrame:
     """``(user_id, community_id, community_size)`` after synchronous label propagation.
@@ -64,25 +88,33 @@ def core_numbers(friends: DataFrame) -> DataFrame:
 
     Estimates start at the degree and fall to the h-index of the neighbours' estimates (Montresor,
     De Pellegrini and Miorandi, 2013). Everyone remembers how many friends stand on each level, so
-    after the first step only the estimates that have just fallen are sent. Along a chain a fall
-    takes a step per user, so whenever the falls stop dying down, whole chains are lowered at once.
+    after the first step only the estimates that have just fallen are sent. Once those are few in a
+    large graph, only the users who hear of them count again. Along a chain a fall takes a step per
+    user, so whenever the falls stop dying down, whole chains are lowered at once.
     """
-    links = measure(with_self_arcs(friends))
-    degrees = out_degree(links.frame.where("NOT is_self")).toDF("node", "degree")
+    links = measure(with_self_arcs(spool(friends)), spool)
+    degrees = measure(out_degree(links.frame.where("NOT is_self")).toDF("node", "degree"), spool)
     nothing_heard = "cast(array() AS array<struct<level: bigint, votes: bigint>>) AS heard"
-    estimates = degrees.selectExpr("node", "degree AS estimate", "0L AS before", nothing_heard)
-    store, earlier_falls = rolling(), math.inf
+    estimates = degrees.view("node", "degree AS estimate", "0L AS before", nothing_heard).frame
+    spark, hold, earlier_falls = friends.sparkSession, rolling(lambda stored: stored), math.inf
+    is_large, tasks = links.rows > TASK_ROWS.of(spark), tasks_for(spark, links.rows)
     with Routes(links, ["is_self"]) as routes:
         while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                estimates = _h_indexes(routes, estimates)
-            estimates, seen = observed(estimates, store, falls="count_if(estimate < before)")
+            with Workspace() as workspace:
+                if is_large and earlier_falls * USERS_PER_FALL < degrees.rows:
+                    estimates = _rippled(routes, estimates, degrees.rows, tasks)
+                else:
+                    for _ in range(STEPS_PER_CHECKPOINT):
+                        estimates = _h_indexes(routes.send(_outgoing(estimates)), tasks)
+                falls = "count_if(estimate < before)"
+                estimates, seen = observed(estimates, workspace.keep, falls=falls)
+            hold(estimates)
             if not seen["falls"]:
                 break
             if seen["falls"] > earlier_falls / 2:
                 estimates = spool(_toppled(links.frame, estimates))
             earlier_falls = seen["falls"]
-    return estimates.join(degrees, "node").selectExpr(
+    return estimates.join(degrees.frame, "node").selectExpr(
         "node AS user_id", "degree", "estimate AS core_number"
     )
 
@@ -171,32 +203,78 @@ def _shortest(arrivals: DataFrame) -> DataFrame:
     return best.selectExpr("user_id", "node", "way.hops", "way.via AS first_friend_id")
 
 
-def _h_indexes(routes: Routes, estimates: DataFrame) -> DataFrame:
-    """One step. ``before`` is the estimate that a user's friends last heard of.
+def _outgoing(estimates: DataFrame) -> DataFrame:
+    """Everyone's ``ballots`` to themselves, and those of the fallen to their friends."""
+    lanes = "explode(if(estimate = before, array(true), array(true, false))) AS is_self"
+    ballots = f"if(is_self, {KEPT_BALLOTS}, {MOVED_BALLOTS}) AS ballots"
+    return estimates.selectExpr("*", lanes).selectExpr("node", "is_self", ballots)
+
+
+def _rippled(routes: Routes, estimates: DataFrame, users: int, tasks: int) -> DataFrame:
+    """A few steps in which only those are ``stirred`` who have fallen or have heard of a fall."""
+    stirred = measure(estimates.where("estimate < before"))
+    for _ in range(STEPS_PER_CHECKPOINT):
+        fallen = stirred.frame.where("estimate < before")
+        news = routes.send(fallen.selectExpr("node", "false AS is_self", "estimate", "before"))
+        news = measure(news, checkpoint_step)
+        if not news.rows:
+            break
+        hearers = lookup(estimates, _nodes_of(news), ["node"], "left_semi")
+        joining = lookup(hearers, _nodes_of(stirred), ["node"], "left_anti")
+        own = stirred.frame.unionByName(joining)
+        ballots = own.selectExpr("node", f"{KEPT_BALLOTS} AS ballots")
+        ballots = ballots.union(news.frame.selectExpr("node", MOVED_BALLOTS))
+        busy = min(tasks, tasks * USERS_PER_FALL * (stirred.rows + news.rows) // users + 1)
+        stirred = measure(_h_indexes(ballots, busy), checkpoint_step)
+    calm = lookup(estimates, _nodes_of(stirred), ["node"], "left_anti")
+    return calm.unionByName(stirred.frame)
+
+
+def _nodes_of(table: Measured) -> Measured:
+    """The ``node`` column, measured on its own if that may let it be broadcast."""
+    if table.is_small:
+        return table.view("node")
+    return measure(table.frame.select("node").distinct(), checkpoint_step)
 
-    A user who has fallen moves their vote from that level to the new one. To themselves they send
-    what they have ``heard``, capped at their own level, which a ballot without votes marks. The
-    window holds one row per distinct level, which is few even for a hub.
+
+def _h_indexes(ballots: DataFrame, tasks: int) -> DataFrame:
+    """Count each user's ``ballots``. ``before`` is the estimate that their friends last heard of.
+
+    A task gets one row per user and distinct level, which is few even for a hub.
     """
-    capped = "transform(heard, h -> struct(least(h.level, estimate) AS level, h.votes AS votes))"
-    kept = f"array_append({capped}, struct(estimate AS level, 0L AS votes))"
-    moved = "array(struct(estimate AS level, 1L AS votes), struct(before AS level, -1L AS votes))"
-    outgoing = estimates.selectExpr(
-        "*", "explode(if(estimate = before, array(true), array(true, false))) AS is_self"
-    ).selectExpr("node", "is_self", f"if(is_self, {kept}, {moved}) AS ballots")
-    tally = (
-        routes.deliver(routes.send(outgoing))
-        .selectExpr("node", "inline_outer(ballots)")
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (filled := [batch for batch in batches if len(batch)]):
+            return
+        rows = pa.Table.from_batches(filled)
+        node, ids = numbered(rows["node"])
+        order = np.lexsort((-rows["level"].to_numpy(), node))
+        level, votes, is_own = (rows[c].to_numpy()[order] for c in ("level", "votes", "is_own"))
+        node = node[order]
+        starts, support = node.searchsorted(np.arange(len(ids))), votes.cumsum()
+        support -= (support - votes)[starts][node]
+        heard = pa.StructArray.from_arrays([level, votes], ["level", "votes"]).filter(votes != 0)
+        yield pa.record_batch(
+            {
+                "node": ids,
+                "estimate": np.maximum.reduceat(np.minimum(level, support), starts),
+                "before": np.maximum.reduceat(level * is_own, starts),
+                "heard": as_lists(node[votes != 0], len(ids), heard),
+                "had_no_slack": np.logical_or.reduceat(is_own & (support <= level), starts),
+            }
+        )
+
+    schema = (
+        f"node {ballots.schema['node'].dataType.simpleString()}, estimate bigint, before bigint, "
+        "heard array<struct<level: bigint, votes: bigint>>, had_no_slack boolean"
+    )
+    return (
+        ballots.selectExpr("node", "inline_outer(ballots)")
         .where("level > 0")
         .groupBy("node", "level")
         .agg(F.expr("bool_or(votes = 0) AS is_own"), F.expr("sum(votes) AS votes"))
-        .selectExpr("*", "sum(votes) OVER (PARTITION BY node ORDER BY level DESC) AS support")
-    )
-    return tally.groupBy("node").agg(
-        F.expr("max(least(level, support)) AS estimate"),
-        F.expr("max(level) FILTER (WHERE is_own) AS before"),
-        F.expr("collect_list(struct(level, votes)) FILTER (WHERE votes != 0) AS heard"),
-        F.expr("bool_or(is_own AND support <= level) AS had_no_slack"),
+        .repartition(tasks, "node")
+        .mapInArrow(tally, schema)
     )
 
 
@@ -213,5 +291,9 @@ def _toppled(links: DataFrame, estimates: DataFrame) -> DataFrame:
     rooted = checkpoint(estimates.join(stretches, "node", "left"))
     falling = rooted.where("estimate < before").selectExpr("root", "true AS falls").distinct()
     return fan_out(rooted, falling, ["root"], how="left").selectExpr(
-        "node", "if(falls, least(estimate, before - 1), estimate) AS estimate", "before", "heard"
+        "node",
+        "if(falls, least(estimate, before - 1), estimate) AS estimate",
+        "before",
+        "heard",
+        "had_no_slack",
     )
