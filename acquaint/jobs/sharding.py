@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from acquaint.operators.graph import friendships
 from acquaint.operators.sharding import DEFAULT_SHARDS, assign_shards
-from acquaint.plans.joins import fan_out
+from acquaint.plans.joins import label_ends
 from acquaint.plans.lineage import Workspace, spool
 from acquaint.plans.sizes import measure
 from acquaint.sources.files import claim, replacing
@@ -25,9 +25,12 @@ def shard_graph(
     with Workspace():
         friends = spool(friendships(edges))
         placed = measure(assign_shards(friends, shards, slack_percent))
-        far_ends = placed.view("user_id AS friend_id", "shard AS friend_shard")
-        located = fan_out(friends.toDF("user_id", "friend_id"), far_ends, ["friend_id"])
-        located = spool(fan_out(located, placed, ["user_id"]))
+        located = label_ends(friends, placed.view("user_id AS node", "shard AS label"))
+        located = spool(
+            located.selectExpr(
+                "src AS user_id", "dst AS friend_id", "dst_label AS friend_shard", "src_label shard"
+            )
+        )
 
         writer = replacing(located.hint("rebalance", "shard")).partitionBy("shard")
         folder = claim(edges.sparkSession, f"{output}/friendships")

@@ -6,13 +6,15 @@ Bateni and Mirrokni, 2016). Users then move to where more of their friends are,
 balance allows (Ugander and Backstrom, 2013).
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acquaint.arguments import require_positive
 from acquaint.plans.joins import fan_out
-from acquaint.plans.lineage import Workspace, rolling, spool, tidy
-from acquaint.plans.ordering import positions
+from acquaint.plans.lineage import rolling, spool, tidy
+from acquaint.plans.ordering import positions, top_per_group
 from acquaint.plans.routes import STEPS_PER_CHECKPOINT, Routes
 from acquaint.plans.sizes import Measured, measure
 
@@ -33,28 +35,28 @@ def assign_shards(
     the ``passes`` in which users move.
     """
     require_positive(shards=shards)
-    links = measure(friends.select("src", "dst"), spool)
-    line = measure(_cluster_paths(links, CLUSTERS_PER_SHARD * shards), spool)
-    stretch = f"int((rank - 1) * {shards} DIV {max(line.rows, 1)}) AS shard"
-    store = rolling(spool)
-    placed = store(positions(line.frame, [], ["path"]).selectExpr("node", stretch))
-    capacity = -(-(100 + max(slack_percent, 0)) * line.rows // (100 * shards))
+    links = measure(friends.selectExpr("src", "dst", "1L AS weight"), spool)
     with Routes(links) as routes:
+        line = measure(_cluster_paths(links, routes, CLUSTERS_PER_SHARD * shards), spool)
+        stretch = f"int((rank - 1) * {shards} DIV {max(line.rows, 1)}) AS shard"
+        store = rolling(spool)
+        placed = store(positions(line.frame, [], ["path"]).selectExpr("node", stretch))
+        capacity = -(-(100 + max(slack_percent, 0)) * line.rows // (100 * shards))
         for _ in range(passes):
             placed = store(_moved(routes, placed, capacity))
     return placed.toDF("user_id", "shard")
 
 
-def _cluster_paths(links: Measured, enough: int) -> DataFrame:
+def _cluster_paths(links: Measured, between_users: Routes, enough: int) -> DataFrame:
     """Each ``node`` with the ``path`` of the clusters that hold it, from the coarsest to itself."""
-    graph, levels = links.frame.selectExpr("src", "dst", "1L AS weight"), []
-    store = rolling(spool)
+    graph, levels, store = links.frame, [], rolling(spool)
     while True:
-        levels.append(_clusters(graph, seed=len(levels)))
-        has_stalled = len(levels) > 1 and levels[-1].rows > STALLED_SHARE * levels[-2].rows
-        if levels[-1].rows <= enough or has_stalled:
-            break
-        graph = store(_contracted(graph, levels[-1]))
+        with Routes(graph.where("src != dst")) if levels else nullcontext(between_users) as routes:
+            levels.append(_clusters(graph, routes, seed=len(levels)))
+            has_stalled = len(levels) > 1 and levels[-1].rows > STALLED_SHARE * levels[-2].rows
+            if levels[-1].rows <= enough or has_stalled:
+                break
+            graph = store(_contracted(graph, routes, levels[-1]))
 
     paths = levels.pop().frame.selectExpr("node", "array(label, node) AS path")
     for level in reversed(levels):
@@ -63,32 +65,44 @@ def _cluster_paths(links: Measured, enough: int) -> DataFrame:
     return paths
 
 
-def _clusters(graph: DataFrame, seed: int) -> Measured:
+def _clusters(graph: DataFrame, routes: Routes, seed: int) -> Measured:
     """A ``label`` for each ``node`` with a neighbour, by a few steps of label propagation.
 
     A node pulls a neighbour with the share of its own weight that links them, so a hub pulls
     hardly at all. It holds on to its label as firmly as its strongest neighbour pulls.
     """
-    with Workspace() as workspace:
-        volumes = graph.groupBy("src").agg(F.expr("sum(weight) AS volume"))
-        weighed = fan_out(graph.where("src != dst"), volumes, ["src"])
-        pulls = weighed.selectExpr("src", "dst", "weight / volume AS pull")
-        holds = pulls.groupBy("dst").agg(F.expr("max(pull) AS pull")).select("dst", "dst", "pull")
-        labels = graph.selectExpr("src AS node", "src AS label").distinct()
-        strongest = F.expr(f"max_by(label, struct(pull, xxhash64({seed}, label))) AS label")
-        with Routes(pulls.union(holds)) as routes:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                votes = routes.deliver(routes.send(labels)).groupBy("node", "label")
-                labels = votes.agg(F.expr("sum(pull) AS pull")).groupBy("node").agg(strongest)
-            return measure(labels, workspace.keep)
-
-
-def _contracted(graph: DataFrame, labels: Measured) -> DataFrame:
+    volumes = graph.groupBy(F.expr("src AS node")).agg(
+        F.expr("sum(weight) AS volume"), F.expr("bool_or(src != dst) AS has_neighbor")
+    )
+    volumes = spool(volumes.where("has_neighbor").selectExpr("node", "node AS label", "volume"))
+    strongest = [F.desc("pull"), F.expr(f"xxhash64({seed}, label)").desc()]
+
+    def pulls(labels: DataFrame) -> DataFrame:
+        return routes.send(labels).selectExpr("node", "label", "weight / volume AS pull")
+
+    def winners(votes: DataFrame) -> DataFrame:
+        return top_per_group(votes, ["node"], strongest, 1)
+
+    # At first all labels differ, so the strongest neighbour ties with the node itself.
+    first = f"if(xxhash64({seed}, label) > xxhash64({seed}, node), label, node) AS label"
+    held = winners(pulls(volumes)).selectExpr("node", first, "pull AS hold")
+    store = rolling(spool)
+    labels = store(held.join(volumes.drop("label"), "node"))
+    for _ in range(STEPS_PER_CHECKPOINT - 1):
+        votes = pulls(labels).union(labels.select("node", "label", "hold"))
+        votes = routes.deliver(votes).groupBy("node", "label").agg(F.expr("sum(pull) AS pull"))
+        chosen = winners(votes).select("node", "label")
+        labels = store(chosen.join(labels.drop("label"), "node"))
+    return measure(labels.select("node", "label"), store)
+
+
+def _contracted(graph: DataFrame, routes: Routes, labels: Measured) -> DataFrame:
     """The graph of the clusters. The weight within one stays as a loop, and so in its volume."""
-    for end in ("src", "dst"):
-        graph = fan_out(graph, labels.view(f"node AS {end}", "label"), [end])
-        graph = graph.drop(end).withColumnRenamed("label", end)
-    return graph.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
+    total = F.expr("sum(weight) AS weight")
+    heard = routes.send(labels.frame).groupBy("node", F.expr("label AS src")).agg(total)
+    loops = graph.where("src = dst").selectExpr("dst", "NULL", "weight")
+    labelled = fan_out(spool(heard.union(loops)), labels, ["node"])
+    return labelled.groupBy(F.expr("nvl(src, label) AS src"), F.expr("label AS dst")).agg(total)
 
 
 def _moved(routes: Routes, placed: DataFrame, capacity: int) -> DataFrame:
