@@ -9,11 +9,12 @@ see ``introductions``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acquaint.operators.graph import adjacency, out_degree
+from acquaint.operators.graph import adjacency, arcs, out_degree
 from acquaint.operators.introductions import DEFERRING_COST
 from acquaint.operators.ranking import PAIR
-from acquaint.plans.joins import lookup
-from acquaint.plans.sizes import Measured
+from acquaint.plans.joins import fan_out, lookup
+from acquaint.plans.lineage import spool
+from acquaint.plans.sizes import Measured, measure
 from acquaint.settings import HOT_VERTEX_ARCS, HUB_DEGREE, tasks_for
 
 
@@ -78,3 +79,34 @@ class FriendLists:
             .agg(F.expr("count(is_path) AS n_mutual"), *(F.max(name).alias(name) for name in marks))
             .where("n_mutual > 0")
         )
+
+
+def two_arc_paths(edges: DataFrame) -> DataFrame | None:
+    """Everyone's two-arc paths to each vertex that they do not list, counted as its ``score``.
+
+    A list is sent to all who list its owner, once per arc, and to the owner to bar its members.
+    The result is partitioned by user. There is none if some list is too long to copy so often.
+    """
+    spark, graph = edges.sparkSession, arcs(edges)
+    ends = graph.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+    degrees = ends.groupBy("node").agg(
+        F.expr("count_if(leaves) AS listed"), F.expr("double(count_if(NOT leaves)) AS listers")
+    )
+    all_paths = "sum(listers * listed)"
+    through_hubs = f"{all_paths} FILTER (WHERE least(listers, listed) > {HUB_DEGREE.of(spark)})"
+    totals = degrees.selectExpr("sum(listed)", "max(listed)", all_paths, through_hubs).first()
+    n_arcs, longest, paths, hub_paths = (int(total or 0) for total in totals)
+    if longest > HOT_VERTEX_ARCS.of(spark) or hub_paths > DEFERRING_COST * n_arcs:
+        return None
+    lists = measure(adjacency(graph.repartition(tasks_for(spark, n_arcs), "src")), spool)
+    sent = fan_out(graph, lists.view("src AS dst", "friends"), ["dst"])
+    sent = sent.selectExpr("src AS user_id", "friends", "false AS is_own")
+    return (
+        sent.union(lists.frame.selectExpr("src", "friends", "true"))
+        .repartition(tasks_for(spark, paths), "user_id")
+        .selectExpr("user_id", "is_own", "explode(friends) AS candidate_id")
+        .groupBy(*PAIR)
+        .agg(F.expr("count(*) AS score"), F.expr("bool_or(is_own) AS is_listed"))
+        .where("NOT is_listed")
+        .drop("is_listed")
+    )
