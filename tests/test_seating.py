@@ -3,10 +3,11 @@
 import pytest
 
 from acquaint.jobs.table_jobs import run_evaluation_grid
+from acquaint.jobs.text_jobs import run_lazy_walk
 from acquaint.operators.graph import smallest_vertices
-from tests.frames import edges_of, rows
+from tests.frames import edges_of, rows, write_text
 from tests.rings import without_waves
-from tests.towns import N_ARCS, USERS, fetched_arcs, town_tables
+from tests.towns import N_ARCS, USERS, fetched_arcs, town_arcs, town_tables
 
 
 @pytest.fixture
@@ -27,3 +28,13 @@ def test_the_smallest_vertices_need_not_list_anybody(spark):
     edges = edges_of(spark, [(9, 1), (9, 1), (4, 9), (5, 7), (0, None)])
     assert rows(smallest_vertices(edges, 2)) == [(1,), (4,)]
     assert rows(smallest_vertices(edges, 4)) == [(1,), (4,), (5,), (7,)]
+
+
+def test_the_text_job_fetches_a_town_once(sharing, tmp_path):
+    arcs = town_arcs(sharing, "string")
+    welcome = str(arcs[0][1])
+    training = write_text(tmp_path / "edges" / "all", *(f"{src} {dst}" for src, dst in arcs))
+    heldout = write_text(tmp_path / "heldout" / "split1", *(f"{u} {welcome}" for u in USERS))
+    result = run_lazy_walk(sharing, training, heldout, str(tmp_path / "out"), k=1, iterations=2)
+    expected = sorted((str(user), [welcome], 1) for user in USERS)
+    assert rows(result, "user_id", "recommended", "hits") == expected
