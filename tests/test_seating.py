@@ -2,12 +2,12 @@
 
 import pytest
 
-from acquaint.jobs.table_jobs import run_evaluation_grid
+from acquaint.jobs.table_jobs import run_evaluation_grid, run_personalized_pagerank
 from acquaint.jobs.text_jobs import run_lazy_walk
 from acquaint.operators.graph import smallest_vertices
 from tests.frames import edges_of, rows, write_text
 from tests.rings import without_waves
-from tests.towns import N_ARCS, USERS, fetched_arcs, town_arcs, town_tables
+from tests.towns import N_ARCS, USERS, ahead, fetched_arcs, town_arcs, town_tables
 
 
 @pytest.fixture
@@ -38,3 +38,9 @@ def test_the_text_job_fetches_a_town_once(sharing, tmp_path):
     result = run_lazy_walk(sharing, training, heldout, str(tmp_path / "out"), k=1, iterations=2)
     expected = sorted((str(user), [welcome], 1) for user in USERS)
     assert rows(result, "user_id", "recommended", "hits") == expected
+
+
+def test_the_pagerank_job_fetches_a_town_once(sharing, tmp_path):
+    recs = run_personalized_pagerank(*town_tables(sharing), str(tmp_path), k=1, iterations=2)
+    expected = [(user, ahead(user, 4), True) for user in USERS]
+    assert rows(recs, "user_id", "candidate_id", "is_hit") == expected
