@@ -5,6 +5,7 @@ import pytest
 from acquaint.jobs.table_jobs import run_evaluation_grid, run_personalized_pagerank
 from acquaint.jobs.text_jobs import run_lazy_walk
 from acquaint.operators.graph import smallest_vertices
+from acquaint.walks import recommenders
 from tests.frames import edges_of, rows, write_text
 from tests.rings import without_waves
 from tests.towns import N_ARCS, USERS, ahead, fetched_arcs, town_arcs, town_tables
@@ -44,3 +45,9 @@ def test_the_pagerank_job_fetches_a_town_once(sharing, tmp_path):
     recs = run_personalized_pagerank(*town_tables(sharing), str(tmp_path), k=1, iterations=2)
     expected = [(user, ahead(user, 4), True) for user in USERS]
     assert rows(recs, "user_id", "candidate_id", "is_hit") == expected
+
+
+def test_fused_ranks_fetch_a_town_once(sharing):
+    recs = recommenders.recommend_hybrid(*town_tables(sharing), k=1, iterations=2)
+    expected = [(user, ahead(user, 4), 1, 1) for user in USERS]
+    assert rows(recs, "user_id", "candidate_id", "path_rank", "walk_rank") == expected
