@@ -6,7 +6,7 @@ from acquaint.jobs.table_jobs import run_evaluation_grid, run_personalized_pager
 from acquaint.jobs.text_jobs import run_lazy_walk
 from acquaint.operators.graph import smallest_vertices
 from acquaint.walks import recommenders
-from tests.frames import edges_of, rows, write_text
+from tests.frames import edges_of, lists, rows, write_text
 from tests.rings import without_waves
 from tests.towns import N_ARCS, USERS, ahead, fetched_arcs, town_arcs, town_tables
 
@@ -51,3 +51,10 @@ def test_fused_ranks_fetch_a_town_once(sharing):
     recs = recommenders.recommend_hybrid(*town_tables(sharing), k=1, iterations=2)
     expected = [(user, ahead(user, 4), 1, 1) for user in USERS]
     assert rows(recs, "user_id", "candidate_id", "path_rank", "walk_rank") == expected
+
+
+def test_the_lazy_walk_fetches_a_town_once(sharing):
+    found = lists(recommenders.recommend_lazy_walk(*town_tables(sharing), k=3, iterations=2))
+    assert {user: best[1:] for user, best in found.items()} == {
+        user: [(ahead(user, places), pytest.approx(0.1152)) for places in (3, 5)] for user in USERS
+    }
