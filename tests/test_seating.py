@@ -6,6 +6,7 @@ from acquaint.jobs.table_jobs import run_evaluation_grid, run_personalized_pager
 from acquaint.jobs.text_jobs import run_lazy_walk
 from acquaint.operators.graph import smallest_vertices
 from acquaint.walks import recommenders
+from tests import brute_force
 from tests.frames import edges_of, lists, rows, write_text
 from tests.rings import without_waves
 from tests.towns import N_ARCS, USERS, ahead, fetched_arcs, town_arcs, town_tables
@@ -58,3 +59,15 @@ def test_the_lazy_walk_fetches_a_town_once(sharing):
     assert {user: best[1:] for user, best in found.items()} == {
         user: [(ahead(user, places), pytest.approx(0.1152)) for places in (3, 5)] for user in USERS
     }
+
+
+def test_pagerank_fetches_a_town_once(sharing):
+    arcs = town_arcs(sharing)
+    listed = brute_force.neighbor_sets(arcs)
+    recs = recommenders.recommend_ppr(*town_tables(sharing), k=20, iterations=5)
+    assert rows(recs, "user_id", "candidate_id", "score") == [
+        (user, node, pytest.approx(score, abs=1e-12))
+        for user, masses in brute_force.personalized_pagerank(arcs, USERS, 5).items()
+        for node, score in sorted(masses.items())
+        if node not in listed[user] | {user}
+    ]
