@@ -6,6 +6,7 @@ from acquaint.jobs.table_jobs import run_evaluation_grid, run_personalized_pager
 from acquaint.jobs.text_jobs import run_lazy_walk
 from acquaint.operators.graph import smallest_vertices
 from acquaint.walks import recommenders
+from acquaint.walks.tuning import tune_ppr
 from tests import brute_force
 from tests.frames import edges_of, lists, rows, write_text
 from tests.rings import without_waves
@@ -71,3 +72,9 @@ def test_pagerank_fetches_a_town_once(sharing):
         for node, score in sorted(masses.items())
         if node not in listed[user] | {user}
     ]
+
+
+def test_a_sweep_fetches_a_town_once(sharing):
+    tuned = tune_ppr(*town_tables(sharing), restart_pcts=[10, 50], iterations=[1, 2], k=1)
+    expected = [(pct, *point) for pct in (10, 50) for point in [(1, 0), (2, len(USERS))]]
+    assert rows(tuned, "restart_pct", "rounds", "hits") == expected
