@@ -1,23 +1,29 @@
 """The community around a user: a sweep over personalised PageRank (Andersen, Chung and Lang)."""
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acquaint.functions.scores import highest_rounded
+from acquaint.functions.scores import double, highest_rounded
 from acquaint.operators.graph import distinct_users, out_degree
-from acquaint.plans.joins import fan_out, lookup
-from acquaint.plans.lineage import checkpoint, tidy
-from acquaint.plans.ordering import positions, running_totals
+from acquaint.plans.joins import lookup
+from acquaint.plans.lineage import spool, tidy
+from acquaint.plans.ordering import positions
 from acquaint.plans.sizes import Measured, measure
+from acquaint.settings import TILE_ROWS, tasks_for
+from acquaint.walks.districts import Districts
 from acquaint.walks.recommenders import restarting_walk
 from acquaint.walks.steps import DEFAULT_ITERATIONS, DEFAULT_SHARE
-from acquaint.walks.waves import Visits, Waves
+from acquaint.walks.waves import Walk, Waves
 
 # Mass per friend is far smaller than mass, so it is compared at a higher precision.
 SWEEP_DECIMALS = 12
 
+# A district's row holds a mass per vertex for each user of a wave.
+MOST_WAVE_USERS = 100
+
 
 @tidy
 def local_communities(
@@ -36,40 +42,66 @@ def local_communities(
     """
     walk, links = restarting_walk([restart], [iterations]), measure(friends)
     degrees = measure(out_degree(links.frame))
-    shares = fan_out(links.frame, degrees, ["src"]).selectExpr("src", "dst", "1 / degree AS share")
     known = degrees.view("src AS user_id")
     users = measure(lookup(distinct_users(targets), known, ["user_id"], "left_semi"))
 
     ids = links.frame.schema["src"].dataType.simpleString()
     schema = f"user_id {ids}, member_id {ids}, rank bigint, conductance double"
-    waves = Waves(measure(shares), users, walk)
-    found = waves.run(partial(_best_cuts, links, degrees), schema, progress)
+    waves = _DistrictWaves(links, degrees, users, walk)
+    found = waves.run(partial(_best_cuts, walk, degrees.rows, links.rows // 2), schema, progress)
     return found.drop("restart", "iterations")
 
 
-def _best_cuts(links: Measured, degrees: Measured, visits: Visits) -> DataFrame:
-    visited = fan_out(visits.scores, degrees.view("src AS node", "degree"), ["node"])
-    order = [F.expr("node != user_id"), highest_rounded("score / degree", SWEEP_DECIMALS), "node"]
-    ranked = measure(positions(checkpoint(visited), ["user_id"], order).drop("score"))
+class _DistrictWaves(Waves):
+    """Waves over ``Districts``. A digest is given those and the wave's ``(user_id, seat)``."""
 
-    steps = ranked.frame.join(_earlier_friends(links, ranked), ["user_id", "rank"], "left")
-    steps = steps.selectExpr(
-        "user_id", "node", "rank", "degree AS volume", "degree - 2 * nvl(earlier, 0) AS leaving"
-    )
-    swept = running_totals(checkpoint(steps), ["user_id"], ["rank"], volume=F.sum, leaving=F.sum)
+    def __init__(self, links: Measured, degrees: Measured, users: Measured, walk: Walk):
+        super().__init__(links.view("src", "dst", "1D AS share"), users, walk)
+        self._links, self._degrees = links, degrees
+        self._wave_users = min(self._wave_users, MOST_WAVE_USERS)
+        self._count = -(-users.rows // self._wave_users)
+
+    def _routes(self) -> Districts:
+        return Districts(self._links, self._degrees)
+
+    def _digests(
+        self, routes: Districts, wave: int, digest: Callable[[Districts, Measured], DataFrame]
+    ) -> Iterator[DataFrame]:
+        [restart], [iterations] = self._walk.restarts, self._walk.iterations
+        rows = digest(routes, self._walkers(wave))
+        yield rows.selectExpr("*", f"{double(restart)} AS restart", f"{iterations} AS iterations")
+
+
+def _best_cuts(
+    walk: Walk, n_vertices: int, n_links: int, districts: Districts, walkers: Measured
+) -> DataFrame:
+    tasks = tasks_for(walkers.frame.sparkSession, n_vertices * walkers.rows)
+    visited = districts.walk(walkers, walk.restarts[0], walk.iterations[0])
+    order = [F.desc("is_home"), highest_rounded("per_friend", SWEEP_DECIMALS), "node"]
+    ranked = positions(visited, ["seat"], order, slices=tasks)
     best = (
-        swept.where(f"volume <= {links.rows // 2}")
-        .groupBy("user_id")
+        _swept(spool(districts.gains(ranked, tasks)), tasks)
+        .where(f"volume <= {n_links}")
+        .groupBy("seat")
         .agg(F.expr("min(struct(leaving / volume AS conductance, rank AS size)) AS cut"))
     )
-    members = fan_out(ranked.frame, best, ["user_id"]).where("rank <= cut.size")
+    cuts = measure(lookup(best, walkers, ["seat"]))
+    members = lookup(ranked, cuts, ["seat"]).where("rank <= cut.size")
     return members.selectExpr("user_id", "node AS member_id", "rank", "cut.conductance")
 
 
-def _earlier_friends(links: Measured, ranked: Measured) -> DataFrame:
-    """How many friends of the user at each ``rank`` of an order stand ``earlier`` in it."""
-    one_end = ranked.frame.selectExpr("user_id", "node AS src", "rank AS src_rank")
-    reached = fan_out(one_end, links, ["src"], ["src"]).where("src < dst")
-    both = fan_out(reached, ranked.view("user_id", "node AS dst", "rank"), ["user_id", "dst"])
-    later = F.expr("greatest(src_rank, rank) AS rank")
-    return both.groupBy("user_id", later).agg(F.expr("count(*) AS earlier"))
+def _swept(gains: DataFrame, tasks: int) -> DataFrame:
+    """The ``volume`` and the arcs ``leaving`` each leading part of each seat's order.
+
+    Ranks have no gaps, so they fall into stretches without a sort. Each stretch is added up on its
+    own and is told the totals of those before it.
+    """
+    gains = gains.selectExpr("*", f"rank DIV {TILE_ROWS.of(gains.sparkSession)} AS stretch")
+    names, keys = ("volume", "leaving"), ["seat", "stretch"]
+    stretches = gains.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
+    before = "sum({0}) OVER (PARTITION BY seat ORDER BY stretch) - {0} AS {0}_before"
+    within = "sum({0}) OVER (PARTITION BY seat, stretch ORDER BY rank) AS {0}"
+    carried = measure(stretches.selectExpr(*keys, *map(before.format, names)))
+    running = gains.repartition(tasks, *keys).selectExpr(*keys, "rank", *map(within.format, names))
+    totals = [f"{name} + {name}_before AS {name}" for name in names]
+    return lookup(running, carried, keys).selectExpr("seat", "rank", *totals)
