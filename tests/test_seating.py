@@ -19,7 +19,7 @@ def sharing(spark, monkeypatch):
     session = without_waves(spark, monkeypatch)
     counts = fetched_arcs(session, monkeypatch)
     yield session
-    assert 0 < max(counts) < 1.2 * N_ARCS
+    assert 0 < max(counts) <= N_ARCS
 
 
 def test_the_evaluation_grid_fetches_a_town_once(sharing, tmp_path):
